@@ -1,0 +1,92 @@
+"""Ranks and running values in groups of any size.
+
+A window hands each group to one task, which fails when a job, a day or the whole table is the group. These operators
+cut the sorted rows into slices of equal size instead, work within each slice, and carry one summary per slice across
+the cuts. The slices are pinned, because Spark would cut differently if it computed them a second time.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from scenelake.functions.predicates import all_of
+from scenelake.operators.joins import HotKeys, broadcast_if_small, find_hot_keys
+from scenelake.scratch import pin
+
+Order = Sequence[str | Column]
+
+_SLICE, _PLACE = "_slice", "_place"
+
+
+def with_sequence(rows: DataFrame, name: str, first: int = 1) -> tuple[DataFrame, int]:
+    """Number the rows from ``first`` without gaps, in their present order. Also returns how many there are."""
+    placed = _placed(rows)
+    slices = sorted(placed.groupBy(_SLICE).agg(F.min(_PLACE), F.count("*")).collect())
+    starts = list(accumulate((size for _, _, size in slices), initial=first))
+    shifts = {index: start - first_place for (index, first_place, _), start in zip(slices, starts)}
+    by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    number = F.col(_PLACE) + F.get(F.expr(f"array({by_slice})"), F.col(_SLICE))
+    return placed.withColumn(name, number).drop(_SLICE, _PLACE), starts[-1] - first
+
+
+def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str, size: str | None = None) -> DataFrame:
+    """Number each group's rows from 1 in ``order``, which must leave no ties. ``size`` names a column of group sizes."""
+    placed = _placed(rows.orderBy(*group, *order))
+    whole = Window.partitionBy(*group)
+    pieces = placed.groupBy(*group, _SLICE).agg(F.min(_PLACE).alias("_first"), F.count("*").alias("_rows"))
+    ahead = F.sum("_rows").over(whole.orderBy(_SLICE)) - F.col("_rows")
+    shifts = pieces.select(
+        *group, _SLICE, (ahead - F.col("_first") + 1).alias("_shift"), F.sum("_rows").over(whole).alias("_size")
+    )
+    added = {name: F.col(_PLACE) + F.col("_shift")} | ({size: F.col("_size")} if size else {})
+    return _join_pieces(placed, shifts, group, "inner").withColumns(added).select(*rows.columns, *added)
+
+
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
+    """Each group's first ``count`` rows in ``order``, numbered from 1."""
+    if count < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Below this threshold Spark keeps only each task's best rows before it shuffles.
+        ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    else:
+        ranked = with_rank(rows, group, order, name)
+    return ranked.where(F.col(name) <= count)
+
+
+def with_earlier_max(
+    rows: DataFrame, group: Sequence[str], order: Order, values: Mapping[str, Column], hot: HotKeys | None = None
+) -> DataFrame:
+    """Add, for each named value, its maximum over the group's earlier rows; null if it has none."""
+
+    def earlier(partition: Sequence[str], by: Order) -> Window:
+        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+
+    if not (find_hot_keys(rows, group) if hot is None else hot):
+        return rows.withColumns({name: F.max(value).over(earlier(group, order)) for name, value in values.items()})
+
+    placed = _placed(rows.repartitionByRange(*group, *order))
+    pieces = placed.groupBy(*group, _SLICE).agg(*(F.max(value).alias(name) for name, value in values.items()))
+    carried = pieces.select(
+        *group,
+        _SLICE,
+        F.count("*").over(earlier(group, [_SLICE])).alias("_pieces_before"),
+        *(F.max(name).over(earlier(group, [_SLICE])).alias(f"_carried_{name}") for name in values),
+    ).where(F.col("_pieces_before") > 0)
+    in_slice = earlier([*group, _SLICE], order)
+    added = {name: F.greatest(f"_carried_{name}", F.max(value).over(in_slice)) for name, value in values.items()}
+    return _join_pieces(placed, carried, group, "left").withColumns(added).select(*rows.columns, *added)
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Pin the rows with their slice and a place that counts up by one within the slice."""
+    return pin(rows.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))
+
+
+def _join_pieces(placed: DataFrame, pieces: DataFrame, group: Sequence[str], how: str) -> DataFrame:
+    """Join on group and slice. A null group is a group, and no key has more rows than one slice."""
+    keys = [*group, _SLICE]
+    pieces = broadcast_if_small(pieces.withColumnsRenamed({key: f"_piece_{key}" for key in keys}))
+    return placed.join(pieces, all_of(F.col(key).eqNullSafe(F.col(f"_piece_{key}")) for key in keys), how)

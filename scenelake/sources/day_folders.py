@@ -1,0 +1,29 @@
+"""Parquet tables with one folder per day, so that a day's query reads only that day."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from scenelake.functions.times import day_of
+from scenelake.schemas import Table
+
+DAY = "day"
+
+
+def by_day(rows: DataFrame, time_column: str) -> DataFrameWriter:
+    """A writer that lays rows out by the date of ``time_column``; null times get a folder of their own.
+
+    Rebalancing gathers a quiet day into one file and splits a busy day over as many tasks as it needs.
+    """
+    return rows.withColumn(DAY, day_of(F.col(time_column))).hint("rebalance", DAY).write.partitionBy(DAY)
+
+
+def write_days(rows: DataFrame, folder: str, time_column: str) -> None:
+    """Write the days that occur in ``rows``. A day written before is replaced; all other days stay."""
+    by_day(rows, time_column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+
+
+def read_days(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The table's declared columns and ``day``. A filter on ``day`` skips the other days' folders."""
+    return spark.read.schema(f"{table.ddl}, {DAY} date").parquet(folder)
