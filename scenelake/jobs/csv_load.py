@@ -15,6 +15,8 @@ from scenelake.sources.ledger import Append, Change, Ledger, Replace, Upsert
 
 CSV_RECEIPT = Table.of(
     "csv_receipt",
+    key_size=2,
+    target_table="string",
     file_name="string",
     upload_id="bigint",
     status="string",
@@ -25,7 +27,8 @@ CSV_RECEIPT = Table.of(
 # Record 0 stands for a whole file that was skipped.
 REJECTED_RECORD = Table.of(
     "rejected_record",
-    key_size=2,
+    key_size=3,
+    target_table="string",
     file_name="string",
     record_number="int",
     upload_id="bigint",
@@ -39,7 +42,7 @@ _ORDER = [*_UPLOAD, "record_number"]
 
 def load_uploads(ledger: Ledger, uploads: DataFrame, table: Table = GRANULE) -> DataFrame:
     """Load the files that have no receipt yet, write the table anew and return it."""
-    new_uploads = uploads.join(ledger.read(CSV_RECEIPT), "file_name", "left_anti")
+    new_uploads = ledger.unrecorded(uploads.withColumn("target_table", F.lit(table.name)), CSV_RECEIPT)
     ledger.commit(*upload_changes(ledger, new_uploads, table, rewrite=True))
     return ledger.read(table)
 
@@ -61,9 +64,11 @@ def upload_changes(ledger: Ledger, uploads: DataFrame, table: Table = GRANULE, r
     named = pin(named)
     judged = pin(changes.judge_in_order(requests, named, table, _ORDER, ops=["upsert"]))
     merged = changes.merge(named, changes.accepted(judged), table, _ORDER)
-    unreadable = records.where(~sound).withColumnRenamed("problem", "reason").select(REJECTED_RECORD.columns)
+    unreadable = records.where(~sound).select(*_ORDER, "line", F.col("problem").alias("reason"))
+    rejected = unreadable.unionByName(changes.refused(judged).select(unreadable.columns))
+    target = {"target_table": F.lit(table.name)}
     return [
         Replace(table, others.unionByName(merged)) if rewrite else Upsert(table, merged),
-        Append(REJECTED_RECORD, unreadable.unionByName(changes.refused(judged).select(REJECTED_RECORD.columns))),
-        Append(CSV_RECEIPT, upload_receipts(records, F.col(key), _UPLOAD)),
+        Append(REJECTED_RECORD, rejected.withColumns(target)),
+        Append(CSV_RECEIPT, upload_receipts(records, F.col(key), _UPLOAD).withColumns(target)),
     ]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.operators.feed_audit import with_item_counts
+from scenelake.operators.joins import without_keys
 from scenelake.schemas import FEED_PAGE, Table
 from scenelake.scratch import pin
 from scenelake.sources.feed import page_entries, parse_pages
@@ -43,7 +44,10 @@ def parse_once(pages: DataFrame) -> DataFrame:
 def set_aside(ledger: Ledger, parsed: DataFrame, verdicts: Sequence[str] = UNUSABLE) -> Change:
     """The change that adds the pages with these verdicts to ``unusable_page``, unless they are there already."""
     pages = parsed.where(F.col("verdict").isin(*verdicts))
-    return Append(UNUSABLE_PAGE, pages.join(ledger.read(UNUSABLE_PAGE), "page_id", "left_anti"))
+    if UNUSABLE_PAGE in ledger:
+        # A torn line of a page file has no id, so bodies are compared too.
+        pages = without_keys(pages, ledger.read(UNUSABLE_PAGE).select("page_id", "body"))
+    return Append(UNUSABLE_PAGE, pages)
 
 
 def ingest_pages(ledger: Ledger, pages: DataFrame) -> DataFrame:

@@ -59,8 +59,7 @@ def append_calls(ledger: Ledger, calls: DataFrame) -> DataFrame:
 
     Calls with an unknown level go to ``rejected_call``. Calls that an earlier run has dealt with are passed over.
     """
-    dealt_with = ledger.read(LOGGED_CALL).select("call_id").union(ledger.read(REJECTED_CALL).select("call_id"))
-    new = calls.join(dealt_with, "call_id", "left_anti")
+    new = ledger.unrecorded(calls, LOGGED_CALL, REJECTED_CALL)
     level = F.coalesce("log_level", F.lit(JOB_LOG.field("log_level").default))
     lines = new.where(level.isin(*LOG_LEVELS)).select(
         "call_id",

@@ -1,4 +1,8 @@
-"""Changing the granule table in bulk. Each job is one commit; refused requests go to ``refused_change``."""
+"""Changing the granule table in bulk. Each job is one commit.
+
+Requests are delivered at least once, so the ledger remembers each ``change_id``: in ``applied_change``, or with the
+whole request and a reason in ``refused_change``. A request that comes again, even in a later run, is passed over.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,11 @@ from pyspark.sql import functions as F
 
 from scenelake.operators import audits, changes
 from scenelake.operators.joins import split_by_keys
-from scenelake.schemas import GRANULE, GRANULE_CHANGE
+from scenelake.schemas import GRANULE, GRANULE_CHANGE, Table
 from scenelake.scratch import pin
 from scenelake.sources.ledger import Append, Change, Ledger, Replace
 
+APPLIED_CHANGE = Table.of("applied_change", change_id="bigint")
 REFUSED_CHANGE = GRANULE_CHANGE.extended("refused_change", reason="string")
 
 _ORDER = ["change_id"]
@@ -19,27 +24,27 @@ _ORDER = ["change_id"]
 def apply_changes(ledger: Ledger, requests: DataFrame) -> DataFrame:
     """Apply posts, puts and deletes as if one by one in ``change_id`` order. Returns the new table."""
     named, others = _split(ledger, requests)
-    judged = pin(changes.judge_in_order(requests.dropDuplicates(_ORDER), named, GRANULE, _ORDER))
+    judged = pin(changes.judge_in_order(_unseen(ledger, requests), named, GRANULE, _ORDER))
     merged = changes.merge(named, changes.accepted(judged), GRANULE, _ORDER)
-    ledger.commit(Replace(GRANULE, others.unionByName(merged)), _quarantine(judged))
+    ledger.commit(Replace(GRANULE, others.unionByName(merged)), *_verdicts(judged))
     return ledger.read(GRANULE)
 
 
 def insert_granules(ledger: Ledger, posts: DataFrame) -> DataFrame:
     """Insert the first valid post of each new uuid. Returns the new rows, each with its ``change_id``."""
     named, _ = split_by_keys(ledger.read(GRANULE), posts.select("uuid"))
-    judged = pin(changes.judge_in_order(posts.dropDuplicates(_ORDER), named, GRANULE, _ORDER, ops=["post"]))
+    judged = pin(changes.judge_in_order(_unseen(ledger, posts), named, GRANULE, _ORDER, ops=["post"]))
     inserted = changes.inserted_rows(changes.accepted(judged), GRANULE).select(*GRANULE.columns, "change_id")
-    ledger.commit(Append(GRANULE, inserted), _quarantine(judged))
+    ledger.commit(Append(GRANULE, inserted), *_verdicts(judged))
     return inserted
 
 
 def update_granules(ledger: Ledger, puts: DataFrame) -> DataFrame:
     """Set the given fields of stored granules. Returns the updated rows, each with its number of ``requests``."""
     named, others = _split(ledger, puts)
-    judged = pin(changes.judge_updates(puts.dropDuplicates(_ORDER), named, GRANULE))
+    judged = pin(changes.judge_updates(_unseen(ledger, puts), named, GRANULE))
     merged = pin(changes.merge(named, changes.accepted(judged), GRANULE, _ORDER, count_as="requests"))
-    ledger.commit(Replace(GRANULE, others.unionByName(merged.drop("requests"))), _quarantine(judged))
+    ledger.commit(Replace(GRANULE, others.unionByName(merged.drop("requests"))), *_verdicts(judged))
     return merged.where(F.col("requests") > 0)
 
 
@@ -70,5 +75,9 @@ def _split(ledger: Ledger, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pin(named), others
 
 
-def _quarantine(judged: DataFrame) -> Change:
-    return Append(REFUSED_CHANGE, changes.refused(judged))
+def _unseen(ledger: Ledger, requests: DataFrame) -> DataFrame:
+    return ledger.unrecorded(requests, APPLIED_CHANGE, REFUSED_CHANGE).dropDuplicates(_ORDER)
+
+
+def _verdicts(judged: DataFrame) -> list[Change]:
+    return [Append(APPLIED_CHANGE, changes.accepted(judged)), Append(REFUSED_CHANGE, changes.refused(judged))]

@@ -49,8 +49,8 @@ def load_dump(ledger: Ledger, dump: DataFrame, table: Table) -> DataFrame:
         raise ValueError("migrate the ledger to the current schema version before loading dumps into it")
     upgraded = evolution.upgrade_dump(dump, table)
     judged = pin(upgraded.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body"))))
-    added = pin(evolution.newest_rows(judged, table).join(ledger.read(table), table.key, "left_anti"))
-    rejected = judged.where(F.col("reason").isNotNull()).join(ledger.read(REJECTED_DUMP_ROW), "row_id", "left_anti")
+    added = pin(ledger.unrecorded(evolution.newest_rows(judged, table), table))
+    rejected = ledger.unrecorded(judged.where(F.col("reason").isNotNull()), REJECTED_DUMP_ROW)
     ledger.commit(Append(table, added), Append(REJECTED_DUMP_ROW, rejected), Note(SCHEMA_VERSION, CURRENT_VERSION))
     return added
 

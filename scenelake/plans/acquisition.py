@@ -37,12 +37,6 @@ TRIAL_DAYS_GAP = 10
 _OUTCOME = ("download_status", "checksum", "s3_location")
 
 
-def acquire(spark: SparkSession, data_dir: str, settings: RunSettings, work_dir: str | None = None) -> DataFrame:
-    """A nightly run with any settings over the archived feed. Returns what it decided and did for each granule."""
-    work = Workspace(spark, data_dir, work_dir)
-    return _acquisition(work, settings).nightly(work.page_files(settings.days))
-
-
 def acquire_default_day(
     spark: SparkSession,
     data_dir: str,
@@ -56,7 +50,7 @@ def acquire_default_day(
     work_dir: str | None = None,
 ) -> DataFrame:
     """The daily main job: admit one day's new and failed granules, store their files and keep the books."""
-    results = acquire(spark, data_dir, RunSettings(today, days_gap, bucket, budget, allow_repeat, main_only), work_dir)
+    results = _nightly(spark, data_dir, RunSettings(today, days_gap, bucket, budget, allow_repeat, main_only), work_dir)
     return results.select("uuid", "title", "ingestion_date", "decision", *_OUTCOME)
 
 
@@ -65,7 +59,7 @@ def acquire_with_backfill(
 ) -> DataFrame:
     """The full nightly run: the default day, then a sweep of the days before it. Returns each day's totals."""
     settings = RunSettings(today, days_gap)
-    totals = day_totals(acquire(spark, data_dir, settings, work_dir)).drop("admitted", "fetched_bytes")
+    totals = day_totals(_nightly(spark, data_dir, settings, work_dir)).drop("admitted", "fetched_bytes")
     days = run_days(spark, settings.days).withColumnRenamed("plan_day", "query_day")
     return days.join(totals, "query_day", "left").fillna(0).withColumn("any_failure", F.col("failed") > 0)
 
@@ -80,7 +74,7 @@ def acquire_trial_budget(
     work_dir: str | None = None,
 ) -> DataFrame:
     """The trial run: fetch at most ``budget`` granules from ten days ago into a bucket of the user's choice."""
-    results = acquire(spark, data_dir, RunSettings(today, TRIAL_DAYS_GAP, bucket, budget, main_only=True), work_dir)
+    results = _nightly(spark, data_dir, RunSettings(today, TRIAL_DAYS_GAP, bucket, budget, main_only=True), work_dir)
     return admitted(results).select("uuid", "fetch_rank", "decision", *_OUTCOME)
 
 
@@ -91,7 +85,7 @@ def acquire_with_repeat(
     settings = RunSettings(today, TRIAL_DAYS_GAP, bucket, allow_repeat=True, main_only=True)
     differs = ~same_checksum(F.col("checksum"), F.col("previous_checksum"))
     changed = F.when(F.col("download_status") == "SUCCESS", differs).alias("content_changed")
-    return acquire(spark, data_dir, settings, work_dir).select("uuid", "previous_status", *_OUTCOME, changed)
+    return _nightly(spark, data_dir, settings, work_dir).select("uuid", "previous_status", *_OUTCOME, changed)
 
 
 def acquire_all_days(
@@ -182,6 +176,11 @@ def close_open_jobs(
     return jobs.select("id", "previous_status", "status", "end_time")
 
 
+def _nightly(spark: SparkSession, data_dir: str, settings: RunSettings, work_dir: str | None) -> DataFrame:
+    work = Workspace(spark, data_dir, work_dir)
+    return _acquisition(work, settings).nightly(work.page_files(settings.days))
+
+
 def _acquisition(work: Workspace, settings: RunSettings, **options) -> Acquisition:
     downloads = read_spread(work.spark, work.data_dir, PRODUCT_FILE)
     return Acquisition(work.ledger(*BOOKS), downloads, work.store, settings, **options)

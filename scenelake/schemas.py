@@ -181,3 +181,16 @@ LEGACY_ROW = Table.of(
     exported_at="timestamp_ntz",
     body="string",
 )
+
+INPUTS = (
+    *BOOKS,
+    FEED_PAGE,
+    CATALOGUE_PRODUCT,
+    PRODUCT_FILE,
+    DOWNLOAD_EVENT,
+    BUCKET_OBJECT,
+    GRANULE_CHANGE,
+    CSV_UPLOAD,
+    LOG_CALL,
+    LEGACY_ROW,
+)

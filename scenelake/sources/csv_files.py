@@ -20,6 +20,7 @@ from scenelake.sources.object_store import ObjectStore
 _FIELD = r'(?:(?:"[^"]*+")++|(?:[^",\r\n]++|\r(?!\n))*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _LINE = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
+_WHOLE_FILES = {"wholetext": True, "pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 
 
 def write_upload_files(uploads: DataFrame, folder: str) -> None:
@@ -37,12 +38,12 @@ def write_upload_files(uploads: DataFrame, folder: str) -> None:
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     """``upload_id``, ``file_name`` and ``body`` of a folder's CSV files. The id is the number that ends the name."""
-    return _as_uploads(spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv"))
+    return _as_uploads(spark.read.text(folder, **_WHOLE_FILES))
 
 
 def stream_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's CSV files as they land. A micro-batch takes all waiting files, so none overtakes another."""
-    return _as_uploads(spark.readStream.text(folder, wholetext=True, pathGlobFilter="*.csv"))
+    return _as_uploads(spark.readStream.text(folder, **_WHOLE_FILES))
 
 
 def split_lines(uploads: DataFrame, table: Table) -> DataFrame:

@@ -11,24 +11,32 @@ from pyspark.sql import functions as F
 
 from scenelake.functions.files import base_name
 from scenelake.operators.joins import broadcast_if_small
+from scenelake.schemas import PRODUCT_FILE
 from scenelake.scratch import new_folder, pin_and_measure
 from scenelake.sources.filesystem import SharedPath
-from scenelake.sources.object_store import ObjectStore, open_folder
+from scenelake.sources.object_store import ObjectStore, file_name, open_folder
 
 _BYTES_PER_TASK = 128 << 20
 
 
-def read_binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``content`` of the files in a folder. Spark passes over empty files."""
-    encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return spark.read.format("binaryFile").load(folder).select(F.url_decode(encoded).alias("file_name"), "content")
+def read_download_folder(notices: DataFrame, folder: str) -> DataFrame:
+    """The files in ``folder`` that ``notices`` (``uuid``, ``file_path``) announce by base name. They stay in place.
+
+    The executors open the files by name, so the folder is never listed. A missing file has null content.
+    """
+    address = str(SharedPath(notices.sparkSession, folder))
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, home = open_folder(address)
+        for batch in batches:
+            for index, name in enumerate(batch["name"].to_pylist()):
+                content = None
+                with suppress(OSError), system.open_input_file(f"{home}/{file_name(name)}") as stream:
+                    content = stream.read()
+                yield batch.slice(index, 1).drop_columns(["name"]).append_column("content", pa.array([content], "binary"))
 
-def read_download_folder(notices: DataFrame, folder: str) -> DataFrame:
-    """The files in ``folder`` that ``notices`` (``uuid``, ``file_path``) announce by base name. They stay in place."""
-    announced = notices.select("uuid", "file_path", base_name(F.col("file_path")).alias("file_name"))
-    files = read_binary_files(notices.sparkSession, folder)
-    return files.join(broadcast_if_small(announced), "file_name").select("uuid", "file_path", "content")
+    announced = notices.select("uuid", "file_path", base_name(F.col("file_path")).alias("name"))
+    return announced.mapInArrow(read, PRODUCT_FILE.ddl)
 
 
 class Spool:
@@ -62,7 +70,8 @@ class Spool:
         # Spark counts every file as megabytes, which would give tiny files thousands of nearly empty tasks.
         tasks = max(spark.sparkContext.defaultParallelism, self._total_bytes // _BYTES_PER_TASK)
         names = self._copies.where(has_bytes).select("uuid", "file_path", _copy_name().alias("file_name"))
-        files = read_binary_files(spark, self.folder).coalesce(tasks).join(broadcast_if_small(names), "file_name")
+        files = spark.read.format("binaryFile").load(self.folder).select("_metadata.file_name", "content")
+        files = files.coalesce(tasks).join(broadcast_if_small(names), "file_name")
         return files.select(unlisted.columns).unionByName(unlisted)
 
     def release(self, stored: DataFrame) -> None:

@@ -71,7 +71,10 @@ class Forget:
 
 @dataclass(frozen=True)
 class Note:
-    """Record a small JSON value, such as the schema version or the last micro-batch applied."""
+    """Record a small JSON value, such as the schema version or the last micro-batch applied.
+
+    A note named ``table.something`` describes that table, and lapses when a commit changes the table without it.
+    """
 
     name: str
     value: object
@@ -94,20 +97,34 @@ class Ledger:
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
+    @property
+    def tables(self) -> list[Table]:
+        """The tables as they are stored in this version."""
+        return [self._stored(name) for name in self._tables]
+
     def read(self, table: Table, day: date | None = None) -> DataFrame:
         """A table's rows, or for a table laid out by day those of one ``day``. A table not yet written is empty."""
         if table not in self:
             return local_rows(self.spark, table)
-        entry = self._tables[table.name]
+        table, entry = self._stored(table.name), self._tables[table.name]
         scans = [self._scan(table, entry["folders"], day).drop("part")] if entry["folders"] else []
-        scans += [self.spark.read.schema(entry["schema"]).parquet(path) for path in entry["attached"]]
+        scans += [self.spark.read.schema(table.ddl).parquet(path) for path in entry["attached"]]
         rows = reduce(DataFrame.unionByName, scans)
         if entry["patches"]:
-            patches = self._scan(table, entry["patches"])
-            newest = patches.groupBy(*table.key).agg(F.max_by(F.struct(*rows.columns), "part").alias("row"))
-            rows = without_keys(rows, patches.select(table.key)).unionByName(newest.select("row.*"))
+            newest = patches = self._scan(table, entry["patches"])
+            if len(entry["patches"]) > 1:
+                row = F.max_by(F.struct(*table.columns), "part").alias("row")
+                newest = patches.groupBy(*table.key).agg(row).select("row.*")
+            rows = without_keys(rows, patches.select(table.key)).unionByName(newest.drop("part"))
         return rows if day is None else rows.where(day_of(F.col(table.day_of)) == day)
 
+    def unrecorded(self, rows: DataFrame, *tables: Table) -> DataFrame:
+        """The rows whose key none of the tables has, so that a rerun records nothing twice."""
+        for table in tables:
+            if table in self:
+                rows = without_keys(rows, self.read(table).select(table.key))
+        return rows
+
     def commit(self, *changes: Change) -> None:
         """Make the changes, at most one per table, as one new version. The tables are written side by side."""
         edits = [change for change in changes if not isinstance(change, Note)]
@@ -116,14 +133,17 @@ class Ledger:
             raise ValueError(f"a commit can change each table once, not {names}")
         entries = dict(zip(names, run_together(self.spark, [partial(self._prepare, edit) for edit in edits])))
         tables = {name: entry for name, entry in (self._tables | entries).items() if entry is not None}
-        notes = self.notes | {change.name: change.value for change in changes if isinstance(change, Note)}
+        notes = {name: value for name, value in self.notes.items() if name.partition(".")[0] not in names}
+        notes |= {change.name: change.value for change in changes if isinstance(change, Note)}
         self._version_file(self.version + 1).publish_text(json.dumps({"tables": tables, "notes": notes}))
         self.version, self._tables, self.notes = self.version + 1, tables, notes
 
     def _prepare(self, change: Change) -> dict | None:
         """Write what a change needs and return the table's entry for the next version."""
         table = change.table
-        empty = {"schema": table.ddl, "attached": [], "folders": [], "patches": []}
+        layout = {"key_size": table.key_size, "day_of": table.day_of}
+        columns = {field.name: field.type for field in table.fields}
+        empty = {"columns": columns, "layout": layout, "attached": [], "folders": [], "patches": []}
         entry = self._tables.get(table.name, empty)
         match change:
             case Forget():
@@ -132,7 +152,7 @@ class Ledger:
                 return empty | {"attached": [str(SharedPath(self.spark, path))]}
             case Replace(rows=rows):
                 return empty | {"folders": [self._write(table, rows)]}
-            case _ if entry["schema"] != table.ddl:
+            case _ if entry["columns"] != columns:
                 raise ValueError(f"{table.name} is stored with other columns; migrate the ledger first")
             case Upsert(rows=rows) if len(entry["patches"]) >= MAX_PATCHES:
                 untouched = without_keys(self.read(table), rows.select(table.key))
@@ -151,10 +171,13 @@ class Ledger:
 
     def _scan(self, table: Table, folders: list[str], day: date | None = None) -> DataFrame:
         home = f"{self.root}/{table.name}"
-        schema = f"{self._tables[table.name]['schema']}, part string, {DAY} date"
+        schema = f"{table.ddl}, part string, {DAY} date"
         rows = self.spark.read.schema(schema).option("basePath", home).parquet(*(f"{home}/{name}" for name in folders))
         return (rows if day is None else rows.where(F.col(DAY) == day)).drop(DAY)
 
+    def _stored(self, name: str) -> Table:
+        return Table.of(name, **self._tables[name]["layout"], **self._tables[name]["columns"])
+
     def _version_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{version:010d}.json")
 
