@@ -16,12 +16,14 @@ from scenelake.jobs.acquisition import Acquisition, day_totals
 from scenelake.jobs.books import start_books
 from scenelake.jobs.csv_load import CSV_RECEIPT, load_uploads
 from scenelake.jobs.migration import migrate
+from scenelake.jobs.transfer import Transfer
 from scenelake.operators.evolution import CURRENT_VERSION
 from scenelake.plans.index import all_plans
 from scenelake.schemas import BOOKS, INPUTS, PRODUCT_FILE
 from scenelake.session import build_session
 from scenelake.settings import DAYS_GAP, DEFAULT_BUCKET, RunSettings
 from scenelake.sources.csv_files import read_upload_files
+from scenelake.sources.downloads import Fetcher
 from scenelake.sources.feed import read_page_files
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.ledger import Ledger
@@ -75,7 +77,9 @@ def _acquire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     names = ("today", "days_gap", "bucket", "budget", "allow_repeat", "main_only", "tile_filter", "start_time")
     settings = RunSettings(**{name: getattr(options, name) for name in names})
     downloads = spark.read.schema(PRODUCT_FILE.ddl).parquet(options.files)
-    run = Acquisition(Ledger(spark, options.ledger), downloads, ObjectStore(options.store), settings)
+    fetcher = Fetcher.from_folder(spark, options.downloads) if options.downloads else None
+    transfer = Transfer(downloads, ObjectStore(options.store), fetcher=fetcher)
+    run = Acquisition(Ledger(spark, options.ledger), transfer, settings)
     pages = read_page_files(spark, options.pages)
     results = run.catch_up(pages, options.catch_up) if options.catch_up else run.nightly(pages)
     return day_totals(results).orderBy("query_day")
@@ -91,6 +95,14 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
     migrate(Ledger(spark, options.ledger), options.to, _utc_now())
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    ledger = Ledger(spark, options.ledger)
+    tables = {table.name: table for table in ledger.tables}
+    if options.table not in tables:
+        raise SystemExit(f"the ledger has no table {options.table!r}; it has: {', '.join(tables) or 'none'}")
+    ledger.compact(tables[options.table])
+
+
 def _utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
@@ -139,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     acquire.add_argument("--ledger", required=True)
     acquire.add_argument("--pages", required=True, help="folder of feed pages as JSON files")
     acquire.add_argument("--files", required=True, help="Parquet table of uuid, file_path and content")
+    acquire.add_argument("--downloads", help="folder to read the files from by base name, in place of content")
     acquire.add_argument("--store", required=True, help="folder that holds the buckets")
     acquire.add_argument("--bucket", default=DEFAULT_BUCKET)
     acquire.add_argument("--today", type=date.fromisoformat, default=now.date())
@@ -158,4 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     move = command("migrate", _migrate, "move a ledger's books to another schema version")
     move.add_argument("--ledger", required=True)
     move.add_argument("--to", type=int, default=CURRENT_VERSION)
+
+    compact = command("compact", _compact, "write one of a ledger's tables anew in one piece")
+    compact.add_argument("table")
+    compact.add_argument("--ledger", required=True)
     return parser

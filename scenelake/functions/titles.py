@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scenelake.functions.text import captured
 
 _TILE = r"\d\d[A-Z]{3}"
-_TIME = r"(?!0000)\d{8}T\d{4}[0-5]\d"
+_TIME = r"(?!0000)\d{8}T\d{6}"
 _STANDARD = rf"^S2[A-Z]_MSIL\d[A-Z]_{_TIME}_N\d{{4}}_R\d{{3}}_T{_TILE}_{_TIME}\z"
 
 
@@ -30,20 +30,20 @@ def tile_of(title: Column) -> Column:
 
 def standard_parts(title: Column) -> Column:
     """A struct of the parts of a standard title; null for other titles and for times that do not exist."""
-    sensed_at, produced_at = _time_at(title, 12), _time_at(title, 46)
     parts = F.struct(
         title.substr(1, 3).alias("satellite"),
         title.substr(9, 2).alias("level_code"),
-        sensed_at.alias("sensed_at"),
+        _time_at(title, 12).alias("sensed_at"),
         title.substr(29, 4).try_cast("int").alias("baseline"),
         title.substr(35, 3).try_cast("int").alias("orbit"),
         title.substr(40, 5).alias("tile"),
-        produced_at.alias("produced_at"),
+        _time_at(title, 46).alias("produced_at"),
     )
-    return F.when(title.rlike(_STANDARD) & sensed_at.isNotNull() & produced_at.isNotNull(), parts)
+    candidate = F.array(F.when(title.rlike(_STANDARD), parts))
+    return F.get(F.filter(candidate, lambda it: it["sensed_at"].isNotNull() & it["produced_at"].isNotNull()), 0)
 
 
 def _time_at(title: Column, start: int) -> Column:
     """The time written ``YYYYMMDDTHHMMSS`` from position ``start`` on."""
-    places = ((0, 4), (4, 2), (6, 2), (9, 2), (11, 2), (13, 2))
-    return F.try_make_timestamp_ntz(*(title.substr(start + at, width).try_cast("int") for at, width in places))
+    punctuated = F.regexp_replace(title.substr(start, 15), "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
+    return punctuated.try_cast("timestamp_ntz")

@@ -25,7 +25,6 @@ from scenelake.scratch import pin
 from scenelake.settings import RunClock, RunSettings
 from scenelake.sources.feed import page_entries
 from scenelake.sources.ledger import Append, Change, Ledger, Note, Upsert
-from scenelake.sources.object_store import ObjectStore
 from scenelake.sources.tables import local_rows
 
 JOB_NAME = "daily acquisition"
@@ -70,20 +69,19 @@ class _Progress:
 
 
 class Acquisition:
-    """One run. ``downloads`` holds the products' files; ``stop_requested`` is asked before each wave is saved."""
+    """One run. ``transfer`` is pointed at the settings' bucket; ``stop_requested`` is asked before a wave is saved."""
 
     def __init__(
         self,
         ledger: Ledger,
-        downloads: DataFrame,
-        store: ObjectStore,
+        transfer: Transfer,
         settings: RunSettings,
         stop_requested: Callable[[], bool] = lambda: False,
         clock: RunClock | None = None,
     ):
         self.ledger, self.settings = ledger, settings
         self._spark = ledger.spark
-        self._transfer = Transfer(downloads, store, settings.bucket)
+        self._transfer = replace(transfer, bucket=settings.bucket)
         self._stop_requested = stop_requested
         self._clock = clock or RunClock(datetime.combine(settings.today, settings.start_time))
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.operators.ordering import with_sequence
+from scenelake.operators.windows import with_sequence
 from scenelake.schemas import JOB_LOG, LOG_CALL, LOG_LEVELS, Table
 from scenelake.sources.ledger import Append, Change, Ledger, Note
 from scenelake.sources.tables import local_rows

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.operators import audits, changes
-from scenelake.operators.joins import split_by_keys
+from scenelake.operators.joins import HotKeys, find_hot_keys, narrowed, split_by_keys
 from scenelake.schemas import GRANULE, GRANULE_CHANGE, Table
 from scenelake.scratch import pin
 from scenelake.sources.ledger import Append, Change, Ledger, Replace
@@ -24,7 +24,7 @@ _ORDER = ["change_id"]
 def apply_changes(ledger: Ledger, requests: DataFrame) -> DataFrame:
     """Apply posts, puts and deletes as if one by one in ``change_id`` order. Returns the new table."""
     named, others = _split(ledger, requests)
-    judged = pin(changes.judge_in_order(_unseen(ledger, requests), named, GRANULE, _ORDER))
+    judged = pin(changes.judge_in_order(_unseen(ledger, requests), named, GRANULE, _ORDER, hot=_hot_uuids(requests)))
     merged = changes.merge(named, changes.accepted(judged), GRANULE, _ORDER)
     ledger.commit(Replace(GRANULE, others.unionByName(merged)), *_verdicts(judged))
     return ledger.read(GRANULE)
@@ -32,8 +32,8 @@ def apply_changes(ledger: Ledger, requests: DataFrame) -> DataFrame:
 
 def insert_granules(ledger: Ledger, posts: DataFrame) -> DataFrame:
     """Insert the first valid post of each new uuid. Returns the new rows, each with its ``change_id``."""
-    named, _ = split_by_keys(ledger.read(GRANULE), posts.select("uuid"))
-    judged = pin(changes.judge_in_order(_unseen(ledger, posts), named, GRANULE, _ORDER, ops=["post"]))
+    named = narrowed(ledger.read(GRANULE), posts.select("uuid").distinct())
+    judged = pin(changes.judge_in_order(_unseen(ledger, posts), named, GRANULE, _ORDER, ["post"], _hot_uuids(posts)))
     inserted = changes.inserted_rows(changes.accepted(judged), GRANULE).select(*GRANULE.columns, "change_id")
     ledger.commit(Append(GRANULE, inserted), *_verdicts(judged))
     return inserted
@@ -42,7 +42,7 @@ def insert_granules(ledger: Ledger, posts: DataFrame) -> DataFrame:
 def update_granules(ledger: Ledger, puts: DataFrame) -> DataFrame:
     """Set the given fields of stored granules. Returns the updated rows, each with its number of ``requests``."""
     named, others = _split(ledger, puts)
-    judged = pin(changes.judge_updates(_unseen(ledger, puts), named, GRANULE))
+    judged = pin(changes.judge_updates(_unseen(ledger, puts), named, GRANULE, _hot_uuids(puts)))
     merged = pin(changes.merge(named, changes.accepted(judged), GRANULE, _ORDER, count_as="requests"))
     ledger.commit(Replace(GRANULE, others.unionByName(merged.drop("requests"))), *_verdicts(judged))
     return merged.where(F.col("requests") > 0)
@@ -76,7 +76,11 @@ def _split(ledger: Ledger, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _unseen(ledger: Ledger, requests: DataFrame) -> DataFrame:
-    return ledger.unrecorded(requests, APPLIED_CHANGE, REFUSED_CHANGE).dropDuplicates(_ORDER)
+    return ledger.unrecorded(requests, APPLIED_CHANGE, REFUSED_CHANGE).distinct()
+
+
+def _hot_uuids(requests: DataFrame) -> HotKeys:
+    return find_hot_keys(requests, GRANULE.key)
 
 
 def _verdicts(judged: DataFrame) -> list[Change]:

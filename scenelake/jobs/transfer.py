@@ -15,12 +15,15 @@ from scenelake.operators.joins import pin_and_weigh
 from scenelake.schemas import HELD
 from scenelake.scratch import pin
 from scenelake.settings import DEFAULT_BUCKET, RunClock
+from scenelake.sources.downloads import Fetcher
 from scenelake.sources.object_store import ObjectStore
 
 
 @dataclass(frozen=True)
 class Transfer:
-    """From ``downloads`` (``uuid``, ``file_path``, ``content``; one row per uuid) to a bucket of ``store``.
+    """From ``downloads`` (one row per ``uuid``, with ``file_path`` and ``content``) to a bucket of ``store``.
+
+    With a ``fetcher``, the downloads need no content: it is fetched for the wanted products alone.
 
     Every file gets a ``receipt`` whose ``outcome`` is STORED, UNREADABLE (no file or no content), MISMATCH (it fails
     the published checksum), REFUSED (by the store) or POSTPONED (the deadline came first). Its ``s3_location`` is set
@@ -30,6 +33,7 @@ class Transfer:
     downloads: DataFrame
     store: ObjectStore
     bucket: str = DEFAULT_BUCKET
+    fetcher: Fetcher | None = None
 
     def everything(self) -> DataFrame:
         """Store all downloads: ``uuid`` and ``receipt`` of each."""
@@ -52,17 +56,21 @@ class Transfer:
         content, path = F.col("content"), F.col("file_path")
         published = F.col("published_checksum") if "published_checksum" in files.columns else F.lit(None).cast("string")
         fails = F.col("verified").eqNullSafe(False)
+        if self.fetcher is None:
+            files = files.withColumn("fetch_error", F.when(content.isNull(), "the file cannot be read"))
+        else:
+            files = self.fetcher.add_content(files.drop("content"), deadline)
         checked = (
             files.withColumns({"size_bytes": F.octet_length(content).cast("bigint"), "checksum": checksum_of(content)})
             .withColumn("verified", same_checksum(F.col("checksum"), published))
             .withColumn("location", F.when(~fails, store_location(self.bucket, path)))
         )
-        stored, unreadable = F.col("put_ended").isNotNull(), F.col("size_bytes").isNull()
+        stored, unreadable = F.col("put_ended").isNotNull(), F.col("fetch_error").isNotNull()
         outcomes = {"STORED": stored, "UNREADABLE": unreadable, "MISMATCH": fails, "REFUSED": ~F.isnull("put_error")}
-        errors = {"the file cannot be read": unreadable, "the file fails the published checksum": fails}
+        mismatch = F.when(fails, "the file fails the published checksum")
         receipt = F.struct(
             F.coalesce(first_label(outcomes), F.lit("POSTPONED")).alias("outcome"),
-            F.coalesce(first_label(errors), "put_error").alias("error_message"),
+            F.coalesce("fetch_error", mismatch, "put_error").alias("error_message"),
             F.when(stored, F.col("location")).alias("s3_location"),
             F.spark_partition_id().alias("worker"),
             *("file_path", "size_bytes", "checksum", "verified", "put_began", "put_ended"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import OrderBy, PredicateMap, all_labels, matches, require_columns, sort_keys
-from scenelake.operators.ordering import with_sequence
+from scenelake.operators.windows import with_sequence
 
 # A page that ends within this many rows is taken with a top-k sort, whose last step runs in one task.
 _SHALLOW_ROWS = 10_000

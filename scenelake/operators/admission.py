@@ -12,7 +12,7 @@ from scenelake.functions.text import once
 from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, passes
 from scenelake.functions.times import day_of, in_search_day
 from scenelake.functions.titles import starts_like
-from scenelake.operators.ordering import first_per_group
+from scenelake.operators.windows import first_per_group
 from scenelake.schemas import PENDING, RETRYABLE, Table
 from scenelake.settings import WANTED_TITLE_START
 from scenelake.sources.tables import local_rows

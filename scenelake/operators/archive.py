@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from scenelake.functions.text import once
 from scenelake.functions.times import day_of, seconds_between
 from scenelake.functions.titles import standard_parts
-from scenelake.operators.joins import lookup
+from scenelake.operators.joins import find_hot_keys
+from scenelake.operators.windows import with_group_values
 from scenelake.schemas import HELD
-from scenelake.scratch import pin
 
-_SCENE = ["satellite", "level_code", "sensed_at", "tile"]
+_SCENE = ["sensed_at", "tile", "satellite", "level_code"]
 _QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 
@@ -40,15 +40,12 @@ def revisit_gaps(granules: DataFrame) -> DataFrame:
 
 def superseded(granules: DataFrame) -> DataFrame:
     """Held granules of whose scene a newer processing is held too."""
-    versions = pin(held_scenes(granules).select(*_SCENE, "uuid", "produced_at", "ingestion_date"))
-    scenes = versions.groupBy(*_SCENE).agg(
-        F.max(F.struct("produced_at", "ingestion_date", "uuid"))["uuid"].alias("current_uuid"),
-        F.count("*").alias("version_count"),
-    )
+    versions = held_scenes(granules).select(*_SCENE, "uuid", "produced_at", "ingestion_date")
+    of_scene = {"current": F.max(F.struct("produced_at", "ingestion_date", "uuid")), "version_count": F.count("*")}
     return (
-        lookup(versions.select(*_SCENE, "uuid"), scenes.where(F.col("version_count") > 1), _SCENE, "inner")
-        .where(F.col("uuid") != F.col("current_uuid"))
-        .select("uuid", "tile", "sensed_at", "current_uuid", "version_count")
+        with_group_values(versions, _SCENE, of_scene, find_hot_keys(granules, _SCENE, derive=held_scenes))
+        .where(F.col("uuid") != F.col("current.uuid"))
+        .select("uuid", "tile", "sensed_at", F.col("current.uuid").alias("current_uuid"), "version_count")
     )
 
 

@@ -31,7 +31,8 @@ def pair_states(events: DataFrame, counts: Column | None = None) -> DataFrame:
     counts = F.lit(True) if counts is None else counts
     on_granule = counts & F.col("uuid").isNotNull()
     end = F.when(on_granule & status.isin(*END_STATES), F.struct(at, "event_id", status, "error_code"))
-    states = events.groupBy(*PAIR).agg(
+    # This aggregate sorts by its key, which is quicker with the more varied column first.
+    states = events.groupBy("uuid", "job_id").agg(
         F.min(F.when(on_granule & (status == "DOWNLOADING"), at)).alias("started_at"),
         F.min(end).alias("end"),
         F.max(F.when(counts & (status == "FEED_END"), at)).alias("feed_end_at"),

@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.files import base_name, checksum_of, same_checksum
+from scenelake.functions.files import base_name, checksum_of, same_checksum, store_location
 from scenelake.functions.predicates import any_of, first_label
 from scenelake.functions.rules import breaches
+from scenelake.functions.times import day_of
 from scenelake.operators.joins import lookup
-from scenelake.schemas import GRANULE, JOB, JOB_LOG, Table
+from scenelake.schemas import GRANULE, HELD, JOB, JOB_LOG, Table
 
 _PLACEHOLDER_KEY = "filename"
 _CONSTRAINT_RULES = {"required_null": "null", "bad_enum": "invalid", "too_long": "long"}
@@ -65,6 +66,14 @@ def filled_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+def day_spans(rows: DataFrame, time_column: str) -> DataFrame:
+    """Per date of ``time_column`` (``none`` for nulls): the number of rows and their first and last time."""
+    days = rows.groupBy(day_of(F.col(time_column)).alias("day_label")).agg(
+        F.count("*").alias("row_count"), F.min(time_column).alias("first_time"), F.max(time_column).alias("last_time")
+    )
+    return days.withColumn("day_label", F.coalesce(F.col("day_label").cast("string"), F.lit("none")))
+
+
 def verify_files(files: DataFrame, products: DataFrame) -> DataFrame:
     """Each file's size and checksum against the published one. Content is reduced to its digest before the join."""
     summed = files.select(
@@ -108,6 +117,30 @@ def reconcile(granules: DataFrame, objects: DataFrame) -> DataFrame:
     return unsound.union(unclaimed.select(F.lit("UNCLAIMED"), "object_path", "object_path", "size_bytes"))
 
 
+def key_collisions(granules: DataFrame, files: DataFrame, objects: DataFrame, bucket: str) -> DataFrame:
+    """Locations that held granules of different content share, and how many of them the object there does not match.
+
+    Objects are keyed by base name, so such granules overwrite each other and at most one content survives.
+    """
+    held = granules.where(F.col("download_status").isin(*HELD) & F.col("checksum").isNotNull())
+    contents = (
+        held.join(files.select("uuid", store_location(bucket, F.col("file_path")).alias("object_path")), "uuid")
+        .groupBy("object_path", F.lower("checksum").alias("checksum"))
+        .agg(F.count("*").alias("granules"))
+    )
+    listing = objects.select("object_path", F.lower("checksum").alias("checksum"), F.lit(True).alias("survives"))
+    return (
+        contents.join(listing, ["object_path", "checksum"], "left")
+        .groupBy("object_path")
+        .agg(
+            F.sum("granules").alias("granules"),
+            F.count("*").alias("contents"),
+            F.sum(F.when(F.col("survives"), 0).otherwise(F.col("granules"))).alias("overwritten_granules"),
+        )
+        .where(F.col("contents") > 1)
+    )
+
+
 def location_repairs(granules: DataFrame, files: DataFrame, objects: DataFrame) -> DataFrame:
     """Granules that recorded a placeholder key, with the real location if a matching object lies there."""
     old = F.col("old_location")

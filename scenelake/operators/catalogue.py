@@ -13,7 +13,7 @@ from scenelake.functions.times import day_of, search_days
 from scenelake.functions.titles import standard_parts, tile_of
 from scenelake.operators.components import component_roots
 from scenelake.operators.joins import lookup
-from scenelake.operators.ordering import with_rank
+from scenelake.operators.windows import with_group_values, with_rank
 from scenelake.schemas import HELD, RETRYABLE
 from scenelake.scratch import pin
 from scenelake.settings import PAGE_SIZE
@@ -92,11 +92,10 @@ def duplicate_groups(products: DataFrame) -> DataFrame:
     """
     checksum = F.col("checksum")
     summed = products.where(checksum.rlike(r"^[0-9a-fA-F]{32}\z")).select(F.unhex(checksum).alias("digest"), "title")
-    spans = summed.groupBy("digest").agg(F.min("title").alias("least"), F.max("title").alias("greatest"))
-    shared = spans.where(F.col("least") != F.col("greatest"))
-    roots = component_roots(lookup(summed, shared, ["digest"], "inner").select("title", "least"))
+    linked = with_group_values(summed, ["digest"], {"least_title": F.min("title")})
+    roots = component_roots(linked.select("title", "least_title")).withColumnRenamed("node", "title")
 
-    rooted = lookup(products.select("uuid", "title"), roots.withColumnRenamed("node", "title"), ["title"])
+    rooted = lookup(products.select("uuid", "title"), roots, ["title"])
     members = pin(rooted.select("uuid", F.coalesce("root", "title").alias("root")))
-    groups = members.groupBy("root").agg(F.min("uuid").alias("group_uuid"), F.count("*").alias("group_size"))
-    return lookup(members, groups.where(F.col("group_size") > 1), ["root"], "inner").drop("root")
+    grouped = with_group_values(members, ["root"], {"group_uuid": F.min("uuid"), "group_size": F.count("*")})
+    return grouped.where(F.col("group_size") > 1).drop("root")

@@ -15,15 +15,20 @@ from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import all_labels, first_label
 from scenelake.functions.rules import breaches, is_broken, named_breaches
-from scenelake.operators.joins import broadcast_if_small, find_hot_keys, lookup
-from scenelake.operators.ordering import with_earlier_max
+from scenelake.operators.joins import HotKeys, broadcast_if_small, find_hot_keys, lookup
+from scenelake.operators.windows import with_earlier_max
 from scenelake.schemas import GRANULE, Field, Table
 
 REQUEST_OPS = ("post", "put", "delete")
 
 
 def judge_in_order(
-    requests: DataFrame, stored: DataFrame, table: Table, order: Sequence[str], ops: Sequence[str] = REQUEST_OPS
+    requests: DataFrame,
+    stored: DataFrame,
+    table: Table,
+    order: Sequence[str],
+    ops: Sequence[str] = REQUEST_OPS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Judge requests as if they were applied in ``order``, whose values must be unique.
 
@@ -32,7 +37,7 @@ def judge_in_order(
     one mends all its faults, which is a third.
     """
     faults = all_labels({field.name: is_broken(field) for field in table.value_fields})
-    hot = find_hot_keys(requests, table.key)
+    hot = find_hot_keys(requests, table.key) if hot is None else hot
     known = lookup(requests, stored.select(*table.key, faults.alias("stored_faults")), table.key, hot=hot)
 
     op, turn = F.col("op"), F.struct(*order)
@@ -66,9 +71,9 @@ def judge_in_order(
     return history.withColumns({"reason": reason, "op": settled_op}).select(*requests.columns, "reason")
 
 
-def judge_updates(requests: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+def judge_updates(requests: DataFrame, stored: DataFrame, table: Table, hot: HotKeys | None = None) -> DataFrame:
     """Judge ``put`` requests each on its own, by its key and the values that it gives."""
-    known = lookup(requests, stored.select(*table.key, F.lit(True).alias("is_stored")), table.key)
+    known = lookup(requests, stored.select(*table.key, F.lit(True).alias("is_stored")), table.key, hot=hot)
     reasons = {"key_unknown": F.col("is_stored").isNull(), **_given_flaws(table)}
     return known.select(*requests.columns, first_label(reasons).alias("reason"))
 

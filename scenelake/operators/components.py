@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.operators.joins import lookup
+from scenelake.operators.joins import HotKeys, find_hot_keys, hot_key_rows
+from scenelake.operators.windows import with_group_values
 from scenelake.scratch import pin
 
 
@@ -18,33 +19,29 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Roots themselves and nodes without links to others get no row.
     """
-    ends = links.columns
-    links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower"))
-    links = pin(links.where(F.col("node") != F.col("lower")).distinct())
-    while not _is_star_forest(links):
-        links = pin(_small_star(pin(_large_star(links))))
-    return links.withColumnRenamed("lower", "root")
-
-
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("lower").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Hand every node's greater neighbours over to its least neighbour."""
-    moved = lookup(links, _least_neighbours(links).withColumnRenamed("node", "lower"), ["lower"])
-    return moved.select("node", F.coalesce("least", "lower").alias("lower")).distinct()
-
-
-def _small_star(links: DataFrame) -> DataFrame:
+    links = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("other"))
+    node, other = F.col("node"), F.col("other")
+    while True:
+        links = pin(links.where(node != other).distinct())
+        both_ways = links.select(F.stack(F.lit(2), node, other, other, node).alias("node", "other"))
+        degrees = both_ways.groupBy(node).agg(F.count("*").alias("degree"), F.bool_or(other < node).alias("is_leaf"))
+        # The links form stars once every node that has a lesser neighbour has no other link.
+        unsettled, most = degrees.agg(F.bool_or(F.col("is_leaf") & (F.col("degree") > 1)), F.max("degree")).first()
+        if not unsettled:
+            return links.withColumnRenamed("other", "root")
+        hot = find_hot_keys(both_ways, ["node"]) if most > hot_key_rows(links.sparkSession) else HotKeys()
+        links = _small_star(_large_star(both_ways, hot), hot)
+
+
+def _large_star(both_ways: DataFrame, hot: HotKeys) -> DataFrame:
+    """Link every node's greater neighbours to the least of it and its neighbours. No node gains lesser neighbours."""
+    found = with_group_values(both_ways, ["node"], {"least": F.min("other")}, hot)
+    greater = found.where(F.col("other") > F.col("node"))
+    return greater.select(F.col("other").alias("node"), F.least("least", "node").alias("other"))
+
+
+def _small_star(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    joined = lookup(links, _least_neighbours(links), ["node"], "inner")
-    mover = F.when(F.col("lower") == F.col("least"), F.col("node")).otherwise(F.col("lower"))
-    return joined.select(mover.alias("node"), F.col("least").alias("lower")).distinct()
-
-
-def _is_star_forest(links: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other link."""
-    ends = links.select(F.posexplode(F.array("lower", "node")).alias("is_upper", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_upper").alias("is_upper"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_upper") == 1) & (F.col("degree") > 1)).isEmpty()
+    found = with_group_values(links, ["node"], {"least": F.min("other")}, hot)
+    mover = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
+    return found.select(mover.alias("node"), F.col("least").alias("other"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from scenelake.functions import log_lines
 from scenelake.functions.text import captured
 from scenelake.operators.components import component_roots
-from scenelake.operators.joins import lookup
 from scenelake.operators.logs import error_lines
+from scenelake.operators.windows import with_group_values
 from scenelake.scratch import pin
 
 NO_MESSAGE = "(no message)"
@@ -93,12 +93,11 @@ def _near_templates(templates: DataFrame) -> DataFrame:
     """Links between templates that are equal but for the word at one place.
 
     A template's hash is the XOR of its words' hashes, so leaving one word out is one more XOR, and templates that
-    share the remainder meet in an aggregation rather than in a comparison of pairs.
+    share the remainder meet in one group rather than in a comparison of pairs.
     """
     words = F.transform(F.split("template", " "), lambda word, place: F.xxhash64(word, place))
     hashed = templates.withColumn("words", words).where(F.size("words") >= _MIN_WORDS_TO_VARY)
     whole = F.aggregate("words", F.size("words").cast("bigint"), lambda so_far, word: so_far.bitwiseXOR(word))
     blanks = hashed.withColumn("whole", whole).select("template", "whole", F.posexplode("words").alias("place", "word"))
     keyed = blanks.select("template", "place", F.col("whole").bitwiseXOR(F.col("word")).alias("rest"))
-    anchors = keyed.groupBy("place", "rest").agg(F.min("template").alias("anchor"), F.count("*").alias("sharers"))
-    return lookup(keyed, anchors.where(F.col("sharers") > 1), ["place", "rest"], "inner").select("template", "anchor")
+    return with_group_values(keyed, ["rest", "place"], {"anchor": F.min("template")}).select("template", "anchor")

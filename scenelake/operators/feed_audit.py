@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scenelake.functions.predicates import first_label
 from scenelake.functions.titles import tile_of
 from scenelake.scratch import pin
 from scenelake.settings import PAGE_SIZE, SWEEP_DAYS
@@ -81,6 +82,30 @@ def first_seen_lag(entries: DataFrame) -> DataFrame:
     return lags.agg(F.count("*").alias("granules")).withColumn("seen_share", share)
 
 
+def catalogue_drift(entries: DataFrame, products: DataFrame) -> DataFrame:
+    """Products on which the feed's latest entry and the catalogue disagree, each with its first finding.
+
+    NEVER_LISTED products cannot be acquired from the feed at all, and WITHDRAWN ones have left the catalogue.
+    """
+    latest = F.max_by(F.struct("title", "ingestion_date"), F.struct("page_id", "entry_index")).alias("listed")
+    listed, title = F.col("listed"), F.col("title")
+    findings = {
+        "NEVER_LISTED": listed.isNull(),
+        "WITHDRAWN": title.isNull(),
+        "TITLE_DIFFERS": listed["title"] != title,
+        "TIME_DIFFERS": ~listed["ingestion_date"].eqNullSafe(F.col("ingested_at")),
+    }
+    compared = entries.groupBy("uuid").agg(latest).join(products, "uuid", "full")
+    return compared.select(
+        "uuid",
+        first_label(findings).alias("finding"),
+        listed["title"].alias("feed_title"),
+        title.alias("catalogue_title"),
+        listed["ingestion_date"].alias("feed_time"),
+        F.col("ingested_at").alias("catalogue_time"),
+    ).where(F.col("finding").isNotNull())
+
+
 def distinct_estimates(entries: DataFrame, sweep_days: int = SWEEP_DAYS) -> DataFrame:
     """Per day: exact listings, and estimates of distinct granules, tiles, and granules over that day's sweep.
 

@@ -1,10 +1,13 @@
-"""Jobs together with their granules and log lines."""
+"""Jobs together with their granules, log lines and notifications."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.functions.predicates import first_label
+from scenelake.functions.times import day_of
+from scenelake.operators.attempts import attempt_history, attempts_of, job_progress, pair_states
 from scenelake.operators.logs import error_lines
 
 
@@ -43,3 +46,41 @@ def with_first_job(granules: DataFrame, jobs: DataFrame, how: str = "left") -> D
         "date_handled",
     )
     return granules.join(facts, "downloader_job_id", how).select(*granules.columns, *facts.columns[1:])
+
+
+def status_findings(jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """The jobs whose status does not tell the whole story, each with the gravest finding and its counts."""
+    status = F.col("status")
+    findings = {
+        "UNKNOWN_JOB": status.isNull(),
+        "SUCCESS_BUT_NOT_DONE": (status == "SUCCESS") & ~F.col("done"),
+        "SUCCESS_WITH_FAILURES": (status == "SUCCESS") & F.col("any_failure"),
+        "DONE_BUT_NOT_SUCCESS": (status != "SUCCESS") & F.col("done"),
+    }
+    return (
+        job_progress(pair_states(events))
+        .join(jobs.select(F.col("id").alias("job_id"), status), "job_id", "left")
+        .select("job_id", first_label(findings).alias("finding"), status, "triggered", "errors", "in_flight")
+        .where(F.col("finding").isNotNull())
+    )
+
+
+def yield_by_age(jobs: DataFrame, events: DataFrame) -> DataFrame:
+    """Per age of the handled day: jobs, those without attempts, and the granules won at a first or a later attempt."""
+    won, is_first = F.col("outcome") == "SUCCESS", F.col("attempt_number") == 1
+    counts = {
+        "attempts": F.count("*"),
+        "new_granules": F.count_if(won & is_first),
+        "recovered_granules": F.count_if(won & ~is_first),
+    }
+    per_job = attempt_history(attempts_of(events)).groupBy(F.col("job_id").alias("id"))
+    return (
+        jobs.where(F.col("date_handled").isNotNull())
+        .join(per_job.agg(*(count.alias(name) for name, count in counts.items())), "id", "left")
+        .groupBy(F.datediff(day_of(F.col("start_time")), "date_handled").alias("age_days"))
+        .agg(
+            F.count("*").alias("jobs"),
+            F.count_if(F.isnull("attempts")).alias("idle_jobs"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+        )
+    )

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.scratch import pin_and_measure
@@ -16,6 +16,7 @@ HOT_KEY_ROWS = "spark.scenelake.hotKeyRows"
 BROADCAST_BYTES = "spark.scenelake.broadcastBytes"
 
 _SAMPLED_PER_HOT_KEY = 200
+# A key that is not among this many hottest holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 _MAX_SALTS = 4096
 
@@ -30,12 +31,25 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def include(self, keys: Sequence[str]) -> Column:
+        """Whether a row's key is one of the hot ones."""
+        return F.xxhash64(*keys).isin(*self.hashes)
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find hot keys from a sample. The answer only steers how work is divided; it never changes a result."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, "100000"))
+
+def hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
+
+
+def find_hot_keys(
+    rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> HotKeys:
+    """Find hot keys from a sample. The answer only steers how work is divided; it never changes a result.
+
+    If the keys come from a costly row-by-row step, pass that step as ``derive``: it then runs on the sample alone.
+    """
+    limit = hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
-    counts = rows.select(*keys).sample(fraction, seed=1).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    counts = derive(rows.sample(fraction, seed=1)).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     hot = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
     if not hot:
         return HotKeys()
@@ -54,7 +68,7 @@ def lookup(
     hot = find_hot_keys(many, keys) if hot is None else hot
     if not hot:
         return many.join(one, list(keys), how)
-    is_hot = F.xxhash64(*keys).isin(*hot.hashes)
+    is_hot = hot.include(keys)
     salt = F.pmod(F.hash(*many.columns), F.lit(hot.salts))
     every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
     salted = many.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
@@ -81,6 +95,12 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(others, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in keys.columns], "left_anti")
 
 
+def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows whose key is among ``keys``: only those if that takes no shuffle, and else all."""
+    keys, is_small = pin_and_weigh(keys)
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small else rows
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is among ``keys``, and the others. For few keys, the rows are not shuffled."""
     wanted = broadcast_if_small(keys.distinct())

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from scenelake.functions import log_lines
 from scenelake.functions.times import day_of, floor_time, seconds_between, span
-from scenelake.operators.joins import lookup
-from scenelake.operators.ordering import with_rank
+from scenelake.operators.joins import find_hot_keys
+from scenelake.operators.windows import with_group_values, with_rank
 from scenelake.schemas import HELD
-from scenelake.scratch import pin
 
 BURST_GAP = timedelta(minutes=5)
 
@@ -122,11 +121,12 @@ def upload_lines(log: DataFrame) -> DataFrame:
 
 def worker_load(log: DataFrame) -> DataFrame:
     """Per job and upload worker: uploads begun and confirmed, and how long the confirmed ones took."""
-    upload, at, began = ["job_id", "uuid", "worker"], F.col("logged_at"), F.col("began_at")
-    lines = pin(upload_lines(log).where(F.col("job_id").isNotNull()))
-    beginnings = lines.where(~F.col("confirms")).groupBy(*upload).agg(F.min(at).alias("began_at"))
+    upload, at, began = ["uuid", "job_id", "worker"], F.col("logged_at"), F.col("began_at")
+    lines = upload_lines(log).where(F.col("job_id").isNotNull())
+    hot = find_hot_keys(log, upload, derive=upload_lines)
+    timed = with_group_values(lines, upload, {"began_at": F.min(F.when(~F.col("confirms"), at))}, hot)
     seconds = F.when(F.col("confirms") & (at >= began), seconds_between(began, at))
-    uploads = lookup(lines, beginnings, upload, "inner").groupBy(*upload).agg(F.min(seconds).alias("seconds"))
+    uploads = timed.where(began.isNotNull()).groupBy(*upload).agg(F.min(seconds).alias("seconds"))
     return uploads.groupBy("job_id", "worker").agg(
         F.count("*").alias("uploads"),
         F.count("seconds").alias("confirmed"),

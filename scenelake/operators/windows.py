@@ -1,8 +1,8 @@
-"""Ranks and running values in groups of any size.
+"""Ranks, running values and totals in groups of any size.
 
-A window hands each group to one task, which fails when a job, a day or the whole table is the group. These operators
-cut the sorted rows into slices of equal size instead, work within each slice, and carry one summary per slice across
-the cuts. The slices are pinned, because Spark would cut differently if it computed them a second time.
+A plain window hands each group to one task, which fails when a job, a day or the whole table is the group. Ranks and
+running values therefore cut the sorted rows into slices of equal size, work within each slice, and carry one summary
+per slice across the cuts. The slices are pinned, because Spark would cut differently if it computed them again.
 """
 
 from __future__ import annotations
@@ -56,6 +56,25 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: Order, count:
     return ranked.where(F.col(name) <= count)
 
 
+def with_group_values(
+    rows: DataFrame, group: Sequence[str], aggregates: Mapping[str, Column], hot: HotKeys | None = None
+) -> DataFrame:
+    """Add to each row the named aggregates over its whole group.
+
+    Ordinary groups go through a window. The rows of hot groups stay where they are and receive their aggregates by
+    broadcast, which is safe because the number of hot keys is bounded.
+    """
+    hot = find_hot_keys(rows, group) if hot is None else hot
+    windowed = {name: aggregate.over(Window.partitionBy(*group)) for name, aggregate in aggregates.items()}
+    if not hot:
+        return rows.withColumns(windowed)
+    crowded = rows.where(hot.include(group))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    totals = crowded.groupBy(F.struct(*group).alias("_group")).agg(*named)
+    served = crowded.join(F.broadcast(totals), F.struct(*group) == F.col("_group")).drop("_group")
+    return rows.where(~hot.include(group)).withColumns(windowed).unionByName(served)
+
+
 def with_earlier_max(
     rows: DataFrame, group: Sequence[str], order: Order, values: Mapping[str, Column], hot: HotKeys | None = None
 ) -> DataFrame:

@@ -28,7 +28,6 @@ from scenelake.schemas import (
 )
 from scenelake.settings import DAYS_GAP, DEFAULT_BUCKET, RunClock, RunSettings
 from scenelake.sources.downloads import Spool
-from scenelake.sources.ledger import Replace
 from scenelake.sources.tables import read_spread, read_table
 
 TRIAL_BUCKET = "trial-store"
@@ -95,7 +94,7 @@ def acquire_all_days(
     work = Workspace(spark, data_dir, work_dir)
     run = _acquisition(work, RunSettings(today))
     run.catch_up(work.page_files())
-    run.ledger.commit(Replace(GRANULE, run.ledger.read(GRANULE)))
+    run.ledger.compact(GRANULE)
     return run.ledger.read(GRANULE)
 
 
@@ -122,10 +121,13 @@ def acquire_restart_after_stop(
     return totals.select("query_day", "admitted", "succeeded", "failed", "fetched_bytes")
 
 
-def backfill_plan(spark: SparkSession, data_dir: str, *, today: date = TODAY, days_gap: int = DAYS_GAP) -> DataFrame:
+def backfill_plan(
+    spark: SparkSession, data_dir: str, *, today: date = TODAY, days_gap: int = DAYS_GAP, only_missing: bool = False
+) -> DataFrame:
     """Plan tonight's run: its days in order, and which of them lack a successful job or hold unfinished granules."""
     days = RunSettings(today, days_gap).days
-    return sweep_plan(days, read_table(spark, data_dir, JOB), read_table(spark, data_dir, GRANULE))
+    plan = sweep_plan(days, read_table(spark, data_dir, JOB), read_table(spark, data_dir, GRANULE))
+    return plan.where("lacks_success") if only_missing else plan
 
 
 def transfer_verified(
@@ -182,5 +184,5 @@ def _nightly(spark: SparkSession, data_dir: str, settings: RunSettings, work_dir
 
 
 def _acquisition(work: Workspace, settings: RunSettings, **options) -> Acquisition:
-    downloads = read_spread(work.spark, work.data_dir, PRODUCT_FILE)
-    return Acquisition(work.ledger(*BOOKS), downloads, work.store, settings, **options)
+    transfer = Transfer(read_spread(work.spark, work.data_dir, PRODUCT_FILE), work.store)
+    return Acquisition(work.ledger(*BOOKS), transfer, settings, **options)

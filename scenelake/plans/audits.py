@@ -18,6 +18,7 @@ from scenelake.schemas import (
     PRODUCT_FILE,
     Table,
 )
+from scenelake.settings import DEFAULT_BUCKET
 from scenelake.sources.tables import read_table
 
 
@@ -46,6 +47,11 @@ def bucket_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile(*_read(spark, data_dir, GRANULE, BUCKET_OBJECT))
 
 
+def store_key_collisions(spark: SparkSession, data_dir: str, *, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Find store locations at which held granules with different content overwrite each other."""
+    return audits.key_collisions(*_read(spark, data_dir, GRANULE, PRODUCT_FILE, BUCKET_OBJECT), bucket)
+
+
 def validate_stored_granules(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Mark downloaded granules as validated, or as INVALID so that the next sweep fetches them again."""
     ledger = Workspace(spark, data_dir, work_dir).ledger(GRANULE)

@@ -65,6 +65,14 @@ UNION ALL
 SELECT 'UNCLAIMED', object_path, object_path, size_bytes FROM bucket_object
 WHERE NOT EXISTS (SELECT 1 FROM granule WHERE s3_location = object_path)"""
 
+STORE_KEY_COLLISIONS = f"""
+WITH {FILES_CTE}
+SELECT 'scene-store/' || base_name AS object_path, count(*) AS granules, count(DISTINCT lower(g.checksum)) AS contents,
+       count(*) FILTER (lower(g.checksum) IS DISTINCT FROM lower(o.checksum)) AS overwritten_granules
+FROM granule g JOIN files USING (uuid) LEFT JOIN bucket_object o ON o.object_path = 'scene-store/' || base_name
+WHERE download_status IN ('SUCCESS', 'ARCHIVED') AND g.checksum IS NOT NULL
+GROUP BY base_name HAVING contents > 1"""
+
 VALIDATE_STORED_GRANULES = """
 WITH checked AS (
     SELECT uuid, lower(g.checksum) = lower(p.checksum) AS agrees FROM granule g JOIN catalogue_product p USING (uuid)

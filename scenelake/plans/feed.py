@@ -9,7 +9,7 @@ from scenelake.operators import admission, feed_audit
 from scenelake.operators.feed_walk import walk_reads
 from scenelake.operators.membership import KeySummary
 from scenelake.plans.workspace import Workspace
-from scenelake.schemas import FEED_PAGE, GRANULE
+from scenelake.schemas import CATALOGUE_PRODUCT, FEED_PAGE, GRANULE
 from scenelake.settings import PAGE_SIZE
 from scenelake.sources.feed import page_entries, parse_pages
 from scenelake.sources.tables import read_spread, read_table
@@ -52,6 +52,11 @@ def feed_first_seen_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.first_seen_lag(_entries(spark, data_dir))
 
 
+def feed_catalogue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find products that the feed never listed, that were withdrawn, or whose title or time the two disagree on."""
+    return feed_audit.catalogue_drift(_entries(spark, data_dir), read_table(spark, data_dir, CATALOGUE_PRODUCT))
+
+
 def approx_distinct_granules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different granules and tiles the feed offers per day and per sweep."""
     return feed_audit.distinct_estimates(_entries(spark, data_dir))

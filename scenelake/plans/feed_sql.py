@@ -62,6 +62,15 @@ seen AS (SELECT query_day, uuid, (min(fetched_at)::DATE - query_day)::INT AS lag
 shares AS (SELECT *, cume_dist() OVER (PARTITION BY query_day ORDER BY lag_days) AS seen_share FROM seen)
 SELECT query_day, lag_days, count(*) AS granules, seen_share FROM shares GROUP BY ALL"""
 
+FEED_CATALOGUE_DRIFT = f"""
+WITH {ENTRIES_CTE},
+latest AS (SELECT DISTINCT ON (uuid) * FROM entries ORDER BY uuid, page_id DESC, entry_index DESC)
+SELECT uuid, CASE WHEN e.title IS NULL THEN 'NEVER_LISTED' WHEN p.title IS NULL THEN 'WITHDRAWN'
+                  WHEN e.title <> p.title THEN 'TITLE_DIFFERS' ELSE 'TIME_DIFFERS' END AS finding,
+       e.title AS feed_title, p.title AS catalogue_title, ingestion_date AS feed_time, ingested_at AS catalogue_time
+FROM latest e FULL JOIN catalogue_product p USING (uuid)
+WHERE e.title IS DISTINCT FROM p.title OR ingestion_date IS DISTINCT FROM ingested_at"""
+
 # The exact counts that approx_distinct_granules estimates.
 DISTINCT_GRANULES = rf"""
 WITH {ENTRIES_CTE}

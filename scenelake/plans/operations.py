@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scenelake.operators import job_reports
 from scenelake.operators.logs import lines_of_jobs
 from scenelake.plans.defaults import BULK_RUN_DAY, FIRST_BULK_DAY
-from scenelake.schemas import BOOKS, GRANULE, JOB, JOB_LOG
+from scenelake.schemas import BOOKS, DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG
 from scenelake.sources.tables import read_table, register_views
 
 
@@ -31,14 +33,18 @@ def granules_downloaded_on_day(spark: SparkSession, data_dir: str, *, day: date
     return spark.sql("SELECT * FROM granule WHERE date(downloaded_at) = :day", {"day": day})
 
 
-def logs_for_jobs(spark: SparkSession, data_dir: str, *, day: date = FIRST_BULK_DAY) -> DataFrame:
-    """The logs of the jobs that handled one ingestion day, each numbered in time order."""
-    return lines_of_jobs(read_table(spark, data_dir, JOB_LOG), jobs_for_day(spark, data_dir, day=day))
+def logs_for_jobs(
+    spark: SparkSession, data_dir: str, *, day: date = FIRST_BULK_DAY, job_ids: Sequence[int] = ()
+) -> DataFrame:
+    """The logs of the given jobs, or else of those that handled one ingestion day, each numbered in time order."""
+    return lines_of_jobs(read_table(spark, data_dir, JOB_LOG), _chosen_jobs(spark, data_dir, day, job_ids))
 
 
-def granules_for_jobs(spark: SparkSession, data_dir: str, *, day: date = FIRST_BULK_DAY) -> DataFrame:
-    """The granules first seen by the jobs that handled one ingestion day."""
-    jobs = jobs_for_day(spark, data_dir, day=day)
+def granules_for_jobs(
+    spark: SparkSession, data_dir: str, *, day: date = FIRST_BULK_DAY, job_ids: Sequence[int] = ()
+) -> DataFrame:
+    """The granules first seen by the given jobs, or else by those that handled one ingestion day."""
+    jobs = _chosen_jobs(spark, data_dir, day, job_ids)
     return job_reports.with_first_job(read_table(spark, data_dir, GRANULE), jobs, "inner").drop("date_handled")
 
 
@@ -46,3 +52,18 @@ def job_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One line per job with its granules and log lines, to see at a glance which runs went wrong."""
     granules, jobs, log = (read_table(spark, data_dir, table) for table in BOOKS)
     return job_reports.overview(jobs, granules, log)
+
+
+def job_status_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find jobs whose stored status hides what their notifications show, such as a SUCCESS with failed downloads."""
+    return job_reports.status_findings(read_table(spark, data_dir, JOB), read_table(spark, data_dir, DOWNLOAD_EVENT))
+
+
+def sweep_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what jobs bring in by the age of the day that they handle, to judge how far back the sweep should reach."""
+    return job_reports.yield_by_age(read_table(spark, data_dir, JOB), read_table(spark, data_dir, DOWNLOAD_EVENT))
+
+
+def _chosen_jobs(spark: SparkSession, data_dir: str, day: date, job_ids: Sequence[int]) -> DataFrame:
+    chosen = F.col("id").isin(*job_ids) if job_ids else F.col("date_handled") == day
+    return read_table(spark, data_dir, JOB).where(chosen)

@@ -1,5 +1,7 @@
 """The results of the operators' questions, stated in DuckDB SQL."""
 
+from scenelake.plans.downloads_sql import DOWNLOAD_ATTEMPTS, JOB_PROGRESS
+
 LOGS_ON_DAY = "SELECT * FROM job_log WHERE logged_at::DATE = DATE '2021-03-21'"
 
 JOBS_FOR_DAY = "SELECT * FROM job WHERE date_handled = DATE '2021-03-18'"
@@ -25,3 +27,17 @@ SELECT j.id AS job_id, date_handled, status,
        (SELECT summary FROM job_log l WHERE l.job_id = j.id AND log_level = 'ERROR'
         ORDER BY logged_at DESC, l.id DESC LIMIT 1) AS last_error
 FROM job j"""
+
+JOB_STATUS_AUDIT = f"""
+SELECT job_id, CASE WHEN id IS NULL THEN 'UNKNOWN_JOB' WHEN status <> 'SUCCESS' THEN 'DONE_BUT_NOT_SUCCESS'
+                    WHEN done THEN 'SUCCESS_WITH_FAILURES' ELSE 'SUCCESS_BUT_NOT_DONE' END AS finding,
+       status, triggered, errors, in_flight
+FROM ({JOB_PROGRESS}) LEFT JOIN job ON id = job_id
+WHERE id IS NULL OR done <> (status = 'SUCCESS') OR (status = 'SUCCESS' AND errors > 0)"""
+
+SWEEP_YIELD = f"""
+SELECT (start_time::DATE - date_handled)::INT AS age_days, count(DISTINCT id) AS jobs,
+       count(*) FILTER (uuid IS NULL) AS idle_jobs, count(uuid) AS attempts,
+       count(*) FILTER (outcome = 'SUCCESS' AND attempt_number = 1) AS new_granules,
+       count(*) FILTER (outcome = 'SUCCESS' AND attempt_number > 1) AS recovered_granules
+FROM job LEFT JOIN ({DOWNLOAD_ATTEMPTS}) ON id = job_id WHERE date_handled IS NOT NULL GROUP BY 1"""

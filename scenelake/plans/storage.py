@@ -2,39 +2,43 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.concurrency import run_together
 from scenelake.jobs.migration import load_dump, migrate
-from scenelake.operators.audits import filled_columns
+from scenelake.operators.audits import day_spans, filled_columns
 from scenelake.operators.evolution import TABLES_VERSION
 from scenelake.plans.defaults import RUN_START
 from scenelake.plans.workspace import Workspace
-from scenelake.schemas import BOOKS, GRANULE, JOB_LOG, LEGACY_ROW, Table
-from scenelake.sources.day_folders import DAY, read_days, write_days
+from scenelake.schemas import BOOKS, GRANULE, JOB_LOG, LEGACY_ROW
 from scenelake.sources.ledger import Ledger
-from scenelake.sources.tables import read_table
+from scenelake.sources.tables import read_spread, read_table
 
-_DAY_COLUMNS = {GRANULE: "ingestion_date", JOB_LOG: "logged_at"}
+_BY_DAY = {
+    GRANULE: replace(GRANULE, name="granule_by_day", day_of="ingestion_date"),
+    JOB_LOG: replace(JOB_LOG, name="job_log_by_day"),
+}
 
 
 def schema_upgrade_granules(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Bring granule dumps of mixed schema versions up to today's schema as one keyed table."""
-    return load_dump(Workspace(spark, data_dir, work_dir).ledger(), read_table(spark, data_dir, LEGACY_ROW), GRANULE)
+    return load_dump(Workspace(spark, data_dir, work_dir).ledger(), read_spread(spark, data_dir, LEGACY_ROW), GRANULE)
 
 
 def schema_upgrade_logs(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Bring log dumps of mixed schema versions up to date; the oldest take their time from the dump's."""
-    return load_dump(Workspace(spark, data_dir, work_dir).ledger(), read_table(spark, data_dir, LEGACY_ROW), JOB_LOG)
+    return load_dump(Workspace(spark, data_dir, work_dir).ledger(), read_spread(spark, data_dir, LEGACY_ROW), JOB_LOG)
 
 
 def schema_rollback(
     spark: SparkSession, data_dir: str, *, target: int = TABLES_VERSION, work_dir: str | None = None
 ) -> DataFrame:
     """Downgrade the books step by step, and count the values of every column as written at each version."""
+    if target < TABLES_VERSION:
+        raise ValueError(f"schema version {target} has no tables to count")
     ledger = Workspace(spark, data_dir, work_dir).ledger(*BOOKS)
     reached = migrate(ledger, target, RUN_START) or {target: ledger.version}
     snapshots = {version: Ledger(spark, ledger.root, commit) for version, commit in reached.items()}
@@ -50,19 +54,14 @@ def schema_rollback(
 
 
 def write_day_partitions(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
-    """Write the granule and log tables as folders by day, and summarise each day as it reads back."""
-    home = f"{Workspace(spark, data_dir, work_dir).folder}/by_day"
+    """Write the granule and log tables as folders by day, and summarise each day as it reads back.
 
-    def write_and_summarise(table: Table, time_column: str) -> DataFrame:
-        write_days(read_table(spark, data_dir, table), f"{home}/{table.name}", time_column)
-        days = read_days(spark, f"{home}/{table.name}", table).groupBy(DAY)
-        return days.agg(
-            F.lit(table.name).alias("source_table"),
-            F.coalesce(F.col(DAY).cast("string"), F.lit("none")).alias("day_label"),
-            F.count("*").alias("row_count"),
-            F.min(time_column).alias("first_time"),
-            F.max(time_column).alias("last_time"),
-        ).drop(DAY)
-
-    summaries = run_together(spark, [partial(write_and_summarise, *layout) for layout in _DAY_COLUMNS.items()])
+    A day that was written to the same ``work_dir`` before is replaced; days that the tables lack now stay.
+    """
+    ledger = Workspace(spark, data_dir, work_dir).ledger()
+    ledger.commit(*(ReplaceDays(by_day, read_table(spark, data_dir, table)) for table, by_day in _BY_DAY.items()))
+    summaries = (
+        day_spans(ledger.read(by_day), by_day.day_of).select(F.lit(table.name).alias("source_table"), "*")
+        for table, by_day in _BY_DAY.items()
+    )
     return reduce(DataFrame.unionByName, summaries)

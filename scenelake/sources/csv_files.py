@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from scenelake.functions.predicates import first_label
 from scenelake.functions.text import captured, once
@@ -20,7 +21,6 @@ from scenelake.sources.object_store import ObjectStore
 _FIELD = r'(?:(?:"[^"]*+")++|(?:[^",\r\n]++|\r(?!\n))*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _LINE = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
-_WHOLE_FILES = {"wholetext": True, "pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 
 
 def write_upload_files(uploads: DataFrame, folder: str) -> None:
@@ -38,12 +38,12 @@ def write_upload_files(uploads: DataFrame, folder: str) -> None:
 
 def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     """``upload_id``, ``file_name`` and ``body`` of a folder's CSV files. The id is the number that ends the name."""
-    return _as_uploads(spark.read.text(folder, **_WHOLE_FILES))
+    return _uploads(spark.read, folder)
 
 
 def stream_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's CSV files as they land. A micro-batch takes all waiting files, so none overtakes another."""
-    return _as_uploads(spark.readStream.text(folder, **_WHOLE_FILES))
+    return _uploads(spark.readStream, folder)
 
 
 def split_lines(uploads: DataFrame, table: Table) -> DataFrame:
@@ -109,7 +109,11 @@ def _fields(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquoted)
 
 
-def _as_uploads(files: DataFrame) -> DataFrame:
+def _uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = reader.load(folder, "binaryFile", schema, pathGlobFilter="*.csv", recursiveFileLookup=True)
     name = F.col("_metadata.file_name")
     number = captured(name, r"((?:(?<=-)-)?\d+)\.csv\z").try_cast("bigint")
-    return files.select(number.alias("upload_id"), name.alias("file_name"), F.col("value").alias("body"))
+    uploads = files.select(number.alias("upload_id"), name, F.col("content").cast("string").alias("body"))
+    # Spark counts every file as megabytes, which would give small files thousands of nearly empty tasks.
+    return uploads.coalesce(2 * files.sparkSession.sparkContext.defaultParallelism)

@@ -1,78 +1,97 @@
-"""Finished downloads as binary files. Both readers give rows of ``uuid``, ``file_path`` and ``content``."""
+"""Where the content of product files comes from, when it is not a column of a table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scenelake.functions.files import base_name
 from scenelake.operators.joins import broadcast_if_small
-from scenelake.schemas import PRODUCT_FILE
 from scenelake.scratch import new_folder, pin_and_measure
 from scenelake.sources.filesystem import SharedPath
-from scenelake.sources.object_store import ObjectStore, file_name, open_folder
+from scenelake.sources.object_store import ObjectStore, file_name, is_past, open_folder
 
 _BYTES_PER_TASK = 128 << 20
+_SPOOL_FOLDERS = 64
 
 
-def read_download_folder(notices: DataFrame, folder: str) -> DataFrame:
-    """The files in ``folder`` that ``notices`` (``uuid``, ``file_path``) announce by base name. They stay in place.
+@dataclass(frozen=True)
+class Fetcher:
+    """Gets files on the executors by calling ``fetch(uuid, file_path)``, for example to download from the hub.
 
-    The executors open the files by name, so the folder is never listed. A missing file has null content.
+    ``in_flight`` is the most calls under way at once in the whole cluster; by default there is one per core.
     """
-    address = str(SharedPath(notices.sparkSession, folder))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, home = open_folder(address)
-        for batch in batches:
-            for index, name in enumerate(batch["name"].to_pylist()):
-                content = None
-                with suppress(OSError), system.open_input_file(f"{home}/{file_name(name)}") as stream:
-                    content = stream.read()
-                yield batch.slice(index, 1).drop_columns(["name"]).append_column("content", pa.array([content], "binary"))
+    fetch: Callable[[str, str], bytes]
+    in_flight: int | None = None
 
-    announced = notices.select("uuid", "file_path", base_name(F.col("file_path")).alias("name"))
-    return announced.mapInArrow(read, PRODUCT_FILE.ddl)
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> Fetcher:
+        """Read finished downloads from a shared folder by base name. The folder is neither listed nor changed."""
+        address, opened = str(SharedPath(spark, folder)), []
+
+        def read(uuid: str, file_path: str) -> bytes:
+            if not opened:
+                opened.extend(open_folder(address))
+            system, home = opened
+            with system.open_input_file(f"{home}/{file_name(file_path.rpartition('/')[2])}") as stream:
+                return stream.read()
+
+        return cls(read)
+
+    def add_content(self, files: DataFrame, deadline: float | None = None) -> DataFrame:
+        """Add ``content`` to each row or, if the call raises, ``fetch_error``. After ``deadline`` both are null."""
+        fetch, added = self.fetch, StructType.fromDDL("content binary, fetch_error string")
+
+        def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for index, product in enumerate(batch.select(["uuid", "file_path"]).to_pylist()):
+                    content = problem = None
+                    try:
+                        content = None if is_past(deadline) else fetch(*product.values())
+                    except Exception as error:
+                        problem = f"{type(error).__name__}: {error}"
+                    row = batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
+                    yield row.append_column("fetch_error", pa.array([problem], pa.string()))
+
+        tasks = self.in_flight or files.sparkSession.sparkContext.defaultParallelism
+        return files.repartition(tasks, "uuid").mapInArrow(fetch_batches, StructType([*files.schema, *added]))
 
 
 class Spool:
     """Working copies of downloads that await their upload.
 
     A spool makes its own folder in the shared scratch space and names the copies itself, so releasing a copy can
-    never touch a file that the spool did not write.
+    never touch a file that the spool did not write. The copies are dealt into subfolders, which Spark lists in parallel.
     """
 
     def __init__(self, downloads: DataFrame):
         spark = downloads.sparkSession
-        root = str(SharedPath(spark, new_folder(spark, "spool")))
-        self.folder = f"{root}/copies"
-        located = downloads.withColumns(
-            {"location": F.concat(F.lit("copies/"), _copy_name()), "size_bytes": F.octet_length("content")}
-        )
-        self._copies, self._total_bytes = pin_and_measure(
-            ObjectStore(root).put(located), F.sum(F.when(F.col("put_ended").isNotNull(), F.col("size_bytes")))
-        )
+        self.folder = str(SharedPath(spark, new_folder(spark, "spool")))
+        located = downloads.withColumns({"location": _copy_path(), "size_bytes": F.octet_length("content")})
+        copied_bytes = F.sum(F.when(F.col("put_ended").isNotNull(), F.col("size_bytes")))
+        self._copies, self._total_bytes = pin_and_measure(ObjectStore(self.folder).put(located), copied_bytes)
 
     def read(self) -> DataFrame:
-        """One row per download, read from its copy. One that could not be copied has null content."""
+        """``uuid``, ``file_path`` and ``content`` from the copies. A download without a copy has null content."""
         copied = F.col("put_ended").isNotNull()
         has_bytes = copied & (F.col("size_bytes") > 0)
-        unlisted = self._copies.where(~has_bytes).select(
-            "uuid", "file_path", F.when(copied, F.lit(b"")).alias("content")
-        )
+        # Spark's scan passes over files without bytes.
+        unlisted = self._copies.where(~has_bytes).select("uuid", "file_path", F.when(copied, F.lit(b"")).alias("content"))
         if not self._total_bytes:
             return unlisted
         spark = self._copies.sparkSession
-        # Spark counts every file as megabytes, which would give tiny files thousands of nearly empty tasks.
+        files = spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
+        # Spark counts every file as megabytes, which would give small files thousands of nearly empty tasks.
         tasks = max(spark.sparkContext.defaultParallelism, self._total_bytes // _BYTES_PER_TASK)
-        names = self._copies.where(has_bytes).select("uuid", "file_path", _copy_name().alias("file_name"))
-        files = spark.read.format("binaryFile").load(self.folder).select("_metadata.file_name", "content")
-        files = files.coalesce(tasks).join(broadcast_if_small(names), "file_name")
-        return files.select(unlisted.columns).unionByName(unlisted)
+        files = files.select(F.substring_index("path", "/", -2).alias("location"), "content").coalesce(tasks)
+        owners = broadcast_if_small(self._copies.where(has_bytes).select("uuid", "file_path", "location"))
+        return files.join(owners, "location").select(unlisted.columns).unionByName(unlisted)
 
     def release(self, stored: DataFrame) -> None:
         """Remove the copies of the products (``uuid``) that are safely stored."""
@@ -81,14 +100,14 @@ class Spool:
         def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, home = open_folder(folder)
             for batch in batches:
-                for name in batch["file_name"].to_pylist():
+                for path in batch["path"].to_pylist():
                     with suppress(FileNotFoundError):
-                        system.delete_file(f"{home}/{name}")
+                        system.delete_file(f"{home}/{path}")
                 yield batch
 
-        names = stored.select(_copy_name().alias("file_name"))
-        names.mapInArrow(remove, names.schema).write.format("noop").mode("append").save()
+        paths = stored.select(_copy_path().alias("path"))
+        paths.mapInArrow(remove, paths.schema).write.format("noop").mode("append").save()
 
 
-def _copy_name() -> Column:
-    return F.sha2(F.col("uuid"), 256)
+def _copy_path() -> Column:
+    return F.concat_ws("/", F.pmod(F.hash("uuid"), F.lit(_SPOOL_FOLDERS)), F.sha2(F.col("uuid"), 256))

@@ -22,9 +22,14 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size_bytes(self) -> int:
-        """The size of all files at or below the path."""
-        return self._system.getContentSummary(self._path).getLength()
+    def names(self) -> list[str]:
+        """The names of what lies directly in this folder."""
+        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+
+    def usage(self) -> tuple[int, int]:
+        """The number of files at or below the path, and their bytes."""
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,44 +23,38 @@ from scenelake.concurrency import run_together
 from scenelake.functions.times import day_of
 from scenelake.operators.joins import without_keys
 from scenelake.schemas import Table
-from scenelake.sources.day_folders import DAY, by_day
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.tables import local_rows
 
-# After this many upserts a table is written anew, so that reading it stays one scan and one small join.
-MAX_PATCHES = 16
-
 
 @dataclass(frozen=True)
-class Attach:
-    """Start a table from existing Parquet files, which stay where they are and are never changed."""
-
+class _Write:
     table: Table
-    path: str
+    rows: DataFrame
 
 
-@dataclass(frozen=True)
-class Replace:
+class Replace(_Write):
     """Write the whole table anew."""
 
-    table: Table
-    rows: DataFrame
 
+class ReplaceDays(_Write):
+    """In a table laid out by day, replace the days that occur in the rows. All other days stay."""
 
-@dataclass(frozen=True)
-class Append:
+
+class Append(_Write):
     """Add rows whose keys are new."""
 
-    table: Table
-    rows: DataFrame
+
+class Upsert(_Write):
+    """Add or replace rows by key, one row per key. Only these rows are written, as a patch that reads overlay."""
 
 
 @dataclass(frozen=True)
-class Upsert:
-    """Add or replace rows by key, one row per key. Only these rows are written."""
+class Attach:
+    """Start a table from existing Parquet files, which stay where they are and are never changed."""
 
     table: Table
-    rows: DataFrame
+    path: str
 
 
 @dataclass(frozen=True)
@@ -80,7 +75,22 @@ class Note:
     value: object
 
 
-Change = Attach | Replace | Append | Upsert | Forget | Note
+Change = Replace | ReplaceDays | Append | Upsert | Attach | Forget | Note
+
+# When a table has this many patches, the next upsert merges them into one.
+MAX_PATCHES = 16
+
+
+@dataclass(frozen=True)
+class _Entry:
+    """A table in one version. ``folders`` and ``patches`` lie in the table's own folder, oldest first."""
+
+    columns: dict[str, str]
+    key_size: int
+    day_of: str | None
+    attached: str | None = None
+    folders: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
 
 
 class Ledger:
@@ -92,30 +102,28 @@ class Ledger:
         self.version = self._latest_version() if version is None else version
         saved = json.loads(self._version_file(self.version).read_text()) if self.version else {}
         self.notes: dict[str, object] = saved.get("notes", {})
-        self._tables: dict[str, dict] = saved.get("tables", {})
+        self._entries = {name: _Entry(**entry) for name, entry in saved.get("tables", {}).items()}
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self._tables
+        return table.name in self._entries
 
     @property
     def tables(self) -> list[Table]:
         """The tables as they are stored in this version."""
-        return [self._stored(name) for name in self._tables]
+        return [self._stored(name) for name in self._entries]
 
     def read(self, table: Table, day: date | None = None) -> DataFrame:
-        """A table's rows, or for a table laid out by day those of one ``day``. A table not yet written is empty."""
+        """A table's rows; one that is not written yet is empty. With ``day``, only that day's folders are read."""
         if table not in self:
             return local_rows(self.spark, table)
-        table, entry = self._stored(table.name), self._tables[table.name]
-        scans = [self._scan(table, entry["folders"], day).drop("part")] if entry["folders"] else []
-        scans += [self.spark.read.schema(table.ddl).parquet(path) for path in entry["attached"]]
-        rows = reduce(DataFrame.unionByName, scans)
-        if entry["patches"]:
-            newest = patches = self._scan(table, entry["patches"])
-            if len(entry["patches"]) > 1:
-                row = F.max_by(F.struct(*table.columns), "part").alias("row")
-                newest = patches.groupBy(*table.key).agg(row).select("row.*")
-            rows = without_keys(rows, patches.select(table.key)).unionByName(newest.drop("part"))
+        table, entry = self._stored(table.name), self._entries[table.name]
+        folders = [folder for folder in entry.folders if day is None or basename(folder) == f"day={day}"]
+        rows = self._scan(table, folders).drop("part") if folders else local_rows(self.spark, table)
+        if entry.attached:
+            attached = self.spark.read.schema(table.ddl).parquet(entry.attached)
+            rows = attached.unionByName(rows) if folders else attached
+        if entry.patches:
+            rows = _overlaid(rows, self._patched_rows(table, entry), table)
         return rows if day is None else rows.where(day_of(F.col(table.day_of)) == day)
 
     def unrecorded(self, rows: DataFrame, *tables: Table) -> DataFrame:
@@ -131,52 +139,74 @@ class Ledger:
         names = [edit.table.name for edit in edits]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit can change each table once, not {names}")
-        entries = dict(zip(names, run_together(self.spark, [partial(self._prepare, edit) for edit in edits])))
-        tables = {name: entry for name, entry in (self._tables | entries).items() if entry is not None}
+        edited = dict(zip(names, run_together(self.spark, [partial(self._prepare, edit) for edit in edits])))
+        entries = {name: entry for name, entry in (self._entries | edited).items() if entry is not None}
         notes = {name: value for name, value in self.notes.items() if name.partition(".")[0] not in names}
         notes |= {change.name: change.value for change in changes if isinstance(change, Note)}
-        self._version_file(self.version + 1).publish_text(json.dumps({"tables": tables, "notes": notes}))
-        self.version, self._tables, self.notes = self.version + 1, tables, notes
+        saved = {"tables": {name: asdict(entry) for name, entry in entries.items()}, "notes": notes}
+        self._version_file(self.version + 1).publish_text(json.dumps(saved))
+        self.version, self._entries, self.notes = self.version + 1, entries, notes
+
+    def compact(self, table: Table) -> None:
+        """Write a table anew in one piece, so that reading it needs no patches and few files."""
+        self.commit(Replace(self._stored(table.name), self.read(table)))
 
-    def _prepare(self, change: Change) -> dict | None:
+    def _prepare(self, change: Change) -> _Entry | None:
         """Write what a change needs and return the table's entry for the next version."""
         table = change.table
-        layout = {"key_size": table.key_size, "day_of": table.day_of}
-        columns = {field.name: field.type for field in table.fields}
-        empty = {"columns": columns, "layout": layout, "attached": [], "folders": [], "patches": []}
-        entry = self._tables.get(table.name, empty)
+        empty = _Entry({column.name: column.type for column in table.fields}, table.key_size, table.day_of)
+        entry = self._entries.get(table.name, empty)
         match change:
             case Forget():
                 return None
             case Attach(path=path):
-                return empty | {"attached": [str(SharedPath(self.spark, path))]}
+                return replace(empty, attached=str(SharedPath(self.spark, path)))
             case Replace(rows=rows):
-                return empty | {"folders": [self._write(table, rows)]}
-            case _ if entry["columns"] != columns:
-                raise ValueError(f"{table.name} is stored with other columns; migrate the ledger first")
-            case Upsert(rows=rows) if len(entry["patches"]) >= MAX_PATCHES:
-                untouched = without_keys(self.read(table), rows.select(table.key))
-                return self._prepare(Replace(table, untouched.unionByName(rows.select(table.columns))))
+                return replace(empty, folders=self._write(table, rows))
+            case _ if (entry.columns, entry.day_of) != (empty.columns, empty.day_of):
+                raise ValueError(f"{table.name} is stored in another shape; migrate the ledger first")
+            case ReplaceDays(rows=rows):
+                if not table.day_of or entry.attached or entry.patches:
+                    raise ValueError(f"{table.name} does not consist of day folders alone")
+                written = {basename(folder): folder for folder in self._write(table, rows)}
+                kept = [folder for folder in entry.folders if basename(folder) not in written]
+                return replace(entry, folders=[*kept, *written.values()])
+            case Upsert(rows=rows) if len(entry.patches) >= MAX_PATCHES:
+                merged = _overlaid(self._patched_rows(table, entry), rows, table)
+                return replace(entry, patches=self._write(table, merged))
             case Upsert(rows=rows) if table in self:
-                return entry | {"patches": [*entry["patches"], self._write(table, rows)]}
+                return replace(entry, patches=entry.patches + self._write(table, rows))
             case _:
-                return entry | {"folders": [*entry["folders"], self._write(table, change.rows)]}
-
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        """Write rows to a new folder of the table. The folders' names sort by version."""
-        folder = f"part=v{self.version + 1:010d}-{uuid4().hex[:12]}"
-        rows = rows.selectExpr(*(f"CAST({field.name} AS {field.type}) AS {field.name}" for field in table.fields))
-        (by_day(rows, table.day_of) if table.day_of else rows.write).parquet(f"{self.root}/{table.name}/{folder}")
-        return folder
-
-    def _scan(self, table: Table, folders: list[str], day: date | None = None) -> DataFrame:
+                return replace(entry, folders=entry.folders + self._write(table, change.rows))
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows to a new part of the table and return its folders. The parts' names sort by version."""
+        part = f"part=v{self.version + 1:010d}-{uuid4().hex[:12]}"
+        path = f"{self.root}/{table.name}/{part}"
+        rows = rows.selectExpr(*(f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields))
+        if not table.day_of:
+            rows.write.parquet(path)
+            return [part]
+        # Rebalancing gathers a quiet day into one file and splits a busy day over as many tasks as it needs.
+        rows.withColumn("day", day_of(F.col(table.day_of))).hint("rebalance", "day").write.parquet(path, partitionBy="day")
+        return [f"{part}/{name}" for name in SharedPath(self.spark, path).names() if name.startswith("day=")]
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         home = f"{self.root}/{table.name}"
-        schema = f"{table.ddl}, part string, {DAY} date"
-        rows = self.spark.read.schema(schema).option("basePath", home).parquet(*(f"{home}/{name}" for name in folders))
-        return (rows if day is None else rows.where(F.col(DAY) == day)).drop(DAY)
+        reader = self.spark.read.schema(f"{table.ddl}, part string").option("basePath", home)
+        return reader.parquet(*(f"{home}/{folder}" for folder in folders)).select(*table.columns, "part")
+
+    def _patched_rows(self, table: Table, entry: _Entry) -> DataFrame:
+        """Each patched key's row from the newest patch that has it."""
+        patches = self._scan(table, entry.patches)
+        if len(entry.patches) == 1:
+            return patches.drop("part")
+        newest = F.max_by(F.struct(*table.columns[table.key_size :]), "part").alias("newest")
+        return patches.groupBy(*table.key).agg(newest).select(*table.key, "newest.*")
 
     def _stored(self, name: str) -> Table:
-        return Table.of(name, **self._tables[name]["layout"], **self._tables[name]["columns"])
+        entry = self._entries[name]
+        return Table.of(name, entry.key_size, entry.day_of, **entry.columns)
 
     def _version_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{version:010d}.json")
@@ -187,3 +217,7 @@ class Ledger:
         while self._version_file(beyond).exists():
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=lambda version: not self._version_file(version).exists())
+
+
+def _overlaid(rows: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
+    return without_keys(rows, newer.select(table.key)).unionByName(newer.select(table.columns))

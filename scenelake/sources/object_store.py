@@ -64,6 +64,10 @@ def file_name(key: str) -> str:
     return key
 
 
+def is_past(deadline: float | None) -> bool:
+    return deadline is not None and time.time() >= deadline
+
+
 def _put_batches(
     batches: Iterator[pa.RecordBatch], root: str, uploads: int, deadline: float | None
 ) -> Iterator[pa.RecordBatch]:
@@ -73,9 +77,9 @@ def _put_batches(
     made: set[str] = set()
 
     def put(location: str | None, content: bytes | None) -> tuple[float | None, float | None, str | None]:
-        began = time.time()
-        if location is None or content is None or (deadline is not None and began >= deadline):
+        if location is None or content is None or is_past(deadline):
             return None, None, None
+        began = time.time()
         bucket, _, key = location.partition("/")
         folder = f"{home}/{file_name(bucket)}"
         try:

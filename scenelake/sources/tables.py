@@ -31,15 +31,20 @@ def register_views(spark: SparkSession, data_dir: str, *tables: Table) -> None:
 
 
 def read_spread(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan a table whose rows are each costly to process, such as pages to parse or files to store.
+    """Scan a table whose rows are each costly to process, such as pages to parse or files to store."""
+    return spread(read_table(spark, data_dir, table), data_dir, table)
 
-    A table with less than one row group per core would leave cores idle, so it is dealt out by key. A larger one
-    is split well by the scan itself and is not shuffled.
+
+def spread(rows: DataFrame, data_dir: str, table: Table) -> DataFrame:
+    """Deal a scan or stream of a table out by key if it would otherwise leave cores idle.
+
+    That is so with fewer files than cores and less than one row group per core. Any other table is split well by the
+    scan itself and is not shuffled.
     """
-    rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    if SharedPath(spark, table_path(data_dir, table)).size_bytes() < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, *table.key)
-    return rows
+    spark = rows.sparkSession
+    files, size_bytes = SharedPath(spark, table_path(data_dir, table)).usage()
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, *table.key) if files < cores and size_bytes < cores * _ROW_GROUP_BYTES else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

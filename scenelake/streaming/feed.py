@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER
 from scenelake.jobs.feed_ingest import FEED_ENTRY, parse_lean, set_aside
 from scenelake.operators.admission import admitted, decide, wanted_entries
-from scenelake.operators.joins import split_by_keys
+from scenelake.operators.joins import narrowed
 from scenelake.schemas import GRANULE, Table
 from scenelake.scratch import pin
 from scenelake.sources.feed import page_entries, parse_pages
@@ -50,8 +50,7 @@ def admit_once(
     first_sightings = offers.select("uuid", "query_day", "title", "ingestion_date").dropDuplicates(["uuid"])
 
     def changes_for(batch: DataFrame) -> list[Change]:
-        known, _ = split_by_keys(ledger.read(GRANULE), batch.select("uuid"))
-        queued = pin(admitted(decide(batch, known)))
+        queued = pin(admitted(decide(batch, narrowed(ledger.read(GRANULE), batch.select("uuid")))))
         defaults = {field.name: F.lit(field.default) for field in GRANULE.fields if field.name not in queued.columns}
         new_granules = queued.where(F.col("decision") == "INSERT").withColumns(defaults)
         return [Append(DOWNLOAD_QUEUE, queued), Append(GRANULE, new_granules)]

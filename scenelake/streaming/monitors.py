@@ -120,7 +120,9 @@ def _progress_of_changed_jobs(ledger: Ledger, stream: str, changed: DataFrame) -
     table = STALLED_DOWNLOAD.extended(f"{stream}_pair", feed_end_at="timestamp_ntz", last_event_at="timestamp_ntz")
     pairs = changed = changed.select(table.columns)
     if table in ledger:
-        earlier, _ = split_by_keys(ledger.read(table), changed.select("job_id"))
+        # The range reaches the scan, which skips the files of jobs that ended long ago.
+        nearby = ledger.read(table).where(F.col("job_id").between(*changed.agg(F.min("job_id"), F.max("job_id")).first()))
+        earlier, _ = split_by_keys(nearby, changed.select("job_id"))
         pairs = without_keys(earlier, changed.select(*PAIR)).unionByName(changed)
     return pin(job_progress(pairs)), Upsert(table, changed)
 

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scenelake.scratch import pin
+from scenelake.session import session_defaults, session_settings
 from scenelake.sources.ledger import Change, Ledger, Note
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Late events are never dropped, so state grows with the granules seen and belongs on disk, not on the heap.
 _STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,29 +44,22 @@ class LedgerStream:
             .option("checkpointLocation", f"{self.ledger.root}/_streams/{self.name}")
             .foreachBatch(self._commit)
         )
-        with _session_defaults(self.rows.sparkSession, _STATE_DEFAULTS):
+        with session_defaults(self.rows.sparkSession, _STATE_DEFAULTS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> Ledger:
         """Process all waiting input, then stop."""
-        self.start().awaitTermination()
+        spark = self.rows.sparkSession
+        # Left alone, Spark starts one task per waiting file just to look at its size.
+        with session_defaults(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            self.start().awaitTermination()
         return self.ledger
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         # A batch that is saved already must still be computed, because computing it advances the stream's state.
         batch, last_batch = pin(batch), f"stream.{self.name}.last_batch"
-        if batch_id > self.ledger.notes.get(last_batch, -1):
+        if batch_id <= self.ledger.notes.get(last_batch, -1):
+            return
+        # A stateful stream runs without adaptive execution, but from the pinned batch on this is batch work.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             self.ledger.commit(*self.changes_for(batch), Note(last_batch, batch_id))
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the moment, those of the settings that the session leaves unset."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -7,11 +7,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from scenelake.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
-from scenelake.session import build_session
+from scenelake.session import build_session, session_settings
 from scenelake.sources.ledger import Ledger
 from scenelake.sources.object_store import ObjectStore
 from tests.odd_tables import write_odd_tables
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -9,6 +9,7 @@ import pytest
 
 from scenelake.jobs.acquisition import Acquisition, RunStopped
 from scenelake.jobs.feed_ingest import UNUSABLE_PAGE
+from scenelake.jobs.transfer import Transfer
 from scenelake.operators.audits import audit_books, orphans
 from scenelake.operators.logs import uploads_never_confirmed
 from scenelake.plans import acquisition as plans
@@ -48,7 +49,7 @@ class World:
             )
 
     def run(self, settings=SETTINGS, **options) -> Acquisition:
-        return Acquisition(Ledger(self.spark, self.root), self.files, self.store, settings, **options)
+        return Acquisition(Ledger(self.spark, self.root), Transfer(self.files, self.store), settings, **options)
 
     def read(self, table):
         return Ledger(self.spark, self.root).read(table)

@@ -38,6 +38,7 @@ def test_a_day_in_the_life_of_a_ledger(spark, odd_dir, tmp_path, capsys):
 
     main(["load-csv", str(tmp_path), *ledger])
     main(["migrate", *ledger, "--to", "3"])
+    main(["compact", "job", *ledger])
     main(["sql", "SELECT title FROM granule WHERE uuid = :uuid", *ledger, "--set", "uuid=by-hand"])
     assert "Added by hand" in capsys.readouterr().out
     assert schema_version(Ledger(spark, ledger[1])) == 3

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scenelake.operators import joins, ordering
+from scenelake.operators import joins, windows
 from scenelake.operators.components import component_roots
 from scenelake.schemas import Table
+from scenelake.session import session_settings
 from scenelake.sources.tables import local_rows
-from tests.support import assert_same_rows, physical_plan, session_settings
+from tests.support import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -50,24 +51,30 @@ def test_only_measured_small_sides_are_broadcast(spark, limit, is_broadcast):
 
 
 def test_sequence_has_no_gaps_across_slices(skewed):
-    numbered, count = ordering.with_sequence(skewed.orderBy(F.desc("id")), "n", first=2**40)
+    numbered, count = windows.with_sequence(skewed.orderBy(F.desc("id")), "n", first=2**40)
     assert count == 3000
     assert all(row["n"] == 2**40 + 2999 - row["id"] for row in numbered.collect())
-    assert ordering.with_sequence(skewed.where("id < 0"), "n")[1] == 0
+    assert windows.with_sequence(skewed.where("id < 0"), "n")[1] == 0
 
 
 def test_rank_equals_a_window(skewed):
     order, group = [F.desc("value"), "id"], Window.partitionBy("key")
     expected = skewed.withColumns({"n": F.row_number().over(group.orderBy(*order)), "size": F.count("*").over(group)})
-    assert_same_rows(ordering.with_rank(skewed, ["key"], order, "n", size="size"), expected)
-    assert_same_rows(ordering.first_per_group(skewed, ["key"], order, 900, "n"), expected.where("n <= 900").drop("size"))
+    assert_same_rows(windows.with_rank(skewed, ["key"], order, "n", size="size"), expected)
+    assert_same_rows(windows.first_per_group(skewed, ["key"], order, 900, "n"), expected.where("n <= 900").drop("size"))
+
+
+def test_group_values_equal_a_window(skewed):
+    aggregates, group = {"least": F.min("id"), "size": F.count("*")}, ["key", "value"]
+    expected = skewed.withColumns({name: value.over(Window.partitionBy(group)) for name, value in aggregates.items()})
+    assert_same_rows(windows.with_group_values(skewed, group, aggregates), expected)
 
 
 def test_earlier_maximum_is_carried_across_slices(skewed):
     rare = F.when(F.col("id") % 1000 == 10, F.col("value"))
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumn("seen", F.max(rare).over(earlier))
-    assert_same_rows(ordering.with_earlier_max(skewed, ["key"], ["id"], {"seen": rare}), expected)
+    assert_same_rows(windows.with_earlier_max(skewed, ["key"], ["id"], {"seen": rare}), expected)
 
 
 def test_components_of_long_chains_stars_and_random_links(spark):

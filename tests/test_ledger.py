@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,8 +10,7 @@ from pyspark.sql import functions as F
 from scenelake.schemas import GRANULE, JOB_LOG, Table
 from scenelake.scratch import new_folder, shared_root
 from scenelake.sources import ledger as ledger_module
-from scenelake.sources.day_folders import read_days, write_days
-from scenelake.sources.ledger import Append, Ledger, Note, Replace, Upsert
+from scenelake.sources.ledger import Append, Ledger, Note, Replace, ReplaceDays, Upsert
 from scenelake.sources.tables import local_rows, read_table
 from tests.support import assert_same_rows, physical_plan
 
@@ -48,11 +48,15 @@ def test_the_latest_version_is_found_at_every_length(ledger):
         assert Ledger(ledger.spark, ledger.root).notes == {"version": version}
 
 
-def test_many_upserts_are_folded_into_the_table(ledger, notes, monkeypatch):
+def test_patches_are_merged_as_they_pile_up_and_compaction_removes_the_join(ledger, notes, monkeypatch):
     monkeypatch.setattr(ledger_module, "MAX_PATCHES", 2)
-    for turn in range(4):
+    for turn in range(6):
         ledger.commit(Upsert(NOTES, notes({turn: "own", 9: str(turn)})))
-    assert stored(ledger) == {0: "own", 1: "own", 2: "own", 3: "own", 9: "3"}
+        assert len({Path(path).parent for path in ledger.read(NOTES).inputFiles()}) <= 3
+    expected = dict.fromkeys(range(6), "own") | {9: "5"}
+    assert stored(ledger) == expected
+    ledger.compact(NOTES)
+    assert stored(ledger) == expected
     assert "Join" not in physical_plan(ledger.read(NOTES))
 
 
@@ -87,19 +91,24 @@ def test_reading_one_day_skips_the_other_folders(ledger, spark):
     ledger.commit(Append(JOB_LOG, local_rows(spark, JOB_LOG, lines)))
     one_day = ledger.read(JOB_LOG, date(2021, 3, 2))
     assert [row["id"] for row in one_day.collect()] == [2]
-    assert "PartitionFilters: [isnotnull(day" in physical_plan(one_day)
+    assert {Path(path).parent.name for path in one_day.inputFiles()} == {"day=2021-03-02"}
 
 
-def test_day_folders_read_back_whole_and_a_day_is_replaced_alone(spark, odd_dir, tmp_path):
-    folder, granules = str(tmp_path / "days"), read_table(spark, odd_dir, GRANULE)
-    write_days(granules, folder, "ingestion_date")
-    assert read_days(spark, folder, GRANULE).drop("day").dtypes == granules.dtypes
-    assert_same_rows(read_days(spark, folder, GRANULE).drop("day"), granules)
+def test_day_folders_read_back_whole_and_a_day_is_replaced_alone(spark, odd_dir, ledger):
+    by_day, granules = replace(GRANULE, day_of="ingestion_date"), read_table(spark, odd_dir, GRANULE)
+    ledger.commit(ReplaceDays(by_day, granules))
+    assert ledger.read(by_day).dtypes == granules.dtypes
+    assert_same_rows(ledger.read(by_day), granules)
 
-    that_day = F.to_date("ingestion_date").eqNullSafe(date(2021, 3, 18))
-    fewer = granules.where(that_day).orderBy("uuid").limit(1)
-    write_days(fewer, folder, "ingestion_date")
-    assert_same_rows(read_days(spark, folder, GRANULE).drop("day"), granules.where(~that_day).union(fewer))
+    for day in (date(2021, 3, 18), None):
+        that_day = F.col("ingestion_date").cast("date").eqNullSafe(day)
+        fewer = granules.where(that_day).orderBy("uuid").limit(1)
+        ledger.commit(ReplaceDays(by_day, fewer))
+        granules = granules.where(~that_day).union(fewer)
+        assert_same_rows(ledger.read(by_day), granules)
+
+    with pytest.raises(ValueError, match="day folders"):
+        ledger.commit(ReplaceDays(NOTES, granules))
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):

@@ -7,7 +7,7 @@ from scenelake.jobs.transfer import Transfer, transfer_missing
 from scenelake.jobs.uploads import resume_stuck, upload_downloads, upload_spool
 from scenelake.schemas import BUCKET_OBJECT, CATALOGUE_PRODUCT, DOWNLOAD_EVENT, GRANULE, JOB_LOG, PRODUCT_FILE
 from scenelake.settings import RunClock
-from scenelake.sources.downloads import Spool, read_download_folder
+from scenelake.sources.downloads import Fetcher, Spool
 from scenelake.sources.ledger import Replace
 from scenelake.sources.object_store import file_name
 from scenelake.sources.tables import local_rows
@@ -97,13 +97,35 @@ def test_a_callers_download_folder_is_uploaded_and_left_alone(downloads, ledger,
     (inbox := tmp_path / "inbox").mkdir()
     for name, content in contents.items():
         (inbox / name).write_bytes(content)
-    files = read_download_folder(downloads(contents | {"lost.zip": b""}), str(inbox))
-    results = by_key(upload_downloads(ledger, Transfer(files, store), RunClock(NOW)))
+    notices = downloads(contents | {"lost.zip": b""}).drop("content")
+    transfer = Transfer(notices, store, fetcher=Fetcher.from_folder(ledger.spark, str(inbox)))
+    results = by_key(upload_downloads(ledger, transfer, RunClock(NOW)))
     assert {name: row["outcome"] for name, row in results.items()} == dict.fromkeys(contents, "STORED") | {"lost.zip": "FAILED"}
     assert {path.name: content for path, content in all_files(store).items()} == contents
     assert {path.name for path in inbox.iterdir()} == contents.keys()
 
 
+def test_a_fetcher_is_asked_for_wanted_products_only_and_may_fail(downloads, store, tmp_path):
+    (asked := tmp_path / "asked").mkdir()
+
+    def fetch(uuid, file_path):
+        (asked / uuid).touch()
+        if uuid == "failing":
+            raise TimeoutError("made-up timeout")
+        return file_path.encode()
+
+    products = downloads(dict.fromkeys(["good", "failing", "unwanted"]))
+    wanted = products.where("uuid <> 'unwanted'").select("uuid")
+    transfer = Transfer(products, store, fetcher=Fetcher(fetch, in_flight=2))
+    assert transfer.fetch(wanted, deadline=0).select("receipt.outcome").collect() == [("POSTPONED",)] * 2
+    assert not any(asked.iterdir())
+
+    receipts = transfer.fetch(wanted).select("uuid", "receipt.outcome", "receipt.error_message").collect()
+    assert sorted(receipts) == [("failing", "UNREADABLE", "TimeoutError: made-up timeout"), ("good", "STORED", None)]
+    assert {path.name for path in asked.iterdir()} == {"good", "failing"}
+    assert all_files(store) == {bucket(store) / "good": b"/in/good"}
+
+
 def test_a_file_that_the_bucket_holds_is_adopted_without_fetching(spark, downloads, ledger, store):
     track(ledger, dict.fromkeys(["there", "damaged", "lost", "running"], "DOWNLOADING"))
     products = local_rows(spark, CATALOGUE_PRODUCT, ({"uuid": uuid, "checksum": md5(b"x")} for uuid in ("there", "damaged")))
