@@ -14,7 +14,7 @@ from scenelake.operators.evolution import TABLES_VERSION
 from scenelake.plans.defaults import RUN_START
 from scenelake.plans.workspace import Workspace
 from scenelake.schemas import BOOKS, GRANULE, JOB_LOG, LEGACY_ROW
-from scenelake.sources.ledger import Ledger
+from scenelake.sources.ledger import Ledger, ReplaceDays
 from scenelake.sources.tables import read_spread, read_table
 
 _BY_DAY = {

@@ -39,6 +39,8 @@ ODD_TITLES = [
 ]
 STATUSES = [*schemas.GRANULE_STATUSES, "SUCCESS", "SUCCESS", "ERROR"]
 JOB_IDS = list(range(1, 25))
+# Held granules whose files share one base name, with their contents.
+NAMESAKES = {"twin-a": b"kept", "twin-b": b"kept", "twin-c": b"overwritten"}
 
 
 def write_odd_tables(folder: Path, seed: int) -> None:
@@ -141,7 +143,8 @@ class _Maker(Random):
         ]
 
     def product_file(self) -> list[dict]:
-        return [
+        namesakes = [{"uuid": uuid, "file_path": f"/{uuid}/twin.zip", "content": NAMESAKES[uuid]} for uuid in NAMESAKES]
+        return namesakes + [
             {
                 "uuid": uuid,
                 "file_path": self.choice(["", "/in box/", "a//"]) + self.names[uuid],
@@ -151,7 +154,9 @@ class _Maker(Random):
         ]
 
     def granule(self) -> list[dict]:
-        return [self.granule_row(uuid) for uuid in self.some_uuids(0.7)]
+        held = {"title": title(), "s3_location": "scene-store/twin.zip", "download_status": "SUCCESS"}
+        namesakes = [held | {"uuid": uuid, "checksum": md5(content)} for uuid, content in NAMESAKES.items()]
+        return namesakes + [self.granule_row(uuid) for uuid in self.some_uuids(0.7)]
 
     def job(self) -> list[dict]:
         return [
@@ -208,7 +213,8 @@ class _Maker(Random):
 
     def bucket_object(self) -> list[dict]:
         paths = {f"{self.pick('scene-store', 'trial-store')}/{self.names[uuid]}": uuid for uuid in self.some_uuids(0.8)}
-        return [
+        twin = {"object_path": "scene-store/twin.zip", "size_bytes": 4, "checksum": md5(b"kept").lower()}
+        return [twin | {"modified_at": datetime(2021, 3, 4)}] + [
             {"object_path": path, "size_bytes": 3, "checksum": self.checksum(uuid), "modified_at": self.any_time()}
             for path, uuid in paths.items()
         ]
