@@ -5,42 +5,52 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scenelake.functions.links import Search
 from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER
 from scenelake.jobs.acquisition import Acquisition, day_totals
 from scenelake.jobs.books import start_books
 from scenelake.jobs.csv_load import CSV_RECEIPT, load_uploads
+from scenelake.jobs.harvest import harvest, offered_files
+from scenelake.jobs.maintenance import apply_changes, refused_changes
 from scenelake.jobs.migration import migrate
-from scenelake.jobs.transfer import Transfer
+from scenelake.jobs.transfer import Transfer, verify_store
 from scenelake.operators.evolution import CURRENT_VERSION
 from scenelake.plans.index import all_plans
-from scenelake.schemas import BOOKS, INPUTS, PRODUCT_FILE
+from scenelake.schemas import BOOKS, GRANULE, INPUTS, PRODUCT_FILE, change_table
 from scenelake.session import build_session
-from scenelake.settings import DAYS_GAP, DEFAULT_BUCKET, RunSettings
+from scenelake.settings import DAYS_GAP, DEFAULT_BUCKET, IN_FLIGHT_LIMIT, PLATFORM, RunClock, RunSettings
 from scenelake.sources.csv_files import read_upload_files
 from scenelake.sources.downloads import Fetcher
 from scenelake.sources.feed import read_page_files
 from scenelake.sources.filesystem import SharedPath
+from scenelake.sources.hub import Hub, UrlReader
 from scenelake.sources.ledger import Ledger
 from scenelake.sources.object_store import ObjectStore
 from scenelake.sources.tables import register_views, table_path
 
+Action = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+
 _BOOKS = {table.name: table for table in BOOKS}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Its result, if it has one, is printed or written to ``--out``."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, plan in all_plans().items():
             print(f"{name:28} {inspect.getdoc(plan).splitlines()[0]}")
         return
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    result = options.action(spark, options)
+    try:
+        result = options.action(spark, options)
+    except ValueError as error:
+        raise SystemExit(f"scenelake {options.command}: {error}") from error
     if result is not None and options.out:
         result.write.parquet(options.out)
     elif result is not None:
@@ -51,7 +61,7 @@ def _run_plan(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     plan, settings = all_plans()[options.plan], dict(options.set)
     known = list(inspect.signature(plan).parameters)[2:]
     if unknown := settings.keys() - known:
-        raise SystemExit(f"{options.plan} has no setting {unknown.pop()!r}; it has: {', '.join(known) or 'none'}")
+        raise ValueError(f"{options.plan} has no setting {unknown.pop()!r}; it has: {', '.join(known) or 'none'}")
     return plan(spark, options.data, **settings)
 
 
@@ -74,17 +84,39 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _acquire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if not options.hub and not (options.pages and options.files):
+        raise ValueError("give --hub, or both --pages and --files")
     names = ("today", "days_gap", "bucket", "budget", "allow_repeat", "main_only", "tile_filter", "start_time")
     settings = RunSettings(**{name: getattr(options, name) for name in names})
-    downloads = spark.read.schema(PRODUCT_FILE.ddl).parquet(options.files)
-    fetcher = Fetcher.from_folder(spark, options.downloads) if options.downloads else None
-    transfer = Transfer(downloads, ObjectStore(options.store), fetcher=fetcher)
-    run = Acquisition(Ledger(spark, options.ledger), transfer, settings)
-    pages = read_page_files(spark, options.pages)
+    clock = RunClock(datetime.combine(settings.today, settings.start_time))
+    ledger, store = Ledger(spark, options.ledger), ObjectStore(options.store)
+    hub = Hub(options.hub, UrlReader(options.netrc), options.in_flight) if options.hub else None
+
+    if options.pages:
+        pages = read_page_files(spark, options.pages)
+    else:
+        pages = harvest(ledger, hub, settings.days, clock, Search(options.platform, tile_filter=settings.tile_filter))
+    if options.files:
+        fetcher = Fetcher.from_folder(spark, options.downloads) if options.downloads else None
+        transfer = Transfer(spark.read.schema(PRODUCT_FILE.ddl).parquet(options.files), store, fetcher=fetcher)
+    else:
+        transfer = Transfer(offered_files(pages), store, fetcher=hub.fetcher)
+
+    run = Acquisition(ledger, transfer, settings, clock=clock)
     results = run.catch_up(pages, options.catch_up) if options.catch_up else run.nightly(pages)
     return day_totals(results).orderBy("query_day")
 
 
+def _verify_store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return verify_store(Ledger(spark, options.ledger).read(GRANULE), ObjectStore(options.store))
+
+
+def _apply_changes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    ledger, table = Ledger(spark, options.ledger), _BOOKS[options.table]
+    apply_changes(ledger, spark.read.schema(change_table(table).ddl).parquet(options.requests), table)
+    return ledger.read(refused_changes(table)).orderBy("change_id", ascending=False)
+
+
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     ledger = Ledger(spark, options.ledger)
     load_uploads(ledger, read_upload_files(spark, options.folder), _BOOKS[options.table])
@@ -99,7 +131,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     ledger = Ledger(spark, options.ledger)
     tables = {table.name: table for table in ledger.tables}
     if options.table not in tables:
-        raise SystemExit(f"the ledger has no table {options.table!r}; it has: {', '.join(tables) or 'none'}")
+        raise ValueError(f"the ledger has no table {options.table!r}; it has: {', '.join(tables) or 'none'}")
     ledger.compact(tables[options.table])
 
 
@@ -119,60 +151,76 @@ def _setting(text: str) -> tuple[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser, now = argparse.ArgumentParser(prog="scenelake", description=__doc__), _utc_now()
+    parser = argparse.ArgumentParser(prog="scenelake", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the plans")
 
-    def command(name: str, action, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Action, purpose: str, needs_ledger: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
+        if needs_ledger:
+            added.add_argument("--ledger", required=True, help="folder of the ledger")
         added.add_argument("--master", help="Spark master; leave it out under spark-submit")
         added.add_argument("--out", help="write the whole result to this new folder as Parquet")
         added.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --out")
         added.set_defaults(action=action)
         return added
 
-    run = command("run", _run_plan, "run a plan over a folder of tables")
+    run = command("run", _run_plan, "run a plan over a folder of tables", needs_ledger=False)
     run.add_argument("plan", choices=all_plans(), metavar="PLAN")
     run.add_argument("--data", required=True, help="folder of NAME.parquet tables")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a setting")
 
-    sql = command("sql", _run_sql, "answer a SQL query over a ledger, a folder of tables, or both")
+    sql = command("sql", _run_sql, "answer a SQL query over a ledger, a folder of tables, or both", needs_ledger=False)
     sql.add_argument("statement")
     sql.add_argument("--data", help="folder of NAME.parquet tables")
-    sql.add_argument("--ledger")
+    sql.add_argument("--ledger", help="folder of the ledger")
     sql.add_argument("--version", type=int, help="read this version of the ledger instead of the latest")
     sql.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="binds :NAME")
 
     init = command("init", _init, "start a ledger's books, empty or from existing tables")
-    init.add_argument("--ledger", required=True)
     init.add_argument("--data", help="folder with the granule, job and job_log tables to copy")
 
-    acquire = command("acquire", _acquire, "fetch the default day and sweep the days before it")
-    acquire.add_argument("--ledger", required=True)
-    acquire.add_argument("--pages", required=True, help="folder of feed pages as JSON files")
-    acquire.add_argument("--files", required=True, help="Parquet table of uuid, file_path and content")
-    acquire.add_argument("--downloads", help="folder to read the files from by base name, in place of content")
-    acquire.add_argument("--store", required=True, help="folder that holds the buckets")
-    acquire.add_argument("--bucket", default=DEFAULT_BUCKET)
-    acquire.add_argument("--today", type=date.fromisoformat, default=now.date())
-    acquire.add_argument("--start-time", type=time.fromisoformat, default=now.time(), help="UTC time of day")
-    acquire.add_argument("--days-gap", type=int, default=DAYS_GAP, help="age of the default day")
-    acquire.add_argument("--budget", type=int, help="most granules to fetch per day")
-    acquire.add_argument("--tile-filter", default=",".join(DEFAULT_TILE_FILTER))
-    acquire.add_argument("--allow-repeat", action="store_true", help="fetch held granules again")
-    acquire.add_argument("--main-only", action="store_true", help="leave out the sweep")
-    acquire.add_argument("--catch-up", type=int, metavar="WAVES", help="handle all days instead, saving so often")
+    _add_acquire_options(command("acquire", _acquire, "fetch the default day and sweep the days before it"))
+
+    verify = command("verify-store", _verify_store, "read every stored granule's object and list the missing or damaged")
+    verify.add_argument("--store", required=True, help="folder that holds the buckets")
+
+    change = command("apply-changes", _apply_changes, "apply post, put and delete requests and list the refused ones")
+    change.add_argument("requests", help="Parquet table of requests")
+    change.add_argument("--table", choices=_BOOKS, default=GRANULE.name)
 
     load = command("load-csv", _load_csv, "upsert a folder's new CSV files into a table")
     load.add_argument("folder")
-    load.add_argument("--ledger", required=True)
-    load.add_argument("--table", choices=_BOOKS, default="granule")
+    load.add_argument("--table", choices=_BOOKS, default=GRANULE.name)
 
     move = command("migrate", _migrate, "move a ledger's books to another schema version")
-    move.add_argument("--ledger", required=True)
     move.add_argument("--to", type=int, default=CURRENT_VERSION)
 
-    compact = command("compact", _compact, "write one of a ledger's tables anew in one piece")
-    compact.add_argument("table")
-    compact.add_argument("--ledger", required=True)
+    command("compact", _compact, "write one of a ledger's tables anew in one piece").add_argument("table")
     return parser
+
+
+def _add_acquire_options(acquire: argparse.ArgumentParser) -> None:
+    now = _utc_now()
+    hub = acquire.add_argument_group("from the hub")
+    hub.add_argument("--hub", metavar="URL", help="address of the hub")
+    hub.add_argument("--netrc", metavar="FILE", help="file on the executors with the login for the hub")
+    hub.add_argument("--platform", default=PLATFORM, help="the hub's name for the platform")
+    hub.add_argument("--in-flight", type=int, default=IN_FLIGHT_LIMIT, help="most calls to the hub at once")
+
+    stored = acquire.add_argument_group("from stored pages and files")
+    stored.add_argument("--pages", help="folder of feed pages as JSON files")
+    stored.add_argument("--files", help="Parquet table of uuid, file_path and content")
+    stored.add_argument("--downloads", help="folder to read the files from by base name, in place of content")
+
+    run = acquire.add_argument_group("the run")
+    run.add_argument("--store", required=True, help="folder that holds the buckets")
+    run.add_argument("--bucket", default=DEFAULT_BUCKET)
+    run.add_argument("--today", type=date.fromisoformat, default=now.date())
+    run.add_argument("--start-time", type=time.fromisoformat, default=now.time(), help="UTC time of day")
+    run.add_argument("--days-gap", type=int, default=DAYS_GAP, help="age of the default day")
+    run.add_argument("--budget", type=int, help="most granules to fetch per day")
+    run.add_argument("--tile-filter", default=",".join(DEFAULT_TILE_FILTER))
+    run.add_argument("--allow-repeat", action="store_true", help="fetch held granules again")
+    run.add_argument("--main-only", action="store_true", help="leave out the sweep")
+    run.add_argument("--catch-up", type=int, metavar="WAVES", help="handle all days instead, saving so often")

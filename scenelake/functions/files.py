@@ -1,4 +1,4 @@
-"""Checksums, store locations and hub links of product files."""
+"""Checksums and store locations of product files."""
 
 from __future__ import annotations
 
@@ -23,13 +23,3 @@ def base_name(path: Column) -> Column:
 def store_location(bucket: str, path: Column) -> Column:
     """Where a downloaded file belongs: ``bucket/base name``."""
     return F.concat(F.lit(f"{bucket}/"), base_name(path))
-
-
-def hub_links(uuid: Column, base_address: str) -> dict[str, Column]:
-    """The OData addresses of a product, of its content and of its published checksum."""
-    product = F.concat(F.lit(f"{base_address.rstrip('/')}/Products('"), uuid, F.lit("')/"))
-    return {
-        "product_link": product,
-        "download_link": F.concat(product, F.lit("$value")),
-        "checksum_link": F.concat(product, F.lit("?$format=json&$select=Checksum")),
-    }

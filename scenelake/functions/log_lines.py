@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,13 +20,20 @@ STORE_FAILED = "Storing failed for %s"
 _UUID = r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
 
 
+def worded(wording: str, *values: Column) -> Column:
+    """The summary that has the given wording and values."""
+    start, *texts = re.split("%[sd]", wording)
+    pieces = (piece for value, text in zip(values, texts, strict=True) for piece in (value.cast("string"), F.lit(text)))
+    return F.concat(F.lit(start), *pieces)
+
+
 def says(summary: Column, wording: str) -> Column:
     """Whether the whole summary has the given wording. The test of its start is pushed down to the scan."""
     return summary.startswith(wording.partition("%")[0]) & summary.rlike(_pattern(wording))
 
 
-def failed_uuid(summary: Column) -> Column:
-    """The uuid in a summary that says ``FETCH_FAILED``."""
+def fetched_uuid(summary: Column) -> Column:
+    """The uuid in a summary that says ``FETCH_STARTED``, ``FETCH_FINISHED`` or ``FETCH_FAILED``."""
     return F.substring_index(summary, " ", -1)
 
 

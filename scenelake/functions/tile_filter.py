@@ -12,30 +12,65 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import all_of, first_label
 
+TileFilter = str | Sequence[str]
+
 # Leaves out the far south: bands A to C, and band E outside zones 23 and 26.
 DEFAULT_TILE_FILTER = ("!A", "!B", "!C", "!(E,!23E,!26E)")
 
 _TOKEN = re.compile(r"[!(),]|[^!(),\s]+")
 
 
-def passes(title: Column, tile_filter: str | Sequence[str] = DEFAULT_TILE_FILTER) -> Column:
-    """Whether the title passes the filter. A malformed filter raises ``ValueError``."""
+@dataclass(frozen=True)
+class Item:
+    """A band or the start of a tile (``word``), or else a group of ``members``."""
+
+    word: str = ""
+    members: tuple[Item, ...] = ()
+    negated: bool = False
+
+    @property
+    def is_band(self) -> bool:
+        return len(self.word) == 1
+
+
+def read_filter(tile_filter: TileFilter) -> Item:
+    """The filter as one group. A malformed filter raises ``ValueError``."""
     texts = [tile_filter] if isinstance(tile_filter, str) else tile_filter
-    return all_of(_condition(title, text) for text in texts)
+    return Item(members=tuple(item for text in texts for item in _read_items(text)))
+
+
+def passes(title: Column, tile_filter: TileFilter = DEFAULT_TILE_FILTER) -> Column:
+    """Whether the title passes the filter."""
+    return _holds(title, read_filter(tile_filter))
 
 
 def first_failing_item(title: Column, items: Sequence[str] = DEFAULT_TILE_FILTER) -> Column:
     """The first item that the title fails, as written; null if it passes all."""
-    return first_label({item: ~_condition(title, item) for item in items})
+    return first_label({item: ~passes(title, item) for item in items})
+
+
+def _holds(title: Column, item: Item) -> Column:
+    if item.word:
+        found = _in_bands(title, item.word) if item.is_band else title.contains(f"T{item.word}")
+    else:
+        # One search of the title serves all the bands that a group rules out.
+        barred = [member for member in item.members if member.is_band and member.negated]
+        conditions = [~_in_bands(title, "".join(band.word for band in barred))] if barred else []
+        found = all_of(conditions + [_holds(title, member) for member in item.members if member not in barred])
+    return ~found if item.negated else found
+
+
+def _in_bands(title: Column, bands: str) -> Column:
+    return title.rlike(f"(?s)T..[{re.escape(bands)}]")
 
 
-def _condition(title: Column, text: str) -> Column:
+def _read_items(text: str) -> tuple[Item, ...]:
     tokens = deque(_TOKEN.findall(text))
 
     def refuse(problem: str) -> ValueError:
@@ -47,26 +82,26 @@ def _condition(title: Column, text: str) -> Column:
             tokens.popleft()
         return found
 
-    def group() -> Column:
+    def items() -> tuple[Item, ...]:
         members = [item()] if tokens and tokens[0] != ")" else []
         while take(","):
             members.append(item())
-        return all_of(members)
+        return tuple(members)
 
-    def item() -> Column:
+    def item() -> Item:
         if take("!"):
-            return ~item()
+            inner = item()
+            return replace(inner, negated=not inner.negated)
         if take("("):
-            inner = group()
+            group = Item(members=items())
             if not take(")"):
                 raise refuse("unbalanced parentheses")
-            return inner
+            return group
         if not tokens or tokens[0] in (",", ")"):
             raise refuse("a lone '!' or ',' without a band, tile or group")
-        word = tokens.popleft()
-        return title.rlike(f"(?s)T..{re.escape(word)}") if len(word) == 1 else title.contains(f"T{word}")
+        return Item(tokens.popleft())
 
-    condition = group()
+    found = items()
     if tokens:
         raise refuse("unbalanced parentheses" if tokens[0] == ")" else f"a comma is missing before {tokens[0]!r}")
-    return condition
+    return found

@@ -30,20 +30,20 @@ def tile_of(title: Column) -> Column:
 
 def standard_parts(title: Column) -> Column:
     """A struct of the parts of a standard title; null for other titles and for times that do not exist."""
+    sensed_at, produced_at = _time_at(title, 12), _time_at(title, 46)
     parts = F.struct(
         title.substr(1, 3).alias("satellite"),
         title.substr(9, 2).alias("level_code"),
-        _time_at(title, 12).alias("sensed_at"),
+        sensed_at.alias("sensed_at"),
         title.substr(29, 4).try_cast("int").alias("baseline"),
         title.substr(35, 3).try_cast("int").alias("orbit"),
         title.substr(40, 5).alias("tile"),
-        _time_at(title, 46).alias("produced_at"),
+        produced_at.alias("produced_at"),
     )
-    candidate = F.array(F.when(title.rlike(_STANDARD), parts))
-    return F.get(F.filter(candidate, lambda it: it["sensed_at"].isNotNull() & it["produced_at"].isNotNull()), 0)
+    return F.when(title.rlike(_STANDARD) & sensed_at.isNotNull() & produced_at.isNotNull(), parts)
 
 
 def _time_at(title: Column, start: int) -> Column:
-    """The time written ``YYYYMMDDTHHMMSS`` from position ``start`` on."""
-    punctuated = F.regexp_replace(title.substr(start, 15), "(....)(..)(..)T(..)(..)", "$1-$2-$3 $4:$5:")
-    return punctuated.try_cast("timestamp_ntz")
+    """The time written ``YYYYMMDDTHHMMSS`` from position ``start`` on; null if there is no such time."""
+    hour = F.concat_ws("-", title.substr(start, 4), title.substr(start + 4, 2), title.substr(start + 6, 5))
+    return F.concat_ws(":", hour, title.substr(start + 11, 2), title.substr(start + 13, 2)).try_cast("timestamp_ntz")

@@ -11,17 +11,20 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, time
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.times import moment
-from scenelake.jobs.feed_ingest import parse_once, set_aside
+from scenelake.concurrency import run_together
+from scenelake.jobs.books import last_id, note_last_id
+from scenelake.jobs.feed_ingest import parse_lean, parse_once, set_aside
 from scenelake.jobs.logbook import Line, as_rows, log_lines, log_rows
 from scenelake.jobs.transfer import Transfer, granule_updates, is_stored, transfer_log
-from scenelake.operators.admission import decision, first_offers, wanted_entries, within_budget
-from scenelake.schemas import GRANULE, JOB, Table
-from scenelake.scratch import pin
+from scenelake.operators.admission import decision, fetch_plan, first_offers, is_admitted, wanted_entries
+from scenelake.operators.joins import Batch
+from scenelake.schemas import GRANULE, JOB, JOB_LOG, Table
+from scenelake.scratch import pin_and_measure
 from scenelake.settings import RunClock, RunSettings
 from scenelake.sources.feed import page_entries
 from scenelake.sources.ledger import Append, Change, Ledger, Note, Upsert
@@ -69,7 +72,11 @@ class _Progress:
 
 
 class Acquisition:
-    """One run. ``transfer`` is pointed at the settings' bucket; ``stop_requested`` is asked before a wave is saved."""
+    """One run, which keeps its books in ``ledger`` and points ``transfer`` at the settings' bucket.
+
+    ``stop_requested`` is asked before each wave is saved. If it says yes, that wave's jobs fail and the run raises
+    ``RunStopped``. ``clock`` replaces the one that starts at the settings' date and time.
+    """
 
     def __init__(
         self,
@@ -96,155 +103,135 @@ class Acquisition:
         main, *sweep = settings.days
         waves = [[main], sweep] if settings.budget is None else [[day] for day in settings.days]
         cutoff = None if settings.main_only else datetime.combine(settings.today, settings.cutoff)
+        # A torn line of a page file has no day, and is set aside by whichever run meets it.
         parsed = parse_once(pages.where(F.col("query_day").isin(settings.days) | F.isnull("query_day")))
         return self._run("nightly", parsed, waves, cutoff, per_day=True)
 
     def catch_up(self, pages: DataFrame, waves: int = 1) -> DataFrame:
         """Handle every day of the stored feed, each granule under its earliest day, saving ``waves`` times."""
-        parsed = parse_once(pages)
-        days = sorted(day for (day,) in parsed.select("query_day").dropna().distinct().collect())
+        if waves < 1:
+            raise ValueError(f"a run needs at least one wave, not {waves}")
+        parsed, days = pin_and_measure(parse_lean(pages), F.sort_array(F.collect_set("query_day")))
         shares = [days[wave * len(days) // waves : (wave + 1) * len(days) // waves] for wave in range(waves)]
         return self._run("catch-up", parsed, shares, None, per_day=False)
 
-    @property
-    def _progress(self) -> _Progress:
-        return _Progress(**self.ledger.notes.get(_PROGRESS, {}))
-
     def _run(
         self, kind: str, parsed: DataFrame, waves: Sequence[Sequence[date]], cutoff: datetime | None, per_day: bool
     ) -> DataFrame:
+        """Work through the waves. If the latest run had the same settings and did not finish, continue that one."""
         self._fail_open_jobs(RuntimeError("the job was left unfinished by a run that died"))
-        progress, request = self._progress, f"{kind} {replace(self.settings, start_time=time.min, cutoff=time.min)}"
-        offers = first_offers(
-            wanted_entries(page_entries(parsed), self.settings.tile_filter, self.settings.title_start), per_day
-        )
+        wanted = wanted_entries(page_entries(parsed), self.settings.tile_filter, self.settings.title_start)
+        offers = first_offers(wanted, per_day)
+        progress = self._progress
+        request = f"{kind} {replace(self.settings, start_time=time.min, cutoff=time.min)}"
         if progress.finished or progress.request != request:
             progress = _Progress(progress.run_id + 1, request, finished=False)
-        else:
+        elif cutoff is not None:
+            # A day that was cut off has saved a part of its results.
             offers = offers.join(self._results(progress), ["query_day", "uuid"], "left_anti")
 
         remaining = [[day for day in wave if str(day) not in progress.days_done] for wave in waves]
         remaining = [days for days in remaining if days]
-        for days in remaining:
+        for number, days in enumerate(remaining, 1):
             if cutoff is not None and self._clock.now() >= cutoff:
                 break
-            first_changes = [set_aside(self.ledger, parsed)] if days is remaining[0] else []
-            jobs = self._start_jobs(days, progress, first_changes)
+            jobs = self._start_jobs(days, progress, also=[set_aside(self.ledger, parsed)] if number == 1 else [])
             try:
-                results = self._fetch(offers.where(F.col("query_day").isin(days)), jobs, cutoff, per_day)
+                plan = self._plan(offers.where(F.col("query_day").isin(days)), jobs, per_day)
+                fetched, cut_off = self._fetch(plan, cutoff)
                 if self._stop_requested():
                     raise RunStopped("the run was asked to stop")
-                self._finish_jobs(jobs, results, cutoff, is_last=days is remaining[-1])
+                self._save_wave(jobs, plan.rows.where(~is_admitted()), fetched, cut_off, number == len(remaining))
             except BaseException as error:
                 self._fail_open_jobs(error)
                 raise
             progress = self._progress
         return self._results(progress)
 
-    def _results(self, progress: _Progress) -> DataFrame:
-        return self.ledger.read(FETCH_RESULT).where(F.col("run_id") == progress.run_id)
-
-    def _commit(self, progress: _Progress, *changes: Change) -> None:
-        self.ledger.commit(*changes, Note(_PROGRESS, asdict(progress)))
-
     def _start_jobs(self, days: Sequence[date], progress: _Progress, also: Sequence[Change]) -> list[dict]:
-        now, last_id = self._clock.now(), self.ledger.read(JOB).agg(F.max("id")).first()[0] or 0
+        """Commit a STARTED job for each day, together with the changes in ``also``, and return the jobs' rows."""
+        last_job, last_line = run_together(self._spark, [partial(last_id, self.ledger, it) for it in (JOB, JOB_LOG)])
+        now = self._clock.now()
         jobs = [
-            {"id": id, "job_name": JOB_NAME, "start_time": now, "date_handled": day}
-            for id, day in enumerate(days, last_id + 1)
+            {"id": job_id, "job_name": JOB_NAME, "start_time": now, "date_handled": day}
+            for job_id, day in enumerate(days, last_job + 1)
         ]
         lines = [Line(now, job["id"], "Job started", f"Day: {job['date_handled']}") for job in jobs]
         self._commit(
             replace(progress, open_jobs=[job["id"] for job in jobs]),
             Append(JOB, local_rows(self._spark, JOB, jobs)),
-            *log_lines(self.ledger, lines),
+            *log_lines(self.ledger, lines, after=last_line),
             *also,
         )
         return jobs
 
-    def _fetch(self, offers: DataFrame, jobs: Sequence[dict], cutoff: datetime | None, per_day: bool) -> DataFrame:
-        """Decide and transfer. One pinned row per offer: ``decision``, ``receipt`` and the granule as it now is."""
-        plan = pin(self._plan(offers, jobs, per_day))
+    def _plan(self, offers: DataFrame, jobs: Sequence[dict], per_day: bool) -> Batch:
+        """Decide on a wave's offers. Of the granule table, only the rows that they may name are shuffled."""
+        days, ids = (F.lit([job[name] for job in jobs]) for name in ("date_handled", "id"))
+        offered = Batch.of(offers.withColumn("job_id", F.map_from_arrays(days, ids)[F.col("query_day")].cast("bigint")))
+        plan = fetch_plan(
+            offered.rows,
+            self.ledger.read(GRANULE, near=offered),
+            self.settings.allow_repeat,
+            self.settings.budget,
+            shared=per_day and len(jobs) > 1,
+        )
+        return Batch.of(plan)
+
+    def _fetch(self, plan: Batch, cutoff: datetime | None) -> tuple[DataFrame, set[int]]:
+        """Transfer the admitted offers' files, until the cut-off.
+
+        Returns those that had their turn, each with its ``receipt`` and the granule as it now is, and the ids of the
+        jobs that have others left.
+        """
         deadline = None if cutoff is None else self._clock.unix_time_at(cutoff)
-        wanted = plan.where(F.col("is_first") & (F.col("decision") != "SKIP")).select("uuid")
-        fetched = F.col("receipt").isNotNull()
-        updates = {
-            name: F.when(fetched, new).otherwise(F.col(name)) for name, new in granule_updates(self._clock).items()
-        }
         later_decision = decision(F.col("download_status"), self.settings.allow_repeat)
-        return pin(
-            plan.join(self._transfer.fetch(wanted, deadline), "uuid", "left")
-            .withColumns(updates)
-            .withColumn("decision", F.when(F.col("is_first"), F.col("decision")).otherwise(later_decision))
+        postponed = F.col("receipt.outcome") == "POSTPONED"
+        fetched, cut_off = pin_and_measure(
+            self._transfer.fetch(plan.where(is_admitted()), deadline, leads=F.col("is_first"))
+            .withColumns(granule_updates(self._clock))
+            .withColumn("decision", F.when(F.col("is_first"), F.col("decision")).otherwise(later_decision)),
+            F.collect_set(F.when(postponed, F.col("job_id"))),
         )
+        return fetched.where(~postponed), set(cut_off)
 
-    def _plan(self, offers: DataFrame, jobs: Sequence[dict], per_day: bool) -> DataFrame:
-        """Each offer with its job, its decision, and the granule as stored or as it would be inserted."""
-        days, ids = (F.lit([job[name] for job in jobs]) for name in ("date_handled", "id"))
-        job_id = F.map_from_arrays(days, ids)[F.col("query_day")].cast("bigint")
-        # A granule has one offer per day at most, so this window is never large.
-        first_job = F.min("job_id").over(Window.partitionBy("uuid")) if per_day and len(jobs) > 1 else F.col("job_id")
-        renamed = {"title": "stored_title", "ingestion_date": "stored_ingestion_date"}
-        is_new = F.isnull("download_status")
-
-        def if_new(value: Column, stored: str) -> Column:
-            return F.when(is_new, value).otherwise(F.col(stored))
-
-        plan = (
-            offers.withColumn("job_id", job_id)
-            .withColumn("is_first", F.col("job_id") == first_job)
-            .join(self.ledger.read(GRANULE).withColumnsRenamed(renamed), "uuid", "left")
-            .withColumns(
-                {
-                    "decision": decision(F.col("download_status"), self.settings.allow_repeat),
-                    "previous_status": F.col("download_status"),
-                    "previous_checksum": F.col("checksum"),
-                    "validated": if_new(F.lit(False), "validated"),
-                    "downloader_job_id": if_new(F.col("job_id"), "downloader_job_id"),
-                    **{stored: if_new(F.col(offered), stored) for offered, stored in renamed.items()},
-                }
-            )
-        )
-        if self.settings.budget is None:
-            return plan.withColumn("fetch_rank", F.lit(None).cast("int"))
-        skipped = plan.where(F.col("decision") == "SKIP")
-        return within_budget(plan, self.settings.budget).unionByName(skipped, allowMissingColumns=True)
-
-    def _finish_jobs(self, jobs: Sequence[dict], results: DataFrame, cutoff: datetime | None, is_last: bool) -> None:
-        """Save a wave. Jobs with files that the cut-off postponed fail; what they did store is saved all the same."""
-        progress, now, cut_off = self._progress, self._clock.now(), set()
-        if cutoff is not None:
-            postponed = F.col("receipt.outcome").eqNullSafe("POSTPONED")
-            cut_off = {id for (id,) in results.where(postponed).select("job_id").distinct().collect()}
-            results = results.where(~postponed)
+    def _save_wave(
+        self, jobs: Sequence[dict], skipped: DataFrame, fetched: DataFrame, cut_off: set[int], is_last: bool
+    ) -> None:
+        """Commit a wave. The jobs that were ``cut_off`` fail, but what they did store is saved all the same."""
+        progress, now = self._progress, self._clock.now()
         done = [job for job in jobs if job["id"] not in cut_off]
         verdicts = [job | {"status": "SUCCESS", "end_time": now} for job in done]
         verdicts += [job | {"status": "FAILED", "error_summary": "cut off"} for job in jobs if job["id"] in cut_off]
         endings = [Line(now, job["id"], "Job finished") for job in done]
-        endings += [Line(now, id, "Job cut off", f"Cut-off: {cutoff}", "ERROR") for id in sorted(cut_off)]
-
-        fetched = results.where(F.col("is_first") & F.col("receipt").isNotNull())
-        granules = fetched.withColumns({name: F.col(f"stored_{name}") for name in ("title", "ingestion_date")})
-        lines = transfer_log(fetched, self._clock, fetches_began=moment(jobs[0]["start_time"]))
-        facts = {
-            "run_id": F.lit(progress.run_id),
-            "fetched_bytes": F.when(F.col("is_first") & is_stored(), F.col("receipt.size_bytes")),
-            "error_message": F.col("receipt.error_message"),
-        }
+        endings += [Line(now, job_id, "Job cut off", f"Cut-off: {self.settings.cutoff}", "ERROR") for job_id in cut_off]
+
+        transfers = fetched.where("is_first")
+        granules = transfers.withColumns({name: F.col(f"stored_{name}") for name in ("title", "ingestion_date")})
+        results = fetched.unionByName(skipped, allowMissingColumns=True).withColumns(
+            {
+                "run_id": F.lit(progress.run_id),
+                "fetched_bytes": F.when(F.col("is_first") & is_stored(), F.col("receipt.size_bytes")),
+                "error_message": F.col("receipt.error_message"),
+            }
+        )
+        lines = transfer_log(transfers, self._clock, with_fetches=True).unionByName(as_rows(self._spark, endings))
         days_done = progress.days_done + [str(job["date_handled"]) for job in done]
         self._commit(
             replace(progress, days_done=days_done, open_jobs=[], finished=is_last and not cut_off),
             Upsert(GRANULE, granules),
-            Append(FETCH_RESULT, results.withColumns(facts)),
+            Append(FETCH_RESULT, results),
             Upsert(JOB, local_rows(self._spark, JOB, verdicts)),
-            *log_rows(self.ledger, lines.unionByName(as_rows(self._spark, endings))),
+            note_last_id(JOB, jobs[-1]["id"]),
+            *log_rows(self.ledger, lines),
         )
 
     def _fail_open_jobs(self, error: BaseException) -> None:
+        """Mark the jobs of the unsaved wave, if there is one, as FAILED and log the error for each."""
         progress = self._progress
         if not progress.open_jobs:
             return
-        lines = [Line.of_exception(self._clock.now(), id, error) for id in progress.open_jobs]
+        lines = [Line.of_exception(self._clock.now(), job_id, error) for job_id in progress.open_jobs]
         summary = lines[0].summary[: JOB.field("error_summary").max_length]
         failed = self.ledger.read(JOB).where(F.col("id").isin(progress.open_jobs))
         self._commit(
@@ -253,17 +240,26 @@ class Acquisition:
             *log_lines(self.ledger, lines),
         )
 
+    @property
+    def _progress(self) -> _Progress:
+        return _Progress(**self.ledger.notes.get(_PROGRESS, {}))
+
+    def _results(self, progress: _Progress) -> DataFrame:
+        return self.ledger.read(FETCH_RESULT).where(F.col("run_id") == progress.run_id)
+
+    def _commit(self, progress: _Progress, *changes: Change) -> None:
+        self.ledger.commit(*changes, Note(_PROGRESS, asdict(progress)))
+
 
 def day_totals(results: DataFrame) -> DataFrame:
     """Per day of a run's results: decisions, outcomes and bytes."""
     decided, status = F.col("decision"), F.col("download_status")
-    admitted = decided != "SKIP"
     return results.groupBy("query_day").agg(
         F.count_if(decided == "INSERT").alias("inserted"),
         F.count_if(decided == "RETRY").alias("retried"),
-        F.count_if(~admitted).alias("skipped"),
-        F.count_if(admitted).alias("admitted"),
-        F.count_if(admitted & (status == "SUCCESS")).alias("succeeded"),
-        F.count_if(admitted & (status == "ERROR")).alias("failed"),
+        F.count_if(~is_admitted()).alias("skipped"),
+        F.count_if(is_admitted()).alias("admitted"),
+        F.count_if(is_admitted() & (status == "SUCCESS")).alias("succeeded"),
+        F.count_if(is_admitted() & (status == "ERROR")).alias("failed"),
         F.coalesce(F.sum("fetched_bytes"), F.lit(0)).alias("fetched_bytes"),
     )

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import functions as F
+
 from scenelake.operators.evolution import CURRENT_VERSION
 from scenelake.schemas import BOOKS, Table
 from scenelake.sources.ledger import Attach, Ledger, Note, Replace
@@ -26,3 +28,14 @@ def start_books(ledger: Ledger, data_dir: str, tables: Sequence[Table] = BOOKS,
     if changes:
         ledger.commit(*changes, Note(SCHEMA_VERSION, ledger.notes.get(SCHEMA_VERSION, CURRENT_VERSION)))
     return ledger
+
+
+def last_id(ledger: Ledger, table: Table) -> int:
+    """The greatest ``id`` in use, or 0. The table is scanned for it only if its last change has not noted it."""
+    noted = ledger.notes.get(f"{table.name}.last_id")
+    return noted if noted is not None else ledger.read(table).agg(F.max("id")).first()[0] or 0
+
+
+def note_last_id(table: Table, value: int) -> Note:
+    """The change that records the greatest ``id`` in use, for a commit that adds rows."""
+    return Note(f"{table.name}.last_id", value)

@@ -1,4 +1,4 @@
-"""Loading CSV files into the granule table: new keys are inserted, known ones get the columns that the file names."""
+"""Loading CSV files into a table: new keys are inserted, known ones get the columns that the file names."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.text import from_text
+from scenelake.jobs.maintenance import split_stored
 from scenelake.operators import changes
-from scenelake.operators.joins import split_by_keys
+from scenelake.operators.joins import Batch
+from scenelake.operators.skew import find_hot_keys
 from scenelake.schemas import GRANULE, Table
 from scenelake.scratch import pin
 from scenelake.sources.csv_files import field_text, key_text, split_fields, split_lines, upload_receipts
@@ -43,32 +45,37 @@ _ORDER = [*_UPLOAD, "record_number"]
 def load_uploads(ledger: Ledger, uploads: DataFrame, table: Table = GRANULE) -> DataFrame:
     """Load the files that have no receipt yet, write the table anew and return it."""
     new_uploads = ledger.unrecorded(uploads.withColumn("target_table", F.lit(table.name)), CSV_RECEIPT)
-    ledger.commit(*upload_changes(ledger, new_uploads, table, rewrite=True))
+    ledger.commit(*record_changes(ledger, Batch.of(typed_records(new_uploads, table)), table, rewrite=True))
     return ledger.read(table)
 
 
-def upload_changes(ledger: Ledger, uploads: DataFrame, table: Table = GRANULE, rewrite: bool = False) -> list[Change]:
-    """The changes that apply the uploads' records in order, set bad ones aside and give each file its receipt."""
+def typed_records(uploads: DataFrame, table: Table) -> DataFrame:
+    """The lines of the uploads, each with the values that it gives for the columns of ``table``."""
     [key] = table.key
-    # One task has to find the lines of a file, but all share in parsing them.
-    lines = split_fields(split_lines(uploads, table).repartition(*_ORDER))
-    values = {field.name: from_text(field_text(field.name), field.type) for field in table.value_fields}
-    values[key] = from_text(key_text(key), table.field(key).type)
-    records = pin(lines.select(*_ORDER, "line", "problem", "header", *(v.alias(name) for name, v in values.items())))
+    texts = {field.name: field_text(field.name) for field in table.value_fields} | {key: key_text(key)}
+    values = (from_text(text, table.field(name).type).alias(name) for name, text in texts.items())
+    return split_fields(split_lines(uploads, table)).select(*_ORDER, "line", "problem", "header", *values)
 
+
+def record_changes(ledger: Ledger, records: Batch, table: Table, rewrite: bool = False) -> list[Change]:
+    """The changes that apply ``typed_records`` in order, set bad ones aside and give each file its receipt.
+
+    They write only the rows that the records name, or with ``rewrite`` the whole table.
+    """
     sound = F.isnull("problem")
-    requests = records.where(sound & (F.col("record_number") > 0)).select(
+    requests = records.rows.where(sound & (F.col("record_number") > 0)).select(
         *_ORDER, "line", F.lit("upsert").alias("op"), F.col("header").alias("given_fields"), *table.columns
     )
-    named, others = split_by_keys(ledger.read(table), requests.select(key))
-    named = pin(named)
-    judged = pin(changes.judge_in_order(requests, named, table, _ORDER, ops=["upsert"]))
+    named, others = split_stored(ledger, table, requests)
+    hot = find_hot_keys(requests, table.key, max_rows=records.max_rows)
+    judged = pin(changes.judge_in_order(requests, named, table, _ORDER, ["upsert"], hot))
     merged = changes.merge(named, changes.accepted(judged), table, _ORDER)
-    unreadable = records.where(~sound).select(*_ORDER, "line", F.col("problem").alias("reason"))
+    unreadable = records.rows.where(~sound).select(*_ORDER, "line", F.col("problem").alias("reason"))
     rejected = unreadable.unionByName(changes.refused(judged).select(unreadable.columns))
+    receipts = upload_receipts(records.rows, F.col(*table.key), _UPLOAD)
     target = {"target_table": F.lit(table.name)}
     return [
         Replace(table, others.unionByName(merged)) if rewrite else Upsert(table, merged),
         Append(REJECTED_RECORD, rejected.withColumns(target)),
-        Append(CSV_RECEIPT, upload_receipts(records, F.col(key), _UPLOAD).withColumns(target)),
+        Append(CSV_RECEIPT, receipts.withColumns(target)),
     ]

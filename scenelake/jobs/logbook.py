@@ -10,15 +10,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scenelake.jobs.books import last_id, note_last_id
 from scenelake.operators.windows import with_sequence
 from scenelake.schemas import JOB_LOG, LOG_CALL, LOG_LEVELS, Table
-from scenelake.sources.ledger import Append, Change, Ledger, Note
+from scenelake.sources.ledger import Append, Change, Ledger
 from scenelake.sources.tables import local_rows
 
 LOGGED_CALL = Table.of("logged_call", call_id="bigint", id="bigint")
 REJECTED_CALL = LOG_CALL.extended("rejected_call", reason="string")
 
-_LAST_ID = "job_log.last_id"
+_MAX_SUMMARY = JOB_LOG.field("summary").max_length
 
 
 @dataclass(frozen=True)
@@ -33,25 +34,30 @@ class Line:
 
     @classmethod
     def of_exception(cls, logged_at: datetime, job_id: int | None, error: BaseException) -> Line:
+        """An ERROR line with the exception's message and its whole trace."""
         return cls(logged_at, job_id, str(error) or repr(error), "".join(traceback.format_exception(error)), "ERROR")
 
 
 def as_rows(spark: SparkSession, lines: Sequence[Line]) -> DataFrame:
+    """A few lines in the form that ``log_rows`` takes."""
     return local_rows(spark, JOB_LOG.without("id"), map(asdict, lines))
 
 
-def log_lines(ledger: Ledger, lines: Sequence[Line]) -> list[Change]:
-    """The changes that append a few lines."""
-    last = _last_id(ledger)
-    rows = local_rows(ledger.spark, JOB_LOG, (asdict(line) | {"id": id} for id, line in enumerate(lines, last + 1)))
-    return [Append(JOB_LOG, _bounded(rows)), Note(_LAST_ID, last + len(lines))]
+def log_lines(ledger: Ledger, lines: Sequence[Line], after: int | None = None) -> list[Change]:
+    """The changes that append a few lines. ``after`` is the log's greatest id, if the caller has it at hand."""
+    last = last_id(ledger, JOB_LOG) if after is None else after
+    rows = (
+        asdict(line) | {"id": line_id, "summary": line.summary[:_MAX_SUMMARY]}
+        for line_id, line in enumerate(lines, last + 1)
+    )
+    return [Append(JOB_LOG, local_rows(ledger.spark, JOB_LOG, rows)), note_last_id(JOB_LOG, last + len(lines))]
 
 
 def log_rows(ledger: Ledger, lines: DataFrame) -> list[Change]:
     """The changes that append any number of lines. Ids continue without gaps, in the order of the rows."""
-    last = _last_id(ledger)
-    rows, count = with_sequence(_bounded(lines), "id", last + 1)
-    return [Append(JOB_LOG, rows), Note(_LAST_ID, last + count)]
+    last = last_id(ledger, JOB_LOG)
+    rows, count = with_sequence(lines.withColumn("summary", F.left("summary", F.lit(_MAX_SUMMARY))), "id", last + 1)
+    return [Append(JOB_LOG, rows), note_last_id(JOB_LOG, last + count)]
 
 
 def append_calls(ledger: Ledger, calls: DataFrame) -> DataFrame:
@@ -73,14 +79,3 @@ def append_calls(ledger: Ledger, calls: DataFrame) -> DataFrame:
     rejected = new.where(~level.isin(*LOG_LEVELS)).withColumn("reason", F.lit("log_level_invalid"))
     ledger.commit(appended, last_id, Append(LOGGED_CALL, appended.rows), Append(REJECTED_CALL, rejected))
     return appended.rows.select("id", *lines.columns)
-
-
-def _last_id(ledger: Ledger) -> int:
-    """The greatest id in use. The log is scanned for it only until a commit has noted it."""
-    if _LAST_ID in ledger.notes:
-        return ledger.notes[_LAST_ID]
-    return ledger.read(JOB_LOG).agg(F.max("id")).first()[0] or 0
-
-
-def _bounded(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("summary", F.substring("summary", 1, JOB_LOG.field("summary").max_length))

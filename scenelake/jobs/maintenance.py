@@ -1,7 +1,7 @@
-"""Changing the granule table in bulk. Each job is one commit.
+"""Changing the books in bulk: the granule table by default, or any other table that is given. Each job is one commit.
 
-Requests are delivered at least once, so the ledger remembers each ``change_id``: in ``applied_change``, or with the
-whole request and a reason in ``refused_change``. A request that comes again, even in a later run, is passed over.
+Requests are delivered at least once, so the ledger remembers each ``change_id``: in ``applied_granule_change``, or
+with the whole request and a reason in ``refused_granule_change``. One that comes again in a later run is passed over.
 """
 
 from __future__ import annotations
@@ -9,50 +9,81 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.functions.predicates import first_label
+from scenelake.functions.rules import named_breaches
+from scenelake.jobs.books import last_id, note_last_id
 from scenelake.operators import audits, changes
-from scenelake.operators.joins import HotKeys, find_hot_keys, narrowed, split_by_keys
-from scenelake.schemas import GRANULE, GRANULE_CHANGE, Table
+from scenelake.operators.joins import Batch
+from scenelake.operators.skew import find_hot_keys
+from scenelake.operators.windows import with_sequence
+from scenelake.schemas import GRANULE, Table, change_table
 from scenelake.scratch import pin
 from scenelake.sources.ledger import Append, Change, Ledger, Replace
 
-APPLIED_CHANGE = Table.of("applied_change", change_id="bigint")
-REFUSED_CHANGE = GRANULE_CHANGE.extended("refused_change", reason="string")
-
 _ORDER = ["change_id"]
 
 
-def apply_changes(ledger: Ledger, requests: DataFrame) -> DataFrame:
-    """Apply posts, puts and deletes as if one by one in ``change_id`` order. Returns the new table."""
-    named, others = _split(ledger, requests)
-    judged = pin(changes.judge_in_order(_unseen(ledger, requests), named, GRANULE, _ORDER, hot=_hot_uuids(requests)))
-    merged = changes.merge(named, changes.accepted(judged), GRANULE, _ORDER)
-    ledger.commit(Replace(GRANULE, others.unionByName(merged)), *_verdicts(judged))
-    return ledger.read(GRANULE)
+def applied_changes(table: Table = GRANULE) -> Table:
+    """Where the ledger keeps the ids of the requests that have changed ``table``."""
+    return Table.of(f"applied_{table.name}_change", change_id="bigint")
+
+
+def refused_changes(table: Table = GRANULE) -> Table:
+    """Where the ledger keeps the requests that ``table`` has refused, each with its ``reason``."""
+    return change_table(table).extended(f"refused_{table.name}_change", reason="string")
 
 
-def insert_granules(ledger: Ledger, posts: DataFrame) -> DataFrame:
-    """Insert the first valid post of each new uuid. Returns the new rows, each with its ``change_id``."""
-    named = narrowed(ledger.read(GRANULE), posts.select("uuid").distinct())
-    judged = pin(changes.judge_in_order(_unseen(ledger, posts), named, GRANULE, _ORDER, ["post"], _hot_uuids(posts)))
-    inserted = changes.inserted_rows(changes.accepted(judged), GRANULE).select(*GRANULE.columns, "change_id")
-    ledger.commit(Append(GRANULE, inserted), *_verdicts(judged))
+def apply_changes(ledger: Ledger, requests: DataFrame, table: Table = GRANULE) -> DataFrame:
+    """Apply posts, puts and deletes as if one by one in ``change_id`` order. Returns the new table."""
+    named, others = split_stored(ledger, table, requests)
+    hot = find_hot_keys(requests, table.key)
+    judged = pin(changes.judge_in_order(_unseen(ledger, requests, table), named, table, _ORDER, hot=hot))
+    merged = changes.merge(named, changes.accepted(judged), table, _ORDER)
+    ledger.commit(Replace(table, others.unionByName(merged)), *_verdicts(judged, table))
+    return ledger.read(table)
+
+
+def insert_rows(ledger: Ledger, posts: DataFrame, table: Table = GRANULE) -> DataFrame:
+    """Insert the first valid post of each new key. Returns the new rows, each with its ``change_id``."""
+    unseen = Batch.of(_unseen(ledger, posts, table))
+    stored = ledger.read(table, near=unseen)
+    hot = find_hot_keys(unseen.rows, table.key, max_rows=unseen.max_rows)
+    judged = pin(changes.judge_in_order(unseen.rows, stored, table, _ORDER, ["post"], hot))
+    inserted = changes.inserted_rows(changes.accepted(judged), table).select(*table.columns, "change_id")
+    ledger.commit(Append(table, inserted), *_verdicts(judged, table))
     return inserted
 
 
-def update_granules(ledger: Ledger, puts: DataFrame) -> DataFrame:
-    """Set the given fields of stored granules. Returns the updated rows, each with its number of ``requests``."""
-    named, others = _split(ledger, puts)
-    judged = pin(changes.judge_updates(_unseen(ledger, puts), named, GRANULE, _hot_uuids(puts)))
-    merged = pin(changes.merge(named, changes.accepted(judged), GRANULE, _ORDER, count_as="requests"))
-    ledger.commit(Replace(GRANULE, others.unionByName(merged.drop("requests"))), *_verdicts(judged))
+def insert_numbered(ledger: Ledger, rows: DataFrame, table: Table) -> DataFrame:
+    """Insert rows that have no ``id`` yet into the job or log table, and return them with their new ids.
+
+    Ids continue without gaps in the order of the rows, and absent columns take their defaults. If any row breaks a
+    rule of the table, ``ValueError`` is raised and none is inserted.
+    """
+    absent = [field for field in table.value_fields if field.name not in rows.columns]
+    filled = rows.withColumns({field.name: F.lit(field.default).cast(field.type) for field in absent})
+    last = last_id(ledger, table)
+    numbered, count = with_sequence(filled, "id", last + 1)
+    if broken := numbered.select(first_label(named_breaches(table.fields))).dropna().first():
+        raise ValueError(f"a new row of {table.name} breaks the rule {broken[0]}")
+    ledger.commit(Append(table, numbered), note_last_id(table, last + count))
+    return numbered.select(table.columns)
+
+
+def update_rows(ledger: Ledger, puts: DataFrame, table: Table = GRANULE) -> DataFrame:
+    """Set the given fields of stored rows. Returns the updated rows, each with its number of ``requests``."""
+    named, others = split_stored(ledger, table, puts)
+    judged = pin(changes.judge_updates(_unseen(ledger, puts, table), named, table, find_hot_keys(puts, table.key)))
+    merged = pin(changes.merge(named, changes.accepted(judged), table, _ORDER, count_as="requests"))
+    ledger.commit(Replace(table, others.unionByName(merged.drop("requests"))), *_verdicts(judged, table))
     return merged.where(F.col("requests") > 0)
 
 
-def delete_granules(ledger: Ledger, keys: DataFrame) -> DataFrame:
-    """Delete the granules whose ``uuid`` is among ``keys``. Returns the new table."""
-    _, others = split_by_keys(ledger.read(GRANULE), keys.select("uuid"))
-    ledger.commit(Replace(GRANULE, others))
-    return ledger.read(GRANULE)
+def delete_rows(ledger: Ledger, keys: DataFrame, table: Table = GRANULE) -> DataFrame:
+    """Delete the rows whose key is among ``keys``. Returns the new table."""
+    doomed = Batch.of(keys.select(table.key).distinct())
+    ledger.commit(Replace(table, ledger.read(table).join(doomed.join_side(), table.key, "left_anti")))
+    return ledger.read(table)
 
 
 def validate_granules(ledger: Ledger, products: DataFrame) -> DataFrame:
@@ -64,24 +95,25 @@ def validate_granules(ledger: Ledger, products: DataFrame) -> DataFrame:
 def repair_locations(ledger: Ledger, files: DataFrame, objects: DataFrame) -> DataFrame:
     """Replace placeholder locations by the real ones where the object is found. Returns a row per placeholder."""
     granules = ledger.read(GRANULE)
-    repairs = pin(audits.location_repairs(granules, files, objects))
-    locations = repairs.where("repaired").select("uuid", "s3_location")
+    repairs = Batch.of(audits.location_repairs(granules, files, objects))
+    locations = repairs.where(F.col("repaired")).select("uuid", "s3_location")
     ledger.commit(Replace(GRANULE, changes.set_columns(granules, locations, GRANULE)))
-    return repairs
-
-
-def _split(ledger: Ledger, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    named, others = split_by_keys(ledger.read(GRANULE), requests.select("uuid"))
-    return pin(named), others
+    return repairs.rows
 
 
-def _unseen(ledger: Ledger, requests: DataFrame) -> DataFrame:
-    return ledger.unrecorded(requests, APPLIED_CHANGE, REFUSED_CHANGE).distinct()
+def split_stored(ledger: Ledger, table: Table, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that the requests name, pinned, and the others. For few keys, the table is not shuffled."""
+    keys = Batch.of(requests.select(table.key).distinct())
+    named = ledger.read(table, near=keys).join(keys.join_side(), table.key, "left_semi")
+    return pin(named), ledger.read(table).join(keys.join_side(), table.key, "left_anti")
 
 
-def _hot_uuids(requests: DataFrame) -> HotKeys:
-    return find_hot_keys(requests, GRANULE.key)
+def _unseen(ledger: Ledger, requests: DataFrame, table: Table) -> DataFrame:
+    return ledger.unrecorded(requests, applied_changes(table), refused_changes(table)).distinct()
 
 
-def _verdicts(judged: DataFrame) -> list[Change]:
-    return [Append(APPLIED_CHANGE, changes.accepted(judged)), Append(REFUSED_CHANGE, changes.refused(judged))]
+def _verdicts(judged: DataFrame, table: Table) -> list[Change]:
+    return [
+        Append(applied_changes(table), changes.accepted(judged)),
+        Append(refused_changes(table), changes.refused(judged)),
+    ]

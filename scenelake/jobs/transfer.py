@@ -8,16 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions import log_lines
-from scenelake.functions.files import checksum_of, same_checksum, store_location
-from scenelake.functions.predicates import first_label
+from scenelake.functions.files import store_location
 from scenelake.functions.times import from_unix_seconds, moment
-from scenelake.operators.joins import pin_and_weigh
+from scenelake.operators.audits import reconcile
+from scenelake.operators.joins import Batch
 from scenelake.schemas import HELD
 from scenelake.scratch import pin
 from scenelake.settings import DEFAULT_BUCKET, RunClock
 from scenelake.sources.downloads import Fetcher
 from scenelake.sources.object_store import ObjectStore
 
+_NO_FILE = {"outcome": "UNREADABLE", "error_message": "the product has no file"}
+
 
 @dataclass(frozen=True)
 class Transfer:
@@ -25,9 +27,9 @@ class Transfer:
 
     With a ``fetcher``, the downloads need no content: it is fetched for the wanted products alone.
 
-    Every file gets a ``receipt`` whose ``outcome`` is STORED, UNREADABLE (no file or no content), MISMATCH (it fails
-    the published checksum), REFUSED (by the store) or POSTPONED (the deadline came first). Its ``s3_location`` is set
-    only once the object is in place. Results are lazy and have effects: pin them before using them twice.
+    Every file gets the ``receipt`` of ``ObjectStore.put``, to which are added its ``file_path``, the ``worker`` that
+    handled it, and its ``s3_location`` once the object is in place. Results are lazy and have effects: pin them
+    before using them twice.
     """
 
     downloads: DataFrame
@@ -39,43 +41,26 @@ class Transfer:
         """Store all downloads: ``uuid`` and ``receipt`` of each."""
         return self._put(self.downloads, None)
 
-    def fetch(self, wanted: DataFrame, deadline: float | None = None) -> DataFrame:
-        """Store the ``wanted`` products (distinct ``uuid``) and add a ``receipt`` to each.
+    def fetch(self, wanted: Batch, deadline: float | None = None, leads: Column | None = None) -> DataFrame:
+        """Store the ``wanted`` products and add a ``receipt`` to each row.
 
-        With a ``published_checksum`` column, files that fail it stay out of the store. As long as the list of
-        products is small enough to broadcast, content goes from the scan to the store without a shuffle.
+        With a ``published_checksum`` column, files that fail it stay out of the store. If several rows share a
+        ``uuid``, the condition ``leads`` must pick one of them: the file is fetched once and all get its receipt.
+        While the list of products may be broadcast, content goes from the scan to the store without a shuffle.
         """
-        wanted, is_small = pin_and_weigh(wanted)
-        found = self._put(self.downloads.join(F.broadcast(wanted) if is_small else wanted, "uuid"), deadline)
-        absent = {"outcome": "UNREADABLE", "error_message": "the product has no file"}
+        orders = wanted if leads is None else wanted.where(leads)
+        orders = orders.select(*(name for name in ("uuid", "published_checksum") if name in wanted.rows.columns))
+        found = self._put(orders.join_to(self.downloads, ["uuid"]), deadline)
         fields = found.schema["receipt"].dataType
-        no_file = F.struct(*(F.lit(absent.get(field.name)).cast(field.dataType).alias(field.name) for field in fields))
-        return wanted.join(found, "uuid", "left").withColumn("receipt", F.coalesce("receipt", no_file))
+        no_file = F.struct(*(F.lit(_NO_FILE.get(name)) for name in fields.names)).cast(fields.simpleString())
+        return wanted.rows.join(found, "uuid", "left").withColumn("receipt", F.coalesce("receipt", no_file))
 
     def _put(self, files: DataFrame, deadline: float | None) -> DataFrame:
-        content, path = F.col("content"), F.col("file_path")
-        published = F.col("published_checksum") if "published_checksum" in files.columns else F.lit(None).cast("string")
-        fails = F.col("verified").eqNullSafe(False)
-        if self.fetcher is None:
-            files = files.withColumn("fetch_error", F.when(content.isNull(), "the file cannot be read"))
-        else:
-            files = self.fetcher.add_content(files.drop("content"), deadline)
-        checked = (
-            files.withColumns({"size_bytes": F.octet_length(content).cast("bigint"), "checksum": checksum_of(content)})
-            .withColumn("verified", same_checksum(F.col("checksum"), published))
-            .withColumn("location", F.when(~fails, store_location(self.bucket, path)))
-        )
-        stored, unreadable = F.col("put_ended").isNotNull(), F.col("fetch_error").isNotNull()
-        outcomes = {"STORED": stored, "UNREADABLE": unreadable, "MISMATCH": fails, "REFUSED": ~F.isnull("put_error")}
-        mismatch = F.when(fails, "the file fails the published checksum")
-        receipt = F.struct(
-            F.coalesce(first_label(outcomes), F.lit("POSTPONED")).alias("outcome"),
-            F.coalesce("fetch_error", mismatch, "put_error").alias("error_message"),
-            F.when(stored, F.col("location")).alias("s3_location"),
-            F.spark_partition_id().alias("worker"),
-            *("file_path", "size_bytes", "checksum", "verified", "put_began", "put_ended"),
-        )
-        return self.store.put(checked, deadline).select("uuid", receipt.alias("receipt"))
+        located = files.withColumn("location", store_location(self.bucket, F.col("file_path")))
+        put = self.fetcher.put(located, self.store, deadline) if self.fetcher else self.store.put(located, deadline)
+        location = F.when(is_stored(), F.col("location")).alias("s3_location")
+        receipt = F.struct("receipt.*", "file_path", F.spark_partition_id().alias("worker"), location)
+        return put.select("uuid", receipt.alias("receipt"))
 
 
 def is_stored() -> Column:
@@ -86,7 +71,7 @@ def is_stored() -> Column:
 def granule_updates(clock: RunClock) -> dict[str, Column]:
     """What a row's receipt changes in its granule columns. A failure changes the status only."""
     on_success = {
-        "downloaded_at": _clock_time("put_ended", clock),
+        "downloaded_at": _clock_time("ended", clock),
         "checksum": F.col("receipt.checksum"),
         "validated": F.lit(False),
         "s3_location": F.col("receipt.s3_location"),
@@ -95,32 +80,31 @@ def granule_updates(clock: RunClock) -> dict[str, Column]:
     return updates | {"download_status": F.when(is_stored(), "SUCCESS").otherwise("ERROR")}
 
 
-def transfer_log(receipts: DataFrame, clock: RunClock, fetches_began: Column | None = None) -> DataFrame:
-    """Log lines for rows of ``job_id``, ``uuid`` and ``receipt``.
-
-    They cover each upload and failure and, given the time ``fetches_began``, the fetch that came before.
-    """
-    uuid, worker, error = F.col("uuid"), F.col("receipt.worker"), F.col("receipt.error_message")
-    began, ended, now = _clock_time("put_began", clock), _clock_time("put_ended", clock), moment(clock.now())
+def transfer_log(receipts: DataFrame, clock: RunClock, with_fetches: bool = False) -> DataFrame:
+    """Log lines for rows of ``job_id``, ``uuid`` and ``receipt``: uploads, failures and, on request, fetches."""
+    uuid, worker, now = F.col("uuid"), F.col("receipt.worker"), moment(clock.now())
+    began, fetched, ended = F.col("began"), F.col("fetched"), F.col("ended")
     file = F.concat(F.lit("File: "), "receipt.file_path")
 
     def line(at: Column, summary: Column, details: Column, level: str = "INFO") -> Column:
         columns = {"logged_at": at, "log_level": F.lit(level), "summary": summary, "details": details}
         return F.when(at.isNotNull(), F.struct(*(column.alias(name) for name, column in columns.items())))
 
-    lines = [
-        line(began, F.format_string(log_lines.STORING, uuid, worker), file),
-        line(ended, F.format_string(log_lines.STORED, uuid, worker), file),
-    ]
-    failure = F.format_string(log_lines.STORE_FAILED, uuid)
-    if fetches_began is not None:
-        failure = F.when(began.isNull(), F.format_string(log_lines.FETCH_FAILED, uuid)).otherwise(failure)
-        lines[:0] = [
-            line(fetches_began, F.format_string(log_lines.FETCH_STARTED, uuid), F.lit("")),
-            line(began, F.format_string(log_lines.FETCH_FINISHED, uuid), F.lit("")),
+    lines, failure = [], log_lines.worded(log_lines.STORE_FAILED, uuid)
+    if with_fetches:
+        unreadable = F.col("receipt.outcome") == "UNREADABLE"
+        failure = F.when(unreadable, log_lines.worded(log_lines.FETCH_FAILED, uuid)).otherwise(failure)
+        lines += [
+            line(F.coalesce(began, now), log_lines.worded(log_lines.FETCH_STARTED, uuid), F.lit("")),
+            line(fetched, log_lines.worded(log_lines.FETCH_FINISHED, uuid), F.lit("")),
         ]
-    lines.append(line(F.when(~is_stored(), now), failure, error, "ERROR"))
-    return receipts.select("job_id", F.inline(F.array_compact(F.array(*lines))))
+    lines += [
+        line(fetched, log_lines.worded(log_lines.STORING, uuid, worker), file),
+        line(F.when(is_stored(), ended), log_lines.worded(log_lines.STORED, uuid, worker), file),
+        line(F.when(~is_stored(), F.coalesce(ended, now)), failure, F.col("receipt.error_message"), "ERROR"),
+    ]
+    timed = receipts.withColumns({name: _clock_time(name, clock) for name in ("began", "fetched", "ended")})
+    return timed.select("job_id", F.inline(F.array(*lines))).where(F.col("logged_at").isNotNull())
 
 
 def transfer_missing(products: DataFrame, granules: DataFrame, transfer: Transfer) -> DataFrame:
@@ -129,7 +113,7 @@ def transfer_missing(products: DataFrame, granules: DataFrame, transfer: Transfe
     wanted = products.join(held, "uuid", "left_anti").select("uuid", F.col("checksum").alias("published_checksum"))
     outcome = F.when(is_stored(), "SUCCESS").when(F.col("receipt.outcome") == "MISMATCH", "INVALID").otherwise("ERROR")
     return pin(
-        transfer.fetch(wanted).select(
+        transfer.fetch(Batch.of(wanted)).select(
             "uuid",
             outcome.alias("outcome"),
             "receipt.size_bytes",
@@ -141,5 +125,11 @@ def transfer_missing(products: DataFrame, granules: DataFrame, transfer: Transfe
     )
 
 
+def verify_store(granules: DataFrame, store: ObjectStore) -> DataFrame:
+    """Read back the object of every successful granule, and report those that are missing or have other content."""
+    stored = granules.where(F.col("download_status") == "SUCCESS")
+    return reconcile(stored, pin(store.inspect(stored.select(F.col("s3_location").alias("object_path")))))
+
+
 def _clock_time(unix_time_field: str, clock: RunClock) -> Column:
     return from_unix_seconds(F.col("receipt")[unix_time_field] + clock.offset_seconds)

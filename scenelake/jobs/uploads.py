@@ -12,7 +12,7 @@ from scenelake.functions.times import moment
 from scenelake.jobs.logbook import log_rows
 from scenelake.jobs.transfer import Transfer, granule_updates, is_stored, transfer_log
 from scenelake.operators.changes import set_columns
-from scenelake.operators.joins import lookup
+from scenelake.operators.joins import Batch
 from scenelake.schemas import GRANULE, PENDING
 from scenelake.scratch import pin
 from scenelake.settings import DEFAULT_BUCKET, RunClock
@@ -28,24 +28,20 @@ def upload_summary() -> list[Column]:
 
 
 def upload_downloads(ledger: Ledger, transfer: Transfer, clock: RunClock, job_id: int | None = None) -> DataFrame:
-    """Store every download, then record and log the results. A file of an unknown granule adds no granule."""
-    receipts = pin(transfer.everything())
-    has_receipt = F.col("receipt").isNotNull()
-    updates = {name: F.when(has_receipt, new).otherwise(F.col(name)) for name, new in granule_updates(clock).items()}
-    granules = ledger.read(GRANULE).join(receipts, "uuid", "left").withColumns(updates)
-    lines = transfer_log(receipts.withColumn("job_id", F.lit(job_id).cast("bigint")), clock)
-    ledger.commit(Replace(GRANULE, granules), *log_rows(ledger, lines))
-    statuses = ledger.read(GRANULE).select("uuid", "download_status")
-    return receipts.select("uuid", *upload_summary()).join(statuses, "uuid", "left")
+    """Store every download, then record and log the results.
+
+    Returns each download's ``upload_summary`` and its granule's new status. A file of an unknown granule adds none.
+    """
+    return _with_status(ledger, _upload(ledger, transfer, clock, job_id))
 
 
 def upload_spool(
     ledger: Ledger, spool: Spool, store: ObjectStore, clock: RunClock, bucket: str = DEFAULT_BUCKET
 ) -> DataFrame:
-    """Upload a spool's copies, and remove each only when it is both stored and recorded."""
-    results = upload_downloads(ledger, Transfer(spool.read(), store, bucket), clock)
-    spool.release(results.where(F.col("outcome") == "STORED"))
-    return results
+    """Like ``upload_downloads``, for a spool's copies. Each is removed only when it is both stored and recorded."""
+    receipts = _upload(ledger, Transfer(spool.downloads, store, bucket, spool.fetcher), clock, job_id=None)
+    spool.release(receipts.where(is_stored()))
+    return _with_status(ledger, receipts)
 
 
 def resume_stuck(
@@ -63,16 +59,16 @@ def resume_stuck(
     which case it is not fetched. Otherwise it is FETCHED, or FAILED with status ERROR so that later sweeps retry it.
     """
     granules = ledger.read(GRANULE)
+    pending = Batch.of(granules.where(F.col("download_status").isin(*PENDING)))
     active = events.where(F.col("event_time") >= moment(quiet_since)).select("uuid").distinct()
-    targets = transfer.downloads.select("uuid", store_location(transfer.bucket, F.col("file_path")).alias("object_path"))
-    stuck = pin(
-        granules.where(F.col("download_status").isin(*PENDING))
-        .join(active, "uuid", "left_anti")
-        .join(targets, "uuid", "left")
-        .join(products.select("uuid", F.col("checksum").alias("published")), "uuid", "left")
+    target = store_location(transfer.bucket, F.col("file_path")).alias("object_path")
+    stuck = Batch.of(
+        pending.rows.join(active, "uuid", "left_anti")
+        .join(pending.narrow(transfer.downloads, ["uuid"]).select("uuid", target), "uuid", "left")
+        .join(pending.narrow(products, ["uuid"]).select("uuid", F.col("checksum").alias("published")), "uuid", "left")
     )
     listing = objects.select("object_path", "modified_at", F.col("checksum").alias("listed"))
-    checked = pin(lookup(stuck, listing, ["object_path"]))
+    checked = Batch.of(stuck.look_up(listing, ["object_path"]))
     in_bucket = same_checksum(F.col("listed"), F.col("published")).eqNullSafe(True)
 
     adoption = {
@@ -82,10 +78,25 @@ def resume_stuck(
         "checksum": F.upper("published"),
         "s3_location": F.col("object_path"),
     }
-    adopted = checked.where(in_bucket).withColumns(adoption).select(*GRANULE.columns, "recovery")
-    missing = checked.where(~in_bucket)
-    fetch = granule_updates(clock) | {"recovery": F.when(is_stored(), "FETCHED").otherwise("FAILED")}
-    fetched = missing.join(transfer.fetch(missing.select("uuid")), "uuid").withColumns(fetch)
-    settled = pin(adopted.unionByName(fetched.select(adopted.columns)))
-    ledger.commit(Replace(GRANULE, set_columns(granules, settled.drop("recovery"), GRANULE)))
-    return settled
+    refetch = granule_updates(clock) | {"recovery": F.when(is_stored(), "FETCHED").otherwise("FAILED")}
+    adopted = checked.rows.where(in_bucket).withColumns(adoption).select(*GRANULE.columns, "recovery")
+    fetched = transfer.fetch(checked.where(~in_bucket)).withColumns(refetch).select(adopted.columns)
+    settled = Batch.of(adopted.unionByName(fetched))
+    ledger.commit(Replace(GRANULE, set_columns(granules, settled.select(*GRANULE.columns), GRANULE)))
+    return settled.rows
+
+
+def _upload(ledger: Ledger, transfer: Transfer, clock: RunClock, job_id: int | None) -> DataFrame:
+    """Store every download, commit the granule table and the log, and return the pinned receipts."""
+    receipts = pin(transfer.everything())
+    has_receipt = F.col("receipt").isNotNull()
+    updates = {name: F.when(has_receipt, new).otherwise(F.col(name)) for name, new in granule_updates(clock).items()}
+    granules = ledger.read(GRANULE).join(receipts, "uuid", "left").withColumns(updates)
+    lines = transfer_log(receipts.withColumn("job_id", F.lit(job_id).cast("bigint")), clock)
+    ledger.commit(Replace(GRANULE, granules), *log_rows(ledger, lines))
+    return receipts
+
+
+def _with_status(ledger: Ledger, receipts: DataFrame) -> DataFrame:
+    statuses = ledger.read(GRANULE).select("uuid", "download_status")
+    return receipts.select("uuid", *upload_summary()).join(statuses, "uuid", "left")

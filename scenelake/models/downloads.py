@@ -6,6 +6,9 @@ model is a Spark ML ``PipelineModel`` that holds its own feature encoding, so it
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from itertools import accumulate
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -13,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.times import seconds_between
+from scenelake.models.features import FEATURES
 
 # Size enters as straight pieces between these quantiles of the training sizes, and is flat beyond them.
 _SIZE_QUANTILES = [0.0, 0.5, 0.9, 0.99, 1.0]
 _MAX_FAILURES = 4
 _RIDGE = 1e-3
-_INPUTS = ["hour", "earlier_failures", "log_size"]
 
 # Results are cut to this many decimals, so that the order in which tasks add up their sums does not show.
 _DECIMALS = 6
@@ -58,11 +61,11 @@ def with_predicted_seconds(features: DataFrame, model: PipelineModel) -> DataFra
 
 def _fit(history: DataFrame, label: Column, family: str, prior_labels: list[float]) -> PipelineModel:
     """Two nearly weightless prior observations keep the fit defined when the history is empty or all alike."""
-    observed = history.select(*_INPUTS, label.alias("label"), F.lit(1.0).alias("weight"))
+    observed = history.select(*FEATURES, label.alias("label"), F.lit(1.0).alias("weight"))
     prior = history.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(prior_labels)).alias("label"), F.lit(0.01).alias("weight")
     )
-    encoding = _encoding(sorted(set(observed.approxQuantile("log_size", _SIZE_QUANTILES, 0.001))))
+    encoding = _encoding(_size_knots(observed))
     examples = PipelineModel(encoding).transform(observed.unionByName(prior, allowMissingColumns=True))
     learner = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE, tol=1e-3, maxIter=25)
     examples = examples.select("features", "label", "weight").persist()
@@ -72,6 +75,18 @@ def _fit(history: DataFrame, label: Column, family: str, prior_labels: list[floa
         examples.unpersist()
 
 
+def _size_knots(history: DataFrame) -> list[float]:
+    """The quantiles of ``log_size`` to two decimals.
+
+    They come from exact counts, of which there are a few thousand at most, because an approximate summary would
+    depend on the order in which tasks finish.
+    """
+    counts = sorted(history.dropna(subset="log_size").groupBy(F.floor(F.col("log_size") * 100)).count().collect())
+    ranks = list(accumulate(count for _, count in counts))
+    places = {bisect_left(ranks, quantile * ranks[-1]) for quantile in _SIZE_QUANTILES} if counts else ()
+    return [counts[place][0] / 100 for place in sorted(places)]
+
+
 def _encoding(size_knots: list[float]) -> list[SQLTransformer | VectorAssembler]:
     """Stages that turn the inputs into a feature vector: hours, steps of earlier failures and pieces of size."""
     terms = [f"hour = {hour}" for hour in range(24)]

@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenelake.functions.times import seconds_between
+FEATURES = ["hour", "earlier_failures", "log_size"]
 
 
 def attempt_features(attempts: DataFrame, products: DataFrame) -> DataFrame:
-    """Add to each attempt its ``hour``, its granule's ``earlier_failures``, and the product's size and age.
+    """Add to each attempt its ``hour``, its granule's ``earlier_failures``, and the product's ``log_size``.
 
     A failure counts as earlier once both its start and its end lie before this attempt's start, so neither an
-    attempt's own end nor any later event can leak into its features. Size and age are null if the catalogue lacks them.
+    attempt's own end nor any later event can leak into its features. The size is null if the catalogue lacks it.
     """
     started = F.col("started_at")
     failure_known_at = F.when(F.col("outcome") == "ERROR", F.greatest(started, "ended_at"))
-    marks = attempts.select("*", F.stack(F.lit(2), started, F.lit(0), failure_known_at, F.lit(1)).alias("at", "failure"))
+    marks = F.stack(F.lit(2), started, F.lit(0), failure_known_at, F.lit(1)).alias("at", "failure")
     # At equal times a start sorts before a failure, and a granule has at most two marks per job.
     so_far = F.sum("failure").over(Window.partitionBy("uuid").orderBy("at", "failure"))
-    counted = marks.where(F.col("at").isNotNull()).withColumn("earlier_failures", so_far).where(F.col("failure") == 0)
-    size = F.col("size_bytes")
-    return counted.join(products.select("uuid", size, "ingested_at"), "uuid", "left").select(
-        *attempts.columns,
-        F.hour(started).alias("hour"),
-        "earlier_failures",
-        F.when(size >= 0, F.log1p(size)).alias("log_size"),
-        (seconds_between(F.col("ingested_at"), started) / 86_400).alias("age_days"),
+    return (
+        attempts.select("*", marks)
+        .where(F.col("at").isNotNull())
+        .withColumn("earlier_failures", so_far)
+        .where(F.col("failure") == 0)
+        .join(products.select("uuid", "size_bytes"), "uuid", "left")
+        .select(*attempts.columns, F.hour(started).alias("hour"), "earlier_failures", _log_size())
     )
+
+
+def next_attempt_features(products: DataFrame, attempts: DataFrame, hour: int) -> DataFrame:
+    """Add to each product the features of one more attempt, which would start in ``hour`` after all ``attempts``."""
+    failures = attempts.where(F.col("outcome") == "ERROR").groupBy("uuid").agg(F.count("*").alias("earlier_failures"))
+    counted = products.join(failures, "uuid", "left").fillna({"earlier_failures": 0})
+    return counted.select("*", F.lit(hour).alias("hour"), _log_size())
+
+
+def _log_size() -> Column:
+    return F.when(F.col("size_bytes") >= 0, F.log1p("size_bytes")).alias("log_size")

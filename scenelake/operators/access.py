@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import OrderBy, PredicateMap, all_labels, matches, require_columns, sort_keys
+from scenelake.operators.joins import Batch
 from scenelake.operators.windows import with_sequence
 
 # A page that ends within this many rows is taken with a top-k sort, whose last step runs in one task.
@@ -64,8 +65,9 @@ def label_matches(rows: DataFrame, conditions: Mapping[str, Column]) -> DataFram
 
 def find_by_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per distinct non-null key in ``keys``: ``is_known`` and the stored row, or nulls."""
-    found = keys.dropna().distinct().join(rows.withColumn("is_known", F.lit(True)), keys.columns, "left")
-    return found.fillna({"is_known": False})
+    wanted = Batch.of(keys.dropna().distinct())
+    stored = wanted.narrow(rows, keys.columns).withColumn("is_known", F.lit(True))
+    return wanted.rows.join(stored, keys.columns, "left").fillna({"is_known": False})
 
 
 def page_of(rows: DataFrame, order_by: OrderBy, start: int, size: int) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.text import once
-from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, passes
+from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, TileFilter, passes
 from scenelake.functions.times import day_of, in_search_day
 from scenelake.functions.titles import starts_like
 from scenelake.operators.windows import first_per_group
@@ -21,7 +21,7 @@ _RUN_DAY = Table.of("run_day", plan_day="date", run_order="int")
 
 
 def wanted_entries(
-    entries: DataFrame, tile_filter: str | Sequence[str] = DEFAULT_TILE_FILTER, title_start: str = WANTED_TITLE_START
+    entries: DataFrame, tile_filter: TileFilter = DEFAULT_TILE_FILTER, title_start: str = WANTED_TITLE_START
 ) -> DataFrame:
     """The entries that lie within the day searched for and are of the wanted platform, level and tiles."""
     title = F.col("title")
@@ -65,8 +65,14 @@ def dry_run(offers: DataFrame, granules: DataFrame) -> DataFrame:
     )
 
 
+def is_admitted() -> Column:
+    """Whether the row's ``decision`` is to fetch the granule."""
+    return F.col("decision") != "SKIP"
+
+
 def admitted(decided: DataFrame) -> DataFrame:
-    return decided.where(F.col("decision") != "SKIP")
+    """The offers that are to be fetched."""
+    return decided.where(is_admitted())
 
 
 def within_budget(decided: DataFrame, budget: int) -> DataFrame:
@@ -77,6 +83,39 @@ def within_budget(decided: DataFrame, budget: int) -> DataFrame:
     return chosen.withColumn("fetch_rank", F.col("fetch_rank").cast("int"))
 
 
+def fetch_plan(
+    offers: DataFrame, granules: DataFrame, allow_repeat: bool = False, budget: int | None = None, shared: bool = False
+) -> DataFrame:
+    """Each offer, which names its ``job_id``, with its decision and the granule as stored or as it would be inserted.
+
+    The granule's own title and time are in ``stored_title`` and ``stored_ingestion_date``. If several jobs may be
+    offered the same granule (``shared``), ``is_first`` marks the one that fetches it. Offers that are admitted but lie
+    beyond the ``budget`` are left out.
+    """
+    renamed = {"title": "stored_title", "ingestion_date": "stored_ingestion_date"}
+    status, job_id = F.col("download_status"), F.col("job_id")
+    # A granule has one offer per job at most, so this window is never large.
+    first_job = F.min(job_id).over(Window.partitionBy("uuid")) if shared else job_id
+
+    def if_new(value: Column, stored: str) -> Column:
+        return F.when(status.isNull(), value).otherwise(F.col(stored))
+
+    plan = offers.join(granules.withColumnsRenamed(renamed), "uuid", "left").withColumns(
+        {
+            "is_first": job_id == first_job,
+            "decision": decision(status, allow_repeat),
+            "previous_status": status,
+            "previous_checksum": F.col("checksum"),
+            "validated": if_new(F.lit(False), "validated"),
+            "downloader_job_id": if_new(job_id, "downloader_job_id"),
+            **{stored: if_new(F.col(offered), stored) for offered, stored in renamed.items()},
+        }
+    )
+    if budget is None:
+        return plan.withColumn("fetch_rank", F.lit(None).cast("int"))
+    return within_budget(plan, budget).unionByName(plan.where(~is_admitted()), allowMissingColumns=True)
+
+
 def run_days(spark: SparkSession, days: Sequence[date]) -> DataFrame:
     """A run's days as ``plan_day``, each with its ``run_order`` from 0."""
     return local_rows(spark, _RUN_DAY, ({"plan_day": day, "run_order": order} for order, day in enumerate(days)))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from scenelake.functions.text import once
 from scenelake.functions.times import day_of, seconds_between
 from scenelake.functions.titles import standard_parts
-from scenelake.operators.joins import find_hot_keys
+from scenelake.operators.skew import find_hot_keys, lookup
 from scenelake.operators.windows import with_group_values
 from scenelake.schemas import HELD
+from scenelake.scratch import pin
 
 _SCENE = ["sensed_at", "tile", "satellite", "level_code"]
 _QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
@@ -49,6 +50,28 @@ def superseded(granules: DataFrame) -> DataFrame:
     )
 
 
+def reclaimable(granules: DataFrame, objects: DataFrame) -> DataFrame:
+    """Objects that could be removed without losing a scene, each with its ``reason``. Nothing is removed here.
+
+    An object is SUPERSEDED if every granule that claims it is, and the granule that took its place has an object. It
+    is a STRAY_COPY if no granule claims it and an object that is claimed and not superseded has the same checksum.
+    """
+    location = F.col("s3_location").alias("object_path")
+    claims = granules.where(F.col("s3_location").isNotNull()).select("uuid", location)
+    in_store = lookup(claims, objects.select("object_path"), ["object_path"], "left_semi")
+    replaced = pin(superseded(granules).select("uuid", "current_uuid"))
+    replaced = lookup(replaced, in_store.select(F.col("uuid").alias("current_uuid")), ["current_uuid"], "left_semi")
+    needed = F.bool_or(F.isnull("current_uuid")).alias("needed")
+    verdicts = claims.join(replaced, "uuid", "left").groupBy("object_path").agg(needed)
+
+    listing = objects.select("object_path", "size_bytes", F.lower("checksum").alias("checksum"))
+    judged = pin(listing.join(verdicts, "object_path", "left"))
+    kept_contents = judged.where("needed").select("checksum").distinct()
+    strays = lookup(judged.where(F.isnull("needed")), kept_contents, ["checksum"], "left_semi")
+    reason = F.when(F.isnull("needed"), "STRAY_COPY").otherwise("SUPERSEDED").alias("reason")
+    return judged.where(~F.col("needed")).unionByName(strays).select("object_path", reason, "size_bytes")
+
+
 def latency_percentiles(granules: DataFrame) -> DataFrame:
     """Per ingestion day: estimated percentiles of the hours from ingestion to download, from mergeable summaries."""
     ingested, downloaded = F.col("ingestion_date"), F.col("downloaded_at")

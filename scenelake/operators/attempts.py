@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.times import floor_time, moment, same_day_at, seconds_between, span
+from scenelake.operators.joins import Batch
 from scenelake.operators.lifecycle import END_STATES
+from scenelake.schemas import RETRYABLE
 from scenelake.settings import CUTOFF, IN_FLIGHT_LIMIT
 
 PAIR = ("job_id", "uuid")
@@ -127,6 +129,30 @@ def retry_rates(attempts: DataFrame) -> DataFrame:
     )
 
 
+def failing_granules(attempts: DataFrame, granules: DataFrame, products: DataFrame, min_failures: int) -> DataFrame:
+    """Granules that are due for another try although at least ``min_failures`` attempts have failed in a row.
+
+    The run of failures is the one since the start of the granule's last successful attempt, if it had any.
+    """
+    started, outcome = F.col("started_at"), F.col("outcome")
+    last_success = F.max(F.when(outcome == "SUCCESS", started)).over(Window.partitionBy("uuid"))
+    runs = (
+        attempts.withColumn("last_success", last_success)
+        .where((outcome == "ERROR") & F.coalesce(started > F.col("last_success"), F.lit(True)))
+        .groupBy("uuid")
+        .agg(
+            F.count("*").alias("failures"),
+            F.min(started).alias("failing_since"),
+            F.max(started).alias("last_tried_at"),
+            F.mode("error_code", deterministic=True).alias("usual_error_code"),
+        )
+    )
+    chronic = Batch.of(runs.where(F.col("failures") >= min_failures))
+    due = chronic.narrow(granules.where(F.col("download_status").isin(*RETRYABLE)), ["uuid"])
+    listed = chronic.narrow(products.select("uuid", F.lit(False).alias("withdrawn")), ["uuid"])
+    return chronic.rows.join(due, "uuid", "left_semi").join(listed, "uuid", "left").fillna({"withdrawn": True})
+
+
 def in_flight_peaks(attempts: DataFrame, limit: int = IN_FLIGHT_LIMIT) -> DataFrame:
     """Per job: the most attempts in flight at one instant, the first such instant, and whether it is over the limit.
 

@@ -12,7 +12,8 @@ from scenelake.functions.files import base_name, checksum_of, same_checksum, sto
 from scenelake.functions.predicates import any_of, first_label
 from scenelake.functions.rules import breaches
 from scenelake.functions.times import day_of
-from scenelake.operators.joins import lookup
+from scenelake.operators.joins import Batch
+from scenelake.operators.skew import lookup
 from scenelake.schemas import GRANULE, HELD, JOB, JOB_LOG, Table
 
 _PLACEHOLDER_KEY = "filename"
@@ -144,16 +145,15 @@ def key_collisions(granules: DataFrame, files: DataFrame, objects: DataFrame, bu
 def location_repairs(granules: DataFrame, files: DataFrame, objects: DataFrame) -> DataFrame:
     """Granules that recorded a placeholder key, with the real location if a matching object lies there."""
     old = F.col("old_location")
-    suspects = granules.select("uuid", "checksum", F.col("s3_location").alias("old_location"))
-    folder = F.left(old, F.length(old) - len(_PLACEHOLDER_KEY))
-    candidates = (
-        suspects.where(old.endswith(f"/{_PLACEHOLDER_KEY}"))
-        .join(files.select("uuid", "file_path"), "uuid", "left")
-        .withColumn("object_path", F.concat(folder, base_name(F.col("file_path"))))
-    )
+    located = granules.select("uuid", "checksum", F.col("s3_location").alias("old_location"))
+    suspects = Batch.of(located.where(old.endswith(f"/{_PLACEHOLDER_KEY}")))
+    real_location = F.concat(F.left(old, F.length(old) - len(_PLACEHOLDER_KEY)), base_name(F.col("file_path")))
+    named = suspects.rows.join(suspects.narrow(files.select("uuid", "file_path"), ["uuid"]), "uuid", "left")
+    candidates = Batch.of(named.select(*located.columns, real_location.alias("object_path")))
+
     listing = objects.select("object_path", F.col("checksum").alias("listed_checksum"), F.lit(True).alias("listed"))
     differs = same_checksum(F.col("checksum"), F.col("listed_checksum")).eqNullSafe(False)
     repaired = F.col("listed").isNotNull() & ~differs
     location = F.when(repaired, F.col("object_path")).otherwise(old)
-    found = lookup(candidates, listing, ["object_path"])
+    found = candidates.look_up(listing, ["object_path"])
     return found.select("uuid", old, location.alias("s3_location"), repaired.alias("repaired"))

@@ -7,23 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.files import hub_links
-from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, first_failing_item, passes
+from scenelake.functions.links import product_links
+from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, TileFilter, first_failing_item, passes
 from scenelake.functions.times import day_of, search_days
 from scenelake.functions.titles import standard_parts, tile_of
 from scenelake.operators.components import component_roots
-from scenelake.operators.joins import lookup
+from scenelake.operators.joins import Batch
+from scenelake.operators.skew import find_hot_keys, lookup
 from scenelake.operators.windows import with_group_values, with_rank
 from scenelake.schemas import HELD, RETRYABLE
-from scenelake.scratch import pin
-from scenelake.settings import PAGE_SIZE
+from scenelake.settings import LEVEL, PAGE_SIZE, PLATFORM
 
 
 def wanted_products(
     products: DataFrame,
-    platform: str = "S2",
-    level: str = "Level-1C",
-    tile_filter: str | Sequence[str] = DEFAULT_TILE_FILTER,
+    platform: str = PLATFORM,
+    level: str = LEVEL,
+    tile_filter: TileFilter = DEFAULT_TILE_FILTER,
 ) -> DataFrame:
     """The products of one platform and processing level that pass the tile filter."""
     kind = (F.col("platform_name") == platform) & (F.col("processing_level") == level)
@@ -42,8 +42,9 @@ def daily_search(products: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def tile_verdicts(products: DataFrame, items: Sequence[str] = DEFAULT_TILE_FILTER) -> DataFrame:
     """Whether each product passes the tile filter and, if not, the first item that drops it."""
-    judged = products.select("uuid", first_failing_item(F.col("title"), items).alias("dropped_by"))
-    return judged.select("uuid", F.col("dropped_by").isNull().alias("kept"), "dropped_by")
+    title = F.col("title")
+    dropped_by = F.when(~F.col("kept"), first_failing_item(title, items)).alias("dropped_by")
+    return products.withColumn("kept", passes(title, items)).select("uuid", "kept", dropped_by)
 
 
 def split_titles(products: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def split_titles(products: DataFrame) -> DataFrame:
 def manifest(products: DataFrame, granules: DataFrame, base_address: str) -> DataFrame:
     """The products that no job has recorded, with the links to fetch and check them."""
     unseen = products.join(granules, "uuid", "left_anti").select("uuid", "size_bytes")
-    return unseen.withColumns(hub_links(F.col("uuid"), base_address))
+    return unseen.withColumns(product_links(F.col("uuid"), base_address))
 
 
 def coverage_by_day(products: DataFrame, granules: DataFrame) -> DataFrame:
@@ -87,15 +88,26 @@ def coverage_by_day(products: DataFrame, granules: DataFrame) -> DataFrame:
 def duplicate_groups(products: DataFrame) -> DataFrame:
     """Products joined by chains of equal titles or equal checksums, with each group's least uuid and size.
 
-    No pairs of products are formed. Titles are the nodes, which settles equal titles at once, and each checksum
-    that occurs under several titles links those to the least of them.
+    No pairs of products are formed. The least uuid that has a shared title or checksum is its anchor, so a product
+    has two anchors at most. Only products whose two anchors differ link anything further, and the search for chains
+    runs on those links alone, however many copies of one title or file there are.
     """
     checksum = F.col("checksum")
-    summed = products.where(checksum.rlike(r"^[0-9a-fA-F]{32}\z")).select(F.unhex(checksum).alias("digest"), "title")
-    linked = with_group_values(summed, ["digest"], {"least_title": F.min("title")})
-    roots = component_roots(linked.select("title", "least_title")).withColumnRenamed("node", "title")
-
-    rooted = lookup(products.select("uuid", "title"), roots, ["title"])
-    members = pin(rooted.select("uuid", F.coalesce("root", "title").alias("root")))
-    grouped = with_group_values(members, ["root"], {"group_uuid": F.min("uuid"), "group_size": F.count("*")})
-    return grouped.where(F.col("group_size") > 1).drop("root")
+    digest = F.when(checksum.rlike(r"^[0-9a-fA-F]{32}\z"), F.unhex(checksum))
+    traits = products.select(
+        "uuid",
+        F.stack(F.lit(2), F.lit(False), F.col("title").cast("binary"), F.lit(True), digest).alias("is_digest", "trait"),
+    ).where(F.col("trait").isNotNull())
+    # Titles start alike, and sorting by their hash first spares comparing them.
+    traits = traits.withColumn("trait_hash", F.xxhash64("trait"))
+    sharing = {"anchor": F.min("uuid"), "sharers": F.count("*")}
+    shared = with_group_values(traits, ["trait_hash", "is_digest", "trait"], sharing).where(F.col("sharers") > 1)
+    members = Batch.of(shared.groupBy("uuid").agg(F.min("anchor").alias("node"), F.max("anchor").alias("other")))
+
+    roots = component_roots(members.rows.select("node", "other"))
+    anchors = members.rows.groupBy("node").count().join(roots, "node", "left")
+    anchors = anchors.select("node", "count", F.coalesce("root", "node").alias("group_uuid"))
+    hot_groups = find_hot_keys(roots, ["root"], max_rows=members.max_rows)
+    groups = with_group_values(anchors, ["group_uuid"], {"group_size": F.sum("count")}, hot_groups)
+    hot_anchors = find_hot_keys(members.rows, ["node"], max_rows=members.max_rows)
+    return lookup(members.rows, groups, ["node"], "inner", hot_anchors).select("uuid", "group_uuid", "group_size")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import all_labels, first_label
 from scenelake.functions.rules import breaches, is_broken, named_breaches
-from scenelake.operators.joins import HotKeys, broadcast_if_small, find_hot_keys, lookup
+from scenelake.operators.joins import Batch
+from scenelake.operators.skew import HotKeys, find_hot_keys, lookup
 from scenelake.operators.windows import with_earlier_max
 from scenelake.schemas import GRANULE, Field, Table
 
@@ -118,12 +119,12 @@ def merge(
     return kept.select(*table.key, *(value(field) for field in table.value_fields), *counts)
 
 
-def set_columns(stored: DataFrame, values: DataFrame, table: Table) -> DataFrame:
+def set_columns(stored: DataFrame, values: Batch, table: Table) -> DataFrame:
     """The table with the columns of ``values`` (one row per key) set on the rows of those keys, nulls included."""
-    names = [name for name in values.columns if name not in table.key]
-    new = values.select(*table.key, *(F.col(name).alias(f"new_{name}") for name in names), F.lit(True).alias("is_set"))
-    updates = {name: F.when(F.col("is_set"), F.col(f"new_{name}")).otherwise(F.col(name)) for name in names}
-    return stored.join(broadcast_if_small(new), table.key, "left").withColumns(updates).select(table.columns)
+    names = [name for name in values.rows.columns if name not in table.key]
+    new = values.join_side().select(*table.key, F.struct(*names).alias("new"))
+    updates = {name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name]) for name in names}
+    return stored.join(new, table.key, "left").withColumns(updates).select(table.columns)
 
 
 def broken_granule_rules(requests: DataFrame, granules: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.operators.joins import HotKeys, find_hot_keys, hot_key_rows
+from scenelake.operators.joins import Batch
+from scenelake.operators.skew import HotKeys, find_hot_keys
 from scenelake.operators.windows import with_group_values
-from scenelake.scratch import pin
+from scenelake.scratch import pin_and_measure
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,29 +20,31 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     Roots themselves and nodes without links to others get no row.
     """
-    links = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("other"))
     node, other = F.col("node"), F.col("other")
-    while True:
-        links = pin(links.where(node != other).distinct())
+    downward = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("other"))
+    first = Batch.of(downward.where(node != other).distinct())
+    links, unsettled = first.rows, first.max_rows > 1
+    # A pass that moves no link has found stars: each node is linked to its root alone.
+    while unsettled:
         both_ways = links.select(F.stack(F.lit(2), node, other, other, node).alias("node", "other"))
-        degrees = both_ways.groupBy(node).agg(F.count("*").alias("degree"), F.bool_or(other < node).alias("is_leaf"))
-        # The links form stars once every node that has a lesser neighbour has no other link.
-        unsettled, most = degrees.agg(F.bool_or(F.col("is_leaf") & (F.col("degree") > 1)), F.max("degree")).first()
-        if not unsettled:
-            return links.withColumnRenamed("other", "root")
-        hot = find_hot_keys(both_ways, ["node"]) if most > hot_key_rows(links.sparkSession) else HotKeys()
-        links = _small_star(_large_star(both_ways, hot), hot)
+        hot = find_hot_keys(both_ways, ["node"], max_rows=first.max_rows)
+        relinked = _small_star(_large_star(both_ways, hot), hot).groupBy(node, other)
+        links, unsettled = pin_and_measure(relinked.agg(F.bool_or("moved").alias("moved")), F.max("moved"))
+    return links.select(node, other.alias("root"))
 
 
 def _large_star(both_ways: DataFrame, hot: HotKeys) -> DataFrame:
     """Link every node's greater neighbours to the least of it and its neighbours. No node gains lesser neighbours."""
-    found = with_group_values(both_ways, ["node"], {"least": F.min("other")}, hot)
-    greater = found.where(F.col("other") > F.col("node"))
-    return greater.select(F.col("other").alias("node"), F.least("least", "node").alias("other"))
+    node, other, least = F.col("node"), F.col("other"), F.col("least")
+    found = with_group_values(both_ways, ["node"], {"least": F.min(other)}, hot).where(other > node)
+    return found.select(other.alias("node"), F.least(least, node).alias("other"), (least < node).alias("moved"))
 
 
 def _small_star(links: DataFrame, hot: HotKeys) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
-    found = with_group_values(links, ["node"], {"least": F.min("other")}, hot)
-    mover = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return found.select(mover.alias("node"), F.col("least").alias("other"))
+    node, other, least = F.col("node"), F.col("other"), F.col("least")
+    return with_group_values(links, ["node"], {"least": F.min(other)}, hot).select(
+        F.when(other == least, node).otherwise(other).alias("node"),
+        least.alias("other"),
+        (F.col("moved") | (other != least)).alias("moved"),
+    )

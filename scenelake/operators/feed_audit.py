@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import first_label
 from scenelake.functions.titles import tile_of
+from scenelake.operators.joins import Batch
+from scenelake.operators.skew import find_hot_keys
+from scenelake.operators.windows import with_earlier_max
 from scenelake.scratch import pin
+from scenelake.session import task_count
 from scenelake.settings import PAGE_SIZE, SWEEP_DAYS
 from scenelake.sources.feed import is_entry
 
@@ -36,29 +42,44 @@ def completeness(parsed: DataFrame) -> DataFrame:
 
 
 def page_plan(parsed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The requests that each read needs to reach its total, and whether a usable page has answered each.
-
-    Offsets are generated in blocks that are dealt out first, so a read with a huge total is shared among tasks.
-    """
+    """The requests that each read needs to reach its total, and whether a usable page has answered each."""
     usable = parsed.where(F.col("verdict") == "USABLE")
     answers = pin(usable.groupBy(*READ, "start_offset").agg(F.max("total_results").alias("total")))
-    total, block, block_items = F.col("total"), F.col("block"), page_size * _REQUESTS_PER_BLOCK
-    offsets = F.sequence(block, F.least(block + block_items, total) - 1, F.lit(page_size))
-    requests = (
-        answers.groupBy(*READ)
-        .agg(F.max(total).alias("total"))
-        .where(total > 0)
-        .withColumn("block", F.explode(F.sequence(F.lit(0), total - 1, F.lit(block_items))))
-        .repartition(*READ, "block")
-        .withColumn("start_offset", F.explode(offsets.cast("array<int>")))
-    )
+    requests = _requests(answers.groupBy(*READ).agg(F.lit(0).alias("start"), F.max("total").alias("stop")), page_size)
     answered = answers.select(*READ, "start_offset", F.lit(True).alias("answered"))
     return requests.join(answered, [*READ, "start_offset"], "left").select(
-        *READ,
-        "start_offset",
-        F.least(F.lit(page_size), total - F.col("start_offset")).cast("int").alias("expected_items"),
-        F.col("answered").isNotNull().alias("answered"),
+        *READ, "start_offset", F.col("item_count").alias("expected_items"), F.isnotnull("answered").alias("answered")
+    )
+
+
+def missing_pages(parsed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The requests that would bring each read the items that none of its usable pages covers.
+
+    Unlike ``page_plan``, this follows the pages as they came, short and overlapping ones too. A read of which every
+    answer was refused or torn has to begin again; its total is unknown, and so is its number of ``missing_items``.
+    """
+    start, reached, usable = F.col("start"), F.col("reached"), F.col("verdict") == "USABLE"
+    offsets = Batch.of(
+        parsed.groupBy(*READ, F.col("start_offset").cast("bigint").alias("start")).agg(
+            F.max(F.array_size("items")).alias("item_count"),
+            F.max("total_results").alias("total"),
+            F.bool_or(usable | (F.col("verdict") == "NO_RESULTS")).alias("answered"),
+        )
+    )
+    covered = offsets.rows.where("item_count > 0").select(*READ, start, (start + F.col("item_count")).alias("stop"))
+    # Everything from a read's total on counts as covered, so its last gap ends like any other.
+    ends = offsets.rows.groupBy(*READ).agg(
+        F.coalesce(F.max("total"), F.when(F.bool_or("answered"), 0).otherwise(1)).alias("start"),
+        F.lit(sys.maxsize).alias("stop"),
+        F.isnull(F.max("total")).alias("lacks_total"),
+    )
+    stretches = covered.unionByName(ends, allowMissingColumns=True)
+    hot = find_hot_keys(covered, READ, max_rows=offsets.max_rows)
+    gaps = with_earlier_max(stretches, READ, ["start", "stop"], {"reached": F.col("stop")}, hot).select(
+        *READ, "lacks_total", F.greatest(reached, F.lit(0)).alias("start"), start.alias("stop")
     )
+    missing_items = F.when(~F.col("lacks_total").eqNullSafe(True), F.col("item_count")).alias("missing_items")
+    return _requests(gaps, page_size).select(*READ, "start_offset", missing_items)
 
 
 def distinct_granules(entries: DataFrame) -> DataFrame:
@@ -139,5 +160,21 @@ def distinct_estimates(entries: DataFrame, sweep_days: int = SWEEP_DAYS) -> Data
     return estimates.where(F.col("listings").isNotNull())
 
 
+def _requests(stretches: DataFrame, page_size: int) -> DataFrame:
+    """Cut each read's stretches from ``start`` up to ``stop`` into pages, with ``start_offset`` and ``item_count``.
+
+    Offsets are generated in blocks that are dealt out first, so a huge stretch is shared among tasks.
+    """
+    start, stop, block, block_items = F.col("start"), F.col("stop"), F.col("block"), page_size * _REQUESTS_PER_BLOCK
+    offsets = F.sequence(block, F.least(block + block_items, stop) - 1, F.lit(page_size))
+    return (
+        stretches.where(start < stop)
+        .withColumn("block", F.explode(F.sequence(start, stop - 1, F.lit(block_items))))
+        .repartition(task_count(stretches), *READ, "block")
+        .withColumn("start_offset", F.explode(offsets.cast("array<int>")))
+        .withColumn("item_count", F.least(F.lit(page_size), stop - F.col("start_offset")).cast("int"))
+    )
+
+
 def _length(items: Column) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0)).cast("bigint")

@@ -1,92 +1,103 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins of a batch with a far larger table, such as one day's offers with all granules.
+
+The batch is pinned and measured first. Its size then decides what the large table has to go through: a broadcast
+join, a broadcast filter ahead of the shuffle, or the plain shuffle. Nothing unmeasured is ever broadcast.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from scenelake.operators.membership import KeySummary, blocks_for
+from scenelake.operators.skew import find_hot_keys, lookup
 from scenelake.scratch import pin_and_measure
 
-# Session settings: the rows of one key that a task may be handed, and the bytes that may be broadcast.
-HOT_KEY_ROWS = "spark.scenelake.hotKeyRows"
+# Session setting: the most bytes that may be broadcast.
 BROADCAST_BYTES = "spark.scenelake.broadcastBytes"
 
-_SAMPLED_PER_HOT_KEY = 200
-# A key that is not among this many hottest holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
-_MAX_SALTS = 4096
+# What a broadcast table spends on a row besides its values, on a key's hash, and on a block of a Bloom filter.
+_ROW_BYTES = 16
+_HASH_BYTES = _ROW_BYTES + 8
+_BLOCK_BYTES = _ROW_BYTES + 40
+# With this many times its due share of keys, a Bloom filter still rules out two thirds of all others.
+_MAX_OVERFILL = 4
 
 
 @dataclass(frozen=True)
-class HotKeys:
-    """Hashes of the keys that are too frequent for one task, and how many ways to split them. False if none is."""
-
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
-
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
-
-    def include(self, keys: Sequence[str]) -> Column:
-        """Whether a row's key is one of the hot ones."""
-        return F.xxhash64(*keys).isin(*self.hashes)
-
-
-def hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
-
-
-def find_hot_keys(
-    rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
-) -> HotKeys:
-    """Find hot keys from a sample. The answer only steers how work is divided; it never changes a result.
-
-    If the keys come from a costly row-by-row step, pass that step as ``derive``: it then runs on the sample alone.
-    """
-    limit = hot_key_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
-    counts = derive(rows.sample(fraction, seed=1)).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hot = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    if not hot:
-        return HotKeys()
-    tasks_needed = math.ceil(hot[0]["count"] / (limit * fraction))
-    return HotKeys(tuple(row["key_hash"] for row in hot), min(16 * tasks_needed, _MAX_SALTS))
-
-
-def lookup(
-    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "left", hot: HotKeys | None = None
-) -> DataFrame:
-    """Join ``many`` with ``one``, which has at most one row per key (``inner``, ``left``, ``semi`` or ``anti``).
-
-    Rows of a hot key are salted by a hash of their content, which a retried task reproduces, and only those keys'
-    partners are copied to every salt. Without hot keys this is a plain join.
-    """
-    hot = find_hot_keys(many, keys) if hot is None else hot
-    if not hot:
-        return many.join(one, list(keys), how)
-    is_hot = hot.include(keys)
-    salt = F.pmod(F.hash(*many.columns), F.lit(hot.salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
-    salted = many.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    return salted.join(one.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how).drop("_salt")
-
-
-def pin_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Pin rows of flat columns, and tell from their measured size whether they may be broadcast."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(64 << 20)))
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    pinned, size = pin_and_measure(rows, F.sum(sum(texts, F.lit(8 + 8 * len(rows.columns)).cast("bigint"))))
-    return pinned, (size or 0) <= limit
+class Batch:
+    """Pinned ``rows``, with upper bounds on their number and on the bytes of each column."""
+
+    rows: DataFrame
+    max_rows: int
+    max_bytes: Mapping[str, float]
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Batch:
+        """Compute the rows once and measure them in the same pass. Arrays and maps count as too large to broadcast."""
+        sizes = {field.name: _size_of(f"`{field.name}`", field.dataType) for field in rows.schema}
+        measured = {name: size for name, size in sizes.items() if size}
+        totals = ", ".join(["count(*)", *(f"coalesce(sum({size}), 0)" for size in measured.values())])
+        pinned, (count, *size_bytes) = pin_and_measure(rows, F.expr(f"array({totals})"))
+        return cls(pinned, count, dict.fromkeys(sizes, math.inf) | dict(zip(measured, size_bytes)))
+
+    def select(self, *columns: str) -> Batch:
+        """Some of the columns, which weigh less than all."""
+        return Batch(self.rows.select(*columns), self.max_rows, {name: self.max_bytes[name] for name in columns})
+
+    def where(self, condition: Column) -> Batch:
+        """Some of the rows, for which the bounds still hold."""
+        return replace(self, rows=self.rows.where(condition))
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows may be broadcast."""
+        return self.max_rows * _ROW_BYTES + sum(self.max_bytes.values()) <= self._limit
+
+    def join_side(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small and else left to be shuffled."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+    def narrow(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``table`` with all rows whose key is in the batch, null included, and few others. It is not shuffled.
+
+        The filter is the set of the keys' hashes while that may be broadcast, and then a Bloom filter of the greatest
+        size that may. If even that would let most rows through, the table is returned as it is.
+        """
+        types = dict(table.dtypes)
+        wanted = self.rows.select(*(F.col(key).cast(types[key]) for key in keys))
+        if self.max_rows * _HASH_BYTES <= self._limit:
+            hashes = wanted.select(F.xxhash64(*keys).alias("_key_hash"))
+            return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+        needed, allowed = blocks_for(self.max_rows), self._limit // _BLOCK_BYTES
+        if needed > allowed * _MAX_OVERFILL:
+            return table
+        summary = KeySummary.of(wanted, keys, min(needed, allowed))
+        summary = replace(summary, blocks=F.broadcast(summary.blocks))
+        return summary.probe(table, keys, "_maybe").where("_maybe").drop("_maybe")
+
+    def look_up(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each row with its one partner in ``table``, or nulls. Any number of rows may share a key."""
+        hot = find_hot_keys(self.rows, keys, max_rows=self.max_rows)
+        return lookup(self.rows, self.narrow(table, keys), keys, hot=hot)
+
+    def join_to(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The inner join of ``table`` with the batch, for which as little of the table is shuffled as can be."""
+        return (table if self.is_small else self.narrow(table, keys)).join(self.join_side(), list(keys))
+
+    @property
+    def _limit(self) -> int:
+        return int(self.rows.sparkSession.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """The rows, pinned: marked for broadcast if they are small enough, and else left to be shuffled."""
-    pinned, is_small = pin_and_weigh(rows)
-    return F.broadcast(pinned) if is_small else pinned
+    return Batch.of(rows).join_side()
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -95,13 +106,15 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(others, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in keys.columns], "left_anti")
 
 
-def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """At least the rows whose key is among ``keys``: only those if that takes no shuffle, and else all."""
-    keys, is_small = pin_and_weigh(keys)
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if is_small else rows
-
-
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is among ``keys``, and the others. For few keys, the rows are not shuffled."""
-    wanted = broadcast_if_small(keys.distinct())
-    return rows.join(wanted, keys.columns, "left_semi"), rows.join(wanted, keys.columns, "left_anti")
+def _size_of(value: str, kind: DataType) -> str | None:
+    """SQL for the bytes that a value takes in a row; None if it holds an array or a map."""
+    match kind:
+        case ArrayType() | MapType():
+            return None
+        case StringType() | BinaryType():
+            return f"16L + coalesce(octet_length({value}), 0)"
+        case StructType():
+            parts = [_size_of(f"{value}.`{field.name}`", field.dataType) for field in kind]
+            return " + ".join(["16L", *parts]) if all(parts) else None
+        case _:
+            return "8L"

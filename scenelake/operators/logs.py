@@ -8,15 +8,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions import log_lines
+from scenelake.functions.predicates import first_label
+from scenelake.functions.text import once
 from scenelake.functions.times import day_of, floor_time, seconds_between, span
-from scenelake.operators.joins import find_hot_keys
+from scenelake.operators.skew import find_hot_keys
 from scenelake.operators.windows import with_group_values, with_rank
 from scenelake.schemas import HELD
 
 BURST_GAP = timedelta(minutes=5)
 
+# The log line that goes with each kind of notification.
+_LOGGED_AS = {
+    "DOWNLOADING": log_lines.FETCH_STARTED,
+    "SUCCESS": log_lines.FETCH_FINISHED,
+    "ERROR": log_lines.FETCH_FAILED,
+}
+
 
 def error_lines(log: DataFrame) -> DataFrame:
+    """The lines of level ERROR."""
     return log.where(F.col("log_level") == "ERROR")
 
 
@@ -78,7 +88,7 @@ def failures_by_code(log: DataFrame, granules: DataFrame) -> DataFrame:
     failures = log.where(log_lines.says(summary, log_lines.FETCH_FAILED)).groupBy(
         day_of(F.col("logged_at")).alias("log_day"),
         F.coalesce(log_lines.error_code(F.col("details")), F.lit("unknown")).alias("error_code"),
-        log_lines.failed_uuid(summary).alias("uuid"),
+        log_lines.fetched_uuid(summary).alias("uuid"),
     )
     held = granules.where(F.col("download_status").isin(*HELD)).select("uuid", F.lit(True).alias("held"))
     return (
@@ -89,6 +99,26 @@ def failures_by_code(log: DataFrame, granules: DataFrame) -> DataFrame:
     )
 
 
+def unnotified_steps(log: DataFrame, events: DataFrame) -> DataFrame:
+    """The starts and ends of downloads that a job has logged but never notified, each with its first log time."""
+    summary, step = F.col("summary"), ["uuid", "job_id", "status"]
+    status = first_label({status: log_lines.says(summary, wording) for status, wording in _LOGGED_AS.items()})
+    logged = (
+        log.where(F.col("job_id").isNotNull())
+        .select(log_lines.fetched_uuid(summary).alias("uuid"), "job_id", once(status).alias("status"), "logged_at")
+        .where(F.col("status").isNotNull())
+    )
+    notified = events.where(F.col("status").isin(*_LOGGED_AS)).select(step)
+    # One aggregation over both sources stands in for a join, so a granule's many repeats shrink before the shuffle.
+    return (
+        logged.unionByName(notified, allowMissingColumns=True)
+        .groupBy(step)
+        .agg(F.min("logged_at").alias("logged_at"), F.bool_or(F.isnull("logged_at")).alias("notified"))
+        .where(~F.col("notified"))
+        .select("job_id", "uuid", "status", "logged_at")
+    )
+
+
 def frequent_errors(log: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Forms of error message that make up at least about ``min_share`` of all, with estimated counts.
 

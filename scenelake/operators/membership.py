@@ -7,59 +7,55 @@ machine. At 16 keys per block it takes 2.5 bytes per key and wrongly answers "ma
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import all_of
-from scenelake.schemas import Table
-from scenelake.sources.ledger import Ledger, Note, Replace
+
+WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 _KEYS_PER_BLOCK = 16
-_WORDS = ("word_0", "word_1", "word_2", "word_3")
 
 
 @dataclass(frozen=True)
 class KeySummary:
+    """``blocks`` has a row of ``block`` and ``WORDS`` for each of the ``block_count`` blocks that holds a key."""
+
     blocks: DataFrame
     block_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> KeySummary:
-        """Summarise the values of the column ``key``."""
-        block_count = rows.count() // _KEYS_PER_BLOCK + 1
-        marks = rows.groupBy(_block(key, block_count).alias("block"))
-        return cls(marks.agg(*(F.bit_or(mask).alias(word) for word, mask in _masks(key).items())), block_count)
-
-    @classmethod
-    def load(cls, ledger: Ledger, name: str) -> KeySummary:
-        return cls(ledger.read(_table(name)), ledger.notes[f"{name}.block_count"])
-
-    def save(self, ledger: Ledger, name: str) -> None:
-        ledger.commit(Replace(_table(name), self.blocks), Note(f"{name}.block_count", self.block_count))
+    def of(cls, rows: DataFrame, keys: Sequence[str], block_count: int | None = None) -> KeySummary:
+        """Summarise the rows' keys, by default in as many blocks as their number calls for."""
+        block_count = block_count or blocks_for(rows.count())
+        marks = rows.groupBy(_block(keys, block_count).alias("block"))
+        return cls(marks.agg(*(F.bit_or(mask).alias(word) for word, mask in _masks(keys).items())), block_count)
 
-    def probe(self, rows: DataFrame, key: str, answer: str) -> DataFrame:
+    def probe(self, rows: DataFrame, keys: Sequence[str], answer: str) -> DataFrame:
         """Add the column ``answer``: false if the row's key is surely not in the set, else true."""
-        blocks = rows.withColumn("block", _block(key, self.block_count)).join(self.blocks, "block", "left")
-        all_set = all_of(F.col(word).bitwiseAND(mask).eqNullSafe(mask) for word, mask in _masks(key).items())
+        blocks = rows.join(self.blocks, _block(keys, self.block_count) == F.col("block"), "left")
+        all_set = all_of(F.col(word).bitwiseAND(mask).eqNullSafe(mask) for word, mask in _masks(keys).items())
         return blocks.select(*rows.columns, all_set.alias(answer))
 
 
-def _table(name: str) -> Table:
-    return Table.of(name, block="bigint", **dict.fromkeys(_WORDS, "bigint"))
+def blocks_for(key_count: int) -> int:
+    """The number of blocks that so many keys call for."""
+    return key_count // _KEYS_PER_BLOCK + 1
 
 
-def _block(key: str, block_count: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(block_count))
+def _block(keys: Sequence[str], block_count: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(block_count))
 
 
-def _masks(key: str) -> dict[str, Column]:
+def _masks(keys: Sequence[str]) -> dict[str, Column]:
     """Two bits for each word of the block, chosen by six bits each of a second hash."""
-    choice = F.xxhash64(F.lit("bits"), key)
+    choice = F.xxhash64(F.lit("bits"), *keys)
 
     def bit(index: int) -> Column:
         place = F.shiftrightunsigned(choice, 6 * index).bitwiseAND(63).cast("int")
         return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
-    return {word: bit(2 * index).bitwiseOR(bit(2 * index + 1)) for index, word in enumerate(_WORDS)}
+    return {word: bit(2 * index).bitwiseOR(bit(2 * index + 1)) for index, word in enumerate(WORDS)}

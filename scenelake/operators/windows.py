@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import all_of
-from scenelake.operators.joins import HotKeys, broadcast_if_small, find_hot_keys
+from scenelake.operators.joins import broadcast_if_small
+from scenelake.operators.skew import HotKeys, find_hot_keys
 from scenelake.scratch import pin
 
 Order = Sequence[str | Column]
@@ -34,7 +35,10 @@ def with_sequence(rows: DataFrame, name: str, first: int = 1) -> tuple[DataFrame
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], order: Order, name: str, size: str | None = None) -> DataFrame:
-    """Number each group's rows from 1 in ``order``, which must leave no ties. ``size`` names a column of group sizes."""
+    """Number each group's rows from 1 in ``order``, which must leave no ties.
+
+    ``size`` names a further column, for the number of rows in the group.
+    """
     placed = _placed(rows.orderBy(*group, *order))
     whole = Window.partitionBy(*group)
     pieces = placed.groupBy(*group, _SLICE).agg(F.min(_PLACE).alias("_first"), F.count("*").alias("_rows"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scenelake.jobs import maintenance
 from scenelake.operators import audits
+from scenelake.operators.archive import reclaimable
 from scenelake.operators.lifecycle import state_drift
 from scenelake.plans.workspace import Workspace
 from scenelake.schemas import (
@@ -52,6 +53,11 @@ def store_key_collisions(spark: SparkSession, data_dir: str, *, bucket: str = DE
     return audits.key_collisions(*_read(spark, data_dir, GRANULE, PRODUCT_FILE, BUCKET_OBJECT), bucket)
 
 
+def reclaimable_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the objects that could be removed without losing a scene: superseded ones and unclaimed copies."""
+    return reclaimable(*_read(spark, data_dir, GRANULE, BUCKET_OBJECT))
+
+
 def validate_stored_granules(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Mark downloaded granules as validated, or as INVALID so that the next sweep fetches them again."""
     ledger = Workspace(spark, data_dir, work_dir).ledger(GRANULE)

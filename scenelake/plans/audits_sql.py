@@ -1,5 +1,6 @@
 """The results of the audit plans, stated in DuckDB SQL."""
 
+from scenelake.plans.granules_sql import SUPERSEDED_GRANULES
 from scenelake.plans.shared_sql import FILES_CTE, STATE_EVENTS_CTE, STATUSES
 
 _RULES = {
@@ -73,6 +74,17 @@ FROM granule g JOIN files USING (uuid) LEFT JOIN bucket_object o ON o.object_pat
 WHERE download_status IN ('SUCCESS', 'ARCHIVED') AND g.checksum IS NOT NULL
 GROUP BY base_name HAVING contents > 1"""
 
+RECLAIMABLE_OBJECTS = f"""
+WITH replaced AS (
+    SELECT uuid FROM ({SUPERSEDED_GRANULES})
+    WHERE current_uuid IN (SELECT uuid FROM granule JOIN bucket_object ON object_path = s3_location)),
+claimed AS (SELECT * FROM bucket_object WHERE object_path IN (SELECT s3_location FROM granule)),
+needed AS (SELECT * FROM claimed WHERE object_path IN (SELECT s3_location FROM granule ANTI JOIN replaced USING (uuid)))
+SELECT object_path, 'SUPERSEDED' AS reason, size_bytes FROM claimed ANTI JOIN needed USING (object_path)
+UNION ALL
+SELECT object_path, 'STRAY_COPY', size_bytes FROM bucket_object ANTI JOIN claimed USING (object_path)
+WHERE lower(checksum) IN (SELECT lower(checksum) FROM needed)"""
+
 VALIDATE_STORED_GRANULES = """
 WITH checked AS (
     SELECT uuid, lower(g.checksum) = lower(p.checksum) AS agrees FROM granule g JOIN catalogue_product p USING (uuid)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, passes
+from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, TileFilter, passes
 from scenelake.operators import access, catalogue
-from scenelake.plans.defaults import FIRST_INGESTION_DAY, YESTERDAY
+from scenelake.plans.defaults import FIRST_INGESTION_DAY, HUB, YESTERDAY
 from scenelake.schemas import CATALOGUE_PRODUCT, GRANULE
 from scenelake.settings import PAGE_SIZE
 from scenelake.sources.tables import read_table
@@ -28,7 +28,7 @@ def catalogue_search(
     spark: SparkSession,
     data_dir: str,
     *,
-    tile_filter: str | Sequence[str] = DEFAULT_TILE_FILTER,
+    tile_filter: TileFilter = DEFAULT_TILE_FILTER,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Answer the daily search for every day at once, in feed order with page numbers."""
@@ -58,7 +58,7 @@ def tile_filter_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tile_filter_custom(
-    spark: SparkSession, data_dir: str, *, filters: Mapping[str, str | Sequence[str]] = EXAMPLE_TILE_FILTERS
+    spark: SparkSession, data_dir: str, *, filters: Mapping[str, TileFilter] = EXAMPLE_TILE_FILTERS
 ) -> DataFrame:
     """Select products with named tile filters, all in one scan."""
     conditions = {name: passes(F.col("title"), tile_filter) for name, tile_filter in filters.items()}
@@ -70,9 +70,7 @@ def title_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.split_titles(_products(spark, data_dir))
 
 
-def download_manifest(
-    spark: SparkSession, data_dir: str, *, base_address: str = "https://hub.example/odata/v1"
-) -> DataFrame:
+def download_manifest(spark: SparkSession, data_dir: str, *, base_address: str = f"{HUB}/odata/v1") -> DataFrame:
     """List the wanted products that no job has recorded yet, with the links to fetch and check them."""
     wanted = catalogue.wanted_products(_products(spark, data_dir))
     return catalogue.manifest(wanted, read_table(spark, data_dir, GRANULE), base_address)

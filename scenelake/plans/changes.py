@@ -28,19 +28,19 @@ def apply_granule_changes(spark: SparkSession, data_dir: str, *, work_dir: str |
 def granule_insert_defaults(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Insert new granules in bulk with the schema's defaults, refusing taken keys and invalid rows."""
     ledger = Workspace(spark, data_dir, work_dir).ledger(GRANULE)
-    return maintenance.insert_granules(ledger, _requests(spark, data_dir, "post"))
+    return maintenance.insert_rows(ledger, _requests(spark, data_dir, "post"))
 
 
 def granule_update_by_key(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Update granules in bulk, touching only the named columns; a value can be set to null."""
     ledger = Workspace(spark, data_dir, work_dir).ledger(GRANULE)
-    return maintenance.update_granules(ledger, _requests(spark, data_dir, "put"))
+    return maintenance.update_rows(ledger, _requests(spark, data_dir, "put"))
 
 
 def granule_delete_by_key(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Delete granules in bulk, and return the table that is left."""
     ledger = Workspace(spark, data_dir, work_dir).ledger(GRANULE)
-    return maintenance.delete_granules(ledger, _requests(spark, data_dir, "delete"))
+    return maintenance.delete_rows(ledger, _requests(spark, data_dir, "delete"))
 
 
 def csv_upload_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
-"""The dates that plans use unless they are given others. They describe one worked example, the spring of 2021."""
+"""What plans use unless they are given other settings. The dates describe one worked example, the spring of 2021."""
 
 from datetime import date, datetime
 
+HUB = "https://hub.example"
+
 TODAY = date(2021, 4, 12)
 YESTERDAY = date(2021, 4, 11)
 RUN_START = datetime(2021, 4, 12)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from scenelake.functions.times import moment
 from scenelake.models import downloads as models
 from scenelake.models.features import attempt_features
+from scenelake.models.forecast import forecast_run, outstanding
 from scenelake.operators import attempts, lifecycle
-from scenelake.plans.defaults import FIRST_RUN_DAY, TRAINING_END, YESTERDAY
-from scenelake.schemas import CATALOGUE_PRODUCT, DOWNLOAD_EVENT
+from scenelake.plans.defaults import FIRST_RUN_DAY, TODAY, TRAINING_END, YESTERDAY
+from scenelake.schemas import CATALOGUE_PRODUCT, DOWNLOAD_EVENT, GRANULE
 from scenelake.scratch import new_folder, pin
-from scenelake.settings import IN_FLIGHT_LIMIT
+from scenelake.settings import IN_FLIGHT_LIMIT, RunSettings
 from scenelake.sources.tables import read_table
 
 
@@ -48,6 +49,12 @@ def retry_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return attempts.retry_rates(_attempts(spark, data_dir))
 
 
+def chronic_failures(spark: SparkSession, data_dir: str, *, min_failures: int = 3) -> DataFrame:
+    """Find granules that every sweep tries again in vain, with their usual error and whether the hub withdrew them."""
+    granules, products = (read_table(spark, data_dir, table) for table in (GRANULE, CATALOGUE_PRODUCT))
+    return attempts.failing_granules(_attempts(spark, data_dir), granules, products, min_failures)
+
+
 def in_flight_peak(spark: SparkSession, data_dir: str, *, limit: int = IN_FLIGHT_LIMIT) -> DataFrame:
     """Check each job against the limit on downloads in flight."""
     return attempts.in_flight_peaks(_attempts(spark, data_dir), limit)
@@ -76,6 +83,31 @@ def download_duration_model(
     return models.with_predicted_seconds(later, model).select(*attempts.PAIR, "actual_seconds", "predicted_seconds")
 
 
+def backlog_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = TODAY,
+    in_flight: int = IN_FLIGHT_LIMIT,
+    failure_model_dir: str | None = None,
+    duration_model_dir: str | None = None,
+) -> DataFrame:
+    """Predict for each day of tonight's run how much is due, how much will fail, and whether it ends by the cut-off.
+
+    A model is loaded from its folder if one is given, and else learnt from all attempts so far.
+    """
+    features = pin(_features(spark, data_dir))
+    learners = [
+        (failure_model_dir, lambda: models.fit_failure_model(models.ended_attempts(features))),
+        (duration_model_dir, lambda: models.fit_duration_model(models.timed_attempts(features))),
+    ]
+    failure_model, duration_model = (PipelineModel.load(folder) if folder else learn() for folder, learn in learners)
+    products, granules = (read_table(spark, data_dir, table) for table in (CATALOGUE_PRODUCT, GRANULE))
+    settings = RunSettings(today)
+    due = outstanding(products, granules, features, settings)
+    return forecast_run(due, failure_model, duration_model, settings, in_flight)
+
+
 def _train(
     examples: DataFrame, fit: Callable[[DataFrame], PipelineModel], training_end: datetime, model_dir: str | None
 ) -> tuple[DataFrame, PipelineModel]:

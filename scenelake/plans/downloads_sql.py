@@ -1,6 +1,6 @@
 """The results of the download plans, stated in DuckDB SQL."""
 
-from scenelake.plans.shared_sql import ATTEMPTS_CTE, STATE_EVENTS_CTE
+from scenelake.plans.shared_sql import ATTEMPTS_CTE, PASSES_TILE_FILTER, STATE_EVENTS_CTE
 
 GRANULE_LATEST_STATE = f"""
 WITH {STATE_EVENTS_CTE}
@@ -17,7 +17,8 @@ grid AS (SELECT report_day, unnest(['NOT_STARTED', 'DOWNLOADING', 'SUCCESS', 'ER
 standing AS (
     SELECT report_day, uuid, arg_min(status, age) AS status
     FROM days JOIN state_events ON event_time < report_day + INTERVAL 1 DAY GROUP BY ALL)
-SELECT report_day, status, count(uuid) AS granules FROM grid LEFT JOIN standing USING (report_day, status) GROUP BY ALL"""
+SELECT report_day, status, count(uuid) AS granules
+FROM grid LEFT JOIN standing USING (report_day, status) GROUP BY ALL"""
 
 JOB_PROGRESS = f"""
 WITH {ATTEMPTS_CTE},
@@ -44,6 +45,18 @@ SELECT attempt_number, count(*) AS attempts, count(*) FILTER (outcome = 'SUCCESS
        succeeded / nullif(succeeded + failed, 0) AS success_rate, avg(wait_hours) AS mean_wait_hours
 FROM numbered GROUP BY attempt_number"""
 
+CHRONIC_FAILURES = f"""
+WITH {ATTEMPTS_CTE},
+in_a_row AS (
+    SELECT *, count(error_code) OVER (PARTITION BY uuid, error_code) AS code_count FROM attempts a
+    WHERE outcome = 'ERROR' AND NOT EXISTS (
+        SELECT 1 FROM attempts s WHERE s.uuid = a.uuid AND s.outcome = 'SUCCESS' AND s.started_at >= a.started_at))
+SELECT uuid, count(*) AS failures, min(started_at) AS failing_since, max(started_at) AS last_tried_at,
+       first(error_code ORDER BY code_count DESC, error_code) AS usual_error_code,
+       uuid NOT IN (SELECT uuid FROM catalogue_product) AS withdrawn
+FROM in_a_row WHERE uuid IN (SELECT uuid FROM granule WHERE download_status IN ('ERROR', 'INVALID'))
+GROUP BY uuid HAVING failures >= 3"""
+
 IN_FLIGHT_PEAK = f"""
 WITH {ATTEMPTS_CTE},
 flights AS (SELECT * FROM attempts WHERE ended_at IS NULL OR ended_at > started_at),
@@ -65,3 +78,13 @@ hours AS (
     FROM attempts LEFT JOIN catalogue_product USING (uuid) WHERE ended_at IS NOT NULL GROUP BY 1)
 SELECT *, (sum(total_bytes) OVER (ORDER BY hour_start RANGE INTERVAL 23 HOUR PRECEDING))::BIGINT AS bytes_24h
 FROM hours"""
+
+# The products, with their features, whose predictions backlog_forecast adds up.
+OUTSTANDING_PRODUCTS = f"""
+WITH {ATTEMPTS_CTE}
+SELECT ingested_at::DATE AS plan_day, 0 AS hour, CASE WHEN size_bytes >= 0 THEN ln(1 + size_bytes) END AS log_size,
+       (SELECT count(*) FROM attempts a WHERE a.uuid = p.uuid AND outcome = 'ERROR') AS earlier_failures
+FROM catalogue_product p
+WHERE platform_name = 'S2' AND processing_level = 'Level-1C' AND {PASSES_TILE_FILTER}
+  AND plan_day BETWEEN DATE '2021-03-25' AND DATE '2021-04-09'
+  AND uuid NOT IN (SELECT uuid FROM granule WHERE download_status NOT IN ('ERROR', 'INVALID'))"""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scenelake.jobs import feed_ingest
+from scenelake.functions.links import Search
+from scenelake.jobs import feed_ingest, prefilter
 from scenelake.operators import admission, feed_audit
 from scenelake.operators.feed_walk import walk_reads
-from scenelake.operators.membership import KeySummary
+from scenelake.plans.defaults import HUB
 from scenelake.plans.workspace import Workspace
 from scenelake.schemas import CATALOGUE_PRODUCT, FEED_PAGE, GRANULE
 from scenelake.settings import PAGE_SIZE
@@ -32,6 +34,14 @@ def feed_page_plan(spark: SparkSession, data_dir: str, *, page_size: int = PAGE_
     return feed_audit.page_plan(_pages(spark, data_dir), page_size)
 
 
+def feed_missing_pages(
+    spark: SparkSession, data_dir: str, *, page_size: int = PAGE_SIZE, search_address: str = f"{HUB}/search"
+) -> DataFrame:
+    """List the searches to send again, with their links, so that every read gets the items that it still lacks."""
+    link = Search(page_size=page_size).link(search_address, F.col("query_day"), F.col("start_offset"))
+    return feed_audit.missing_pages(_pages(spark, data_dir), page_size).withColumn("search_link", link)
+
+
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each search whether its pages delivered as many items as the hub announced."""
     return feed_audit.completeness(_pages(spark, data_dir))
@@ -64,10 +74,9 @@ def approx_distinct_granules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def known_granule_prefilter(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Save a compact summary of the known granules, and tell from it alone which offered ones are surely new."""
-    ledger, name = Workspace(spark, data_dir, work_dir).ledger(), "known_granules"
-    KeySummary.of(read_table(spark, data_dir, GRANULE), "uuid").save(ledger, name)
-    offered = _entries(spark, data_dir).select("uuid").distinct()
-    return KeySummary.load(ledger, name).probe(offered, "uuid", "maybe_known")
+    ledger = Workspace(spark, data_dir, work_dir).ledger()
+    prefilter.save_known(ledger, read_table(spark, data_dir, GRANULE))
+    return prefilter.with_maybe_known(ledger, _entries(spark, data_dir).select("uuid").distinct())
 
 
 def admission_decisions(spark: SparkSession, data_dir: str) -> DataFrame:

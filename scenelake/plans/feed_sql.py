@@ -21,6 +21,30 @@ SELECT read_id, query_day, start_offset, least(30, total - start_offset)::INT AS
                WHERE (u.read_id, u.query_day, u.start_offset) = (r.read_id, r.query_day, r.start_offset)) AS answered
 FROM requests r"""
 
+_DEFAULT_SEARCH = """'(platformname:S2) AND (processinglevel:Level-1C) AND ingestiondate:['
+    || query_day || 'T00:00:00Z TO ' || (query_day + 1) || 'T00:00:00Z]'
+    || ' AND NOT(filename:*T??A*) AND NOT(filename:*T??B*) AND NOT(filename:*T??C*)'
+    || ' AND NOT((filename:*T??E*) AND NOT(filename:*T23E*) AND NOT(filename:*T26E*))'"""
+
+# Every missing item is listed, and each run of them is then cut into pages.
+FEED_MISSING_PAGES = f"""
+WITH {PAGES_CTE},
+totals AS (SELECT read_id, query_day, max(total) AS total FROM usable GROUP BY ALL),
+lacking AS (
+    SELECT read_id, query_day, unnest(range(total)) AS item FROM totals
+    EXCEPT SELECT read_id, query_day, unnest(range(start_offset, start_offset + len(items))) FROM usable),
+runs AS (SELECT *, item - row_number() OVER (PARTITION BY read_id, query_day ORDER BY item) AS run FROM lacking),
+paged AS (SELECT *, (item - min(item) OVER (PARTITION BY read_id, query_day, run)) // 30 AS page FROM runs),
+requests AS (
+    SELECT read_id, query_day, min(item)::INT AS start_offset, count(*)::INT AS missing_items
+    FROM paged GROUP BY read_id, query_day, run, page
+    UNION ALL
+    SELECT read_id, query_day, 0, NULL FROM judged_pages
+    GROUP BY read_id, query_day HAVING bool_and(verdict IN ('REFUSED', 'BAD_BODY')))
+SELECT *, 'https://hub.example/search?format=json&orderby=ingestiondate+asc&rows=30&start=' || start_offset || '&q='
+          || replace(replace(url_encode({_DEFAULT_SEARCH}), '%20', '+'), '%2A', '*') AS search_link
+FROM requests"""
+
 FEED_COMPLETENESS = f"""
 WITH {PAGES_CTE},
 counted AS (

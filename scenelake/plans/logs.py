@@ -8,7 +8,7 @@ from scenelake.jobs.logbook import append_calls
 from scenelake.operators import logs
 from scenelake.operators.error_causes import cause_clusters
 from scenelake.plans.workspace import Workspace
-from scenelake.schemas import GRANULE, JOB_LOG, LOG_CALL
+from scenelake.schemas import DOWNLOAD_EVENT, GRANULE, JOB_LOG, LOG_CALL
 from scenelake.sources.tables import read_table
 
 
@@ -23,6 +23,11 @@ def download_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.failures_by_code(_log(spark, data_dir), read_table(spark, data_dir, GRANULE))
 
 
+def lost_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the starts and ends of downloads that the log records but no notification reported, to resend them."""
+    return logs.unnotified_steps(_log(spark, data_dir), read_table(spark, data_dir, DOWNLOAD_EVENT))
+
+
 def error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each job's error lines into bursts, to tell outages from scattered failures."""
     return logs.bursts(_log(spark, data_dir))

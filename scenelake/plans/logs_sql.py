@@ -23,6 +23,15 @@ SELECT log_day, if(regexp_full_match(first_line, 'Code: \d{{1,9}}'), first_line[
        count(DISTINCT uuid) FILTER (download_status IN ('SUCCESS', 'ARCHIVED')) AS recovered
 FROM failures LEFT JOIN granule USING (uuid) GROUP BY 1, 2"""
 
+LOST_NOTIFICATIONS = r"""
+WITH steps AS (
+    SELECT job_id, string_split(summary, ' ')[3] AS uuid, logged_at,
+           MAP {'started': 'DOWNLOADING', 'finished': 'SUCCESS', 'failed': 'ERROR'}[string_split(summary, ' ')[2]]
+               AS status
+    FROM job_log WHERE job_id IS NOT NULL AND regexp_full_match(summary, 'Fetch (started|finished|failed) \S+'))
+SELECT job_id, uuid, status, min(logged_at) AS logged_at
+FROM steps ANTI JOIN download_event USING (job_id, uuid, status) GROUP BY ALL"""
+
 ERROR_BURSTS = f"""
 WITH marked AS (
     SELECT *, coalesce(logged_at > lag(logged_at) OVER (PARTITION BY job_id ORDER BY logged_at, id) + INTERVAL 5 MINUTE,

@@ -28,7 +28,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. Its first ``key_size`` columns are the key; ``day_of`` names the column that lays it out by day."""
+    """A named table. Its first ``key_size`` columns are the key; the column ``day_of`` lays it out in day folders."""
 
     name: str
     fields: tuple[Field, ...]
@@ -68,6 +68,14 @@ class Table:
         return Table(name, self.fields + Table.of(name, **types).fields, self.key_size)
 
 
+def change_table(table: Table) -> Table:
+    """The requests to change ``table``. Of their values, only those that ``given_fields`` names are meant."""
+    keys = {name: table.field(name).type for name in table.key}
+    values = {field.name: field.type for field in table.value_fields}
+    name = f"{table.name}_change"
+    return Table.of(name, change_id="bigint", op="string", **keys, given_fields="array<string>", **values)
+
+
 GRANULE = Table(
     "granule",
     (
@@ -152,14 +160,7 @@ BUCKET_OBJECT = Table.of(
     "bucket_object", object_path="string", size_bytes="bigint", checksum="string", modified_at="timestamp_ntz"
 )
 
-GRANULE_CHANGE = Table.of(
-    "granule_change",
-    change_id="bigint",
-    op="string",
-    uuid="string",
-    given_fields="array<string>",
-    **{field.name: field.type for field in GRANULE.value_fields},
-)
+GRANULE_CHANGE = change_table(GRANULE)
 
 CSV_UPLOAD = Table.of("csv_upload", upload_id="bigint", received_at="timestamp_ntz", body="string")
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import tempfile
+from threading import Thread
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_REPORT_WAIT_SECONDS = 10
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary folder."""
@@ -34,7 +37,14 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """Pin ``rows`` and compute the aggregate ``measure`` over them in the same pass."""
-    observation = Observation()
+    """Pin ``rows`` and compute the aggregate ``measure`` over them in the same pass.
+
+    Spark reports the value through its event queue, which drops events when it is overloaded. If no report comes,
+    the value is computed from the pinned rows instead.
+    """
+    observation, reports = Observation(), []
     pinned = pin(rows.observe(observation, measure.alias("measure")))
-    return pinned, observation.get["measure"]
+    waiting = Thread(target=lambda: reports.extend(observation.get.values()), daemon=True)
+    waiting.start()
+    waiting.join(_REPORT_WAIT_SECONDS)
+    return pinned, reports[0] if reports else pinned.agg(measure).first()[0]

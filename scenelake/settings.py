@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import time as wall
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
-from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER
+from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, TileFilter, read_filter
 
 DEFAULT_BUCKET = "scene-store"
 DAYS_GAP = 3
@@ -16,7 +15,9 @@ CUTOFF = time(23, 30)
 PAGE_SIZE = 30
 IN_FLIGHT_LIMIT = 30
 
-# Start of the titles that are acquired: Level-1C products of any S2 satellite. "?" is any one character.
+# The products that are acquired, as the catalogue and as the start of a title name them. "?" is any one character.
+PLATFORM = "S2"
+LEVEL = "Level-1C"
 WANTED_TITLE_START = "S2?_MSIL1C"
 
 
@@ -35,7 +36,7 @@ class RunSettings:
     budget: int | None = None
     allow_repeat: bool = False
     main_only: bool = False
-    tile_filter: str | Sequence[str] = DEFAULT_TILE_FILTER
+    tile_filter: TileFilter = DEFAULT_TILE_FILTER
     title_start: str = WANTED_TITLE_START
     sweep_days: int = SWEEP_DAYS
     start_time: time = time(0, 0)
@@ -46,6 +47,7 @@ class RunSettings:
             raise ValueError(f"the budget cannot be negative: {self.budget}")
         if not self.bucket or "/" in self.bucket:
             raise ValueError(f"not a bucket name: {self.bucket!r}")
+        read_filter(self.tile_filter)
 
     @property
     def default_day(self) -> date:

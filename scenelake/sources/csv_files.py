@@ -16,11 +16,13 @@ from pyspark.sql.streaming import DataStreamReader
 from scenelake.functions.predicates import first_label
 from scenelake.functions.text import captured, once
 from scenelake.schemas import Table
+from scenelake.session import task_count
 from scenelake.sources.object_store import ObjectStore
 
 _FIELD = r'(?:(?:"[^"]*+")++|(?:[^",\r\n]++|\r(?!\n))*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _LINE = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
+_LINES_PER_BLOCK = 5000
 
 
 def write_upload_files(uploads: DataFrame, folder: str) -> None:
@@ -31,7 +33,7 @@ def write_upload_files(uploads: DataFrame, folder: str) -> None:
         # Spark passes over files without bytes. An empty line means the same and is seen.
         F.when(F.col("body") == "", "\n").otherwise(F.col("body")).cast("binary").alias("content"),
     )
-    [(error,)] = ObjectStore(parent).put(files).agg(F.max("put_error")).collect()
+    [(error,)] = ObjectStore(parent).put(files).agg(F.max("receipt.error_message")).collect()
     if error is not None:
         raise OSError(f"could not write all uploads to {folder}: {error}")
 
@@ -51,9 +53,9 @@ def split_lines(uploads: DataFrame, table: Table) -> DataFrame:
 
     Every upload gives a row with ``record_number`` 0 for its header. If it is to be skipped, that row's ``problem``
     says why, its ``line`` is the whole body, and no more rows follow. Otherwise the records follow from 1, each with
-    the ``header`` as an array.
+    the ``header`` as an array. One task finds the lines of a file, but they are dealt out in blocks for parsing.
     """
-    kept = [column for column in uploads.columns if column != "body"]
+    kept = [column for column in uploads.columns if column != "body"] + ["header", "problem"]
     body, header, lines = F.col("body"), F.col("header"), F.col("lines")
     problems = {
         "broken_quoting": lines.isNull(),
@@ -62,19 +64,26 @@ def split_lines(uploads: DataFrame, table: Table) -> DataFrame:
         "header_unknown_column": F.size(F.array_except(header, F.lit(table.columns))) > 0,
         "header_repeats_column": F.size(F.array_distinct(header)) < F.size(header),
     }
-    wanted_lines = F.when(F.col("problem").isNull(), lines).otherwise(F.array(body))
+    starts = F.sequence(F.lit(1), F.size(lines), F.lit(_LINES_PER_BLOCK))
+    blocks = F.transform(starts, lambda start: F.slice(lines, start, _LINES_PER_BLOCK))
+    blocks = F.when(F.col("problem").isNull(), blocks).otherwise(F.array(F.array(body)))
+    record_number = F.col("block_number") * _LINES_PER_BLOCK + F.col("place")
     return (
         uploads.withColumn("lines", once(F.when(body.rlike(_WELL_QUOTED), F.regexp_extract_all(body, F.lit(_LINE), 0))))
         .withColumn("header", once(_fields(F.get(lines, 0))))
         .withColumn("problem", first_label(problems))
-        .select(*kept, "header", "problem", F.posexplode(wanted_lines).alias("record_number", "line"))
+        .select(*kept, F.posexplode_outer(blocks).alias("block_number", "block"))
+        .repartition(task_count(uploads), *kept, "block_number")
+        .select(*kept, "block_number", F.posexplode_outer("block").alias("place", "line"))
+        .select(*kept, record_number.alias("record_number"), "line")
     )
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields``. A record with more or fewer than its header has the problem ``field_count``."""
     split = lines.withColumn("fields", once(F.when(F.col("problem").isNull(), _fields(F.col("line")))))
-    return split.withColumn("problem", F.coalesce("problem", F.when(F.size("fields") != F.size("header"), "field_count")))
+    miscounted = F.when(F.size("fields") != F.size("header"), "field_count")
+    return split.withColumn("problem", F.coalesce("problem", miscounted))
 
 
 def field_text(name: str) -> Column:
@@ -106,7 +115,8 @@ def _fields(line: Column) -> Column:
         inner = field.substr(F.lit(2), F.length(field) - 2)
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1), unquoted)
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.contains('"'), F.transform(quoted_fields, unquoted)).otherwise(F.split(line, ","))
 
 
 def _uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

@@ -2,96 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from scenelake.operators.joins import broadcast_if_small
-from scenelake.scratch import new_folder, pin_and_measure
+from scenelake.functions.files import base_name
+from scenelake.scratch import new_folder, pin
+from scenelake.session import task_count
 from scenelake.sources.filesystem import SharedPath
-from scenelake.sources.object_store import ObjectStore, file_name, is_past, open_folder
-
-_BYTES_PER_TASK = 128 << 20
-_SPOOL_FOLDERS = 64
+from scenelake.sources.object_store import FolderReader, ObjectStore, Reader, open_folder
 
 
 @dataclass(frozen=True)
 class Fetcher:
-    """Gets files on the executors by calling ``fetch(uuid, file_path)``, for example to download from the hub.
+    """Streams files into a store: the executors call ``read`` with each product's ``address``.
 
-    ``in_flight`` is the most calls under way at once in the whole cluster; by default there is one per core.
+    The address is an expression over ``uuid`` and ``file_path``. ``in_flight`` is the most files under way at once in
+    the whole cluster, for a source that limits its clients.
     """
 
-    fetch: Callable[[str, str], bytes]
+    address: Column
+    read: Reader
     in_flight: int | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Fetcher:
         """Read finished downloads from a shared folder by base name. The folder is neither listed nor changed."""
-        address, opened = str(SharedPath(spark, folder)), []
-
-        def read(uuid: str, file_path: str) -> bytes:
-            if not opened:
-                opened.extend(open_folder(address))
-            system, home = opened
-            with system.open_input_file(f"{home}/{file_name(file_path.rpartition('/')[2])}") as stream:
-                return stream.read()
-
-        return cls(read)
-
-    def add_content(self, files: DataFrame, deadline: float | None = None) -> DataFrame:
-        """Add ``content`` to each row or, if the call raises, ``fetch_error``. After ``deadline`` both are null."""
-        fetch, added = self.fetch, StructType.fromDDL("content binary, fetch_error string")
-
-        def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for index, product in enumerate(batch.select(["uuid", "file_path"]).to_pylist()):
-                    content = problem = None
-                    try:
-                        content = None if is_past(deadline) else fetch(*product.values())
-                    except Exception as error:
-                        problem = f"{type(error).__name__}: {error}"
-                    row = batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
-                    yield row.append_column("fetch_error", pa.array([problem], pa.string()))
+        return cls(base_name(F.col("file_path")), FolderReader(str(SharedPath(spark, folder))))
 
-        tasks = self.in_flight or files.sparkSession.sparkContext.defaultParallelism
-        return files.repartition(tasks, "uuid").mapInArrow(fetch_batches, StructType([*files.schema, *added]))
+    def put(self, files: DataFrame, store: ObjectStore, deadline: float | None = None) -> DataFrame:
+        """Like ``ObjectStore.put``, for rows without content. They weigh nothing, so they are dealt out evenly."""
+        if self.in_flight:
+            store = replace(store, files_per_task=1)
+        dealt = files.withColumn("content", self.address).repartition(self.in_flight or task_count(files), "uuid")
+        return store.put(dealt, deadline, self.read)
 
 
 class Spool:
-    """Working copies of downloads that await their upload.
+    """Working copies of downloads, as binary files that await their upload.
 
     A spool makes its own folder in the shared scratch space and names the copies itself, so releasing a copy can
-    never touch a file that the spool did not write. The copies are dealt into subfolders, which Spark lists in parallel.
+    never touch a file that the spool did not write. The executors open the copies by name: no machine has to list
+    them all, and none has to hold one whole.
     """
 
     def __init__(self, downloads: DataFrame):
         spark = downloads.sparkSession
         self.folder = str(SharedPath(spark, new_folder(spark, "spool")))
-        located = downloads.withColumns({"location": _copy_path(), "size_bytes": F.octet_length("content")})
-        copied_bytes = F.sum(F.when(F.col("put_ended").isNotNull(), F.col("size_bytes")))
-        self._copies, self._total_bytes = pin_and_measure(ObjectStore(self.folder).put(located), copied_bytes)
-
-    def read(self) -> DataFrame:
-        """``uuid``, ``file_path`` and ``content`` from the copies. A download without a copy has null content."""
-        copied = F.col("put_ended").isNotNull()
-        has_bytes = copied & (F.col("size_bytes") > 0)
-        # Spark's scan passes over files without bytes.
-        unlisted = self._copies.where(~has_bytes).select("uuid", "file_path", F.when(copied, F.lit(b"")).alias("content"))
-        if not self._total_bytes:
-            return unlisted
-        spark = self._copies.sparkSession
-        files = spark.read.load(self.folder, "binaryFile", recursiveFileLookup=True)
-        # Spark counts every file as megabytes, which would give small files thousands of nearly empty tasks.
-        tasks = max(spark.sparkContext.defaultParallelism, self._total_bytes // _BYTES_PER_TASK)
-        files = files.select(F.substring_index("path", "/", -2).alias("location"), "content").coalesce(tasks)
-        owners = broadcast_if_small(self._copies.where(has_bytes).select("uuid", "file_path", "location"))
-        return files.join(owners, "location").select(unlisted.columns).unionByName(unlisted)
+        copies = ObjectStore(self.folder).put(downloads.withColumn("location", _copy_path()))
+        self.downloads = pin(copies.select("uuid", "file_path"))
+        self.fetcher = Fetcher(_copy_path(), FolderReader(self.folder, nested=True))
 
     def release(self, stored: DataFrame) -> None:
         """Remove the copies of the products (``uuid``) that are safely stored."""
@@ -105,9 +69,11 @@ class Spool:
                         system.delete_file(f"{home}/{path}")
                 yield batch
 
-        paths = stored.select(_copy_path().alias("path"))
+        paths = stored.select(_copy_path().alias("path")).repartition(task_count(stored), "path")
         paths.mapInArrow(remove, paths.schema).write.format("noop").mode("append").save()
 
 
 def _copy_path() -> Column:
-    return F.concat_ws("/", F.pmod(F.hash("uuid"), F.lit(_SPOOL_FOLDERS)), F.sha2(F.col("uuid"), 256))
+    """A digest of the uuid, in one of 256 subfolders."""
+    digest = F.sha2(F.col("uuid"), 256)
+    return F.concat_ws("/", digest.substr(1, 2), digest)

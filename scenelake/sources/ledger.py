@@ -12,7 +12,7 @@ import json
 from bisect import bisect_left
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 from posixpath import basename
 from uuid import uuid4
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from scenelake.concurrency import run_together
 from scenelake.functions.times import day_of
-from scenelake.operators.joins import without_keys
+from scenelake.operators.joins import Batch, without_keys
 from scenelake.schemas import Table
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.tables import local_rows
@@ -112,25 +112,34 @@ class Ledger:
         """The tables as they are stored in this version."""
         return [self._stored(name) for name in self._entries]
 
-    def read(self, table: Table, day: date | None = None) -> DataFrame:
-        """A table's rows; one that is not written yet is empty. With ``day``, only that day's folders are read."""
+    def read(self, table: Table, day: date | None = None, near: Batch | None = None) -> DataFrame:
+        """A table's rows; one that is not written yet is empty. With ``day``, only that day's folders are read.
+
+        ``near`` is a batch with some or all of the key columns. Most rows that share no key with it are then left out
+        right after the scan, so that joining the batch with the result shuffles little of the table.
+        """
         if table not in self:
             return local_rows(self.spark, table)
         table, entry = self._stored(table.name), self._entries[table.name]
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if near is None else near.narrow(rows, [key for key in table.key if key in near.rows.columns])
+
         folders = [folder for folder in entry.folders if day is None or basename(folder) == f"day={day}"]
-        rows = self._scan(table, folders).drop("part") if folders else local_rows(self.spark, table)
-        if entry.attached:
-            attached = self.spark.read.schema(table.ddl).parquet(entry.attached)
-            rows = attached.unionByName(rows) if folders else attached
+        parts = [self.spark.read.schema(table.ddl).parquet(entry.attached)] if entry.attached else []
+        parts += [self._scan(table, folders).drop("part")] if folders else []
+        rows = narrowed(reduce(DataFrame.unionByName, parts)) if parts else local_rows(self.spark, table)
         if entry.patches:
-            rows = _overlaid(rows, self._patched_rows(table, entry), table)
+            patches = narrowed(self._scan(table, entry.patches))
+            rows = _overlaid(rows, patches if len(entry.patches) == 1 else _newest(patches, table), table)
         return rows if day is None else rows.where(day_of(F.col(table.day_of)) == day)
 
-    def unrecorded(self, rows: DataFrame, *tables: Table) -> DataFrame:
+    def unrecorded(self, rows: DataFrame | Batch, *tables: Table) -> DataFrame:
         """The rows whose key none of the tables has, so that a rerun records nothing twice."""
+        rows, near = (rows.rows, rows) if isinstance(rows, Batch) else (rows, None)
         for table in tables:
             if table in self:
-                rows = without_keys(rows, self.read(table).select(table.key))
+                rows = without_keys(rows, self.read(table, near=near).select(table.key))
         return rows
 
     def commit(self, *changes: Change) -> None:
@@ -172,7 +181,7 @@ class Ledger:
                 kept = [folder for folder in entry.folders if basename(folder) not in written]
                 return replace(entry, folders=[*kept, *written.values()])
             case Upsert(rows=rows) if len(entry.patches) >= MAX_PATCHES:
-                merged = _overlaid(self._patched_rows(table, entry), rows, table)
+                merged = _overlaid(_newest(self._scan(table, entry.patches), table), rows, table)
                 return replace(entry, patches=self._write(table, merged))
             case Upsert(rows=rows) if table in self:
                 return replace(entry, patches=entry.patches + self._write(table, rows))
@@ -183,12 +192,13 @@ class Ledger:
         """Write rows to a new part of the table and return its folders. The parts' names sort by version."""
         part = f"part=v{self.version + 1:010d}-{uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{part}"
-        rows = rows.selectExpr(*(f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields))
+        typed = rows.selectExpr(*(f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields))
         if not table.day_of:
-            rows.write.parquet(path)
+            (typed.coalesce(1) if rows.isLocal() else typed).write.parquet(path)
             return [part]
+        dated = typed.withColumn("day", day_of(F.col(table.day_of)))
         # Rebalancing gathers a quiet day into one file and splits a busy day over as many tasks as it needs.
-        rows.withColumn("day", day_of(F.col(table.day_of))).hint("rebalance", "day").write.parquet(path, partitionBy="day")
+        (dated.coalesce(1) if rows.isLocal() else dated.hint("rebalance", "day")).write.parquet(path, partitionBy="day")
         return [f"{part}/{name}" for name in SharedPath(self.spark, path).names() if name.startswith("day=")]
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
@@ -196,14 +206,6 @@ class Ledger:
         reader = self.spark.read.schema(f"{table.ddl}, part string").option("basePath", home)
         return reader.parquet(*(f"{home}/{folder}" for folder in folders)).select(*table.columns, "part")
 
-    def _patched_rows(self, table: Table, entry: _Entry) -> DataFrame:
-        """Each patched key's row from the newest patch that has it."""
-        patches = self._scan(table, entry.patches)
-        if len(entry.patches) == 1:
-            return patches.drop("part")
-        newest = F.max_by(F.struct(*table.columns[table.key_size :]), "part").alias("newest")
-        return patches.groupBy(*table.key).agg(newest).select(*table.key, "newest.*")
-
     def _stored(self, name: str) -> Table:
         entry = self._entries[name]
         return Table.of(name, entry.key_size, entry.day_of, **entry.columns)
@@ -219,5 +221,11 @@ class Ledger:
         return bisect_left(range(1, beyond), True, key=lambda version: not self._version_file(version).exists())
 
 
+def _newest(patches: DataFrame, table: Table) -> DataFrame:
+    """Each patched key's row from the newest patch that has it."""
+    newest = F.max_by(F.struct(*table.columns[table.key_size :]), "part").alias("newest")
+    return patches.groupBy(*table.key).agg(newest).select(*table.key, "newest.*")
+
+
 def _overlaid(rows: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
     return without_keys(rows, newer.select(table.key)).unionByName(newer.select(table.columns))

@@ -1,52 +1,105 @@
-"""Whole files written by the executors, to any file system or object store that Arrow reaches."""
+"""Files checksummed and written by the executors, to any file system or object store that Arrow reaches."""
 
 from __future__ import annotations
 
 import hashlib
 import sys
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import closing, suppress
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
+from scenelake.session import task_count
 from scenelake.sources.filesystem import SharedPath
 
-# The task-side functions of this module travel with their tasks, so executors need no copy of the package.
+# The task-side code of this module travels with its tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Gives the content of the file at an address, chunk by chunk.
+Reader = Callable[[str], Iterable[bytes]]
+
+CHUNK_BYTES = 8 << 20
+
+# What became of one file. The three times are Unix times: its turn began, its last byte was read, its turn ended.
+_RECEIPT = pa.struct(
+    {
+        "outcome": pa.string(),
+        "error_message": pa.string(),
+        "size_bytes": pa.int64(),
+        "checksum": pa.string(),
+        "verified": pa.bool_(),
+        "began": pa.float64(),
+        "fetched": pa.float64(),
+        "ended": pa.float64(),
+    }
+)
+_LISTING = pa.schema({"object_path": pa.string(), "size_bytes": pa.int64(), "checksum": pa.string()})
 _MAX_NAME_BYTES = 255
+_INPUTS = ["location", "content", "published_checksum"]
 
 
 @dataclass(frozen=True)
 class ObjectStore:
     """Objects under ``root``: the location ``bucket/key`` is the file ``root/bucket/key``.
 
-    Each task keeps ``uploads_per_task`` uploads to a remote store under way.
+    Each task keeps ``files_per_task`` files under way to a remote store.
     """
 
     root: str
-    uploads_per_task: int = 8
+    files_per_task: int = 8
 
-    def put(self, files: DataFrame, deadline: float | None = None) -> DataFrame:
+    def put(self, files: DataFrame, deadline: float | None = None, read: Reader | None = None) -> DataFrame:
         """Store each row's ``content`` at its ``location``, replacing an older object there.
 
-        Returns the rows without content and with ``put_began`` and ``put_ended`` (Unix times) and ``put_error``.
-        All three are null for a row without location or content, and for one whose turn comes after the Unix time
-        ``deadline``. A failure costs one file, never the task. Objects appear whole or not at all, so a repeated
-        task is harmless. The result is lazy: pin it before using it twice.
+        With ``read``, the column holds an address instead, and the file passes through in chunks, whatever its size.
+        Each row comes back without its content and with a ``receipt``, whose ``outcome`` is one of:
+
+        * STORED;
+        * UNREADABLE: the content is null or ``read`` raised;
+        * MISMATCH: its MD5 differs from the optional column ``published_checksum``, so it stays out of the store;
+        * REFUSED: the store raised;
+        * POSTPONED: its turn came after the Unix time ``deadline``.
+
+        A failure costs one file, never the task. Objects appear whole or not at all, so a repeated task is harmless.
+        The result is lazy: pin it before using it twice.
         """
-        root, uploads = str(SharedPath(files.sparkSession, self.root)), self.uploads_per_task
-        added = {"put_began": DoubleType(), "put_ended": DoubleType(), "put_error": StringType()}
-        schema = StructType([*files.drop("content").schema, *(StructField(*field) for field in added.items())])
-        return files.mapInArrow(lambda batches: _put_batches(batches, root, uploads, deadline), schema)
+        root = str(SharedPath(files.sparkSession, self.root))
+        if "published_checksum" not in files.columns:
+            files = files.withColumn("published_checksum", F.lit(None).cast("string"))
+        kept = files.drop("content", "published_checksum").schema
+        task = partial(_put_batches, root, self.files_per_task, deadline, read)
+        return files.mapInArrow(task, StructType([*kept, StructField("receipt", from_arrow_type(_RECEIPT))]))
+
+    def inspect(self, locations: DataFrame) -> DataFrame:
+        """Read the objects at each ``object_path``, and list those that exist with ``size_bytes`` and ``checksum``."""
+        read = FolderReader(str(SharedPath(locations.sparkSession, self.root)), nested=True)
+        dealt = locations.select("object_path").dropna().distinct().repartition(task_count(locations), "object_path")
+        return dealt.mapInArrow(partial(_inspect_batches, read, self.files_per_task), from_arrow_schema(_LISTING))
+
+
+class FolderReader:
+    """A ``Reader`` of the files in a folder, or with ``nested`` of those at ``subfolder/name`` in it."""
+
+    def __init__(self, folder: str, nested: bool = False):
+        self._folder, self._nested, self._opened = folder, nested, None
+
+    def __call__(self, address: str) -> Iterator[bytes]:
+        system, home = self._opened = self._opened or open_folder(self._folder)
+        with system.open_input_file(f"{home}/{object_path(address) if self._nested else file_name(address)}") as file:
+            for left in range(file.size(), 0, -CHUNK_BYTES):
+                yield file.read(min(left, CHUNK_BYTES))
 
 
 def open_folder(address: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -64,56 +117,138 @@ def file_name(key: str) -> str:
     return key
 
 
-def is_past(deadline: float | None) -> bool:
-    return deadline is not None and time.time() >= deadline
+def object_path(location: str) -> str:
+    """The path below the store's root at which ``bucket/key`` lies."""
+    bucket, _, key = location.partition("/")
+    return f"{file_name(bucket)}/{file_name(key)}"
+
+
+class _Unreadable(Exception):
+    """The source of a file failed, as opposed to the store."""
+
+
+class _Destination:
+    """One task's access to the store. Its drafts lie outside the buckets, in a folder that no other task uses."""
+
+    def __init__(self, root: str):
+        self.system, self.home = open_folder(root)
+        self.is_object_store = self.system.type_name in ("s3", "gcs")
+        self._drafts, self._numbers, self._made = f".drafts/{uuid4().hex}", count(), set()
+
+    def prepared(self, path: str) -> str:
+        """The full path of a file below the root, whose folder now exists."""
+        folder = path.rpartition("/")[0]
+        if not self.is_object_store and folder not in self._made:
+            self.system.create_dir(f"{self.home}/{folder}")
+            self._made.add(folder)
+        return f"{self.home}/{path}"
+
+    def new_draft(self) -> str:
+        return self.prepared(f"{self._drafts}/{next(self._numbers)}")
+
+
+class _Upload:
+    """An object that is being written, and that nobody sees until it is published.
+
+    The latest chunk is held back. A file of one chunk therefore costs an object store a single request, which it
+    carries out whole or not at all. Any other file is written as a draft and then moved into place.
+    """
+
+    def __init__(self, destination: _Destination):
+        self._destination, self._system = destination, destination.system
+        self._held, self._draft, self._stream = b"", None, None
+
+    def write(self, chunk: bytes) -> None:
+        if self._held:
+            self._flush()
+        self._held = chunk
+
+    def publish(self, location: str) -> None:
+        target = self._destination.prepared(object_path(location))
+        if self._draft is None and self._destination.is_object_store:
+            with self._system.open_output_stream(target, compression=None) as stream:
+                stream.write(self._held)
+            return
+        self._flush()
+        self._stream.close()
+        self._system.move(self._draft, target)
+        self._draft = None
+
+    def close(self) -> None:
+        """Remove the draft of an upload that was not published."""
+        if self._draft is not None:
+            with suppress(OSError):
+                self._stream.close()
+            with suppress(OSError):
+                self._system.delete_file(self._draft)
+
+    def _flush(self) -> None:
+        if self._draft is None:
+            draft = self._destination.new_draft()
+            self._stream, self._draft = self._system.open_output_stream(draft, compression=None), draft
+        self._stream.write(self._held)
 
 
 def _put_batches(
-    batches: Iterator[pa.RecordBatch], root: str, uploads: int, deadline: float | None
+    root: str, threads: int, deadline: float | None, read: Reader | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    system, home = open_folder(root)
-    # Object stores publish an upload in one step. Elsewhere a draft, kept outside the buckets, is renamed.
-    drafts = None if system.type_name in ("s3", "gcs") else f"{home}/.drafts/{uuid4().hex}"
-    made: set[str] = set()
-
-    def put(location: str | None, content: bytes | None) -> tuple[float | None, float | None, str | None]:
-        if location is None or content is None or is_past(deadline):
-            return None, None, None
-        began = time.time()
-        bucket, _, key = location.partition("/")
-        folder = f"{home}/{file_name(bucket)}"
-        try:
-            if drafts is not None and folder not in made:
-                system.create_dir(drafts)
-                system.create_dir(folder)
-                made.add(folder)
-            _write(system, f"{folder}/{file_name(key)}", content, drafts)
-        except (OSError, pa.ArrowException) as error:
-            return began, None, f"{type(error).__name__}: {error}"
-        return began, time.time(), None
-
-    with ThreadPoolExecutor(uploads) as pool:
-        each = map if system.type_name == "local" else pool.map
-        for batch in filter(len, batches):
-            began, ended, errors = zip(*each(put, batch["location"].to_pylist(), batch["content"].to_pylist()))
-            yield (
-                batch.drop_columns(["content"])
-                .append_column("put_began", pa.array(began, pa.float64()))
-                .append_column("put_ended", pa.array(ended, pa.float64()))
-                .append_column("put_error", pa.array(errors, pa.string()))
-            )
-
-
-def _write(system: arrow_fs.FileSystem, target: str, content: bytes, drafts: str | None) -> None:
-    if drafts is None:
-        with system.open_output_stream(target, compression=None) as stream:
-            stream.write(content)
-        return
-    draft = f"{drafts}/{uuid4().hex}"
+    destination = _Destination(root)
+
+    def put(location: str, content: bytes | str | None, published: str | None) -> dict:
+        if deadline is not None and time.time() >= deadline:
+            return {"outcome": "POSTPONED"}
+        return _put_file(destination, _chunks(content, read), location, published)
+
+    with ThreadPoolExecutor(threads) as pool:
+        each = map if destination.system.type_name == "local" else pool.map
+        for batch in batches:
+            receipts = pa.array(list(each(put, *(batch[name].to_pylist() for name in _INPUTS))), _RECEIPT)
+            yield batch.drop_columns(["content", "published_checksum"]).append_column("receipt", receipts)
+
+
+def _put_file(destination: _Destination, chunks: Iterator[bytes], location: str, published: str | None) -> dict:
+    receipt, digest, size = {"began": time.time()}, hashlib.md5(usedforsecurity=False), 0
+    try:
+        with closing(_Upload(destination)) as upload:
+            for chunk in chunks:
+                digest.update(chunk)
+                size += len(chunk)
+                upload.write(chunk)
+            verified = None if published is None else published.lower() == digest.hexdigest()
+            receipt.update(size_bytes=size, checksum=digest.hexdigest().upper(), verified=verified, fetched=time.time())
+            if verified is False:
+                receipt.update(outcome="MISMATCH", error_message="the file fails the published checksum")
+            else:
+                upload.publish(location)
+                receipt.update(outcome="STORED")
+    except _Unreadable as error:
+        receipt.update(outcome="UNREADABLE", error_message=str(error))
+    except (OSError, pa.ArrowException) as error:
+        receipt.update(outcome="REFUSED", error_message=f"{type(error).__name__}: {error}")
+    return receipt | {"ended": time.time()}
+
+
+def _chunks(content: bytes | str | None, read: Reader | None) -> Iterator[bytes]:
+    if content is None:
+        raise _Unreadable("the file cannot be read")
     try:
-        _write(system, draft, content, None)
-        system.move(draft, target)
-    except OSError:
-        with suppress(OSError):
-            system.delete_file(draft)
-        raise
+        yield from [content] if read is None else read(content)
+    except Exception as error:
+        raise _Unreadable(f"{type(error).__name__}: {error}") from error
+
+
+def _inspect_batches(read: Reader, threads: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inspect(location: str) -> dict | None:
+        digest, size = hashlib.md5(usedforsecurity=False), 0
+        try:
+            for chunk in read(location):
+                digest.update(chunk)
+                size += len(chunk)
+        except FileNotFoundError:
+            return None
+        return {"object_path": location, "size_bytes": size, "checksum": digest.hexdigest()}
+
+    with ThreadPoolExecutor(threads) as pool:
+        for batch in batches:
+            found = filter(None, pool.map(inspect, batch["object_path"].to_pylist()))
+            yield pa.RecordBatch.from_pylist(list(found), _LISTING)

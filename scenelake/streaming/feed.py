@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER
+from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, TileFilter
 from scenelake.jobs.feed_ingest import FEED_ENTRY, parse_lean, set_aside
-from scenelake.operators.admission import admitted, decide, wanted_entries
-from scenelake.operators.joins import narrowed
+from scenelake.operators.admission import admitted, decide, first_offers, wanted_entries
+from scenelake.operators.joins import Batch
 from scenelake.schemas import GRANULE, Table
 from scenelake.scratch import pin
 from scenelake.sources.feed import page_entries, parse_pages
@@ -27,32 +25,29 @@ DOWNLOAD_QUEUE = Table.of(
 )
 
 
-def ingest_feed(
-    ledger: Ledger, pages: DataFrame, tile_filter: str | Sequence[str] = DEFAULT_TILE_FILTER
-) -> LedgerStream:
+def ingest_feed(ledger: Ledger, pages: DataFrame, tile_filter: TileFilter = DEFAULT_TILE_FILTER) -> LedgerStream:
     """Append the wanted entries of arriving pages to ``feed_entry``, and set unusable pages aside."""
 
-    def changes_for(parsed: DataFrame) -> list[Change]:
-        return [Append(FEED_ENTRY, wanted_entries(page_entries(parsed), tile_filter)), set_aside(ledger, parsed)]
+    def changes_for(parsed: Batch) -> list[Change]:
+        entries = wanted_entries(page_entries(parsed.rows), tile_filter)
+        return [Append(FEED_ENTRY, entries), set_aside(ledger, parsed.rows)]
 
     return LedgerStream("feed_ingest", ledger, parse_lean(pages), changes_for)
 
 
-def admit_once(
-    ledger: Ledger, pages: DataFrame, tile_filter: str | Sequence[str] = DEFAULT_TILE_FILTER
-) -> LedgerStream:
+def admit_once(ledger: Ledger, pages: DataFrame, tile_filter: TileFilter = DEFAULT_TILE_FILTER) -> LedgerStream:
     """Add new and failed granules to ``download_queue`` and insert the new ones as NOT_STARTED.
 
-    The stream's state remembers every uuid that it has seen. A granule is therefore judged once, before the stream
-    has changed its row, however much later it is listed again.
+    The queue itself is the record of what has been admitted, so a granule is admitted once however much later it is
+    listed again, and the stream needs no state. Each task reduces its entries to one per granule before the shuffle.
     """
-    offers = wanted_entries(page_entries(parse_pages(pages)), tile_filter)
-    first_sightings = offers.select("uuid", "query_day", "title", "ingestion_date").dropDuplicates(["uuid"])
 
-    def changes_for(batch: DataFrame) -> list[Change]:
-        queued = pin(admitted(decide(batch, narrowed(ledger.read(GRANULE), batch.select("uuid")))))
+    def changes_for(offers: Batch) -> list[Change]:
+        unqueued = ledger.unrecorded(offers, DOWNLOAD_QUEUE)
+        queued = pin(admitted(decide(unqueued, ledger.read(GRANULE, near=offers))))
         defaults = {field.name: F.lit(field.default) for field in GRANULE.fields if field.name not in queued.columns}
         new_granules = queued.where(F.col("decision") == "INSERT").withColumns(defaults)
         return [Append(DOWNLOAD_QUEUE, queued), Append(GRANULE, new_granules)]
 
-    return LedgerStream("admit_once", ledger, first_sightings, changes_for)
+    entries = wanted_entries(page_entries(parse_pages(pages)), tile_filter)
+    return LedgerStream("admit_once", ledger, entries, changes_for, reduce=first_offers)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.jobs.csv_load import upload_changes
+from scenelake.jobs.csv_load import record_changes, typed_records
 from scenelake.jobs.transfer import Transfer
 from scenelake.jobs.uploads import upload_summary
-from scenelake.operators.joins import broadcast_if_small
+from scenelake.operators.joins import Batch
 from scenelake.operators.lifecycle import granules_in_state, latest_states
 from scenelake.schemas import GRANULE, Table
 from scenelake.sources.ledger import Append, Change, Ledger, Upsert
@@ -22,23 +24,33 @@ UPLOAD_RESULT = Table.of(
 def track_granule_state(ledger: Ledger, events: DataFrame) -> LedgerStream:
     """Merge notifications into the granule table. The state holds each granule's latest event, so a late one loses."""
 
-    def changes_for(states: DataFrame) -> list[Change]:
-        return [Upsert(GRANULE, granules_in_state(ledger.read(GRANULE), broadcast_if_small(states)))]
+    def changes_for(states: Batch) -> list[Change]:
+        return [Upsert(GRANULE, granules_in_state(ledger.read(GRANULE, near=states), states.join_side()))]
 
     states = latest_states(events).select("uuid", "status", "downloaded_at", "checksum")
     return LedgerStream("granule_state", ledger, states, changes_for)
 
 
 def upload_on_completion(ledger: Ledger, events: DataFrame, transfer: Transfer) -> LedgerStream:
-    """Store each product's file on its first SUCCESS notice, and record the outcome in ``upload_result``."""
+    """Store each product's file on its first SUCCESS notice, and record the outcome in ``upload_result``.
+
+    That table is also what tells a repeated notice from a first one, so the stream needs no state.
+    """
 
-    def changes_for(finished: DataFrame) -> list[Change]:
+    def changes_for(finished: Batch) -> list[Change]:
+        if UPLOAD_RESULT in ledger:
+            finished = Batch.of(ledger.unrecorded(finished, UPLOAD_RESULT))
         return [Append(UPLOAD_RESULT, transfer.fetch(finished).select("uuid", *upload_summary()))]
 
-    notices = events.where((F.col("status") == "SUCCESS") & F.col("uuid").isNotNull())
-    return LedgerStream("upload_queue", ledger, notices.select("uuid").dropDuplicates(), changes_for)
+    notices = events.where((F.col("status") == "SUCCESS") & F.col("uuid").isNotNull()).select("uuid")
+    return LedgerStream("upload_queue", ledger, notices, changes_for, reduce=lambda uuids: uuids.distinct())
 
 
 def upsert_csv_files(ledger: Ledger, uploads: DataFrame, table: Table = GRANULE) -> LedgerStream:
     """Apply CSV files as they land, each exactly once. Only the rows that a batch names are written."""
-    return LedgerStream(f"csv_upsert_{table.name}", ledger, uploads, lambda batch: upload_changes(ledger, batch, table))
+
+    def changes_for(records: Batch) -> list[Change]:
+        return record_changes(ledger, records, table)
+
+    parse = partial(typed_records, table=table)
+    return LedgerStream(f"csv_upsert_{table.name}", ledger, uploads, changes_for, reduce=parse)

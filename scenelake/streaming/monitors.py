@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scenelake.functions.times import moment, same_day_at, span
 from scenelake.operators.attempts import PAIR, job_progress, pair_states
-from scenelake.operators.joins import split_by_keys, without_keys
+from scenelake.operators.joins import Batch, broadcast_if_small, without_keys
 from scenelake.operators.logs import error_windows
 from scenelake.schemas import Table
 from scenelake.scratch import pin
@@ -53,7 +53,7 @@ def signal_job_completion(ledger: Ledger, events: DataFrame) -> LedgerStream:
     """Keep ``job_signal``: a row for each job that has ended its feed and whose attempts have all ended."""
     name = "job_completion"
 
-    def changes_for(changed: DataFrame) -> list[Change]:
+    def changes_for(changed: Batch) -> list[Change]:
         progress, saved_pairs = _progress_of_changed_jobs(ledger, name, changed)
         signals = progress.where("done").select(
             "job_id",
@@ -72,7 +72,7 @@ def enforce_cutoff(ledger: Ledger, events: DataFrame, jobs: DataFrame, cutoff: t
     name = "job_cutoff"
     cutoffs = jobs.select(F.col("id").alias("job_id"), same_day_at(F.col("start_time"), cutoff).alias("cutoff_at"))
 
-    def changes_for(changed: DataFrame) -> list[Change]:
+    def changes_for(changed: Batch) -> list[Change]:
         progress, saved_pairs = _progress_of_changed_jobs(ledger, name, changed)
         now, saved_time = _stream_time(ledger, name, changed)
         judged = progress.join(cutoffs, "job_id").select(
@@ -99,10 +99,10 @@ def alert_on_stalls(ledger: Ledger, events: DataFrame, stall_after: timedelta =
     name = "stalled_downloads"
     deadline = F.col("started_at") + span(stall_after)
 
-    def changes_for(changed: DataFrame) -> list[Change]:
+    def changes_for(changed: Batch) -> list[Change]:
         now, saved_time = _stream_time(ledger, name, changed)
-        untimely = changed.where(F.coalesce(F.col("ended_at") > deadline, deadline.isNotNull()))
-        unchanged = ledger.read(_WATCHED_DOWNLOAD).join(changed, list(PAIR), "left_anti")
+        untimely = changed.rows.where(F.coalesce(F.col("ended_at") > deadline, deadline.isNotNull()))
+        unchanged = ledger.read(_WATCHED_DOWNLOAD).join(changed.select(*PAIR).join_side(), list(PAIR), "left_anti")
         watched = unchanged.unionByName(untimely.select(_WATCHED_DOWNLOAD.columns))
         stalled = watched.where(deadline < moment(now))
         return [saved_time, Replace(_WATCHED_DOWNLOAD, watched), Replace(STALLED_DOWNLOAD, stalled)]
@@ -112,24 +112,29 @@ def alert_on_stalls(ledger: Ledger, events: DataFrame, stall_after: timedelta =
 
 def watch_error_rate(ledger: Ledger, log: DataFrame) -> LedgerStream:
     """Keep ``log_window``: the log's error rate in sliding one-hour windows."""
-    return LedgerStream("log_error_windows", ledger, error_windows(log), lambda changed: [Upsert(LOG_WINDOW, changed)])
 
+    def changes_for(changed: Batch) -> list[Change]:
+        return [Upsert(LOG_WINDOW, changed.rows)]
 
-def _progress_of_changed_jobs(ledger: Ledger, stream: str, changed: DataFrame) -> tuple[DataFrame, Change]:
+    return LedgerStream("log_error_windows", ledger, error_windows(log), changes_for)
+
+
+def _progress_of_changed_jobs(ledger: Ledger, stream: str, changed: Batch) -> tuple[DataFrame, Change]:
     """The progress of the jobs whose pair states changed, and the change that saves those states."""
     table = STALLED_DOWNLOAD.extended(f"{stream}_pair", feed_end_at="timestamp_ntz", last_event_at="timestamp_ntz")
-    pairs = changed = changed.select(table.columns)
+    pairs = changed.rows.select(table.columns)
     if table in ledger:
         # The range reaches the scan, which skips the files of jobs that ended long ago.
-        nearby = ledger.read(table).where(F.col("job_id").between(*changed.agg(F.min("job_id"), F.max("job_id")).first()))
-        earlier, _ = split_by_keys(nearby, changed.select("job_id"))
-        pairs = without_keys(earlier, changed.select(*PAIR)).unionByName(changed)
-    return pin(job_progress(pairs)), Upsert(table, changed)
+        first_job, last_job = pairs.agg(F.min("job_id"), F.max("job_id")).first()
+        nearby = ledger.read(table).where(F.col("job_id").between(first_job, last_job))
+        earlier = nearby.join(broadcast_if_small(pairs.select("job_id").distinct()), "job_id", "left_semi")
+        pairs = without_keys(earlier, changed.select(*PAIR).join_side()).unionByName(pairs)
+    return pin(job_progress(pairs)), Upsert(table, changed.rows)
 
 
-def _stream_time(ledger: Ledger, stream: str, changed: DataFrame) -> tuple[datetime, Change]:
+def _stream_time(ledger: Ledger, stream: str, changed: Batch) -> tuple[datetime, Change]:
     """Stream time after this batch, and the change that saves it."""
     note = f"stream.{stream}.time"
     before = datetime.fromisoformat(ledger.notes.get(note, datetime.min.isoformat()))
-    now = max(before, changed.agg(F.max("last_event_at")).first()[0] or before)
+    now = max(before, changed.rows.agg(F.max("last_event_at")).first()[0] or before)
     return now, Note(note, now.isoformat())

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from scenelake.scratch import pin
+from scenelake.operators.joins import Batch
 from scenelake.session import session_defaults, session_settings
 from scenelake.sources.ledger import Change, Ledger, Note
 
@@ -27,18 +27,20 @@ _STATE_DEFAULTS = {
 class LedgerStream:
     """A stream of ``rows`` whose micro-batches become ledger commits.
 
-    ``changes_for`` turns a batch into changes, and they are committed together with the batch's number. Spark may
-    hand over the last batch again after a stop; the number shows that it is saved already. The stream's checkpoint
-    lies in the ledger under its ``name``, so starting the same stream again resumes it.
+    Each micro-batch goes through ``reduce``, if there is one, and is pinned. ``changes_for`` turns it into changes,
+    and they are committed together with the batch's number. Spark may hand over the last batch again after a stop;
+    the number shows that it is saved already. The stream's checkpoint lies in the ledger under its ``name``, so
+    starting the same stream again resumes it.
     """
 
     name: str
     ledger: Ledger
     rows: DataFrame
-    changes_for: Callable[[DataFrame], Sequence[Change]]
+    changes_for: Callable[[Batch], Sequence[Change]]
+    reduce: Callable[[DataFrame], DataFrame] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as ``"1 minute"``; by default, run until the waiting input is used up."""
+        """Run a batch ``every`` so often, such as ``"1 minute"``; by default, stop when no input is waiting."""
         writer = (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.ledger.root}/_streams/{self.name}")
@@ -55,11 +57,11 @@ class LedgerStream:
             self.start().awaitTermination()
         return self.ledger
 
-    def _commit(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch that is saved already must still be computed, because computing it advances the stream's state.
-        batch, last_batch = pin(batch), f"stream.{self.name}.last_batch"
-        if batch_id <= self.ledger.notes.get(last_batch, -1):
-            return
-        # A stateful stream runs without adaptive execution, but from the pinned batch on this is batch work.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            self.ledger.commit(*self.changes_for(batch), Note(last_batch, batch_id))
+    def _commit(self, rows: DataFrame, batch_id: int) -> None:
+        last_batch = f"stream.{self.name}.last_batch"
+        # A stateful stream runs without adaptive execution, but from here on this is batch work.
+        with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            # A batch that is saved already must still be computed, because computing it advances the stream's state.
+            batch = Batch.of(self.reduce(rows) if self.reduce else rows)
+            if batch.max_rows and batch_id > self.ledger.notes.get(last_batch, -1):
+                self.ledger.commit(*self.changes_for(batch), Note(last_batch, batch_id))

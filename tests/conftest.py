@@ -6,7 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from scenelake.operators.joins import BROADCAST_BYTES, HOT_KEY_ROWS
+from scenelake.operators.joins import BROADCAST_BYTES
+from scenelake.operators.skew import HOT_KEY_ROWS
 from scenelake.session import build_session, session_settings
 from scenelake.sources.ledger import Ledger
 from scenelake.sources.object_store import ObjectStore
@@ -15,7 +16,10 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a zone whose clocks change within the tables' dates, which no result may notice."""
+    """A session in a zone whose clocks change within the tables' dates, which no result may notice.
+
+    As on a cluster, a task that fails is run again.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
@@ -23,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

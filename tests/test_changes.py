@@ -11,7 +11,7 @@ from scenelake.jobs import maintenance
 from scenelake.jobs.books import start_books
 from scenelake.jobs.csv_load import CSV_RECEIPT, REJECTED_RECORD, load_uploads
 from scenelake.jobs.logbook import Line, log_lines
-from scenelake.schemas import CATALOGUE_PRODUCT, CSV_UPLOAD, GRANULE, GRANULE_CHANGE, JOB, JOB_LOG
+from scenelake.schemas import CATALOGUE_PRODUCT, CSV_UPLOAD, GRANULE, GRANULE_CHANGE, JOB, JOB_LOG, change_table
 from scenelake.sources.csv_files import read_upload_files, split_fields, split_lines
 from scenelake.sources.tables import local_rows, read_table
 from tests.support import assert_same_rows, by_key, rows_of
@@ -43,7 +43,7 @@ def test_a_batch_equals_its_requests_applied_one_by_one(spark, odd_dir, ledger):
             refused.add(change_id)
 
     assert by_key(maintenance.apply_changes(start_books(ledger, odd_dir), requests)) == table
-    quarantined = by_key(ledger.read(maintenance.REFUSED_CHANGE), "change_id")
+    quarantined = by_key(ledger.read(maintenance.refused_changes()), "change_id")
     assert quarantined.keys() == refused
     reasons = {row["reason"] for row in quarantined.values()}
     assert reasons >= {"op_unknown", "uuid_null", "key_taken", "key_unknown", "title_missing", "stored_row_invalid"}
@@ -51,7 +51,7 @@ def test_a_batch_equals_its_requests_applied_one_by_one(spark, odd_dir, ledger):
 
 @pytest.mark.parametrize(
     ("job", "op"),
-    [(maintenance.insert_granules, "post"), (maintenance.update_granules, "put"), (maintenance.delete_granules, "delete")],
+    [(maintenance.insert_rows, "post"), (maintenance.update_rows, "put"), (maintenance.delete_rows, "delete")],
 )
 def test_a_batch_of_one_kind_is_saved_and_a_second_run_changes_nothing(spark, odd_dir, ledger, job, op):
     requests = read_table(spark, odd_dir, GRANULE_CHANGE).where(F.col("op") == op)
@@ -60,7 +60,26 @@ def test_a_batch_of_one_kind_is_saved_and_a_second_run_changes_nothing(spark, od
     assert by_key(ledger.read(GRANULE)) == expected
     job(ledger, requests)
     assert by_key(ledger.read(GRANULE)) == expected
-    by_key(ledger.read(maintenance.REFUSED_CHANGE), "change_id")
+    by_key(ledger.read(maintenance.refused_changes()), "change_id")
+
+
+def test_jobs_get_new_ids_and_take_requests_like_granules(spark, ledger):
+    started = datetime(2021, 3, 4)
+    named = local_rows(spark, JOB, ({"job_name": name, "start_time": started} for name in "abc"))
+    for expected in ([1, 2, 3], [4, 5, 6]):
+        jobs = maintenance.insert_numbered(ledger, named.select("job_name", "start_time"), JOB)
+        assert sorted(jobs.select("id", "job_name", "status").collect()) == list(zip(expected, "abc", ["STARTED"] * 3))
+    with pytest.raises(ValueError, match="start_time_null"):
+        maintenance.insert_numbered(ledger, named.select("job_name"), JOB)
+
+    requests = [
+        {"change_id": 1, "op": "put", "id": 1, "given_fields": ["status"], "status": "FAILED"},
+        {"change_id": 2, "op": "put", "id": 2, "given_fields": ["status"], "status": "LOST"},
+        *({"change_id": job_id, "op": "delete", "id": job_id} for job_id in range(3, 7)),
+    ]
+    table = maintenance.apply_changes(ledger, local_rows(spark, change_table(JOB), requests), JOB)
+    assert sorted(table.select("id", "job_name", "status").collect()) == [(1, "a", "FAILED"), (2, "b", "STARTED")]
+    assert ledger.read(maintenance.refused_changes(JOB)).select("id", "reason").collect() == [(2, "status_invalid")]
 
 
 def test_validating_twice_equals_validating_once(spark, odd_dir, ledger):

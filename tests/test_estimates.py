@@ -1,7 +1,7 @@
 """Sketches, summaries, clusters and models: results with a tolerance rather than one right answer."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from statistics import median
 
 import pytest
@@ -17,9 +17,10 @@ from scenelake.operators.error_causes import cause_clusters
 from scenelake.operators.feed_audit import distinct_estimates
 from scenelake.operators.logs import frequent_errors
 from scenelake.plans import downloads, feed, feed_sql, granules, granules_sql, logs, logs_sql
-from scenelake.plans.defaults import TRAINING_END
-from scenelake.plans.downloads_sql import DOWNLOAD_ATTEMPTS
-from scenelake.schemas import CATALOGUE_PRODUCT, DOWNLOAD_EVENT, GRANULE, JOB_LOG
+from scenelake.plans.defaults import RUN_START, TRAINING_END
+from scenelake.plans.downloads_sql import DOWNLOAD_ATTEMPTS, OUTSTANDING_PRODUCTS
+from scenelake.schemas import CATALOGUE_PRODUCT, DOWNLOAD_EVENT, GRANULE, JOB_LOG, Table
+from scenelake.settings import RunSettings
 from scenelake.sources.tables import local_rows, read_table
 from tests.support import assert_same_rows, by_key, rows_of, sql_rows
 
@@ -151,6 +152,26 @@ def test_models_always_predict_something_sensible(spark, odd_dir, training_end):
     assert durations and all(0 < row["predicted_seconds"] < math.inf for row in durations)
 
 
+def test_the_forecast_adds_up_the_saved_models_predictions_in_run_order(spark, data_dir, tmp_path):
+    folders = {f"{name}_model_dir": str(tmp_path / name) for name in ("failure", "duration")}
+    downloads.download_failure_model(spark, data_dir, model_dir=folders["failure_model_dir"])
+    downloads.download_duration_model(spark, data_dir, model_dir=folders["duration_model_dir"])
+    forecast = by_key(downloads.backlog_forecast(spark, data_dir, in_flight=2, **folders), "plan_day")
+
+    columns = Table.of("due", plan_day="date", hour="int", earlier_failures="bigint", log_size="double")
+    due = local_rows(spark, columns, sql_rows(data_dir, OUTSTANDING_PRODUCTS))
+    failure_model, duration_model = map(PipelineModel.load, folders.values())
+    scored = rows_of(models.with_predicted_seconds(models.with_risk(due, failure_model), duration_model))
+    clock, days = RUN_START, RunSettings(RUN_START.date()).days
+    assert scored and forecast.keys() == set(days)
+    for day in days:
+        own, row = [product for product in scored if product["plan_day"] == day], forecast[day]
+        clock += timedelta(seconds=sum(product["predicted_seconds"] for product in own) / 2)
+        assert (row["granules"], row["in_time"]) == (len(own), clock <= RUN_START.replace(hour=23, minute=30))
+        assert row["expected_failures"] == pytest.approx(sum(product["risk"] for product in own), abs=0.01)
+        assert abs(row["expected_end"] - clock) < timedelta(seconds=1)
+
+
 def test_only_failures_known_before_the_start_are_features(spark):
     spans = {1: (5, 0), 2: (10, 30), 3: (20, 25), 4: (30, 40), 5: (50, 60)}
     events = [

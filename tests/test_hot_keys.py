@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from scenelake.operators import joins, windows
+from scenelake.operators import joins, skew, windows
+from scenelake.operators.catalogue import duplicate_groups
 from scenelake.operators.components import component_roots
 from scenelake.schemas import Table
 from scenelake.session import session_settings
 from scenelake.sources.tables import local_rows
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, exchanges, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -26,20 +27,20 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, how):
     names = spark.range(0, 700, 3).select(F.col("id").alias("key"), F.hex("id").alias("name"))
-    assert_same_rows(joins.lookup(skewed, names, ["key"], how), skewed.join(names, "key", how))
+    assert_same_rows(skew.lookup(skewed, names, ["key"], how), skewed.join(names, "key", how))
 
 
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed):
-    joined = joins.lookup(skewed, spark.range(700).select(F.col("id").alias("key"), F.hex("id").alias("name")), ["key"])
+    joined = skew.lookup(skewed, spark.range(700).select(F.col("id").alias("key"), F.hex("id").alias("name")), ["key"])
     sizes = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()
     assert max(size for _, size in sizes) < 1000
 
 
 def test_hot_keys_are_found_from_a_sample(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
-    with session_settings(spark, {joins.HOT_KEY_ROWS: "20000"}):
-        assert len(joins.find_hot_keys(rows, ["key"]).hashes) == 1
-        assert not joins.find_hot_keys(rows.where("key >= 0"), ["key"])
+    with session_settings(spark, {skew.HOT_KEY_ROWS: "20000"}):
+        assert len(skew.find_hot_keys(rows, ["key"]).hashes) == 1
+        assert not skew.find_hot_keys(rows.where("key >= 0"), ["key"])
 
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(200_000, True), (50_000, False)])
@@ -50,6 +51,38 @@ def test_only_measured_small_sides_are_broadcast(spark, limit, is_broadcast):
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
+def test_nested_values_are_weighed_and_lists_are_never_broadcast(spark):
+    text = F.repeat(F.lit("x"), 1000)
+    batch = joins.Batch.of(spark.range(100).withColumns({"nested": F.struct(text.alias("text")), "list": F.array("id")}))
+    with session_settings(spark, {joins.BROADCAST_BYTES: "50000"}):
+        assert [batch.select(name).is_small for name in ("id", "nested", "list")] == [True, False, False]
+
+
+@pytest.mark.parametrize(
+    ("limit", "most_rows"),
+    [(100_000, 2_001), (10_000, 2_200), (3_000, 9_000), (1_000, 40_001)],
+    ids=["hashes", "Bloom filter", "overfilled Bloom filter", "no filter"],
+)
+def test_narrowing_keeps_every_partner_and_shuffles_no_row_of_the_table(spark, limit, most_rows):
+    table = spark.range(40_001).select(F.nullif("id", F.lit(0)).alias("key"), F.hex("id").alias("payload"))
+    batch = joins.Batch.of(spark.range(0, 40_001, 20).select(F.nullif("id", F.lit(0)).cast("int").alias("key")))
+    with session_settings(spark, {joins.BROADCAST_BYTES: str(limit)}):
+        narrowed = batch.narrow(table, ["key"])
+    keys = [key for key, _ in narrowed.collect()]
+    assert {None, *range(20, 40_001, 20)} <= set(keys) and len(set(keys)) == len(keys) <= most_rows
+    assert not any("payload#" in exchange for exchange in exchanges(narrowed))
+
+
+def test_many_copies_of_a_title_and_of_a_file_form_one_group(spark):
+    number = F.col("id")
+    products = spark.range(3000).select(
+        F.format_string("u%04d", number).alias("uuid"),
+        F.when(number.between(1000, 1999), "one title").otherwise(F.hex(number)).alias("title"),
+        F.md5(F.when(number >= 1999, "one file").otherwise(F.hex(number))).alias("checksum"),
+    )
+    assert sorted(duplicate_groups(products).collect()) == [(f"u{n}", "u1000", 2000) for n in range(1000, 3000)]
+
+
 def test_sequence_has_no_gaps_across_slices(skewed):
     numbered, count = windows.with_sequence(skewed.orderBy(F.desc("id")), "n", first=2**40)
     assert count == 3000

@@ -1,3 +1,4 @@
+import time
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -5,8 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from scenelake import scratch
+from scenelake.operators.joins import Batch
 from scenelake.schemas import GRANULE, JOB_LOG, Table
 from scenelake.scratch import new_folder, shared_root
 from scenelake.sources import ledger as ledger_module
@@ -60,6 +64,15 @@ def test_patches_are_merged_as_they_pile_up_and_compaction_removes_the_join(ledg
     assert "Join" not in physical_plan(ledger.read(NOTES))
 
 
+def test_reading_near_a_batch_sees_the_newest_rows_of_its_keys_alone(ledger, notes):
+    ledger.commit(Append(NOTES, notes(dict.fromkeys([1, 2, 3, None], "old"))))
+    ledger.commit(Upsert(NOTES, notes({2: "patched", 3: "patched"})))
+    ledger.commit(Upsert(NOTES, notes({2: "newest", 4: "added"})))
+    batch = Batch.of(notes(dict.fromkeys([2, 4, 5, None])))
+    assert dict(ledger.read(NOTES, near=batch).collect()) == {2: "newest", 4: "added", None: "old"}
+    assert ledger.unrecorded(batch, NOTES, OTHERS).collect() == [(5, None)]
+
+
 def test_a_failed_write_changes_no_table(ledger, notes, spark):
     ledger.commit(Replace(NOTES, notes({1: "a"})))
     failing = spark.range(1).withColumn("text", F.raise_error("made-up failure"))
@@ -111,6 +124,12 @@ def test_day_folders_read_back_whole_and_a_day_is_replaced_alone(spark, odd_dir,
         ledger.commit(ReplaceDays(NOTES, granules))
 
 
+def test_a_measure_whose_report_is_lost_is_computed_again(spark, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda observation: time.sleep(1) or {}))
+    monkeypatch.setattr(scratch, "_REPORT_WAIT_SECONDS", 0.01)
+    assert scratch.pin_and_measure(spark.range(5), F.sum("id"))[1] == 10
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(new_folder(spark, "label")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 

@@ -1,12 +1,26 @@
-"""Every plan that has a DuckDB statement returns what the statement does."""
+"""Every plan that has a DuckDB statement returns what the statement does, by means that scale."""
+
+import re
 
 import pytest
 
 from scenelake.plans.index import all_plans, all_statements
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, physical_plan, sql_rows
 
 PLANS, STATEMENTS = all_plans(), all_statements()
 
+# Joins of every row with every other, and Python that is called row by row.
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
+
+@pytest.fixture
+def pinned_plans(spark, monkeypatch) -> list[str]:
+    """The physical plans of all the intermediate results that a test pins."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+    return plans
+
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, sample_dir, name):
@@ -17,7 +31,25 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables_as_if_they_were_large(spark, odd_dir, name):
-    expected = sql_rows(odd_dir, STATEMENTS[name])
+def test_on_odd_tables_as_if_they_were_large(spark, odd_dir, pinned_plans, name):
+    expected, result = sql_rows(odd_dir, STATEMENTS[name]), PLANS[name](spark, odd_dir)
     assert expected
-    assert_same_rows(PLANS[name](spark, odd_dir), expected)
+    assert_same_rows(result, expected)
+    assert not UNSCALABLE.findall("".join([*pinned_plans, physical_plan(result)]))
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed", "unread"),
+    [
+        ("logs_on_day", "GreaterThanOrEqual(logged_at,2021-03-21T00:00)", None),
+        ("granules_downloaded_on_day", "LessThan(downloaded_at,2021-03-22T00:00)", None),
+        ("error_bursts", "EqualTo(log_level,ERROR)", "details"),
+        ("unconfirmed_uploads", "StringStartsWith(summary,Storing )", "details"),
+        ("daily_coverage", "EqualTo(processing_level,Level-1C)", "checksum"),
+        ("store_key_collisions", "IsNotNull(checksum)", "content"),
+    ],
+)
+def test_filters_reach_the_scan_and_unused_columns_stay_unread(spark, sample_dir, name, pushed, unread):
+    plan = physical_plan(PLANS[name](spark, sample_dir))
+    assert pushed in "".join(re.findall("PushedFilters: .*", plan))
+    assert f"{unread}:" not in "".join(re.findall("ReadSchema: .*", plan))

@@ -1,17 +1,21 @@
+import os
+import signal
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from scenelake.jobs.transfer import Transfer, transfer_missing
+from scenelake.jobs.transfer import Transfer, transfer_missing, verify_store
 from scenelake.jobs.uploads import resume_stuck, upload_downloads, upload_spool
+from scenelake.operators.joins import Batch
 from scenelake.schemas import BUCKET_OBJECT, CATALOGUE_PRODUCT, DOWNLOAD_EVENT, GRANULE, JOB_LOG, PRODUCT_FILE
 from scenelake.settings import RunClock
 from scenelake.sources.downloads import Fetcher, Spool
 from scenelake.sources.ledger import Replace
-from scenelake.sources.object_store import file_name
+from scenelake.sources.object_store import CHUNK_BYTES, file_name
 from scenelake.sources.tables import local_rows
-from tests.support import by_key, md5, physical_plan
+from tests.support import by_key, exchanges, md5
 
 NOW = datetime(2021, 4, 12)
 
@@ -66,9 +70,51 @@ def test_only_files_that_pass_their_checksum_are_stored(spark, downloads, store)
 
 def test_content_reaches_the_store_without_a_shuffle(spark, sample_dir, store):
     files = spark.read.parquet(f"{sample_dir}/product_file.parquet")
-    plan = physical_plan(Transfer(files, store).fetch(files.select("uuid")))
-    exchanges = [node for node in plan.split("\n\n")[1:] if "Exchange" in node.strip().partition("\n")[0]]
-    assert exchanges and not any("content#" in node for node in exchanges)
+    moves = exchanges(Transfer(files, store).fetch(Batch.of(files.select("uuid"))))
+    assert moves and not any("content#" in move for move in moves)
+
+
+def test_a_file_of_many_chunks_is_checked_before_it_appears(spark, downloads, store, tmp_path):
+    content = bytes(range(256)) * (CHUNK_BYTES // 100)
+    for name in ("sound", "damaged"):
+        (tmp_path / name).write_bytes(content)
+    products = [{"uuid": "sound", "checksum": md5(content)}, {"uuid": "damaged", "checksum": md5(content[:-1])}]
+    fetcher = Fetcher.from_folder(spark, str(tmp_path))
+    transfer = Transfer(downloads(dict.fromkeys(["sound", "damaged"])), store, fetcher=fetcher)
+    results = transfer_missing(local_rows(spark, CATALOGUE_PRODUCT, products), local_rows(spark, GRANULE), transfer)
+    outcomes = results.select("uuid", "outcome", "size_bytes")
+    assert sorted(outcomes.collect()) == [("damaged", "INVALID", len(content)), ("sound", "SUCCESS", len(content))]
+    assert all_files(store) == {bucket(store) / "sound": content}
+
+
+def test_a_worker_that_dies_in_the_middle_of_a_file_costs_no_file(downloads, ledger, store, tmp_path):
+    contents = {f"file-{n}": f"start of file-{n}".encode() for n in range(12)}
+    objects, seen_at_death = bucket(store), tmp_path / "seen-at-death"
+
+    def read(uuid):
+        yield from (b"start ", b"of ")
+        if uuid == "file-7" and not seen_at_death.exists():
+            seen_at_death.write_text(str((objects / uuid).exists()))
+            os.kill(os.getpid(), signal.SIGKILL)
+        yield uuid.encode()
+
+    track(ledger, dict.fromkeys(contents, "DOWNLOADING"))
+    transfer = Transfer(downloads(dict.fromkeys(contents)), store, fetcher=Fetcher(F.col("uuid"), read))
+    upload_downloads(ledger, transfer, RunClock(NOW))
+    assert seen_at_death.read_text() == "False"
+    assert {path.name: path.read_bytes() for path in objects.iterdir()} == contents
+    assert dict(ledger.read(GRANULE).select("uuid", "checksum").collect()) == {u: md5(c) for u, c in contents.items()}
+    assert ledger.read(JOB_LOG).count() == 2 * len(contents)
+
+
+def test_reading_the_store_back_finds_lost_and_changed_objects(downloads, ledger, store):
+    contents = {"sound": b"1", "empty": b"", "lost": b"2", "changed": b"3"}
+    track(ledger, dict.fromkeys(contents, "DOWNLOADING"))
+    upload_downloads(ledger, Transfer(downloads(contents), store), RunClock(NOW))
+    (bucket(store) / "lost").unlink()
+    (bucket(store) / "changed").write_bytes(b"4")
+    findings = verify_store(ledger.read(GRANULE), store).select("subject", "finding")
+    assert dict(findings.collect()) == {"lost": "OBJECT_MISSING", "changed": "CHECKSUM_DIFFERS"}
 
 
 def test_a_spooled_copy_is_removed_only_once_it_is_stored(downloads, ledger, store):
@@ -108,15 +154,15 @@ def test_a_callers_download_folder_is_uploaded_and_left_alone(downloads, ledger,
 def test_a_fetcher_is_asked_for_wanted_products_only_and_may_fail(downloads, store, tmp_path):
     (asked := tmp_path / "asked").mkdir()
 
-    def fetch(uuid, file_path):
-        (asked / uuid).touch()
-        if uuid == "failing":
+    def read(file_path):
+        (asked / Path(file_path).name).touch()
+        yield from (file_path[:2].encode(), file_path[2:].encode())
+        if file_path.endswith("failing"):
             raise TimeoutError("made-up timeout")
-        return file_path.encode()
 
     products = downloads(dict.fromkeys(["good", "failing", "unwanted"]))
-    wanted = products.where("uuid <> 'unwanted'").select("uuid")
-    transfer = Transfer(products, store, fetcher=Fetcher(fetch, in_flight=2))
+    wanted = Batch.of(products.where("uuid <> 'unwanted'").select("uuid"))
+    transfer = Transfer(products, store, fetcher=Fetcher(F.col("file_path"), read, in_flight=2))
     assert transfer.fetch(wanted, deadline=0).select("receipt.outcome").collect() == [("POSTPONED",)] * 2
     assert not any(asked.iterdir())
 
