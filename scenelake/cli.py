@@ -7,6 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from dataclasses import fields
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,8 +87,8 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 def _acquire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not options.hub and not (options.pages and options.files):
         raise ValueError("give --hub, or both --pages and --files")
-    names = ("today", "days_gap", "bucket", "budget", "allow_repeat", "main_only", "tile_filter", "start_time")
-    settings = RunSettings(**{name: getattr(options, name) for name in names})
+    names = {setting.name for setting in fields(RunSettings)}
+    settings = RunSettings(**{name: value for name, value in vars(options).items() if name in names})
     clock = RunClock(datetime.combine(settings.today, settings.start_time))
     ledger, store = Ledger(spark, options.ledger), ObjectStore(options.store)
     hub = Hub(options.hub, UrlReader(options.netrc), options.in_flight) if options.hub else None
@@ -182,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_acquire_options(command("acquire", _acquire, "fetch the default day and sweep the days before it"))
 
-    verify = command("verify-store", _verify_store, "read every stored granule's object and list the missing or damaged")
+    verify = command("verify-store", _verify_store, "read the stored objects back and list the missing or damaged")
     verify.add_argument("--store", required=True, help="folder that holds the buckets")
 
     change = command("apply-changes", _apply_changes, "apply post, put and delete requests and list the refused ones")
@@ -223,4 +224,5 @@ def _add_acquire_options(acquire: argparse.ArgumentParser) -> None:
     run.add_argument("--tile-filter", default=",".join(DEFAULT_TILE_FILTER))
     run.add_argument("--allow-repeat", action="store_true", help="fetch held granules again")
     run.add_argument("--main-only", action="store_true", help="leave out the sweep")
-    run.add_argument("--catch-up", type=int, metavar="WAVES", help="handle all days instead, saving so often")
+    run.add_argument("--save-every", type=int, metavar="FILES", help="save the books after about so many files")
+    run.add_argument("--catch-up", type=int, metavar="WAVES", help="handle all days of --pages, in so many waves")

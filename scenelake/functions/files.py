@@ -17,6 +17,7 @@ def same_checksum(left: Column, right: Column) -> Column:
 
 
 def base_name(path: Column) -> Column:
+    """The path after its last slash."""
     return F.substring_index(path, "/", -1)
 
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scenelake.functions.predicates import any_of, first_label
 from scenelake.functions.text import captured
 
 # Summaries, as formats of a uuid and, for uploads, a worker number.
@@ -27,9 +29,16 @@ def worded(wording: str, *values: Column) -> Column:
     return F.concat(F.lit(start), *pieces)
 
 
-def says(summary: Column, wording: str) -> Column:
-    """Whether the whole summary has the given wording. The test of its start is pushed down to the scan."""
-    return summary.startswith(wording.partition("%")[0]) & summary.rlike(_pattern(wording))
+def says(summary: Column, *wordings: str) -> Column:
+    """Whether the whole summary has one of the wordings. The test of its start is pushed down to the scan."""
+    starts_so = any_of(summary.startswith(wording.partition("%")[0]) for wording in wordings)
+    pattern = "|".join(wordings).replace("%s", r"\S+").replace("%d", r"\d{1,9}")
+    return starts_so & summary.rlike(rf"^(?:{pattern})\z")
+
+
+def kind_of(summary: Column, wordings: Mapping[str, str]) -> Column:
+    """The name of the wording that a summary has, when it is known to have one of them."""
+    return first_label({name: summary.startswith(wording.partition("%")[0]) for name, wording in wordings.items()})
 
 
 def fetched_uuid(summary: Column) -> Column:
@@ -55,7 +64,3 @@ def error_code(details: Column) -> Column:
 def message_form(summary: Column) -> Column:
     """The summary with uuids masked as ``<id>`` and numbers as ``#``."""
     return F.regexp_replace(F.regexp_replace(summary, _UUID, "<id>"), r"\d+", "#")
-
-
-def _pattern(wording: str) -> str:
-    return "^" + wording.replace("%s", r"\S+").replace("%d", r"\d{1,9}") + r"\z"

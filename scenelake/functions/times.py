@@ -19,10 +19,12 @@ def span(length: timedelta) -> Column:
 
 
 def day_of(at: Column) -> Column:
+    """The calendar date of a time."""
     return at.cast("date")
 
 
 def midnight(day: Column) -> Column:
+    """The time at which a day starts."""
     return day.cast("timestamp_ntz")
 
 

@@ -32,18 +32,25 @@ def standard_parts(title: Column) -> Column:
     """A struct of the parts of a standard title; null for other titles and for times that do not exist."""
     sensed_at, produced_at = _time_at(title, 12), _time_at(title, 46)
     parts = F.struct(
-        title.substr(1, 3).alias("satellite"),
-        title.substr(9, 2).alias("level_code"),
+        _text_at(title, 1, 3).alias("satellite"),
+        _text_at(title, 9, 2).alias("level_code"),
         sensed_at.alias("sensed_at"),
-        title.substr(29, 4).try_cast("int").alias("baseline"),
-        title.substr(35, 3).try_cast("int").alias("orbit"),
-        title.substr(40, 5).alias("tile"),
+        _text_at(title, 29, 4).try_cast("int").alias("baseline"),
+        _text_at(title, 35, 3).try_cast("int").alias("orbit"),
+        _text_at(title, 40, 5).alias("tile"),
         produced_at.alias("produced_at"),
     )
     return F.when(title.rlike(_STANDARD) & sensed_at.isNotNull() & produced_at.isNotNull(), parts)
 
 
+def _text_at(title: Column, start: int, length: int) -> Column:
+    """A piece of a standard title. That is ASCII, so it can be cut by bytes, which spares counting characters."""
+    return title.cast("binary").substr(start, length).cast("string")
+
+
 def _time_at(title: Column, start: int) -> Column:
     """The time written ``YYYYMMDDTHHMMSS`` from position ``start`` on; null if there is no such time."""
-    hour = F.concat_ws("-", title.substr(start, 4), title.substr(start + 4, 2), title.substr(start + 6, 5))
-    return F.concat_ws(":", hour, title.substr(start + 11, 2), title.substr(start + 13, 2)).try_cast("timestamp_ntz")
+    year, month, day_and_hour, minute, second = (
+        _text_at(title, start + offset, length) for offset, length in [(0, 4), (4, 2), (6, 5), (11, 2), (13, 2)]
+    )
+    return F.concat_ws(":", F.concat_ws("-", year, month, day_and_hour), minute, second).try_cast("timestamp_ntz")

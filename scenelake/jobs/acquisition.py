@@ -1,16 +1,17 @@
 """Acquisition: read the feed, admit new and failed granules, store their files and keep the books.
 
-Each ingestion day has its own job, but days are handled in waves: one Spark plan serves all days of a wave. A wave
-commits twice. The first commit adds its jobs as STARTED. The second comes after the files are stored, and saves
-granules, results, log lines and the jobs' verdicts in one step. So no granule is ever left half recorded, and a run
+Each ingestion day has its own job, but days are handled in waves: one Spark plan serves all days of a wave. A wave's
+first commit adds its jobs as STARTED. Each later one comes after files are stored and saves their granules, results
+and log lines in one step; the last also saves the jobs' verdicts. So no granule is ever left half recorded, and a run
 that stops anywhere is resumed by starting it again with the same settings.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date, datetime, time
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from scenelake.jobs.transfer import Transfer, granule_updates, is_stored, transf
 from scenelake.operators.admission import decision, fetch_plan, first_offers, is_admitted, wanted_entries
 from scenelake.operators.joins import Batch
 from scenelake.schemas import GRANULE, JOB, JOB_LOG, Table
-from scenelake.scratch import pin_and_measure
+from scenelake.scratch import pin, pin_and_measure
 from scenelake.settings import RunClock, RunSettings
 from scenelake.sources.feed import page_entries
 from scenelake.sources.ledger import Append, Change, Ledger, Note, Upsert
@@ -62,19 +63,23 @@ class RunStopped(Exception):
 
 @dataclass(frozen=True)
 class _Progress:
-    """How far the latest run has come. It is saved in the ledger with every commit of the run."""
+    """How far the latest run has come. It is saved in the ledger with every commit of the run.
+
+    ``saved_in_part`` tells that there may be results of days that are not done.
+    """
 
     run_id: int = 0
     request: str = ""
     days_done: list[str] = field(default_factory=list)
     open_jobs: list[int] = field(default_factory=list)
+    saved_in_part: bool = False
     finished: bool = True
 
 
 class Acquisition:
     """One run, which keeps its books in ``ledger`` and points ``transfer`` at the settings' bucket.
 
-    ``stop_requested`` is asked before each wave is saved. If it says yes, that wave's jobs fail and the run raises
+    ``stop_requested`` is asked before each save. If it says yes, the running wave's jobs fail and the run raises
     ``RunStopped``. ``clock`` replaces the one that starts at the settings' date and time.
     """
 
@@ -108,7 +113,7 @@ class Acquisition:
         return self._run("nightly", parsed, waves, cutoff, per_day=True)
 
     def catch_up(self, pages: DataFrame, waves: int = 1) -> DataFrame:
-        """Handle every day of the stored feed, each granule under its earliest day, saving ``waves`` times."""
+        """Handle every day of the stored feed, each granule under its earliest day, in so many ``waves``."""
         if waves < 1:
             raise ValueError(f"a run needs at least one wave, not {waves}")
         parsed, days = pin_and_measure(parse_lean(pages), F.sort_array(F.collect_set("query_day")))
@@ -122,12 +127,13 @@ class Acquisition:
         self._fail_open_jobs(RuntimeError("the job was left unfinished by a run that died"))
         wanted = wanted_entries(page_entries(parsed), self.settings.tile_filter, self.settings.title_start)
         offers = first_offers(wanted, per_day)
-        progress = self._progress
-        request = f"{kind} {replace(self.settings, start_time=time.min, cutoff=time.min)}"
+        if not per_day and len(waves) > 1:
+            # A granule's earliest day depends on all days, so no wave can work out its own offers alone.
+            offers = pin(offers)
+        progress, request = self._progress, f"{kind} {self.settings.request}"
         if progress.finished or progress.request != request:
             progress = _Progress(progress.run_id + 1, request, finished=False)
-        elif cutoff is not None:
-            # A day that was cut off has saved a part of its results.
+        elif progress.saved_in_part:
             offers = offers.join(self._results(progress), ["query_day", "uuid"], "left_anti")
 
         remaining = [[day for day in wave if str(day) not in progress.days_done] for wave in waves]
@@ -138,10 +144,7 @@ class Acquisition:
             jobs = self._start_jobs(days, progress, also=[set_aside(self.ledger, parsed)] if number == 1 else [])
             try:
                 plan = self._plan(offers.where(F.col("query_day").isin(days)), jobs, per_day)
-                fetched, cut_off = self._fetch(plan, cutoff)
-                if self._stop_requested():
-                    raise RunStopped("the run was asked to stop")
-                self._save_wave(jobs, plan.rows.where(~is_admitted()), fetched, cut_off, number == len(remaining))
+                self._carry_out(plan, jobs, cutoff, is_last=number == len(remaining))
             except BaseException as error:
                 self._fail_open_jobs(error)
                 raise
@@ -178,53 +181,79 @@ class Acquisition:
         )
         return Batch.of(plan)
 
-    def _fetch(self, plan: Batch, cutoff: datetime | None) -> tuple[DataFrame, set[int]]:
-        """Transfer the admitted offers' files, until the cut-off.
+    def _carry_out(self, plan: Batch, jobs: Sequence[dict], cutoff: datetime | None, is_last: bool) -> None:
+        """Fetch and save a wave. Jobs with files left at the cut-off fail, but what they did store is saved."""
+        parts, cut_off = self._parts(plan.where(is_admitted())), set()
+        for number, part in enumerate(parts, 1):
+            fetched, late_jobs = self._fetch(part, cutoff)
+            cut_off |= late_jobs
+            if self._stop_requested():
+                raise RunStopped("the run was asked to stop")
+            if number < len(parts):
+                self._commit(replace(self._progress, saved_in_part=True), *self._records(fetched))
+
+        progress, now = self._progress, self._clock.now()
+        done = [job for job in jobs if job["id"] not in cut_off]
+        verdicts = [job | {"status": "SUCCESS", "end_time": now} for job in done]
+        verdicts += [job | {"status": "FAILED", "error_summary": "cut off"} for job in jobs if job["id"] in cut_off]
+        endings = [Line(now, job["id"], "Job finished") for job in done]
+        endings += [Line(now, job_id, "Job cut off", f"Cut-off: {cutoff}", "ERROR") for job_id in sorted(cut_off)]
+        self._commit(
+            replace(
+                progress,
+                days_done=progress.days_done + [str(job["date_handled"]) for job in done],
+                open_jobs=[],
+                saved_in_part=progress.saved_in_part or bool(cut_off),
+                finished=is_last and not cut_off,
+            ),
+            Upsert(JOB, local_rows(self._spark, JOB, verdicts)),
+            note_last_id(JOB, jobs[-1]["id"]),
+            *self._records(fetched, skipped=plan.rows.where(~is_admitted()), endings=endings),
+        )
+
+    def _parts(self, admitted: Batch) -> list[Batch]:
+        """The admitted offers in parts of about ``save_every``. All offers of one granule share a part."""
+        if self.settings.save_every is None:
+            return [admitted]
+        admitted = Batch.of(admitted.rows)
+        count = math.ceil(admitted.max_rows / self.settings.save_every) or 1
+        return [admitted.where(F.pmod(F.xxhash64("uuid"), F.lit(count)) == part) for part in range(count)]
 
-        Returns those that had their turn, each with its ``receipt`` and the granule as it now is, and the ids of the
-        jobs that have others left.
+    def _fetch(self, admitted: Batch, cutoff: datetime | None) -> tuple[DataFrame, set[int]]:
+        """Transfer the offers' files, until the cut-off.
+
+        Returns the offers that had their turn, each with its ``receipt`` and the granule as it now is, and the ids of
+        the jobs that have others left.
         """
         deadline = None if cutoff is None else self._clock.unix_time_at(cutoff)
         later_decision = decision(F.col("download_status"), self.settings.allow_repeat)
         postponed = F.col("receipt.outcome") == "POSTPONED"
-        fetched, cut_off = pin_and_measure(
-            self._transfer.fetch(plan.where(is_admitted()), deadline, leads=F.col("is_first"))
+        fetched, late_jobs = pin_and_measure(
+            self._transfer.fetch(admitted, deadline, leads=F.col("is_first"))
             .withColumns(granule_updates(self._clock))
             .withColumn("decision", F.when(F.col("is_first"), F.col("decision")).otherwise(later_decision)),
             F.collect_set(F.when(postponed, F.col("job_id"))),
         )
-        return fetched.where(~postponed), set(cut_off)
-
-    def _save_wave(
-        self, jobs: Sequence[dict], skipped: DataFrame, fetched: DataFrame, cut_off: set[int], is_last: bool
-    ) -> None:
-        """Commit a wave. The jobs that were ``cut_off`` fail, but what they did store is saved all the same."""
-        progress, now = self._progress, self._clock.now()
-        done = [job for job in jobs if job["id"] not in cut_off]
-        verdicts = [job | {"status": "SUCCESS", "end_time": now} for job in done]
-        verdicts += [job | {"status": "FAILED", "error_summary": "cut off"} for job in jobs if job["id"] in cut_off]
-        endings = [Line(now, job["id"], "Job finished") for job in done]
-        endings += [Line(now, job_id, "Job cut off", f"Cut-off: {self.settings.cutoff}", "ERROR") for job_id in cut_off]
+        return fetched.where(~postponed), set(late_jobs)
 
+    def _records(
+        self, fetched: DataFrame, skipped: DataFrame | None = None, endings: Sequence[Line] = ()
+    ) -> list[Change]:
+        """The changes that save the granules, results and log lines of the ``fetched`` offers."""
         transfers = fetched.where("is_first")
         granules = transfers.withColumns({name: F.col(f"stored_{name}") for name in ("title", "ingestion_date")})
-        results = fetched.unionByName(skipped, allowMissingColumns=True).withColumns(
-            {
-                "run_id": F.lit(progress.run_id),
-                "fetched_bytes": F.when(F.col("is_first") & is_stored(), F.col("receipt.size_bytes")),
-                "error_message": F.col("receipt.error_message"),
-            }
-        )
+        results = fetched if skipped is None else fetched.unionByName(skipped, allowMissingColumns=True)
+        facts = {
+            "run_id": F.lit(self._progress.run_id),
+            "fetched_bytes": F.when(F.col("is_first") & is_stored(), F.col("receipt.size_bytes")),
+            "error_message": F.col("receipt.error_message"),
+        }
         lines = transfer_log(transfers, self._clock, with_fetches=True).unionByName(as_rows(self._spark, endings))
-        days_done = progress.days_done + [str(job["date_handled"]) for job in done]
-        self._commit(
-            replace(progress, days_done=days_done, open_jobs=[], finished=is_last and not cut_off),
+        return [
             Upsert(GRANULE, granules),
-            Append(FETCH_RESULT, results),
-            Upsert(JOB, local_rows(self._spark, JOB, verdicts)),
-            note_last_id(JOB, jobs[-1]["id"]),
+            Append(FETCH_RESULT, results.withColumns(facts)),
             *log_rows(self.ledger, lines),
-        )
+        ]
 
     def _fail_open_jobs(self, error: BaseException) -> None:
         """Mark the jobs of the unsaved wave, if there is one, as FAILED and log the error for each."""

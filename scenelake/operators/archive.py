@@ -43,8 +43,9 @@ def superseded(granules: DataFrame) -> DataFrame:
     """Held granules of whose scene a newer processing is held too."""
     versions = held_scenes(granules).select(*_SCENE, "uuid", "produced_at", "ingestion_date")
     of_scene = {"current": F.max(F.struct("produced_at", "ingestion_date", "uuid")), "version_count": F.count("*")}
+    hot = find_hot_keys(granules, _SCENE, derive=held_scenes)
     return (
-        with_group_values(versions, _SCENE, of_scene, find_hot_keys(granules, _SCENE, derive=held_scenes))
+        with_group_values(pin(versions) if hot else versions, _SCENE, of_scene, hot)
         .where(F.col("uuid") != F.col("current.uuid"))
         .select("uuid", "tile", "sensed_at", F.col("current.uuid").alias("current_uuid"), "version_count")
     )

@@ -80,10 +80,12 @@ def judge_updates(requests: DataFrame, stored: DataFrame, table: Table, hot: Hot
 
 
 def accepted(judged: DataFrame) -> DataFrame:
+    """The judged requests that take effect."""
     return judged.where(F.col("reason").isNull())
 
 
 def refused(judged: DataFrame) -> DataFrame:
+    """The judged requests that change nothing, each with its ``reason``."""
     return judged.where(F.col("reason").isNotNull())
 
 

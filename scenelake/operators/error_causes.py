@@ -38,7 +38,10 @@ def cause_clusters(log: DataFrame) -> DataFrame:
     example = F.struct(F.col("frame").isNull().alias("lacks_trace"), at, "id", summary, "details")
     kinds = pin(
         framed.groupBy(F.coalesce(F.nullif(template(summary), F.lit("")), unworded).alias("template"), "frame").agg(
-            F.count("*").alias("lines"), F.min(at).alias("first"), F.max(at).alias("last"), F.min(example).alias("example")
+            F.count("*").alias("lines"),
+            F.min(at).alias("first"),
+            F.max(at).alias("last"),
+            F.min(example).alias("example"),
         )
     )
     roots = component_roots(_near_templates(kinds.select("template").distinct())).withColumnRenamed("node", "template")

@@ -29,6 +29,7 @@ class AddColumn:
 
     @property
     def filling(self) -> Column:
+        """The new column's value in a row from before the step."""
         return F.expr(self.default or "NULL").cast(self.table.field(self.column).type)
 
 

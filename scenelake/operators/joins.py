@@ -87,8 +87,10 @@ class Batch:
         return lookup(self.rows, self.narrow(table, keys), keys, hot=hot)
 
     def join_to(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The inner join of ``table`` with the batch, for which as little of the table is shuffled as can be."""
-        return (table if self.is_small else self.narrow(table, keys)).join(self.join_side(), list(keys))
+        """The inner join of ``table`` with a batch of distinct keys, which shuffles as little of it as can be."""
+        # Spark moves a semi join down to the scan, past any shuffle that the table has been through.
+        how = "left_semi" if set(self.rows.columns) == set(keys) else "inner"
+        return (table if self.is_small else self.narrow(table, keys)).join(self.join_side(), list(keys), how)
 
     @property
     def _limit(self) -> int:

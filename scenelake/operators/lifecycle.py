@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import first_label
 from scenelake.functions.times import day_of
-from scenelake.schemas import Table
-from scenelake.sources.tables import local_rows
 
 EVENT_STATES = ("NOT_STARTED", "DOWNLOADING", "SUCCESS", "ERROR")
 END_STATES = ("SUCCESS", "ERROR")
 
 
 def state_events(events: DataFrame) -> DataFrame:
+    """The notifications that report a granule's state, as opposed to a job's."""
     return events.where(F.col("uuid").isNotNull() & F.col("status").isin(*EVENT_STATES))
 
 
@@ -90,7 +89,7 @@ def backlog_by_day(events: DataFrame, first_day: date, last_day: date) -> DataFr
     moves = day_ends.select(
         "report_day", F.stack(F.lit(2), "entered", F.lit(1), "left", F.lit(-1)).alias("status", "move")
     ).where(F.col("status").isNotNull())
-    statuses = local_rows(events.sparkSession, Table.of("state", status="string"), ({"status": s} for s in EVENT_STATES))
+    statuses = events.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit([*EVENT_STATES])).alias("status"))
     calendar = F.sequence(F.lit(first_day), F.lit(last_day), F.expr("INTERVAL 1 DAY"))
     quiet = statuses.select(F.explode(calendar).alias("report_day"), "status", F.lit(0).alias("move"))
     net = moves.unionByName(quiet).groupBy("report_day", "status").agg(F.sum("move").alias("move"))

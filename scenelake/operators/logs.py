@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions import log_lines
-from scenelake.functions.predicates import first_label
-from scenelake.functions.text import once
 from scenelake.functions.times import day_of, floor_time, seconds_between, span
 from scenelake.operators.skew import find_hot_keys
 from scenelake.operators.windows import with_group_values, with_rank
@@ -102,12 +100,9 @@ def failures_by_code(log: DataFrame, granules: DataFrame) -> DataFrame:
 def unnotified_steps(log: DataFrame, events: DataFrame) -> DataFrame:
     """The starts and ends of downloads that a job has logged but never notified, each with its first log time."""
     summary, step = F.col("summary"), ["uuid", "job_id", "status"]
-    status = first_label({status: log_lines.says(summary, wording) for status, wording in _LOGGED_AS.items()})
-    logged = (
-        log.where(F.col("job_id").isNotNull())
-        .select(log_lines.fetched_uuid(summary).alias("uuid"), "job_id", once(status).alias("status"), "logged_at")
-        .where(F.col("status").isNotNull())
-    )
+    status = log_lines.kind_of(summary, _LOGGED_AS).alias("status")
+    lines = log.where(F.col("job_id").isNotNull() & log_lines.says(summary, *_LOGGED_AS.values()))
+    logged = lines.select(log_lines.fetched_uuid(summary).alias("uuid"), "job_id", status, "logged_at")
     notified = events.where(F.col("status").isin(*_LOGGED_AS)).select(step)
     # One aggregation over both sources stands in for a join, so a granule's many repeats shrink before the shuffle.
     return (
@@ -139,7 +134,7 @@ def frequent_errors(log: DataFrame, min_share: float = 0.01) -> DataFrame:
 def upload_lines(log: DataFrame) -> DataFrame:
     """The lines that begin or confirm (``confirms``) an upload, with their ``uuid`` and ``worker``."""
     summary = F.col("summary")
-    return log.where(log_lines.says(summary, log_lines.STORING) | log_lines.says(summary, log_lines.STORED)).select(
+    return log.where(log_lines.says(summary, log_lines.STORING, log_lines.STORED)).select(
         "id",
         "logged_at",
         "job_id",

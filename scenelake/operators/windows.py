@@ -17,6 +17,7 @@ from scenelake.functions.predicates import all_of
 from scenelake.operators.joins import broadcast_if_small
 from scenelake.operators.skew import HotKeys, find_hot_keys
 from scenelake.scratch import pin
+from scenelake.session import task_count
 
 Order = Sequence[str | Column]
 
@@ -100,7 +101,9 @@ def with_earlier_max(
     ).where(F.col("_pieces_before") > 0)
     in_slice = earlier([*group, _SLICE], order)
     added = {name: F.greatest(f"_carried_{name}", F.max(value).over(in_slice)) for name, value in values.items()}
-    return _join_pieces(placed, carried, group, "left").withColumns(added).select(*rows.columns, *added)
+    # Hashing could send several slices of a hot group to the same task, so each is sent to the task of its number.
+    sliced = _join_pieces(placed, carried, group, "left").repartitionById(task_count(rows), F.col(_SLICE))
+    return sliced.withColumns(added).select(*rows.columns, *added)
 
 
 def _placed(rows: DataFrame) -> DataFrame:

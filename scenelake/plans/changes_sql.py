@@ -27,7 +27,8 @@ replay AS (
     SELECT k.uuid, 0 AS turn, CASE WHEN g.uuid IS NOT NULL THEN {_STORED} END AS held
     FROM (SELECT uuid FROM granule UNION SELECT uuid FROM requests) k LEFT JOIN granule g ON g.uuid = k.uuid
     UNION ALL
-    SELECT uuid, turn, CASE WHEN op = 'delete' THEN NULL WHEN {obeys_granule_rules("proposed")} THEN proposed ELSE held END
+    SELECT uuid, turn,
+           CASE WHEN op = 'delete' THEN NULL WHEN {obeys_granule_rules("proposed")} THEN proposed ELSE held END
     FROM (SELECT r.uuid, r.turn + 1 AS turn, c.op, r.held,
                  CASE WHEN r.held IS NULL AND c.op IN ('post', 'upsert') THEN {_POSTED}
                       WHEN r.held IS NOT NULL AND c.op IN ('put', 'upsert') THEN {_PUT} END AS proposed

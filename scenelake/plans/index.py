@@ -36,5 +36,6 @@ def all_plans() -> dict[str, Callable[..., DataFrame]]:
 
 def all_statements() -> dict[str, str]:
     """The DuckDB statement of each plan whose whole result one can state."""
-    found = {name: vars(import_module(f"{plan.__module__}_sql")).get(name.upper()) for name, plan in all_plans().items()}
+    modules = {name: import_module(f"{plan.__module__}_sql") for name, plan in all_plans().items()}
+    found = {name: getattr(module, name.upper(), None) for name, module in modules.items()}
     return {name: statement for name, statement in found.items() if statement}

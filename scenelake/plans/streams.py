@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from scenelake.jobs.feed_ingest import FEED_ENTRY
 from scenelake.jobs.transfer import Transfer
 from scenelake.plans.workspace import Workspace
-from scenelake.schemas import DOWNLOAD_EVENT, FEED_PAGE, GRANULE, JOB, JOB_LOG, PRODUCT_FILE
+from scenelake.schemas import DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG, PRODUCT_FILE
 from scenelake.sources.csv_files import stream_upload_files
-from scenelake.sources.tables import read_spread, read_table, spread, stream_table
+from scenelake.sources.tables import read_spread, read_table, stream_table
 from scenelake.streaming import feed, granules, monitors
 
 
@@ -21,17 +21,16 @@ def stream_feed_ingest(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Ingest feed pages as they arrive and append the wanted entries to a table."""
-    pages = spread(stream_table(spark, data_dir, FEED_PAGE, files_per_batch), data_dir, FEED_PAGE)
-    return feed.ingest_feed(Workspace(spark, data_dir, work_dir).ledger(), pages).catch_up().read(FEED_ENTRY)
+    work = Workspace(spark, data_dir, work_dir)
+    return feed.ingest_feed(work.ledger(), work.page_stream(files_per_batch)).catch_up().read(FEED_ENTRY)
 
 
 def stream_admit_once(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Admit each granule to the download queue exactly once while feed pages keep arriving and repeating."""
-    ledger = Workspace(spark, data_dir, work_dir).ledger(GRANULE)
-    pages = spread(stream_table(spark, data_dir, FEED_PAGE, files_per_batch), data_dir, FEED_PAGE)
-    return feed.admit_once(ledger, pages).catch_up().read(feed.DOWNLOAD_QUEUE)
+    work = Workspace(spark, data_dir, work_dir)
+    return feed.admit_once(work.ledger(GRANULE), work.page_stream(files_per_batch)).catch_up().read(feed.DOWNLOAD_QUEUE)
 
 
 def stream_granule_state(

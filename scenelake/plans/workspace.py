@@ -1,4 +1,4 @@
-"""Where a plan keeps what it writes."""
+"""Where a plan keeps what it writes, and where it finds the files that it reads."""
 
 from __future__ import annotations
 
@@ -12,14 +12,19 @@ from scenelake.jobs.books import start_books
 from scenelake.schemas import CSV_UPLOAD, FEED_PAGE, Table
 from scenelake.scratch import new_folder
 from scenelake.sources.csv_files import write_upload_files
-from scenelake.sources.feed import read_page_files, write_page_files
+from scenelake.sources.feed import read_page_files, stream_page_files, write_page_files
+from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.ledger import Ledger
 from scenelake.sources.object_store import ObjectStore
-from scenelake.sources.tables import read_spread
+from scenelake.sources.tables import read_spread, spread, stream_table
 
 
 class Workspace:
-    """A folder with a ledger and an object store, whose books start as the tables in ``data_dir``."""
+    """A folder with a ledger and an object store, whose books start as the tables in ``data_dir``.
+
+    Feed pages and CSV uploads are delivered as files, to the folders ``feed_page.json`` and ``csv_upload.csv`` in
+    ``data_dir``. Where such a folder is absent, the table of the same name serves as the archive of its files.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None):
         self.spark, self.data_dir = spark, data_dir
@@ -27,16 +32,29 @@ class Workspace:
         self.store = ObjectStore(f"{self.folder}/store")
 
     def ledger(self, *books: Table, copy: bool = False) -> Ledger:
+        """The ledger, with at least the tables ``books``. See ``start_books`` for ``copy``."""
         return start_books(Ledger(self.spark, f"{self.folder}/ledger"), self.data_dir, books, copy)
 
     def page_files(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The archived pages (of some days) replayed as the JSON files in which pages are delivered."""
-        pages, folder = read_spread(self.spark, self.data_dir, FEED_PAGE), new_folder(self.spark, "pages")
-        write_page_files(pages if days is None else pages.where(F.col("query_day").isin(days)), folder)
+        """The pages in the JSON files. Of an archive, only those of ``days`` are unpacked."""
+        if not (folder := self._delivered(FEED_PAGE, "json")):
+            pages, folder = read_spread(self.spark, self.data_dir, FEED_PAGE), new_folder(self.spark, "pages")
+            write_page_files(pages if days is None else pages.where(F.col("query_day").isin(days)), folder)
         return read_page_files(self.spark, folder)
 
+    def page_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The pages as their files land, be they JSON files or those of the archive."""
+        if folder := self._delivered(FEED_PAGE, "json"):
+            return stream_page_files(self.spark, folder, files_per_batch)
+        return spread(stream_table(self.spark, self.data_dir, FEED_PAGE, files_per_batch), self.data_dir, FEED_PAGE)
+
     def upload_folder(self) -> str:
-        """A folder with the archived uploads replayed as CSV files."""
-        folder = f"{self.folder}/inbox/csv"
-        write_upload_files(read_spread(self.spark, self.data_dir, CSV_UPLOAD), folder)
+        """The folder with the CSV files. An archive is unpacked into the workspace."""
+        if not (folder := self._delivered(CSV_UPLOAD, "csv")):
+            folder = f"{self.folder}/inbox/csv"
+            write_upload_files(read_spread(self.spark, self.data_dir, CSV_UPLOAD), folder)
         return folder
+
+    def _delivered(self, table: Table, extension: str) -> str | None:
+        folder = f"{self.data_dir.rstrip('/')}/{table.name}.{extension}"
+        return folder if SharedPath(self.spark, folder).exists() else None

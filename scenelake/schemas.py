@@ -50,16 +50,19 @@ class Table:
 
     @property
     def value_fields(self) -> tuple[Field, ...]:
+        """The fields outside the key."""
         return self.fields[self.key_size :]
 
     @property
     def ddl(self) -> str:
+        """The schema as Spark's readers take it."""
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
     def without(self, *names: str) -> Table:
+        """The same table with fewer columns."""
         fields = tuple(field for field in self.fields if field.name not in names)
         return replace(self, fields=fields, day_of=None if self.day_of in names else self.day_of)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time as wall
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
 
 from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, TileFilter, read_filter
@@ -27,7 +27,8 @@ class RunSettings:
 
     ``today`` and ``start_time`` say when the run begins; nothing reads the date from the machine. ``budget`` is
     the most granules that one day's job may fetch (``None``: no limit). ``allow_repeat`` fetches held granules
-    again, and ``main_only`` leaves out the sweep of earlier days.
+    again, and ``main_only`` leaves out the sweep of earlier days. ``save_every`` has the books saved after about so
+    many files, which bounds what a crash makes the run fetch again; by default they are saved once per wave.
     """
 
     today: date
@@ -41,14 +42,22 @@ class RunSettings:
     sweep_days: int = SWEEP_DAYS
     start_time: time = time(0, 0)
     cutoff: time = CUTOFF
+    save_every: int | None = None
 
     def __post_init__(self) -> None:
         if self.budget is not None and self.budget < 0:
             raise ValueError(f"the budget cannot be negative: {self.budget}")
+        if self.save_every is not None and self.save_every < 1:
+            raise ValueError(f"the books cannot be saved every {self.save_every} files")
         if not self.bucket or "/" in self.bucket:
             raise ValueError(f"not a bucket name: {self.bucket!r}")
         read_filter(self.tile_filter)
 
+    @property
+    def request(self) -> str:
+        """What is to be fetched, apart from when and in which steps. A stopped run is resumed if this is the same."""
+        return repr(replace(self, start_time=time.min, cutoff=time.min, save_every=None))
+
     @property
     def default_day(self) -> date:
         """The ingestion day of the main job."""

@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from scenelake.functions.predicates import first_label
 from scenelake.functions.text import captured, enclosed_json, json_value, once
 from scenelake.schemas import FEED_PAGE
+from scenelake.sources.tables import batch_limit
 
 _TOTAL = "opensearch:totalResults"
 _ITEM = "struct<id:string,title:string,date:array<struct<name:string,content:string>>>"
 _FEED = f"struct<`{_TOTAL}`:string,entry:array<{_ITEM}>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-_PAGE_FILES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "columnNameOfCorruptRecord": "torn_line"}
+_PAGE_LINE = f"{FEED_PAGE.ddl}, torn_line string"
+_PAGE_FILES = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "columnNameOfCorruptRecord": "torn_line",
+    "maxStringLen": str(2**31 - 1),
+}
 
 
 def write_page_files(pages: DataFrame, folder: str) -> None:
@@ -23,13 +29,13 @@ def write_page_files(pages: DataFrame, folder: str) -> None:
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Pages from JSON files. If the files lie in ``query_day=...`` folders, a filter on the day skips the others."""
-    return _keep_torn_lines(spark.read.schema(f"{FEED_PAGE.ddl}, torn_line string").options(**_PAGE_FILES).json(folder))
+    return _keep_torn_lines(spark.read.schema(_PAGE_LINE).options(**_PAGE_FILES).json(folder))
 
 
-def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Pages from JSON files as they land."""
-    reader = spark.readStream.schema(f"{FEED_PAGE.ddl}, torn_line string").option("maxFilesPerTrigger", files_per_batch)
-    return _keep_torn_lines(reader.options(**_PAGE_FILES).json(folder))
+    reader = spark.readStream.schema(_PAGE_LINE).options(**_PAGE_FILES, **batch_limit(spark, files_per_batch))
+    return _keep_torn_lines(reader.json(folder))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

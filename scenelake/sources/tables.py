@@ -16,6 +16,7 @@ _ROW_GROUP_BYTES = 128 << 20
 
 
 def table_path(data_dir: str, table: Table) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
 
 
@@ -48,16 +49,19 @@ def spread(rows: DataFrame, data_dir: str, table: Table) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a table's files as a stream. By default a micro-batch takes about one row group per core."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch is None:
-        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES)
-    else:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow a table's files as a stream."""
+    reader = spark.readStream.schema(table.ddl).options(**batch_limit(spark, files_per_batch))
     # A file stream accepts a single file only through a glob, hence the braces.
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{table.name}.parquet}}")
 
 
+def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
+    """The option that sizes a file stream's micro-batches. By default one takes about a row group per core."""
+    if files_per_batch is None:
+        return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES}
+    return {"maxFilesPerTrigger": files_per_batch}
+
+
 def local_rows(spark: SparkSession, table: Table, rows: Iterable[Mapping[str, object]] = ()) -> DataFrame:
     """A few rows given as mappings, such as a run's jobs. Columns that a row leaves out take their defaults."""
     schema = StructType.fromDDL(table.ddl)

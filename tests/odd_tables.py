@@ -38,9 +38,13 @@ ODD_TITLES = [
     "t" * 513,
 ]
 STATUSES = [*schemas.GRANULE_STATUSES, "SUCCESS", "SUCCESS", "ERROR"]
+DETAILS = [None, "", "Code: 3", "Code: 03\nmore", "Code: 3\r\n", "Code: 1234567890", "\nCode: 3"]
+OPS = ["post", "post", "put", "put", "put", "delete"]
 JOB_IDS = list(range(1, 25))
 # Held granules whose files share one base name, with their contents.
 NAMESAKES = {"twin-a": b"kept", "twin-b": b"kept", "twin-c": b"overwritten"}
+# The error codes of a granule's attempts, one per day. It succeeds once, at 0, and never again.
+HOPELESS = {"hopeless": [3, 3, 0, 22, None, 2, None]}
 
 
 def write_odd_tables(folder: Path, seed: int) -> None:
@@ -96,7 +100,8 @@ class _Maker(Random):
         bad = (f"{at:%F}T24:00:00Z", f"{at:%F %T}Z", f"{at:%FT%T}", f"{at:%FT%T}.5Z", f"{at:%FT%T}Z\n", "", None, 7)
         stamp = self.pick(f"{at:%FT%T}{self.choice(['', '.000', '.001'])}Z", "2021-02-30T00:00:00Z", *bad, rate=0.1)
         dates = [{"name": self.pick("ingestiondate", "IngestionDate", rate=0.03), "content": stamp}]
-        dates = self.pick(dates, [], None, [None, 3, *dates], [*dates, {"name": "ingestiondate", "content": f"{at:%FT%T}Z"}])
+        second = {"name": "ingestiondate", "content": f"{at:%FT%T}Z"}
+        dates = self.pick(dates, [], None, [None, 3, *dates], [*dates, second])
         item = {"id": self.pick(self.any_uuid(), "", None, rate=0.04), "title": self.any_title(), "date": dates}
         return self.pick(item, None, "text", 5, [], {}, {"id": "untitled"}, rate=0.05)
 
@@ -156,7 +161,8 @@ class _Maker(Random):
     def granule(self) -> list[dict]:
         held = {"title": title(), "s3_location": "scene-store/twin.zip", "download_status": "SUCCESS"}
         namesakes = [held | {"uuid": uuid, "checksum": md5(content)} for uuid, content in NAMESAKES.items()]
-        return namesakes + [self.granule_row(uuid) for uuid in self.some_uuids(0.7)]
+        hopeless = [{"uuid": uuid, "title": title(), "download_status": "ERROR"} for uuid in HOPELESS]
+        return namesakes + hopeless + [self.granule_row(uuid) for uuid in self.some_uuids(0.7)]
 
     def job(self) -> list[dict]:
         return [
@@ -182,12 +188,16 @@ class _Maker(Random):
             "job_id": self.pick(self.choice(JOB_IDS), 1, 1, 2, None, 99, rate=0.7),
             "log_level": self.pick(self.choice(schemas.LOG_LEVELS), "ERROR", "error"),
             "summary": self.pick(summary, None, "", summary + "\n", "Fetch failed ", "s" * 513),
-            "details": self.choice([None, "", "Code: 3", "Code: 03\nmore", "Code: 3\r\n", "Code: 1234567890", "\nCode: 3"]),
+            "details": self.choice(DETAILS),
         }
 
     def job_log(self) -> list[dict]:
         return self.numbered([self.log_row() for _ in range(500)], "id")
 
+    def delay(self, status: str) -> timedelta:
+        """Mostly none for a start or the feed's end, and exactly the ten minutes of a stall for other events."""
+        return timedelta(seconds=self.pick(0 if "D" in status else 600, 0, 5, 600.000001, rate=0.3))
+
     def download_event(self) -> list[dict]:
         events = []
         for job_id in [*JOB_IDS[:-2], 99]:
@@ -203,13 +213,20 @@ class _Maker(Random):
                     "uuid": uuid,
                     "job_id": job_id,
                     "status": status,
-                    "event_time": start + timedelta(0, self.pick(0 if "D" in status else 600, 0, 5, 600.000001, rate=0.3)),
+                    "event_time": start + self.delay(status),
                     "checksum": self.checksum(uuid),
                     "error_code": self.choice([None, 2, 22]),
                 }
                 for uuid, status in reports
             ]
-        return self.with_copies(self.numbered(events, "event_id"))
+        in_vain = [
+            {"uuid": uuid, "job_id": 50 + turn, "status": status, "event_time": midnight, "error_code": code}
+            for uuid, codes in HOPELESS.items()
+            for turn, (code, midnight) in enumerate(zip(codes, (datetime.combine(day, time()) for day in DAYS)))
+            for status in ("DOWNLOADING", "SUCCESS" if code == 0 else "ERROR")
+        ]
+        in_vain = [event | {"event_id": event_id} for event_id, event in enumerate(in_vain, 100_000)]
+        return in_vain + self.with_copies(self.numbered(events, "event_id"))
 
     def bucket_object(self) -> list[dict]:
         paths = {f"{self.pick('scene-store', 'trial-store')}/{self.names[uuid]}": uuid for uuid in self.some_uuids(0.8)}
@@ -230,7 +247,7 @@ class _Maker(Random):
             requests.append(
                 {name: self.pick(value, None, rate=0.05) for name, value in row.items()}
                 | {
-                    "op": self.pick(self.choice(["post", "post", "put", "put", "put", "delete"]), "PUT", "upsert", rate=0.05),
+                    "op": self.pick(self.choice(OPS), "PUT", "upsert", rate=0.05),
                     "given_fields": self.pick(given, None, [], [*given, None, "uuid", "other", *given]),
                 }
             )
@@ -275,7 +292,10 @@ class _Maker(Random):
         rows = []
         for _ in range(400):
             name = self.choice(["granule", "job_log"])
-            row = self.granule_row(self.any_uuid(60)) if name == "granule" else self.log_row() | {"id": self.randint(1, 40)}
+            if name == "granule":
+                row = self.granule_row(self.any_uuid(60))
+            else:
+                row = self.log_row() | {"id": self.randint(1, 40)}
             kept = {key: self.pick(value, None, "n/a", rate=0.04) for key, value in row.items() if self.random() > 0.02}
             body = json.dumps(kept, default=str)
             rows.append(

@@ -45,7 +45,8 @@ class World:
             rows = [known | {"uuid": uuid, "download_status": status} for uuid, status in stored.items()]
             job = {"id": 7, "job_name": "earlier", "start_time": at(MAIN, 0), "status": "FAILED"}
             ledger.commit(
-                Replace(GRANULE, local_rows(self.spark, GRANULE, rows)), Replace(JOB, local_rows(self.spark, JOB, [job]))
+                Replace(GRANULE, local_rows(self.spark, GRANULE, rows)),
+                Replace(JOB, local_rows(self.spark, JOB, [job])),
             )
 
     def run(self, settings=SETTINGS, **options) -> Acquisition:
@@ -116,7 +117,9 @@ def test_a_main_job_stores_files_and_keeps_the_books(ledger, store):
 @pytest.mark.parametrize(("budget", "allow_repeat"), [(None, False), (None, True), (4, False)])
 def test_waves_equal_days_one_after_another(ledger, store, budget, allow_repeat):
     random, uuids = Random(11), [f"u{n}" for n in range(30)]
-    listings = [(day, uuid, at(day, random.choice([0, 5, 24]))) for day in SETTINGS.days for uuid in random.sample(uuids, 18)]
+    listings = [
+        (day, uuid, at(day, random.choice([0, 5, 24]))) for day in SETTINGS.days for uuid in random.sample(uuids, 18)
+    ]
     statuses = {uuid: random.choice(["ERROR", "INVALID", "SUCCESS", "NOT_STARTED"]) for uuid in uuids[:12]}
     unreadable = set(random.sample(uuids, 10))
     world = World(ledger, store, listings, statuses, unreadable)
@@ -134,7 +137,8 @@ def test_waves_equal_days_one_after_another(ledger, store, budget, allow_repeat)
                 expected.append((day, uuid, decision, statuses[uuid]))
     assert sorted(results.select("query_day", "uuid", "decision", "download_status").collect()) == sorted(expected)
     assert sorted(world.read(GRANULE).select("uuid", "download_status").collect()) == sorted(statuses.items())
-    assert world.objects().keys() == {uuid for _, uuid, how, status in expected if how != "SKIP" and status == "SUCCESS"}
+    stored = {uuid for _, uuid, decision, status in expected if decision != "SKIP" and status == "SUCCESS"}
+    assert world.objects().keys() == stored
 
 
 def test_a_budget_of_zero_fetches_nothing(ledger, store):
@@ -182,13 +186,33 @@ def test_a_restart_fetches_only_what_was_not_saved(ledger, store, monkeypatch, k
     written_at = world.objects()["early"].stat().st_mtime_ns
 
     results = by_key(world.run().catch_up(world.pages, waves=2))
-    assert {uuid: row["decision"] for uuid, row in results.items()} == dict.fromkeys(["early", "broken", "late"], "INSERT")
+    decisions = {uuid: row["decision"] for uuid, row in results.items()}
+    assert decisions == dict.fromkeys(["early", "broken", "late"], "INSERT")
     assert world.jobs() == [(OLDEST, "SUCCESS"), (MAIN, "FAILED"), (MAIN, "SUCCESS")]
     assert world.objects()["early"].stat().st_mtime_ns == written_at
-    starts = Counter(row["summary"] for row in rows_of(world.read(JOB_LOG)) if row["summary"].startswith("Fetch started"))
+    summaries = [row["summary"] for row in rows_of(world.read(JOB_LOG))]
+    starts = Counter(summary for summary in summaries if summary.startswith("Fetch started"))
     assert set(starts.values()) == {1}
 
 
+def test_a_wave_that_is_saved_in_parts_resumes_after_the_last_saved_part(ledger, store):
+    uuids = [f"u{n}" for n in range(24)]
+    listings = [(day, uuid, at(MIDDLE, 0)) for day in (OLDEST, MIDDLE) for uuid in uuids]
+    world, save = World(ledger, store, listings, unreadable=set(uuids[:12])), count(1)
+    with pytest.raises(RunStopped):
+        world.run(replace(SETTINGS, save_every=20), stop_requested=lambda: next(save) == 4).nightly(world.pages)
+    saved = by_key(world.read(GRANULE))
+    written_at = {uuid: path.stat().st_mtime_ns for uuid, path in world.objects().items() if uuid in saved}
+    assert 0 < len(written_at) < len(saved) < len(uuids)
+
+    results = world.run().nightly(world.pages).select("query_day", "uuid", "decision")
+    later_decisions = [(MIDDLE, uuid, "RETRY" if uuid in uuids[:12] else "SKIP") for uuid in uuids]
+    assert sorted(results.collect()) == sorted([(OLDEST, uuid, "INSERT") for uuid in uuids] + later_decisions)
+    assert [status for _, status in world.jobs()] == ["SUCCESS", "FAILED", "FAILED", "SUCCESS", "SUCCESS"]
+    assert {uuid: world.objects()[uuid].stat().st_mtime_ns for uuid in written_at} == written_at
+    assert world.read(JOB_LOG).where("summary LIKE 'Fetch started %'").count() == len(uuids)
+
+
 def test_catching_up_gives_new_granules_their_days_job(spark, odd_dir, tmp_path):
     table = plans.acquire_all_days(spark, odd_dir, work_dir=str(tmp_path))
     assert_same_rows(table.drop("downloaded_at", "downloader_job_id"), sql_rows(odd_dir, GRANULES_AFTER_CATCH_UP))

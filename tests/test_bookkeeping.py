@@ -20,12 +20,14 @@ NOW = datetime(2021, 4, 11, 22)
 
 def test_a_rerun_appends_no_call_twice(spark, ledger):
     def calls(levels):
-        return local_rows(spark, LOG_CALL, ({"call_id": id, "called_at": NOW, "log_level": level} for id, level in levels.items()))
+        rows = ({"call_id": call_id, "called_at": NOW, "log_level": level} for call_id, level in levels.items())
+        return local_rows(spark, LOG_CALL, rows)
 
     first = {30: None, 10: "ERROR", 20: "TRACE"}
     assert sorted(append_calls(ledger, calls(first)).select("id", "call_id").collect()) == [(1, 10), (2, 30)]
     assert append_calls(ledger, calls(first | {5: "WARNING"})).select("id", "call_id").collect() == [(3, 5)]
-    assert sorted(ledger.read(JOB_LOG).select("id", "log_level").collect()) == [(1, "ERROR"), (2, "INFO"), (3, "WARNING")]
+    log = ledger.read(JOB_LOG).select("id", "log_level")
+    assert sorted(log.collect()) == [(1, "ERROR"), (2, "INFO"), (3, "WARNING")]
     assert ledger.read(REJECTED_CALL).select("call_id", "reason").collect() == [(20, "log_level_invalid")]
 
 
@@ -84,7 +86,8 @@ def test_a_stopped_migration_leaves_the_last_finished_version(spark, odd_dir, le
 
 def test_books_are_created_from_nothing_and_unknown_versions_are_refused(ledger):
     migrate(ledger, 4, NOW)
-    assert [(ledger.read(table).columns, ledger.read(table).count()) for table in BOOKS] == [(t.columns, 0) for t in BOOKS]
+    for table in BOOKS:
+        assert (ledger.read(table).columns, ledger.read(table).count()) == (table.columns, 0)
     migrate(ledger, 1, NOW)
     assert ledger.tables == []
     with pytest.raises(ValueError, match="no schema version 9"):

@@ -99,7 +99,8 @@ def test_any_text_survives_being_written_as_csv_and_parsed(spark):
         records = [["uuid", "title"]]
         records += [["".join(random.choices('ab,"\n\r\\ 🛰', k=random.randint(0, 5))) for _ in "12"] for _ in range(8)]
         quoting, text = random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), StringIO()
-        csv.writer(text, quoting=quoting, lineterminator="\n" if quoting == csv.QUOTE_ALL else "\r\n").writerows(records)
+        line_end = "\n" if quoting == csv.QUOTE_ALL else "\r\n"
+        csv.writer(text, quoting=quoting, lineterminator=line_end).writerows(records)
         bodies.append(text.getvalue())
         expected += records
     assert [row["fields"] for row in parsed(spark, bodies).collect()] == expected
@@ -153,5 +154,6 @@ def test_jobs_and_log_lines_load_from_csv_too(spark, ledger, tmp_path):
         (inbox / "upload-1.csv").write_text(body)
         load_uploads(ledger, read_upload_files(spark, str(inbox)), table)
     ledger.commit(*log_lines(ledger, [Line(datetime(2021, 3, 5), None, "after")]))
-    assert ledger.read(JOB).select("id", "needs_review", "review_number", "status").collect() == [(5, True, 0, "STARTED")]
+    jobs = ledger.read(JOB).select("id", "needs_review", "review_number", "status")
+    assert jobs.collect() == [(5, True, 0, "STARTED")]
     assert sorted(ledger.read(JOB_LOG).select("id", "log_level").collect()) == [(1, "INFO"), (2, "INFO"), (3, "INFO")]

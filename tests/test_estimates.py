@@ -24,6 +24,8 @@ from scenelake.settings import RunSettings
 from scenelake.sources.tables import local_rows, read_table
 from tests.support import assert_same_rows, by_key, rows_of, sql_rows
 
+MINUTE = timedelta(minutes=1)
+
 
 @pytest.fixture(scope="module")
 def large_dir(data_root):
@@ -38,7 +40,8 @@ def data_dir(request):
 def test_distinct_counts_are_close(spark, data_dir):
     estimates = by_key(feed.approx_distinct_granules(spark, data_dir), "query_day")
     exact = sql_rows(data_dir, feed_sql.DISTINCT_GRANULES)
-    assert {day: row["listings"] for day, row in estimates.items()} == {row["query_day"]: row["listings"] for row in exact}
+    listings = {day: row["listings"] for day, row in estimates.items()}
+    assert listings == {row["query_day"]: row["listings"] for row in exact}
     for row in exact:
         for name in ("granules", "tiles", "sweep_granules"):
             assert estimates[row["query_day"]][name] == pytest.approx(row[name], rel=0.05, abs=2)
@@ -48,7 +51,8 @@ def test_large_distinct_counts_do_not_change_with_repeats_or_order(spark):
     day = F.date_add(F.lit(date(2021, 3, 1)), (F.col("id") % 2).cast("int"))
     entries = spark.range(400_000).select(day.alias("query_day"), F.hex("id").alias("uuid"), F.lit("").alias("title"))
     estimates = distinct_estimates(entries).drop("listings")
-    assert_same_rows(distinct_estimates(entries.union(entries.sample(0.3, seed=1)).repartition(7)).drop("listings"), estimates)
+    repeated = entries.union(entries.sample(0.3, seed=1)).repartition(7)
+    assert_same_rows(distinct_estimates(repeated).drop("listings"), estimates)
     assert estimates.orderBy(F.desc("query_day")).first()[1:] == pytest.approx((200_000, 0, 400_000), rel=0.05)
 
 
@@ -72,7 +76,8 @@ def test_frequent_errors_are_all_found_and_rare_ones_left_out(spark, data_dir):
 
 
 def test_a_frequent_error_stands_out_from_very_many_rare_ones(spark):
-    summary = F.when(F.col("id") % 100 == 0, "one percent").otherwise(F.translate(F.hex("id"), "0123456789", "ghijklmnop"))
+    rare = F.translate(F.hex("id"), "0123456789", "ghijklmnop")
+    summary = F.when(F.col("id") % 100 == 0, "one percent").otherwise(rare)
     log = spark.range(200_000).select(F.lit("ERROR").alias("log_level"), summary.alias("summary"))
     assert dict(frequent_errors(log).collect()) == {"one percent": pytest.approx(2000, abs=200)}
     assert frequent_errors(log.limit(0)).isEmpty()
@@ -92,7 +97,7 @@ def test_exceptions_are_grouped_by_cause(spark):
     # Messages and traces made up for the test. Each list is one cause.
     causes = [
         ["store rejects label 'abc'", "store rejects label 'xyz'", "store rejects label 'q'; " * 3 + "store rej"],
-        ["worker ran out of memory at 31 MB", "worker ran out of memory at 4096 MB", "worker ran out of memory at 2 GB"],
+        [f"worker ran out of memory at {size}" for size in ("31 MB", "4096 MB", "2 GB")],
         ["cannot open /in/a.zip for reading", "cannot open /elsewhere/b.zip for reading"],
         ["store asks to slow down"],
         [None, ""],
@@ -110,7 +115,8 @@ def test_exceptions_are_grouped_by_cause(spark):
 def test_a_few_causes_cover_every_logged_exception(spark, large_dir):
     clusters = by_key(logs.error_cause_clusters(spark, large_dir), "cause")
     exceptions = "log_level = 'ERROR' AND NOT coalesce(summary, '') LIKE 'Fetch failed %'"
-    assert sum(row["log_lines"] for row in clusters.values()) == read_table(spark, large_dir, JOB_LOG).where(exceptions).count()
+    logged = read_table(spark, large_dir, JOB_LOG).where(exceptions).count()
+    assert sum(row["log_lines"] for row in clusters.values()) == logged
     assert 8 <= len(clusters) <= 15
 
 
@@ -136,7 +142,8 @@ def test_failure_risk_ranks_held_out_attempts_and_the_saved_model_agrees(spark,
 
 
 def test_predicted_durations_beat_the_training_median(spark, large_dir):
-    timed = [row for row in sql_rows(large_dir, DOWNLOAD_ATTEMPTS) if row["outcome"] == "SUCCESS" and row["duration_seconds"]]
+    attempts = sql_rows(large_dir, DOWNLOAD_ATTEMPTS)
+    timed = [row for row in attempts if row["outcome"] == "SUCCESS" and row["duration_seconds"]]
     usual = median(row["duration_seconds"] for row in timed if row["started_at"] < TRAINING_END)
     scored = downloads.download_duration_model(spark, large_dir).collect()
     assert len(scored) == sum(row["started_at"] >= TRAINING_END for row in timed)
@@ -175,9 +182,10 @@ def test_the_forecast_adds_up_the_saved_models_predictions_in_run_order(spark, d
 def test_only_failures_known_before_the_start_are_features(spark):
     spans = {1: (5, 0), 2: (10, 30), 3: (20, 25), 4: (30, 40), 5: (50, 60)}
     events = [
-        {"event_id": 0, "uuid": "a", "job_id": job, "status": status, "event_time": datetime(2021, 3, 1, *divmod(minute, 60))}
+        {"event_id": 0, "uuid": "a", "job_id": job, "status": status, "event_time": RUN_START + minute * MINUTE}
         for job, minutes in spans.items()
         for status, minute in zip(("DOWNLOADING", "ERROR"), minutes)
     ]
-    features = attempt_features(attempts_of(local_rows(spark, DOWNLOAD_EVENT, events)), local_rows(spark, CATALOGUE_PRODUCT))
+    attempts = attempts_of(local_rows(spark, DOWNLOAD_EVENT, events))
+    features = attempt_features(attempts, local_rows(spark, CATALOGUE_PRODUCT))
     assert dict(features.select("job_id", "earlier_failures").collect()) == {1: 0, 2: 1, 3: 1, 4: 2, 5: 4}

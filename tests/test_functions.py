@@ -83,7 +83,10 @@ def test_a_title_can_have_a_tile_without_being_standard(applied):
         ("bigint", {"007": 7, "-5": -5, str(2**63 - 1): 2**63 - 1}, ["", "+5", "1.0", " 1", "1\n", "٣", str(2**63)]),
         (
             "timestamp_ntz",
-            {"2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30), "0001-01-01 00:00:00.000001": datetime(1, 1, 1, 0, 0, 0, 1)},
+            {
+                "2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30),
+                "0001-01-01 00:00:00.000001": datetime(1, 1, 1, 0, 0, 0, 1),
+            },
             ["2021-03-14", "2021-02-30 00:00:00", "2021-03-14T02:30:00", "2021-03-14 24:00:00", "0000-01-01 00:00:00"],
         ),
     ],
@@ -106,7 +109,8 @@ def test_midnight_belongs_to_two_search_days(applied):
 
 def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(applied):
     def facts(at):
-        return F.struct(times.floor_time(at, timedelta(hours=1)), times.seconds_between(times.moment(date(2021, 3, 14)), at))
+        midnight = times.moment(date(2021, 3, 14))
+        return F.struct(times.floor_time(at, timedelta(hours=1)), times.seconds_between(midnight, at))
 
     moments = [datetime(2021, 3, 14, 2, 59, 59, 999999), datetime(2021, 3, 14, 4)]
     assert applied(facts, moments, "timestamp_ntz") == [(datetime(2021, 3, 14, 2), 10799.999999), (moments[1], 14400)]
@@ -116,11 +120,12 @@ def test_checksums_and_locations(applied):
     assert applied(files.checksum_of, [b"", b"abc", None], "binary") == [md5(b""), md5(b"abc"), None]
     texts = ["ff", "FF", "Ff", " ff", "ﬀ", None]
     assert applied(lambda text: files.same_checksum(text, F.lit("FF")), texts) == [True] * 3 + [False, False, None]
-    assert applied(lambda path: files.store_location("b", path), ["x.zip", "/a//x y", "a/"]) == ["b/x.zip", "b/x y", "b/"]
+    locations = applied(lambda path: files.store_location("b", path), ["x.zip", "/a//x y", "a/"])
+    assert locations == ["b/x.zip", "b/x y", "b/"]
 
 
 def test_only_whole_summaries_count(applied):
-    summaries = ["Storing u#1 at #07", "Storing u at #1\n", "Storing  at #1", "Storing u v at #1", "Storing u at #1234567890"]
+    summaries = [f"Storing {rest}" for rest in ("u#1 at #07", "u at #1\n", " at #1", "u v at #1", "u at #1234567890")]
     assert applied(lambda text: log_lines.says(text, log_lines.STORING), summaries) == [True] + [False] * 4
     parts = applied(lambda text: F.struct(log_lines.uploaded_uuid(text), log_lines.upload_worker(text)), summaries[:1])
     assert parts == [("u#1", 7)]

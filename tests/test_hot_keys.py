@@ -53,7 +53,7 @@ def test_only_measured_small_sides_are_broadcast(spark, limit, is_broadcast):
 
 def test_nested_values_are_weighed_and_lists_are_never_broadcast(spark):
     text = F.repeat(F.lit("x"), 1000)
-    batch = joins.Batch.of(spark.range(100).withColumns({"nested": F.struct(text.alias("text")), "list": F.array("id")}))
+    batch = joins.Batch.of(spark.range(100).withColumns({"nested": F.struct(text), "list": F.array("id")}))
     with session_settings(spark, {joins.BROADCAST_BYTES: "50000"}):
         assert [batch.select(name).is_small for name in ("id", "nested", "list")] == [True, False, False]
 
@@ -107,7 +107,9 @@ def test_earlier_maximum_is_carried_across_slices(skewed):
     rare = F.when(F.col("id") % 1000 == 10, F.col("value"))
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.withColumn("seen", F.max(rare).over(earlier))
-    assert_same_rows(windows.with_earlier_max(skewed, ["key"], ["id"], {"seen": rare}), expected)
+    carried = windows.with_earlier_max(skewed, ["key"], ["id"], {"seen": rare})
+    assert_same_rows(carried, expected)
+    assert max(map(len, carried.rdd.glom().collect())) < 1000
 
 
 def test_components_of_long_chains_stars_and_random_links(spark):

@@ -12,10 +12,12 @@ from pyspark.errors import StreamingQueryException
 from scenelake.jobs.books import start_books
 from scenelake.jobs.csv_load import CSV_RECEIPT
 from scenelake.plans import streams
+from scenelake.plans.feed import feed_parse
 from scenelake.plans.feed_sql import ADMISSION_DECISIONS
 from scenelake.plans.index import all_statements
-from scenelake.schemas import DOWNLOAD_EVENT, FEED_PAGE, GRANULE, JOB, JOB_LOG
-from scenelake.sources.csv_files import stream_upload_files
+from scenelake.schemas import CSV_UPLOAD, DOWNLOAD_EVENT, FEED_PAGE, GRANULE, JOB, JOB_LOG
+from scenelake.sources.csv_files import stream_upload_files, write_upload_files
+from scenelake.sources.feed import write_page_files
 from scenelake.sources.ledger import Ledger, Note
 from scenelake.sources.tables import local_rows, read_table, stream_table
 from scenelake.streaming import monitors
@@ -94,6 +96,14 @@ def test_each_granule_is_admitted_once(spark, odd_dir, tmp_path):
     assert granules == by_key(read_table(spark, odd_dir, GRANULE)) | inserted
 
 
+def test_delivered_files_are_read_in_place_of_the_archives(spark, odd_dir, tmp_path):
+    data_dir = copytree(odd_dir, tmp_path / "data", ignore=ignore_patterns("feed_page.*", "csv_upload.*"))
+    write_page_files(read_table(spark, odd_dir, FEED_PAGE), str(data_dir / "feed_page.json"))
+    write_upload_files(read_table(spark, odd_dir, CSV_UPLOAD), str(data_dir / "csv_upload.csv"))
+    for plan in (streams.stream_feed_ingest, streams.stream_csv_upsert, feed_parse):
+        assert_same_rows(plan(spark, str(data_dir)), sql_rows(odd_dir, STATEMENTS[plan.__name__]))
+
+
 def test_each_csv_file_is_applied_once(spark, odd_dir, ledger, tmp_path):
     (inbox := tmp_path / "inbox").mkdir()
     uploads = pq.read_table(f"{odd_dir}/csv_upload.parquet").sort_by("upload_id").to_pylist()

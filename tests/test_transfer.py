@@ -55,7 +55,8 @@ def test_only_files_that_pass_their_checksum_are_stored(spark, downloads, store)
     products = [{"uuid": uuid, "checksum": checksum} for uuid, checksum in (published | {"absent": None}).items()]
     (bucket(store) / "blocked" / "by a folder").mkdir(parents=True)
     transfer = Transfer(downloads(dict.fromkeys(published, b"x") | {"unreadable": None}), store)
-    results = by_key(transfer_missing(local_rows(spark, CATALOGUE_PRODUCT, products), local_rows(spark, GRANULE), transfer))
+    catalogue = local_rows(spark, CATALOGUE_PRODUCT, products)
+    results = by_key(transfer_missing(catalogue, local_rows(spark, GRANULE), transfer))
     assert {uuid: row["outcome"] for uuid, row in results.items()} == {
         "good": "SUCCESS",
         "unsummed": "SUCCESS",
@@ -130,8 +131,10 @@ def test_a_spooled_copy_is_removed_only_once_it_is_stored(downloads, ledger, sto
         "unreadable": ("FAILED", "ERROR"),
         "untracked": ("STORED", None),
     }
-    assert [path.read_bytes() for path in Path(spool.folder.removeprefix("file:")).rglob("*") if path.is_file()] == [b"b"]
-    assert {path.name: content for path, content in all_files(store).items()} == {"good": b"g", "empty": b"", "untracked": b"u"}
+    left = [path.read_bytes() for path in Path(spool.folder.removeprefix("file:")).rglob("*") if path.is_file()]
+    assert left == [b"b"]
+    objects = {path.name: content for path, content in all_files(store).items()}
+    assert objects == {"good": b"g", "empty": b"", "untracked": b"u"}
     good = by_key(ledger.read(GRANULE))["good"]
     assert (good["checksum"], good["validated"], good["downloaded_at"].date()) == (md5(b"g"), False, NOW.date())
     errors = ledger.read(JOB_LOG).where("log_level = 'ERROR'").collect()
@@ -146,7 +149,8 @@ def test_a_callers_download_folder_is_uploaded_and_left_alone(downloads, ledger,
     notices = downloads(contents | {"lost.zip": b""}).drop("content")
     transfer = Transfer(notices, store, fetcher=Fetcher.from_folder(ledger.spark, str(inbox)))
     results = by_key(upload_downloads(ledger, transfer, RunClock(NOW)))
-    assert {name: row["outcome"] for name, row in results.items()} == dict.fromkeys(contents, "STORED") | {"lost.zip": "FAILED"}
+    outcomes = {name: row["outcome"] for name, row in results.items()}
+    assert outcomes == dict.fromkeys(contents, "STORED") | {"lost.zip": "FAILED"}
     assert {path.name: content for path, content in all_files(store).items()} == contents
     assert {path.name for path in inbox.iterdir()} == contents.keys()
 
@@ -174,14 +178,17 @@ def test_a_fetcher_is_asked_for_wanted_products_only_and_may_fail(downloads, sto
 
 def test_a_file_that_the_bucket_holds_is_adopted_without_fetching(spark, downloads, ledger, store):
     track(ledger, dict.fromkeys(["there", "damaged", "lost", "running"], "DOWNLOADING"))
-    products = local_rows(spark, CATALOGUE_PRODUCT, ({"uuid": uuid, "checksum": md5(b"x")} for uuid in ("there", "damaged")))
+    published = ({"uuid": uuid, "checksum": md5(b"x")} for uuid in ("there", "damaged"))
+    products = local_rows(spark, CATALOGUE_PRODUCT, published)
     listing = {"scene-store/there": md5(b"x").lower(), "scene-store/damaged": md5(b"y")}
-    objects = local_rows(spark, BUCKET_OBJECT, ({"object_path": p, "checksum": c, "modified_at": NOW} for p, c in listing.items()))
+    listed = ({"object_path": path, "checksum": checksum, "modified_at": NOW} for path, checksum in listing.items())
+    objects = local_rows(spark, BUCKET_OBJECT, listed)
     events = local_rows(spark, DOWNLOAD_EVENT, [{"uuid": "running", "event_time": datetime(2021, 4, 11)}])
     transfer = Transfer(downloads(dict.fromkeys(["there", "damaged", "running"], b"x")), store)
     settled = resume_stuck(ledger, transfer, events, products, objects, date(2021, 4, 11), RunClock(NOW))
 
-    assert dict(settled.select("uuid", "recovery").collect()) == {"there": "ADOPTED", "damaged": "FETCHED", "lost": "FAILED"}
+    recoveries = dict(settled.select("uuid", "recovery").collect())
+    assert recoveries == {"there": "ADOPTED", "damaged": "FETCHED", "lost": "FAILED"}
     assert [path.name for path in all_files(store)] == ["damaged"]
     statuses = dict(ledger.read(GRANULE).select("uuid", "download_status").collect())
     assert statuses == {"there": "SUCCESS", "damaged": "SUCCESS", "lost": "ERROR", "running": "DOWNLOADING"}
