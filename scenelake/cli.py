@@ -131,9 +131,10 @@ def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     ledger = Ledger(spark, options.ledger)
     tables = {table.name: table for table in ledger.tables}
-    if options.table not in tables:
-        raise ValueError(f"the ledger has no table {options.table!r}; it has: {', '.join(tables) or 'none'}")
-    ledger.compact(tables[options.table])
+    if unknown := set(options.tables) - tables.keys():
+        raise ValueError(f"the ledger has no table {unknown.pop()!r}; it has: {', '.join(tables) or 'none'}")
+    for name in options.tables or tables:
+        ledger.compact(tables[name])
 
 
 def _utc_now() -> datetime:
@@ -197,7 +198,8 @@ def _parser() -> argparse.ArgumentParser:
     move = command("migrate", _migrate, "move a ledger's books to another schema version")
     move.add_argument("--to", type=int, default=CURRENT_VERSION)
 
-    command("compact", _compact, "write one of a ledger's tables anew in one piece").add_argument("table")
+    compact = command("compact", _compact, "write a ledger's tables anew, each in one piece")
+    compact.add_argument("tables", nargs="*", metavar="TABLE", help="by default all of them")
     return parser
 
 

@@ -31,9 +31,9 @@ FAULTY = ("REFUSED", "BAD_BODY")
 UNUSABLE = (*FAULTY, "NO_RESULTS")
 
 
-def parse_lean(pages: DataFrame) -> DataFrame:
+def parse_lean(pages: DataFrame, with_dates: bool = True) -> DataFrame:
     """Parsed pages, of which only the unusable ones keep their raw bodies."""
-    return parse_pages(pages).withColumn("body", F.when(F.col("verdict") != "USABLE", F.col("body")))
+    return parse_pages(pages, with_dates).withColumn("body", F.when(F.col("verdict") != "USABLE", F.col("body")))
 
 
 def parse_once(pages: DataFrame) -> DataFrame:
@@ -60,6 +60,6 @@ def ingest_pages(ledger: Ledger, pages: DataFrame) -> DataFrame:
 
 def triage_pages(ledger: Ledger, pages: DataFrame) -> DataFrame:
     """Set refused and torn pages aside, and return every page's verdict and counts."""
-    judged = pin(with_item_counts(parse_lean(pages)).drop("items"))
+    judged = pin(with_item_counts(parse_lean(pages, with_dates=False)).drop("items"))
     ledger.commit(set_aside(ledger, judged, FAULTY))
     return judged.select("page_id", "verdict", "total_results", "item_count", "broken_items")

@@ -57,7 +57,7 @@ def harvest(
     requests, answers = local_rows(ledger.spark, _REQUEST, reads), []
     for number in range(passes):
         time.sleep(pause_seconds if number >= 2 else 0)
-        answers.append(pin(parse_pages(hub.ask(requests, search, clock))))
+        answers.append(pin(parse_pages(hub.ask(requests, search, clock), with_dates=False)))
         missing = Batch.of(missing_pages(reduce(DataFrame.union, answers), search.page_size))
         requests = missing.rows.select(_REQUEST.columns)
         if not missing.max_rows:

@@ -28,8 +28,8 @@ class Transfer:
     With a ``fetcher``, the downloads need no content: it is fetched for the wanted products alone.
 
     Every file gets the ``receipt`` of ``ObjectStore.put``, to which are added its ``file_path``, the ``worker`` that
-    handled it, and its ``s3_location`` once the object is in place. Results are lazy and have effects: pin them
-    before using them twice.
+    handled it, and its ``s3_location`` once the object is in place. Each task pins its own receipts, so a lost
+    executor costs the files of its running tasks and never those of its finished ones.
     """
 
     downloads: DataFrame
@@ -60,7 +60,7 @@ class Transfer:
         put = self.fetcher.put(located, self.store, deadline) if self.fetcher else self.store.put(located, deadline)
         location = F.when(is_stored(), F.col("location")).alias("s3_location")
         receipt = F.struct("receipt.*", "file_path", F.spark_partition_id().alias("worker"), location)
-        return put.select("uuid", receipt.alias("receipt"))
+        return pin(put.select("uuid", receipt.alias("receipt")))
 
 
 def is_stored() -> Column:
@@ -112,16 +112,14 @@ def transfer_missing(products: DataFrame, granules: DataFrame, transfer: Transfe
     held = granules.where(F.col("download_status").isin(*HELD))
     wanted = products.join(held, "uuid", "left_anti").select("uuid", F.col("checksum").alias("published_checksum"))
     outcome = F.when(is_stored(), "SUCCESS").when(F.col("receipt.outcome") == "MISMATCH", "INVALID").otherwise("ERROR")
-    return pin(
-        transfer.fetch(Batch.of(wanted)).select(
-            "uuid",
-            outcome.alias("outcome"),
-            "receipt.size_bytes",
-            "receipt.checksum",
-            F.col("receipt.verified").eqNullSafe(True).alias("validated"),
-            "receipt.s3_location",
-            "receipt.error_message",
-        )
+    return transfer.fetch(Batch.of(wanted)).select(
+        "uuid",
+        outcome.alias("outcome"),
+        "receipt.size_bytes",
+        "receipt.checksum",
+        F.col("receipt.verified").eqNullSafe(True).alias("validated"),
+        "receipt.s3_location",
+        "receipt.error_message",
     )
 
 

@@ -14,7 +14,6 @@ from scenelake.jobs.transfer import Transfer, granule_updates, is_stored, transf
 from scenelake.operators.changes import set_columns
 from scenelake.operators.joins import Batch
 from scenelake.schemas import GRANULE, PENDING
-from scenelake.scratch import pin
 from scenelake.settings import DEFAULT_BUCKET, RunClock
 from scenelake.sources.downloads import Spool
 from scenelake.sources.ledger import Ledger, Replace
@@ -87,8 +86,8 @@ def resume_stuck(
 
 
 def _upload(ledger: Ledger, transfer: Transfer, clock: RunClock, job_id: int | None) -> DataFrame:
-    """Store every download, commit the granule table and the log, and return the pinned receipts."""
-    receipts = pin(transfer.everything())
+    """Store every download, commit the granule table and the log, and return the receipts."""
+    receipts = transfer.everything()
     has_receipt = F.col("receipt").isNotNull()
     updates = {name: F.when(has_receipt, new).otherwise(F.col(name)) for name, new in granule_updates(clock).items()}
     granules = ledger.read(GRANULE).join(receipts, "uuid", "left").withColumns(updates)

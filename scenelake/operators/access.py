@@ -48,10 +48,13 @@ def exists(rows: DataFrame, where: PredicateMap) -> bool:
     return not find_all(rows, where).isEmpty()
 
 
-def first_matches(rows: DataFrame, requests: Mapping[str, tuple[PredicateMap, OrderBy]]) -> DataFrame:
-    """One row per named request: ``has_match`` and the first matching row, or nulls."""
+def first_matches(
+    rows: DataFrame, requests: Mapping[str, tuple[PredicateMap, OrderBy]], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per named request: ``has_match`` and the given columns of the first matching row, or nulls."""
+    first_row = F.first(F.struct(*(columns or rows.columns))).alias("row")
     answers = (
-        find_first(rows, where, order_by).agg(F.lit(name).alias("request_name"), F.first(F.struct("*")).alias("row"))
+        find_first(rows, where, order_by).agg(F.lit(name).alias("request_name"), first_row)
         for name, (where, order_by) in requests.items()
     )
     answered = reduce(DataFrame.unionByName, answers)

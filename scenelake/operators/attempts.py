@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.times import floor_time, moment, same_day_at, seconds_between, span
-from scenelake.operators.joins import Batch
+from scenelake.operators.joins import Batch, broadcast_if_small
 from scenelake.operators.lifecycle import END_STATES
 from scenelake.schemas import RETRYABLE
 from scenelake.settings import CUTOFF, IN_FLIGHT_LIMIT
@@ -23,21 +23,18 @@ PAIR = ("job_id", "uuid")
 _HOUR = timedelta(hours=1)
 
 
-def pair_states(events: DataFrame, counts: Column | None = None) -> DataFrame:
+def pair_states(events: DataFrame) -> DataFrame:
     """What is known per job and uuid: start, end, end of the job's feed, and the time of the last event.
 
-    The row with a null uuid carries events about the job as a whole. Events for which ``counts`` does not hold
-    only move ``last_event_at``.
+    The row with a null uuid carries events about the job as a whole. ``events`` may be a stream.
     """
-    status, at = F.col("status"), F.col("event_time")
-    counts = F.lit(True) if counts is None else counts
-    on_granule = counts & F.col("uuid").isNotNull()
+    status, at, on_granule = F.col("status"), F.col("event_time"), F.col("uuid").isNotNull()
     end = F.when(on_granule & status.isin(*END_STATES), F.struct(at, "event_id", status, "error_code"))
     # This aggregate sorts by its key, which is quicker with the more varied column first.
     states = events.groupBy("uuid", "job_id").agg(
         F.min(F.when(on_granule & (status == "DOWNLOADING"), at)).alias("started_at"),
         F.min(end).alias("end"),
-        F.max(F.when(counts & (status == "FEED_END"), at)).alias("feed_end_at"),
+        F.max(F.when(status == "FEED_END", at)).alias("feed_end_at"),
         F.max(at).alias("last_event_at"),
     )
     return states.select(
@@ -78,6 +75,36 @@ def job_progress(states: DataFrame) -> DataFrame:
     )
 
 
+def first_steps(events: DataFrame) -> DataFrame:
+    """Per job and uuid: when each step was first reported, which tells its state at any cut-off. For streams too."""
+    status, at, on_granule = F.col("status"), F.col("event_time"), F.col("uuid").isNotNull()
+    return events.groupBy(*PAIR).agg(
+        F.min(F.when(on_granule & (status == "DOWNLOADING"), at)).alias("started_at"),
+        F.min(F.when(status.isin(*END_STATES), at)).alias("ended_at"),
+        F.min(F.when(status == "FEED_END", at)).alias("feed_end_at"),
+        F.max(at).alias("last_event_at"),
+    )
+
+
+def progress_at_cutoff(steps: DataFrame, jobs: DataFrame, cutoff: time = CUTOFF) -> DataFrame:
+    """Per known job, from its ``first_steps``: the downloads triggered and unfinished at its cut-off, and ``done``."""
+
+    def in_time(step: str) -> Column:
+        return F.coalesce(F.col(step) <= F.col("cutoff_at"), F.lit(False))
+
+    cutoffs = jobs.select(F.col("id").alias("job_id"), same_day_at(F.col("start_time"), cutoff).alias("cutoff_at"))
+    unfinished = F.count_if(in_time("started_at") & ~in_time("ended_at"))
+    return (
+        steps.join(broadcast_if_small(cutoffs), "job_id")
+        .groupBy("job_id", "cutoff_at")
+        .agg(
+            F.count_if(in_time("started_at")).alias("triggered"),
+            unfinished.alias("unfinished"),
+            (F.bool_or(in_time("feed_end_at")) & (unfinished == 0)).alias("done"),
+        )
+    )
+
+
 def settle_jobs(jobs: DataFrame, events: DataFrame, now: datetime, cutoff: time = CUTOFF) -> DataFrame:
     """The job table with a verdict on its STARTED jobs, and each job's ``previous_status``.
 
@@ -86,7 +113,7 @@ def settle_jobs(jobs: DataFrame, events: DataFrame, now: datetime, cutoff: time
     """
     is_open, cutoff_at = F.col("status") == "STARTED", same_day_at(F.col("start_time"), cutoff)
     horizons = jobs.where(is_open).select(F.col("id").alias("job_id"), F.least(cutoff_at, moment(now)).alias("horizon"))
-    in_time = events.join(horizons, "job_id").where(F.col("event_time") <= F.col("horizon"))
+    in_time = events.join(broadcast_if_small(horizons), "job_id").where(F.col("event_time") <= F.col("horizon"))
     done = job_progress(pair_states(in_time)).where("done").select(F.col("job_id").alias("id"), "last_event_at")
     verdict = F.when(F.col("last_event_at").isNotNull(), "SUCCESS").when(is_open & (cutoff_at <= moment(now)), "FAILED")
     settled = {

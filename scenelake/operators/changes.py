@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import all_labels, first_label
 from scenelake.functions.rules import breaches, is_broken, named_breaches
-from scenelake.operators.joins import Batch
+from scenelake.operators.joins import Batch, broadcast_if_small
 from scenelake.operators.skew import HotKeys, find_hot_keys, lookup
 from scenelake.operators.windows import with_earlier_max
 from scenelake.schemas import GRANULE, Field, Table
@@ -154,7 +154,7 @@ def broken_granule_rules(requests: DataFrame, granules: DataFrame, jobs: DataFra
 
     names_job = op.isin("post", "put") & _gives(GRANULE.field("downloader_job_id"))
     job_links = requests.where(names_job).select("change_id", "uuid", F.col("downloader_job_id").alias("id"))
-    unknown_jobs = job_links.dropna(subset="id").join(jobs, "id", "left_anti")
+    unknown_jobs = job_links.dropna(subset="id").join(broadcast_if_small(jobs.select("id")), "id", "left_anti")
 
     posts = requests.where(is_post).select("change_id", "uuid").dropna().distinct()
     first_posts = posts.groupBy("uuid").agg(F.min("change_id").alias("first_post"))

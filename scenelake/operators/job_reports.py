@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scenelake.functions.predicates import first_label
 from scenelake.functions.times import day_of
 from scenelake.operators.attempts import attempt_history, attempts_of, job_progress, pair_states
+from scenelake.operators.joins import broadcast_if_small, with_values
 from scenelake.operators.logs import error_lines
 
 
@@ -37,7 +38,7 @@ def overview(jobs: DataFrame, granules: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def with_first_job(granules: DataFrame, jobs: DataFrame, how: str = "left") -> DataFrame:
+def with_first_job(granules: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add ``job_status``, ``job_start_time`` and ``date_handled`` of the job that first saw each granule."""
     facts = jobs.select(
         F.col("id").alias("downloader_job_id"),
@@ -45,7 +46,13 @@ def with_first_job(granules: DataFrame, jobs: DataFrame, how: str = "left") -> D
         F.col("start_time").alias("job_start_time"),
         "date_handled",
     )
-    return granules.join(facts, "downloader_job_id", how).select(*granules.columns, *facts.columns[1:])
+    found = granules.join(broadcast_if_small(facts), "downloader_job_id", "left")
+    return found.select(*granules.columns, *facts.columns[1:])
+
+
+def granules_of_jobs(granules: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The granules that these jobs were the first to see, with the facts of ``with_first_job``."""
+    return with_first_job(with_values(granules, "downloader_job_id", jobs.select("id")), jobs)
 
 
 def status_findings(jobs: DataFrame, events: DataFrame) -> DataFrame:

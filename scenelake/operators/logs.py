@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scenelake.functions import log_lines
 from scenelake.functions.times import day_of, floor_time, seconds_between, span
+from scenelake.operators.joins import with_values
 from scenelake.operators.skew import find_hot_keys
 from scenelake.operators.windows import with_group_values, with_rank
 from scenelake.schemas import HELD
@@ -30,8 +31,7 @@ def error_lines(log: DataFrame) -> DataFrame:
 
 def lines_of_jobs(log: DataFrame, jobs: DataFrame) -> DataFrame:
     """The jobs' log lines, each with its ``line_number`` in its job's time order."""
-    lines = log.join(jobs.select(F.col("id").alias("job_id")), "job_id", "left_semi").select(log.columns)
-    return with_rank(lines, ["job_id"], ["logged_at", "id"], "line_number")
+    return with_rank(with_values(log, "job_id", jobs.select("id")), ["job_id"], ["logged_at", "id"], "line_number")
 
 
 def bursts(log: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:

@@ -59,7 +59,7 @@ def feed_union_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_first_seen_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many days pass before granules appear in the feed, to judge the gap and the sweep."""
-    return feed_audit.first_seen_lag(_entries(spark, data_dir))
+    return feed_audit.first_seen_lag(page_entries(_pages(spark, data_dir)))
 
 
 def feed_catalogue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +69,14 @@ def feed_catalogue_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_granules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different granules and tiles the feed offers per day and per sweep."""
-    return feed_audit.distinct_estimates(_entries(spark, data_dir))
+    return feed_audit.distinct_estimates(page_entries(_pages(spark, data_dir)))
 
 
 def known_granule_prefilter(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Save a compact summary of the known granules, and tell from it alone which offered ones are surely new."""
     ledger = Workspace(spark, data_dir, work_dir).ledger()
     prefilter.save_known(ledger, read_table(spark, data_dir, GRANULE))
-    return prefilter.with_maybe_known(ledger, _entries(spark, data_dir).select("uuid").distinct())
+    return prefilter.with_maybe_known(ledger, page_entries(_pages(spark, data_dir)).select("uuid").distinct())
 
 
 def admission_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,12 +90,12 @@ def admission_budget(spark: SparkSession, data_dir: str, *, budget: int = 100) -
     return admission.within_budget(decided.select("uuid", "query_day", "ingestion_date", "decision"), budget)
 
 
-def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_pages(read_spread(spark, data_dir, FEED_PAGE))
+def _pages(spark: SparkSession, data_dir: str, with_dates: bool = False) -> DataFrame:
+    return parse_pages(read_spread(spark, data_dir, FEED_PAGE), with_dates)
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_entries(_pages(spark, data_dir))
+    return page_entries(_pages(spark, data_dir, with_dates=True))
 
 
 def _offers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,8 @@ def granule_first_match(
 ) -> DataFrame:
     """Tell for each named request whether any granule matches, and return the first in its order."""
     untied = {name: (where, _then_by_uuid(order_by)) for name, (where, order_by) in requests.items()}
-    return access.first_matches(_granules(spark, data_dir), untied).select(
-        "request_name", "has_match", "uuid", "title", "ingestion_date", "downloaded_at", "download_status"
-    )
+    shown = ["uuid", "title", "ingestion_date", "downloaded_at", "download_status"]
+    return access.first_matches(_granules(spark, data_dir), untied, shown)
 
 
 def granule_lookup_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def granules_for_jobs(
 ) -> DataFrame:
     """The granules first seen by the given jobs, or else by those that handled one ingestion day."""
     jobs = _chosen_jobs(spark, data_dir, day, job_ids)
-    return job_reports.with_first_job(read_table(spark, data_dir, GRANULE), jobs, "inner").drop("date_handled")
+    return job_reports.granules_of_jobs(read_table(spark, data_dir, GRANULE), jobs).drop("date_handled")
 
 
 def job_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ the files that have arrived since. ``files_per_batch`` overrides the size of a m
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scenelake.jobs.feed_ingest import FEED_ENTRY
@@ -72,9 +74,9 @@ def stream_job_cutoff(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Fail jobs that are still unfinished at the cut-off, judged by event time as notifications stream in."""
-    ledger, jobs = Workspace(spark, data_dir, work_dir).ledger(), read_table(spark, data_dir, JOB)
+    ledger, read_jobs = Workspace(spark, data_dir, work_dir).ledger(), partial(read_table, spark, data_dir, JOB)
     events = stream_table(spark, data_dir, DOWNLOAD_EVENT, files_per_batch)
-    return monitors.enforce_cutoff(ledger, events, jobs).catch_up().read(monitors.JOB_VERDICT)
+    return monitors.enforce_cutoff(ledger, events, read_jobs).catch_up().read(monitors.JOB_VERDICT)
 
 
 def stream_stalled_downloads(

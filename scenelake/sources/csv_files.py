@@ -17,6 +17,7 @@ from scenelake.functions.predicates import first_label
 from scenelake.functions.text import captured, once
 from scenelake.schemas import Table
 from scenelake.session import task_count
+from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.object_store import ObjectStore
 
 _FIELD = r'(?:(?:"[^"]*+")++|(?:[^",\r\n]++|\r(?!\n))*+)'
@@ -27,6 +28,7 @@ _LINES_PER_BLOCK = 5000
 
 def write_upload_files(uploads: DataFrame, folder: str) -> None:
     """Export stored uploads to ``folder`` as files named ``upload-<upload_id>.csv``."""
+    SharedPath(uploads.sparkSession, folder).make_folder()
     parent, _, name = folder.rstrip("/").rpartition("/")
     files = uploads.select(
         F.concat(F.lit(f"{name}/upload-"), "upload_id", F.lit(".csv")).alias("location"),

@@ -22,6 +22,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def make_folder(self) -> None:
+        """Create the folder, unless it exists."""
+        self._system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names of what lies directly in this folder."""
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]

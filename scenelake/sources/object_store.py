@@ -54,7 +54,7 @@ _INPUTS = ["location", "content", "published_checksum"]
 class ObjectStore:
     """Objects under ``root``: the location ``bucket/key`` is the file ``root/bucket/key``.
 
-    Each task keeps ``files_per_task`` files under way to a remote store.
+    Each task keeps ``files_per_task`` files under way, unless they never leave the machine.
     """
 
     root: str
@@ -146,6 +146,12 @@ class _Destination:
     def new_draft(self) -> str:
         return self.prepared(f"{self._drafts}/{next(self._numbers)}")
 
+    def close(self) -> None:
+        """Remove the folder of drafts, if this task has made one."""
+        if self._drafts in self._made:
+            with suppress(OSError):
+                self.system.delete_dir(f"{self.home}/{self._drafts}")
+
 
 class _Upload:
     """An object that is being written, and that nobody sees until it is published.
@@ -199,8 +205,9 @@ def _put_batches(
             return {"outcome": "POSTPONED"}
         return _put_file(destination, _chunks(content, read), location, published)
 
-    with ThreadPoolExecutor(threads) as pool:
-        each = map if destination.system.type_name == "local" else pool.map
+    is_local = destination.system.type_name == "local" and (read is None or isinstance(read, FolderReader))
+    with closing(destination), ThreadPoolExecutor(threads) as pool:
+        each = map if is_local else pool.map
         for batch in batches:
             receipts = pa.array(list(each(put, *(batch[name].to_pylist() for name in _INPUTS))), _RECEIPT)
             yield batch.drop_columns(["content", "published_checksum"]).append_column("receipt", receipts)

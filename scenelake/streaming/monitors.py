@@ -7,14 +7,15 @@ alone, so that a busy job's state is spread over all tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.times import moment, same_day_at, span
-from scenelake.operators.attempts import PAIR, job_progress, pair_states
-from scenelake.operators.joins import Batch, broadcast_if_small, without_keys
+from scenelake.functions.times import moment, span
+from scenelake.operators.attempts import PAIR, first_steps, job_progress, pair_states, progress_at_cutoff
+from scenelake.operators.joins import Batch, with_values, without_keys
 from scenelake.operators.logs import error_windows
 from scenelake.schemas import Table
 from scenelake.scratch import pin
@@ -54,7 +55,8 @@ def signal_job_completion(ledger: Ledger, events: DataFrame) -> LedgerStream:
     name = "job_completion"
 
     def changes_for(changed: Batch) -> list[Change]:
-        progress, saved_pairs = _progress_of_changed_jobs(ledger, name, changed)
+        pairs, saved_pairs = _pairs_of_changed_jobs(ledger, name, changed)
+        progress = pin(job_progress(pairs))
         signals = progress.where("done").select(
             "job_id",
             F.col("triggered").alias("processed"),
@@ -64,31 +66,29 @@ def signal_job_completion(ledger: Ledger, events: DataFrame) -> LedgerStream:
         standing = ledger.read(JOB_SIGNAL).join(progress, "job_id", "left_anti")
         return [saved_pairs, Replace(JOB_SIGNAL, standing.unionByName(signals))]
 
-    return LedgerStream(name, ledger, pair_states(events), changes_for)
+    return LedgerStream(name, ledger, pair_states(events).drop("error_code"), changes_for)
 
 
-def enforce_cutoff(ledger: Ledger, events: DataFrame, jobs: DataFrame, cutoff: time = CUTOFF) -> LedgerStream:
-    """Keep ``job_verdict``: SUCCESS if a job was done by its cut-off, else FAILED once stream time has reached it."""
+def enforce_cutoff(
+    ledger: Ledger, events: DataFrame, read_jobs: Callable[[], DataFrame], cutoff: time = CUTOFF
+) -> LedgerStream:
+    """Keep ``job_verdict``: SUCCESS if a job was done by its cut-off, else FAILED once stream time has reached it.
+
+    ``read_jobs`` gives the job table. It is called for every batch, so that jobs younger than the stream count too.
+    """
     name = "job_cutoff"
-    cutoffs = jobs.select(F.col("id").alias("job_id"), same_day_at(F.col("start_time"), cutoff).alias("cutoff_at"))
 
     def changes_for(changed: Batch) -> list[Change]:
-        progress, saved_pairs = _progress_of_changed_jobs(ledger, name, changed)
+        pairs, saved_pairs = _pairs_of_changed_jobs(ledger, name, changed)
         now, saved_time = _stream_time(ledger, name, changed)
-        judged = progress.join(cutoffs, "job_id").select(
-            "job_id",
-            "cutoff_at",
-            "triggered",
-            F.col("in_flight").alias("unfinished"),
-            F.when(F.col("done"), "SUCCESS").otherwise("STARTED").alias("status"),
-        )
+        progress = pin(progress_at_cutoff(pairs, read_jobs(), cutoff))
+        judged = progress.withColumn("status", F.when(F.col("done"), "SUCCESS").otherwise("STARTED")).drop("done")
         verdicts = ledger.read(JOB_VERDICT).join(progress, "job_id", "left_anti").unionByName(judged)
         overdue = (F.col("status") == "STARTED") & (F.col("cutoff_at") <= moment(now))
         status = F.when(overdue, "FAILED").otherwise(F.col("status"))
         return [saved_pairs, saved_time, Replace(JOB_VERDICT, verdicts.withColumn("status", status))]
 
-    states = pair_states(events.join(cutoffs, "job_id", "left"), counts=F.col("event_time") <= F.col("cutoff_at"))
-    return LedgerStream(name, ledger, states, changes_for)
+    return LedgerStream(name, ledger, first_steps(events), changes_for)
 
 
 def alert_on_stalls(ledger: Ledger, events: DataFrame, stall_after: timedelta = STALL_AFTER) -> LedgerStream:
@@ -107,7 +107,7 @@ def alert_on_stalls(ledger: Ledger, events: DataFrame, stall_after: timedelta =
         stalled = watched.where(deadline < moment(now))
         return [saved_time, Replace(_WATCHED_DOWNLOAD, watched), Replace(STALLED_DOWNLOAD, stalled)]
 
-    return LedgerStream(name, ledger, pair_states(events), changes_for)
+    return LedgerStream(name, ledger, pair_states(events).drop("error_code", "feed_end_at"), changes_for)
 
 
 def watch_error_rate(ledger: Ledger, log: DataFrame) -> LedgerStream:
@@ -119,17 +119,17 @@ def watch_error_rate(ledger: Ledger, log: DataFrame) -> LedgerStream:
     return LedgerStream("log_error_windows", ledger, error_windows(log), changes_for)
 
 
-def _progress_of_changed_jobs(ledger: Ledger, stream: str, changed: Batch) -> tuple[DataFrame, Change]:
-    """The progress of the jobs whose pair states changed, and the change that saves those states."""
-    table = STALLED_DOWNLOAD.extended(f"{stream}_pair", feed_end_at="timestamp_ntz", last_event_at="timestamp_ntz")
-    pairs = changed.rows.select(table.columns)
+def _pairs_of_changed_jobs(ledger: Ledger, stream: str, changed: Batch) -> tuple[DataFrame, Change]:
+    """All rows, by job and granule, of the jobs that have a changed one, and the change that saves the changed ones.
+
+    A stream cannot aggregate its updates a second time, so the rows are kept in a table and summed per job from there.
+    """
+    table = Table.of(f"{stream}_pair", key_size=len(PAIR), **dict(changed.rows.dtypes))
+    pairs = changed.rows
     if table in ledger:
-        # The range reaches the scan, which skips the files of jobs that ended long ago.
-        first_job, last_job = pairs.agg(F.min("job_id"), F.max("job_id")).first()
-        nearby = ledger.read(table).where(F.col("job_id").between(first_job, last_job))
-        earlier = nearby.join(broadcast_if_small(pairs.select("job_id").distinct()), "job_id", "left_semi")
+        earlier = with_values(ledger.read(table), "job_id", pairs.select("job_id").distinct())
         pairs = without_keys(earlier, changed.select(*PAIR).join_side()).unionByName(pairs)
-    return pin(job_progress(pairs)), Upsert(table, changed.rows)
+    return pairs, Upsert(table, changed.rows)
 
 
 def _stream_time(ledger: Ledger, stream: str, changed: Batch) -> tuple[datetime, Change]:

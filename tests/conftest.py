@@ -12,6 +12,7 @@ from scenelake.session import build_session, session_settings
 from scenelake.sources.ledger import Ledger
 from scenelake.sources.object_store import ObjectStore
 from tests.odd_tables import write_odd_tables
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -64,6 +65,15 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def pinned_plans(spark, monkeypatch) -> list[str]:
+    """The physical plans of all the intermediate results that a test pins."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+    return plans
+
+
 @pytest.fixture
 def ledger(spark, tmp_path) -> Ledger:
     return Ledger(spark, str(tmp_path / "ledger"))

@@ -77,9 +77,9 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
-def exchanges(frame: DataFrame) -> list[str]:
-    """The descriptions of the shuffles and broadcasts in a frame's plan, each with the columns that it moves."""
-    return [node for node in physical_plan(frame).split("\n\n")[1:] if "Exchange" in node.strip().partition("\n")[0]]
+def exchanges(plan: str) -> list[str]:
+    """The descriptions of the shuffles and broadcasts in a physical plan, each with the columns that it moves."""
+    return [node for node in plan.split("\n\n")[1:] if "Exchange" in node.strip().partition("\n")[0]]
 
 
 def md5(content: bytes) -> str:

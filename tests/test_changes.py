@@ -12,7 +12,7 @@ from scenelake.jobs.books import start_books
 from scenelake.jobs.csv_load import CSV_RECEIPT, REJECTED_RECORD, load_uploads
 from scenelake.jobs.logbook import Line, log_lines
 from scenelake.schemas import CATALOGUE_PRODUCT, CSV_UPLOAD, GRANULE, GRANULE_CHANGE, JOB, JOB_LOG, change_table
-from scenelake.sources.csv_files import read_upload_files, split_fields, split_lines
+from scenelake.sources.csv_files import read_upload_files, split_fields, split_lines, write_upload_files
 from scenelake.sources.tables import local_rows, read_table
 from tests.support import assert_same_rows, by_key, rows_of
 
@@ -143,6 +143,12 @@ def test_files_apply_in_order_once_each_with_receipts_and_reasons(spark, ledger,
     assert reasons == {"field_count": 1, "title_missing": 1, "uuid_null": 1, "header_lacks_key": 1}
 
 
+def test_without_uploads_the_table_stays_as_it_is(spark, odd_dir, ledger, tmp_path):
+    write_upload_files(local_rows(spark, CSV_UPLOAD), inbox := str(tmp_path / "inbox"))
+    table = load_uploads(start_books(ledger, odd_dir), read_upload_files(spark, inbox))
+    assert_same_rows(table, read_table(spark, odd_dir, GRANULE))
+
+
 def test_jobs_and_log_lines_load_from_csv_too(spark, ledger, tmp_path):
     bodies = {
         JOB: "id,job_name,start_time,date_handled\n5,by hand,2021-03-04 10:00:00,2021-03-01\n",

@@ -70,7 +70,14 @@ def test_narrowing_keeps_every_partner_and_shuffles_no_row_of_the_table(spark, l
         narrowed = batch.narrow(table, ["key"])
     keys = [key for key, _ in narrowed.collect()]
     assert {None, *range(20, 40_001, 20)} <= set(keys) and len(set(keys)) == len(keys) <= most_rows
-    assert not any("payload#" in exchange for exchange in exchanges(narrowed))
+    assert not any("payload#" in exchange for exchange in exchanges(physical_plan(narrowed)))
+
+
+@pytest.mark.parametrize(("count", "is_joined"), [(0, False), (100, False), (101, True)])
+def test_few_values_become_a_filter_and_many_a_join(spark, skewed, count, is_joined):
+    chosen = joins.with_values(skewed, "key", spark.range(count))
+    assert_same_rows(chosen, skewed.where(F.col("key") < count))
+    assert ("Join" in physical_plan(chosen)) == is_joined
 
 
 def test_many_copies_of_a_title_and_of_a_file_form_one_group(spark):

@@ -13,15 +13,6 @@ PLANS, STATEMENTS = all_plans(), all_statements()
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-@pytest.fixture
-def pinned_plans(spark, monkeypatch) -> list[str]:
-    """The physical plans of all the intermediate results that a test pins."""
-    plans, frame_class = [], type(spark.range(0))
-    checkpoint = frame_class.checkpoint
-    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
-    return plans
-
-
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, sample_dir, name):
     expected = sql_rows(sample_dir, STATEMENTS[name])

@@ -159,7 +159,7 @@ def test_a_silent_job_fails_when_others_move_stream_time_to_its_cutoff(spark, le
     jobs = local_rows(spark, JOB, [{"id": 1, "start_time": at(-60)}])
 
     def verdicts(*events):
-        verdict = monitors.enforce_cutoff(ledger, notify(*events), jobs).catch_up().read(monitors.JOB_VERDICT)
+        verdict = monitors.enforce_cutoff(ledger, notify(*events), lambda: jobs).catch_up().read(monitors.JOB_VERDICT)
         return verdict.select("unfinished", "status").collect()
 
     assert verdicts((1, "a", "DOWNLOADING", 0), (1, None, "FEED_END", 29)) == [(1, "STARTED")]
@@ -168,6 +168,20 @@ def test_a_silent_job_fails_when_others_move_stream_time_to_its_cutoff(spark, le
     assert verdicts((1, "a", "ERROR", 30)) == [(0, "SUCCESS")]
 
 
+def test_a_stream_that_stays_up_judges_jobs_that_start_after_it(spark, ledger, notify):
+    jobs = [{"id": 1, "start_time": at(-60)}]
+    stream = monitors.enforce_cutoff(ledger, notify((1, None, "FEED_END", 0)), lambda: local_rows(spark, JOB, jobs))
+    query = stream.start(every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        jobs.append({"id": 2, "start_time": at(1)})
+        notify((2, "a", "DOWNLOADING", 2))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert dict(ledger.read(monitors.JOB_VERDICT).select("job_id", "status").collect()) == {1: "SUCCESS", 2: "STARTED"}
+
+
 def test_an_alert_is_raised_past_the_deadline_and_withdrawn_by_a_late_end(ledger, notify):
     def alerts(*events):
         stalled = monitors.alert_on_stalls(ledger, notify(*events)).catch_up().read(monitors.STALLED_DOWNLOAD)

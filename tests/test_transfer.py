@@ -69,9 +69,11 @@ def test_only_files_that_pass_their_checksum_are_stored(spark, downloads, store)
     assert {path.name for path in all_files(store)} == {"good", "unsummed"}
 
 
-def test_content_reaches_the_store_without_a_shuffle(spark, sample_dir, store):
+def test_content_reaches_the_store_without_a_shuffle(spark, sample_dir, store, pinned_plans):
     files = spark.read.parquet(f"{sample_dir}/product_file.parquet")
-    moves = exchanges(Transfer(files, store).fetch(Batch.of(files.select("uuid"))))
+    Transfer(files, store).fetch(Batch.of(files.select("uuid")))
+    [transfer_plan] = [plan for plan in pinned_plans if "MapInArrow" in plan]
+    moves = exchanges(transfer_plan)
     assert moves and not any("content#" in move for move in moves)
 
 
