@@ -29,7 +29,7 @@ from scenelake.scratch import pin, pin_and_measure
 from scenelake.settings import RunClock, RunSettings
 from scenelake.sources.feed import page_entries
 from scenelake.sources.ledger import Append, Change, Ledger, Note, Upsert
-from scenelake.sources.tables import local_rows
+from scenelake.sources.literals import local_rows
 
 JOB_NAME = "daily acquisition"
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from scenelake.operators.evolution import CURRENT_VERSION
 from scenelake.schemas import BOOKS, Table
-from scenelake.sources.ledger import Attach, Ledger, Note, Replace
-from scenelake.sources.tables import read_table, table_path
+from scenelake.sources.ledger import Attach, Change, Ledger, Note, Replace
+from scenelake.sources.tables import folder_ledger, read_table, table_path
 
 SCHEMA_VERSION = "schema_version"
 
@@ -18,13 +18,16 @@ def start_books(ledger: Ledger, data_dir: str, tables: Sequence[Table] = BOOKS,
     """Start those of the tables that the ledger lacks from the ones in ``data_dir``.
 
     By default their files are used in place, which costs nothing. With ``copy`` they are written into the ledger in
-    its own layout.
+    its own layout, as are those that come from another ledger.
     """
-    missing = [table for table in tables if table not in ledger]
-    if copy:
-        changes = [Replace(table, read_table(ledger.spark, data_dir, table)) for table in missing]
-    else:
-        changes = [Attach(table, table_path(data_dir, table)) for table in missing]
+    source = folder_ledger(ledger.spark, data_dir)
+
+    def start(table: Table) -> Change:
+        if copy or table in source:
+            return Replace(table, read_table(ledger.spark, data_dir, table))
+        return Attach(table, table_path(data_dir, table))
+
+    changes = [start(table) for table in tables if table not in ledger]
     if changes:
         ledger.commit(*changes, Note(SCHEMA_VERSION, ledger.notes.get(SCHEMA_VERSION, CURRENT_VERSION)))
     return ledger

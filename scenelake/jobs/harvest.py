@@ -29,7 +29,7 @@ from scenelake.settings import RunClock
 from scenelake.sources.feed import page_entries, parse_pages
 from scenelake.sources.hub import Hub
 from scenelake.sources.ledger import Append, Ledger
-from scenelake.sources.tables import local_rows
+from scenelake.sources.literals import local_rows
 
 HARVESTED_PAGE = replace(FEED_PAGE, day_of="query_day")
 

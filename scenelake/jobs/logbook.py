@@ -14,7 +14,7 @@ from scenelake.jobs.books import last_id, note_last_id
 from scenelake.operators.windows import with_sequence
 from scenelake.schemas import JOB_LOG, LOG_CALL, LOG_LEVELS, Table
 from scenelake.sources.ledger import Append, Change, Ledger
-from scenelake.sources.tables import local_rows
+from scenelake.sources.literals import local_rows
 
 LOGGED_CALL = Table.of("logged_call", call_id="bigint", id="bigint")
 REJECTED_CALL = LOG_CALL.extended("rejected_call", reason="string")

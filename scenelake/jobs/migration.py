@@ -14,7 +14,7 @@ from scenelake.operators.evolution import CURRENT_VERSION, FIRST_VERSION, STEPS,
 from scenelake.schemas import BOOKS, LEGACY_ROW, Table
 from scenelake.scratch import pin
 from scenelake.sources.ledger import Append, Change, Forget, Ledger, Note, Replace
-from scenelake.sources.tables import local_rows
+from scenelake.sources.literals import local_rows
 
 REJECTED_DUMP_ROW = LEGACY_ROW.extended("rejected_dump_row", reason="string")
 

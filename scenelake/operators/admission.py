@@ -15,7 +15,7 @@ from scenelake.functions.titles import starts_like
 from scenelake.operators.windows import first_per_group
 from scenelake.schemas import PENDING, RETRYABLE, Table
 from scenelake.settings import WANTED_TITLE_START
-from scenelake.sources.tables import local_rows
+from scenelake.sources.literals import local_rows
 
 _RUN_DAY = Table.of("run_day", plan_day="date", run_order="int")
 

@@ -97,12 +97,25 @@ def failures_by_code(log: DataFrame, granules: DataFrame) -> DataFrame:
     )
 
 
+def logged_events(log: DataFrame) -> DataFrame:
+    """The jobs' lines about the start and end of downloads, in the form of notifications. They carry no checksum."""
+    summary = F.col("summary")
+    status = log_lines.kind_of(summary, _LOGGED_AS)
+    return log.where(F.col("job_id").isNotNull() & log_lines.says(summary, *_LOGGED_AS.values())).select(
+        F.col("id").alias("event_id"),
+        log_lines.fetched_uuid(summary).alias("uuid"),
+        "job_id",
+        status.alias("status"),
+        F.col("logged_at").alias("event_time"),
+        F.lit(None).cast("string").alias("checksum"),
+        F.when(status == "ERROR", log_lines.error_code(F.col("details")).cast("int")).alias("error_code"),
+    )
+
+
 def unnotified_steps(log: DataFrame, events: DataFrame) -> DataFrame:
     """The starts and ends of downloads that a job has logged but never notified, each with its first log time."""
-    summary, step = F.col("summary"), ["uuid", "job_id", "status"]
-    status = log_lines.kind_of(summary, _LOGGED_AS).alias("status")
-    lines = log.where(F.col("job_id").isNotNull() & log_lines.says(summary, *_LOGGED_AS.values()))
-    logged = lines.select(log_lines.fetched_uuid(summary).alias("uuid"), "job_id", status, "logged_at")
+    step = ["uuid", "job_id", "status"]
+    logged = logged_events(log).select(*step, F.col("event_time").alias("logged_at"))
     notified = events.where(F.col("status").isin(*_LOGGED_AS)).select(step)
     # One aggregation over both sources stands in for a join, so a granule's many repeats shrink before the shuffle.
     return (

@@ -1,7 +1,8 @@
 """Named entry points. Each takes ``(spark, data_dir)`` and keyword settings, and returns a DataFrame.
 
-A plan reads the tables that it needs from ``data_dir`` and never changes them. Plans with lasting effects keep their
-ledger and object store in ``work_dir``, by default a new folder in the shared scratch space.
+A plan reads the tables that it needs from ``data_dir``. Plans with lasting effects keep their ledger and object store
+in ``work_dir``. By default that is a new folder in the shared scratch space, which makes the plan a dry run. Give the
+data folder itself to change its own ledger and store.
 
 Beside each module, ``*_sql.py`` states the same results in DuckDB SQL for the default settings. The statements are
 written for clarity rather than speed, and the tests compare the plans with them.

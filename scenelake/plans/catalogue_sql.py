@@ -60,10 +60,11 @@ WITH RECURSIVE marks AS (
     SELECT uuid, 'title ' || title AS mark FROM catalogue_product
     UNION ALL
     SELECT uuid, lower(checksum) FROM catalogue_product WHERE regexp_full_match(checksum, '[0-9a-fA-F]{32}')),
-links AS MATERIALIZED (
-    SELECT DISTINCT a.uuid, b.uuid AS other FROM marks a JOIN marks b ON a.mark = b.mark AND a.uuid <> b.uuid),
+stars AS (SELECT uuid, min(uuid) OVER (PARTITION BY mark) AS other FROM marks QUALIFY uuid <> other),
+links AS MATERIALIZED (SELECT uuid, other FROM stars UNION SELECT other, uuid FROM stars),
 reach AS (
-    SELECT uuid, other FROM links
+    SELECT uuid AS origin, uuid FROM links GROUP BY uuid HAVING uuid < min(other)
     UNION
-    SELECT r.uuid, l.other FROM reach r JOIN links l ON l.uuid = r.other)
-SELECT uuid, min(other) AS group_uuid, count(*) AS group_size FROM reach GROUP BY uuid"""
+    SELECT origin, other FROM reach JOIN links USING (uuid))
+SELECT uuid, min(origin) AS group_uuid, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reach GROUP BY uuid"""

@@ -23,6 +23,11 @@ def download_error_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.failures_by_code(_log(spark, data_dir), read_table(spark, data_dir, GRANULE))
 
 
+def events_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild download notifications from the log, so that attempts can be studied in an archive that keeps none."""
+    return logs.logged_events(_log(spark, data_dir))
+
+
 def lost_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the starts and ends of downloads that the log records but no notification reported, to resend them."""
     return logs.unnotified_steps(_log(spark, data_dir), read_table(spark, data_dir, DOWNLOAD_EVENT))

@@ -23,14 +23,18 @@ SELECT log_day, if(regexp_full_match(first_line, 'Code: \d{{1,9}}'), first_line[
        count(DISTINCT uuid) FILTER (download_status IN ('SUCCESS', 'ARCHIVED')) AS recovered
 FROM failures LEFT JOIN granule USING (uuid) GROUP BY 1, 2"""
 
-LOST_NOTIFICATIONS = r"""
-WITH steps AS (
-    SELECT job_id, string_split(summary, ' ')[3] AS uuid, logged_at,
-           MAP {'started': 'DOWNLOADING', 'finished': 'SUCCESS', 'failed': 'ERROR'}[string_split(summary, ' ')[2]]
-               AS status
-    FROM job_log WHERE job_id IS NOT NULL AND regexp_full_match(summary, 'Fetch (started|finished|failed) \S+'))
-SELECT job_id, uuid, status, min(logged_at) AS logged_at
-FROM steps ANTI JOIN download_event USING (job_id, uuid, status) GROUP BY ALL"""
+EVENTS_FROM_LOG = r"""
+SELECT id AS event_id, string_split(summary, ' ')[3] AS uuid, job_id,
+       CASE string_split(summary, ' ')[2] WHEN 'started' THEN 'DOWNLOADING' WHEN 'finished' THEN 'SUCCESS'
+            ELSE 'ERROR' END AS status,
+       logged_at AS event_time, NULL::VARCHAR AS checksum,
+       CASE status WHEN 'ERROR' THEN try_cast(regexp_extract(details, '^Code: (\d{1,9})(\n|$)', 1) AS INT)
+       END AS error_code
+FROM job_log WHERE job_id IS NOT NULL AND regexp_full_match(summary, 'Fetch (started|finished|failed) \S+')"""
+
+LOST_NOTIFICATIONS = f"""
+SELECT job_id, uuid, status, min(event_time) AS logged_at
+FROM ({EVENTS_FROM_LOG}) ANTI JOIN download_event USING (job_id, uuid, status) GROUP BY ALL"""
 
 ERROR_BURSTS = f"""
 WITH marked AS (

@@ -16,7 +16,7 @@ from scenelake.sources.feed import read_page_files, stream_page_files, write_pag
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.ledger import Ledger
 from scenelake.sources.object_store import ObjectStore
-from scenelake.sources.tables import read_spread, spread, stream_table
+from scenelake.sources.tables import folder_ledger, read_spread, spread, stream_table
 
 
 class Workspace:
@@ -33,7 +33,7 @@ class Workspace:
 
     def ledger(self, *books: Table, copy: bool = False) -> Ledger:
         """The ledger, with at least the tables ``books``. See ``start_books`` for ``copy``."""
-        return start_books(Ledger(self.spark, f"{self.folder}/ledger"), self.data_dir, books, copy)
+        return start_books(folder_ledger(self.spark, self.folder), self.data_dir, books, copy)
 
     def page_files(self, days: Sequence[date] | None = None) -> DataFrame:
         """The pages in the JSON files. Of an archive, only those of ``days`` are unpacked."""

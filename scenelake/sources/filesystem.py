@@ -11,8 +11,8 @@ class SharedPath:
     """A path as the cluster sees it; one without a scheme lies on the cluster's default file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        plain = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        plain = self._hadoop_path(path)
         self._system = plain.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(plain)
 
@@ -44,7 +44,7 @@ class SharedPath:
 
     def publish_text(self, text: str) -> None:
         """Create the file whole or not at all. Raises ``FileExistsError`` if it is there already."""
-        draft = self._spark._jvm.org.apache.hadoop.fs.Path(self._path.getParent(), f".draft-{uuid4().hex}")
+        draft = self._hadoop_path(self._path.getParent(), f".draft-{uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())

@@ -24,7 +24,7 @@ from scenelake.functions.times import day_of
 from scenelake.operators.joins import Batch, without_keys
 from scenelake.schemas import Table
 from scenelake.sources.filesystem import SharedPath
-from scenelake.sources.tables import local_rows
+from scenelake.sources.literals import local_rows
 
 
 @dataclass(frozen=True)

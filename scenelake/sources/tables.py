@@ -1,16 +1,16 @@
-"""Declared tables in a data folder, where each is the Parquet file or folder ``NAME.parquet``."""
+"""Declared tables in a data folder.
 
-from __future__ import annotations
+Each is the Parquet file or folder ``NAME.parquet``. The data folder may also hold a ledger, named ``ledger``, whose
+tables then take the place of those of the same name.
+"""
 
-from collections.abc import Iterable, Mapping
+from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from scenelake.schemas import Table
 from scenelake.sources.filesystem import SharedPath
+from scenelake.sources.ledger import Ledger
 
 _ROW_GROUP_BYTES = 128 << 20
 
@@ -20,9 +20,15 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
 
 
+def folder_ledger(spark: SparkSession, folder: str) -> Ledger:
+    """A folder's ledger, which is empty if the folder has none."""
+    return Ledger(spark, f"{folder.rstrip('/')}/ledger")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Scan a table with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    ledger = folder_ledger(spark, data_dir)
+    return ledger.read(table) if table in ledger else spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
 
 
 def register_views(spark: SparkSession, data_dir: str, *tables: Table) -> None:
@@ -43,13 +49,15 @@ def spread(rows: DataFrame, data_dir: str, table: Table) -> DataFrame:
     scan itself and is not shuffled.
     """
     spark = rows.sparkSession
-    files, size_bytes = SharedPath(spark, table_path(data_dir, table)).usage()
-    cores = spark.sparkContext.defaultParallelism
+    path, cores = SharedPath(spark, table_path(data_dir, table)), spark.sparkContext.defaultParallelism
+    if not path.exists():
+        return rows
+    files, size_bytes = path.usage()
     return rows.repartition(cores, *table.key) if files < cores and size_bytes < cores * _ROW_GROUP_BYTES else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """Follow a table's files as a stream."""
+    """Follow the files of ``NAME.parquet`` as a stream."""
     reader = spark.readStream.schema(table.ddl).options(**batch_limit(spark, files_per_batch))
     # A file stream accepts a single file only through a glob, hence the braces.
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{table.name}.parquet}}")
@@ -60,10 +68,3 @@ def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, i
     if files_per_batch is None:
         return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES}
     return {"maxFilesPerTrigger": files_per_batch}
-
-
-def local_rows(spark: SparkSession, table: Table, rows: Iterable[Mapping[str, object]] = ()) -> DataFrame:
-    """A few rows given as mappings, such as a run's jobs. Columns that a row leaves out take their defaults."""
-    schema = StructType.fromDDL(table.ddl)
-    filled = [{field.name: row.get(field.name, field.default) for field in table.fields} for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(filled, to_arrow_schema(schema)), schema)

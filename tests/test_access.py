@@ -4,7 +4,7 @@ import pytest
 
 from scenelake.operators import access
 from scenelake.schemas import Table
-from scenelake.sources.tables import local_rows
+from scenelake.sources.literals import local_rows
 
 THINGS = Table.of("things", id="bigint", at="timestamp_ntz", day="date", flag="boolean", note="string")
 

@@ -17,7 +17,8 @@ from scenelake.plans.acquisition_sql import GRANULES_AFTER_CATCH_UP
 from scenelake.schemas import BOOKS, FEED_PAGE, GRANULE, JOB, JOB_LOG, PRODUCT_FILE
 from scenelake.settings import RunClock, RunSettings
 from scenelake.sources.ledger import Ledger, Replace
-from scenelake.sources.tables import local_rows, read_table
+from scenelake.sources.literals import local_rows
+from scenelake.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, entry, md5, page, rows_of, sql_rows, title
 
 SETTINGS = RunSettings(today=date(2021, 4, 12), sweep_days=2)

@@ -12,7 +12,8 @@ from scenelake.jobs.supervisor import close_jobs
 from scenelake.operators.evolution import AddColumn
 from scenelake.schemas import BOOKS, DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG, LEGACY_ROW, LOG_CALL
 from scenelake.sources.ledger import Ledger
-from scenelake.sources.tables import local_rows, read_table
+from scenelake.sources.literals import local_rows
+from scenelake.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, rows_of
 
 NOW = datetime(2021, 4, 11, 22)

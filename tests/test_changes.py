@@ -13,7 +13,8 @@ from scenelake.jobs.csv_load import CSV_RECEIPT, REJECTED_RECORD, load_uploads
 from scenelake.jobs.logbook import Line, log_lines
 from scenelake.schemas import CATALOGUE_PRODUCT, CSV_UPLOAD, GRANULE, GRANULE_CHANGE, JOB, JOB_LOG, change_table
 from scenelake.sources.csv_files import read_upload_files, split_fields, split_lines, write_upload_files
-from scenelake.sources.tables import local_rows, read_table
+from scenelake.sources.literals import local_rows
+from scenelake.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, rows_of
 
 NEW_ROW = {field.name: field.default for field in GRANULE.fields}

@@ -1,13 +1,15 @@
+from shutil import copytree, ignore_patterns
+
 import pytest
 
 from scenelake.cli import main
 from scenelake.jobs.migration import schema_version
 from scenelake.plans.index import all_plans, all_statements
-from scenelake.schemas import FEED_PAGE
+from scenelake.schemas import FEED_PAGE, GRANULE
 from scenelake.sources.feed import write_page_files
 from scenelake.sources.ledger import Ledger
 from scenelake.sources.tables import read_table
-from tests.support import sql_rows
+from tests.support import assert_same_rows, rows_of, sql_rows
 
 
 def test_every_plan_is_listed_with_its_purpose(capsys):
@@ -42,3 +44,17 @@ def test_a_day_in_the_life_of_a_ledger(spark, odd_dir, tmp_path, capsys):
     main(["sql", "SELECT title FROM granule WHERE uuid = :uuid", *ledger, "--set", "uuid=by-hand"])
     assert "Added by hand" in capsys.readouterr().out
     assert schema_version(Ledger(spark, ledger[1])) == 3
+
+
+def test_plans_read_a_folders_ledger_and_change_it_only_when_told_to(spark, odd_dir, tmp_path):
+    archive = str(copytree(odd_dir, tmp_path / "archive", ignore=ignore_patterns("granule.*", "job.*", "job_log.*")))
+    main(["init", "--ledger", f"{archive}/ledger", "--data", odd_dir])
+    main(["apply-changes", f"{archive}/granule_change.parquet", "--ledger", f"{archive}/ledger"])
+    changed = sql_rows(odd_dir, all_statements()["apply_granule_changes"])
+
+    validate = all_plans()["validate_stored_granules"]
+    dry_run = rows_of(validate(spark, archive))
+    assert_same_rows(read_table(spark, archive, GRANULE), changed)
+    validate(spark, archive, work_dir=archive)
+    assert_same_rows(read_table(spark, archive, GRANULE), dry_run)
+    assert any(row not in changed for row in dry_run)

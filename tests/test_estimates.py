@@ -21,7 +21,8 @@ from scenelake.plans.defaults import RUN_START, TRAINING_END
 from scenelake.plans.downloads_sql import DOWNLOAD_ATTEMPTS, OUTSTANDING_PRODUCTS
 from scenelake.schemas import CATALOGUE_PRODUCT, DOWNLOAD_EVENT, GRANULE, JOB_LOG, Table
 from scenelake.settings import RunSettings
-from scenelake.sources.tables import local_rows, read_table
+from scenelake.sources.literals import local_rows
+from scenelake.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, rows_of, sql_rows
 
 MINUTE = timedelta(minutes=1)

@@ -9,7 +9,8 @@ from scenelake.operators.feed_audit import page_plan
 from scenelake.operators.feed_walk import walk_reads
 from scenelake.schemas import FEED_PAGE
 from scenelake.sources.feed import page_entries, parse_pages, read_page_files, write_page_files
-from scenelake.sources.tables import local_rows, read_table
+from scenelake.sources.literals import local_rows
+from scenelake.sources.tables import read_table
 from tests.support import assert_same_rows, by_key, entry, feed_body, page
 
 DAY, NOON = date(2021, 3, 1), datetime(2021, 3, 1, 12)

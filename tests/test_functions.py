@@ -8,7 +8,7 @@ from scenelake.functions.text import from_text, json_value
 from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, first_failing_item, passes
 from scenelake.functions.titles import standard_parts, starts_like, tile_of
 from scenelake.schemas import Table
-from scenelake.sources.tables import local_rows
+from scenelake.sources.literals import local_rows
 from tests.support import md5, title
 
 

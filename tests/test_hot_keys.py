@@ -11,7 +11,7 @@ from scenelake.operators.catalogue import duplicate_groups
 from scenelake.operators.components import component_roots
 from scenelake.schemas import Table
 from scenelake.session import session_settings
-from scenelake.sources.tables import local_rows
+from scenelake.sources.literals import local_rows
 from tests.support import assert_same_rows, exchanges, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")

@@ -20,7 +20,7 @@ from scenelake.sources import hub as hub_module
 from scenelake.sources.feed import page_entries, parse_pages
 from scenelake.sources.hub import NO_ANSWER, Hub, UrlReader
 from scenelake.sources.ledger import Ledger
-from scenelake.sources.tables import local_rows
+from scenelake.sources.literals import local_rows
 from tests.support import by_key, entry, feed_body, md5, page
 
 BUSY, QUIET, EMPTY = date(2021, 4, 9), date(2021, 4, 8), date(2021, 4, 7)

@@ -15,7 +15,8 @@ from scenelake.schemas import GRANULE, JOB_LOG, Table
 from scenelake.scratch import new_folder, shared_root
 from scenelake.sources import ledger as ledger_module
 from scenelake.sources.ledger import Append, Ledger, Note, Replace, ReplaceDays, Upsert
-from scenelake.sources.tables import local_rows, read_table
+from scenelake.sources.literals import local_rows
+from scenelake.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan
 
 NOTES = Table.of("notes", id="bigint", text="string")

@@ -19,7 +19,8 @@ from scenelake.schemas import CSV_UPLOAD, DOWNLOAD_EVENT, FEED_PAGE, GRANULE, JO
 from scenelake.sources.csv_files import stream_upload_files, write_upload_files
 from scenelake.sources.feed import write_page_files
 from scenelake.sources.ledger import Ledger, Note
-from scenelake.sources.tables import local_rows, read_table, stream_table
+from scenelake.sources.literals import local_rows
+from scenelake.sources.tables import read_table, stream_table
 from scenelake.streaming import monitors
 from scenelake.streaming.granules import upsert_csv_files
 from tests.support import assert_same_rows, by_key, sql_rows

@@ -13,8 +13,8 @@ from scenelake.schemas import BUCKET_OBJECT, CATALOGUE_PRODUCT, DOWNLOAD_EVENT,
 from scenelake.settings import RunClock
 from scenelake.sources.downloads import Fetcher, Spool
 from scenelake.sources.ledger import Replace
+from scenelake.sources.literals import local_rows
 from scenelake.sources.object_store import CHUNK_BYTES, file_name
-from scenelake.sources.tables import local_rows
 from tests.support import by_key, exchanges, md5
 
 NOW = datetime(2021, 4, 12)
