@@ -18,7 +18,7 @@ from scenelake.jobs.acquisition import Acquisition, day_totals
 from scenelake.jobs.books import start_books
 from scenelake.jobs.csv_load import CSV_RECEIPT, load_uploads
 from scenelake.jobs.harvest import harvest, offered_files
-from scenelake.jobs.maintenance import apply_changes, refused_changes
+from scenelake.jobs.maintenance import apply_changes, refused_changes, validate_with_hub
 from scenelake.jobs.migration import migrate
 from scenelake.jobs.transfer import Transfer, verify_store
 from scenelake.operators.evolution import CURRENT_VERSION
@@ -91,7 +91,7 @@ def _acquire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     settings = RunSettings(**{name: value for name, value in vars(options).items() if name in names})
     clock = RunClock(datetime.combine(settings.today, settings.start_time))
     ledger, store = Ledger(spark, options.ledger), ObjectStore(options.store)
-    hub = Hub(options.hub, UrlReader(options.netrc), options.in_flight) if options.hub else None
+    hub = _hub(options) if options.hub else None
 
     if options.pages:
         pages = read_page_files(spark, options.pages)
@@ -108,6 +108,11 @@ def _acquire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return day_totals(results).orderBy("query_day")
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    granules = validate_with_hub(Ledger(spark, options.ledger), _hub(options))
+    return granules.groupBy("download_status", "validated").count()
+
+
 def _verify_store(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return verify_store(Ledger(spark, options.ledger).read(GRANULE), ObjectStore(options.store))
 
@@ -137,6 +142,10 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
         ledger.compact(tables[name])
 
 
+def _hub(options: argparse.Namespace) -> Hub:
+    return Hub(options.hub, UrlReader(options.netrc), options.in_flight)
+
+
 def _utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
@@ -184,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_acquire_options(command("acquire", _acquire, "fetch the default day and sweep the days before it"))
 
+    _add_hub_options(command("validate", _validate, "check the downloads against the hub's checksums"), required=True)
+
     verify = command("verify-store", _verify_store, "read the stored objects back and list the missing or damaged")
     verify.add_argument("--store", required=True, help="folder that holds the buckets")
 
@@ -203,15 +214,18 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_acquire_options(acquire: argparse.ArgumentParser) -> None:
-    now = _utc_now()
-    hub = acquire.add_argument_group("from the hub")
-    hub.add_argument("--hub", metavar="URL", help="address of the hub")
+def _add_hub_options(command: argparse.ArgumentParser, required: bool) -> None:
+    hub = command.add_argument_group("the hub")
+    hub.add_argument("--hub", required=required, metavar="URL", help="address of the hub")
     hub.add_argument("--netrc", metavar="FILE", help="file on the executors with the login for the hub")
-    hub.add_argument("--platform", default=PLATFORM, help="the hub's name for the platform")
     hub.add_argument("--in-flight", type=int, default=IN_FLIGHT_LIMIT, help="most calls to the hub at once")
 
-    stored = acquire.add_argument_group("from stored pages and files")
+
+def _add_acquire_options(acquire: argparse.ArgumentParser) -> None:
+    now = _utc_now()
+    _add_hub_options(acquire, required=False)
+
+    stored = acquire.add_argument_group("stored pages and files, in place of the hub")
     stored.add_argument("--pages", help="folder of feed pages as JSON files")
     stored.add_argument("--files", help="Parquet table of uuid, file_path and content")
     stored.add_argument("--downloads", help="folder to read the files from by base name, in place of content")
@@ -223,6 +237,7 @@ def _add_acquire_options(acquire: argparse.ArgumentParser) -> None:
     run.add_argument("--start-time", type=time.fromisoformat, default=now.time(), help="UTC time of day")
     run.add_argument("--days-gap", type=int, default=DAYS_GAP, help="age of the default day")
     run.add_argument("--budget", type=int, help="most granules to fetch per day")
+    run.add_argument("--platform", default=PLATFORM, help="the hub's name for the platform")
     run.add_argument("--tile-filter", default=",".join(DEFAULT_TILE_FILTER))
     run.add_argument("--allow-repeat", action="store_true", help="fetch held granules again")
     run.add_argument("--main-only", action="store_true", help="leave out the sweep")

@@ -1,4 +1,4 @@
-"""The wording of log lines about single granules, for the jobs that write them and the reports that read them."""
+"""The wording of log lines, for the jobs that write them and the reports that read them."""
 
 from __future__ import annotations
 
@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from scenelake.functions.predicates import any_of, first_label
 from scenelake.functions.text import captured
 
-# Summaries, as formats of a uuid and, for uploads, a worker number.
+# Summaries about a job.
+JOB_STARTED = "Job started"
+JOB_FINISHED = "Job finished"
+JOB_CUT_OFF = "Job cut off"
+
+# Summaries about a granule, as formats of its uuid and, for uploads, a worker number.
 FETCH_STARTED = "Fetch started %s"
 FETCH_FINISHED = "Fetch finished %s"
 FETCH_FAILED = "Fetch failed %s"
@@ -61,6 +66,11 @@ def error_code(details: Column) -> Column:
     return captured(details, r"^Code: (\d{1,9})(?:\n|\z)")
 
 
+def with_error_code(details: Column, code: Column) -> Column:
+    """The details under a first line ``Code: N``, unless the code is null."""
+    return F.concat_ws("\n", F.concat(F.lit("Code: "), code.cast("string")), details)
+
+
 def message_form(summary: Column) -> Column:
     """The summary with uuids masked as ``<id>`` and numbers as ``#``."""
     return F.regexp_replace(F.regexp_replace(summary, _UUID, "<id>"), r"\d+", "#")

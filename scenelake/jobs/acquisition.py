@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.concurrency import run_together
+from scenelake.functions.log_lines import JOB_CUT_OFF, JOB_FINISHED, JOB_STARTED
 from scenelake.jobs.books import last_id, note_last_id
 from scenelake.jobs.feed_ingest import parse_lean, parse_once, set_aside
 from scenelake.jobs.logbook import Line, as_rows, log_lines, log_rows
@@ -159,7 +160,7 @@ class Acquisition:
             {"id": job_id, "job_name": JOB_NAME, "start_time": now, "date_handled": day}
             for job_id, day in enumerate(days, last_job + 1)
         ]
-        lines = [Line(now, job["id"], "Job started", f"Day: {job['date_handled']}") for job in jobs]
+        lines = [Line(now, job["id"], JOB_STARTED, f"Day: {job['date_handled']}") for job in jobs]
         self._commit(
             replace(progress, open_jobs=[job["id"] for job in jobs]),
             Append(JOB, local_rows(self._spark, JOB, jobs)),
@@ -196,8 +197,8 @@ class Acquisition:
         done = [job for job in jobs if job["id"] not in cut_off]
         verdicts = [job | {"status": "SUCCESS", "end_time": now} for job in done]
         verdicts += [job | {"status": "FAILED", "error_summary": "cut off"} for job in jobs if job["id"] in cut_off]
-        endings = [Line(now, job["id"], "Job finished") for job in done]
-        endings += [Line(now, job_id, "Job cut off", f"Cut-off: {cutoff}", "ERROR") for job_id in sorted(cut_off)]
+        endings = [Line(now, job["id"], JOB_FINISHED) for job in done]
+        endings += [Line(now, job_id, JOB_CUT_OFF, f"Cut-off: {cutoff}", "ERROR") for job_id in sorted(cut_off)]
         self._commit(
             replace(
                 progress,

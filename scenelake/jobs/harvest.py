@@ -53,11 +53,11 @@ def harvest(
     if passes < 1:
         raise ValueError(f"a harvest needs at least one pass, not {passes}")
     last_page, last_read = ledger.read(HARVESTED_PAGE).agg(F.max("page_id"), F.max("read_id")).fillna(0).first()
-    reads = ({"read_id": id, "query_day": day, "start_offset": 0} for id, day in enumerate(days, last_read + 1))
+    reads = ({"read_id": read, "query_day": day, "start_offset": 0} for read, day in enumerate(days, last_read + 1))
     requests, answers = local_rows(ledger.spark, _REQUEST, reads), []
     for number in range(passes):
         time.sleep(pause_seconds if number >= 2 else 0)
-        answers.append(pin(parse_pages(hub.ask(requests, search, clock), with_dates=False)))
+        answers.append(pin(parse_pages(hub.search(requests, search, clock), with_dates=False)))
         missing = Batch.of(missing_pages(reduce(DataFrame.union, answers), search.page_size))
         requests = missing.rows.select(_REQUEST.columns)
         if not missing.max_rows:

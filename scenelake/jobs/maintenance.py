@@ -18,6 +18,7 @@ from scenelake.operators.skew import find_hot_keys
 from scenelake.operators.windows import with_sequence
 from scenelake.schemas import GRANULE, Table, change_table
 from scenelake.scratch import pin
+from scenelake.sources.hub import Hub
 from scenelake.sources.ledger import Append, Change, Ledger, Replace
 
 _ORDER = ["change_id"]
@@ -92,6 +93,12 @@ def validate_granules(ledger: Ledger, products: DataFrame) -> DataFrame:
     return ledger.read(GRANULE)
 
 
+def validate_with_hub(ledger: Ledger, hub: Hub) -> DataFrame:
+    """Like ``validate_granules``, without a catalogue: the hub is asked about each download not validated yet."""
+    unchecked = ledger.read(GRANULE).where((F.col("download_status") == "SUCCESS") & ~F.col("validated"))
+    return validate_granules(ledger, pin(hub.checksums(unchecked)))
+
+
 def repair_locations(ledger: Ledger, files: DataFrame, objects: DataFrame) -> DataFrame:
     """Replace placeholder locations by the real ones where the object is found. Returns a row per placeholder."""
     granules = ledger.read(GRANULE)

@@ -7,6 +7,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scenelake.functions.log_lines import JOB_CUT_OFF
 from scenelake.functions.times import moment
 from scenelake.jobs.logbook import log_rows
 from scenelake.operators.attempts import settle_jobs
@@ -23,7 +24,7 @@ def close_jobs(ledger: Ledger, events: DataFrame, now: datetime, cutoff: time =
         moment(now).alias("logged_at"),
         F.col("id").alias("job_id"),
         F.lit("ERROR").alias("log_level"),
-        F.lit("Job cut off").alias("summary"),
+        F.lit(JOB_CUT_OFF).alias("summary"),
         F.lit(f"Still unfinished at {cutoff:%H:%M} on the day that it started").alias("details"),
     )
     ledger.commit(Replace(JOB, settled), *log_rows(ledger, lines))

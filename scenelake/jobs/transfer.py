@@ -85,6 +85,7 @@ def transfer_log(receipts: DataFrame, clock: RunClock, with_fetches: bool = Fals
     uuid, worker, now = F.col("uuid"), F.col("receipt.worker"), moment(clock.now())
     began, fetched, ended = F.col("began"), F.col("fetched"), F.col("ended")
     file = F.concat(F.lit("File: "), "receipt.file_path")
+    error = log_lines.with_error_code(F.col("receipt.error_message"), F.col("receipt.error_code"))
 
     def line(at: Column, summary: Column, details: Column, level: str = "INFO") -> Column:
         columns = {"logged_at": at, "log_level": F.lit(level), "summary": summary, "details": details}
@@ -101,7 +102,7 @@ def transfer_log(receipts: DataFrame, clock: RunClock, with_fetches: bool = Fals
     lines += [
         line(fetched, log_lines.worded(log_lines.STORING, uuid, worker), file),
         line(F.when(is_stored(), ended), log_lines.worded(log_lines.STORED, uuid, worker), file),
-        line(F.when(~is_stored(), F.coalesce(ended, now)), failure, F.col("receipt.error_message"), "ERROR"),
+        line(F.when(~is_stored(), F.coalesce(ended, now)), failure, error, "ERROR"),
     ]
     timed = receipts.withColumns({name: _clock_time(name, clock) for name in ("began", "fetched", "ended")})
     return timed.select("job_id", F.inline(F.array(*lines))).where(F.col("logged_at").isNotNull())

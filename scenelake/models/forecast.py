@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.times import day_of, moment, span
@@ -44,13 +44,11 @@ def forecast_run(
         F.round(F.sum("risk"), 3).alias("expected_failures"),
         F.round(F.sum("predicted_seconds") / in_flight, 3).alias("expected_seconds"),
     )
-    # The window holds one row per day of the run.
-    elapsed = F.sum("expected_seconds").over(Window.partitionBy(F.lit(True)).orderBy("run_order"))
-    end = moment(datetime.combine(settings.today, settings.start_time)) + span(timedelta(seconds=1)) * elapsed
-    return (
-        run_days(due.sparkSession, settings.days)
-        .join(work, "plan_day", "left")
-        .fillna(0)
-        .withColumn("expected_end", end)
-        .withColumn("in_time", F.col("expected_end") <= moment(datetime.combine(settings.today, settings.cutoff)))
-    )
+    days = run_days(due.sparkSession, settings.days).join(work, "plan_day", "left").fillna(0)
+    # A day's work delays the end of that day and of every later one.
+    delayed = F.explode(F.sequence("run_order", F.lit(len(settings.days) - 1)))
+    totals = days.withColumn("delayed", delayed).groupBy("delayed")
+    own, elapsed = F.max_by(F.struct(*days.columns), "run_order"), F.sum("expected_seconds")
+    start, cutoff = (moment(datetime.combine(settings.today, at)) for at in (settings.start_time, settings.cutoff))
+    ends = totals.agg(own.alias("own"), (start + span(timedelta(seconds=1)) * elapsed).alias("expected_end"))
+    return ends.select("own.*", "expected_end", (F.col("expected_end") <= cutoff).alias("in_time"))

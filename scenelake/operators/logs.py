@@ -21,6 +21,7 @@ _LOGGED_AS = {
     "DOWNLOADING": log_lines.FETCH_STARTED,
     "SUCCESS": log_lines.FETCH_FINISHED,
     "ERROR": log_lines.FETCH_FAILED,
+    "FEED_END": log_lines.JOB_FINISHED,
 }
 
 
@@ -98,12 +99,12 @@ def failures_by_code(log: DataFrame, granules: DataFrame) -> DataFrame:
 
 
 def logged_events(log: DataFrame) -> DataFrame:
-    """The jobs' lines about the start and end of downloads, in the form of notifications. They carry no checksum."""
+    """The jobs' lines about downloads and about their own end, in the form of notifications, without checksums."""
     summary = F.col("summary")
     status = log_lines.kind_of(summary, _LOGGED_AS)
     return log.where(F.col("job_id").isNotNull() & log_lines.says(summary, *_LOGGED_AS.values())).select(
         F.col("id").alias("event_id"),
-        log_lines.fetched_uuid(summary).alias("uuid"),
+        F.when(status != "FEED_END", log_lines.fetched_uuid(summary)).alias("uuid"),
         "job_id",
         status.alias("status"),
         F.col("logged_at").alias("event_time"),
@@ -115,7 +116,7 @@ def logged_events(log: DataFrame) -> DataFrame:
 def unnotified_steps(log: DataFrame, events: DataFrame) -> DataFrame:
     """The starts and ends of downloads that a job has logged but never notified, each with its first log time."""
     step = ["uuid", "job_id", "status"]
-    logged = logged_events(log).select(*step, F.col("event_time").alias("logged_at"))
+    logged = logged_events(log).dropna(subset="uuid").select(*step, F.col("event_time").alias("logged_at"))
     notified = events.where(F.col("status").isin(*_LOGGED_AS)).select(step)
     # One aggregation over both sources stands in for a join, so a granule's many repeats shrink before the shuffle.
     return (

@@ -30,11 +30,14 @@ SELECT id AS event_id, string_split(summary, ' ')[3] AS uuid, job_id,
        logged_at AS event_time, NULL::VARCHAR AS checksum,
        CASE status WHEN 'ERROR' THEN try_cast(regexp_extract(details, '^Code: (\d{1,9})(\n|$)', 1) AS INT)
        END AS error_code
-FROM job_log WHERE job_id IS NOT NULL AND regexp_full_match(summary, 'Fetch (started|finished|failed) \S+')"""
+FROM job_log WHERE job_id IS NOT NULL AND regexp_full_match(summary, 'Fetch (started|finished|failed) \S+')
+UNION ALL
+SELECT id, NULL, job_id, 'FEED_END', logged_at, NULL, NULL FROM job_log
+WHERE job_id IS NOT NULL AND summary = 'Job finished'"""
 
 LOST_NOTIFICATIONS = f"""
 SELECT job_id, uuid, status, min(event_time) AS logged_at
-FROM ({EVENTS_FROM_LOG}) ANTI JOIN download_event USING (job_id, uuid, status) GROUP BY ALL"""
+FROM ({EVENTS_FROM_LOG}) ANTI JOIN download_event USING (job_id, uuid, status) WHERE uuid IS NOT NULL GROUP BY ALL"""
 
 ERROR_BURSTS = f"""
 WITH marked AS (

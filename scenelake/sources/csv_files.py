@@ -19,6 +19,7 @@ from scenelake.schemas import Table
 from scenelake.session import task_count
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.object_store import ObjectStore
+from scenelake.sources.tables import ANY_FILE_AGE
 
 _FIELD = r'(?:(?:"[^"]*+")++|(?:[^",\r\n]++|\r(?!\n))*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
@@ -47,7 +48,7 @@ def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_upload_files(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's CSV files as they land. A micro-batch takes all waiting files, so none overtakes another."""
-    return _uploads(spark.readStream, folder)
+    return _uploads(spark.readStream.options(**ANY_FILE_AGE), folder)
 
 
 def split_lines(uploads: DataFrame, table: Table) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scenelake.functions.predicates import first_label
 from scenelake.functions.text import captured, enclosed_json, json_value, once
 from scenelake.schemas import FEED_PAGE
-from scenelake.sources.tables import batch_limit
+from scenelake.sources.tables import stream_options
 
 _TOTAL = "opensearch:totalResults"
 _ITEM = "struct<id:string,title:string>"
@@ -34,7 +34,7 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_page_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Pages from JSON files as they land."""
-    reader = spark.readStream.schema(_PAGE_LINE).options(**_PAGE_FILES, **batch_limit(spark, files_per_batch))
+    reader = spark.readStream.schema(_PAGE_LINE).options(**_PAGE_FILES, **stream_options(spark, files_per_batch))
     return _keep_torn_lines(reader.json(folder))
 
 

@@ -1,4 +1,4 @@
-"""Calling the hub from the executors: search pages and product files."""
+"""Calling the hub from the executors: search pages, product files and their checksums."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,7 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 NO_ANSWER = 0
 
 _ANSWER = "answered double, http_status int, body string"
-_PAGES_PER_BATCH = 100
+_ANSWERS_PER_BATCH = 100
+# Where the hub's answer about a product holds its checksum.
+_CHECKSUM_PATH = "$.d.Checksum.Value"
 
 
 @dataclass(frozen=True)
@@ -72,33 +74,44 @@ class Hub:
     read: Reader = UrlReader()
     in_flight: int = IN_FLIGHT_LIMIT
 
-    @property
-    def search_address(self) -> str:
-        return f"{self.address.rstrip('/')}/search"
+    def __post_init__(self) -> None:
+        if self.in_flight < 1:
+            raise ValueError(f"at least one call must be allowed in flight, not {self.in_flight}")
 
     @property
     def fetcher(self) -> Fetcher:
         """Downloads each product's file."""
-        links = product_links(F.url_encode("uuid"), f"{self.address.rstrip('/')}/odata/v1")
-        return Fetcher(links["download_link"], self.read, self.in_flight)
+        return Fetcher(self._product_link("download_link"), self.read, self.in_flight)
 
-    def ask(self, requests: DataFrame, search: Search, clock: RunClock) -> DataFrame:
+    def search(self, requests: DataFrame, search: Search, clock: RunClock) -> DataFrame:
         """Add ``fetched_at``, ``http_status`` and ``body`` to each request (``query_day``, ``start_offset``).
 
         A refusal is an answer like any other, and never fails the task. The result is lazy: pin it.
         """
-        link = search.link(self.search_address, F.col("query_day"), F.col("start_offset"))
-        dealt = requests.withColumn("link", link).repartition(self.in_flight, "query_day", "start_offset")
+        link = search.link(f"{self.address.rstrip('/')}/search", F.col("query_day"), F.col("start_offset"))
+        fetched_at = from_unix_seconds(F.col("answered") + clock.offset_seconds)
+        return self._ask(requests, link).withColumn("fetched_at", fetched_at).drop("answered")
+
+    def checksums(self, products: DataFrame) -> DataFrame:
+        """Each ``uuid`` with its published ``checksum``, which is null if the hub gives none. The result is lazy."""
+        answers = self._ask(products.select("uuid"), self._product_link("checksum_link"))
+        published = F.when(F.col("http_status") == 200, F.get_json_object("body", _CHECKSUM_PATH))
+        return answers.select("uuid", published.alias("checksum"))
+
+    def _product_link(self, kind: str) -> Column:
+        return product_links(F.url_encode("uuid"), f"{self.address.rstrip('/')}/odata/v1")[kind]
+
+    def _ask(self, requests: DataFrame, link: Column) -> DataFrame:
+        dealt = requests.withColumn("link", link).repartition(self.in_flight, "link")
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
-        answers = dealt.mapInArrow(partial(_ask_batches, self.read), schema)
-        return answers.withColumn("fetched_at", from_unix_seconds(F.col("answered") + clock.offset_seconds))
+        return dealt.mapInArrow(partial(_ask_batches, self.read), schema)
 
 
 def _ask_batches(read: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _PAGES_PER_BATCH):
-            requests = batch.slice(start, _PAGES_PER_BATCH)
-            times, statuses, bodies = zip(*(_ask(read, link) for link in requests["link"].to_pylist()))
+        for start in range(0, len(batch), _ANSWERS_PER_BATCH):
+            requests = batch.slice(start, _ANSWERS_PER_BATCH)
+            times, statuses, bodies = zip(*(_answer(read, link) for link in requests["link"].to_pylist()))
             yield (
                 requests.drop_columns(["link"])
                 .append_column("answered", pa.array(times, pa.float64()))
@@ -107,7 +120,7 @@ def _ask_batches(read: Reader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             )
 
 
-def _ask(read: Reader, link: str) -> tuple[float, int, str]:
+def _answer(read: Reader, link: str) -> tuple[float, int, str]:
     try:
         status, body = 200, b"".join(read(link)).decode(errors="replace")
     except Exception as error:

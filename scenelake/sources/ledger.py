@@ -121,6 +121,8 @@ class Ledger:
         if table not in self:
             return local_rows(self.spark, table)
         table, entry = self._stored(table.name), self._entries[table.name]
+        if day is not None and not table.day_of:
+            raise ValueError(f"{table.name} is not laid out by day")
 
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if near is None else near.narrow(rows, [key for key in table.key if key in near.rows.columns])

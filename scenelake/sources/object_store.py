@@ -11,6 +11,7 @@ from contextlib import closing, suppress
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
+from urllib.error import HTTPError
 from uuid import uuid4
 
 import pyarrow as pa
@@ -37,6 +38,7 @@ _RECEIPT = pa.struct(
     {
         "outcome": pa.string(),
         "error_message": pa.string(),
+        "error_code": pa.int32(),
         "size_bytes": pa.int64(),
         "checksum": pa.string(),
         "verified": pa.bool_(),
@@ -67,7 +69,7 @@ class ObjectStore:
         Each row comes back without its content and with a ``receipt``, whose ``outcome`` is one of:
 
         * STORED;
-        * UNREADABLE: the content is null or ``read`` raised;
+        * UNREADABLE: the content is null or ``read`` raised, where ``error_code`` is a refusal's HTTP status;
         * MISMATCH: its MD5 differs from the optional column ``published_checksum``, so it stays out of the store;
         * REFUSED: the store raised;
         * POSTPONED: its turn came after the Unix time ``deadline``.
@@ -229,7 +231,8 @@ def _put_file(destination: _Destination, chunks: Iterator[bytes], location: str,
                 upload.publish(location)
                 receipt.update(outcome="STORED")
     except _Unreadable as error:
-        receipt.update(outcome="UNREADABLE", error_message=str(error))
+        status = error.__cause__.code if isinstance(error.__cause__, HTTPError) else None
+        receipt.update(outcome="UNREADABLE", error_message=str(error), error_code=status)
     except (OSError, pa.ArrowException) as error:
         receipt.update(outcome="REFUSED", error_message=f"{type(error).__name__}: {error}")
     return receipt | {"ended": time.time()}

@@ -12,6 +12,9 @@ from scenelake.schemas import Table
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.ledger import Ledger
 
+# Left alone, a stream passes over a file that lands with a time stamp a week older than the newest file's.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _ROW_GROUP_BYTES = 128 << 20
 
 
@@ -58,13 +61,13 @@ def spread(rows: DataFrame, data_dir: str, table: Table) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Follow the files of ``NAME.parquet`` as a stream."""
-    reader = spark.readStream.schema(table.ddl).options(**batch_limit(spark, files_per_batch))
+    reader = spark.readStream.schema(table.ddl).options(**stream_options(spark, files_per_batch))
     # A file stream accepts a single file only through a glob, hence the braces.
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{table.name}.parquet}}")
 
 
-def batch_limit(spark: SparkSession, files_per_batch: int | None) -> dict[str, int]:
-    """The option that sizes a file stream's micro-batches. By default one takes about a row group per core."""
+def stream_options(spark: SparkSession, files_per_batch: int | None) -> dict[str, object]:
+    """Options of a file stream. By default a micro-batch takes about one row group per core."""
     if files_per_batch is None:
-        return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES}
-    return {"maxFilesPerTrigger": files_per_batch}
+        return ANY_FILE_AGE | {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES}
+    return ANY_FILE_AGE | {"maxFilesPerTrigger": files_per_batch}

@@ -1,5 +1,7 @@
 """Reading the feed and the files from a hub, which is a function here: no test opens a connection."""
 
+import hashlib
+import json
 from base64 import b64encode
 from datetime import date, datetime
 from io import BytesIO
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 from scenelake import cli
 from scenelake.functions.links import Search
 from scenelake.jobs.harvest import HARVESTED_PAGE, harvest
+from scenelake.operators.attempts import job_progress, pair_states
 from scenelake.operators.feed_audit import missing_pages
+from scenelake.operators.logs import logged_events
 from scenelake.schemas import FEED_PAGE, GRANULE, JOB_LOG
 from scenelake.settings import RunClock
 from scenelake.sources import hub as hub_module
@@ -33,7 +37,10 @@ NOW = datetime(2021, 4, 12)
 
 
 def made_up_hub(notes: Path, mishaps: dict[tuple[date, int], list[str]]):
-    """A ``Reader`` that offers ``PRODUCTS``. A page suffers its ``mishaps`` one by one before it is answered well."""
+    """A ``Reader`` that offers ``PRODUCTS``. A page suffers its ``mishaps`` one by one before it is answered well.
+
+    It refuses the file of ``busy-0`` and the checksum of ``busy-1``, and publishes a wrong checksum for ``quiet``.
+    """
     bodies = {
         (str(day), start, rows): feed_body(items[start : start + rows] or None, str(len(items))).encode()
         for day, items in PRODUCTS.items()
@@ -42,8 +49,13 @@ def made_up_hub(notes: Path, mishaps: dict[tuple[date, int], list[str]]):
     }
 
     def read(url):
+        if url.endswith("('busy-0')/$value") or url.endswith("('busy-1')/?$format=json&$select=Checksum"):
+            raise HTTPError(url, 404, "made-up refusal", None, None)
         if url.endswith("/$value"):
             return [url.split("'")[1].encode()]
+        if url.endswith("=Checksum"):
+            content = url.split("'")[1].replace("quiet", "other").encode()
+            return [json.dumps({"d": {"Checksum": {"Value": hashlib.md5(content).hexdigest()}}}).encode()]
         asked = dict(parse_qsl(urlsplit(url).query))
         day, start, rows = asked["q"].partition("[")[2][:10], int(asked["start"]), int(asked["rows"])
         with (notes / f"{day}-{start}").open("a") as note:
@@ -110,17 +122,24 @@ def test_a_read_that_stays_incomplete_is_saved_and_reported(ledger, tmp_path):
     assert warnings.collect() == [("WARNING", "Day: 2021-04-08\nMissing pages: 1")]
 
 
-def test_a_nightly_run_takes_pages_and_files_from_the_hub(spark, tmp_path, monkeypatch):
+def test_a_nightly_run_takes_pages_files_and_checksums_from_the_hub(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "UrlReader", lambda netrc_file: made_up_hub(tmp_path, {}))
     places = ["--ledger", str(tmp_path / "ledger"), "--store", str(tmp_path / "store")]
     moment = ["--today", "2021-04-12", "--start-time", "01:00"]
     cli.main(["acquire", "--hub", "https://hub.example", "--in-flight", "4", *places, *moment])
 
-    items = PRODUCTS[BUSY] + PRODUCTS[QUIET]
-    granules = Ledger(spark, places[1]).read(GRANULE).select("uuid", "checksum", "s3_location")
+    items, ledger = PRODUCTS[BUSY][1:] + PRODUCTS[QUIET], Ledger(spark, places[1])
+    granules = ledger.read(GRANULE).select("uuid", "checksum", "s3_location")
     expected = [(item["id"], md5(item["id"].encode()), f"scene-store/{item['title']}.zip") for item in items]
-    assert sorted(granules.collect()) == sorted(expected)
+    assert sorted(granules.collect()) == [("busy-0", None, None), *sorted(expected)]
     assert all((tmp_path / "store" / location).read_text() == uuid for uuid, _, location in expected)
+    events = logged_events(ledger.read(JOB_LOG))
+    assert events.where("status = 'ERROR'").select("uuid", "error_code").collect() == [("busy-0", 404)]
+    assert job_progress(pair_states(events)).where("done").count() == 16
+
+    cli.main(["validate", "--hub", "https://hub.example", "--in-flight", "2", *places[:2]])
+    doubtful = Ledger(spark, places[1]).read(GRANULE).where("NOT validated").select("uuid", "download_status")
+    assert dict(doubtful.collect()) == {"busy-0": "ERROR", "busy-1": "SUCCESS", "quiet": "INVALID"}
 
 
 def test_urls_are_read_whole_and_an_answer_that_breaks_off_is_an_error(tmp_path, monkeypatch):

@@ -1,5 +1,6 @@
 """Streams give the same tables for any arrival order and split, across restarts and crashes."""
 
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -45,7 +46,7 @@ def crash(run, saved: bool):
 
 
 def run_with_crashes(spark, plan, table, odd_dir, tmp_path):
-    """Deliver a table's shuffled rows as three files, with a crash of each kind on the way."""
+    """Deliver a table's shuffled rows as three files, the last stamped long ago, with a crash of each kind."""
     data_dir = copytree(odd_dir, tmp_path / "data", ignore=ignore_patterns(f"{table.name}.parquet"))
     (arrivals := data_dir / f"{table.name}.parquet").mkdir()
     rows = pq.read_table(Path(odd_dir, arrivals.name))
@@ -58,6 +59,7 @@ def run_with_crashes(spark, plan, table, odd_dir, tmp_path):
     crash(run, saved=True)
     for part in (1, 2):
         pq.write_table(rows.take(order[part::3]), arrivals / f"{part}.parquet")
+    os.utime(arrivals / "2.parquet", (0, datetime(2021, 3, 1).timestamp()))
     crash(run, saved=False)
     return run()
 
