@@ -23,11 +23,11 @@ from scenelake.jobs.migration import migrate
 from scenelake.jobs.transfer import Transfer, verify_store
 from scenelake.operators.evolution import CURRENT_VERSION
 from scenelake.plans.index import all_plans
-from scenelake.schemas import BOOKS, GRANULE, INPUTS, PRODUCT_FILE, change_table
+from scenelake.schemas import BOOKS, GRANULE, INPUTS, change_table
 from scenelake.session import build_session
 from scenelake.settings import DAYS_GAP, DEFAULT_BUCKET, IN_FLIGHT_LIMIT, PLATFORM, RunClock, RunSettings
 from scenelake.sources.csv_files import read_upload_files
-from scenelake.sources.downloads import Fetcher
+from scenelake.sources.downloads import Fetcher, read_downloads
 from scenelake.sources.feed import read_page_files
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.hub import Hub, UrlReader
@@ -99,7 +99,7 @@ def _acquire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         pages = harvest(ledger, hub, settings.days, clock, Search(options.platform, tile_filter=settings.tile_filter))
     if options.files:
         fetcher = Fetcher.from_folder(spark, options.downloads) if options.downloads else None
-        transfer = Transfer(spark.read.schema(PRODUCT_FILE.ddl).parquet(options.files), store, fetcher=fetcher)
+        transfer = Transfer(read_downloads(spark, options.files), store, fetcher=fetcher)
     else:
         transfer = Transfer(offered_files(pages), store, fetcher=hub.fetcher)
 

@@ -15,7 +15,7 @@ from scenelake.operators.joins import Batch
 from scenelake.schemas import HELD
 from scenelake.scratch import pin
 from scenelake.settings import DEFAULT_BUCKET, RunClock
-from scenelake.sources.downloads import Fetcher
+from scenelake.sources.downloads import Fetcher, holding
 from scenelake.sources.object_store import ObjectStore
 
 _NO_FILE = {"outcome": "UNREADABLE", "error_message": "the product has no file"}
@@ -50,7 +50,8 @@ class Transfer:
         """
         orders = wanted if leads is None else wanted.where(leads)
         orders = orders.select(*(name for name in ("uuid", "published_checksum") if name in wanted.rows.columns))
-        found = self._put(orders.join_to(self.downloads, ["uuid"]), deadline)
+        downloads = self.downloads if self.fetcher else holding(self.downloads, orders)
+        found = self._put(orders.join_to(downloads, ["uuid"]), deadline)
         fields = found.schema["receipt"].dataType
         no_file = F.struct(*(F.lit(_NO_FILE.get(name)) for name in fields.names)).cast(fields.simpleString())
         return wanted.rows.join(found, "uuid", "left").withColumn("receipt", F.coalesce("receipt", no_file))

@@ -27,7 +27,6 @@ _HASH_BYTES = _ROW_BYTES + 8
 _BLOCK_BYTES = _ROW_BYTES + 40
 # With this many times its due share of keys, a Bloom filter still rules out two thirds of all others.
 _MAX_OVERFILL = 4
-_MAX_LISTED_VALUES = 100
 
 
 @dataclass(frozen=True)
@@ -103,13 +102,13 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return Batch.of(rows).join_side()
 
 
-def with_values(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+def with_values(rows: DataFrame, column: str, values: DataFrame, max_listed: int = 100) -> DataFrame:
     """The rows whose ``column`` is among the one column of ``values``.
 
-    A few values become a filter, with which the scan skips whole files and row groups. More are joined.
+    Up to ``max_listed`` values become a filter, with which the scan skips whole files and row groups. More are joined.
     """
-    few = values.take(_MAX_LISTED_VALUES + 1)
-    if len(few) <= _MAX_LISTED_VALUES:
+    few = values.take(max_listed + 1)
+    if len(few) <= max_listed:
         return rows.where(F.col(column).isin([value for (value,) in few]))
     return rows.join(broadcast_if_small(values.toDF(column)), column, "left_semi").select(rows.columns)
 

@@ -12,23 +12,14 @@ from scenelake.functions.files import same_checksum
 from scenelake.jobs import uploads
 from scenelake.jobs.acquisition import Acquisition, RunStopped, day_totals
 from scenelake.jobs.supervisor import close_jobs
-from scenelake.jobs.transfer import Transfer, transfer_missing
+from scenelake.jobs.transfer import transfer_missing
 from scenelake.operators.admission import admitted, run_days, sweep_plan
 from scenelake.plans.defaults import RUN_START, SUPERVISION_TIME, TODAY, YESTERDAY
 from scenelake.plans.workspace import Workspace
-from scenelake.schemas import (
-    BOOKS,
-    BUCKET_OBJECT,
-    CATALOGUE_PRODUCT,
-    DOWNLOAD_EVENT,
-    GRANULE,
-    JOB,
-    JOB_LOG,
-    PRODUCT_FILE,
-)
+from scenelake.schemas import BOOKS, BUCKET_OBJECT, CATALOGUE_PRODUCT, DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG
 from scenelake.settings import DAYS_GAP, DEFAULT_BUCKET, RunClock, RunSettings
 from scenelake.sources.downloads import Spool
-from scenelake.sources.tables import read_spread, read_table
+from scenelake.sources.tables import read_table
 
 TRIAL_BUCKET = "trial-store"
 TRIAL_DAYS_GAP = 10
@@ -134,9 +125,8 @@ def transfer_verified(
     spark: SparkSession, data_dir: str, *, bucket: str = DEFAULT_BUCKET, work_dir: str | None = None
 ) -> DataFrame:
     """Transfer every catalogue product that is not held, storing only files that pass the published checksum."""
-    transfer = Transfer(read_spread(spark, data_dir, PRODUCT_FILE), Workspace(spark, data_dir, work_dir).store, bucket)
     products, granules = (read_table(spark, data_dir, table) for table in (CATALOGUE_PRODUCT, GRANULE))
-    return transfer_missing(products, granules, transfer)
+    return transfer_missing(products, granules, Workspace(spark, data_dir, work_dir).transfer(bucket))
 
 
 def upload_finished_downloads(
@@ -148,7 +138,8 @@ def upload_finished_downloads(
     work_dir: str | None = None,
 ) -> DataFrame:
     """The upload stage: read the downloads from a spool of files, store each, and record it on its granule."""
-    work, spool = Workspace(spark, data_dir, work_dir), Spool(read_spread(spark, data_dir, PRODUCT_FILE))
+    work = Workspace(spark, data_dir, work_dir)
+    spool = Spool(work.downloads())
     return uploads.upload_spool(work.ledger(GRANULE, JOB_LOG), spool, work.store, RunClock(now), bucket)
 
 
@@ -163,9 +154,8 @@ def resume_stuck_granules(
 ) -> DataFrame:
     """Finish granules that stopped jobs left half done, fetching only what the bucket does not hold already."""
     work = Workspace(spark, data_dir, work_dir)
-    transfer = Transfer(read_spread(spark, data_dir, PRODUCT_FILE), work.store, bucket)
     evidence = (read_table(spark, data_dir, table) for table in (DOWNLOAD_EVENT, CATALOGUE_PRODUCT, BUCKET_OBJECT))
-    settled = uploads.resume_stuck(work.ledger(GRANULE), transfer, *evidence, quiet_since, RunClock(now))
+    settled = uploads.resume_stuck(work.ledger(GRANULE), work.transfer(bucket), *evidence, quiet_since, RunClock(now))
     return settled.select("uuid", "recovery", *_OUTCOME)
 
 
@@ -184,5 +174,4 @@ def _nightly(spark: SparkSession, data_dir: str, settings: RunSettings, work_dir
 
 
 def _acquisition(work: Workspace, settings: RunSettings, **options) -> Acquisition:
-    transfer = Transfer(read_spread(work.spark, work.data_dir, PRODUCT_FILE), work.store)
-    return Acquisition(work.ledger(*BOOKS), transfer, settings, **options)
+    return Acquisition(work.ledger(*BOOKS), work.transfer(), settings, **options)

@@ -11,11 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from scenelake.jobs.feed_ingest import FEED_ENTRY
-from scenelake.jobs.transfer import Transfer
 from scenelake.plans.workspace import Workspace
-from scenelake.schemas import DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG, PRODUCT_FILE
-from scenelake.sources.csv_files import stream_upload_files
-from scenelake.sources.tables import read_spread, read_table, stream_table
+from scenelake.schemas import DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG
+from scenelake.sources.tables import read_table, stream_table
 from scenelake.streaming import feed, granules, monitors
 
 
@@ -49,16 +47,14 @@ def stream_upload_queue(
 ) -> DataFrame:
     """Upload files as their completion notices arrive, once per granule although notices repeat."""
     work = Workspace(spark, data_dir, work_dir)
-    transfer = Transfer(read_spread(spark, data_dir, PRODUCT_FILE), work.store)
     events = stream_table(spark, data_dir, DOWNLOAD_EVENT, files_per_batch)
-    return granules.upload_on_completion(work.ledger(), events, transfer).catch_up().read(granules.UPLOAD_RESULT)
+    return granules.upload_on_completion(work.ledger(), events, work.transfer()).catch_up().read(granules.UPLOAD_RESULT)
 
 
 def stream_csv_upsert(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Upsert CSV files into the granule table as they land in a folder, each file exactly once."""
     work = Workspace(spark, data_dir, work_dir)
-    uploads = stream_upload_files(spark, work.upload_folder())
-    return granules.upsert_csv_files(work.ledger(GRANULE), uploads).catch_up().read(GRANULE)
+    return granules.upsert_csv_files(work.ledger(GRANULE), work.upload_stream()).catch_up().read(GRANULE)
 
 
 def stream_job_completion(

@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.jobs.books import start_books
-from scenelake.schemas import CSV_UPLOAD, FEED_PAGE, Table
+from scenelake.jobs.transfer import Transfer
+from scenelake.schemas import CSV_UPLOAD, FEED_PAGE, PRODUCT_FILE, Table
 from scenelake.scratch import new_folder
-from scenelake.sources.csv_files import write_upload_files
+from scenelake.settings import DEFAULT_BUCKET
+from scenelake.sources.csv_files import archived_uploads, read_upload_files, stream_upload_files, write_upload_files
+from scenelake.sources.downloads import read_downloads
 from scenelake.sources.feed import read_page_files, stream_page_files, write_page_files
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.ledger import Ledger
 from scenelake.sources.object_store import ObjectStore
-from scenelake.sources.tables import folder_ledger, read_spread, spread, stream_table
+from scenelake.sources.tables import folder_ledger, read_spread, read_table, spread, stream_table, table_path
+
+MAX_UNPACKED_FILES = 200_000
+
+_ALL_FILES = 2**31 - 1
 
 
 class Workspace:
@@ -48,12 +55,29 @@ class Workspace:
             return stream_page_files(self.spark, folder, files_per_batch)
         return spread(stream_table(self.spark, self.data_dir, FEED_PAGE, files_per_batch), self.data_dir, FEED_PAGE)
 
-    def upload_folder(self) -> str:
-        """The folder with the CSV files. An archive is unpacked into the workspace."""
+    def upload_files(self) -> DataFrame:
+        """The CSV files. An archive is unpacked, unless it has more files than one machine should list."""
         if not (folder := self._delivered(CSV_UPLOAD, "csv")):
-            folder = f"{self.folder}/inbox/csv"
-            write_upload_files(read_spread(self.spark, self.data_dir, CSV_UPLOAD), folder)
-        return folder
+            archive, folder = read_spread(self.spark, self.data_dir, CSV_UPLOAD), new_folder(self.spark, "uploads")
+            if read_table(self.spark, self.data_dir, CSV_UPLOAD).count() > MAX_UNPACKED_FILES:
+                return archived_uploads(archive)
+            write_upload_files(archive, folder)
+        return read_upload_files(self.spark, folder)
+
+    def upload_stream(self) -> DataFrame:
+        """The CSV files as they land in their folder or in the archive. Each micro-batch takes all that wait."""
+        if folder := self._delivered(CSV_UPLOAD, "csv"):
+            return stream_upload_files(self.spark, folder)
+        archive = stream_table(self.spark, self.data_dir, CSV_UPLOAD, files_per_batch=_ALL_FILES)
+        return archived_uploads(spread(archive, self.data_dir, CSV_UPLOAD))
+
+    def downloads(self) -> DataFrame:
+        """The product files."""
+        return read_downloads(self.spark, table_path(self.data_dir, PRODUCT_FILE))
+
+    def transfer(self, bucket: str = DEFAULT_BUCKET) -> Transfer:
+        """From the product files to a bucket of the workspace's store."""
+        return Transfer(self.downloads(), self.store, bucket)
 
     def _delivered(self, table: Table, extension: str) -> str | None:
         folder = f"{self.data_dir.rstrip('/')}/{table.name}.{extension}"

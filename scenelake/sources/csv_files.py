@@ -27,12 +27,17 @@ _LINE = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 _LINES_PER_BLOCK = 5000
 
 
-def write_upload_files(uploads: DataFrame, folder: str) -> None:
-    """Export stored uploads to ``folder`` as files named ``upload-<upload_id>.csv``."""
-    SharedPath(uploads.sparkSession, folder).make_folder()
+def archived_uploads(archive: DataFrame) -> DataFrame:
+    """Uploads that a table holds, in the form of ``read_upload_files``. Each is named ``upload-<upload_id>.csv``."""
+    return archive.select("upload_id", F.format_string("upload-%d.csv", "upload_id").alias("file_name"), "body")
+
+
+def write_upload_files(archive: DataFrame, folder: str) -> None:
+    """Export the uploads that a table holds to ``folder``, one file each."""
+    SharedPath(archive.sparkSession, folder).make_folder()
     parent, _, name = folder.rstrip("/").rpartition("/")
-    files = uploads.select(
-        F.concat(F.lit(f"{name}/upload-"), "upload_id", F.lit(".csv")).alias("location"),
+    files = archived_uploads(archive).select(
+        F.concat(F.lit(f"{name}/"), "file_name").alias("location"),
         # Spark passes over files without bytes. An empty line means the same and is seen.
         F.when(F.col("body") == "", "\n").otherwise(F.col("body")).cast("binary").alias("content"),
     )

@@ -1,4 +1,4 @@
-"""Where the content of product files comes from, when it is not a column of a table."""
+"""Where the content of product files comes from: a table, a folder, or any function that reads an address."""
 
 from __future__ import annotations
 
@@ -11,10 +11,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.functions.files import base_name
+from scenelake.operators.joins import Batch, with_values
+from scenelake.schemas import PRODUCT_FILE
 from scenelake.scratch import new_folder, pin
 from scenelake.session import task_count
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.object_store import FolderReader, ObjectStore, Reader, open_folder
+from scenelake.sources.tables import leaves_cores_idle
+
+_TABLE_FILE = "table_file"
+_MAX_LISTED_FILES = 50_000
+
+
+def read_downloads(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table of product files. A small one is dealt out; a large one is made ready for ``holding``."""
+    downloads = spark.read.schema(PRODUCT_FILE.ddl).parquet(path)
+    if leaves_cores_idle(spark, path):
+        return downloads.repartition(spark.sparkContext.defaultParallelism, "uuid")
+    return downloads.withColumn(_TABLE_FILE, F.col("_metadata.file_path"))
+
+
+def holding(downloads: DataFrame, wanted: Batch) -> DataFrame:
+    """The downloads, without the Parquet files of their table that hold no ``wanted`` product.
+
+    Which files those are is told from the uuids alone, so one day's job does not read the content of all other days.
+    """
+    if _TABLE_FILE not in downloads.columns:
+        return downloads
+    files = wanted.narrow(downloads, ["uuid"]).select(_TABLE_FILE).distinct()
+    return with_values(downloads, _TABLE_FILE, files, _MAX_LISTED_FILES).drop(_TABLE_FILE)
 
 
 @dataclass(frozen=True)

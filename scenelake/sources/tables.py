@@ -46,17 +46,20 @@ def read_spread(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def spread(rows: DataFrame, data_dir: str, table: Table) -> DataFrame:
-    """Deal a scan or stream of a table out by key if it would otherwise leave cores idle.
-
-    That is so with fewer files than cores and less than one row group per core. Any other table is split well by the
-    scan itself and is not shuffled.
-    """
+    """Deal a scan or stream of a table out by key if it would otherwise leave cores idle."""
     spark = rows.sparkSession
-    path, cores = SharedPath(spark, table_path(data_dir, table)), spark.sparkContext.defaultParallelism
-    if not path.exists():
-        return rows
-    files, size_bytes = path.usage()
-    return rows.repartition(cores, *table.key) if files < cores and size_bytes < cores * _ROW_GROUP_BYTES else rows
+    if leaves_cores_idle(spark, table_path(data_dir, table)):
+        return rows.repartition(spark.sparkContext.defaultParallelism, *table.key)
+    return rows
+
+
+def leaves_cores_idle(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table has fewer files, and fewer full row groups, than there are cores to scan it."""
+    table, cores = SharedPath(spark, path), spark.sparkContext.defaultParallelism
+    if not table.exists():
+        return False
+    files, size_bytes = table.usage()
+    return files < cores and size_bytes < cores * _ROW_GROUP_BYTES
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

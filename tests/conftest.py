@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.driver.memory": "6g",
     }
     session = build_session("local[4,2]", settings)

@@ -11,11 +11,14 @@ from scenelake.jobs import maintenance
 from scenelake.jobs.books import start_books
 from scenelake.jobs.csv_load import CSV_RECEIPT, REJECTED_RECORD, load_uploads
 from scenelake.jobs.logbook import Line, log_lines
+from scenelake.plans import workspace
+from scenelake.plans.changes import csv_upsert_granules
+from scenelake.plans.changes_sql import CSV_UPSERT_GRANULES
 from scenelake.schemas import CATALOGUE_PRODUCT, CSV_UPLOAD, GRANULE, GRANULE_CHANGE, JOB, JOB_LOG, change_table
 from scenelake.sources.csv_files import read_upload_files, split_fields, split_lines, write_upload_files
 from scenelake.sources.literals import local_rows
 from scenelake.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, rows_of
+from tests.support import assert_same_rows, by_key, rows_of, sql_rows
 
 NEW_ROW = {field.name: field.default for field in GRANULE.fields}
 
@@ -144,6 +147,12 @@ def test_files_apply_in_order_once_each_with_receipts_and_reasons(spark, ledger,
     assert reasons == {"field_count": 1, "title_missing": 1, "uuid_null": 1, "header_lacks_key": 1}
 
 
+def test_an_archive_too_large_to_unpack_loads_all_the_same(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_UNPACKED_FILES", 10)
+    monkeypatch.delattr(workspace, "write_upload_files")
+    assert_same_rows(csv_upsert_granules(spark, odd_dir), sql_rows(odd_dir, CSV_UPSERT_GRANULES))
+
+
 def test_without_uploads_the_table_stays_as_it_is(spark, odd_dir, ledger, tmp_path):
     write_upload_files(local_rows(spark, CSV_UPLOAD), inbox := str(tmp_path / "inbox"))
     table = load_uploads(start_books(ledger, odd_dir), read_upload_files(spark, inbox))

@@ -1,4 +1,6 @@
+import re
 from datetime import date, datetime, timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,6 +59,28 @@ def test_malformed_tile_filters_are_refused(spark, text, problem):
         passes(F.col("title"), [text])
 
 
+def test_random_tile_filters_mean_what_their_parts_do(applied):
+    random, letters = Random(7), "TTEX3^]-&\\["
+    titles = ["".join(random.choices(letters, k=9)) for _ in range(60)]
+
+    def item(depth):
+        """A random item's text, and the titles for which it holds."""
+        kind = random.choice(["band", "tile", "not", "not", "group"] if depth else ["band", "tile"])
+        if kind == "not":
+            text, holds = item(depth - 1)
+            return f"!{text}", set(titles) - holds
+        if kind == "group":
+            members = dict(item(depth - 1) for _ in range(random.randint(0, 4)))
+            return f"({','.join(members)})", set(titles).intersection(*members.values())
+        word = "".join(random.choices(letters, k=1 if kind == "band" else 2))
+        pattern = ("T.." if kind == "band" else "T") + re.escape(word)
+        return word, {text for text in titles if re.search(pattern, text)}
+
+    filters = [dict(item(3) for _ in range(3)) for _ in range(60)]
+    verdicts = applied(lambda text: F.array(*(passes(text, list(items)) for items in filters)), titles)
+    assert verdicts == [[all(text in holds for holds in items.values()) for items in filters] for text in titles]
+
+
 def test_the_first_failing_item_is_named(applied):
     titles = ["T11C T11B", "T🛰\nA", "TT1A", "T24E", "T24E T26E", "no tile"]
     assert applied(first_failing_item, titles) == ["!B", "!A", "!A", "!(E,!23E,!26E)", None, None]

@@ -3,6 +3,7 @@ import signal
 from datetime import date, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from scenelake.jobs.uploads import resume_stuck, upload_downloads, upload_spool
 from scenelake.operators.joins import Batch
 from scenelake.schemas import BUCKET_OBJECT, CATALOGUE_PRODUCT, DOWNLOAD_EVENT, GRANULE, JOB_LOG, PRODUCT_FILE
 from scenelake.settings import RunClock
-from scenelake.sources.downloads import Fetcher, Spool
+from scenelake.sources.downloads import Fetcher, Spool, read_downloads
 from scenelake.sources.ledger import Replace
 from scenelake.sources.literals import local_rows
 from scenelake.sources.object_store import CHUNK_BYTES, file_name
@@ -77,6 +78,21 @@ def test_content_reaches_the_store_without_a_shuffle(spark, sample_dir, store, p
     assert moves and not any("content#" in move for move in moves)
 
 
+def test_content_is_read_from_the_table_files_of_wanted_products_only(spark, downloads, store, tmp_path):
+    (table := tmp_path / "files é").mkdir()
+    for day in range(6):
+        pq.write_table(downloads({f"day-{day}": b"content"}).toArrow(), table / f"{day}.parquet")
+    # The content column of one unwanted day is damaged on purpose: reading it would fail the job.
+    column = pq.read_metadata(table / "0.parquet").row_group(0).column(2)
+    with (table / "0.parquet").open("r+b") as file:
+        file.seek(column.dictionary_page_offset)
+        file.write(b"\xff" * column.total_compressed_size)
+
+    wanted = Batch.of(downloads(dict.fromkeys(["day-2", "day-5"])).select("uuid"))
+    Transfer(read_downloads(spark, str(table)), store).fetch(wanted)
+    assert {path.name for path in all_files(store)} == {"day-2", "day-5"}
+
+
 def test_a_file_of_many_chunks_is_checked_before_it_appears(spark, downloads, store, tmp_path):
     content = bytes(range(256)) * (CHUNK_BYTES // 100)
     for name in ("sound", "damaged"):
