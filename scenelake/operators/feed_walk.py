@@ -17,6 +17,8 @@ from scenelake.sources.feed import is_entry
 
 BLOCK_SIZE = 16_384
 
+_TAKEN, _PASSED_OVER = b"1", b"0"
+
 
 def walk_reads(parsed: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Per read: how its walk ends (COMPLETE, BROKEN, EMPTY), the pages taken, the next offset and the uuids seen."""
@@ -76,13 +78,21 @@ def _legs(steps: DataFrame, block_size: int) -> DataFrame:
 
 
 def _follow(steps: Column, start: Column) -> Column:
-    """Walk steps sorted by start from ``start``: the offset reached, whether it is done, and the labels taken."""
+    """Walk steps sorted by start from ``start``: the offset reached, whether it is done, and the labels ``taken``.
+
+    Spark copies the walk's state at every step, so it holds one byte per step and the labels are picked at the end.
+    """
+
+    def state(stop: Column, done: Column, marks: Column) -> Column:
+        return F.struct(stop.alias("stop"), done.alias("done"), marks.alias("marks"))
 
     def advance(walk: Column, step: Column) -> Column:
-        taken = F.array_append(walk["taken"], step["label"])
-        moved = F.struct(step["stop"].alias("stop"), step["done"].alias("done"), taken.alias("taken"))
-        return F.when(~walk["done"] & (step["start"] == walk["stop"]), moved).otherwise(walk)
+        moved = state(step["stop"], step["done"], F.concat(walk["marks"], F.lit(_TAKEN)))
+        stayed = state(walk["stop"], walk["done"], F.concat(walk["marks"], F.lit(_PASSED_OVER)))
+        return F.when(~walk["done"] & (step["start"] == walk["stop"]), moved).otherwise(stayed)
+
+    def finish(walk: Column) -> Column:
+        taken = F.filter(steps, lambda _, place: walk["marks"].substr(place + 1, F.lit(1)) == F.lit(_TAKEN))
+        return F.struct(walk["stop"].alias("stop"), walk["done"].alias("done"), taken["label"].alias("taken"))
 
-    nothing = F.array().cast("array<bigint>")
-    at_start = F.struct(start.cast("bigint").alias("stop"), F.lit(False).alias("done"), nothing.alias("taken"))
-    return F.aggregate(steps, at_start, advance)
+    return F.aggregate(steps, state(start.cast("bigint"), F.lit(False), F.lit(b"")), advance, finish)
