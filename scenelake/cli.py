@@ -142,6 +142,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
         ledger.compact(tables[name])
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in Ledger(spark, options.ledger).unused_folders(options.keep):
+        print(folder)
+
+
 def _hub(options: argparse.Namespace) -> Hub:
     return Hub(options.hub, UrlReader(options.netrc), options.in_flight)
 
@@ -211,6 +216,9 @@ def _parser() -> argparse.ArgumentParser:
 
     compact = command("compact", _compact, "write a ledger's tables anew, each in one piece")
     compact.add_argument("tables", nargs="*", metavar="TABLE", help="by default all of them")
+
+    unused = command("unused", _unused, "list the folders that only old versions of a ledger need")
+    unused.add_argument("--keep", type=int, default=100, metavar="VERSIONS", help="latest versions to keep readable")
     return parser
 
 

@@ -21,7 +21,7 @@ _VARIABLE_PARTS = {
     r"(?<![\w-])(?=[\w-]*?\d)[\w-]++": "#",
     r"\s++": " ",
 }
-_FRAME = r"(?m)^\s*+(?:at|File .*?, in) ([^\s,(]++)"
+_FRAME = r"(?m)^[ \t]*+(?:at|File .*?, in) ([^\s,(]++)"
 _MIN_WORDS_TO_VARY = 6
 
 

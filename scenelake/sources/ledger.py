@@ -155,13 +155,39 @@ class Ledger:
         notes = {name: value for name, value in self.notes.items() if name.partition(".")[0] not in names}
         notes |= {change.name: change.value for change in changes if isinstance(change, Note)}
         saved = {"tables": {name: asdict(entry) for name, entry in entries.items()}, "notes": notes}
-        self._version_file(self.version + 1).publish_text(json.dumps(saved))
+        try:
+            self._version_file(self.version + 1).publish_text(json.dumps(saved))
+        except FileExistsError as error:
+            error.add_note("Another writer has changed the ledger. This commit changed nothing; run the job again.")
+            raise
         self.version, self._entries, self.notes = self.version + 1, entries, notes
 
     def compact(self, table: Table) -> None:
         """Write a table anew in one piece, so that reading it needs no patches and few files."""
         self.commit(Replace(self._stored(table.name), self.read(table)))
 
+    def unused_folders(self, versions_kept: int = 1) -> list[str]:
+        """The folders that none of the latest ``versions_kept`` versions needs, and that an operator may thus remove.
+
+        Folders of later versions, which a running job may be writing, are never among them.
+        """
+        if versions_kept < 1:
+            raise ValueError(f"at least the latest version must be kept, not {versions_kept}")
+        used = {
+            f"{name}/{folder.partition('/')[0]}"
+            for version in range(self.version, 0, -1)[:versions_kept]
+            for name, entry in Ledger(self.spark, self.root, version)._entries.items()
+            for folder in entry.folders + entry.patches
+        }
+        homes = [name for name in SharedPath(self.spark, self.root).names() if not name.startswith(("_", "."))]
+        written = {
+            f"{name}/{part}"
+            for name in homes
+            for part in SharedPath(self.spark, f"{self.root}/{name}").names()
+            if _part_prefix(0) < part < _part_prefix(self.version + 1)
+        }
+        return [f"{self.root}/{folder}" for folder in sorted(written - used)]
+
     def _prepare(self, change: Change) -> _Entry | None:
         """Write what a change needs and return the table's entry for the next version."""
         table = change.table
@@ -191,8 +217,8 @@ class Ledger:
                 return replace(entry, folders=entry.folders + self._write(table, change.rows))
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write rows to a new part of the table and return its folders. The parts' names sort by version."""
-        part = f"part=v{self.version + 1:010d}-{uuid4().hex[:12]}"
+        """Write rows to a new part of the table and return its folders."""
+        part = f"{_part_prefix(self.version + 1)}-{uuid4().hex[:12]}"
         path = f"{self.root}/{table.name}/{part}"
         typed = rows.selectExpr(*(f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields))
         if not table.day_of:
@@ -223,6 +249,11 @@ class Ledger:
         return bisect_left(range(1, beyond), True, key=lambda version: not self._version_file(version).exists())
 
 
+def _part_prefix(version: int) -> str:
+    """How the names of the parts that are written for a version start. They sort by version."""
+    return f"part=v{version:010d}"
+
+
 def _newest(patches: DataFrame, table: Table) -> DataFrame:
     """Each patched key's row from the newest patch that has it."""
     newest = F.max_by(F.struct(*table.columns[table.key_size :]), "part").alias("newest")

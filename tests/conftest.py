@@ -22,14 +22,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     As on a cluster, a task that fails is run again.
     """
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.driver.memory": "6g",
     }
-    session = build_session("local[4,2]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -82,6 +82,17 @@ def test_a_failed_write_changes_no_table(ledger, notes, spark):
     assert (stored(ledger), stored(ledger, OTHERS), ledger.notes) == ({1: "a"}, {}, {})
 
 
+def test_the_latest_versions_stay_readable_without_the_unused_folders(ledger, notes):
+    for change in (Replace, Replace, Upsert, Replace):
+        ledger.commit(change(NOTES, notes({ledger.version: "text"})))
+    behind = Ledger(ledger.spark, ledger.root, version=1)
+    assert [len(found) for found in (behind.unused_folders(), *map(ledger.unused_folders, (1, 2, 9)))] == [0, 3, 1, 0]
+
+    [unused] = ledger.unused_folders(2)
+    needed = [Ledger(ledger.spark, ledger.root, version).read(NOTES).inputFiles() for version in (1, 3, 4)]
+    assert [Path(unused).name in "".join(files) for files in needed] == [True, False, False]
+
+
 def test_a_writer_that_has_fallen_behind_is_refused(ledger, notes):
     behind = Ledger(ledger.spark, ledger.root)
     ledger.commit(Replace(NOTES, notes({1: "first"})))

@@ -80,7 +80,7 @@ def test_content_reaches_the_store_without_a_shuffle(spark, sample_dir, store, p
 
 def test_content_is_read_from_the_table_files_of_wanted_products_only(spark, downloads, store, tmp_path):
     (table := tmp_path / "files é").mkdir()
-    for day in range(6):
+    for day in range(6 + spark.sparkContext.defaultParallelism):
         pq.write_table(downloads({f"day-{day}": b"content"}).toArrow(), table / f"{day}.parquet")
     # The content column of one unwanted day is damaged on purpose: reading it would fail the job.
     column = pq.read_metadata(table / "0.parquet").row_group(0).column(2)
