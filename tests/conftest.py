@@ -6,13 +6,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from scenelake.operators.joins import BROADCAST_BYTES
-from scenelake.operators.skew import HOT_KEY_ROWS
 from scenelake.session import build_session, session_settings
 from scenelake.sources.ledger import Ledger
 from scenelake.sources.object_store import ObjectStore
 from tests.odd_tables import write_odd_tables
-from tests.support import physical_plan
+from tests.support import AS_IF_LARGE, watching_pins
 
 
 @pytest.fixture(scope="session")
@@ -54,25 +52,16 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Send small tables down the paths meant for large ones: salted joins, many slices and no broadcasts."""
-    settings = {
-        HOT_KEY_ROWS: "3",
-        BROADCAST_BYTES: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture
-def pinned_plans(spark, monkeypatch) -> list[str]:
+def pinned_plans(spark) -> Iterator[list[str]]:
     """The physical plans of all the intermediate results that a test pins."""
-    plans, frame_class = [], type(spark.range(0))
-    checkpoint = frame_class.checkpoint
-    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
-    return plans
+    plans = []
+    with watching_pins(spark, plans.append):
+        yield plans
 
 
 @pytest.fixture

@@ -4,20 +4,30 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
-from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from scenelake.operators.joins import BROADCAST_BYTES
+from scenelake.operators.skew import HOT_KEY_ROWS
 from scenelake.schemas import Table
 
+# Settings that send small tables down the paths meant for large ones: salted joins, many slices and no broadcasts.
+AS_IF_LARGE = {
+    HOT_KEY_ROWS: "3",
+    BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -72,9 +82,23 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def watching_pins(spark: SparkSession, watch: Callable[[str], None]) -> Iterator[None]:
+    """Show ``watch`` the physical plan of every intermediate result that is pinned within the block."""
+    frame_class = type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def watched(rows: DataFrame) -> DataFrame:
+        watch(physical_plan(rows))
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_class, "checkpoint", watched)
+        yield
 
 
 def exchanges(plan: str) -> list[str]:

@@ -1,11 +1,13 @@
 """Every plan that has a DuckDB statement returns what the statement does, by means that scale."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from scenelake.plans.index import all_plans, all_statements
-from tests.support import assert_same_rows, physical_plan, sql_rows
+from scenelake.session import session_settings
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, rows_of, sql_rows, watching_pins
 
 PLANS, STATEMENTS = all_plans(), all_statements()
 
@@ -13,20 +15,46 @@ PLANS, STATEMENTS = all_plans(), all_statements()
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
+def assert_scalable(plan: str) -> None:
+    assert not UNSCALABLE.findall(plan)
+
+
+def run_selected_plans(request, spark, data_dir) -> dict[str, Future]:
+    """The rows of each plan whose test uses the requested fixture. The plans run side by side, which saves minutes."""
+
+    def run(name):
+        result = PLANS[name](spark, data_dir)
+        assert_scalable(physical_plan(result))
+        return rows_of(result)
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with watching_pins(spark, assert_scalable), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_dir):
+    return run_selected_plans(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    with session_settings(spark, AS_IF_LARGE):
+        return run_selected_plans(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
+def test_on_sample_tables(sample_dir, sample_results, name):
     expected = sql_rows(sample_dir, STATEMENTS[name])
     assert expected
-    assert_same_rows(PLANS[name](spark, sample_dir), expected)
+    assert_same_rows(sample_results[name].result(), expected)
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables_as_if_they_were_large(spark, odd_dir, pinned_plans, name):
-    expected, result = sql_rows(odd_dir, STATEMENTS[name]), PLANS[name](spark, odd_dir)
+def test_on_odd_tables_as_if_they_were_large(odd_dir, odd_results, name):
+    expected = sql_rows(odd_dir, STATEMENTS[name])
     assert expected
-    assert_same_rows(result, expected)
-    assert not UNSCALABLE.findall("".join([*pinned_plans, physical_plan(result)]))
+    assert_same_rows(odd_results[name].result(), expected)
 
 
 @pytest.mark.parametrize(
