@@ -1,3 +1,5 @@
+import re
+from pathlib import Path
 from shutil import copytree, ignore_patterns
 
 import pytest
@@ -19,6 +21,11 @@ def test_every_plan_is_listed_with_its_purpose(capsys):
     assert all(len(line.split()) > 4 for line in lines)
 
 
+def test_the_documentation_lists_every_plan():
+    listed = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs" / "plans.md").read_text(), re.MULTILINE)
+    assert listed == list(all_plans())
+
+
 def test_a_plan_takes_settings_and_writes_its_result(spark, sample_dir, tmp_path):
     main(["run", "admission_budget", "--data", sample_dir, "--set", "budget=2", "--out", str(tmp_path / "out")])
     assert {row["fetch_rank"] for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {1, 2}
