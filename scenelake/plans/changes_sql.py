@@ -1,6 +1,14 @@
 """The results of the change plans, stated in DuckDB SQL. Ordered changes are replayed one by one, recursively."""
 
-from scenelake.plans.shared_sql import GRANULE_COLUMNS, STATUSES, as_boolean, as_integer, as_time, obeys_granule_rules
+from scenelake.plans.shared_sql import (
+    GRANULE_COLUMNS,
+    STATUSES,
+    as_boolean,
+    as_integer,
+    as_time,
+    obeys_granule_rules,
+    obeys_value_rules,
+)
 
 _COLUMNS = GRANULE_COLUMNS.split(", ")
 _FIELDS = _COLUMNS[1:]
@@ -59,7 +67,7 @@ GRANULE_UPDATE_BY_KEY = f"""
 WITH puts AS (
     SELECT DISTINCT *, {_row_over(_DEFAULTS | {"title": "''"})} AS given FROM granule_change c WHERE op = 'put')
 SELECT uuid, {_LAST_GIVEN}, count(*) AS requests
-FROM puts c JOIN granule g USING (uuid) WHERE {obeys_granule_rules("given")} GROUP BY uuid"""
+FROM puts c JOIN granule g USING (uuid) WHERE {obeys_value_rules("given")} GROUP BY uuid"""
 
 GRANULE_DELETE_BY_KEY = """
 SELECT * FROM granule g WHERE NOT EXISTS (SELECT 1 FROM granule_change c WHERE c.op = 'delete' AND c.uuid = g.uuid)"""

@@ -12,8 +12,13 @@ PASSES_TILE_FILTER = """(
 
 def obeys_granule_rules(row: str) -> str:
     """The condition that the granule row or struct named ``row`` may be stored."""
+    return f"coalesce(length({row}.uuid) <= 256 AND {obeys_value_rules(row)}, false)"
+
+
+def obeys_value_rules(row: str) -> str:
+    """The same condition for the columns other than the key."""
     return f"""coalesce(
-        length({row}.uuid) <= 256 AND length({row}.title) <= 512 AND {row}.validated IS NOT NULL
+        length({row}.title) <= 512 AND {row}.validated IS NOT NULL
         AND coalesce(length({row}.checksum), 0) <= 512 AND coalesce(length({row}.s3_location), 0) <= 1024
         AND {row}.download_status IN {STATUSES}, false)"""
 

@@ -78,7 +78,8 @@ class Spool:
     def __init__(self, downloads: DataFrame):
         spark = downloads.sparkSession
         self.folder = str(SharedPath(spark, new_folder(spark, "spool")))
-        copies = ObjectStore(self.folder).put(downloads.withColumn("location", _copy_path()))
+        located = downloads.select(*PRODUCT_FILE.columns, _copy_path().alias("location"))
+        copies = ObjectStore(self.folder).put(located)
         self.downloads = pin(copies.select("uuid", "file_path"))
         self.fetcher = Fetcher(_copy_path(), FolderReader(self.folder, nested=True))
 

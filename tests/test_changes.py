@@ -12,13 +12,13 @@ from scenelake.jobs.books import start_books
 from scenelake.jobs.csv_load import CSV_RECEIPT, REJECTED_RECORD, load_uploads
 from scenelake.jobs.logbook import Line, log_lines
 from scenelake.plans import workspace
-from scenelake.plans.changes import csv_upsert_granules
-from scenelake.plans.changes_sql import CSV_UPSERT_GRANULES
+from scenelake.plans.changes import csv_upsert_granules, granule_update_by_key
+from scenelake.plans.changes_sql import CSV_UPSERT_GRANULES, GRANULE_UPDATE_BY_KEY
 from scenelake.schemas import CATALOGUE_PRODUCT, CSV_UPLOAD, GRANULE, GRANULE_CHANGE, JOB, JOB_LOG, change_table
 from scenelake.sources.csv_files import read_upload_files, split_fields, split_lines, write_upload_files
 from scenelake.sources.literals import local_rows
 from scenelake.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, rows_of, sql_rows
+from tests.support import assert_same_rows, by_key, rows_of, sql_rows, write_table
 
 NEW_ROW = {field.name: field.default for field in GRANULE.fields}
 
@@ -67,6 +67,15 @@ def test_a_batch_of_one_kind_is_saved_and_a_second_run_changes_nothing(spark, od
     by_key(ledger.read(maintenance.refused_changes()), "change_id")
 
 
+def test_a_bulk_update_is_judged_by_its_given_fields_alone(spark, tmp_path):
+    overlong = {"uuid": "x" * 257, "title": "t" * 513}
+    write_table(tmp_path, GRANULE, [overlong])
+    put = {"change_id": 1, "op": "put", "given_fields": ["checksum"], "checksum": "NEW"}
+    write_table(tmp_path, GRANULE_CHANGE, [overlong | put])
+    expected = [NEW_ROW | overlong | {"checksum": "NEW", "requests": 1}]
+    assert rows_of(granule_update_by_key(spark, str(tmp_path))) == expected == sql_rows(tmp_path, GRANULE_UPDATE_BY_KEY)
+
+
 def test_jobs_get_new_ids_and_take_requests_like_granules(spark, ledger):
     started = datetime(2021, 3, 4)
     named = local_rows(spark, JOB, ({"job_name": name, "start_time": started} for name in "abc"))
