@@ -46,7 +46,7 @@ class Transfer:
 
         With a ``published_checksum`` column, files that fail it stay out of the store. If several rows share a
         ``uuid``, the condition ``leads`` must pick one of them: the file is fetched once and all get its receipt.
-        While the list of products may be broadcast, content goes from the scan to the store without a shuffle.
+        While the list of products may be broadcast, joining it with the downloads shuffles no content.
         """
         orders = wanted if leads is None else wanted.where(leads)
         orders = orders.select(*(name for name in ("uuid", "published_checksum") if name in wanted.rows.columns))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.functions.files import base_name
-from scenelake.operators.joins import Batch, with_values
+from scenelake.operators.joins import Batch
 from scenelake.schemas import PRODUCT_FILE
 from scenelake.scratch import new_folder, pin
 from scenelake.session import task_count
@@ -35,11 +35,18 @@ def holding(downloads: DataFrame, wanted: Batch) -> DataFrame:
     """The downloads, without the Parquet files of their table that hold no ``wanted`` product.
 
     Which files those are is told from the uuids alone, so one day's job does not read the content of all other days.
+    If too few files are left to keep every core storing objects, their wanted rows are dealt out.
     """
     if _TABLE_FILE not in downloads.columns:
         return downloads
-    files = wanted.narrow(downloads, ["uuid"]).select(_TABLE_FILE).distinct()
-    return with_values(downloads, _TABLE_FILE, files, _MAX_LISTED_FILES).drop(_TABLE_FILE)
+    near = wanted.narrow(downloads, ["uuid"])
+    files = [name for (name,) in near.select(_TABLE_FILE).distinct().take(_MAX_LISTED_FILES + 1)]
+    if len(files) > _MAX_LISTED_FILES:
+        return downloads.drop(_TABLE_FILE)
+    in_files = F.col(_TABLE_FILE).isin(files)
+    if len(files) < downloads.sparkSession.sparkContext.defaultParallelism:
+        return near.where(in_files).drop(_TABLE_FILE).repartition(task_count(downloads), "uuid")
+    return downloads.where(in_files).drop(_TABLE_FILE)
 
 
 @dataclass(frozen=True)

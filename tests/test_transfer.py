@@ -78,19 +78,22 @@ def test_content_reaches_the_store_without_a_shuffle(spark, sample_dir, store, p
     assert moves and not any("content#" in move for move in moves)
 
 
-def test_content_is_read_from_the_table_files_of_wanted_products_only(spark, downloads, store, tmp_path):
+@pytest.mark.parametrize("few", [True, False], ids=["fewer files than cores", "more files than cores"])
+def test_content_is_read_from_the_table_files_of_wanted_products_only(spark, downloads, store, tmp_path, few):
+    days = [{f"{day}-{n}": b"content" for n in range(20)} for day in range(spark.sparkContext.defaultParallelism + 3)]
     (table := tmp_path / "files é").mkdir()
-    for day in range(6 + spark.sparkContext.defaultParallelism):
-        pq.write_table(downloads({f"day-{day}": b"content"}).toArrow(), table / f"{day}.parquet")
+    for day, contents in enumerate(days):
+        pq.write_table(downloads(contents).toArrow(), table / f"{day}.parquet")
     # The content column of one unwanted day is damaged on purpose: reading it would fail the job.
     column = pq.read_metadata(table / "0.parquet").row_group(0).column(2)
     with (table / "0.parquet").open("r+b") as file:
         file.seek(column.dictionary_page_offset)
         file.write(b"\xff" * column.total_compressed_size)
 
-    wanted = Batch.of(downloads(dict.fromkeys(["day-2", "day-5"])).select("uuid"))
-    Transfer(read_downloads(spark, str(table)), store).fetch(wanted)
-    assert {path.name for path in all_files(store)} == {"day-2", "day-5"}
+    wanted = {uuid: None for contents in (days[1:2] if few else days[1:]) for uuid in contents}
+    receipts = Transfer(read_downloads(spark, str(table)), store).fetch(Batch.of(downloads(wanted).select("uuid")))
+    assert {path.name for path in all_files(store)} == wanted.keys()
+    assert receipts.select("receipt.worker").distinct().count() > 1
 
 
 def test_a_file_of_many_chunks_is_checked_before_it_appears(spark, downloads, store, tmp_path):
