@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from scenelake.operators.membership import KeySummary, blocks_for
-from scenelake.operators.skew import find_hot_keys, lookup
+from scenelake.operators.skew import broadcast_bytes, find_hot_keys, lookup
 from scenelake.scratch import pin_and_measure
 
-# Session setting: the most bytes that may be broadcast.
-BROADCAST_BYTES = "spark.scenelake.broadcastBytes"
-
 # What a broadcast table spends on a row besides its values, on a key's hash, and on a block of a Bloom filter.
 _ROW_BYTES = 16
 _HASH_BYTES = _ROW_BYTES + 8
@@ -95,7 +92,7 @@ class Batch:
 
     @property
     def _limit(self) -> int:
-        return int(self.rows.sparkSession.conf.get(BROADCAST_BYTES, str(64 << 20)))
+        return broadcast_bytes(self.rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -2,36 +2,54 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Session setting: the most rows of one key that a single task may be handed.
+from scenelake.scratch import pin, pin_and_measure
+from scenelake.session import task_count
+
+# Session settings: the most rows of one key that a single task may be handed, and the most bytes to broadcast.
 HOT_KEY_ROWS = "spark.scenelake.hotKeyRows"
+BROADCAST_BYTES = "spark.scenelake.broadcastBytes"
 
 _SAMPLED_PER_HOT_KEY = 200
-# A key that is not among this many hottest holds less than a thousandth of the rows, and is joined unsalted.
-_MAX_HOT_KEYS = 1000
+# Salts reach tasks by hash, so an even spread takes several for each task.
 _SALTS_PER_TASK = 16
-_MAX_SALTS = 4096
+_SLOT_BYTES = 32
+_FEWEST_SLOTS = 1 << 14
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Hashes of the keys that are too frequent for one task, and how many ways to split them. False if none is."""
+    """The keys that are too frequent for one task, each with the number of ways to split it. False if none is.
+
+    ``table`` has a row per hot key's hash. If those are too many to broadcast, hashes are taken modulo ``slots``:
+    every hot key is still split, and so are the ordinary keys that share a slot with one.
+    """
 
-    hashes: tuple[int, ...] = ()
-    salts: int = 1
+    table: DataFrame | None = None
+    slots: int | None = None
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.table is not None
 
-    def include(self, keys: Sequence[str]) -> Column:
-        """Whether a row's key is one of the hot ones."""
-        return F.xxhash64(*keys).isin(*self.hashes)
+    def with_ways(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add the number of ways to split each row's key, which is 1 for an ordinary key. Nothing is shuffled."""
+        if self.table is None:
+            return rows.withColumn(name, F.lit(1))
+        found = rows.join(F.broadcast(self.table), _slot(F.xxhash64(*keys), self.slots) == F.col("_slot"), "left")
+        return found.withColumn(name, F.coalesce("_slot_ways", F.lit(1))).drop("_slot", "_slot_ways")
+
+    def with_salt(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """Add a salt, 0 for an ordinary key. It is a hash of the row's content, which a retried task reproduces."""
+        return self.with_ways(rows, keys, name).withColumn(name, F.pmod(F.hash(*rows.columns), F.col(name)))
+
+    def with_every_salt(self, rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """A copy of each row for every salt that its key can get."""
+        return self.with_ways(rows, keys, name).withColumn(name, F.explode(F.sequence(F.lit(0), F.col(name) - 1)))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -39,13 +57,18 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "100000"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The greatest measured size that may be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
+
+
 def find_hot_keys(
     rows: DataFrame,
     keys: Sequence[str],
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     max_rows: int | None = None,
 ) -> HotKeys:
-    """Find hot keys from a sample. The answer only steers how work is divided; it never changes a result.
+    """Find all hot keys from a sample. The answer only steers how work is divided; it never changes a result.
 
     If the keys come from a costly row-by-row step, pass that step as ``derive``: it then runs on the sample alone.
     ``max_rows`` is a known bound on the number of rows. When it rules out a hot key, no sample is taken.
@@ -54,12 +77,16 @@ def find_hot_keys(
     if max_rows is not None and max_rows <= limit:
         return HotKeys()
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
-    counts = derive(rows.sample(fraction, seed=1)).groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    hot = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    if not hot:
-        return HotKeys()
-    tasks_needed = math.ceil(hot[0]["count"] / (limit * fraction))
-    return HotKeys(tuple(row["key_hash"] for row in hot), min(_SALTS_PER_TASK * tasks_needed, _MAX_SALTS))
+    counts = derive(rows.sample(fraction, seed=1)).groupBy(F.xxhash64(*keys).alias("_slot")).count()
+    tasks_needed = F.ceil(F.col("count") / (limit * fraction))
+    ways = _SALTS_PER_TASK * F.least(tasks_needed, F.lit(task_count(rows))).cast("int")
+    hot = counts.where(tasks_needed > 1).select("_slot", ways.alias("_slot_ways"))
+    table, found = pin_and_measure(hot, F.count("*"))
+    slots = max(_FEWEST_SLOTS, broadcast_bytes(rows.sparkSession) // _SLOT_BYTES)
+    if found <= slots:
+        return HotKeys(table if found else None)
+    folded = table.groupBy(_slot(F.col("_slot"), slots).alias("_slot")).agg(F.max("_slot_ways").alias("_slot_ways"))
+    return HotKeys(pin(folded), slots)
 
 
 def lookup(
@@ -67,14 +94,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``many`` with ``one``, which has at most one row per key (``inner``, ``left``, ``semi`` or ``anti``).
 
-    Rows of a hot key are salted by a hash of their content, which a retried task reproduces, and only those keys'
-    partners are copied to every salt. Without hot keys this is a plain join.
+    Rows of a hot key are salted, and only those keys' partners are copied to every salt. Without hot keys this is a
+    plain join.
     """
     hot = find_hot_keys(many, keys) if hot is None else hot
     if not hot:
         return many.join(one, list(keys), how)
-    is_hot = hot.include(keys)
-    salt = F.pmod(F.hash(*many.columns), F.lit(hot.salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, hot.salts - 1).otherwise(0))
-    salted = many.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    return salted.join(one.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how).drop("_salt")
+    salted, partners = hot.with_salt(many, keys, "_salt"), hot.with_every_salt(one, keys, "_salt")
+    return salted.join(partners, [*keys, "_salt"], how).drop("_salt")
+
+
+def _slot(key_hash: Column, slots: int | None) -> Column:
+    return key_hash if slots is None else F.pmod(key_hash, F.lit(slots))

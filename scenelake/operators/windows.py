@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import all_of
-from scenelake.operators.joins import broadcast_if_small
+from scenelake.operators.joins import Batch, broadcast_if_small
 from scenelake.operators.skew import HotKeys, find_hot_keys
 from scenelake.scratch import pin
 from scenelake.session import task_count
@@ -66,18 +66,24 @@ def with_group_values(
 ) -> DataFrame:
     """Add to each row the named aggregates over its whole group.
 
-    Ordinary groups go through a window. The rows of hot groups stay where they are and receive their aggregates by
-    broadcast, which is safe because the number of hot keys is bounded.
+    Ordinary groups go through a window. Hot groups are aggregated within each task first. Their rows receive the
+    results by broadcast if those are small, and else through a salted join.
     """
     hot = find_hot_keys(rows, group) if hot is None else hot
     windowed = {name: aggregate.over(Window.partitionBy(*group)) for name, aggregate in aggregates.items()}
     if not hot:
         return rows.withColumns(windowed)
-    crowded = rows.where(hot.include(group))
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    totals = crowded.groupBy(F.struct(*group).alias("_group")).agg(*named)
-    served = crowded.join(F.broadcast(totals), F.struct(*group) == F.col("_group")).drop("_group")
-    return rows.where(~hot.include(group)).withColumns(windowed).unionByName(served)
+    marked = hot.with_ways(rows, group, "_ways")
+    ordinary, crowded = (marked.where(share).drop("_ways") for share in ("_ways = 1", "_ways > 1"))
+    totals = Batch.of(crowded.groupBy(*group).agg(*(value.alias(name) for name, value in aggregates.items())))
+    if totals.is_small:
+        keys, partners = group, totals.join_side()
+    else:
+        keys, partners = [*group, "_salt"], hot.with_every_salt(totals.rows, group, "_salt")
+        crowded = hot.with_salt(crowded, group, "_salt")
+    partners = partners.select(F.struct(*keys).alias("_group"), *aggregates)
+    served = crowded.join(partners, F.struct(*keys) == F.col("_group")).drop("_group", "_salt")
+    return ordinary.withColumns(windowed).unionByName(served)
 
 
 def with_earlier_max(

@@ -15,8 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from scenelake.operators.joins import BROADCAST_BYTES
-from scenelake.operators.skew import HOT_KEY_ROWS
+from scenelake.operators.skew import BROADCAST_BYTES, HOT_KEY_ROWS
 from scenelake.schemas import Table
 
 # Settings that send small tables down the paths meant for large ones: salted joins, many slices and no broadcasts.

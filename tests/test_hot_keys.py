@@ -39,14 +39,30 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, skewed):
 def test_hot_keys_are_found_from_a_sample(spark):
     rows = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("key"))
     with session_settings(spark, {skew.HOT_KEY_ROWS: "20000"}):
-        assert len(skew.find_hot_keys(rows, ["key"]).hashes) == 1
+        assert skew.find_hot_keys(rows, ["key"]).table.count() == 1
         assert not skew.find_hot_keys(rows.where("key >= 0"), ["key"])
 
 
+@pytest.mark.parametrize("hot_keys", [1_500, 40_000], ids=["a row per key", "keys share slots"])
+def test_every_hot_key_is_split_however_many_there_are(spark, hot_keys):
+    rows = spark.range(10 * hot_keys).withColumn("key", F.col("id") % hot_keys)
+    hot = skew.find_hot_keys(rows, ["key"])
+    salts = hot.with_salt(rows, ["key"], "salt").groupBy("key").agg(F.count_distinct("salt").alias("salts"))
+    assert salts.where("salts > 1").count() == hot_keys
+    assert hot.table.count() <= 1 << 14
+    assert skew.lookup(rows, spark.range(hot_keys).toDF("key"), ["key"], "inner", hot).count() == 10 * hot_keys
+
+
+def test_each_hot_key_is_split_by_its_own_size(spark):
+    rows = spark.range(106).select(F.when(F.col("id") < 100, 1).when(F.col("id") < 105, 2).otherwise(3).alias("key"))
+    ways = dict(skew.find_hot_keys(rows, ["key"]).with_ways(rows, ["key"], "ways").distinct().collect())
+    assert ways[1] > ways[2] > ways[3] == 1
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(200_000, True), (50_000, False)])
 def test_only_measured_small_sides_are_broadcast(spark, limit, is_broadcast):
     side = spark.range(100).withColumn("text", F.repeat(F.lit("x"), 1000))
-    with session_settings(spark, {joins.BROADCAST_BYTES: str(limit)}):
+    with session_settings(spark, {skew.BROADCAST_BYTES: str(limit)}):
         joined = spark.range(1000).join(joins.broadcast_if_small(side), "id")
     assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
@@ -54,7 +70,7 @@ def test_only_measured_small_sides_are_broadcast(spark, limit, is_broadcast):
 def test_nested_values_are_weighed_and_lists_are_never_broadcast(spark):
     text = F.repeat(F.lit("x"), 1000)
     batch = joins.Batch.of(spark.range(100).withColumns({"nested": F.struct(text), "list": F.array("id")}))
-    with session_settings(spark, {joins.BROADCAST_BYTES: "50000"}):
+    with session_settings(spark, {skew.BROADCAST_BYTES: "50000"}):
         assert [batch.select(name).is_small for name in ("id", "nested", "list")] == [True, False, False]
 
 
@@ -66,7 +82,7 @@ def test_nested_values_are_weighed_and_lists_are_never_broadcast(spark):
 def test_narrowing_keeps_every_partner_and_shuffles_no_row_of_the_table(spark, limit, most_rows):
     table = spark.range(40_001).select(F.nullif("id", F.lit(0)).alias("key"), F.hex("id").alias("payload"))
     batch = joins.Batch.of(spark.range(0, 40_001, 20).select(F.nullif("id", F.lit(0)).cast("int").alias("key")))
-    with session_settings(spark, {joins.BROADCAST_BYTES: str(limit)}):
+    with session_settings(spark, {skew.BROADCAST_BYTES: str(limit)}):
         narrowed = batch.narrow(table, ["key"])
     keys = [key for key, _ in narrowed.collect()]
     assert {None, *range(20, 40_001, 20)} <= set(keys) and len(set(keys)) == len(keys) <= most_rows
@@ -104,10 +120,12 @@ def test_rank_equals_a_window(skewed):
     assert_same_rows(windows.first_per_group(skewed, ["key"], order, 900, "n"), expected.where("n <= 900").drop("size"))
 
 
-def test_group_values_equal_a_window(skewed):
+@pytest.mark.parametrize("limit", [0, 1 << 20], ids=["salted", "broadcast"])
+def test_group_values_equal_a_window(spark, skewed, limit):
     aggregates, group = {"least": F.min("id"), "size": F.count("*")}, ["key", "value"]
     expected = skewed.withColumns({name: value.over(Window.partitionBy(group)) for name, value in aggregates.items()})
-    assert_same_rows(windows.with_group_values(skewed, group, aggregates), expected)
+    with session_settings(spark, {skew.BROADCAST_BYTES: str(limit)}):
+        assert_same_rows(windows.with_group_values(skewed, group, aggregates), expected)
 
 
 def test_earlier_maximum_is_carried_across_slices(skewed):
