@@ -11,26 +11,24 @@ from pyspark.sql import functions as F
 from scenelake.operators import job_reports
 from scenelake.operators.logs import lines_of_jobs
 from scenelake.plans.defaults import BULK_RUN_DAY, FIRST_BULK_DAY
-from scenelake.schemas import BOOKS, DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG
-from scenelake.sources.tables import read_table, register_views
+from scenelake.schemas import BOOKS, DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG, Table
+from scenelake.sources.ledger import Days
+from scenelake.sources.tables import read_table
 
 
 def logs_on_day(spark: SparkSession, data_dir: str, *, day: date = BULK_RUN_DAY) -> DataFrame:
     """All log lines of one calendar day."""
-    register_views(spark, data_dir, JOB_LOG)
-    return spark.sql("SELECT * FROM job_log WHERE date(logged_at) = :day", {"day": day})
+    return _rows_on_day(spark, data_dir, JOB_LOG, "logged_at", day)
 
 
 def jobs_for_day(spark: SparkSession, data_dir: str, *, day: date = FIRST_BULK_DAY) -> DataFrame:
     """The jobs that handled one ingestion day."""
-    register_views(spark, data_dir, JOB)
-    return spark.sql("SELECT * FROM job WHERE date_handled = :day", {"day": day})
+    return _rows_on_day(spark, data_dir, JOB, "date_handled", day)
 
 
 def granules_downloaded_on_day(spark: SparkSession, data_dir: str, *, day: date = BULK_RUN_DAY) -> DataFrame:
     """The granules downloaded on one calendar day."""
-    register_views(spark, data_dir, GRANULE)
-    return spark.sql("SELECT * FROM granule WHERE date(downloaded_at) = :day", {"day": day})
+    return _rows_on_day(spark, data_dir, GRANULE, "downloaded_at", day)
 
 
 def logs_for_jobs(
@@ -64,6 +62,13 @@ def sweep_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return job_reports.yield_by_age(read_table(spark, data_dir, JOB), read_table(spark, data_dir, DOWNLOAD_EVENT))
 
 
+def _rows_on_day(spark: SparkSession, data_dir: str, table: Table, column: str, day: date) -> DataFrame:
+    """Ask in SQL for a day's rows. For this one statement, the table's name stands for that day's folders alone."""
+    folders = read_table(spark, data_dir, table, Days(column, [day]))
+    statement = f"WITH {table.name} AS (TABLE {{folders}}) SELECT * FROM {table.name} WHERE date({column}) = :day"
+    return spark.sql(statement, {"day": day}, folders=folders)
+
+
 def _chosen_jobs(spark: SparkSession, data_dir: str, day: date, job_ids: Sequence[int]) -> DataFrame:
     chosen = F.col("id").isin(*job_ids) if job_ids else F.col("date_handled") == day
     return read_table(spark, data_dir, JOB).where(chosen)

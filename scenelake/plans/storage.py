@@ -17,10 +17,7 @@ from scenelake.schemas import BOOKS, GRANULE, JOB_LOG, LEGACY_ROW
 from scenelake.sources.ledger import Ledger, ReplaceDays
 from scenelake.sources.tables import read_spread, read_table
 
-_BY_DAY = {
-    GRANULE: replace(GRANULE, name="granule_by_day", day_of="ingestion_date"),
-    JOB_LOG: replace(JOB_LOG, name="job_log_by_day"),
-}
+_BY_DAY = (replace(GRANULE, day_of="ingestion_date"), JOB_LOG)
 
 
 def schema_upgrade_granules(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -56,12 +53,13 @@ def schema_rollback(
 def write_day_partitions(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Write the granule and log tables as folders by day, and summarise each day as it reads back.
 
-    A day that was written to the same ``work_dir`` before is replaced; days that the tables lack now stay.
+    A day that was written to the same ``work_dir`` before is replaced; days that the tables lack now stay. Plans that
+    take that folder as their data, and ask for some days, open the folders of those days alone.
     """
     ledger = Workspace(spark, data_dir, work_dir).ledger()
-    ledger.commit(*(ReplaceDays(by_day, read_table(spark, data_dir, table)) for table, by_day in _BY_DAY.items()))
+    ledger.commit(*(ReplaceDays(table, read_table(spark, data_dir, table)) for table in _BY_DAY))
     summaries = (
-        day_spans(ledger.read(by_day), by_day.day_of).select(F.lit(table.name).alias("source_table"), "*")
-        for table, by_day in _BY_DAY.items()
+        day_spans(ledger.read(table), table.day_of).select(F.lit(table.name).alias("source_table"), "*")
+        for table in _BY_DAY
     )
     return reduce(DataFrame.unionByName, summaries)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -50,5 +51,11 @@ class SharedPath:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(str(self))
+        try:
+            if self._path.toUri().getScheme() == "file":
+                # A local rename would replace what another writer has published in the same instant; a link does not.
+                os.link(draft.toUri().getPath(), self._path.toUri().getPath())
+            elif self.exists() or not self._system.rename(draft, self._path):
+                raise FileExistsError(str(self)) if self.exists() else OSError(f"could not create {self}")
+        finally:
+            self._system.delete(draft, False)

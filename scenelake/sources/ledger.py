@@ -2,18 +2,21 @@
 
 Spark writes every change to a new folder. One small JSON file per version then lists the folders that make up each
 table. Readers see only folders that a version lists, so a job that dies midway has changed nothing, and earlier
-versions stay readable. Nothing is overwritten or removed. A ledger has one writer at a time: a commit on top of a
-version that is no longer the latest is refused.
+versions stay readable. Nothing is overwritten or removed. Any number of jobs and streams may write to a ledger, each
+through a ``Ledger`` object of its own. Of two that change the same table at once, the later has to start over.
 """
 
 from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial, reduce, wraps
 from posixpath import basename
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from scenelake.concurrency import run_together
 from scenelake.functions.times import day_of
 from scenelake.operators.joins import Batch, without_keys
+from scenelake.operators.patches import GIVEN, fold, overlay
 from scenelake.schemas import Table
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.literals import local_rows
@@ -38,7 +42,7 @@ class Replace(_Write):
 
 
 class ReplaceDays(_Write):
-    """In a table laid out by day, replace the days that occur in the rows. All other days stay."""
+    """Lay the table out by day, and replace the days that occur in the rows. All other days stay."""
 
 
 class Append(_Write):
@@ -49,6 +53,10 @@ class Upsert(_Write):
     """Add or replace rows by key, one row per key. Only these rows are written, as a patch that reads overlay."""
 
 
+class Update(_Write):
+    """Set the columns that each row names in ``GIVEN``, as a patch. The table is not read; unknown keys add no row."""
+
+
 @dataclass(frozen=True)
 class Attach:
     """Start a table from existing Parquet files, which stay where they are and are never changed."""
@@ -75,10 +83,40 @@ class Note:
     value: object
 
 
-Change = Replace | ReplaceDays | Append | Upsert | Attach | Forget | Note
+Change = Replace | ReplaceDays | Append | Upsert | Update | Attach | Forget | Note
+
+# When a table has this many appended parts, or patches, the next one absorbs the newest and smallest of them.
+MAX_PARTS = 16
+MAX_TRIES = 20
+
+
+class Conflict(Exception):
+    """Another writer has changed what a commit was about to change. The commit has changed nothing."""
+
+
+class Days(NamedTuple):
+    """A choice of the rows whose ``column`` falls on one of the ``dates``."""
+
+    column: str
+    dates: Collection[date]
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """The chosen rows. The bounds are stated too, because Spark can push only those down to a scan."""
+        day = day_of(F.col(self.column))
+        return rows.where(day.between(min(self.dates), max(self.dates)) & day.isin(*self.dates))
+
 
-# When a table has this many patches, the next upsert merges them into one.
-MAX_PATCHES = 16
+def retry_on_conflict(job: Callable) -> Callable:
+    """Make a function that reads a ledger and commits once start over, on the latest version, after a ``Conflict``."""
+
+    @wraps(job)
+    def run(*arguments, **options):
+        for _ in range(MAX_TRIES - 1):
+            with suppress(Conflict):
+                return job(*arguments, **options)
+        return job(*arguments, **options)
+
+    return run
 
 
 @dataclass(frozen=True)
@@ -91,6 +129,7 @@ class _Entry:
     attached: str | None = None
     folders: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    has_updates: bool = False
 
 
 class Ledger:
@@ -99,10 +138,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = str(SharedPath(spark, root))
-        self.version = self._latest_version() if version is None else version
-        saved = json.loads(self._version_file(self.version).read_text()) if self.version else {}
-        self.notes: dict[str, object] = saved.get("notes", {})
-        self._entries = {name: _Entry(**entry) for name, entry in saved.get("tables", {}).items()}
+        self._open(self._latest_version(0) if version is None else version)
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._entries
@@ -112,8 +148,14 @@ class Ledger:
         """The tables as they are stored in this version."""
         return [self._stored(name) for name in self._entries]
 
-    def read(self, table: Table, day: date | None = None, near: Batch | None = None) -> DataFrame:
-        """A table's rows; one that is not written yet is empty. With ``day``, only that day's folders are read.
+    def refresh(self) -> None:
+        """Move on to the latest version, to see what other writers have committed."""
+        self._open(self._latest_version(self.version))
+
+    def read(self, table: Table, days: Days | None = None, near: Batch | None = None) -> DataFrame:
+        """A table's rows, or those of some ``days``; one that is not written yet is empty.
+
+        If the table is laid out by the days' column, only their folders are opened.
 
         ``near`` is a batch with some or all of the key columns. Most rows that share no key with it are then left out
         right after the scan, so that joining the batch with the result shuffles little of the table.
@@ -121,20 +163,21 @@ class Ledger:
         if table not in self:
             return local_rows(self.spark, table)
         table, entry = self._stored(table.name), self._entries[table.name]
-        if day is not None and not table.day_of:
-            raise ValueError(f"{table.name} is not laid out by day")
 
         def narrowed(rows: DataFrame) -> DataFrame:
             return rows if near is None else near.narrow(rows, [key for key in table.key if key in near.rows.columns])
 
-        folders = [folder for folder in entry.folders if day is None or basename(folder) == f"day={day}"]
+        folders = entry.folders
+        if days and days.column == table.day_of:
+            folders = [folder for folder in folders if basename(folder) in {f"day={day}" for day in days.dates}]
         parts = [self.spark.read.schema(table.ddl).parquet(entry.attached)] if entry.attached else []
-        parts += [self._scan(table, folders).drop("part")] if folders else []
+        parts += [self._scan(table, folders).select(table.columns)] if folders else []
         rows = narrowed(reduce(DataFrame.unionByName, parts)) if parts else local_rows(self.spark, table)
         if entry.patches:
             patches = narrowed(self._scan(table, entry.patches))
-            rows = _overlaid(rows, patches if len(entry.patches) == 1 else _newest(patches, table), table)
-        return rows if day is None else rows.where(day_of(F.col(table.day_of)) == day)
+            patch = patches if len(entry.patches) == 1 else fold(patches, table, "part")
+            rows = overlay(rows, patch, table, all_whole=not entry.has_updates)
+        return days.select(rows) if days else rows
 
     def unrecorded(self, rows: DataFrame | Batch, *tables: Table) -> DataFrame:
         """The rows whose key none of the tables has, so that a rerun records nothing twice."""
@@ -145,22 +188,27 @@ class Ledger:
         return rows
 
     def commit(self, *changes: Change) -> None:
-        """Make the changes, at most one per table, as one new version. The tables are written side by side."""
+        """Make the changes, at most one per table, as one new version. The tables are written side by side.
+
+        If other writers have committed meanwhile, the changes go on top of theirs, unless they have touched one of
+        the same tables or notes. Then ``Conflict`` is raised, and this object shows the latest version.
+        """
         edits = [change for change in changes if not isinstance(change, Note)]
+        noted = {change.name: change.value for change in changes if isinstance(change, Note)}
         names = [edit.table.name for edit in edits]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit can change each table once, not {names}")
+
+        def footing() -> list[object]:
+            return [*map(self._entries.get, names), *map(self.notes.get, noted)]
+
+        expected = footing()
         edited = dict(zip(names, run_together(self.spark, [partial(self._prepare, edit) for edit in edits])))
-        entries = {name: entry for name, entry in (self._entries | edited).items() if entry is not None}
-        notes = {name: value for name, value in self.notes.items() if name.partition(".")[0] not in names}
-        notes |= {change.name: change.value for change in changes if isinstance(change, Note)}
-        saved = {"tables": {name: asdict(entry) for name, entry in entries.items()}, "notes": notes}
-        try:
-            self._version_file(self.version + 1).publish_text(json.dumps(saved))
-        except FileExistsError as error:
-            error.add_note("Another writer has changed the ledger. This commit changed nothing; run the job again.")
-            raise
-        self.version, self._entries, self.notes = self.version + 1, entries, notes
+        while footing() == expected:
+            with suppress(FileExistsError):
+                return self._publish(edited, noted)
+            self.refresh()
+        raise Conflict(f"another writer has changed one of {[*names, *noted]}; run the job again")
 
     def compact(self, table: Table) -> None:
         """Write a table anew in one piece, so that reading it needs no patches and few files."""
@@ -169,13 +217,14 @@ class Ledger:
     def unused_folders(self, versions_kept: int = 1) -> list[str]:
         """The folders that none of the latest ``versions_kept`` versions needs, and that an operator may thus remove.
 
-        Folders of later versions, which a running job may be writing, are never among them.
+        Folders that were begun since the oldest of these versions, which a job may still be writing, are never listed.
         """
         if versions_kept < 1:
             raise ValueError(f"at least the latest version must be kept, not {versions_kept}")
+        oldest = max(1, self.version - versions_kept + 1)
         used = {
-            f"{name}/{folder.partition('/')[0]}"
-            for version in range(self.version, 0, -1)[:versions_kept]
+            f"{name}/{_part_of(folder)}"
+            for version in range(oldest, self.version + 1)
             for name, entry in Ledger(self.spark, self.root, version)._entries.items()
             for folder in entry.folders + entry.patches
         }
@@ -184,13 +233,27 @@ class Ledger:
             f"{name}/{part}"
             for name in homes
             for part in SharedPath(self.spark, f"{self.root}/{name}").names()
-            if _part_prefix(0) < part < _part_prefix(self.version + 1)
+            if _part_prefix(0) < part < _part_prefix(oldest + 1)
         }
         return [f"{self.root}/{folder}" for folder in sorted(written - used)]
 
+    def _open(self, version: int) -> None:
+        saved = json.loads(self._version_file(version).read_text()) if version else {}
+        self.version = version
+        self.notes: dict[str, object] = saved.get("notes", {})
+        self._entries = {name: _Entry(**entry) for name, entry in saved.get("tables", {}).items()}
+
+    def _publish(self, edited: dict[str, _Entry | None], noted: dict[str, object]) -> None:
+        """Write the next version's file. Raises ``FileExistsError`` if another writer was quicker."""
+        entries = {name: entry for name, entry in (self._entries | edited).items() if entry is not None}
+        notes = {name: value for name, value in self.notes.items() if name.partition(".")[0] not in edited} | noted
+        saved = {"tables": {name: asdict(entry) for name, entry in entries.items()}, "notes": notes}
+        self._version_file(self.version + 1).publish_text(json.dumps(saved))
+        self.version, self._entries, self.notes = self.version + 1, entries, notes
+
     def _prepare(self, change: Change) -> _Entry | None:
         """Write what a change needs and return the table's entry for the next version."""
-        table = change.table
+        table = self._laid_out(change.table)
         empty = _Entry({column.name: column.type for column in table.fields}, table.key_size, table.day_of)
         entry = self._entries.get(table.name, empty)
         match change:
@@ -200,27 +263,54 @@ class Ledger:
                 return replace(empty, attached=str(SharedPath(self.spark, path)))
             case Replace(rows=rows):
                 return replace(empty, folders=self._write(table, rows))
-            case _ if (entry.columns, entry.day_of) != (empty.columns, empty.day_of):
+            case _ if entry.columns != empty.columns:
                 raise ValueError(f"{table.name} is stored in another shape; migrate the ledger first")
             case ReplaceDays(rows=rows):
-                if not table.day_of or entry.attached or entry.patches:
-                    raise ValueError(f"{table.name} does not consist of day folders alone")
-                written = {basename(folder): folder for folder in self._write(table, rows)}
-                kept = [folder for folder in entry.folders if basename(folder) not in written]
-                return replace(entry, folders=[*kept, *written.values()])
-            case Upsert(rows=rows) if len(entry.patches) >= MAX_PATCHES:
-                merged = _overlaid(_newest(self._scan(table, entry.patches), table), rows, table)
-                return replace(entry, patches=self._write(table, merged))
-            case Upsert(rows=rows) if table in self:
-                return replace(entry, patches=entry.patches + self._write(table, rows))
+                return replace(empty, folders=self._with_days_replaced(table, entry, rows))
+            case _ if entry.day_of != empty.day_of:
+                raise ValueError(f"{table.name} is stored in another layout; migrate the ledger first")
+            # An update must not reach a row that is added after it, so from then on new rows are patches too.
+            case Append(rows=rows) if not entry.has_updates:
+                return replace(entry, folders=self._with_part(table, entry.folders, rows, is_patch=False))
+            case Upsert(rows=rows) if table not in self:
+                return replace(entry, folders=self._write(table, rows))
             case _:
-                return replace(entry, folders=entry.folders + self._write(table, change.rows))
+                patches = self._with_part(table, entry.patches, change.rows, is_patch=True)
+                return replace(entry, patches=patches, has_updates=entry.has_updates or isinstance(change, Update))
+
+    def _with_days_replaced(self, table: Table, entry: _Entry, rows: DataFrame) -> list[str]:
+        """The table's day folders with those of ``rows`` in their place. One that has other files is laid out first."""
+        if not table.day_of:
+            raise ValueError(f"{table.name} has no column to name its day folders by")
+        in_days = entry.day_of == table.day_of and not entry.attached and not entry.patches
+        before = entry.folders if in_days else self._write(table, self.read(table))
+        written = {basename(folder): folder for folder in self._write(table, rows)}
+        return [*(folder for folder in before if basename(folder) not in written), *written.values()]
+
+    def _with_part(self, table: Table, folders: list[str], rows: DataFrame, is_patch: bool) -> list[str]:
+        """The folders followed by a new part with ``rows``.
+
+        So that the list stays short, the new part may absorb the parts before it, as far back as each is no larger
+        than those after it together. A row is thus written again only when its part has about doubled.
+        """
+        parts, absorbed, absorbed_bytes = list(dict.fromkeys(map(_part_of, folders))), set(), 0
+        for part in reversed(parts if len(parts) >= MAX_PARTS else []):
+            _, part_bytes = SharedPath(self.spark, f"{self.root}/{table.name}/{part}").usage()
+            if len(absorbed) >= 2 and part_bytes > absorbed_bytes:
+                break
+            absorbed.add(part)
+            absorbed_bytes += part_bytes
+        if absorbed:
+            older = self._scan(table, [folder for folder in folders if _part_of(folder) in absorbed])
+            newest = _typed(rows, table).withColumn("part", F.lit(f"v{self.version + 1:010d}"))
+            together = older.unionByName(newest, allowMissingColumns=True)
+            rows = fold(together, table, "part") if is_patch else together.select(table.columns)
+        return [folder for folder in folders if _part_of(folder) not in absorbed] + self._write(table, rows)
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows to a new part of the table and return its folders."""
         part = f"{_part_prefix(self.version + 1)}-{uuid4().hex[:12]}"
-        path = f"{self.root}/{table.name}/{part}"
-        typed = rows.selectExpr(*(f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields))
+        path, typed = f"{self.root}/{table.name}/{part}", _typed(rows, table)
         if not table.day_of:
             (typed.coalesce(1) if rows.isLocal() else typed).write.parquet(path)
             return [part]
@@ -231,8 +321,13 @@ class Ledger:
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         home = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(f"{table.ddl}, part string").option("basePath", home)
-        return reader.parquet(*(f"{home}/{folder}" for folder in folders)).select(*table.columns, "part")
+        reader = self.spark.read.schema(f"{table.ddl}, {GIVEN} array<string>, part string").option("basePath", home)
+        return reader.parquet(*(f"{home}/{folder}" for folder in folders)).select(*table.columns, GIVEN, "part")
+
+    def _laid_out(self, table: Table) -> Table:
+        """A table that has once been laid out by day keeps that layout, whoever changes it."""
+        stored = self._entries[table.name].day_of if table in self else None
+        return replace(table, day_of=stored) if stored in table.columns and not table.day_of else table
 
     def _stored(self, name: str) -> Table:
         entry = self._entries[name]
@@ -241,12 +336,16 @@ class Ledger:
     def _version_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/_versions/{version:010d}.json")
 
-    def _latest_version(self) -> int:
-        """Versions have no gaps, so the last one is found by bisection instead of by listing them all."""
+    def _latest_version(self, known: int) -> int:
+        """Versions have no gaps, so the last one is found by bisection from a ``known`` one, without listing them."""
+
+        def is_free(ahead: int) -> bool:
+            return not self._version_file(known + ahead).exists()
+
         beyond = 1
-        while self._version_file(beyond).exists():
+        while not is_free(beyond):
             beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda version: not self._version_file(version).exists())
+        return known + bisect_left(range(1, beyond), True, key=is_free)
 
 
 def _part_prefix(version: int) -> str:
@@ -254,11 +353,11 @@ def _part_prefix(version: int) -> str:
     return f"part=v{version:010d}"
 
 
-def _newest(patches: DataFrame, table: Table) -> DataFrame:
-    """Each patched key's row from the newest patch that has it."""
-    newest = F.max_by(F.struct(*table.columns[table.key_size :]), "part").alias("newest")
-    return patches.groupBy(*table.key).agg(newest).select(*table.key, "newest.*")
+def _part_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
-def _overlaid(rows: DataFrame, newer: DataFrame, table: Table) -> DataFrame:
-    return without_keys(rows, newer.select(table.key)).unionByName(newer.select(table.columns))
+def _typed(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns in their declared types, and ``GIVEN`` if the rows have it."""
+    columns = (f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields)
+    return rows.selectExpr(*columns, *({GIVEN} & set(rows.columns)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scenelake.schemas import Table
 from scenelake.sources.filesystem import SharedPath
-from scenelake.sources.ledger import Ledger
+from scenelake.sources.ledger import Days, Ledger
 
 # Left alone, a stream passes over a file that lands with a time stamp a week older than the newest file's.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -28,10 +28,13 @@ def folder_ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger(spark, f"{folder.rstrip('/')}/ledger")
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan a table with its declared schema."""
+def read_table(spark: SparkSession, data_dir: str, table: Table, days: Days | None = None) -> DataFrame:
+    """Scan a table, or some of its ``days``, with its declared schema. Of day folders, only theirs are opened."""
     ledger = folder_ledger(spark, data_dir)
-    return ledger.read(table) if table in ledger else spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    if table in ledger:
+        return ledger.read(table, days)
+    rows = spark.read.schema(table.ddl).parquet(table_path(data_dir, table))
+    return days.select(rows) if days else rows
 
 
 def register_views(spark: SparkSession, data_dir: str, *tables: Table) -> None:

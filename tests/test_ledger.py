@@ -1,4 +1,5 @@
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -11,10 +12,24 @@ from pyspark.sql import functions as F
 
 from scenelake import scratch
 from scenelake.operators.joins import Batch
+from scenelake.operators.patches import GIVEN
+from scenelake.plans.operations import logs_on_day
+from scenelake.plans.storage import write_day_partitions
 from scenelake.schemas import GRANULE, JOB_LOG, Table
 from scenelake.scratch import new_folder, shared_root
 from scenelake.sources import ledger as ledger_module
-from scenelake.sources.ledger import Append, Ledger, Note, Replace, ReplaceDays, Upsert
+from scenelake.sources.ledger import (
+    Append,
+    Conflict,
+    Days,
+    Ledger,
+    Note,
+    Replace,
+    ReplaceDays,
+    Update,
+    Upsert,
+    retry_on_conflict,
+)
 from scenelake.sources.literals import local_rows
 from scenelake.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan
@@ -54,7 +69,7 @@ def test_the_latest_version_is_found_at_every_length(ledger):
 
 
 def test_patches_are_merged_as_they_pile_up_and_compaction_removes_the_join(ledger, notes, monkeypatch):
-    monkeypatch.setattr(ledger_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(ledger_module, "MAX_PARTS", 2)
     for turn in range(6):
         ledger.commit(Upsert(NOTES, notes({turn: "own", 9: str(turn)})))
         assert len({Path(path).parent for path in ledger.read(NOTES).inputFiles()}) <= 3
@@ -65,6 +80,37 @@ def test_patches_are_merged_as_they_pile_up_and_compaction_removes_the_join(ledg
     assert "Join" not in physical_plan(ledger.read(NOTES))
 
 
+def test_small_appends_are_merged_and_a_large_part_is_left_alone(ledger, notes, monkeypatch):
+    monkeypatch.setattr(ledger_module, "MAX_PARTS", 4)
+    large = {-number: str(number) for number in range(1, 5000)}
+    ledger.commit(Append(NOTES, notes(large)))
+    [large_file] = ledger.read(NOTES).inputFiles()
+    for turn in range(10):
+        ledger.commit(Append(NOTES, notes({turn: "small"})))
+        files = ledger.read(NOTES).inputFiles()
+        assert large_file in files and len({Path(path).parent for path in files}) <= 4
+    assert stored(ledger) == large | dict.fromkeys(range(10), "small")
+
+
+@pytest.mark.parametrize("max_parts", [2, 16])
+def test_updates_set_their_given_columns_in_the_rows_that_exist_by_then(spark, ledger, monkeypatch, max_parts):
+    monkeypatch.setattr(ledger_module, "MAX_PARTS", max_parts)
+    table = Table.of("pairs", id="bigint", left="string", right="string")
+
+    def rows(*values):
+        return local_rows(spark, table, (dict(zip(table.columns, row)) for row in values))
+
+    def update(column, *values):
+        ledger.commit(Update(table, rows(*values).withColumn(GIVEN, F.lit([column]))))
+
+    ledger.commit(Append(table, rows((1, "a", "b"), (2, "a", "b"), (3, "a", "b"))))
+    update("left", (1, None, "unmeant"), (2, "c", "unmeant"), (4, "too early", None), (5, "unknown", None))
+    ledger.commit(Upsert(table, rows((2, "whole", "row"))))
+    ledger.commit(Append(table, rows((4, "a", "b"))))
+    update("right", (1, "unmeant", "d"), (2, "unmeant", "d"))
+    assert sorted(ledger.read(table).collect()) == [(1, None, "d"), (2, "whole", "d"), (3, "a", "b"), (4, "a", "b")]
+
+
 def test_reading_near_a_batch_sees_the_newest_rows_of_its_keys_alone(ledger, notes):
     ledger.commit(Append(NOTES, notes(dict.fromkeys([1, 2, 3, None], "old"))))
     ledger.commit(Upsert(NOTES, notes({2: "patched", 3: "patched"})))
@@ -93,12 +139,25 @@ def test_the_latest_versions_stay_readable_without_the_unused_folders(ledger, no
     assert [Path(unused).name in "".join(files) for files in needed] == [True, False, False]
 
 
-def test_a_writer_that_has_fallen_behind_is_refused(ledger, notes):
-    behind = Ledger(ledger.spark, ledger.root)
+def test_a_writer_that_has_fallen_behind_is_refused_only_for_the_same_table(ledger, notes):
+    rival, neighbour = (Ledger(ledger.spark, ledger.root) for _ in range(2))
     ledger.commit(Replace(NOTES, notes({1: "first"})))
-    with pytest.raises(FileExistsError):
-        behind.commit(Replace(NOTES, notes({1: "second"})))
-    assert stored(ledger) == {1: "first"}
+    with pytest.raises(Conflict):
+        rival.commit(Replace(NOTES, notes({1: "second"})))
+    neighbour.commit(Replace(OTHERS, notes({1: "other"})))
+    assert (stored(ledger), stored(ledger, OTHERS)) == ({1: "first"}, {1: "other"})
+
+
+def test_writers_that_commit_in_the_same_instant_lose_nothing(ledger):
+    @retry_on_conflict
+    def count_up(own):
+        own.commit(Note("count", own.notes.get("count", 0) + 1))
+
+    with ThreadPoolExecutor(8) as pool:
+        for _ in range(5):
+            list(pool.map(count_up, [Ledger(ledger.spark, ledger.root) for _ in range(8)]))
+    ledger.refresh()
+    assert ledger.notes == {"count": 40}
 
 
 def test_rows_of_another_shape_and_double_changes_are_refused(ledger, notes):
@@ -114,11 +173,34 @@ def test_reading_one_day_skips_the_other_folders(ledger, spark):
     assert ledger.read(JOB_LOG).isEmpty()
     lines = [{"id": day, "logged_at": datetime(2021, 3, day, 12)} for day in (1, 2)]
     ledger.commit(Append(JOB_LOG, local_rows(spark, JOB_LOG, lines)))
-    one_day = ledger.read(JOB_LOG, date(2021, 3, 2))
+    one_day = ledger.read(JOB_LOG, Days("logged_at", [date(2021, 3, 2)]))
     assert [row["id"] for row in one_day.collect()] == [2]
     assert {Path(path).parent.name for path in one_day.inputFiles()} == {"day=2021-03-02"}
 
 
+def test_the_day_query_opens_only_the_folder_that_was_written_for_that_day(spark, sample_dir, tmp_path):
+    write_day_partitions(spark, sample_dir, work_dir=str(tmp_path))
+    lines = logs_on_day(spark, str(tmp_path))
+    assert {Path(path).parent.name for path in lines.inputFiles()} == {"day=2021-03-21"}
+    assert_same_rows(lines, logs_on_day(spark, sample_dir))
+
+
+def test_a_table_keeps_its_day_layout_and_a_patched_row_moves_to_its_new_day(spark, ledger):
+    def granules(**days):
+        rows = ({"uuid": uuid, "ingestion_date": datetime(2021, 3, day)} for uuid, day in days.items())
+        return local_rows(spark, GRANULE, rows)
+
+    def on_day(day):
+        return ledger.read(GRANULE, Days("ingestion_date", [date(2021, 3, day)]))
+
+    ledger.commit(Replace(GRANULE, granules(kept=1, moved=1, replaced=2)))
+    ledger.commit(ReplaceDays(replace(GRANULE, day_of="ingestion_date"), granules(new=2)))
+    ledger.commit(Upsert(GRANULE, granules(moved=2)))
+    assert [sorted(row["uuid"] for row in on_day(day).collect()) for day in (1, 2)] == [["kept"], ["moved", "new"]]
+    ledger.commit(Replace(GRANULE, ledger.read(GRANULE)))
+    assert {Path(path).parent.name for path in on_day(2).inputFiles()} == {"day=2021-03-02"}
+
+
 def test_day_folders_read_back_whole_and_a_day_is_replaced_alone(spark, odd_dir, ledger):
     by_day, granules = replace(GRANULE, day_of="ingestion_date"), read_table(spark, odd_dir, GRANULE)
     ledger.commit(ReplaceDays(by_day, granules))
