@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from uuid import uuid4
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The accepted text form of each type. Spark's own casts are far more lenient.
@@ -14,6 +16,9 @@ _TEXT_FORMS = {
     "int": r"-?\d+",
 }
 
+# A key that no text can know, and so cannot use to close the envelope that it is put in.
+SEAL = f"seal_{uuid4().hex}"
+
 
 def once(value: Column) -> Column:
     """``value`` as a top-level column that is computed once per row.
@@ -37,16 +42,24 @@ def from_text(text: Column, kind: str) -> Column:
 
 
 def enclosed_json(text: Column) -> Column:
-    """``text`` inside ``{"values": [...], "closed": true}``.
+    """``text`` inside ``{SEAL: [..., {SEAL: true}]}``.
 
-    Spark's JSON readers stop after the first value and overlook what follows it. Enclosed like this, a text is
-    valid JSON only if ``values`` has one element and ``closed`` is reached.
+    Spark's JSON readers stop after the first value and overlook what follows it. Enclosed like this, a text is one
+    valid JSON value only if the list's second element is the sealed one.
     """
-    return F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    return F.concat(F.lit(f'{{"{SEAL}":['), text, F.lit(f',{{"{SEAL}":true}}]}}'))
 
 
 def json_value(text: Column) -> Column:
-    """``text`` as a variant; null unless the whole of it is one valid JSON value."""
-    envelope = F.try_parse_json(enclosed_json(text)).try_cast("struct<values:array<variant>,closed:boolean>")
-    whole = F.filter(F.array(envelope), lambda parsed: parsed["closed"] & (F.size(parsed["values"]) == 1))
-    return F.get(F.get(whole, 0)["values"], 0)
+    """``text`` as a variant; null unless the whole of it is one valid JSON value. See ``allow_repeated_keys``."""
+    values = F.try_variant_get(F.try_parse_json(enclosed_json(text)), f"$.{SEAL}", "array<variant>")
+    sealed = F.filter(F.array(values), lambda found: F.try_variant_get(F.get(found, 1), f"$.{SEAL}", "boolean"))
+    return F.get(F.get(sealed, 0), 0)
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the session's variants take objects that repeat a key, as JSON does. The last value counts.
+
+    Spark has no option for this but the session's, and consults it only when a query runs, so the setting stays.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import first_label
 from scenelake.functions.rules import named_breaches
-from scenelake.functions.text import from_text, json_value, once
+from scenelake.functions.text import allow_repeated_keys, from_text, json_value, once
 from scenelake.schemas import GRANULE, JOB_LOG, Table
 
 
@@ -51,6 +51,7 @@ def table_at(table: Table, version: int) -> Table:
 def upgrade_dump(dump: DataFrame, table: Table, steps: Sequence[AddColumn] = STEPS) -> DataFrame:
     """The dump's rows for ``table`` with today's columns added, and a ``reason`` where they cannot be used."""
     version = F.col("schema_version")
+    allow_repeated_keys(dump.sparkSession)
     texts = json_value(F.col("body")).try_cast(f"struct<{','.join(f'{name}:string' for name in table.columns)}>")
     rows = (
         dump.where(F.col("source_table") == table.name)

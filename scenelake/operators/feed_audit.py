@@ -55,21 +55,21 @@ def page_plan(parsed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def missing_pages(parsed: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The requests that would bring each read the items that none of its usable pages covers.
 
-    Unlike ``page_plan``, this follows the pages as they came, short and overlapping ones too. A read of which every
-    answer was refused or torn has to begin again; its total is unknown, and so is its number of ``missing_items``.
+    Unlike ``page_plan``, this follows the pages as they came, short and overlapping ones too. A page that lists
+    items without a total, or announces items without listing them, is asked for again. A read of which every answer
+    was refused or torn has to begin again; its total is unknown, and so is its number of ``missing_items``.
     """
-    start, reached, usable = F.col("start"), F.col("reached"), F.col("verdict") == "USABLE"
+    start, reached = F.col("start"), F.col("reached")
     offsets = Batch.of(
         parsed.groupBy(*READ, F.col("start_offset").cast("bigint").alias("start")).agg(
             F.max(F.array_size("items")).alias("item_count"),
-            F.max("total_results").alias("total"),
-            F.bool_or(usable | (F.col("verdict") == "NO_RESULTS")).alias("answered"),
+            F.max("known_results").alias("total"),
         )
     )
     covered = offsets.rows.where("item_count > 0").select(*READ, start, (start + F.col("item_count")).alias("stop"))
     # Everything from a read's total on counts as covered, so its last gap ends like any other.
     ends = offsets.rows.groupBy(*READ).agg(
-        F.coalesce(F.max("total"), F.when(F.bool_or("answered"), 0).otherwise(1)).alias("start"),
+        F.coalesce(F.max("total"), F.lit(1)).alias("start"),
         F.lit(sys.maxsize).alias("stop"),
         F.isnull(F.max("total")).alias("lacks_total"),
     )

@@ -29,7 +29,13 @@ _DEFAULT_SEARCH = """'(platformname:S2) AND (processinglevel:Level-1C) AND inges
 # Every missing item is listed, and each run of them is then cut into pages.
 FEED_MISSING_PAGES = f"""
 WITH {PAGES_CTE},
-totals AS (SELECT read_id, query_day, max(total) AS total FROM usable GROUP BY ALL),
+sized AS (
+    SELECT *, if(entry_type = 'OBJECT', 1, json_array_length(doc, '$.feed.entry'))::BIGINT AS listed
+    FROM judged_pages WHERE verdict IN ('USABLE', 'NO_RESULTS')),
+totals AS (
+    SELECT read_id, query_day, max(CASE WHEN regexp_full_match(total_text, '[0-9]{{1,9}}') THEN total_text::BIGINT
+                                        WHEN listed > 0 THEN start_offset + listed END) AS total
+    FROM sized GROUP BY ALL),
 lacking AS (
     SELECT read_id, query_day, unnest(range(total)) AS item FROM totals
     EXCEPT SELECT read_id, query_day, unnest(range(start_offset, start_offset + len(items))) FROM usable),

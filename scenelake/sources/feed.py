@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.functions.predicates import first_label
-from scenelake.functions.text import captured, enclosed_json, json_value, once
+from scenelake.functions.text import SEAL, allow_repeated_keys, captured, enclosed_json, json_value, once
 from scenelake.schemas import FEED_PAGE
 from scenelake.sources.tables import stream_options
 
@@ -15,6 +15,8 @@ _ITEM = "struct<id:string,title:string>"
 _DATED_ITEM = "struct<id:string,title:string,date:array<struct<name:string,content:string>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 _PAGE_LINE = f"{FEED_PAGE.ddl}, torn_line string"
+# A compressed file is read by one task.
+_PAGES_PER_FILE = 10_000
 _PAGE_FILES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "columnNameOfCorruptRecord": "torn_line",
@@ -23,8 +25,8 @@ _PAGE_FILES = {
 
 
 def write_page_files(pages: DataFrame, folder: str) -> None:
-    """Export stored pages to a new folder as JSON files, one page per line."""
-    pages.write.options(**_PAGE_FILES).json(folder)
+    """Export stored pages to a new folder as compressed JSON files, one page per line."""
+    pages.write.options(**_PAGE_FILES, maxRecordsPerFile=_PAGES_PER_FILE).json(folder, compression="lz4")
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,16 +46,22 @@ def parse_pages(pages: DataFrame, with_dates: bool = True) -> DataFrame:
     The other verdicts are REFUSED (not HTTP 200), BAD_BODY (no valid JSON with a feed object) and NO_RESULTS (no
     total or no entries). Nearly all bodies fit the declared schema and are read once. The rest, such as a lone entry
     in place of a list, are read again as variants. Leaving out the items' dates saves over a third of the work.
+
+    ``known_results`` is how many results any page with a feed shows its search to have: the total, or else as many
+    as reach to its last item.
     """
+    allow_repeated_keys(pages.sparkSession)
     answer = F.when(F.col("http_status") == 200, F.col("body"))
     item = _DATED_ITEM if with_dates else _ITEM
-    document = f"struct<feed:struct<`{_TOTAL}`:string,entry:array<{item}>>>"
-    envelope = f"values array<{document}>, closed boolean, misfit string"
+    document = f"struct<feed:struct<`{_TOTAL}`:string,entry:array<{item}>>,{SEAL}:boolean>"
+    envelope = f"{SEAL} array<{document}>, misfit string"
     declared, feed = F.col("declared"), F.col("feed")
-    fits = declared["misfit"].isNull() & declared["closed"] & (F.size(declared["values"]) == 1)
-    regular = F.get(declared["values"], 0)["feed"]
+    fits = declared["misfit"].isNull() & F.get(declared[SEAL], 1)[SEAL]
+    regular = F.get(declared[SEAL], 0)["feed"]
     total = captured(feed[_TOTAL], r"^(\d{1,9})\z").cast("bigint")
     usable = total.isNotNull() & feed["entry"].isNotNull()
+    listed = F.array_size(feed["entry"])
+    reached = F.when(listed > 0, F.col("start_offset").cast("bigint") + listed).when(feed.isNotNull(), 0)
     verdicts = {
         "USABLE": usable,
         "REFUSED": F.col("http_status") != 200,
@@ -68,6 +76,7 @@ def parse_pages(pages: DataFrame, with_dates: bool = True) -> DataFrame:
             first_label(verdicts).alias("verdict"),
             F.when(usable, total).alias("total_results"),
             F.when(usable, feed["entry"]).alias("items"),
+            F.coalesce(total, reached).alias("known_results"),
         )
     )
 

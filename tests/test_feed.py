@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scenelake.jobs.feed_ingest import UNUSABLE_PAGE, ingest_pages, triage_pages
-from scenelake.operators.feed_audit import page_plan
+from scenelake.operators.feed_audit import missing_pages, page_plan
 from scenelake.operators.feed_walk import walk_reads
 from scenelake.schemas import FEED_PAGE
 from scenelake.sources.feed import page_entries, parse_pages, read_page_files, write_page_files
@@ -24,6 +24,11 @@ VERDICTS = {
     feed_body([entry("a", NOON)], None): "NO_RESULTS",
     feed_body("[]", "1"): "NO_RESULTS",
     '{"feed":{}}': "NO_RESULTS",
+    GOOD.replace('"id"', '"id": "said twice", "id"'): "USABLE",
+    feed_body(entry("a", NOON), "1").replace('"id"', '"id": "said twice", "id"'): "USABLE",
+    GOOD + '],"x":[1': "BAD_BODY",
+    GOOD + ",{}]}": "BAD_BODY",
+    f"{GOOD},{GOOD}": "BAD_BODY",
     GOOD[:-2]: "BAD_BODY",
     GOOD + "<html>": "BAD_BODY",
     '{"feed":[]}': "BAD_BODY",
@@ -50,6 +55,14 @@ def test_broken_items_keep_their_position_and_the_first_ingestion_date_decides(s
     assert entries.collect() == [(1, "a", NOON), (3, "b", None), (5, "a", NOON)]
 
 
+def test_a_page_without_its_total_or_without_its_announced_entries_is_asked_for_again(spark):
+    items = [entry("a", NOON), entry("b", NOON)]
+    bodies = [feed_body(items, None), feed_body(None, "73"), feed_body(None, "0"), feed_body([], None), "torn"]
+    pages = [page(read_id, DAY, [], read_id=read_id) | {"body": body} for read_id, body in enumerate(bodies)]
+    requests = missing_pages(parse_pages(local_rows(spark, FEED_PAGE, pages))).drop("query_day")
+    assert sorted(requests.collect()) == [(0, 0, 2), (1, 0, 30), (1, 30, 30), (1, 60, 13), (4, 0, None)]
+
+
 def test_page_files_read_back_unchanged(spark, odd_dir, tmp_path):
     pages = read_table(spark, odd_dir, FEED_PAGE)
     write_page_files(pages, str(tmp_path / "pages"))
