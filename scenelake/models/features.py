@@ -29,11 +29,11 @@ def attempt_features(attempts: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def next_attempt_features(products: DataFrame, attempts: DataFrame, hour: int) -> DataFrame:
-    """Add to each product the features of one more attempt, which would start in ``hour`` after all ``attempts``."""
+def next_attempt_features(products: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Add to each product the features, but for the hour, of one more attempt after all ``attempts``."""
     failures = attempts.where(F.col("outcome") == "ERROR").groupBy("uuid").agg(F.count("*").alias("earlier_failures"))
     counted = products.join(failures, "uuid", "left").fillna({"earlier_failures": 0})
-    return counted.select("*", F.lit(hour).alias("hour"), _log_size())
+    return counted.select("*", _log_size())
 
 
 def _log_size() -> Column:

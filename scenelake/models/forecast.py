@@ -2,27 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from scenelake.functions.times import day_of, moment, span
+from scenelake.functions.times import day_of
 from scenelake.models.downloads import with_predicted_seconds, with_risk
 from scenelake.models.features import next_attempt_features
-from scenelake.operators.admission import admitted, decide, run_days
+from scenelake.operators.admission import admitted, decide
 from scenelake.operators.catalogue import wanted_products
+from scenelake.schemas import Table
 from scenelake.settings import IN_FLIGHT_LIMIT, RunSettings
+from scenelake.sources.literals import local_rows
+
+_FORECAST = Table.of(
+    "forecast",
+    plan_day="date",
+    run_order="int",
+    granules="bigint",
+    size_bytes="bigint",
+    expected_failures="double",
+    expected_seconds="double",
+    expected_end="timestamp_ntz",
+    in_time="boolean",
+)
+_HOUR = timedelta(hours=1)
 
 
 def outstanding(products: DataFrame, granules: DataFrame, attempts: DataFrame, settings: RunSettings) -> DataFrame:
-    """The catalogue's products that the run would admit, each with its ``plan_day`` and the models' features."""
+    """The catalogue's products that the run would admit, each with its ``plan_day`` and all features but the hour."""
     dated = wanted_products(products, tile_filter=settings.tile_filter).select(
         "uuid", "size_bytes", day_of(F.col("ingested_at")).alias("plan_day")
     )
     due = admitted(decide(dated.where(F.col("plan_day").isin(settings.days)), granules, settings.allow_repeat))
-    return next_attempt_features(due.select(dated.columns), attempts, settings.start_time.hour)
+    return next_attempt_features(due.select(dated.columns), attempts)
 
 
 def forecast_run(
@@ -30,25 +46,39 @@ def forecast_run(
     failure_model: PipelineModel,
     duration_model: PipelineModel,
     settings: RunSettings,
-    in_flight: int = IN_FLIGHT_LIMIT,
+    in_flight: float = IN_FLIGHT_LIMIT,
 ) -> DataFrame:
     """Per day of the run, from its ``outstanding`` products: the work expected, and when it will be done.
 
-    The days follow each other in run order with ``in_flight`` downloads under way throughout. Every download is
-    taken to last as long as a successful one that starts in the run's first hour.
+    The days follow each other in run order with ``in_flight`` downloads under way on average, each as long as a
+    successful one. Spark totals every day's work as if it were done in each hour of the clock. From those 24 rows per
+    day follows which share of it falls into which hour.
     """
-    scored = with_predicted_seconds(with_risk(due, failure_model), duration_model)
-    work = scored.groupBy("plan_day").agg(
+    in_any_hour = due.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    scored = with_predicted_seconds(with_risk(in_any_hour, failure_model), duration_model)
+    totals = scored.groupBy("plan_day", "hour").agg(
         F.count("*").alias("granules"),
-        F.sum("size_bytes").alias("size_bytes"),
-        F.round(F.sum("risk"), 3).alias("expected_failures"),
-        F.round(F.sum("predicted_seconds") / in_flight, 3).alias("expected_seconds"),
+        F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("size_bytes"),
+        F.sum("risk").alias("failures"),
+        (F.sum("predicted_seconds") / in_flight).alias("seconds"),
     )
-    days = run_days(due.sparkSession, settings.days).join(work, "plan_day", "left").fillna(0)
-    # A day's work delays the end of that day and of every later one.
-    delayed = F.explode(F.sequence("run_order", F.lit(len(settings.days) - 1)))
-    totals = days.withColumn("delayed", delayed).groupBy("delayed")
-    own, elapsed = F.max_by(F.struct(*days.columns), "run_order"), F.sum("expected_seconds")
-    start, cutoff = (moment(datetime.combine(settings.today, at)) for at in (settings.start_time, settings.cutoff))
-    ends = totals.agg(own.alias("own"), (start + span(timedelta(seconds=1)) * elapsed).alias("expected_end"))
-    return ends.select("own.*", "expected_end", (F.col("expected_end") <= cutoff).alias("in_time"))
+    work, days = sorted(totals.collect()), []
+    clock, cutoff = (datetime.combine(settings.today, at) for at in (settings.start_time, settings.cutoff))
+    for order, day in enumerate(settings.days):
+        by_hour = [row for row in work if row["plan_day"] == day]
+        seconds, failures = _worked_off(by_hour, clock) if by_hour else (0.0, 0.0)
+        clock += timedelta(seconds=seconds)
+        amounts = [by_hour[0][name] if by_hour else 0 for name in ("granules", "size_bytes")]
+        days.append((day, order, *amounts, round(failures, 3), round(seconds, 3), clock, clock <= cutoff))
+    return local_rows(due.sparkSession, _FORECAST, (dict(zip(_FORECAST.columns, day)) for day in days))
+
+
+def _worked_off(by_hour: Sequence[Row], start: datetime) -> tuple[float, float]:
+    """The seconds and the failures of a day's work that begins at ``start`` and goes at each hour's pace in turn."""
+    clock, left, failures = start, 1.0, 0.0
+    while left > 0:
+        pace, next_hour = by_hour[clock.hour], clock.replace(minute=0, second=0, microsecond=0) + _HOUR
+        share = min(left, (next_hour - clock).total_seconds() / pace["seconds"])
+        clock = next_hour if share < left else clock + timedelta(seconds=share * pace["seconds"])
+        left, failures = left - share, failures + share * pace["failures"]
+    return (clock - start).total_seconds(), failures

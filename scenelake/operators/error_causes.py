@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions import log_lines
-from scenelake.functions.text import captured
 from scenelake.operators.components import component_roots
 from scenelake.operators.logs import error_lines
+from scenelake.operators.skew import lookup
 from scenelake.operators.windows import with_group_values
+from scenelake.schemas import JOB_LOG
 from scenelake.scratch import pin
 
 NO_MESSAGE = "(no message)"
@@ -20,87 +21,83 @@ _VARIABLE_PARTS = {
     r"(?<![^\s(=])(?:\w++:/)?+/[^\s,;]++": "<path>",
     r"(?<![\w-])(?=[\w-]*?\d)[\w-]++": "#",
     r"\s++": " ",
+    r"(?<=# )(?:[kKMGT]i?B|bytes?|m?s|seconds?|minutes?|hours?)\b": "<unit>",
 }
-_FRAME = r"(?m)^[ \t]*+(?:at|File .*?, in) ([^\s,(]++)"
-_MIN_WORDS_TO_VARY = 6
+# The function in a frame of a trace that starts at the failure, and of one that ends there, as Python's do.
+_FRAME_FROM_INSIDE = r"(?m)^[ \t]*+at ([^\s,(]++)"
+_FRAME_FROM_OUTSIDE = r"(?m)^[ \t]*+File .*?, in (\S++)"
+_CLAUSE_END = "; "
+_MAX_SUMMARY = JOB_LOG.field("summary").max_length
 
 
 def cause_clusters(log: DataFrame) -> DataFrame:
     """One row per likely cause of the ERROR lines, apart from download failures, which carry their own codes.
 
-    Lines are reduced to templates, and longer templates that differ in one word are joined. A cause is shown with
-    its commonest template, the function in which its traces most often start, and its earliest line with a trace.
+    Lines have one cause if their messages have the same template and their traces agree: the function in which one
+    failed occurs anywhere in the other's trace. Lines without a trace join their template's commonest function. A
+    cause is shown with the function in which it most often fails, and with its earliest line that has a trace.
     """
-    summary, at = F.col("summary"), F.col("logged_at")
+    summary, at, frames = F.col("summary"), F.col("logged_at"), F.col("frames")
     exceptions = error_lines(log).where(~log_lines.says(summary, log_lines.FETCH_FAILED).eqNullSafe(True))
-    framed = exceptions.withColumn("frame", captured(F.col("details"), _FRAME))
-    unworded = F.concat_ws(" at ", F.lit(NO_MESSAGE), "frame")
-    example = F.struct(F.col("frame").isNull().alias("lacks_trace"), at, "id", summary, "details")
+    worded = F.coalesce(F.nullif(template(summary), F.lit("")), F.lit(NO_MESSAGE))
+    traced = exceptions.withColumns({"template": worded, "frames": _frames(F.col("details"))})
+    example = F.struct((F.size(frames) == 0).alias("lacks_trace"), at, "id", summary, "details")
     kinds = pin(
-        framed.groupBy(F.coalesce(F.nullif(template(summary), F.lit("")), unworded).alias("template"), "frame").agg(
+        traced.groupBy("template", frames)
+        .agg(
             F.count("*").alias("lines"),
             F.min(at).alias("first"),
             F.max(at).alias("last"),
             F.min(example).alias("example"),
         )
+        .withColumns({"frame": F.get(frames, 0), "node": _site(F.get(frames, 0))})
     )
-    roots = component_roots(_near_templates(kinds.select("template").distinct())).withColumnRenamed("node", "template")
-    rooted = kinds.join(roots, "template", "left").withColumn("root", F.coalesce("root", "template"))
-
-    def commonest(column: str) -> DataFrame:
-        counts = rooted.dropna(subset=column).groupBy("root", column).agg(F.sum("lines").alias("lines"))
-        return counts.groupBy("root").agg(F.min_by(column, F.struct(-F.col("lines"), column)).alias(column))
-
-    causes = rooted.groupBy("root").agg(
-        F.sum("lines").alias("log_lines"),
-        F.count_distinct("template").alias("templates"),
-        F.min("first").alias("first_seen"),
-        F.max("last").alias("last_seen"),
-        F.min("example").alias("example"),
-    )
-    return (
-        causes.join(commonest("template"), "root")
-        .join(commonest("frame"), "root", "left")
-        .select(
-            F.col("template").alias("cause"),
-            "log_lines",
-            "templates",
-            "first_seen",
-            "last_seen",
-            F.col("frame").alias("usual_frame"),
-            F.col("example.id").alias("example_id"),
-            F.col("example.summary").alias("example_summary"),
-            F.col("example.details").alias("example_details"),
-        )
+    totals = [F.sum("lines").alias("lines"), F.min("first").alias("first"), F.max("last").alias("last")]
+    totals.append(F.min("example").alias("example"))
+    sites = pin(kinds.groupBy("node", "template", "frame").agg(*totals))
+
+    passed = kinds.select("node", "template", F.explode(frames).alias("passed"))
+    passed = passed.select(F.col("node").alias("other"), _site(F.col("passed")).alias("node")).distinct()
+    through_sites = lookup(passed, sites.select("node"), ["node"], "left_semi")
+    commonest = F.struct(F.isnull("frame"), -F.col("lines"), "frame")
+    untraced = with_group_values(sites, ["template"], {"other": F.min_by("node", commonest)}).where(F.isnull("frame"))
+    roots = component_roots(through_sites.unionByName(untraced.select("node", "other")))
+
+    causes = sites.join(roots, "node", "left").groupBy("template", F.coalesce("root", "node"))
+    return causes.agg(F.min_by("frame", commonest).alias("usual_frame"), *totals).select(
+        F.col("template").alias("cause"),
+        "usual_frame",
+        F.col("lines").alias("log_lines"),
+        F.col("first").alias("first_seen"),
+        F.col("last").alias("last_seen"),
+        F.col("example.id").alias("example_id"),
+        F.col("example.summary").alias("example_summary"),
+        F.col("example.details").alias("example_details"),
     )
 
 
 def template(summary: Column) -> Column:
-    """A message without its variable parts, and with each of its clauses once.
+    """A message without its variable parts, and with each of its distinct clauses once.
 
-    Chained exceptions repeat their clauses until the summary is cut off, so the last clause of a chain with
-    repeats is taken for a fragment and left out.
+    Chained exceptions repeat their clauses until the log cuts the summary off. The stump that this leaves is no
+    distinct clause, if an earlier one starts the same way.
     """
+    last = F.concat(F.lit(_CLAUSE_END), F.substring_index(summary, _CLAUSE_END, -1))
+    others = F.left(summary, F.length(summary) - F.length(last))
+    is_repeated = F.concat(F.lit(_CLAUSE_END), others, F.lit(_CLAUSE_END)).contains(last)
+    message = F.when((F.length(summary) >= _MAX_SUMMARY) & is_repeated, others).otherwise(summary)
     for pattern, mark in _VARIABLE_PARTS.items():
-        summary = F.regexp_replace(summary, pattern, mark)
+        message = F.regexp_replace(message, pattern, mark)
+    return F.array_join(F.array_distinct(F.split(F.trim(message), _CLAUSE_END)), _CLAUSE_END)
 
-    def each_once(clauses: Column) -> Column:
-        repeats = F.size(F.array_distinct(clauses)) < F.size(clauses)
-        whole = F.when(repeats, F.slice(clauses, 1, F.size(clauses) - 1)).otherwise(clauses)
-        return F.array_join(F.array_distinct(whole), "; ")
 
-    return F.get(F.transform(F.array(F.split(F.trim(summary), "; ")), each_once), 0)
+def _frames(details: Column) -> Column:
+    """The distinct functions of a trace, from the one that failed outwards."""
+    text = F.coalesce(details, F.lit(""))
+    inside, outside = (F.regexp_extract_all(text, F.lit(form)) for form in (_FRAME_FROM_INSIDE, _FRAME_FROM_OUTSIDE))
+    return F.array_distinct(F.concat(inside, F.reverse(outside)))
 
 
-def _near_templates(templates: DataFrame) -> DataFrame:
-    """Links between templates that are equal but for the word at one place.
-
-    A template's hash is the XOR of its words' hashes, so leaving one word out is one more XOR, and templates that
-    share the remainder meet in one group rather than in a comparison of pairs.
-    """
-    words = F.transform(F.split("template", " "), lambda word, place: F.xxhash64(word, place))
-    hashed = templates.withColumn("words", words).where(F.size("words") >= _MIN_WORDS_TO_VARY)
-    whole = F.aggregate("words", F.size("words").cast("bigint"), lambda so_far, word: so_far.bitwiseXOR(word))
-    blanks = hashed.withColumn("whole", whole).select("template", "whole", F.posexplode("words").alias("place", "word"))
-    keyed = blanks.select("template", "place", F.col("whole").bitwiseXOR(F.col("word")).alias("rest"))
-    return with_group_values(keyed, ["rest", "place"], {"anchor": F.min("template")}).select("template", "anchor")
+def _site(function: Column) -> Column:
+    """A name for the row's template failing in ``function``. Neither can hold a line feed."""
+    return F.concat_ws("\n", "template", function)

@@ -82,7 +82,7 @@ FROM hours"""
 # The products, with their features, whose predictions backlog_forecast adds up.
 OUTSTANDING_PRODUCTS = f"""
 WITH {ATTEMPTS_CTE}
-SELECT ingested_at::DATE AS plan_day, 0 AS hour, CASE WHEN size_bytes >= 0 THEN ln(1 + size_bytes) END AS log_size,
+SELECT uuid, ingested_at::DATE AS plan_day, CASE WHEN size_bytes >= 0 THEN ln(1 + size_bytes) END AS log_size,
        (SELECT count(*) FROM attempts a WHERE a.uuid = p.uuid AND outcome = 'ERROR') AS earlier_failures
 FROM catalogue_product p
 WHERE platform_name = 'S2' AND processing_level = 'Level-1C' AND {PASSES_TILE_FILTER}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from scenelake.functions.times import moment
 from scenelake.models import downloads as models
 from scenelake.models.features import attempt_features
+from scenelake.models.forecast import forecast_run
 from scenelake.operators.attempts import attempts_of
 from scenelake.operators.error_causes import cause_clusters
 from scenelake.operators.feed_audit import distinct_estimates
@@ -97,7 +98,7 @@ def test_the_saved_summary_is_small_and_misses_no_known_granule(spark, data_dir,
 def test_exceptions_are_grouped_by_cause(spark):
     # Messages and traces made up for the test. Each list is one cause.
     causes = [
-        ["store rejects label 'abc'", "store rejects label 'xyz'", "store rejects label 'q'; " * 3 + "store rej"],
+        ["store rejects label 'abc'", "store rejects label 'xyz'", ("store rejects label 'q'; " * 30)[:512]],
         [f"worker ran out of memory at {size}" for size in ("31 MB", "4096 MB", "2 GB")],
         ["cannot open /in/a.zip for reading", "cannot open /elsewhere/b.zip for reading"],
         ["store asks to slow down"],
@@ -109,10 +110,30 @@ def test_exceptions_are_grouped_by_cause(spark):
     lines[0]["details"] = None
     clusters = rows_of(cause_clusters(local_rows(spark, JOB_LOG, lines)).orderBy("example_id"))
     assert [(row["example_id"], row["log_lines"]) for row in clusters] == [(1, 3), (3, 3), (6, 2), (8, 1), (9, 2)]
-    assert clusters[1]["cause"] == "worker ran out of memory at # MB"
+    assert clusters[1]["cause"] == "worker ran out of memory at # <unit>"
     assert {row["usual_frame"] for row in clusters} == {"send_part"}
 
 
+def test_different_causes_that_look_alike_stay_apart(spark):
+    def trace(function):
+        """A trace made up for the test."""
+        return f'Traceback:\n  File "run.py", line 1, in main\n  File "run.py", line 9, in {function}\n'
+
+    causes = [
+        ("retrying; retrying; disk full", None),
+        ("retrying; retrying; permission denied", None),
+        ("retrying; " * 50 + "cut off here", None),
+        ("upload to the store failed with AccessDenied", trace("upload")),
+        ("upload to the store failed with Timeout", trace("upload")),
+        ("KeyError: 'title'", trace("parse")),
+        ("KeyError: 'bucket'", trace("upload")),
+    ]
+    line = {"logged_at": datetime(2021, 3, 1), "log_level": "ERROR"}
+    lines = [line | {"id": id, "summary": text, "details": details} for id, (text, details) in enumerate(causes * 2)]
+    clusters = cause_clusters(local_rows(spark, JOB_LOG, lines)).select("example_id", "log_lines")
+    assert sorted(clusters.collect()) == [(id, 2) for id in range(len(causes))]
+
+
 def test_a_few_causes_cover_every_logged_exception(spark, large_dir):
     clusters = by_key(logs.error_cause_clusters(spark, large_dir), "cause")
     exceptions = "log_level = 'ERROR' AND NOT coalesce(summary, '') LIKE 'Fetch failed %'"
@@ -160,24 +181,48 @@ def test_models_always_predict_something_sensible(spark, odd_dir, training_end):
     assert durations and all(0 < row["predicted_seconds"] < math.inf for row in durations)
 
 
-def test_the_forecast_adds_up_the_saved_models_predictions_in_run_order(spark, data_dir, tmp_path):
+def test_the_forecast_equals_scoring_each_download_at_the_hour_at_which_it_starts(spark, large_dir, tmp_path):
     folders = {f"{name}_model_dir": str(tmp_path / name) for name in ("failure", "duration")}
-    downloads.download_failure_model(spark, data_dir, model_dir=folders["failure_model_dir"])
-    downloads.download_duration_model(spark, data_dir, model_dir=folders["duration_model_dir"])
-    forecast = by_key(downloads.backlog_forecast(spark, data_dir, in_flight=2, **folders), "plan_day")
+    downloads.download_failure_model(spark, large_dir, model_dir=folders["failure_model_dir"])
+    downloads.download_duration_model(spark, large_dir, model_dir=folders["duration_model_dir"])
+    forecast = by_key(downloads.backlog_forecast(spark, large_dir, in_flight=4, **folders), "plan_day")
 
-    columns = Table.of("due", plan_day="date", hour="int", earlier_failures="bigint", log_size="double")
-    due = local_rows(spark, columns, sql_rows(data_dir, OUTSTANDING_PRODUCTS))
+    columns = Table.of("due", uuid="string", plan_day="date", hour="int", earlier_failures="bigint", log_size="double")
+    due = sorted(sql_rows(large_dir, OUTSTANDING_PRODUCTS), key=lambda product: product["uuid"])
+    in_any_hour = local_rows(spark, columns, (product | {"hour": hour} for product in due for hour in range(24)))
     failure_model, duration_model = map(PipelineModel.load, folders.values())
-    scored = rows_of(models.with_predicted_seconds(models.with_risk(due, failure_model), duration_model))
+    scored = models.with_predicted_seconds(models.with_risk(in_any_hour, failure_model), duration_model)
+    scores = {(row["uuid"], row["hour"]): row for row in scored.collect()}
     clock, days = RUN_START, RunSettings(RUN_START.date()).days
-    assert scored and forecast.keys() == set(days)
+    assert forecast.keys() == set(days)
     for day in days:
-        own, row = [product for product in scored if product["plan_day"] == day], forecast[day]
-        clock += timedelta(seconds=sum(product["predicted_seconds"] for product in own) / 2)
+        own, row, failures = [product for product in due if product["plan_day"] == day], forecast[day], 0
+        for product in own:
+            score = scores[product["uuid"], clock.hour]
+            clock, failures = clock + timedelta(seconds=score["predicted_seconds"] / 4), failures + score["risk"]
         assert (row["granules"], row["in_time"]) == (len(own), clock <= RUN_START.replace(hour=23, minute=30))
-        assert row["expected_failures"] == pytest.approx(sum(product["risk"] for product in own), abs=0.01)
-        assert abs(row["expected_end"] - clock) < timedelta(seconds=1)
+        assert row["expected_failures"] == pytest.approx(failures, rel=0.05)
+        assert abs(row["expected_end"] - clock) < 0.02 * (clock - RUN_START)
+    assert clock > RUN_START + timedelta(hours=4)
+
+
+def test_the_forecast_of_a_held_out_night_comes_near_what_that_night_took(spark, large_dir):
+    events, products = (read_table(spark, large_dir, table) for table in (DOWNLOAD_EVENT, CATALOGUE_PRODUCT))
+    features, is_later = attempt_features(attempts_of(events), products), F.col("started_at") >= moment(TRAINING_END)
+    failure_model = models.fit_failure_model(models.ended_attempts(features.where(~is_later)))
+    duration_model = models.fit_duration_model(models.timed_attempts(features.where(~is_later)))
+    busiest, _ = features.where(is_later).groupBy("job_id").count().orderBy(F.desc("count")).first()
+    night = features.where(F.col("job_id") == busiest)
+    attempts = night.collect()
+    start = min(row["started_at"] for row in attempts)
+    timed = [(row["ended_at"] - row["started_at"]).total_seconds() for row in attempts if row["ended_at"]]
+    took = (max(row["started_at"] for row in attempts) - start).total_seconds()
+
+    settings = RunSettings(start.date(), main_only=True, start_time=start.time())
+    due = night.withColumns({"plan_day": F.lit(settings.default_day), "size_bytes": F.lit(0)})
+    [forecast] = forecast_run(due, failure_model, duration_model, settings, sum(timed) / took).collect()
+    assert forecast["expected_seconds"] == pytest.approx(took, rel=0.1)
+    assert forecast["expected_failures"] == pytest.approx(sum(row["outcome"] == "ERROR" for row in attempts), rel=0.25)
 
 
 def test_only_failures_known_before_the_start_are_features(spark):
