@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scenelake.functions.files import base_name, same_checksum
 from scenelake.functions.text import once
 from scenelake.functions.times import day_of, seconds_between
 from scenelake.functions.titles import standard_parts
+from scenelake.operators.audits import is_placeholder
 from scenelake.operators.skew import find_hot_keys, lookup
 from scenelake.operators.windows import with_group_values
 from scenelake.schemas import HELD
@@ -51,26 +53,35 @@ def superseded(granules: DataFrame) -> DataFrame:
     )
 
 
-def reclaimable(granules: DataFrame, objects: DataFrame) -> DataFrame:
+def reclaimable(granules: DataFrame, files: DataFrame, objects: DataFrame) -> DataFrame:
     """Objects that could be removed without losing a scene, each with its ``reason``. Nothing is removed here.
 
-    An object is SUPERSEDED if every granule that claims it is, and the granule that took its place has an object. It
-    is a STRAY_COPY if no granule claims it and an object that is claimed and not superseded has the same checksum.
+    A granule is sound if it is held and the object at its location has its checksum. An object is SUPERSEDED if every
+    granule that claims it is sound and has been replaced by a sound one. It is a STRAY_COPY if no granule claims it
+    and an object that has to stay has the same checksum. An object that bears the file name or the checksum of a
+    granule that is not sound is never listed, because a repair or an adoption may yet lead that granule to it.
     """
-    location = F.col("s3_location").alias("object_path")
-    claims = granules.where(F.col("s3_location").isNotNull()).select("uuid", location)
-    in_store = lookup(claims, objects.select("object_path"), ["object_path"], "left_semi")
-    replaced = pin(superseded(granules).select("uuid", "current_uuid"))
-    replaced = lookup(replaced, in_store.select(F.col("uuid").alias("current_uuid")), ["current_uuid"], "left_semi")
-    needed = F.bool_or(F.isnull("current_uuid")).alias("needed")
+    listing = objects.select("object_path", "size_bytes", F.lower("checksum").alias("listed"))
+    located = granules.select("uuid", "download_status", "checksum", F.col("s3_location").alias("object_path"))
+    matches = same_checksum(F.col("checksum"), F.col("listed")) & ~is_placeholder(F.col("object_path"))
+    sound = (F.col("download_status").isin(*HELD) & matches).eqNullSafe(True).alias("sound")
+    claims = pin(lookup(located, listing, ["object_path"]).select("uuid", "object_path", "checksum", sound))
+
+    successors = claims.where("sound").select(F.col("uuid").alias("current_uuid"))
+    replaced = lookup(pin(superseded(granules).select("uuid", "current_uuid")), successors, ["current_uuid"], "semi")
+    needed = F.bool_or(F.isnull("current_uuid") | ~F.col("sound")).alias("needed")
     verdicts = claims.join(replaced, "uuid", "left").groupBy("object_path").agg(needed)
-
-    listing = objects.select("object_path", "size_bytes", F.lower("checksum").alias("checksum"))
-    judged = pin(listing.join(verdicts, "object_path", "left"))
-    kept_contents = judged.where("needed").select("checksum").distinct()
-    strays = lookup(judged.where(F.isnull("needed")), kept_contents, ["checksum"], "left_semi")
+    judged = pin(listing.join(verdicts, "object_path", "left").withColumn("key", base_name(F.col("object_path"))))
+    kept_contents = judged.where("needed").select("listed").distinct()
+    strays = lookup(judged.where(F.isnull("needed")), kept_contents, ["listed"], "semi")
+    spare = pin(judged.where(~F.col("needed")).unionByName(strays))
+
+    unsound = claims.where(~F.col("sound"))
+    sought_keys = files.join(unsound, "uuid", "semi").select(base_name(F.col("file_path")).alias("key"))
+    for sought in (sought_keys, unsound.select(F.lower("checksum").alias("listed"))):
+        spare = lookup(spare, sought.distinct(), sought.columns, "anti")
     reason = F.when(F.isnull("needed"), "STRAY_COPY").otherwise("SUPERSEDED").alias("reason")
-    return judged.where(~F.col("needed")).unionByName(strays).select("object_path", reason, "size_bytes")
+    return spare.select("object_path", reason, "size_bytes")
 
 
 def latency_percentiles(granules: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from scenelake.functions.files import base_name, checksum_of, same_checksum, sto
 from scenelake.functions.predicates import any_of, first_label
 from scenelake.functions.rules import breaches
 from scenelake.functions.times import day_of
-from scenelake.operators.joins import Batch
-from scenelake.operators.skew import lookup
+from scenelake.operators.joins import Batch, broadcast_if_small
+from scenelake.operators.skew import find_hot_keys, lookup
 from scenelake.schemas import GRANULE, HELD, JOB, JOB_LOG, Table
 
 _PLACEHOLDER_KEY = "filename"
@@ -118,10 +118,24 @@ def reconcile(granules: DataFrame, objects: DataFrame) -> DataFrame:
     return unsound.union(unclaimed.select(F.lit("UNCLAIMED"), "object_path", "object_path", "size_bytes"))
 
 
+def with_lost_objects(granules: DataFrame, objects: DataFrame) -> DataFrame:
+    """The successful granules whose object is MISSING, or DAMAGED: unlike every granule that is booked there."""
+    location = F.col("s3_location")
+    booked = granules.where((F.col("download_status") == "SUCCESS") & ~is_placeholder(location))
+    listing = objects.select(F.col("object_path").alias("s3_location"), F.struct("checksum").alias("object"))
+    hot = find_hot_keys(booked, ["s3_location"])
+    differs = same_checksum(F.col("checksum"), F.col("object.checksum")).eqNullSafe(False)
+    finding = first_label({"MISSING": F.bool_and(F.isnull("object")), "DAMAGED": F.bool_and(differs)})
+    compared = lookup(booked.select(location, "checksum"), listing, ["s3_location"], hot=hot)
+    findings = compared.groupBy(location).agg(finding.alias("finding")).dropna()
+    return lookup(booked, broadcast_if_small(findings), ["s3_location"], "inner", hot)
+
+
 def key_collisions(granules: DataFrame, files: DataFrame, objects: DataFrame, bucket: str) -> DataFrame:
     """Locations that held granules of different content share, and how many of them the object there does not match.
 
-    Objects are keyed by base name, so such granules overwrite each other and at most one content survives.
+    Objects are keyed by base name, so such granules overwrite each other and at most one content survives. If the
+    listing has no checksum for the object, the count is unknown, and null.
     """
     held = granules.where(F.col("download_status").isin(*HELD) & F.col("checksum").isNotNull())
     contents = (
@@ -129,24 +143,30 @@ def key_collisions(granules: DataFrame, files: DataFrame, objects: DataFrame, bu
         .groupBy("object_path", F.lower("checksum").alias("checksum"))
         .agg(F.count("*").alias("granules"))
     )
-    listing = objects.select("object_path", F.lower("checksum").alias("checksum"), F.lit(True).alias("survives"))
+    listing = objects.select("object_path", F.struct("checksum").alias("object"))
+    differs = F.isnull("object") | ~same_checksum(F.col("checksum"), F.col("object.checksum"))
     return (
-        contents.join(listing, ["object_path", "checksum"], "left")
+        lookup(contents, listing, ["object_path"])
         .groupBy("object_path")
         .agg(
             F.sum("granules").alias("granules"),
             F.count("*").alias("contents"),
-            F.sum(F.when(F.col("survives"), 0).otherwise(F.col("granules"))).alias("overwritten_granules"),
+            F.sum(differs.cast("int") * F.col("granules")).alias("overwritten_granules"),
         )
         .where(F.col("contents") > 1)
     )
 
 
+def is_placeholder(location: Column) -> Column:
+    """Whether a location has a stand-in word where its object's key belongs."""
+    return location.endswith(f"/{_PLACEHOLDER_KEY}")
+
+
 def location_repairs(granules: DataFrame, files: DataFrame, objects: DataFrame) -> DataFrame:
     """Granules that recorded a placeholder key, with the real location if a matching object lies there."""
     old = F.col("old_location")
     located = granules.select("uuid", "checksum", F.col("s3_location").alias("old_location"))
-    suspects = Batch.of(located.where(old.endswith(f"/{_PLACEHOLDER_KEY}")))
+    suspects = Batch.of(located.where(is_placeholder(old)))
     real_location = F.concat(F.left(old, F.length(old) - len(_PLACEHOLDER_KEY)), base_name(F.col("file_path")))
     named = suspects.rows.join(suspects.narrow(files.select("uuid", "file_path"), ["uuid"]), "uuid", "left")
     candidates = Batch.of(named.select(*located.columns, real_location.alias("object_path")))

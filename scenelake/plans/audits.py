@@ -55,7 +55,7 @@ def store_key_collisions(spark: SparkSession, data_dir: str, *, bucket: str = DE
 
 def reclaimable_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the objects that could be removed without losing a scene: superseded ones and unclaimed copies."""
-    return reclaimable(*_read(spark, data_dir, GRANULE, BUCKET_OBJECT))
+    return reclaimable(*_read(spark, data_dir, GRANULE, PRODUCT_FILE, BUCKET_OBJECT))
 
 
 def validate_stored_granules(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -69,21 +69,30 @@ WHERE NOT EXISTS (SELECT 1 FROM granule WHERE s3_location = object_path)"""
 STORE_KEY_COLLISIONS = f"""
 WITH {FILES_CTE}
 SELECT 'scene-store/' || base_name AS object_path, count(*) AS granules, count(DISTINCT lower(g.checksum)) AS contents,
-       count(*) FILTER (lower(g.checksum) IS DISTINCT FROM lower(o.checksum)) AS overwritten_granules
+       sum((o.object_path IS NULL OR lower(g.checksum) <> lower(o.checksum))::INT)::BIGINT AS overwritten_granules
 FROM granule g JOIN files USING (uuid) LEFT JOIN bucket_object o ON o.object_path = 'scene-store/' || base_name
 WHERE download_status IN ('SUCCESS', 'ARCHIVED') AND g.checksum IS NOT NULL
 GROUP BY base_name HAVING contents > 1"""
 
 RECLAIMABLE_OBJECTS = f"""
-WITH replaced AS (
-    SELECT uuid FROM ({SUPERSEDED_GRANULES})
-    WHERE current_uuid IN (SELECT uuid FROM granule JOIN bucket_object ON object_path = s3_location)),
+WITH {FILES_CTE},
+sound AS (
+    SELECT uuid FROM granule g JOIN bucket_object o ON object_path = s3_location
+    WHERE lower(g.checksum) = lower(o.checksum) AND download_status IN ('SUCCESS', 'ARCHIVED')
+      AND NOT ends_with(s3_location, '/filename')),
+replaced AS (SELECT uuid FROM ({SUPERSEDED_GRANULES}) WHERE uuid IN (FROM sound) AND current_uuid IN (FROM sound)),
 claimed AS (SELECT * FROM bucket_object WHERE object_path IN (SELECT s3_location FROM granule)),
-needed AS (SELECT * FROM claimed WHERE object_path IN (SELECT s3_location FROM granule ANTI JOIN replaced USING (uuid)))
-SELECT object_path, 'SUPERSEDED' AS reason, size_bytes FROM claimed ANTI JOIN needed USING (object_path)
-UNION ALL
-SELECT object_path, 'STRAY_COPY', size_bytes FROM bucket_object ANTI JOIN claimed USING (object_path)
-WHERE lower(checksum) IN (SELECT lower(checksum) FROM needed)"""
+needed AS (
+    SELECT * FROM claimed WHERE object_path IN (SELECT s3_location FROM granule ANTI JOIN replaced USING (uuid))),
+spare AS (
+    SELECT *, 'SUPERSEDED' AS reason FROM claimed ANTI JOIN needed USING (object_path)
+    UNION ALL
+    SELECT *, 'STRAY_COPY' FROM bucket_object ANTI JOIN claimed USING (object_path)
+    WHERE lower(checksum) IN (SELECT lower(checksum) FROM needed)),
+sought AS (SELECT checksum, base_name FROM granule ANTI JOIN sound USING (uuid) LEFT JOIN files USING (uuid))
+SELECT object_path, reason, size_bytes FROM spare
+ANTI JOIN sought by_name ON by_name.base_name = string_split(object_path, '/')[-1]
+ANTI JOIN sought by_content ON lower(by_content.checksum) = lower(spare.checksum)"""
 
 VALIDATE_STORED_GRANULES = """
 WITH checked AS (
