@@ -18,14 +18,25 @@ from scenelake.jobs.acquisition import Acquisition, day_totals
 from scenelake.jobs.books import start_books
 from scenelake.jobs.csv_load import CSV_RECEIPT, load_uploads
 from scenelake.jobs.harvest import harvest, offered_files
+from scenelake.jobs.logbook import logging_failures
 from scenelake.jobs.maintenance import apply_changes, refused_changes, validate_with_hub
 from scenelake.jobs.migration import migrate
+from scenelake.jobs.notifications import Notifier
 from scenelake.jobs.transfer import Transfer, verify_store
 from scenelake.operators.evolution import CURRENT_VERSION
 from scenelake.plans.index import all_plans
 from scenelake.schemas import BOOKS, GRANULE, INPUTS, change_table
 from scenelake.session import build_session
-from scenelake.settings import DAYS_GAP, DEFAULT_BUCKET, IN_FLIGHT_LIMIT, PLATFORM, RunClock, RunSettings
+from scenelake.settings import (
+    DAYS_GAP,
+    DEFAULT_BUCKET,
+    IN_FLIGHT_LIMIT,
+    LEVEL,
+    PLATFORM,
+    Collection,
+    RunClock,
+    RunSettings,
+)
 from scenelake.sources.csv_files import read_upload_files
 from scenelake.sources.downloads import Fetcher, read_downloads
 from scenelake.sources.feed import read_page_files
@@ -38,6 +49,8 @@ from scenelake.sources.tables import register_views, table_path
 Action = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 _BOOKS = {table.name: table for table in BOOKS}
+# Files from the hub take minutes each, so the books are saved far more often than for stored files.
+_FILES_PER_SAVE_AND_CALL = 10
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -87,24 +100,31 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 def _acquire(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if not options.hub and not (options.pages and options.files):
         raise ValueError("give --hub, or both --pages and --files")
+    if options.catch_up and not options.pages:
+        raise ValueError("--catch-up works on the stored feed in --pages")
     names = {setting.name for setting in fields(RunSettings)}
-    settings = RunSettings(**{name: value for name, value in vars(options).items() if name in names})
+    given = {name: value for name, value in vars(options).items() if name in names and value is not None}
+    usual_saves = {} if options.files else {"save_every": _FILES_PER_SAVE_AND_CALL * options.in_flight}
+    settings = RunSettings(collections=(Collection(options.platform, options.level),), **usual_saves | given)
     clock = RunClock(datetime.combine(settings.today, settings.start_time))
     ledger, store = Ledger(spark, options.ledger), ObjectStore(options.store)
-    hub = _hub(options) if options.hub else None
-
-    if options.pages:
-        pages = read_page_files(spark, options.pages)
-    else:
-        pages = harvest(ledger, hub, settings.days, clock, Search(options.platform, tile_filter=settings.tile_filter))
-    if options.files:
-        fetcher = Fetcher.from_folder(spark, options.downloads) if options.downloads else None
-        transfer = Transfer(read_downloads(spark, options.files), store, fetcher=fetcher)
-    else:
-        transfer = Transfer(offered_files(pages), store, fetcher=hub.fetcher)
-
-    run = Acquisition(ledger, transfer, settings, clock=clock)
-    results = run.catch_up(pages, options.catch_up) if options.catch_up else run.nightly(pages)
+
+    with logging_failures(ledger, clock):
+        hub = _hub(options) if options.hub else None
+        if options.pages:
+            pages, missing_pages = read_page_files(spark, options.pages), None
+        else:
+            search = Search(options.platform, options.level, settings.tile_filter)
+            pages, missing_pages = harvest(ledger, hub, settings.days, clock, search)
+        if options.files:
+            fetcher = Fetcher.from_folder(spark, options.downloads) if options.downloads else None
+            transfer = Transfer(read_downloads(spark, options.files), store, fetcher=fetcher)
+        else:
+            transfer = Transfer(offered_files(pages), store, fetcher=hub.fetcher)
+
+    notifier = Notifier(spark, options.notify) if options.notify else None
+    run = Acquisition(ledger, transfer, settings, clock=clock, notifier=notifier)
+    results = run.catch_up(pages, options.catch_up) if options.catch_up else run.nightly(pages, missing_pages)
     return day_totals(results).orderBy("query_day")
 
 
@@ -246,8 +266,10 @@ def _add_acquire_options(acquire: argparse.ArgumentParser) -> None:
     run.add_argument("--days-gap", type=int, default=DAYS_GAP, help="age of the default day")
     run.add_argument("--budget", type=int, help="most granules to fetch per day")
     run.add_argument("--platform", default=PLATFORM, help="the hub's name for the platform")
+    run.add_argument("--level", default=LEVEL, help="the hub's name for the processing level")
+    run.add_argument("--notify", metavar="FOLDER", help="publish download notifications here, for the monitors")
     run.add_argument("--tile-filter", default=",".join(DEFAULT_TILE_FILTER))
     run.add_argument("--allow-repeat", action="store_true", help="fetch held granules again")
     run.add_argument("--main-only", action="store_true", help="leave out the sweep")
-    run.add_argument("--save-every", type=int, metavar="FILES", help="save the books after about so many files")
+    run.add_argument("--save-every", type=int, metavar="FILES", help="save the books after so many files")
     run.add_argument("--catch-up", type=int, metavar="WAVES", help="handle all days of --pages, in so many waves")

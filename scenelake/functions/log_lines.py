@@ -15,6 +15,7 @@ from scenelake.functions.text import captured
 JOB_STARTED = "Job started"
 JOB_FINISHED = "Job finished"
 JOB_CUT_OFF = "Job cut off"
+JOB_INCOMPLETE = "Feed read left incomplete"
 
 # Summaries about a granule, as formats of its uuid and, for uploads, a worker number.
 FETCH_STARTED = "Fetch started %s"

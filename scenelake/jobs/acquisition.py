@@ -1,35 +1,46 @@
 """Acquisition: read the feed, admit new and failed granules, store their files and keep the books.
 
-Each ingestion day has its own job, but days are handled in waves: one Spark plan serves all days of a wave. A wave's
-first commit adds its jobs as STARTED. Each later one comes after files are stored and saves their granules, results
-and log lines in one step; the last also saves the jobs' verdicts. So no granule is ever left half recorded, and a run
-that stops anywhere is resumed by starting it again with the same settings.
+Each ingestion day has its own job, and the days act one after another. Consecutive days that together fill no more
+than one chunk of the transfer form a wave, which one Spark plan serves. A wave's first commit adds its jobs as STARTED.
+Each later one follows a chunk of stored files and saves their granules, results and log lines in one step; the last
+also saves the jobs' verdicts. So no granule is ever left half recorded, and a run that stops anywhere is resumed by
+starting it again with the same settings.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.concurrency import run_together
-from scenelake.functions.log_lines import JOB_CUT_OFF, JOB_FINISHED, JOB_STARTED
+from scenelake.functions.log_lines import JOB_CUT_OFF, JOB_FINISHED, JOB_INCOMPLETE, JOB_STARTED
+from scenelake.functions.predicates import first_label
 from scenelake.jobs.books import last_id, note_last_id
 from scenelake.jobs.feed_ingest import parse_lean, parse_once, set_aside
-from scenelake.jobs.logbook import Line, as_rows, log_lines, log_rows
-from scenelake.jobs.transfer import Transfer, granule_updates, is_stored, transfer_log
-from scenelake.operators.admission import decision, fetch_plan, first_offers, is_admitted, wanted_entries
+from scenelake.jobs.logbook import Line, as_rows, log_lines, log_rows, logging_failures, mark_logged
+from scenelake.jobs.notifications import Notifier, feed_ends
+from scenelake.jobs.transfer import Transfer, granule_updates, is_stored, transfer_events, transfer_log
+from scenelake.operators.admission import (
+    decision,
+    fetch_plan,
+    first_offers,
+    is_admitted,
+    is_first_offer,
+    wanted_entries,
+)
+from scenelake.operators.catalogue import in_collection, offered_products
 from scenelake.operators.joins import Batch
 from scenelake.schemas import GRANULE, JOB, JOB_LOG, Table
-from scenelake.scratch import pin, pin_and_measure
-from scenelake.settings import RunClock, RunSettings
+from scenelake.scratch import pin_and_measure
+from scenelake.settings import Collection, RunClock, RunSettings
 from scenelake.sources.feed import page_entries
-from scenelake.sources.ledger import Append, Change, Ledger, Note, Upsert
+from scenelake.sources.ledger import Append, Change, Ledger, Note, Replace, Upsert, retry_on_conflict
 from scenelake.sources.literals import local_rows
 
 JOB_NAME = "daily acquisition"
@@ -56,6 +67,7 @@ FETCH_RESULT = Table.of(
 )
 
 _PROGRESS = "acquisition.progress"
+_SET_BY_FIRST_JOB = ("title", "ingestion_date", "downloader_job_id")
 
 
 class RunStopped(Exception):
@@ -77,11 +89,81 @@ class _Progress:
     finished: bool = True
 
 
+class _Day(NamedTuple):
+    """What one job handles: the offers that have this ``query_day`` and ``job_name``."""
+
+    query_day: date
+    job_name: str = JOB_NAME
+    missing_pages: int = 0
+
+    def __str__(self) -> str:
+        return f"{self.query_day} {self.job_name}"
+
+
+@dataclass
+class _Wave:
+    """Jobs that run together, by id. Of these, ``begun`` have fetched something and ``late`` have met the cut-off."""
+
+    jobs: dict[int, _Day]
+    start_time: datetime
+    cutoff: datetime | None
+    begun: set[int] = field(default_factory=set)
+    late: set[int] = field(default_factory=set)
+
+    @property
+    def announced(self) -> list[int]:
+        """The jobs whose start is logged at once, because no cut-off can come before their turn."""
+        return list(self.jobs)[: None if self.cutoff is None else 1]
+
+    @property
+    def reached(self) -> list[int]:
+        """The jobs whose turn came before the cut-off."""
+        last = max({*self.begun, *self.announced}) if self.late else max(self.jobs)
+        return [job_id for job_id in self.jobs if job_id <= last]
+
+    def row(self, job_id: int, **verdict: object) -> dict:
+        day = self.jobs[job_id]
+        return dict(id=job_id, job_name=day.job_name, start_time=self.start_time, date_handled=day.query_day, **verdict)
+
+    def opening(self, job_id: int) -> Line:
+        return Line(self.start_time, job_id, JOB_STARTED, f"Day: {self.jobs[job_id].query_day}")
+
+    def ending(self, job_id: int, now: datetime) -> Line:
+        """A job's last line, which is an ERROR if its day is still owed."""
+        if job_id in self.late:
+            return Line(now, job_id, JOB_CUT_OFF, f"Cut-off: {self.cutoff}", "ERROR")
+        if missing := self.jobs[job_id].missing_pages:
+            return Line(now, job_id, JOB_INCOMPLETE, f"Missing pages: {missing}", "ERROR")
+        return Line(now, job_id, JOB_FINISHED)
+
+
+class _Fetched(NamedTuple):
+    """A chunk's ``offers`` that had their turn, at most ``max_rows``, and the ``granules`` as they left them."""
+
+    offers: DataFrame
+    granules: DataFrame
+    max_rows: int
+
+
+class _Closing(NamedTuple):
+    """What a wave's last save adds: the offers that it skipped, and the last line of each job that it reached."""
+
+    wave: _Wave
+    skipped: DataFrame
+    endings: list[Line]
+
+
+def job_name(collection: Collection) -> str:
+    """The name of the jobs that acquire one collection of the catalogue."""
+    return f"{JOB_NAME} of {collection.platform} {collection.level}"
+
+
 class Acquisition:
     """One run, which keeps its books in ``ledger`` and points ``transfer`` at the settings' bucket.
 
     ``stop_requested`` is asked before each save. If it says yes, the running wave's jobs fail and the run raises
-    ``RunStopped``. ``clock`` replaces the one that starts at the settings' date and time.
+    ``RunStopped``. ``clock`` replaces the one that starts at the settings' date and time. A ``notifier`` is told of
+    the downloads ahead of each save, and so at least once. Any error is logged, without a job if none is running.
     """
 
     def __init__(
@@ -91,171 +173,229 @@ class Acquisition:
         settings: RunSettings,
         stop_requested: Callable[[], bool] = lambda: False,
         clock: RunClock | None = None,
+        notifier: Notifier | None = None,
     ):
         self.ledger, self.settings = ledger, settings
         self._spark = ledger.spark
-        self._transfer = replace(transfer, bucket=settings.bucket)
-        self._stop_requested = stop_requested
+        self._transfer = replace(transfer, bucket=settings.bucket, chunk_files=settings.save_every)
+        self._stop_requested, self._notifier = stop_requested, notifier
         self._clock = clock or RunClock(datetime.combine(settings.today, settings.start_time))
 
-    def nightly(self, pages: DataFrame) -> DataFrame:
+    def nightly(self, pages: DataFrame, missing_pages: Mapping[date, int] | None = None) -> DataFrame:
         """Handle the default day and then, until the cut-off, the sweep. Returns the run's ``fetch_result`` rows.
 
-        The sweep is one wave. A granule that two of its days offer is fetched once, and if that fails it counts as a
-        failed retry for the later day. With a budget, what a day may take depends on the days before it, so each day
-        is a wave of its own.
+        The main job is a wave of its own. So is every day under a budget, since what it may take then depends on the
+        days before it. A day with ``missing_pages`` gets what the other pages offer, but its job ends FAILED, so that
+        the day is still owed.
         """
         settings = self.settings
-        main, *sweep = settings.days
-        waves = [[main], sweep] if settings.budget is None else [[day] for day in settings.days]
+        main, *sweep = (_Day(day, missing_pages=(missing_pages or {}).get(day, 0)) for day in settings.days)
         cutoff = None if settings.main_only else datetime.combine(settings.today, settings.cutoff)
-        # A torn line of a page file has no day, and is set aside by whichever run meets it.
-        parsed = parse_once(pages.where(F.col("query_day").isin(settings.days) | F.isnull("query_day")))
-        return self._run("nightly", parsed, waves, cutoff, per_day=True)
+        with logging_failures(self.ledger, self._clock):
+            # A torn line of a page file has no day, and is set aside by whichever run meets it.
+            parsed = parse_once(pages.where(F.col("query_day").isin(settings.days) | F.isnull("query_day")))
+            offers = self._offers(parsed, per_day=True)
+            waves = self._fitting_waves(sweep, offers) if settings.budget is None else ([day] for day in sweep)
+            return self._run("nightly", offers, [[main], *waves], parsed, cutoff, shared=True)
 
     def catch_up(self, pages: DataFrame, waves: int = 1) -> DataFrame:
         """Handle every day of the stored feed, each granule under its earliest day, in so many ``waves``."""
         if waves < 1:
             raise ValueError(f"a run needs at least one wave, not {waves}")
-        parsed, days = pin_and_measure(parse_lean(pages), F.sort_array(F.collect_set("query_day")))
-        shares = [days[wave * len(days) // waves : (wave + 1) * len(days) // waves] for wave in range(waves)]
-        return self._run("catch-up", parsed, shares, None, per_day=False)
+        with logging_failures(self.ledger, self._clock):
+            parsed, dates = pin_and_measure(parse_lean(pages), F.sort_array(F.collect_set("query_day")))
+            days = [_Day(day) for day in dates]
+            shares = [days[wave * len(days) // waves : (wave + 1) * len(days) // waves] for wave in range(waves)]
+            return self._run("catch-up", self._offers(parsed, per_day=False), shares, parsed)
+
+    def mirror(self, products: DataFrame) -> DataFrame:
+        """Handle the settings' collections in the hub's catalogue, with a job for each collection and day."""
+        names = first_label({job_name(each): in_collection(each) for each in self.settings.collections})
+        with logging_failures(self.ledger, self._clock):
+            wanted = products.withColumn("job_name", names).where(F.isnotnull("job_name"))
+            offers = Batch.of(offered_products(wanted, self.settings.tile_filter, keep=["job_name"]))
+            found = sorted(offers.rows.select("job_name", "query_day").distinct().collect())
+            days = [_Day(day, name) for name, day in found]
+            return self._run("mirror", offers, list(self._fitting_waves(days, offers)))
+
+    def _offers(self, parsed: DataFrame, per_day: bool) -> Batch:
+        wanted = wanted_entries(page_entries(parsed), self.settings.tile_filter, self.settings.collections)
+        return Batch.of(first_offers(wanted, per_day).withColumn("job_name", F.lit(JOB_NAME)))
+
+    def _fitting_waves(self, days: Sequence[_Day], offers: Batch) -> Iterator[list[_Day]]:
+        """Runs of one collection's days with at most ``save_every`` offers. A day with more is a wave of its own."""
+        sizes, wave, room = {}, [], self.settings.save_every
+        if offers.max_rows > room:
+            sizes = {row[:2]: row["count"] for row in offers.rows.groupBy("query_day", "job_name").count().collect()}
+        for day in days:
+            size = sizes.get((day.query_day, day.job_name), 0)
+            if wave and (size > room or day.job_name != wave[-1].job_name):
+                yield wave
+                wave, room = [], self.settings.save_every
+            wave.append(day)
+            room -= size
+        yield wave
 
     def _run(
-        self, kind: str, parsed: DataFrame, waves: Sequence[Sequence[date]], cutoff: datetime | None, per_day: bool
+        self,
+        kind: str,
+        offers: Batch,
+        waves: Sequence[Sequence[_Day]],
+        parsed: DataFrame | None = None,
+        cutoff: datetime | None = None,
+        shared: bool = False,
     ) -> DataFrame:
-        """Work through the waves. If the latest run had the same settings and did not finish, continue that one."""
+        """Work through the waves. If the latest run had the same settings and did not finish, continue that one.
+
+        Unusable ``parsed`` pages are set aside. Offers are ``shared`` if several days may name the same granule.
+        """
         self._fail_open_jobs(RuntimeError("the job was left unfinished by a run that died"))
-        wanted = wanted_entries(page_entries(parsed), self.settings.tile_filter, self.settings.title_start)
-        offers = first_offers(wanted, per_day)
-        if not per_day and len(waves) > 1:
-            # A granule's earliest day depends on all days, so no wave can work out its own offers alone.
-            offers = pin(offers)
         progress, request = self._progress, f"{kind} {self.settings.request}"
         if progress.finished or progress.request != request:
             progress = _Progress(progress.run_id + 1, request, finished=False)
         elif progress.saved_in_part:
-            offers = offers.join(self._results(progress), ["query_day", "uuid"], "left_anti")
+            offers = Batch.of(offers.rows.join(self._results(progress), ["query_day", "uuid"], "left_anti"))
 
-        remaining = [[day for day in wave if str(day) not in progress.days_done] for wave in waves]
+        remaining = [[day for day in days if str(day) not in progress.days_done] for days in waves]
         remaining = [days for days in remaining if days]
         for number, days in enumerate(remaining, 1):
-            if cutoff is not None and self._clock.now() >= cutoff:
+            if self._has_passed(cutoff):
                 break
-            jobs = self._start_jobs(days, progress, also=[set_aside(self.ledger, parsed)] if number == 1 else [])
+            wave = self._start(days, cutoff, progress, parsed if number == 1 else None)
             try:
-                plan = self._plan(offers.where(F.col("query_day").isin(days)), jobs, per_day)
-                self._carry_out(plan, jobs, cutoff, is_last=number == len(remaining))
+                self._carry_out(wave, self._plan(wave, offers, shared), is_last=number == len(remaining))
             except BaseException as error:
                 self._fail_open_jobs(error)
                 raise
             progress = self._progress
         return self._results(progress)
 
-    def _start_jobs(self, days: Sequence[date], progress: _Progress, also: Sequence[Change]) -> list[dict]:
-        """Commit a STARTED job for each day, together with the changes in ``also``, and return the jobs' rows."""
+    @retry_on_conflict
+    def _start(
+        self, days: Sequence[_Day], cutoff: datetime | None, progress: _Progress, parsed: DataFrame | None
+    ) -> _Wave:
+        """Commit a STARTED job for each day."""
         last_job, last_line = run_together(self._spark, [partial(last_id, self.ledger, it) for it in (JOB, JOB_LOG)])
-        now = self._clock.now()
-        jobs = [
-            {"id": job_id, "job_name": JOB_NAME, "start_time": now, "date_handled": day}
-            for job_id, day in enumerate(days, last_job + 1)
-        ]
-        lines = [Line(now, job["id"], JOB_STARTED, f"Day: {job['date_handled']}") for job in jobs]
+        wave = _Wave(dict(enumerate(days, last_job + 1)), self._clock.now(), cutoff)
         self._commit(
-            replace(progress, open_jobs=[job["id"] for job in jobs]),
-            Append(JOB, local_rows(self._spark, JOB, jobs)),
-            *log_lines(self.ledger, lines, after=last_line),
-            *also,
+            replace(progress, open_jobs=list(wave.jobs)),
+            Append(JOB, local_rows(self._spark, JOB, map(wave.row, wave.jobs))),
+            note_last_id(JOB, max(wave.jobs)),
+            *log_lines(self.ledger, [wave.opening(job_id) for job_id in wave.announced], after=last_line),
+            *([] if parsed is None else [set_aside(self.ledger, parsed)]),
         )
-        return jobs
+        return wave
 
-    def _plan(self, offers: DataFrame, jobs: Sequence[dict], per_day: bool) -> Batch:
+    def _plan(self, wave: _Wave, offers: Batch, shared: bool) -> Batch:
         """Decide on a wave's offers. Of the granule table, only the rows that they may name are shuffled."""
-        days, ids = (F.lit([job[name] for job in jobs]) for name in ("date_handled", "id"))
-        offered = Batch.of(offers.withColumn("job_id", F.map_from_arrays(days, ids)[F.col("query_day")].cast("bigint")))
-        plan = fetch_plan(
-            offered.rows,
-            self.ledger.read(GRANULE, near=offered),
-            self.settings.allow_repeat,
-            self.settings.budget,
-            shared=per_day and len(jobs) > 1,
-        )
-        return Batch.of(plan)
-
-    def _carry_out(self, plan: Batch, jobs: Sequence[dict], cutoff: datetime | None, is_last: bool) -> None:
-        """Fetch and save a wave. Jobs with files left at the cut-off fail, but what they did store is saved."""
-        parts, cut_off = self._parts(plan.where(is_admitted())), set()
-        for number, part in enumerate(parts, 1):
-            fetched, late_jobs = self._fetch(part, cutoff)
-            cut_off |= late_jobs
-            if self._stop_requested():
-                raise RunStopped("the run was asked to stop")
-            if number < len(parts):
-                self._commit(replace(self._progress, saved_in_part=True), *self._records(fetched))
+        job_ids = F.map_from_arrays(F.lit([str(day) for day in wave.jobs.values()]), F.lit(list(wave.jobs)))
+        job_id = F.try_element_at(job_ids, F.concat_ws(" ", "query_day", "job_name")).cast("bigint")
+        own = offers.rows.withColumn("job_id", job_id).where(F.isnotnull("job_id")).drop("job_name")
+        # Measuring a wave's own share pays only if the run's offers as a whole are too many to broadcast.
+        offered = replace(offers, rows=own) if offers.is_small else Batch.of(own)
+        granules, several = self.ledger.read(GRANULE, near=offered), len(wave.jobs) > 1
+        plan = fetch_plan(offered.rows, granules, self.settings.allow_repeat, self.settings.budget, shared and several)
+        return Batch.of(plan.withColumn("turn", F.col("job_id")) if several and wave.cutoff else plan)
+
+    def _carry_out(self, wave: _Wave, plan: Batch, is_last: bool) -> None:
+        """Fetch and save a wave chunk by chunk. The last chunk is saved together with the jobs' verdicts."""
+        chunks = self._transfer.chunks(plan.where(is_admitted()))
+        fetched = self._fetch(wave, next(chunks))
+        for chunk in chunks:
+            self._save(replace(self._progress, saved_in_part=True), fetched)
+            fetched = self._fetch(wave, chunk)
 
         progress, now = self._progress, self._clock.now()
-        done = [job for job in jobs if job["id"] not in cut_off]
-        verdicts = [job | {"status": "SUCCESS", "end_time": now} for job in done]
-        verdicts += [job | {"status": "FAILED", "error_summary": "cut off"} for job in jobs if job["id"] in cut_off]
-        endings = [Line(now, job["id"], JOB_FINISHED) for job in done]
-        endings += [Line(now, job_id, JOB_CUT_OFF, f"Cut-off: {cutoff}", "ERROR") for job_id in sorted(cut_off)]
-        self._commit(
-            replace(
-                progress,
-                days_done=progress.days_done + [str(job["date_handled"]) for job in done],
-                open_jobs=[],
-                saved_in_part=progress.saved_in_part or bool(cut_off),
-                finished=is_last and not cut_off,
-            ),
-            Upsert(JOB, local_rows(self._spark, JOB, verdicts)),
-            note_last_id(JOB, jobs[-1]["id"]),
-            *self._records(fetched, skipped=plan.rows.where(~is_admitted()), endings=endings),
+        endings = [wave.ending(job_id, now) for job_id in wave.reached]
+        done = [str(wave.jobs[line.job_id]) for line in endings if line.summary == JOB_FINISHED]
+        progress = replace(
+            progress,
+            days_done=progress.days_done + done,
+            open_jobs=[],
+            saved_in_part=progress.saved_in_part or len(done) < len(endings),
+            finished=is_last and not wave.late,
         )
+        skipped = plan.rows.where(~is_admitted())
+        self._save(progress, fetched, _Closing(wave, skipped, endings))
 
-    def _parts(self, admitted: Batch) -> list[Batch]:
-        """The admitted offers in parts of about ``save_every``. All offers of one granule share a part."""
-        if self.settings.save_every is None:
-            return [admitted]
-        admitted = Batch.of(admitted.rows)
-        count = math.ceil(admitted.max_rows / self.settings.save_every) or 1
-        return [admitted.where(F.pmod(F.xxhash64("uuid"), F.lit(count)) == part) for part in range(count)]
-
-    def _fetch(self, admitted: Batch, cutoff: datetime | None) -> tuple[DataFrame, set[int]]:
-        """Transfer the offers' files, until the cut-off.
+    def _fetch(self, wave: _Wave, chunk: Batch) -> _Fetched:
+        """Transfer a chunk's files, until the cut-off.
 
-        Returns the offers that had their turn, each with its ``receipt`` and the granule as it now is, and the ids of
-        the jobs that have others left.
+        A granule that several days offer is fetched for the first. The others then decide anew on what came of that,
+        and those that still admit it fetch it again, each in its turn.
         """
-        deadline = None if cutoff is None else self._clock.unix_time_at(cutoff)
-        later_decision = decision(F.col("download_status"), self.settings.allow_repeat)
-        postponed = F.col("receipt.outcome") == "POSTPONED"
-        fetched, late_jobs = pin_and_measure(
-            self._transfer.fetch(admitted, deadline, leads=F.col("is_first"))
-            .withColumns(granule_updates(self._clock))
-            .withColumn("decision", F.when(F.col("is_first"), F.col("decision")).otherwise(later_decision)),
-            F.collect_set(F.when(postponed, F.col("job_id"))),
-        )
-        return fetched.where(~postponed), set(late_jobs)
-
-    def _records(
-        self, fetched: DataFrame, skipped: DataFrame | None = None, endings: Sequence[Line] = ()
-    ) -> list[Change]:
-        """The changes that save the granules, results and log lines of the ``fetched`` offers."""
-        transfers = fetched.where("is_first")
-        granules = transfers.withColumns({name: F.col(f"stored_{name}") for name in ("title", "ingestion_date")})
-        results = fetched if skipped is None else fetched.unionByName(skipped, allowMissingColumns=True)
+        deadline = None if wave.cutoff is None else self._clock.unix_time_at(wave.cutoff)
+        is_first, postponed = F.col("is_first"), F.col("receipt.outcome") == "POSTPONED"
+        decided_anew = decision(F.col("download_status"), self.settings.allow_repeat)
+        waits = ~is_first & ~postponed & is_admitted()
+        marks = (is_first & ~postponed, postponed, waits)
+        marked_jobs = F.array(*(F.collect_set(F.when(mark, F.col("job_id"))) for mark in marks))
+
+        turns, due = [], chunk
+        while due is not None:
+            receipts = self._transfer.fetch_chunk(due, deadline, is_first).withColumns(granule_updates(self._clock))
+            decided = receipts.withColumn("decision", F.when(is_first, F.col("decision")).otherwise(decided_anew))
+            tried, (begun, late, waiting) = pin_and_measure(decided, marked_jobs)
+            wave.begun.update(begun)
+            wave.late.update(late)
+            turns.append(tried.where(~postponed & ~waits))
+            previous = {"previous_status": F.col("download_status"), "previous_checksum": F.col("checksum")}
+            retries = tried.where(waits).drop("receipt").withColumns(previous | {"is_first": is_first_offer()})
+            due = replace(due, rows=retries) if waiting else None
+        if self._stop_requested():
+            raise RunStopped("the run was asked to stop")
+
+        offers = reduce(DataFrame.unionByName, turns)
+        stored = {name: F.col(f"stored_{name}") for name in ("title", "ingestion_date")}
+        granules = offers.where(is_first).withColumns(stored)
+        if len(turns) > 1:
+            pick = {name: F.min_by if name in _SET_BY_FIRST_JOB else F.max_by for name in GRANULE.columns[1:]}
+            granules = granules.groupBy("uuid").agg(*(pick[name](name, "job_id").alias(name) for name in pick))
+        return _Fetched(offers, granules, chunk.max_rows)
+
+    def _save(self, progress: _Progress, fetched: _Fetched, closing: _Closing | None = None) -> None:
+        """Publish a chunk's notifications, then commit its granules, results and log lines and any ``closing``."""
+        transfers, results, job_lines = fetched.offers.where("is_first"), fetched.offers, []
+        events, lines = transfer_events(transfers, self._clock), transfer_log(transfers, self._clock, with_fetches=True)
+        if closing:
+            wave, job_lines = closing.wave, closing.endings
+            openings = [wave.opening(job_id) for job_id in wave.reached if job_id not in wave.announced]
+            lines = as_rows(self._spark, openings).unionByName(lines).unionByName(as_rows(self._spark, job_lines))
+            events = events.unionByName(feed_ends(self._spark, wave.reached, self._clock.now()))
+            results = results.unionByName(closing.skipped, allowMissingColumns=True)
+            results = results.where(F.col("job_id") <= max(wave.reached))
+        if self._notifier:
+            self._notifier.publish(events, max_rows=3 * fetched.max_rows + len(job_lines))
         facts = {
-            "run_id": F.lit(self._progress.run_id),
+            "run_id": F.lit(progress.run_id),
             "fetched_bytes": F.when(F.col("is_first") & is_stored(), F.col("receipt.size_bytes")),
             "error_message": F.col("receipt.error_message"),
         }
-        lines = transfer_log(transfers, self._clock, with_fetches=True).unionByName(as_rows(self._spark, endings))
-        return [
-            Upsert(GRANULE, granules),
-            Append(FETCH_RESULT, results.withColumns(facts)),
-            *log_rows(self.ledger, lines),
-        ]
+        records = [Upsert(GRANULE, fetched.granules), Append(FETCH_RESULT, results.withColumns(facts))]
+
+        @retry_on_conflict
+        def commit() -> None:
+            verdicts = self._verdicts(closing) if closing else []
+            self._commit(progress, *records, *verdicts, *log_rows(self.ledger, lines))
+
+        self.ledger.refresh()
+        commit()
 
+    def _verdicts(self, closing: _Closing) -> list[Change]:
+        """The changes that end a wave's jobs. Days that the cut-off kept it from reaching lose theirs again."""
+        wave = closing.wave
+
+        def verdict(ending: Line) -> dict:
+            if ending.summary == JOB_FINISHED:
+                return wave.row(ending.job_id, status="SUCCESS", end_time=ending.logged_at)
+            return wave.row(ending.job_id, status="FAILED", error_summary=f"{ending.summary}. {ending.details}")
+
+        ended = local_rows(self._spark, JOB, map(verdict, closing.endings))
+        if len(wave.reached) == len(wave.jobs):
+            return [Upsert(JOB, ended), note_last_id(JOB, last_id(self.ledger, JOB))]
+        return [Replace(JOB, self.ledger.read(JOB).where(~F.col("id").isin(*wave.jobs)).unionByName(ended))]
+
+    @retry_on_conflict
     def _fail_open_jobs(self, error: BaseException) -> None:
         """Mark the jobs of the unsaved wave, if there is one, as FAILED and log the error for each."""
         progress = self._progress
@@ -269,6 +409,10 @@ class Acquisition:
             Upsert(JOB, failed.withColumns({"status": F.lit("FAILED"), "error_summary": F.lit(summary)})),
             *log_lines(self.ledger, lines),
         )
+        mark_logged(error)
+
+    def _has_passed(self, cutoff: datetime | None) -> bool:
+        return cutoff is not None and self._clock.now() >= cutoff
 
     @property
     def _progress(self) -> _Progress:

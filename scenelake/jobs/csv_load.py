@@ -9,11 +9,10 @@ from scenelake.functions.text import from_text
 from scenelake.jobs.maintenance import split_stored
 from scenelake.operators import changes
 from scenelake.operators.joins import Batch
-from scenelake.operators.skew import find_hot_keys
 from scenelake.schemas import GRANULE, Table
 from scenelake.scratch import pin
-from scenelake.sources.csv_files import field_text, key_text, split_fields, split_lines, upload_receipts
-from scenelake.sources.ledger import Append, Change, Ledger, Replace, Upsert
+from scenelake.sources.csv_files import UPLOAD_ORDER, field_text, key_text, split_fields, split_lines, upload_receipts
+from scenelake.sources.ledger import Append, Change, Ledger, Replace, Upsert, retry_on_conflict
 
 CSV_RECEIPT = Table.of(
     "csv_receipt",
@@ -38,17 +37,22 @@ REJECTED_RECORD = Table.of(
     reason="string",
 )
 
-_UPLOAD = ["upload_id", "file_name"]
-_ORDER = [*_UPLOAD, "record_number"]
+_ORDER = [*UPLOAD_ORDER, "record_number"]
 
 
+@retry_on_conflict
 def load_uploads(ledger: Ledger, uploads: DataFrame, table: Table = GRANULE) -> DataFrame:
     """Load the files that have no receipt yet, write the table anew and return it."""
-    new_uploads = ledger.unrecorded(uploads.withColumn("target_table", F.lit(table.name)), CSV_RECEIPT)
-    ledger.commit(*record_changes(ledger, Batch.of(typed_records(new_uploads, table)), table, rewrite=True))
+    records = Batch.of(typed_records(without_receipt(ledger, uploads, table), table))
+    ledger.commit(*record_changes(ledger, records, table, rewrite=True))
     return ledger.read(table)
 
 
+def without_receipt(ledger: Ledger, uploads: DataFrame, table: Table) -> DataFrame:
+    """The uploads that have not been loaded into ``table`` yet."""
+    return ledger.unrecorded(uploads.withColumn("target_table", F.lit(table.name)), CSV_RECEIPT).drop("target_table")
+
+
 def typed_records(uploads: DataFrame, table: Table) -> DataFrame:
     """The lines of the uploads, each with the values that it gives for the columns of ``table``."""
     [key] = table.key
@@ -66,13 +70,12 @@ def record_changes(ledger: Ledger, records: Batch, table: Table, rewrite: bool =
     requests = records.rows.where(sound & (F.col("record_number") > 0)).select(
         *_ORDER, "line", F.lit("upsert").alias("op"), F.col("header").alias("given_fields"), *table.columns
     )
-    named, others = split_stored(ledger, table, requests)
-    hot = find_hot_keys(requests, table.key, max_rows=records.max_rows)
+    named, others, hot = split_stored(ledger, table, requests)
     judged = pin(changes.judge_in_order(requests, named, table, _ORDER, ["upsert"], hot))
     merged = changes.merge(named, changes.accepted(judged), table, _ORDER)
     unreadable = records.rows.where(~sound).select(*_ORDER, "line", F.col("problem").alias("reason"))
     rejected = unreadable.unionByName(changes.refused(judged).select(unreadable.columns))
-    receipts = upload_receipts(records.rows, F.col(*table.key), _UPLOAD)
+    receipts = upload_receipts(records.rows, F.col(*table.key), UPLOAD_ORDER)
     target = {"target_table": F.lit(table.name)}
     return [
         Replace(table, others.unionByName(merged)) if rewrite else Upsert(table, merged),

@@ -12,15 +12,16 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.links import Search
-from scenelake.functions.times import moment
-from scenelake.jobs.logbook import log_rows
+from scenelake.functions.log_lines import JOB_INCOMPLETE
+from scenelake.jobs.logbook import Line, log_lines
 from scenelake.operators.admission import first_offers
-from scenelake.operators.feed_audit import READ, missing_pages
+from scenelake.operators.feed_audit import missing_pages
 from scenelake.operators.joins import Batch
 from scenelake.operators.windows import with_sequence
 from scenelake.schemas import FEED_PAGE
@@ -36,6 +37,13 @@ HARVESTED_PAGE = replace(FEED_PAGE, day_of="query_day")
 _REQUEST = FEED_PAGE.without("page_id", "fetched_at", "http_status", "body")
 
 
+class Harvest(NamedTuple):
+    """The hub's answers, and for each day whose read is incomplete the number of pages that it lacks."""
+
+    pages: DataFrame
+    missing_pages: dict[date, int]
+
+
 def harvest(
     ledger: Ledger,
     hub: Hub,
@@ -44,11 +52,11 @@ def harvest(
     search: Search = Search(),
     passes: int = 6,
     pause_seconds: float = 5,
-) -> DataFrame:
+) -> Harvest:
     """Start a new read of each day, add all answers to the ledger's ``feed_page`` and return them.
 
     The hub is left alone for ``pause_seconds`` before each pass after the second. A read that still lacks pages after
-    all ``passes`` is saved as far as it came and gets a WARNING in the log; a later sweep reads its day again.
+    all ``passes`` is saved as far as it came and gets a WARNING in the log. Its day's job, if told so, ends FAILED.
     """
     if passes < 1:
         raise ValueError(f"a harvest needs at least one pass, not {passes}")
@@ -64,27 +72,16 @@ def harvest(
             break
 
     pages, _ = with_sequence(reduce(DataFrame.union, answers).select(FEED_PAGE.columns[1:]), "page_id", last_page + 1)
-    warnings = log_rows(ledger, _warnings(requests, clock)) if missing.max_rows else []
-    ledger.commit(Append(HARVESTED_PAGE, pages), *warnings)
-    return pages.select(FEED_PAGE.columns)
+    lacking = dict(requests.groupBy("query_day").count().collect())
+    warnings = [
+        Line(clock.now(), None, JOB_INCOMPLETE, f"Day: {day}\nMissing pages: {count}", "WARNING")
+        for day, count in sorted(lacking.items())
+    ]
+    ledger.commit(Append(HARVESTED_PAGE, pages), *(log_lines(ledger, warnings) if warnings else []))
+    return Harvest(pages.select(FEED_PAGE.columns), lacking)
 
 
 def offered_files(pages: DataFrame) -> DataFrame:
     """``uuid`` and ``file_path`` of the products on these pages, whose files the hub names after their titles."""
     offers = first_offers(page_entries(parse_pages(pages)))
     return pin(offers.select("uuid", F.concat("title", F.lit(".zip")).alias("file_path")))
-
-
-def _warnings(unanswered: DataFrame, clock: RunClock) -> DataFrame:
-    details = F.format_string("Day: %s\nMissing pages: %d", F.col("query_day").cast("string"), "count")
-    return (
-        unanswered.groupBy(*READ)
-        .count()
-        .select(
-            moment(clock.now()).alias("logged_at"),
-            F.lit(None).cast("bigint").alias("job_id"),
-            F.lit("WARNING").alias("log_level"),
-            F.lit("Feed read left incomplete").alias("summary"),
-            details.alias("details"),
-        )
-    )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import traceback
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from scenelake.jobs.books import last_id, note_last_id
 from scenelake.operators.windows import with_sequence
 from scenelake.schemas import JOB_LOG, LOG_CALL, LOG_LEVELS, Table
-from scenelake.sources.ledger import Append, Change, Ledger
+from scenelake.settings import RunClock
+from scenelake.sources.ledger import Append, Change, Ledger, retry_on_conflict
 from scenelake.sources.literals import local_rows
 
 LOGGED_CALL = Table.of("logged_call", call_id="bigint", id="bigint")
 REJECTED_CALL = LOG_CALL.extended("rejected_call", reason="string")
 
 _MAX_SUMMARY = JOB_LOG.field("summary").max_length
+_LOGGED = "This error is in the log."
 
 
 @dataclass(frozen=True)
@@ -60,6 +63,24 @@ def log_rows(ledger: Ledger, lines: DataFrame) -> list[Change]:
     return [Append(JOB_LOG, rows), note_last_id(JOB_LOG, last + count)]
 
 
+@contextmanager
+def logging_failures(ledger: Ledger, clock: RunClock) -> Iterator[None]:
+    """Log, without a job, an error that leaves the block and that nothing has logged yet. It is raised all the same."""
+    try:
+        yield
+    except Exception as error:
+        if _LOGGED not in getattr(error, "__notes__", ()):
+            line = Line.of_exception(clock.now(), None, error)
+            retry_on_conflict(lambda: ledger.commit(*log_lines(ledger, [line])))()
+            mark_logged(error)
+        raise
+
+
+def mark_logged(error: BaseException) -> None:
+    """Tell ``logging_failures``, and whoever reads the trace, that the error has its log line."""
+    error.add_note(_LOGGED)
+
+
 def append_calls(ledger: Ledger, calls: DataFrame) -> DataFrame:
     """Append raw logger calls in ``call_id`` order and return the new rows, each with its ``call_id``.
 

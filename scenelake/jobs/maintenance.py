@@ -1,4 +1,5 @@
-"""Changing the books in bulk: the granule table by default, or any other table that is given. Each job is one commit.
+"""Changing the books in bulk: the granule table by default, or any other table that is given. Each job is one commit,
+and starts over if another writer has changed its table meanwhile.
 
 Requests are delivered at least once, so the ledger remembers each ``change_id``: in ``applied_granule_change``, or
 with the whole request and a reason in ``refused_granule_change``. One that comes again in a later run is passed over.
@@ -14,12 +15,14 @@ from scenelake.functions.rules import named_breaches
 from scenelake.jobs.books import last_id, note_last_id
 from scenelake.operators import audits, changes
 from scenelake.operators.joins import Batch
-from scenelake.operators.skew import find_hot_keys
+from scenelake.operators.skew import HotKeys, find_hot_keys, lookup
 from scenelake.operators.windows import with_sequence
-from scenelake.schemas import GRANULE, Table, change_table
+from scenelake.schemas import GRANULE, JOB, JOB_LOG, Table, change_table
 from scenelake.scratch import pin
 from scenelake.sources.hub import Hub
-from scenelake.sources.ledger import Append, Change, Ledger, Replace
+from scenelake.sources.ledger import Append, Change, Ledger, Replace, retry_on_conflict
+
+POSTED_JOB = Table.of("posted_job", change_id="bigint", id="bigint")
 
 _ORDER = ["change_id"]
 
@@ -34,16 +37,43 @@ def refused_changes(table: Table = GRANULE) -> Table:
     return change_table(table).extended(f"refused_{table.name}_change", reason="string")
 
 
+@retry_on_conflict
 def apply_changes(ledger: Ledger, requests: DataFrame, table: Table = GRANULE) -> DataFrame:
     """Apply posts, puts and deletes as if one by one in ``change_id`` order. Returns the new table."""
-    named, others = split_stored(ledger, table, requests)
-    hot = find_hot_keys(requests, table.key)
+    named, others, hot = split_stored(ledger, table, requests)
     judged = pin(changes.judge_in_order(_unseen(ledger, requests, table), named, table, _ORDER, hot=hot))
     merged = changes.merge(named, changes.accepted(judged), table, _ORDER)
     ledger.commit(Replace(table, others.unionByName(merged)), *_verdicts(judged, table))
     return ledger.read(table)
 
 
+@retry_on_conflict
+def change_jobs(ledger: Ledger, requests: DataFrame) -> DataFrame:
+    """Like ``apply_changes``, for requests that aim at a ``job_id``. Returns the new job table.
+
+    An accepted post gets the next id that has never been used, and ``posted_job`` tells its sender which. That depends
+    on the post alone, so the ids are dealt first. A job to which granules or log lines point cannot be deleted.
+    """
+    unseen, is_post = Batch.of(_unseen(ledger, requests.withColumnRenamed("job_id", "id"), JOB)), F.col("op") == "post"
+    posts, last = unseen.rows.where(is_post).withColumn("reason", changes.unfit_post(JOB)), last_id(ledger, JOB)
+    numbered, count = with_sequence(changes.accepted(posts).orderBy(_ORDER), "id", last + 1)
+
+    pointers = ledger.read(GRANULE).select("downloader_job_id").union(ledger.read(JOB_LOG).select("job_id"))
+    barred = pointers.distinct().toDF("id").withColumns({"op": F.lit("delete"), "reason": F.lit("job_referenced")})
+    aimed = unseen.rows.where(~is_post)
+    aimed = lookup(aimed, barred, ["id", "op"], hot=find_hot_keys(aimed, ["id", "op"], max_rows=unseen.max_rows))
+
+    screened = pin(changes.refused(posts).unionByName(numbered).unionByName(aimed))
+    passed = changes.accepted(screened).drop("reason")
+    named, others, hot = split_stored(ledger, JOB, passed)
+    judged = pin(changes.judge_in_order(passed, named, JOB, _ORDER, hot=hot).unionByName(changes.refused(screened)))
+    merged = others.unionByName(changes.merge(named, changes.accepted(judged), JOB, _ORDER))
+    new_ids = [Append(POSTED_JOB, numbered), note_last_id(JOB, last + count)]
+    ledger.commit(Replace(JOB, merged), *new_ids, *_verdicts(judged, JOB))
+    return ledger.read(JOB)
+
+
+@retry_on_conflict
 def insert_rows(ledger: Ledger, posts: DataFrame, table: Table = GRANULE) -> DataFrame:
     """Insert the first valid post of each new key. Returns the new rows, each with its ``change_id``."""
     unseen = Batch.of(_unseen(ledger, posts, table))
@@ -55,6 +85,7 @@ def insert_rows(ledger: Ledger, posts: DataFrame, table: Table = GRANULE) -> Dat
     return inserted
 
 
+@retry_on_conflict
 def insert_numbered(ledger: Ledger, rows: DataFrame, table: Table) -> DataFrame:
     """Insert rows that have no ``id`` yet into the job or log table, and return them with their new ids.
 
@@ -71,15 +102,17 @@ def insert_numbered(ledger: Ledger, rows: DataFrame, table: Table) -> DataFrame:
     return numbered.select(table.columns)
 
 
+@retry_on_conflict
 def update_rows(ledger: Ledger, puts: DataFrame, table: Table = GRANULE) -> DataFrame:
     """Set the given fields of stored rows. Returns the updated rows, each with its number of ``requests``."""
-    named, others = split_stored(ledger, table, puts)
-    judged = pin(changes.judge_updates(_unseen(ledger, puts, table), named, table, find_hot_keys(puts, table.key)))
+    named, others, hot = split_stored(ledger, table, puts)
+    judged = pin(changes.judge_updates(_unseen(ledger, puts, table), named, table, hot))
     merged = pin(changes.merge(named, changes.accepted(judged), table, _ORDER, count_as="requests"))
     ledger.commit(Replace(table, others.unionByName(merged.drop("requests"))), *_verdicts(judged, table))
     return merged.where(F.col("requests") > 0)
 
 
+@retry_on_conflict
 def delete_rows(ledger: Ledger, keys: DataFrame, table: Table = GRANULE) -> DataFrame:
     """Delete the rows whose key is among ``keys``. Returns the new table."""
     doomed = Batch.of(keys.select(table.key).distinct())
@@ -87,6 +120,7 @@ def delete_rows(ledger: Ledger, keys: DataFrame, table: Table = GRANULE) -> Data
     return ledger.read(table)
 
 
+@retry_on_conflict
 def validate_granules(ledger: Ledger, products: DataFrame) -> DataFrame:
     """Mark downloads as validated, or as INVALID so that the next sweep fetches them again. Returns the new table."""
     ledger.commit(Replace(GRANULE, audits.validated_granules(ledger.read(GRANULE), products)))
@@ -99,6 +133,7 @@ def validate_with_hub(ledger: Ledger, hub: Hub) -> DataFrame:
     return validate_granules(ledger, pin(hub.checksums(unchecked)))
 
 
+@retry_on_conflict
 def repair_locations(ledger: Ledger, files: DataFrame, objects: DataFrame) -> DataFrame:
     """Replace placeholder locations by the real ones where the object is found. Returns a row per placeholder."""
     granules = ledger.read(GRANULE)
@@ -108,11 +143,15 @@ def repair_locations(ledger: Ledger, files: DataFrame, objects: DataFrame) -> Da
     return repairs.rows
 
 
-def split_stored(ledger: Ledger, table: Table, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that the requests name, pinned, and the others. For few keys, the table is not shuffled."""
-    keys = Batch.of(requests.select(table.key).distinct())
+def split_stored(ledger: Ledger, table: Table, requests: DataFrame) -> tuple[DataFrame, DataFrame, HotKeys]:
+    """The stored rows that the requests name, pinned, the other rows, and the keys with too many requests for a task.
+
+    For few keys, the table is not shuffled.
+    """
+    counted, most = Batch.measured(requests.groupBy(table.key).count(), F.max("count"))
+    keys, hot = counted.select(*table.key), find_hot_keys(requests, table.key, max_rows=most or 0)
     named = ledger.read(table, near=keys).join(keys.join_side(), table.key, "left_semi")
-    return pin(named), ledger.read(table).join(keys.join_side(), table.key, "left_anti")
+    return pin(named), ledger.read(table).join(keys.join_side(), table.key, "left_anti"), hot
 
 
 def _unseen(ledger: Ledger, requests: DataFrame, table: Table) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,18 @@ from scenelake.functions import log_lines
 from scenelake.functions.files import store_location
 from scenelake.functions.times import from_unix_seconds, moment
 from scenelake.operators.audits import reconcile
+from scenelake.operators.chunks import gather, in_chunks
 from scenelake.operators.joins import Batch
 from scenelake.schemas import HELD
 from scenelake.scratch import pin
-from scenelake.settings import DEFAULT_BUCKET, RunClock
-from scenelake.sources.downloads import Fetcher, holding
+from scenelake.settings import DEFAULT_BUCKET, SAVE_EVERY, RunClock
+from scenelake.sources.downloads import TABLE_FILE, Fetcher, in_reading_order, ordered_downloads
 from scenelake.sources.object_store import ObjectStore
 
 _NO_FILE = {"outcome": "UNREADABLE", "error_message": "the product has no file"}
+_ORDER_COLUMNS = ("uuid", "published_checksum", "location", "turn", TABLE_FILE)
+# So many orders are broadcast whatever the session's limit; they take under a megabyte.
+_FEWEST_ORDERS = 500
 
 
 @dataclass(frozen=True)
@@ -30,34 +35,48 @@ class Transfer:
     Every file gets the ``receipt`` of ``ObjectStore.put``, to which are added its ``file_path``, the ``worker`` that
     handled it, and its ``s3_location`` once the object is in place. Each task pins its own receipts, so a lost
     executor costs the files of its running tasks and never those of its finished ones.
+
+    Wanted products are transferred in chunks of at most ``chunk_files``, whose lists are sent to where the content
+    lies. So no content is shuffled, however much is wanted.
     """
 
     downloads: DataFrame
     store: ObjectStore
     bucket: str = DEFAULT_BUCKET
     fetcher: Fetcher | None = None
+    chunk_files: int = SAVE_EVERY
 
     def everything(self) -> DataFrame:
         """Store all downloads: ``uuid`` and ``receipt`` of each."""
         return self._put(self.downloads, None)
 
-    def fetch(self, wanted: Batch, deadline: float | None = None, leads: Column | None = None) -> DataFrame:
-        """Store the ``wanted`` products and add a ``receipt`` to each row.
+    def fetch(self, wanted: Batch, deadline: float | None = None) -> DataFrame:
+        """Store the ``wanted`` products, chunk by chunk, and add a ``receipt`` to each row."""
+        return gather(self.fetch_chunk(chunk, deadline) for chunk in self.chunks(wanted)).drop(TABLE_FILE)
+
+    def chunks(self, wanted: Batch) -> Iterator[Batch]:
+        """The ``wanted`` rows in one or more chunks whose orders fit a broadcast. Rows of one product stay together."""
+        size = min(self.chunk_files, max(_FEWEST_ORDERS, _orders(wanted).broadcast_rows))
+        if wanted.max_rows <= size:
+            return iter([wanted])
+        return in_chunks(wanted.rows, in_reading_order(wanted, self.downloads), ["uuid"], size)
 
-        With a ``published_checksum`` column, files that fail it stay out of the store. If several rows share a
-        ``uuid``, the condition ``leads`` must pick one of them: the file is fetched once and all get its receipt.
-        While the list of products may be broadcast, joining it with the downloads shuffles no content.
+    def fetch_chunk(self, chunk: Batch, deadline: float | None = None, leads: Column | None = None) -> DataFrame:
+        """Store the products of one of the ``chunks`` and add a ``receipt`` to each row.
+
+        Three columns are optional. Files that fail their ``published_checksum`` stay out of the store, a ``location``
+        replaces the usual one, and each task takes its files in order of ``turn``. If several rows share a ``uuid``,
+        the condition ``leads`` must pick one of them: the file is fetched once and all get its receipt.
         """
-        orders = wanted if leads is None else wanted.where(leads)
-        orders = orders.select(*(name for name in ("uuid", "published_checksum") if name in wanted.rows.columns))
-        downloads = self.downloads if self.fetcher else holding(self.downloads, orders)
-        found = self._put(orders.join_to(downloads, ["uuid"]), deadline)
+        files = ordered_downloads(self.downloads, _orders(chunk if leads is None else chunk.where(leads)).rows)
+        found = self._put(files, deadline)
         fields = found.schema["receipt"].dataType
         no_file = F.struct(*(F.lit(_NO_FILE.get(name)) for name in fields.names)).cast(fields.simpleString())
-        return wanted.rows.join(found, "uuid", "left").withColumn("receipt", F.coalesce("receipt", no_file))
+        return chunk.rows.join(found, "uuid", "left").withColumn("receipt", F.coalesce("receipt", no_file))
 
     def _put(self, files: DataFrame, deadline: float | None) -> DataFrame:
-        located = files.withColumn("location", store_location(self.bucket, F.col("file_path")))
+        usual = {} if "location" in files.columns else {"location": store_location(self.bucket, F.col("file_path"))}
+        located = files.withColumns(usual)
         put = self.fetcher.put(located, self.store, deadline) if self.fetcher else self.store.put(located, deadline)
         location = F.when(is_stored(), F.col("location")).alias("s3_location")
         receipt = F.struct("receipt.*", "file_path", F.spark_partition_id().alias("worker"), location)
@@ -109,14 +128,38 @@ def transfer_log(receipts: DataFrame, clock: RunClock, with_fetches: bool = Fals
     return timed.select("job_id", F.inline(F.array(*lines))).where(F.col("logged_at").isNotNull())
 
 
+def transfer_events(receipts: DataFrame, clock: RunClock) -> DataFrame:
+    """The notifications, without ids, for rows of ``job_id``, ``uuid``, ``decision`` and ``receipt``: at most three."""
+    began, ended = (F.coalesce(_clock_time(name, clock), moment(clock.now())) for name in ("began", "ended"))
+
+    def event(status: Column, at: Column) -> Column:
+        return F.struct(status.alias("status"), at.alias("event_time"))
+
+    events = F.array(
+        event(F.when(F.col("decision") == "INSERT", "NOT_STARTED"), began),
+        event(F.lit("DOWNLOADING"), began),
+        event(F.when(is_stored(), "SUCCESS").otherwise("ERROR"), F.greatest(began, ended)),
+    )
+    facts = {
+        "checksum": F.when(F.col("status") == "SUCCESS", F.col("receipt.checksum")),
+        "error_code": F.when(F.col("status") == "ERROR", F.col("receipt.error_code")),
+    }
+    listed = receipts.select("uuid", "job_id", "receipt", F.inline(events)).where(F.isnotnull("status"))
+    return listed.withColumns(facts).drop("receipt")
+
+
+def verified_outcome() -> Column:
+    """The status that the row's receipt gives a granule, when its file was held against the published checksum."""
+    return F.when(is_stored(), "SUCCESS").when(F.col("receipt.outcome") == "MISMATCH", "INVALID").otherwise("ERROR")
+
+
 def transfer_missing(products: DataFrame, granules: DataFrame, transfer: Transfer) -> DataFrame:
     """Transfer every product that is not held, and keep files that fail the published checksum out of the store."""
     held = granules.where(F.col("download_status").isin(*HELD))
     wanted = products.join(held, "uuid", "left_anti").select("uuid", F.col("checksum").alias("published_checksum"))
-    outcome = F.when(is_stored(), "SUCCESS").when(F.col("receipt.outcome") == "MISMATCH", "INVALID").otherwise("ERROR")
     return transfer.fetch(Batch.of(wanted)).select(
         "uuid",
-        outcome.alias("outcome"),
+        verified_outcome().alias("outcome"),
         "receipt.size_bytes",
         "receipt.checksum",
         F.col("receipt.verified").eqNullSafe(True).alias("validated"),
@@ -131,5 +174,9 @@ def verify_store(granules: DataFrame, store: ObjectStore) -> DataFrame:
     return reconcile(stored, pin(store.inspect(stored.select(F.col("s3_location").alias("object_path")))))
 
 
+def _orders(wanted: Batch) -> Batch:
+    return wanted.select(*(name for name in _ORDER_COLUMNS if name in wanted.rows.columns))
+
+
 def _clock_time(unix_time_field: str, clock: RunClock) -> Column:
     return from_unix_seconds(F.col("receipt")[unix_time_field] + clock.offset_seconds)

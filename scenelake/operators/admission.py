@@ -8,25 +8,29 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scenelake.functions.predicates import any_of
 from scenelake.functions.text import once
 from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, TileFilter, passes
 from scenelake.functions.times import day_of, in_search_day
 from scenelake.functions.titles import starts_like
 from scenelake.operators.windows import first_per_group
 from scenelake.schemas import PENDING, RETRYABLE, Table
-from scenelake.settings import WANTED_TITLE_START
+from scenelake.settings import Collection
 from scenelake.sources.literals import local_rows
 
 _RUN_DAY = Table.of("run_day", plan_day="date", run_order="int")
 
 
 def wanted_entries(
-    entries: DataFrame, tile_filter: TileFilter = DEFAULT_TILE_FILTER, title_start: str = WANTED_TITLE_START
+    entries: DataFrame,
+    tile_filter: TileFilter = DEFAULT_TILE_FILTER,
+    collections: Sequence[Collection] = (Collection(),),
 ) -> DataFrame:
     """The entries that lie within the day searched for and are of the wanted platform, level and tiles."""
     title = F.col("title")
+    in_collection = any_of(starts_like(title, collection.title_start) for collection in collections)
     return (
-        entries.where(starts_like(title, title_start) & passes(title, tile_filter))
+        entries.where(in_collection & passes(title, tile_filter))
         .withColumn("ingestion_date", once(F.col("ingestion_date")))
         .where(in_search_day(F.col("ingestion_date"), F.col("query_day")))
     )
@@ -89,20 +93,18 @@ def fetch_plan(
     """Each offer, which names its ``job_id``, with its decision and the granule as stored or as it would be inserted.
 
     The granule's own title and time are in ``stored_title`` and ``stored_ingestion_date``. If several jobs may be
-    offered the same granule (``shared``), ``is_first`` marks the one that fetches it. Offers that are admitted but lie
-    beyond the ``budget`` are left out.
+    offered the same granule (``shared``), ``is_first`` marks the one that tries first. Offers that are admitted but
+    lie beyond the ``budget`` are left out.
     """
     renamed = {"title": "stored_title", "ingestion_date": "stored_ingestion_date"}
     status, job_id = F.col("download_status"), F.col("job_id")
-    # A granule has one offer per job at most, so this window is never large.
-    first_job = F.min(job_id).over(Window.partitionBy("uuid")) if shared else job_id
 
     def if_new(value: Column, stored: str) -> Column:
         return F.when(status.isNull(), value).otherwise(F.col(stored))
 
     plan = offers.join(granules.withColumnsRenamed(renamed), "uuid", "left").withColumns(
         {
-            "is_first": job_id == first_job,
+            "is_first": is_first_offer() if shared else F.lit(True),
             "decision": decision(status, allow_repeat),
             "previous_status": status,
             "previous_checksum": F.col("checksum"),
@@ -116,6 +118,11 @@ def fetch_plan(
     return within_budget(plan, budget).unionByName(plan.where(~is_admitted()), allowMissingColumns=True)
 
 
+def is_first_offer() -> Column:
+    """Whether no earlier job is offered the row's granule. It has one offer per job at most, so the window is small."""
+    return F.col("job_id") == F.min("job_id").over(Window.partitionBy("uuid"))
+
+
 def run_days(spark: SparkSession, days: Sequence[date]) -> DataFrame:
     """A run's days as ``plan_day``, each with its ``run_order`` from 0."""
     return local_rows(spark, _RUN_DAY, ({"plan_day": day, "run_order": order} for order, day in enumerate(days)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.functions.links import product_links
@@ -16,18 +16,26 @@ from scenelake.operators.joins import Batch
 from scenelake.operators.skew import find_hot_keys, lookup
 from scenelake.operators.windows import with_group_values, with_rank
 from scenelake.schemas import HELD, RETRYABLE
-from scenelake.settings import LEVEL, PAGE_SIZE, PLATFORM
+from scenelake.settings import PAGE_SIZE, Collection
+
+
+def in_collection(collection: Collection) -> Column:
+    """Whether a product is of the collection's platform and processing level."""
+    return (F.col("platform_name") == collection.platform) & (F.col("processing_level") == collection.level)
 
 
 def wanted_products(
-    products: DataFrame,
-    platform: str = PLATFORM,
-    level: str = LEVEL,
-    tile_filter: TileFilter = DEFAULT_TILE_FILTER,
+    products: DataFrame, collection: Collection = Collection(), tile_filter: TileFilter = DEFAULT_TILE_FILTER
 ) -> DataFrame:
-    """The products of one platform and processing level that pass the tile filter."""
-    kind = (F.col("platform_name") == platform) & (F.col("processing_level") == level)
-    return products.where(kind & passes(F.col("title"), tile_filter))
+    """The products of one collection that pass the tile filter."""
+    return products.where(in_collection(collection) & passes(F.col("title"), tile_filter))
+
+
+def offered_products(products: DataFrame, tile_filter: TileFilter, keep: Sequence[str] = ()) -> DataFrame:
+    """The dated products that pass the tile filter, as offers of the first day whose search lists them."""
+    at = F.col("ingested_at")
+    dated = products.where(at.isNotNull() & passes(F.col("title"), tile_filter))
+    return dated.select("uuid", search_days(at)[0].alias("query_day"), "title", at.alias("ingestion_date"), *keep)
 
 
 def daily_search(products: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -79,6 +79,11 @@ def judge_updates(requests: DataFrame, stored: DataFrame, table: Table, hot: Hot
     return known.select(*requests.columns, first_label(reasons).alias("reason"))
 
 
+def unfit_post(table: Table) -> Column:
+    """Why the row that a post proposes may not be stored, whatever key it gets; null if it may."""
+    return first_label(_given_flaws(table) | _missing_fields(table))
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """The judged requests that take effect."""
     return judged.where(F.col("reason").isNull())

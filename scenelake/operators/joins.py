@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from scenelake.operators.membership import KeySummary, blocks_for
 from scenelake.operators.skew import broadcast_bytes, find_hot_keys, lookup
-from scenelake.scratch import pin_and_measure
+from scenelake.scratch import pin_and_measure_all
 
 # What a broadcast table spends on a row besides its values, on a key's hash, and on a block of a Bloom filter.
 _ROW_BYTES = 16
@@ -38,11 +38,16 @@ class Batch:
     @classmethod
     def of(cls, rows: DataFrame) -> Batch:
         """Compute the rows once and measure them in the same pass. Arrays and maps count as too large to broadcast."""
+        return cls.measured(rows, F.count("*"))[0]
+
+    @classmethod
+    def measured(cls, rows: DataFrame, measure: Column) -> tuple[Batch, object]:
+        """Like ``of``, and compute the aggregate ``measure`` in that pass too."""
         sizes = {field.name: _size_of(f"`{field.name}`", field.dataType) for field in rows.schema}
-        measured = {name: size for name, size in sizes.items() if size}
-        totals = ", ".join(["count(*)", *(f"coalesce(sum({size}), 0)" for size in measured.values())])
-        pinned, (count, *size_bytes) = pin_and_measure(rows, F.expr(f"array({totals})"))
-        return cls(pinned, count, dict.fromkeys(sizes, math.inf) | dict(zip(measured, size_bytes)))
+        sized = {name: size for name, size in sizes.items() if size}
+        totals = ", ".join(["count(*)", *(f"coalesce(sum({size}), 0)" for size in sized.values())])
+        pinned, ((count, *size_bytes), value) = pin_and_measure_all(rows, F.expr(f"array({totals})"), measure)
+        return cls(pinned, count, dict.fromkeys(sizes, math.inf) | dict(zip(sized, size_bytes))), value
 
     def select(self, *columns: str) -> Batch:
         """Some of the columns, which weigh less than all."""
@@ -55,7 +60,12 @@ class Batch:
     @property
     def is_small(self) -> bool:
         """Whether the rows may be broadcast."""
-        return self.max_rows * _ROW_BYTES + sum(self.max_bytes.values()) <= self._limit
+        return self._bytes <= self._limit
+
+    @property
+    def broadcast_rows(self) -> int:
+        """How many rows of the average size may be broadcast."""
+        return int(self._limit * self.max_rows / max(1, self._bytes))
 
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if they are small and else left to be shuffled."""
@@ -90,6 +100,10 @@ class Batch:
         how = "left_semi" if set(self.rows.columns) == set(keys) else "inner"
         return (table if self.is_small else self.narrow(table, keys)).join(self.join_side(), list(keys), how)
 
+    @property
+    def _bytes(self) -> float:
+        return self.max_rows * _ROW_BYTES + sum(self.max_bytes.values())
+
     @property
     def _limit(self) -> int:
         return broadcast_bytes(self.rows.sparkSession)

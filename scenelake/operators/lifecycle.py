@@ -1,7 +1,7 @@
 """The state of granules, rebuilt from notifications that may arrive late, twice or out of order.
 
-Everything is a minimum or maximum over the events. Order and repeats therefore do not matter, each task reduces its
-own events before the shuffle, and the same code serves batches and streams.
+Everything is a minimum or maximum over the events. Order and repeats therefore do not matter, and each task reduces its
+own events before the shuffle.
 """
 
 from __future__ import annotations
@@ -42,20 +42,6 @@ def latest_states(events: DataFrame) -> DataFrame:
     )
 
 
-def granules_in_state(granules: DataFrame, states: DataFrame) -> DataFrame:
-    """The stored granules that ``states`` (from ``latest_states``) speak of, brought up to date."""
-    state = F.col("state")
-    succeeded = state["downloaded_at"].isNotNull()
-    news = states.select("uuid", F.struct("status", "downloaded_at", "checksum").alias("state"))
-    updates = {
-        "download_status": state["status"],
-        "downloaded_at": F.coalesce(state["downloaded_at"], "downloaded_at"),
-        "checksum": F.when(succeeded, state["checksum"]).otherwise(F.col("checksum")),
-        "validated": F.col("validated") & ~succeeded,
-    }
-    return granules.join(news, "uuid").withColumns(updates).select(granules.columns)
-
-
 def state_drift(granules: DataFrame, events: DataFrame) -> DataFrame:
     """Granules whose stored status disagrees with their notifications. No event can set INVALID or ARCHIVED."""
     stored, notified = F.col("stored_status"), F.col("event_status")

@@ -29,8 +29,8 @@ def overlay(rows: DataFrame, patch: DataFrame, table: Table, all_whole: bool) ->
     if not all_whole:
         news = patch.where(F.isnotnull(GIVEN)).select(*table.key, F.struct(*patch.columns).alias("new"))
         values = {
-            field.name: F.when(_gives(f"new.{GIVEN}", field.name), F.col("new")[field.name]).otherwise(F.col(field.name))
-            for field in table.value_fields
+            name: F.when(_gives(f"new.{GIVEN}", name), F.col("new")[name]).otherwise(F.col(name))
+            for name in table.columns[table.key_size :]
         }
         rows = rows.join(news, table.key, "left").withColumns(values).select(table.columns)
     return without_keys(rows, whole.select(table.key)).unionByName(whole)

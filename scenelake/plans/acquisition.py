@@ -2,29 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scenelake.functions.files import same_checksum
 from scenelake.jobs import uploads
-from scenelake.jobs.acquisition import Acquisition, RunStopped, day_totals
+from scenelake.jobs.acquisition import Acquisition, RunStopped, day_totals, job_name
+from scenelake.jobs.logbook import logging_failures
+from scenelake.jobs.restore import restore_objects
 from scenelake.jobs.supervisor import close_jobs
 from scenelake.jobs.transfer import transfer_missing
 from scenelake.operators.admission import admitted, run_days, sweep_plan
-from scenelake.plans.defaults import RUN_START, SUPERVISION_TIME, TODAY, YESTERDAY
+from scenelake.operators.joins import broadcast_if_small
+from scenelake.plans.defaults import COLLECTIONS, RUN_START, SUPERVISION_TIME, TODAY, YESTERDAY
 from scenelake.plans.workspace import Workspace
-from scenelake.schemas import BOOKS, BUCKET_OBJECT, CATALOGUE_PRODUCT, DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG
-from scenelake.settings import DAYS_GAP, DEFAULT_BUCKET, RunClock, RunSettings
+from scenelake.schemas import BOOKS, BUCKET_OBJECT, CATALOGUE_PRODUCT, DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG, Table
+from scenelake.settings import DAYS_GAP, DEFAULT_BUCKET, LEVEL, PLATFORM, SAVE_EVERY, Collection, RunClock, RunSettings
 from scenelake.sources.downloads import Spool
+from scenelake.sources.ledger import Days
+from scenelake.sources.literals import local_rows
 from scenelake.sources.tables import read_table
 
 TRIAL_BUCKET = "trial-store"
 TRIAL_DAYS_GAP = 10
 
 _OUTCOME = ("download_status", "checksum", "s3_location")
+_JOB_COLLECTION = Table.of("job_collection", job_name="string", platform_name="string", processing_level="string")
 
 
 def acquire_default_day(
@@ -37,18 +45,31 @@ def acquire_default_day(
     budget: int | None = None,
     allow_repeat: bool = False,
     main_only: bool = True,
+    platform: str = PLATFORM,
+    level: str = LEVEL,
+    save_every: int = SAVE_EVERY,
     work_dir: str | None = None,
 ) -> DataFrame:
     """The daily main job: admit one day's new and failed granules, store their files and keep the books."""
-    results = _nightly(spark, data_dir, RunSettings(today, days_gap, bucket, budget, allow_repeat, main_only), work_dir)
+    more = {"collections": (Collection(platform, level),), "save_every": save_every}
+    settings = RunSettings(today, days_gap, bucket, budget, allow_repeat, main_only, **more)
+    results = _nightly(spark, data_dir, settings, work_dir)
     return results.select("uuid", "title", "ingestion_date", "decision", *_OUTCOME)
 
 
 def acquire_with_backfill(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY, days_gap: int = DAYS_GAP, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = TODAY,
+    days_gap: int = DAYS_GAP,
+    platform: str = PLATFORM,
+    level: str = LEVEL,
+    save_every: int = SAVE_EVERY,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """The full nightly run: the default day, then a sweep of the days before it. Returns each day's totals."""
-    settings = RunSettings(today, days_gap)
+    settings = RunSettings(today, days_gap, collections=(Collection(platform, level),), save_every=save_every)
     totals = day_totals(_nightly(spark, data_dir, settings, work_dir)).drop("admitted", "fetched_bytes")
     days = run_days(spark, settings.days).withColumnRenamed("plan_day", "query_day")
     return days.join(totals, "query_day", "left").fillna(0).withColumn("any_failure", F.col("failed") > 0)
@@ -79,14 +100,44 @@ def acquire_with_repeat(
 
 
 def acquire_all_days(
-    spark: SparkSession, data_dir: str, *, today: date = TODAY, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = TODAY,
+    save_every: int = SAVE_EVERY,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Catch up on the whole stored feed in one run, and write and return the complete granule table."""
     work = Workspace(spark, data_dir, work_dir)
-    run = _acquisition(work, RunSettings(today))
-    run.catch_up(work.page_files())
-    run.ledger.compact(GRANULE)
-    return run.ledger.read(GRANULE)
+    with _acquisition(work, RunSettings(today, save_every=save_every)) as run:
+        run.catch_up(work.page_files())
+        run.ledger.compact(GRANULE)
+        return run.ledger.read(GRANULE)
+
+
+def acquire_collections_journal(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    collections: Sequence[Sequence[str]] = COLLECTIONS,
+    today: date = TODAY,
+    save_every: int = SAVE_EVERY,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Acquire the catalogue's products of several platforms and levels, and return the notifications published.
+
+    ``step`` numbers each granule's notifications. The monitors follow them if ``work_dir`` is given as their data.
+    """
+    work, chosen = Workspace(spark, data_dir, work_dir), tuple(dict.fromkeys(Collection(*each) for each in collections))
+    with _acquisition(work, RunSettings(today, collections=chosen, save_every=save_every)) as run:
+        run.mirror(read_table(spark, data_dir, CATALOGUE_PRODUCT))
+    names = (dict(zip(_JOB_COLLECTION.columns, (job_name(each), *each))) for each in chosen)
+    jobs = run.ledger.read(JOB).join(local_rows(spark, _JOB_COLLECTION, names), "job_name")
+    facts = ["platform_name", "processing_level", "date_handled"]
+    jobs = broadcast_if_small(jobs.select(F.col("id").alias("job_id"), *facts))
+    step = F.row_number().over(Window.partitionBy("uuid").orderBy("event_id"))
+    published = work.notifier().read().where(F.isnotnull("uuid")).join(jobs, "job_id")
+    return published.select("uuid", step.alias("step"), "status", *facts, "job_id", "event_time", "checksum")
 
 
 def acquire_restart_after_stop(
@@ -95,19 +146,21 @@ def acquire_restart_after_stop(
     *,
     today: date = TODAY,
     waves: int = 2,
-    stop_in_wave: int = 2,
+    stop_at_save: int = 2,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """A recovery drill: stop a catch-up when a wave's files are stored but not recorded, then restart it.
+    """A recovery drill: stop a catch-up when some files are stored but not recorded, then restart it.
 
     The restart knows only what the ledger has saved. Returns each day's totals from the saved results.
     """
-    work, settings, wave = Workspace(spark, data_dir, work_dir), RunSettings(today), count(1)
-    pages = work.page_files()
+    work, settings, saves = Workspace(spark, data_dir, work_dir), RunSettings(today), count(1)
     try:
-        results = _acquisition(work, settings, stop_requested=lambda: next(wave) == stop_in_wave).catch_up(pages, waves)
+        with _acquisition(work, settings, stop_requested=lambda: next(saves) == stop_at_save) as run:
+            pages = work.page_files()
+            results = run.catch_up(pages, waves)
     except RunStopped:
-        results = _acquisition(work, settings).catch_up(pages, waves)
+        with _acquisition(work, settings) as run:
+            results = run.catch_up(pages, waves)
     totals = day_totals(results).where(F.col("admitted") > 0)
     return totals.select("query_day", "admitted", "succeeded", "failed", "fetched_bytes")
 
@@ -117,7 +170,8 @@ def backfill_plan(
 ) -> DataFrame:
     """Plan tonight's run: its days in order, and which of them lack a successful job or hold unfinished granules."""
     days = RunSettings(today, days_gap).days
-    plan = sweep_plan(days, read_table(spark, data_dir, JOB), read_table(spark, data_dir, GRANULE))
+    granules = read_table(spark, data_dir, GRANULE, Days("ingestion_date", days))
+    plan = sweep_plan(days, read_table(spark, data_dir, JOB), granules)
     return plan.where("lacks_success") if only_missing else plan
 
 
@@ -159,6 +213,15 @@ def resume_stuck_granules(
     return settled.select("uuid", "recovery", *_OUTCOME)
 
 
+def restore_lost_objects(
+    spark: SparkSession, data_dir: str, *, now: datetime = RUN_START, work_dir: str | None = None
+) -> DataFrame:
+    """Fetch again the successful granules whose object is missing or damaged, and correct the books."""
+    work, products = Workspace(spark, data_dir, work_dir), read_table(spark, data_dir, CATALOGUE_PRODUCT)
+    settled = restore_objects(work.ledger(GRANULE, BUCKET_OBJECT), work.transfer(), products, RunClock(now))
+    return settled.select("uuid", "finding", *_OUTCOME)
+
+
 def close_open_jobs(
     spark: SparkSession, data_dir: str, *, now: datetime = SUPERVISION_TIME, work_dir: str | None = None
 ) -> DataFrame:
@@ -170,8 +233,13 @@ def close_open_jobs(
 
 def _nightly(spark: SparkSession, data_dir: str, settings: RunSettings, work_dir: str | None) -> DataFrame:
     work = Workspace(spark, data_dir, work_dir)
-    return _acquisition(work, settings).nightly(work.page_files(settings.days))
+    with _acquisition(work, settings) as run:
+        return run.nightly(work.page_files(settings.days))
 
 
-def _acquisition(work: Workspace, settings: RunSettings, **options) -> Acquisition:
-    return Acquisition(work.ledger(*BOOKS), work.transfer(), settings, **options)
+@contextmanager
+def _acquisition(work: Workspace, settings: RunSettings, **options) -> Iterator[Acquisition]:
+    """A run in the workspace. A failure to open or read its inputs is logged like one of the run itself."""
+    ledger, clock = work.ledger(*BOOKS), RunClock(datetime.combine(settings.today, settings.start_time))
+    with logging_failures(ledger, clock):
+        yield Acquisition(ledger, work.transfer(), settings, clock=clock, notifier=work.notifier(), **options)

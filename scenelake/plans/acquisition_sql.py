@@ -1,6 +1,6 @@
 """The results of the acquisition plans, stated in DuckDB SQL."""
 
-from scenelake.plans.shared_sql import FILES_CTE, WANTED_ENTRIES_CTE, offers_cte
+from scenelake.plans.shared_sql import FILES_CTE, PASSES_TILE_FILTER, WANTED_ENTRIES_CTE, offers_cte
 
 _RUN_DAYS_CTE = """
 run_days AS (
@@ -134,3 +134,36 @@ SELECT id, status AS previous_status,
             ELSE status END AS status,
        coalesce(done_at, end_time) AS end_time
 FROM jobs LEFT JOIN complete USING (id)"""
+
+RESTORE_LOST_OBJECTS = f"""
+WITH {FILES_CTE},
+booked AS (
+    SELECT g.*, CASE WHEN object_path IS NULL THEN 'MISSING'
+                     WHEN bool_and(coalesce(lower(g.checksum) <> lower(o.checksum), false))
+                          OVER (PARTITION BY s3_location) THEN 'DAMAGED' END AS finding
+    FROM granule g LEFT JOIN bucket_object o ON object_path = s3_location
+    WHERE download_status = 'SUCCESS' AND NOT ends_with(s3_location, '/filename')),
+fetched AS (
+    SELECT b.*, file_checksum,
+           CASE WHEN file_checksum IS NULL THEN 'ERROR' WHEN lower(p.checksum) <> lower(file_checksum) THEN 'INVALID'
+                WHEN s3_location NOT LIKE '_%/_%' THEN 'ERROR' ELSE 'SUCCESS' END AS outcome
+    FROM booked b LEFT JOIN files USING (uuid) LEFT JOIN catalogue_product p USING (uuid) WHERE finding IS NOT NULL)
+SELECT uuid, finding, outcome AS download_status, if(outcome = 'SUCCESS', file_checksum, checksum) AS checksum,
+       s3_location
+FROM fetched"""
+
+# The notifications of a run over the default collections, without the job ids and times that the run itself sets.
+COLLECTION_NOTIFICATIONS = f"""
+WITH {FILES_CTE},
+fetched AS (
+    SELECT uuid, platform_name, processing_level, (ingested_at - INTERVAL 1 MICROSECOND)::DATE AS date_handled,
+           file_checksum, if(download_status IS NULL, ['NOT_STARTED'], [])
+                          || ['DOWNLOADING', if(file_checksum IS NULL, 'ERROR', 'SUCCESS')] AS statuses
+    FROM catalogue_product LEFT JOIN (SELECT uuid, download_status FROM granule) USING (uuid)
+    LEFT JOIN files USING (uuid)
+    WHERE platform_name || '/' || processing_level IN ('S2/Level-1C', 'S2/Level-2A', 'S1/Level-1')
+      AND ingested_at IS NOT NULL AND {PASSES_TILE_FILTER} AND coalesce(download_status IN ('ERROR', 'INVALID'), true)),
+steps AS (SELECT *, generate_subscripts(statuses, 1)::INT AS step, unnest(statuses) AS status FROM fetched)
+SELECT uuid, step, status, platform_name, processing_level, date_handled,
+       if(status = 'SUCCESS', file_checksum, NULL) AS checksum
+FROM steps"""

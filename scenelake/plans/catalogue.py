@@ -12,7 +12,7 @@ from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, TileFilter, pas
 from scenelake.operators import access, catalogue
 from scenelake.plans.defaults import FIRST_INGESTION_DAY, HUB, YESTERDAY
 from scenelake.schemas import CATALOGUE_PRODUCT, GRANULE
-from scenelake.settings import PAGE_SIZE
+from scenelake.settings import LEVEL, PAGE_SIZE, PLATFORM, Collection
 from scenelake.sources.tables import read_table
 
 EXAMPLE_TILE_FILTERS = {
@@ -28,11 +28,13 @@ def catalogue_search(
     spark: SparkSession,
     data_dir: str,
     *,
+    platform: str = PLATFORM,
+    level: str = LEVEL,
     tile_filter: TileFilter = DEFAULT_TILE_FILTER,
     page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """Answer the daily search for every day at once, in feed order with page numbers."""
-    products = catalogue.wanted_products(_products(spark, data_dir), tile_filter=tile_filter)
+    products = catalogue.wanted_products(_products(spark, data_dir), Collection(platform, level), tile_filter)
     return catalogue.daily_search(products, page_size)
 
 
@@ -40,13 +42,15 @@ def catalogue_page(
     spark: SparkSession,
     data_dir: str,
     *,
+    platform: str = PLATFORM,
+    level: str = LEVEL,
     since: date = FIRST_INGESTION_DAY,
     until: date = YESTERDAY,
     start: int = 100,
     rows: int = 100,
 ) -> DataFrame:
     """Return one page of a search over a range of ingestion times. Both bounds count, and a date means midnight."""
-    products = catalogue.wanted_products(_products(spark, data_dir), tile_filter=())
+    products = catalogue.wanted_products(_products(spark, data_dir), Collection(platform, level), tile_filter=())
     in_range = {"ingested_at.gte": since, "ingested_at.lte": until}
     found = access.find_all(products, in_range, columns=["uuid", "title", "ingested_at"])
     return access.page_of(found, ["ingested_at", "uuid"], start, rows)
@@ -70,15 +74,22 @@ def title_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.split_titles(_products(spark, data_dir))
 
 
-def download_manifest(spark: SparkSession, data_dir: str, *, base_address: str = f"{HUB}/odata/v1") -> DataFrame:
+def download_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    platform: str = PLATFORM,
+    level: str = LEVEL,
+    base_address: str = f"{HUB}/odata/v1",
+) -> DataFrame:
     """List the wanted products that no job has recorded yet, with the links to fetch and check them."""
-    wanted = catalogue.wanted_products(_products(spark, data_dir))
+    wanted = catalogue.wanted_products(_products(spark, data_dir), Collection(platform, level))
     return catalogue.manifest(wanted, read_table(spark, data_dir, GRANULE), base_address)
 
 
-def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_coverage(spark: SparkSession, data_dir: str, *, platform: str = PLATFORM, level: str = LEVEL) -> DataFrame:
     """Show per ingestion day how much of the wanted catalogue is held, failed, pending or never seen."""
-    wanted = catalogue.wanted_products(_products(spark, data_dir))
+    wanted = catalogue.wanted_products(_products(spark, data_dir), Collection(platform, level))
     return catalogue.coverage_by_day(wanted, read_table(spark, data_dir, GRANULE))
 
 

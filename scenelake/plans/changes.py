@@ -1,4 +1,4 @@
-"""Checking and applying change requests and CSV uploads to the granule table."""
+"""Checking and applying change requests and CSV uploads to the books."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from scenelake.jobs import maintenance
 from scenelake.jobs.csv_load import load_uploads
 from scenelake.operators.changes import broken_granule_rules
 from scenelake.plans.workspace import Workspace
-from scenelake.schemas import CSV_UPLOAD, GRANULE, GRANULE_CHANGE, JOB
+from scenelake.schemas import BOOKS, CSV_UPLOAD, GRANULE, GRANULE_CHANGE, JOB, JOB_CHANGE
 from scenelake.sources import csv_files
 from scenelake.sources.tables import read_spread, read_table
 
@@ -25,6 +25,12 @@ def apply_granule_changes(spark: SparkSession, data_dir: str, *, work_dir: str |
     return maintenance.apply_changes(ledger, read_table(spark, data_dir, GRANULE_CHANGE))
 
 
+def apply_job_changes(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Merge an ordered batch of requests into the job table, giving each new job its id, and return the table."""
+    ledger = Workspace(spark, data_dir, work_dir).ledger(*BOOKS)
+    return maintenance.change_jobs(ledger, read_table(spark, data_dir, JOB_CHANGE))
+
+
 def granule_insert_defaults(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Insert new granules in bulk with the schema's defaults, refusing taken keys and invalid rows."""
     ledger = Workspace(spark, data_dir, work_dir).ledger(GRANULE)

@@ -3,11 +3,13 @@
 from datetime import date, datetime
 
 HUB = "https://hub.example"
+COLLECTIONS = (("S2", "Level-1C"), ("S2", "Level-2A"), ("S1", "Level-1"))
 
 TODAY = date(2021, 4, 12)
 YESTERDAY = date(2021, 4, 11)
 RUN_START = datetime(2021, 4, 12)
 SUPERVISION_TIME = datetime(2021, 4, 11, 22)
+VALIDATION_TIME = datetime(2021, 4, 1)
 
 FIRST_INGESTION_DAY = date(2021, 3, 1)
 FIRST_RUN_DAY = date(2021, 3, 4)

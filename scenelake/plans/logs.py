@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from scenelake.jobs.logbook import append_calls
 from scenelake.operators import logs
 from scenelake.operators.error_causes import cause_clusters
+from scenelake.operators.journeys import disk_usage, journeys, local_copies
 from scenelake.plans.workspace import Workspace
-from scenelake.schemas import DOWNLOAD_EVENT, GRANULE, JOB_LOG, LOG_CALL
-from scenelake.sources.tables import read_table
+from scenelake.schemas import CATALOGUE_PRODUCT, DOWNLOAD_EVENT, FEED_PAGE, GRANULE, JOB_LOG, LOG_CALL
+from scenelake.sources.feed import page_entries, parse_pages
+from scenelake.sources.tables import read_spread, read_table
 
 
 def append_job_log(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -58,5 +60,16 @@ def unconfirmed_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.uploads_never_confirmed(_log(spark, data_dir), read_table(spark, data_dir, GRANULE))
 
 
+def granule_journey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every scene through feed, notifications, log and books, to tell how far it got and when."""
+    entries = page_entries(parse_pages(read_spread(spark, data_dir, FEED_PAGE), with_dates=False))
+    return journeys(entries, *(read_table(spark, data_dir, table) for table in (DOWNLOAD_EVENT, JOB_LOG, GRANULE)))
+
+
+def download_disk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by day how the download disk fills, since a copy goes only after its upload and a failed one stays."""
+    return disk_usage(local_copies(_log(spark, data_dir)), read_table(spark, data_dir, CATALOGUE_PRODUCT))
+
+
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, JOB_LOG)

@@ -1,5 +1,7 @@
 """The results of the log plans, stated in DuckDB SQL."""
 
+from scenelake.plans.shared_sql import ENTRIES_CTE
+
 _FETCH_FAILED = r"regexp_full_match(summary, 'Fetch failed \S+')"
 
 _UPLOAD_LINES_CTE = r"""
@@ -79,3 +81,43 @@ SELECT uuid, job_id, worker, logged_at AS began_at, s3_location
 FROM last_begun b JOIN granule USING (uuid)
 WHERE download_status = 'SUCCESS' AND NOT EXISTS (
     SELECT 1 FROM upload_lines l WHERE l.verb = 'Stored' AND l.uuid = b.uuid AND l.logged_at >= b.logged_at)"""
+
+GRANULE_JOURNEY = f"""
+WITH {ENTRIES_CTE}, {_UPLOAD_LINES_CTE},
+listed AS (SELECT uuid, min(fetched_at) AS listed_at FROM entries GROUP BY ALL),
+notified AS (
+    SELECT uuid, min(event_time) FILTER (status = 'DOWNLOADING') AS started_at,
+           min(event_time) FILTER (status = 'SUCCESS') AS finished_at
+    FROM download_event WHERE uuid IS NOT NULL AND status IN ('DOWNLOADING', 'SUCCESS') GROUP BY ALL),
+logged AS (
+    SELECT uuid, min(logged_at) FILTER (verb = 'Storing') AS storing_at,
+           min(logged_at) FILTER (verb = 'Stored') AS stored_at
+    FROM upload_lines GROUP BY ALL)
+SELECT uuid, listed_at, started_at, finished_at, storing_at, stored_at,
+       CASE WHEN stored_at IS NOT NULL THEN 'STORED' WHEN storing_at IS NOT NULL THEN 'STORING'
+            WHEN finished_at IS NOT NULL THEN 'FINISHED' WHEN started_at IS NOT NULL THEN 'STARTED'
+            WHEN listed_at IS NOT NULL THEN 'LISTED' ELSE 'NONE' END AS furthest_stage, download_status
+FROM granule FULL JOIN listed USING (uuid) FULL JOIN notified USING (uuid) FULL JOIN logged USING (uuid)"""
+
+DOWNLOAD_DISK_USAGE = rf"""
+WITH {_UPLOAD_LINES_CTE},
+fetched AS (
+    SELECT job_id, split_part(summary, ' ', 3) AS uuid, min(logged_at) AS came FROM job_log
+    WHERE job_id IS NOT NULL AND regexp_full_match(summary, 'Fetch finished \S+') GROUP BY ALL),
+copies AS (
+    SELECT came, coalesce(size_bytes, 0) AS size,
+           (SELECT min(logged_at) FROM upload_lines u
+            WHERE verb = 'Stored' AND u.job_id = f.job_id AND u.uuid = f.uuid AND logged_at >= came) AS went
+    FROM fetched f LEFT JOIN catalogue_product USING (uuid)),
+days AS (SELECT came::DATE AS log_day FROM copies UNION SELECT went::DATE FROM copies WHERE went IS NOT NULL),
+moves AS (
+    SELECT came AS instant, size FROM copies UNION ALL SELECT went, -size FROM copies WHERE went IS NOT NULL
+    UNION ALL SELECT log_day::TIMESTAMP, 0 FROM days),
+peaks AS (
+    SELECT instant::DATE AS log_day, max(occupied)::BIGINT AS peak_bytes
+    FROM (SELECT instant, sum(size) OVER (ORDER BY instant) AS occupied FROM moves) GROUP BY ALL)
+SELECT log_day, count(*) FILTER (came::DATE = log_day) AS appeared, count(*) FILTER (went::DATE = log_day) AS removed,
+       peak_bytes, count(*) FILTER (coalesce(went::DATE > log_day, true)) AS end_files,
+       sum(if(coalesce(went::DATE > log_day, true), size, 0))::BIGINT AS end_bytes,
+       sum(if(went IS NULL, size, 0))::BIGINT AS stranded_bytes
+FROM peaks JOIN copies ON came::DATE <= log_day GROUP BY log_day, peak_bytes"""

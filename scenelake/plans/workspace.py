@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scenelake.jobs.books import start_books
+from scenelake.jobs.notifications import Notifier
 from scenelake.jobs.transfer import Transfer
-from scenelake.schemas import CSV_UPLOAD, FEED_PAGE, PRODUCT_FILE, Table
+from scenelake.schemas import CSV_UPLOAD, DOWNLOAD_EVENT, FEED_PAGE, PRODUCT_FILE, Table
 from scenelake.scratch import new_folder
 from scenelake.settings import DEFAULT_BUCKET
-from scenelake.sources.csv_files import archived_uploads, read_upload_files, stream_upload_files, write_upload_files
+from scenelake.sources.csv_files import archived_uploads, read_upload_files, stream_upload_files, unpack_uploads
 from scenelake.sources.downloads import read_downloads
 from scenelake.sources.feed import read_page_files, stream_page_files, write_page_files
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.ledger import Ledger
 from scenelake.sources.object_store import ObjectStore
-from scenelake.sources.tables import folder_ledger, read_spread, read_table, spread, stream_table, table_path
-
-MAX_UNPACKED_FILES = 200_000
+from scenelake.sources.tables import folder_ledger, read_spread, spread, stream_table, table_path
 
 _ALL_FILES = 2**31 - 1
 
@@ -56,16 +55,13 @@ class Workspace:
         return spread(stream_table(self.spark, self.data_dir, FEED_PAGE, files_per_batch), self.data_dir, FEED_PAGE)
 
     def upload_files(self) -> DataFrame:
-        """The CSV files. An archive is unpacked, unless it has more files than one machine should list."""
-        if not (folder := self._delivered(CSV_UPLOAD, "csv")):
-            archive, folder = read_spread(self.spark, self.data_dir, CSV_UPLOAD), new_folder(self.spark, "uploads")
-            if read_table(self.spark, self.data_dir, CSV_UPLOAD).count() > MAX_UNPACKED_FILES:
-                return archived_uploads(archive)
-            write_upload_files(archive, folder)
-        return read_upload_files(self.spark, folder)
+        """The CSV files. An archive is unpacked first."""
+        if folder := self._delivered(CSV_UPLOAD, "csv"):
+            return read_upload_files(self.spark, folder)
+        return unpack_uploads(read_spread(self.spark, self.data_dir, CSV_UPLOAD))
 
     def upload_stream(self) -> DataFrame:
-        """The CSV files as they land in their folder or in the archive. Each micro-batch takes all that wait."""
+        """The CSV files as they land in their folder or in the archive. A micro-batch sees all that wait."""
         if folder := self._delivered(CSV_UPLOAD, "csv"):
             return stream_upload_files(self.spark, folder)
         archive = stream_table(self.spark, self.data_dir, CSV_UPLOAD, files_per_batch=_ALL_FILES)
@@ -79,6 +75,10 @@ class Workspace:
         """From the product files to a bucket of the workspace's store."""
         return Transfer(self.downloads(), self.store, bucket)
 
+    def notifier(self) -> Notifier:
+        """Publishes a run's notifications where the monitors find them when this folder is their data."""
+        return Notifier(self.spark, table_path(self.folder, DOWNLOAD_EVENT))
+
     def _delivered(self, table: Table, extension: str) -> str | None:
         folder = f"{self.data_dir.rstrip('/')}/{table.name}.{extension}"
         return folder if SharedPath(self.spark, folder).exists() else None

@@ -165,6 +165,9 @@ BUCKET_OBJECT = Table.of(
 
 GRANULE_CHANGE = change_table(GRANULE)
 
+# A request names the job that it aims at as ``job_id``.
+JOB_CHANGE = change_table(replace(JOB, fields=(Field("job_id", "bigint"), *JOB.value_fields)))
+
 CSV_UPLOAD = Table.of("csv_upload", upload_id="bigint", received_at="timestamp_ntz", body="string")
 
 LOG_CALL = Table.of(
@@ -197,4 +200,5 @@ INPUTS = (
     CSV_UPLOAD,
     LOG_CALL,
     LEGACY_ROW,
+    JOB_CHANGE,
 )

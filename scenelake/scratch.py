@@ -37,14 +37,21 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def pin_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """Pin ``rows`` and compute the aggregate ``measure`` over them in the same pass.
+    """Pin ``rows`` and compute the aggregate ``measure`` over them in the same pass."""
+    pinned, [value] = pin_and_measure_all(rows, measure)
+    return pinned, value
 
-    Spark reports the value through its event queue, which drops events when it is overloaded. If no report comes,
-    the value is computed from the pinned rows instead.
+
+def pin_and_measure_all(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """The same for several aggregates.
+
+    Spark reports the values through its event queue, which drops events when it is overloaded. If no report comes,
+    they are computed from the pinned rows instead.
     """
-    observation, reports = Observation(), []
-    pinned = pin(rows.observe(observation, measure.alias("measure")))
-    waiting = Thread(target=lambda: reports.extend(observation.get.values()), daemon=True)
+    observation, reported = Observation(), {}
+    named = {f"measure_{number}": measure for number, measure in enumerate(measures)}
+    pinned = pin(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
+    waiting = Thread(target=lambda: reported.update(observation.get), daemon=True)
     waiting.start()
     waiting.join(_REPORT_WAIT_SECONDS)
-    return pinned, reports[0] if reports else pinned.agg(measure).first()[0]
+    return pinned, [reported[name] for name in named] if reported else list(pinned.agg(*measures).first())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import time as wall
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime, time, timedelta
+from typing import NamedTuple
 
 from scenelake.functions.tile_filter import DEFAULT_TILE_FILTER, TileFilter, read_filter
 
@@ -14,11 +15,24 @@ SWEEP_DAYS = 15
 CUTOFF = time(23, 30)
 PAGE_SIZE = 30
 IN_FLIGHT_LIMIT = 30
+SAVE_EVERY = 20_000
 
-# The products that are acquired, as the catalogue and as the start of a title name them. "?" is any one character.
+# The products that are acquired by default, as the catalogue names them.
 PLATFORM = "S2"
 LEVEL = "Level-1C"
-WANTED_TITLE_START = "S2?_MSIL1C"
+
+
+class Collection(NamedTuple):
+    """The products of one platform and processing level."""
+
+    platform: str = PLATFORM
+    level: str = LEVEL
+
+    @property
+    def title_start(self) -> str:
+        """How their titles start, where "?" is any one character. Only the optical platform's tell the level."""
+        level_code = f"MSIL{self.level.removeprefix('Level-')}" if self.platform == PLATFORM else ""
+        return f"{self.platform}?_{level_code}"
 
 
 @dataclass(frozen=True)
@@ -27,8 +41,8 @@ class RunSettings:
 
     ``today`` and ``start_time`` say when the run begins; nothing reads the date from the machine. ``budget`` is
     the most granules that one day's job may fetch (``None``: no limit). ``allow_repeat`` fetches held granules
-    again, and ``main_only`` leaves out the sweep of earlier days. ``save_every`` has the books saved after about so
-    many files, which bounds what a crash makes the run fetch again; by default they are saved once per wave.
+    again, and ``main_only`` leaves out the sweep of earlier days. The books are saved after ``save_every`` files at
+    the latest, which bounds what a crash makes the run fetch again.
     """
 
     today: date
@@ -38,16 +52,16 @@ class RunSettings:
     allow_repeat: bool = False
     main_only: bool = False
     tile_filter: TileFilter = DEFAULT_TILE_FILTER
-    title_start: str = WANTED_TITLE_START
+    collections: tuple[Collection, ...] = (Collection(),)
     sweep_days: int = SWEEP_DAYS
     start_time: time = time(0, 0)
     cutoff: time = CUTOFF
-    save_every: int | None = None
+    save_every: int = SAVE_EVERY
 
     def __post_init__(self) -> None:
         if self.budget is not None and self.budget < 0:
             raise ValueError(f"the budget cannot be negative: {self.budget}")
-        if self.save_every is not None and self.save_every < 1:
+        if self.save_every < 1:
             raise ValueError(f"the books cannot be saved every {self.save_every} files")
         if not self.bucket or "/" in self.bucket:
             raise ValueError(f"not a bucket name: {self.bucket!r}")
@@ -56,7 +70,7 @@ class RunSettings:
     @property
     def request(self) -> str:
         """What is to be fetched, apart from when and in which steps. A stopped run is resumed if this is the same."""
-        return repr(replace(self, start_time=time.min, cutoff=time.min, save_every=None))
+        return repr(replace(self, start_time=time.min, cutoff=time.min, save_every=1))
 
     @property
     def default_day(self) -> date:

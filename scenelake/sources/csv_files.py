@@ -7,7 +7,8 @@ and flat in stack depth for files of any size.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,45 +16,75 @@ from pyspark.sql.streaming import DataStreamReader
 
 from scenelake.functions.predicates import first_label
 from scenelake.functions.text import captured, once
+from scenelake.operators.chunks import gather, in_chunks
+from scenelake.operators.joins import Batch
 from scenelake.schemas import Table
+from scenelake.scratch import new_folder
 from scenelake.session import task_count
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.object_store import ObjectStore
-from scenelake.sources.tables import ANY_FILE_AGE
+from scenelake.sources.tables import ANY_FILE_AGE, SMALL_FILE_COST
 
 _FIELD = r'(?:(?:"[^"]*+")++|(?:[^",\r\n]++|\r(?!\n))*+)'
 _WELL_QUOTED = rf"^{_FIELD}(?:(?:,|\r?\n){_FIELD})*+\z"
 _LINE = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 _LINES_PER_BLOCK = 5000
+_BYTES_PER_TASK = 32 << 20
+
+# Uploads apply folder by folder, there by the number that ends their names, and then by name.
+UPLOAD_ORDER = ["folder", "upload_id", "file_name"]
+FILES_PER_FOLDER = 100_000
 
 
 def archived_uploads(archive: DataFrame) -> DataFrame:
     """Uploads that a table holds, in the form of ``read_upload_files``. Each is named ``upload-<upload_id>.csv``."""
-    return archive.select("upload_id", F.format_string("upload-%d.csv", "upload_id").alias("file_name"), "body")
+    name = F.format_string("upload-%d.csv", "upload_id")
+    return archive.select(F.lit("").alias("folder"), "upload_id", name.alias("file_name"), "body")
 
 
 def write_upload_files(archive: DataFrame, folder: str) -> None:
     """Export the uploads that a table holds to ``folder``, one file each."""
     SharedPath(archive.sparkSession, folder).make_folder()
     parent, _, name = folder.rstrip("/").rpartition("/")
-    files = archived_uploads(archive).select(
-        F.concat(F.lit(f"{name}/"), "file_name").alias("location"),
-        # Spark passes over files without bytes. An empty line means the same and is seen.
-        F.when(F.col("body") == "", "\n").otherwise(F.col("body")).cast("binary").alias("content"),
-    )
-    [(error,)] = ObjectStore(parent).put(files).agg(F.max("receipt.error_message")).collect()
-    if error is not None:
-        raise OSError(f"could not write all uploads to {folder}: {error}")
+    _export(archive, parent, F.lit(name))
+
+
+def unpack_uploads(archive: DataFrame) -> DataFrame:
+    """Export a table of uploads to the scratch space and read it from the files.
+
+    The files are spread over folders that are read one after another, so that no listing grows with the archive.
+    """
+    spark, folders = archive.sparkSession, max(1, math.ceil(archive.count() / FILES_PER_FOLDER))
+    root = new_folder(spark, "uploads")
+    for number in range(folders):
+        SharedPath(spark, f"{root}/{number}").make_folder()
+    _export(archive, root, F.pmod(F.xxhash64("upload_id"), F.lit(folders)))
+    return gather(read_upload_files(spark, f"{root}/{number}") for number in range(folders))
+
+
+def read_upload_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The CSV files at any depth of ``inbox``: ``folder``, ``upload_id``, ``file_name`` and ``body``.
+
+    A file is known by ``file_name``, its whole path below the inbox. The id is the number that ends the name.
+    """
+    files, size_bytes = SharedPath(spark, inbox).usage()
+    # Spark counts every file as megabytes, which would give small files thousands of nearly empty tasks.
+    tasks = math.ceil((size_bytes + files * SMALL_FILE_COST) / _BYTES_PER_TASK)
+    return _uploads(spark.read, SharedPath(spark, inbox)).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 
-def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``upload_id``, ``file_name`` and ``body`` of a folder's CSV files. The id is the number that ends the name."""
-    return _uploads(spark.read, folder)
+def stream_upload_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The same as they land. A micro-batch sees all waiting files, so that none overtakes another."""
+    return _uploads(spark.readStream.options(**ANY_FILE_AGE), SharedPath(spark, inbox))
 
 
-def stream_upload_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's CSV files as they land. A micro-batch takes all waiting files, so none overtakes another."""
-    return _uploads(spark.readStream.options(**ANY_FILE_AGE), folder)
+def upload_ranges(uploads: Batch, range_bytes: int) -> Iterator[Batch]:
+    """The uploads in order, as consecutive ranges of about ``range_bytes``."""
+    if uploads.max_bytes["body"] <= range_bytes:
+        return iter([uploads])
+    names = uploads.rows.select(UPLOAD_ORDER).orderBy(UPLOAD_ORDER).select("file_name")
+    size = max(1, int(uploads.max_rows * range_bytes / uploads.max_bytes["body"]))
+    return in_chunks(uploads.rows, names, ["file_name"], size)
 
 
 def split_lines(uploads: DataFrame, table: Table) -> DataFrame:
@@ -127,11 +158,24 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(quoted_fields, unquoted)).otherwise(F.split(line, ","))
 
 
-def _uploads(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _export(archive: DataFrame, root: str, folder: Column) -> None:
+    files = archived_uploads(archive).select(
+        F.concat_ws("/", folder, "file_name").alias("location"),
+        # Spark passes over files without bytes. An empty line means the same and is seen.
+        F.when(F.col("body") == "", "\n").otherwise(F.col("body")).cast("binary").alias("content"),
+    )
+    [(error,)] = ObjectStore(root).put(files).agg(F.max("receipt.error_message")).collect()
+    if error is not None:
+        raise OSError(f"could not write all uploads to {root}: {error}")
+
+
+def _uploads(reader: DataFrameReader | DataStreamReader, inbox: SharedPath) -> DataFrame:
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = reader.load(folder, "binaryFile", schema, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    name = F.col("_metadata.file_name")
-    number = captured(name, r"((?:(?<=-)-)?\d+)\.csv\z").try_cast("bigint")
-    uploads = files.select(number.alias("upload_id"), name, F.col("content").cast("string").alias("body"))
-    # Spark counts every file as megabytes, which would give small files thousands of nearly empty tasks.
-    return uploads.coalesce(2 * files.sparkSession.sparkContext.defaultParallelism)
+    files = reader.load(str(inbox), "binaryFile", schema, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    name = F.substr("path", F.lit(len(str(inbox).rstrip("/")) + 2))
+    return files.select(
+        F.regexp_replace(name, r"[^/]*\z", "").alias("folder"),
+        captured(name, r"((?:(?<=-)-)?\d+)\.csv\z").try_cast("bigint").alias("upload_id"),
+        name.alias("file_name"),
+        F.col("content").cast("string").alias("body"),
+    )

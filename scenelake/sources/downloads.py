@@ -13,40 +13,56 @@ from pyspark.sql import functions as F
 from scenelake.functions.files import base_name
 from scenelake.operators.joins import Batch
 from scenelake.schemas import PRODUCT_FILE
-from scenelake.scratch import new_folder, pin
+from scenelake.scratch import new_folder, pin, pin_and_measure
 from scenelake.session import task_count
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.object_store import FolderReader, ObjectStore, Reader, open_folder
 from scenelake.sources.tables import leaves_cores_idle
 
-_TABLE_FILE = "table_file"
-_MAX_LISTED_FILES = 50_000
+TABLE_FILE = "table_file"
 
 
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of product files. A small one is dealt out; a large one is made ready for ``holding``."""
+    """A Parquet table of product files. A small one is dealt out; in a large one, each row names its table file."""
     downloads = spark.read.schema(PRODUCT_FILE.ddl).parquet(path)
     if leaves_cores_idle(spark, path):
         return downloads.repartition(spark.sparkContext.defaultParallelism, "uuid")
-    return downloads.withColumn(_TABLE_FILE, F.col("_metadata.file_path"))
+    return downloads.withColumn(TABLE_FILE, F.col("_metadata.file_path"))
 
 
-def holding(downloads: DataFrame, wanted: Batch) -> DataFrame:
-    """The downloads, without the Parquet files of their table that hold no ``wanted`` product.
+def in_reading_order(wanted: Batch, downloads: DataFrame) -> DataFrame:
+    """Each wanted ``uuid`` once, in an order in which any run of them lies in few table files, and with that file.
 
-    Which files those are is told from the uuids alone, so one day's job does not read the content of all other days.
-    If too few files are left to keep every core storing objects, their wanted rows are dealt out.
+    Files are taken about as many at a time as there are cores, so that a run of products still keeps all cores busy.
     """
-    if _TABLE_FILE not in downloads.columns:
-        return downloads
-    near = wanted.narrow(downloads, ["uuid"])
-    files = [name for (name,) in near.select(_TABLE_FILE).distinct().take(_MAX_LISTED_FILES + 1)]
-    if len(files) > _MAX_LISTED_FILES:
-        return downloads.drop(_TABLE_FILE)
-    in_files = F.col(_TABLE_FILE).isin(files)
-    if len(files) < downloads.sparkSession.sparkContext.defaultParallelism:
-        return near.where(in_files).drop(_TABLE_FILE).repartition(task_count(downloads), "uuid")
-    return downloads.where(in_files).drop(_TABLE_FILE)
+    products, draw = wanted.rows.select("uuid").distinct(), F.xxhash64("uuid")
+    if TABLE_FILE not in downloads.columns:
+        return products.orderBy(draw)
+    places = wanted.narrow(downloads.select("uuid", TABLE_FILE), ["uuid"])
+    located, files = pin_and_measure(products.join(places, "uuid", "left"), F.approx_count_distinct(TABLE_FILE))
+    turns = max(1, files // downloads.sparkSession.sparkContext.defaultParallelism)
+    return located.orderBy(F.pmod(F.xxhash64(TABLE_FILE), F.lit(turns)), draw)
+
+
+def ordered_downloads(downloads: DataFrame, orders: DataFrame) -> DataFrame:
+    """The downloads that one chunk of ``orders`` names, with the orders' columns.
+
+    A chunk is small enough to be broadcast, so the content stays in the task that reads it, and only the table files
+    that hold an ordered product are opened. Which those are is told from the uuids alone, unless the orders know it.
+    If a whole transfer lies in too few files to keep the cores busy, its rows are dealt out.
+    """
+    terms = F.broadcast(orders.drop(TABLE_FILE))
+    # Spark moves a semi join down to the scan, past any shuffle that the table has been through.
+    how = "left_semi" if terms.columns == ["uuid"] else "inner"
+    if TABLE_FILE not in downloads.columns:
+        return downloads.join(terms, "uuid", how)
+    is_whole = TABLE_FILE not in orders.columns
+    located = downloads.join(terms, "uuid", "left_semi") if is_whole else orders
+    files = [name for (name,) in located.select(TABLE_FILE).dropna().distinct().collect()]
+    found = downloads.where(F.col(TABLE_FILE).isin(files)).drop(TABLE_FILE).join(terms, "uuid", how)
+    if is_whole and len(files) < downloads.sparkSession.sparkContext.defaultParallelism:
+        return found.repartition(task_count(found), "uuid")
+    return found
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import errno
 import hashlib
 import sys
 import time
@@ -48,7 +49,6 @@ _RECEIPT = pa.struct(
     }
 )
 _LISTING = pa.schema({"object_path": pa.string(), "size_bytes": pa.int64(), "checksum": pa.string()})
-_MAX_NAME_BYTES = 255
 _INPUTS = ["location", "content", "published_checksum"]
 
 
@@ -71,15 +71,17 @@ class ObjectStore:
         * STORED;
         * UNREADABLE: the content is null or ``read`` raised, where ``error_code`` is a refusal's HTTP status;
         * MISMATCH: its MD5 differs from the optional column ``published_checksum``, so it stays out of the store;
-        * REFUSED: the store raised;
+        * REFUSED: the store raised, as for a key too long for it, or the key would lead out of its bucket;
         * POSTPONED: its turn came after the Unix time ``deadline``.
 
         A failure costs one file, never the task. Objects appear whole or not at all, so a repeated task is harmless.
-        The result is lazy: pin it before using it twice.
+        Each task follows the optional column ``turn``. The result is lazy: pin it before using it twice.
         """
         root = str(SharedPath(files.sparkSession, self.root))
         if "published_checksum" not in files.columns:
             files = files.withColumn("published_checksum", F.lit(None).cast("string"))
+        if "turn" in files.columns:
+            files = files.sortWithinPartitions("turn")
         kept = files.drop("content", "published_checksum").schema
         task = partial(_put_batches, root, self.files_per_task, deadline, read)
         return files.mapInArrow(task, StructType([*kept, StructField("receipt", from_arrow_type(_RECEIPT))]))
@@ -113,16 +115,20 @@ def open_folder(address: str) -> tuple[arrow_fs.FileSystem, str]:
 
 
 def file_name(key: str) -> str:
-    """The key itself, or a digest of it if no file can bear that name. No key leads outside its bucket."""
-    if key in ("", ".", "..") or "/" in key or "\0" in key or len(key.encode()) > _MAX_NAME_BYTES:
-        return "key-" + hashlib.sha256(key.encode()).hexdigest()
+    """The key, if it is one name. Any other could lead outside its bucket, and raises ``OSError``."""
+    if key in ("", ".", "..") or "/" in key or "\0" in key:
+        raise _UnsafeKey(f"no object can be named {key!r}")
     return key
 
 
 def object_path(location: str) -> str:
-    """The path below the store's root at which ``bucket/key`` lies."""
+    """The path below the store's root at which ``bucket/key`` lies. The key may name folders."""
     bucket, _, key = location.partition("/")
-    return f"{file_name(bucket)}/{file_name(key)}"
+    return "/".join(map(file_name, [bucket, *key.split("/")]))
+
+
+class _UnsafeKey(OSError):
+    """A key names no object inside its bucket."""
 
 
 class _Unreadable(Exception):
@@ -254,7 +260,11 @@ def _inspect_batches(read: Reader, threads: int, batches: Iterator[pa.RecordBatc
             for chunk in read(location):
                 digest.update(chunk)
                 size += len(chunk)
-        except FileNotFoundError:
+        except (FileNotFoundError, _UnsafeKey):
+            return None
+        except OSError as error:
+            if error.errno != errno.ENAMETOOLONG:
+                raise
             return None
         return {"object_path": location, "size_bytes": size, "checksum": digest.hexdigest()}
 

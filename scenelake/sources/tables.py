@@ -14,6 +14,8 @@ from scenelake.sources.ledger import Days, Ledger
 
 # Left alone, a stream passes over a file that lands with a time stamp a week older than the newest file's.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# What opening a file costs, in bytes read, where files are many and small.
+SMALL_FILE_COST = 64 << 10
 
 _ROW_GROUP_BYTES = 128 << 20
 

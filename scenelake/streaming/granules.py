@@ -2,55 +2,65 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.jobs.csv_load import record_changes, typed_records
+from scenelake.jobs.csv_load import record_changes, typed_records, without_receipt
 from scenelake.jobs.transfer import Transfer
 from scenelake.jobs.uploads import upload_summary
 from scenelake.operators.joins import Batch
-from scenelake.operators.lifecycle import granules_in_state, latest_states
 from scenelake.schemas import GRANULE, Table
-from scenelake.sources.ledger import Append, Change, Ledger, Upsert
+from scenelake.sources.csv_files import upload_ranges
+from scenelake.sources.ledger import Append, Change, Ledger, Update
+from scenelake.streaming.news import granule_news
 from scenelake.streaming.sink import LedgerStream
 
 UPLOAD_RESULT = Table.of(
     "upload_result", uuid="string", outcome="string", checksum="string", size_bytes="bigint", s3_location="string"
 )
 
+_CSV_BYTES_PER_CORE = 32 << 20
 
-def track_granule_state(ledger: Ledger, events: DataFrame) -> LedgerStream:
-    """Merge notifications into the granule table. The state holds each granule's latest event, so a late one loses."""
-
-    def changes_for(states: Batch) -> list[Change]:
-        return [Upsert(GRANULE, granules_in_state(ledger.read(GRANULE, near=states), states.join_side()))]
 
-    states = latest_states(events).select("uuid", "status", "downloaded_at", "checksum")
-    return LedgerStream("granule_state", ledger, states, changes_for)
+def track_granule_state(ledger: Ledger, events: DataFrame) -> LedgerStream:
+    """Merge notifications into the granule table, without reading it. What other jobs set stays until there is news."""
+    return LedgerStream("granule_state", ledger, granule_news(events), lambda news: [Update(GRANULE, news.rows)])
 
 
 def upload_on_completion(ledger: Ledger, events: DataFrame, transfer: Transfer) -> LedgerStream:
-    """Store each product's file on its first SUCCESS notice, and record the outcome in ``upload_result``.
+    """Store each product's file on its first SUCCESS notice, and record each chunk's outcomes in ``upload_result``.
 
     That table is also what tells a repeated notice from a first one, so the stream needs no state.
     """
 
-    def changes_for(finished: Batch) -> list[Change]:
+    def portions(finished: Batch) -> Iterator[Batch]:
         if UPLOAD_RESULT in ledger:
             finished = Batch.of(ledger.unrecorded(finished, UPLOAD_RESULT))
-        return [Append(UPLOAD_RESULT, transfer.fetch(finished).select("uuid", *upload_summary()))]
+        return transfer.chunks(finished)
+
+    def changes_for(chunk: Batch) -> list[Change]:
+        return [Append(UPLOAD_RESULT, transfer.fetch_chunk(chunk).select("uuid", *upload_summary()))]
 
     notices = events.where((F.col("status") == "SUCCESS") & F.col("uuid").isNotNull()).select("uuid")
-    return LedgerStream("upload_queue", ledger, notices, changes_for, reduce=lambda uuids: uuids.distinct())
+    return LedgerStream("upload_queue", ledger, notices, changes_for, lambda uuids: uuids.distinct(), portions)
 
 
-def upsert_csv_files(ledger: Ledger, uploads: DataFrame, table: Table = GRANULE) -> LedgerStream:
-    """Apply CSV files as they land, each exactly once. Only the rows that a batch names are written."""
+def upsert_csv_files(
+    ledger: Ledger, uploads: DataFrame, table: Table = GRANULE, range_bytes: int | None = None
+) -> LedgerStream:
+    """Apply CSV files as they land, each exactly once. Only the rows that they name are written.
+
+    A backlog is worked off in order, in ranges of about ``range_bytes`` that are each a commit of their own.
+    """
+    range_bytes = range_bytes or _CSV_BYTES_PER_CORE * ledger.spark.sparkContext.defaultParallelism
+
+    def portions(waiting: Batch) -> Iterator[Batch]:
+        for some in upload_ranges(waiting, range_bytes):
+            yield Batch.of(typed_records(without_receipt(ledger, some.rows, table), table))
 
     def changes_for(records: Batch) -> list[Change]:
         return record_changes(ledger, records, table)
 
-    parse = partial(typed_records, table=table)
-    return LedgerStream(f"csv_upsert_{table.name}", ledger, uploads, changes_for, reduce=parse)
+    return LedgerStream(f"csv_upsert_{table.name}", ledger, uploads, changes_for, portions=portions)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scenelake.operators.joins import Batch
 from scenelake.session import session_defaults, session_settings
-from scenelake.sources.ledger import Change, Ledger, Note
+from scenelake.sources.ledger import Change, Ledger, Note, retry_on_conflict
+from scenelake.sources.tables import SMALL_FILE_COST
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILE_COST = "spark.sql.files.openCostInBytes"
 
 # Late events are never dropped, so state grows with the granules seen and belongs on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -30,7 +33,10 @@ class LedgerStream:
     Each micro-batch goes through ``reduce``, if there is one, and is pinned. ``changes_for`` turns it into changes,
     and they are committed together with the batch's number. Spark may hand over the last batch again after a stop;
     the number shows that it is saved already. The stream's checkpoint lies in the ledger under its ``name``, so
-    starting the same stream again resumes it.
+    starting the same stream again resumes it. Other jobs may commit to the same ledger, and tables, at any time.
+
+    ``portions`` cuts a micro-batch into bounded units of work, each with a commit of its own. It must leave out what
+    is saved already, since the batch's number no longer tells.
     """
 
     name: str
@@ -38,6 +44,7 @@ class LedgerStream:
     rows: DataFrame
     changes_for: Callable[[Batch], Sequence[Change]]
     reduce: Callable[[DataFrame], DataFrame] | None = None
+    portions: Callable[[Batch], Iterable[Batch]] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``; by default, stop when no input is waiting."""
@@ -46,9 +53,24 @@ class LedgerStream:
             .option("checkpointLocation", f"{self.ledger.root}/_streams/{self.name}")
             .foreachBatch(self._commit)
         )
-        with session_defaults(self.rows.sparkSession, _STATE_DEFAULTS):
+        with session_defaults(self.rows.sparkSession, _STATE_DEFAULTS | {_FILE_COST: str(SMALL_FILE_COST)}):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
+    @contextmanager
+    def running(self, every: str = "100 milliseconds") -> Iterator[Callable[[], None]]:
+        """Keep the stream up within a ``with`` block, which gets a function that waits until all input is processed."""
+        query = self.start(every)
+
+        def wait() -> None:
+            # The first wait may end on a look for input that began before the call; the second cannot.
+            for _ in range(2):
+                query.processAllAvailable()
+
+        try:
+            yield wait
+        finally:
+            query.stop()
+
     def catch_up(self) -> Ledger:
         """Process all waiting input, then stop."""
         spark = self.rows.sparkSession
@@ -58,10 +80,18 @@ class LedgerStream:
         return self.ledger
 
     def _commit(self, rows: DataFrame, batch_id: int) -> None:
-        last_batch = f"stream.{self.name}.last_batch"
+        saved = Note(f"stream.{self.name}.last_batch", batch_id)
         # A stateful stream runs without adaptive execution, but from here on this is batch work.
         with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             # A batch that is saved already must still be computed, because computing it advances the stream's state.
             batch = Batch.of(self.reduce(rows) if self.reduce else rows)
-            if batch.max_rows and batch_id > self.ledger.notes.get(last_batch, -1):
-                self.ledger.commit(*self.changes_for(batch), Note(last_batch, batch_id))
+            self.ledger.refresh()
+            if batch.max_rows and self.portions:
+                for portion in self.portions(batch):
+                    self._save(portion, saved)
+            elif batch.max_rows and batch_id > self.ledger.notes.get(saved.name, -1):
+                self._save(batch, saved)
+
+    @retry_on_conflict
+    def _save(self, batch: Batch, saved: Note) -> None:
+        self.ledger.commit(*self.changes_for(batch), saved)

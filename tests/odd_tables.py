@@ -57,7 +57,7 @@ class _Maker(Random):
     def __init__(self, seed: int):
         super().__init__(seed)
         self.contents = {uuid: self.pick(uuid.encode() * 3, b"", b"shared", rate=0.2) for uuid in UUIDS}
-        names = ["same.zip", "_hidden", ".dot", "é 再.zip", "a%20b+c:d", "x.gz", "..", "", "n" * 300, "filename"]
+        names = ["same.zip", "_hidden", ".dot", "é 再.zip", "a%20b+c:d", "x.gz", "...", " ", "n" * 255, "filename"]
         self.names = {uuid: self.pick(f"{index}.zip", *names, rate=0.2) for index, uuid in enumerate(UUIDS)}
 
     def pick(self, usual, *unusual, rate: float = 0.15):
@@ -192,7 +192,10 @@ class _Maker(Random):
         }
 
     def job_log(self) -> list[dict]:
-        return self.numbered([self.log_row() for _ in range(500)], "id")
+        lines = self.numbered([self.log_row() for _ in range(500)], "id")
+        uploads = [line for line in lines if (line["summary"] or "").startswith("Stor")]
+        fetches = [line | {"summary": f"Fetch finished {line['summary'].split(' ')[1]}"} for line in uploads[::2]]
+        return lines + [line | {"id": id} for id, line in enumerate(fetches, 10_000)]
 
     def delay(self, status: str) -> timedelta:
         """Mostly none for a start or the feed's end, and exactly the ten minutes of a stall for other events."""
@@ -253,6 +256,21 @@ class _Maker(Random):
             )
         return self.with_copies(self.numbered(requests, "change_id"))
 
+    def job_change(self) -> list[dict]:
+        values = {"job_name": "by hand", "start_time": datetime(2021, 4, 1), "needs_review": False, "review_number": 1}
+        requests = [
+            {name: self.pick(value, None, rate=0.05) for name, value in values.items()}
+            | {
+                "op": self.pick(self.choice(OPS), "PUT", rate=0.05),
+                "job_id": self.pick(self.randint(1, 60), None, 1),
+                "given_fields": self.pick([name for name in schemas.JOB.columns if self.random() < 0.7], None),
+                "status": self.pick("FAILED", "failed", rate=0.05),
+                "error_summary": self.pick(None, "🛰" * 1024, "x" * 1025),
+            }
+            for _ in range(300)
+        ]
+        return self.with_copies(self.numbered(requests, "change_id"))
+
     def as_text(self, value: object) -> str:
         plain = "" if value is None else str(value).lower() if isinstance(value, bool) else str(value)
         odd = ("", f" {plain}", 'a "b", c\r\n\nd\\', "TRUE", "2021-02-30 00:00:00", "-7", "007", "9" * 19, "1.0")

@@ -1,3 +1,4 @@
+import time as wall
 from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime, time, timedelta
@@ -6,16 +7,21 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from scenelake.jobs.acquisition import Acquisition, RunStopped
 from scenelake.jobs.feed_ingest import UNUSABLE_PAGE
+from scenelake.jobs.notifications import Notifier
 from scenelake.jobs.transfer import Transfer
+from scenelake.operators.admission import sweep_plan
 from scenelake.operators.audits import audit_books, orphans
 from scenelake.operators.logs import uploads_never_confirmed
 from scenelake.plans import acquisition as plans
-from scenelake.plans.acquisition_sql import GRANULES_AFTER_CATCH_UP
+from scenelake.plans.acquisition_sql import COLLECTION_NOTIFICATIONS, GRANULES_AFTER_CATCH_UP
+from scenelake.plans.streams import stream_job_completion
 from scenelake.schemas import BOOKS, FEED_PAGE, GRANULE, JOB, JOB_LOG, PRODUCT_FILE
-from scenelake.settings import RunClock, RunSettings
+from scenelake.settings import Collection, RunClock, RunSettings
+from scenelake.sources.downloads import Fetcher
 from scenelake.sources.ledger import Ledger, Replace
 from scenelake.sources.literals import local_rows
 from scenelake.sources.tables import read_table
@@ -50,8 +56,10 @@ class World:
                 Replace(JOB, local_rows(self.spark, JOB, [job])),
             )
 
-    def run(self, settings=SETTINGS, **options) -> Acquisition:
-        return Acquisition(Ledger(self.spark, self.root), Transfer(self.files, self.store), settings, **options)
+    def run(self, settings=SETTINGS, read=None, **options) -> Acquisition:
+        """With ``read``, the files come from that function of the uuid, one at a time."""
+        transfer = Transfer(self.files, self.store, fetcher=read and Fetcher(F.col("uuid"), read, in_flight=1))
+        return Acquisition(Ledger(self.spark, self.root), transfer, settings, **options)
 
     def read(self, table):
         return Ledger(self.spark, self.root).read(table)
@@ -142,6 +150,74 @@ def test_waves_equal_days_one_after_another(ledger, store, budget, allow_repeat)
     assert world.objects().keys() == stored
 
 
+def test_a_midnight_granule_that_fails_once_is_really_fetched_again_by_its_other_day(ledger, store, tmp_path):
+    world = World(ledger, store, [(day, "a", at(MIDDLE, 0)) for day in (OLDEST, MIDDLE)])
+    failed_once = tmp_path / "failed-once"
+
+    def read(uuid):
+        if not failed_once.exists():
+            failed_once.touch()
+            raise TimeoutError("made-up timeout")
+        yield b"second try"
+
+    notifier = Notifier(ledger.spark, str(tmp_path / "events"))
+    results = world.run(read=read, notifier=notifier).nightly(world.pages).orderBy("job_id")
+    assert results.select("decision", "download_status").collect() == [("INSERT", "ERROR"), ("RETRY", "SUCCESS")]
+    granule = world.read(GRANULE).select("download_status", "checksum", "downloader_job_id")
+    assert granule.collect() == [("SUCCESS", md5(b"second try"), 2)]
+    assert sorted(world.read(JOB_LOG).where("summary = 'Fetch started a'").select("job_id").collect()) == [(2,), (3,)]
+    assert [f"{row['job_id']} {row['status']}" for row in notifier.read().orderBy("event_id").collect()] == [
+        *("1 FEED_END", "2 NOT_STARTED", "2 DOWNLOADING", "2 ERROR"),
+        *("3 DOWNLOADING", "3 SUCCESS", "2 FEED_END", "3 FEED_END"),
+    ]
+
+
+def test_a_day_whose_feed_was_read_in_part_is_still_owed(ledger, store):
+    world = World(ledger, store, [(day, f"of{day.day}", at(day, 1)) for day in SETTINGS.days])
+    world.run().nightly(world.pages, missing_pages={OLDEST: 2})
+    assert len(world.objects()) == 3
+    failed = world.read(JOB).where("status = 'FAILED'").select("date_handled", "error_summary")
+    assert failed.collect() == [(OLDEST, "Feed read left incomplete. Missing pages: 2")]
+    owed = sweep_plan(SETTINGS.days, world.read(JOB), world.read(GRANULE)).where("lacks_success")
+    assert owed.select("plan_day").collect() == [(OLDEST,)]
+
+
+def test_a_failure_before_any_job_exists_is_logged_once_with_its_trace(spark, odd_dir, tmp_path):
+    for table in (*BOOKS, PRODUCT_FILE):
+        (tmp_path / f"{table.name}.parquet").symlink_to(f"{odd_dir}/{table.name}.parquet")
+    (tmp_path / "catalogue_product.parquet").write_text("a damaged file, made up for the test")
+    for plan in (plans.acquire_default_day, plans.acquire_collections_journal):
+        with pytest.raises(Exception) as raised:
+            plan(spark, str(tmp_path), work_dir=str(tmp_path / plan.__name__))
+        log = read_table(spark, str(tmp_path / plan.__name__), JOB_LOG)
+        [line] = log.exceptAll(read_table(spark, odd_dir, JOB_LOG)).collect()
+        assert (line["job_id"], line["log_level"]) == (None, "ERROR") and str(raised.value).startswith(line["summary"])
+        assert "Traceback" in line["details"]
+
+
+def test_platform_and_level_choose_among_the_feeds_entries(ledger, store):
+    world = World(ledger, store, [(MAIN, "a", at(MAIN, 1))])
+    for level, offered in (("Level-2A", 0), ("Level-1C", 1)):
+        settings = replace(SETTINGS, main_only=True, collections=(Collection("S1", "Level-1"), Collection("S2", level)))
+        assert world.run(settings).nightly(world.pages).count() == offered
+
+
+def test_collections_are_booked_as_they_come_and_a_monitor_can_follow_the_run(spark, sample_dir, tmp_path):
+    published = plans.acquire_collections_journal(spark, sample_dir, work_dir=str(tmp_path))
+    assert_same_rows(published.drop("job_id", "event_time"), sql_rows(sample_dir, COLLECTION_NOTIFICATIONS))
+    steps = published.select("uuid", "step", "event_time").collect()
+    assert sorted(steps) == sorted(steps, key=lambda row: (row["uuid"], row["event_time"], row["step"]))
+
+    books = Ledger(spark, str(tmp_path / "ledger"))
+    versions = (Ledger(spark, books.root, version + 1).read(GRANULE) for version in range(books.version))
+    held = {granules.where("download_status = 'SUCCESS'").count() for granules in versions}
+    collections = published.where("status = 'SUCCESS'").select("platform_name", "processing_level").distinct()
+    assert len(held) == 1 + collections.count() > 2
+    new_jobs = by_key(books.read(JOB).join(read_table(spark, sample_dir, JOB), "id", "anti"), "id")
+    assert {job["status"] for job in new_jobs.values()} == {"SUCCESS"}
+    assert by_key(stream_job_completion(spark, str(tmp_path)), "job_id").keys() == new_jobs.keys()
+
+
 def test_a_budget_of_zero_fetches_nothing(ledger, store):
     world = World(ledger, store, [(MAIN, "a", at(MAIN, 1))])
     assert world.run(replace(SETTINGS, budget=0, main_only=True)).nightly(world.pages).isEmpty()
@@ -165,6 +241,28 @@ def test_the_cutoff_fails_the_running_job_and_starts_no_further_day(ledger, stor
     assert len(world.jobs()) == 1
 
 
+def test_a_cutoff_in_mid_sweep_leaves_earlier_days_done_and_later_ones_without_a_job(ledger, store):
+    settings, deadlines = replace(SETTINGS, sweep_days=4), []
+    world = World(ledger, store, [(day, f"{n}-{k}", at(day, 1)) for n, day in enumerate(settings.days) for k in "ab"])
+
+    class SweepClock(RunClock):
+        """Gives each transfer a few seconds until the cut-off."""
+
+        def unix_time_at(self, moment):
+            deadlines.append(wall.time() + 5)
+            return deadlines[-1]
+
+    def read(uuid):
+        wall.sleep(max(0, deadlines[-1] - wall.time()) if uuid.startswith("2") else 0)
+        yield b"content"
+
+    results = world.run(settings, read, clock=SweepClock(at(SETTINGS.today, 23))).nightly(world.pages)
+    assert world.jobs() == list(zip(settings.days, ["SUCCESS", "SUCCESS", "FAILED"]))
+    assert sorted(name[0] for name in world.objects()) == ["0", "0", "1", "1", "2"] and results.count() == 5
+    granules, jobs, log = map(world.read, BOOKS)
+    assert orphans(granules, log, jobs).isEmpty() and log.where("summary = 'Job started'").count() == 3
+
+
 @pytest.mark.parametrize("killed", [False, True], ids=["asked to stop", "killed"])
 def test_a_restart_fetches_only_what_was_not_saved(ledger, store, monkeypatch, killed):
     listings = [(OLDEST, "early", at(OLDEST, 1)), (MAIN, "late", at(MAIN, 1))]
@@ -196,22 +294,22 @@ def test_a_restart_fetches_only_what_was_not_saved(ledger, store, monkeypatch, k
     assert set(starts.values()) == {1}
 
 
-def test_a_wave_that_is_saved_in_parts_resumes_after_the_last_saved_part(ledger, store):
+def test_a_day_that_is_saved_in_chunks_resumes_after_the_last_saved_chunk(ledger, store):
     uuids = [f"u{n}" for n in range(24)]
     listings = [(day, uuid, at(MIDDLE, 0)) for day in (OLDEST, MIDDLE) for uuid in uuids]
     world, save = World(ledger, store, listings, unreadable=set(uuids[:12])), count(1)
     with pytest.raises(RunStopped):
-        world.run(replace(SETTINGS, save_every=20), stop_requested=lambda: next(save) == 4).nightly(world.pages)
+        world.run(replace(SETTINGS, save_every=20), stop_requested=lambda: next(save) == 3).nightly(world.pages)
     saved = by_key(world.read(GRANULE))
     written_at = {uuid: path.stat().st_mtime_ns for uuid, path in world.objects().items() if uuid in saved}
-    assert 0 < len(written_at) < len(saved) < len(uuids)
+    assert 0 < len(written_at) < len(saved) == 20
 
     results = world.run().nightly(world.pages).select("query_day", "uuid", "decision")
     later_decisions = [(MIDDLE, uuid, "RETRY" if uuid in uuids[:12] else "SKIP") for uuid in uuids]
     assert sorted(results.collect()) == sorted([(OLDEST, uuid, "INSERT") for uuid in uuids] + later_decisions)
-    assert [status for _, status in world.jobs()] == ["SUCCESS", "FAILED", "FAILED", "SUCCESS", "SUCCESS"]
+    assert [status for _, status in world.jobs()] == ["SUCCESS", "FAILED", "SUCCESS", "SUCCESS"]
     assert {uuid: world.objects()[uuid].stat().st_mtime_ns for uuid in written_at} == written_at
-    assert world.read(JOB_LOG).where("summary LIKE 'Fetch started %'").count() == len(uuids)
+    assert world.read(JOB_LOG).where("summary LIKE 'Fetch started %'").count() == len(uuids) + len(uuids[:12])
 
 
 def test_catching_up_gives_new_granules_their_days_job(spark, odd_dir, tmp_path):

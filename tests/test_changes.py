@@ -11,13 +11,24 @@ from scenelake.jobs import maintenance
 from scenelake.jobs.books import start_books
 from scenelake.jobs.csv_load import CSV_RECEIPT, REJECTED_RECORD, load_uploads
 from scenelake.jobs.logbook import Line, log_lines
-from scenelake.plans import workspace
 from scenelake.plans.changes import csv_upsert_granules, granule_update_by_key
 from scenelake.plans.changes_sql import CSV_UPSERT_GRANULES, GRANULE_UPDATE_BY_KEY
-from scenelake.schemas import CATALOGUE_PRODUCT, CSV_UPLOAD, GRANULE, GRANULE_CHANGE, JOB, JOB_LOG, change_table
+from scenelake.schemas import (
+    BOOKS,
+    CATALOGUE_PRODUCT,
+    CSV_UPLOAD,
+    GRANULE,
+    GRANULE_CHANGE,
+    JOB,
+    JOB_CHANGE,
+    JOB_LOG,
+    change_table,
+)
+from scenelake.sources import csv_files
 from scenelake.sources.csv_files import read_upload_files, split_fields, split_lines, write_upload_files
 from scenelake.sources.literals import local_rows
 from scenelake.sources.tables import read_table
+from scenelake.streaming.granules import upsert_csv_files
 from tests.support import assert_same_rows, by_key, rows_of, sql_rows, write_table
 
 NEW_ROW = {field.name: field.default for field in GRANULE.fields}
@@ -156,10 +167,64 @@ def test_files_apply_in_order_once_each_with_receipts_and_reasons(spark, ledger,
     assert reasons == {"field_count": 1, "title_missing": 1, "uuid_null": 1, "header_lacks_key": 1}
 
 
-def test_an_archive_too_large_to_unpack_loads_all_the_same(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(workspace, "MAX_UNPACKED_FILES", 10)
-    monkeypatch.delattr(workspace, "write_upload_files")
+def test_an_archive_is_read_from_files_however_many_folders_it_fills(spark, odd_dir, monkeypatch):
+    folders = []
+    monkeypatch.setattr(csv_files, "FILES_PER_FOLDER", 20)
+    monkeypatch.setattr(csv_files, "read_upload_files", lambda *at: folders.append(at) or read_upload_files(*at))
     assert_same_rows(csv_upsert_granules(spark, odd_dir), sql_rows(odd_dir, CSV_UPSERT_GRANULES))
+    assert len(folders) > 1
+
+
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_namesakes_in_different_folders_all_load_in_order_of_their_paths(spark, ledger, tmp_path, streamed):
+    inbox = tmp_path / "in box %20é"
+
+    def load(files):
+        for path, records in files.items():
+            (inbox / path).parent.mkdir(parents=True, exist_ok=True)
+            (inbox / path).write_text(f"uuid,title\n{records}\n")
+        if streamed:
+            upsert_csv_files(ledger, csv_files.stream_upload_files(spark, str(inbox))).catch_up()
+        else:
+            load_uploads(ledger, read_upload_files(spark, str(inbox)))
+        return dict(ledger.read(GRANULE).select("uuid", "title").collect())
+
+    assert load({"mon/granules.csv": "a,mon"}) == {"a": "mon"}
+    later = {"tue/granules.csv": "a,tue", "tue/part-2.csv": "b,tue", "wed/part-1.csv": "b,wed"}
+    assert load(later) == {"a": "tue", "b": "wed"}
+    assert by_key(ledger.read(CSV_RECEIPT), "file_name").keys() == {"mon/granules.csv", *later}
+
+
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_job_requests_equal_a_replay_one_by_one(spark, ledger, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    granules, jobs, log, requests = (read_table(spark, data_dir, table) for table in (*BOOKS, JOB_CHANGE))
+    referenced = {row["downloader_job_id"] for row in granules.collect()} | {row["job_id"] for row in log.collect()}
+    expected, posted, refused = by_key(jobs, "id"), {}, set()
+    next_id = max(expected) + 1
+    for change_id, change in sorted(by_key(requests.distinct(), "change_id").items()):
+        op, target = change["op"], expected.get(change["job_id"])
+        base = {field.name: field.default for field in JOB.fields} | {"id": next_id} if op == "post" else target
+        row = base and base | {name: change[name] for name in JOB.columns[1:] if name in (change["given_fields"] or ())}
+        if op == "delete" and target and target["id"] not in referenced:
+            del expected[target["id"]]
+        elif op in ("post", "put") and row and obeys_job_rules(row):
+            expected[row["id"]] = row
+            if op == "post":
+                posted[change_id], next_id = next_id, next_id + 1
+        else:
+            refused.add(change_id)
+
+    for _ in range(2):
+        assert by_key(maintenance.change_jobs(start_books(ledger, data_dir), requests), "id") == expected
+    assert dict(ledger.read(maintenance.POSTED_JOB).collect()) == posted != {}
+    assert by_key(ledger.read(maintenance.refused_changes(JOB)), "change_id").keys() == refused
+
+
+def obeys_job_rules(row):
+    filled = all(row[field.name] is not None for field in JOB.fields if field.required)
+    fits = len(row["job_name"] or "") <= 128 and len(row["error_summary"] or "") <= 1024
+    return filled and fits and row["status"] in ("STARTED", "SUCCESS", "FAILED")
 
 
 def test_without_uploads_the_table_stays_as_it_is(spark, odd_dir, ledger, tmp_path):

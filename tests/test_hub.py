@@ -100,7 +100,8 @@ def test_missing_pages_follow_short_and_overlapping_pages(spark):
 def test_a_harvest_asks_again_for_exactly_what_is_missing(ledger, tmp_path):
     mishaps = {(BUSY, 0): ["refused"], (BUSY, 3): ["torn", "silent"], (BUSY, 6): ["short"]}
     hub = Hub("https://hub.example", made_up_hub(tmp_path, mishaps), in_flight=3)
-    pages = harvest(ledger, hub, list(PRODUCTS), RunClock(NOW), Search(page_size=3), pause_seconds=0)
+    pages, missing = harvest(ledger, hub, list(PRODUCTS), RunClock(NOW), Search(page_size=3), pause_seconds=0)
+    assert missing == {}
 
     found = {uuid for (uuid,) in page_entries(parse_pages(pages)).select("uuid").collect()}
     assert found == {item["id"] for items in PRODUCTS.values() for item in items}
@@ -114,8 +115,8 @@ def test_a_harvest_asks_again_for_exactly_what_is_missing(ledger, tmp_path):
 
 def test_a_read_that_stays_incomplete_is_saved_and_reported(ledger, tmp_path):
     hub = Hub("https://hub.example", made_up_hub(tmp_path, {(QUIET, 0): ["refused"] * 2}), in_flight=1)
-    for _ in range(2):
-        harvest(ledger, hub, [QUIET], RunClock(NOW), passes=2, pause_seconds=0)
+    for missing in ({QUIET: 1}, {}):
+        assert harvest(ledger, hub, [QUIET], RunClock(NOW), passes=2, pause_seconds=0).missing_pages == missing
     saved = ledger.read(HARVESTED_PAGE).select("page_id", "read_id", "http_status")
     assert sorted(saved.collect()) == [(1, 1, 503), (2, 1, 503), (3, 2, 200)]
     warnings = ledger.read(JOB_LOG).select("log_level", "details")

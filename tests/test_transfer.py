@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from scenelake.jobs.restore import restore_objects
 from scenelake.jobs.transfer import Transfer, transfer_missing, verify_store
 from scenelake.jobs.uploads import resume_stuck, upload_downloads, upload_spool
 from scenelake.operators.joins import Batch
@@ -15,7 +16,7 @@ from scenelake.settings import RunClock
 from scenelake.sources.downloads import Fetcher, Spool, read_downloads
 from scenelake.sources.ledger import Replace
 from scenelake.sources.literals import local_rows
-from scenelake.sources.object_store import CHUNK_BYTES, file_name
+from scenelake.sources.object_store import CHUNK_BYTES
 from tests.support import by_key, exchanges, md5
 
 NOW = datetime(2021, 4, 12)
@@ -43,12 +44,15 @@ def track(ledger, statuses):
     ledger.commit(Replace(GRANULE, local_rows(ledger.spark, GRANULE, rows)))
 
 
-def test_any_key_is_stored_inside_its_bucket_and_repeating_is_harmless(downloads, store):
-    contents = {name: name.encode() for name in ["plain.zip", "é 再.zip", "packed.gz", "", "..", "n" * 300, "a\0b"]}
+def test_an_object_lies_at_its_location_or_is_refused_and_repeating_is_harmless(downloads, store):
+    stored, refused = ["plain.zip", "é 再.zip", "packed.gz", "n" * 255], ["", "..", "n" * 300, "a\0b"]
     for _ in range(2):
-        receipts = Transfer(downloads(contents), store).everything().select("receipt.*").collect()
-        assert {row["outcome"] for row in receipts} == {"STORED"}
-        assert all_files(store) == {bucket(store) / file_name(name): content for name, content in contents.items()}
+        receipts = Transfer(downloads({name: name.encode() for name in stored + refused}), store).everything()
+        found = by_key(receipts.select("uuid", "receipt.*"))
+        assert {(found[name]["outcome"], found[name]["s3_location"]) for name in refused} == {("REFUSED", None)}
+        assert all_files(store) == {Path(store.root, found[name]["s3_location"]): name.encode() for name in stored}
+    listed = store.inspect(receipts.select(F.concat(F.lit("scene-store/"), "uuid").alias("object_path")))
+    assert listed.count() == len(stored)
 
 
 def test_only_files_that_pass_their_checksum_are_stored(spark, downloads, store):
@@ -78,6 +82,21 @@ def test_content_reaches_the_store_without_a_shuffle(spark, sample_dir, store, p
     assert moves and not any("content#" in move for move in moves)
 
 
+def test_a_transfer_too_large_to_broadcast_goes_in_chunks_that_shuffle_no_content(
+    spark, store, tmp_path, as_if_large, pinned_plans
+):
+    uuid = F.col("id").cast("string")
+    files = spark.range(1500, numPartitions=40).select(uuid, uuid, uuid.cast("binary")).toDF(*PRODUCT_FILE.columns)
+    files.write.parquet(table := str(tmp_path / "files"))
+    wanted = Batch.of(spark.range(200, 1600).select(uuid.alias("uuid")))
+    receipts = Transfer(read_downloads(spark, table), store).fetch(wanted)
+
+    assert dict(receipts.groupBy("receipt.outcome").count().collect()) == {"STORED": 1300, "UNREADABLE": 100}
+    assert all_files(store) == {bucket(store) / str(n): str(n).encode() for n in range(200, 1500)}
+    assert sum("MapInArrow" in plan for plan in pinned_plans) == 3
+    assert not any("content#" in move for plan in pinned_plans for move in exchanges(plan))
+
+
 @pytest.mark.parametrize("few", [True, False], ids=["fewer files than cores", "more files than cores"])
 def test_content_is_read_from_the_table_files_of_wanted_products_only(spark, downloads, store, tmp_path, few):
     days = [{f"{day}-{n}": b"content" for n in range(20)} for day in range(spark.sparkContext.defaultParallelism + 3)]
@@ -213,3 +232,29 @@ def test_a_file_that_the_bucket_holds_is_adopted_without_fetching(spark, downloa
     assert [path.name for path in all_files(store)] == ["damaged"]
     statuses = dict(ledger.read(GRANULE).select("uuid", "download_status").collect())
     assert statuses == {"there": "SUCCESS", "damaged": "SUCCESS", "lost": "ERROR", "running": "DOWNLOADING"}
+
+
+def test_lost_objects_are_restored_in_place_once_and_sound_ones_are_left_alone(spark, downloads, ledger, store):
+    places = {"missing": "old/2021/a", "damaged": "old/b", "winner": "old/c", "namesake": "old/c", "unsummed": "old/d"}
+    places |= {"changed": "old/e", "withdrawn": "old/f", "misplaced": "old/filename"}
+    booked = {"title": "t", "download_status": "SUCCESS"}
+    granules = (booked | {"uuid": u, "checksum": md5(u.encode()), "s3_location": place} for u, place in places.items())
+    listing = {"old/b": md5(b"rot"), "old/c": md5(b"winner").lower(), "old/d": None}
+    objects = ({"object_path": path, "checksum": checksum} for path, checksum in listing.items())
+    ledger.commit(
+        Replace(GRANULE, local_rows(spark, GRANULE, granules)),
+        Replace(BUCKET_OBJECT, local_rows(spark, BUCKET_OBJECT, objects)),
+    )
+    transfer = Transfer(downloads({uuid: uuid.encode() for uuid in places if uuid != "withdrawn"}), store)
+    products = local_rows(spark, CATALOGUE_PRODUCT, [{"uuid": "changed", "checksum": md5(b"other")}])
+
+    settled = restore_objects(ledger, transfer, products, RunClock(NOW))
+    assert sorted(settled.select("uuid", "finding", "download_status").collect()) == [
+        ("changed", "MISSING", "INVALID"),
+        ("damaged", "DAMAGED", "SUCCESS"),
+        ("missing", "MISSING", "SUCCESS"),
+        ("withdrawn", "MISSING", "ERROR"),
+    ]
+    assert all_files(store) == {Path(store.root, places[uuid]): uuid.encode() for uuid in ("missing", "damaged")}
+    assert dict(ledger.read(GRANULE).select("uuid", "s3_location").collect()) == places
+    assert restore_objects(ledger, transfer, products, RunClock(NOW)).isEmpty()
