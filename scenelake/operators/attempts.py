@@ -75,36 +75,6 @@ def job_progress(states: DataFrame) -> DataFrame:
     )
 
 
-def first_steps(events: DataFrame) -> DataFrame:
-    """Per job and uuid: when each step was first reported, which tells its state at any cut-off. For streams too."""
-    status, at, on_granule = F.col("status"), F.col("event_time"), F.col("uuid").isNotNull()
-    return events.groupBy(*PAIR).agg(
-        F.min(F.when(on_granule & (status == "DOWNLOADING"), at)).alias("started_at"),
-        F.min(F.when(status.isin(*END_STATES), at)).alias("ended_at"),
-        F.min(F.when(status == "FEED_END", at)).alias("feed_end_at"),
-        F.max(at).alias("last_event_at"),
-    )
-
-
-def progress_at_cutoff(steps: DataFrame, jobs: DataFrame, cutoff: time = CUTOFF) -> DataFrame:
-    """Per known job, from its ``first_steps``: the downloads triggered and unfinished at its cut-off, and ``done``."""
-
-    def in_time(step: str) -> Column:
-        return F.coalesce(F.col(step) <= F.col("cutoff_at"), F.lit(False))
-
-    cutoffs = jobs.select(F.col("id").alias("job_id"), same_day_at(F.col("start_time"), cutoff).alias("cutoff_at"))
-    unfinished = F.count_if(in_time("started_at") & ~in_time("ended_at"))
-    return (
-        steps.join(broadcast_if_small(cutoffs), "job_id")
-        .groupBy("job_id", "cutoff_at")
-        .agg(
-            F.count_if(in_time("started_at")).alias("triggered"),
-            unfinished.alias("unfinished"),
-            (F.bool_or(in_time("feed_end_at")) & (unfinished == 0)).alias("done"),
-        )
-    )
-
-
 def settle_jobs(jobs: DataFrame, events: DataFrame, now: datetime, cutoff: time = CUTOFF) -> DataFrame:
     """The job table with a verdict on its STARTED jobs, and each job's ``previous_status``.
 

@@ -6,14 +6,20 @@ the files that have arrived since. ``files_per_batch`` overrides the size of a m
 
 from __future__ import annotations
 
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scenelake.functions.times import moment
 from scenelake.jobs.feed_ingest import FEED_ENTRY
+from scenelake.jobs.maintenance import validate_granules
+from scenelake.plans.defaults import VALIDATION_TIME
 from scenelake.plans.workspace import Workspace
-from scenelake.schemas import DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG
-from scenelake.sources.tables import read_table, stream_table
+from scenelake.schemas import CATALOGUE_PRODUCT, DOWNLOAD_EVENT, GRANULE, JOB, JOB_LOG
+from scenelake.sources.filesystem import SharedPath
+from scenelake.sources.tables import read_table, stream_table, table_path
 from scenelake.streaming import feed, granules, monitors
 
 
@@ -42,6 +48,36 @@ def stream_granule_state(
     return granules.track_granule_state(ledger, events).catch_up().read(GRANULE)
 
 
+def stream_shared_granule_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    validate_at: date | datetime = VALIDATION_TIME,
+    work_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Replay the notifications into the granule table, and let a job validate that table while the stream runs on.
+
+    Those before ``validate_at`` are delivered ahead of the validation, and the others after it.
+    """
+    work, events = Workspace(spark, data_dir, work_dir), read_table(spark, data_dir, DOWNLOAD_EVENT)
+    inbox, is_early = f"{work.folder}/inbox", F.col("event_time") < moment(validate_at)
+    early, late = (table_path(f"{inbox}/{part}", DOWNLOAD_EVENT) for part in ("early", "late"))
+
+    # A delivery that was stopped halfway is made again in full, since repeated notifications change nothing.
+    if not SharedPath(spark, f"{early}/_SUCCESS").exists():
+        events.where(is_early).write.parquet(early, mode="append")
+    arrivals = stream_table(spark, f"{inbox}/*", DOWNLOAD_EVENT, files_per_batch)
+    with granules.track_granule_state(work.ledger(GRANULE), arrivals).running() as wait:
+        wait()
+        if not SharedPath(spark, late).exists():
+            validate_granules(work.ledger(), read_table(spark, data_dir, CATALOGUE_PRODUCT))
+        if not SharedPath(spark, f"{late}/_SUCCESS").exists():
+            events.where(~is_early).write.parquet(late, mode="append")
+        wait()
+    return work.ledger().read(GRANULE)
+
+
 def stream_upload_queue(
     spark: SparkSession, data_dir: str, *, work_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -81,7 +117,7 @@ def stream_stalled_downloads(
     """Alert on downloads that have not ended ten minutes after they started."""
     ledger = Workspace(spark, data_dir, work_dir).ledger()
     events = stream_table(spark, data_dir, DOWNLOAD_EVENT, files_per_batch)
-    return monitors.alert_on_stalls(ledger, events).catch_up().read(monitors.STALLED_DOWNLOAD)
+    return monitors.standing_alerts(monitors.alert_on_stalls(ledger, events).catch_up())
 
 
 def stream_log_error_windows(

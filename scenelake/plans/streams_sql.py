@@ -7,17 +7,35 @@ STREAM_FEED_INGEST = f"""
 WITH {WANTED_ENTRIES_CTE}
 SELECT page_id, entry_index, query_day, uuid, title, ingestion_date FROM wanted"""
 
-STREAM_GRANULE_STATE = f"""
-WITH {STATE_EVENTS_CTE},
-latest AS (SELECT uuid, status FROM state_events WHERE age = 1),
-succeeded AS (
-    SELECT uuid, event_time, checksum FROM state_events WHERE status = 'SUCCESS'
-    QUALIFY age = min(age) OVER (PARTITION BY uuid))
+
+def _granules_after(events: str, granules: str) -> str:
+    """The table or subquery ``granules`` after the state events that meet the condition ``events``."""
+    return f"""
 SELECT g.* REPLACE (coalesce(status, download_status) AS download_status,
                     coalesce(event_time, downloaded_at) AS downloaded_at,
                     if(event_time IS NULL, g.checksum, s.checksum) AS checksum,
                     if(event_time IS NULL, validated, false) AS validated)
-FROM granule g LEFT JOIN latest USING (uuid) LEFT JOIN succeeded s USING (uuid)"""
+FROM {granules} g
+LEFT JOIN (SELECT uuid, arg_min(status, age) AS status FROM state_events WHERE {events} GROUP BY uuid) USING (uuid)
+LEFT JOIN (SELECT uuid, event_time, checksum FROM state_events WHERE status = 'SUCCESS' AND {events}
+           QUALIFY age = min(age) OVER (PARTITION BY uuid)) s USING (uuid)"""
+
+
+STREAM_GRANULE_STATE = f"WITH {STATE_EVENTS_CTE} {_granules_after('true', 'granule')}"
+
+_IN_MARCH = "event_time < DATE '2021-04-01'"
+
+STREAM_SHARED_GRANULE_TABLE = f"""
+WITH {STATE_EVENTS_CTE},
+notified AS ({_granules_after(_IN_MARCH, "granule")}),
+compared AS (
+    SELECT g.*, if(download_status = 'SUCCESS', lower(g.checksum) = lower(p.checksum), NULL) AS agrees
+    FROM notified g LEFT JOIN catalogue_product p USING (uuid)),
+checked AS (
+    SELECT * EXCLUDE (agrees) REPLACE (coalesce(agrees, validated) AS validated,
+                                       if(NOT agrees, 'INVALID', download_status) AS download_status)
+    FROM compared)
+{_granules_after(f"NOT {_IN_MARCH}", "checked")}"""
 
 STREAM_UPLOAD_QUEUE = f"""
 WITH {FILES_CTE}

@@ -2,7 +2,7 @@
 
 None of them sets a watermark: a notification may be days late and must still correct an earlier signal. Stream time,
 the greatest event time seen so far, is kept in the ledger instead. State is keyed by job and granule, never by job
-alone, so that a busy job's state is spread over all tasks.
+alone, so that a busy job's state is spread over all tasks. A batch adds what it has changed to small tallies per job.
 """
 
 from __future__ import annotations
@@ -10,17 +10,18 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.functions.times import moment, span
-from scenelake.operators.attempts import PAIR, first_steps, job_progress, pair_states, progress_at_cutoff
-from scenelake.operators.joins import Batch, with_values, without_keys
+from scenelake.functions.times import moment, same_day_at, span
+from scenelake.operators.attempts import PAIR
+from scenelake.operators.joins import Batch, with_values
 from scenelake.operators.logs import error_windows
 from scenelake.schemas import Table
 from scenelake.scratch import pin
 from scenelake.settings import CUTOFF
-from scenelake.sources.ledger import Change, Ledger, Note, Replace, Upsert
+from scenelake.sources.ledger import Append, Change, Ledger, Note, Replace, Upsert
+from scenelake.streaming.news import ATTEMPT, as_moves, attempt_news, settle
 from scenelake.streaming.sink import LedgerStream
 
 STALL_AFTER = timedelta(minutes=10)
@@ -29,15 +30,7 @@ JOB_SIGNAL = Table.of("job_signal", job_id="bigint", processed="bigint", errors=
 JOB_VERDICT = Table.of(
     "job_verdict", job_id="bigint", cutoff_at="timestamp_ntz", triggered="bigint", unfinished="bigint", status="string"
 )
-STALLED_DOWNLOAD = Table.of(
-    "stalled_download",
-    key_size=2,
-    job_id="bigint",
-    uuid="string",
-    started_at="timestamp_ntz",
-    ended_at="timestamp_ntz",
-    outcome="string",
-)
+STALL_ALERT = ATTEMPT.extended("stall_alert", withdrawn="boolean")
 LOG_WINDOW = Table.of(
     "log_window",
     window_start="timestamp_ntz",
@@ -47,26 +40,60 @@ LOG_WINDOW = Table.of(
     error_rate="double",
 )
 
-_WATCHED_DOWNLOAD = STALLED_DOWNLOAD.extended("watched_download")
+_JOB_TALLY = Table.of(
+    "job_tally",
+    job_id="bigint",
+    processed="bigint",
+    in_flight="bigint",
+    errors="bigint",
+    feed_end_at="timestamp_ntz",
+    last_end_at="timestamp_ntz",
+)
+# Every end that has been counted (weight 1) or taken back (-1). It is read only if a job's last end is taken back.
+_COUNTED_END = Table.of("counted_end", job_id="bigint", ended_at="timestamp_ntz", weight="bigint")
+# A job's attempts by the first cut-off at which they had started and had ended, which tells its state at any cut-off.
+_NIGHT_TALLY = Table.of(
+    "night_tally",
+    key_size=3,
+    job_id="bigint",
+    started_at="timestamp_ntz",
+    ended_at="timestamp_ntz",
+    weight="bigint",
+    first_feed_end_at="timestamp_ntz",
+)
+_WATCHED_DOWNLOAD = ATTEMPT.extended("watched_download")
 
 
 def signal_job_completion(ledger: Ledger, events: DataFrame) -> LedgerStream:
     """Keep ``job_signal``: a row for each job that has ended its feed and whose attempts have all ended."""
-    name = "job_completion"
+    name, weight, ended_at = "job_completion", F.col("weight"), F.col("ended_at")
 
-    def changes_for(changed: Batch) -> list[Change]:
-        pairs, saved_pairs = _pairs_of_changed_jobs(ledger, name, changed)
-        progress = pin(job_progress(pairs))
-        signals = progress.where("done").select(
+    def changes_for(batch: Batch) -> list[Change]:
+        news = settle(ledger, name, batch)
+        moves = as_moves(news.rows)
+        differences = moves.select(
             "job_id",
-            F.col("triggered").alias("processed"),
-            "errors",
-            F.greatest("last_end_at", "feed_end_at").alias("done_at"),
+            weight.alias("processed"),
+            F.when(ended_at.isNull(), weight).otherwise(0).alias("in_flight"),
+            F.when(F.col("outcome") == "ERROR", weight).otherwise(0).alias("errors"),
+            "feed_end_at",
+            F.when(weight > 0, ended_at).alias("last_end_at"),
         )
-        standing = ledger.read(JOB_SIGNAL).join(progress, "job_id", "left_anti")
-        return [saved_pairs, Replace(JOB_SIGNAL, standing.unionByName(signals))]
+        tally = (
+            differences.unionByName(ledger.read(_JOB_TALLY))
+            .groupBy("job_id")
+            .agg(
+                *(F.sum(count).alias(count) for count in ("processed", "in_flight", "errors")),
+                *(F.max(at).alias(at) for at in ("feed_end_at", "last_end_at")),
+            )
+        )
+        ends = as_moves(news.rows.where("before != after")).where((weight != 0) & ended_at.isNotNull())
+        tally = pin(_with_last_ends_redone(ledger, tally, ends) if news.corrections else tally)
+        done = tally.where(F.isnotnull("feed_end_at") & (F.col("in_flight") == 0))
+        signals = done.withColumn("done_at", F.greatest("last_end_at", "feed_end_at"))
+        return [*news.corrections, Append(_COUNTED_END, ends), Replace(_JOB_TALLY, tally), Replace(JOB_SIGNAL, signals)]
 
-    return LedgerStream(name, ledger, pair_states(events).drop("error_code"), changes_for)
+    return LedgerStream(name, ledger, attempt_news(events), changes_for)
 
 
 def enforce_cutoff(
@@ -76,38 +103,70 @@ def enforce_cutoff(
 
     ``read_jobs`` gives the job table. It is called for every batch, so that jobs younger than the stream count too.
     """
-    name = "job_cutoff"
-
-    def changes_for(changed: Batch) -> list[Change]:
-        pairs, saved_pairs = _pairs_of_changed_jobs(ledger, name, changed)
-        now, saved_time = _stream_time(ledger, name, changed)
-        progress = pin(progress_at_cutoff(pairs, read_jobs(), cutoff))
-        judged = progress.withColumn("status", F.when(F.col("done"), "SUCCESS").otherwise("STARTED")).drop("done")
-        verdicts = ledger.read(JOB_VERDICT).join(progress, "job_id", "left_anti").unionByName(judged)
-        overdue = (F.col("status") == "STARTED") & (F.col("cutoff_at") <= moment(now))
-        status = F.when(overdue, "FAILED").otherwise(F.col("status"))
-        return [saved_pairs, saved_time, Replace(JOB_VERDICT, verdicts.withColumn("status", status))]
+    name, cutoff_at = "job_cutoff", F.col("cutoff_at")
+
+    def next_cutoff(at: Column) -> Column:
+        same_day = same_day_at(at, cutoff)
+        return F.when(at <= same_day, same_day).otherwise(same_day + span(timedelta(days=1)))
+
+    def in_time(step: str) -> Column:
+        return (F.col(step) <= cutoff_at).eqNullSafe(True)
+
+    def attempts(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+
+    def changes_for(batch: Batch) -> list[Change]:
+        news, (_, now, saved_time) = settle(ledger, name, batch), _stream_time(ledger, name, batch)
+        moves = as_moves(news.rows).withColumns({at: next_cutoff(F.col(at)) for at in ("started_at", "ended_at")})
+        tally = pin(
+            moves.select(_NIGHT_TALLY.columns)
+            .unionByName(ledger.read(_NIGHT_TALLY))
+            .groupBy(_NIGHT_TALLY.key)
+            .agg(F.sum("weight").alias("weight"), F.min("first_feed_end_at").alias("first_feed_end_at"))
+        )
+        jobs = read_jobs().select(F.col("id"), same_day_at(F.col("start_time"), cutoff)).toDF("job_id", "cutoff_at")
+        unfinished = attempts(in_time("started_at") & ~in_time("ended_at"))
+        done = F.bool_or(in_time("first_feed_end_at")) & (unfinished == 0)
+        status = F.when(done, "SUCCESS").when(cutoff_at <= moment(now), "FAILED").otherwise("STARTED")
+        verdicts = tally.join(jobs, "job_id").groupBy("job_id", "cutoff_at")
+        verdicts = verdicts.agg(attempts(in_time("started_at")), unfinished, status).toDF(*JOB_VERDICT.columns)
+        return [*news.corrections, saved_time, Replace(_NIGHT_TALLY, tally), Replace(JOB_VERDICT, verdicts)]
 
-    return LedgerStream(name, ledger, first_steps(events), changes_for)
+    return LedgerStream(name, ledger, attempt_news(events), changes_for)
 
 
 def alert_on_stalls(ledger: Ledger, events: DataFrame, stall_after: timedelta = STALL_AFTER) -> LedgerStream:
-    """Keep ``stalled_download``: attempts that stream time has shown not to end within ``stall_after``.
+    """Keep ``stall_alert``: attempts that stream time has shown not to end within ``stall_after``.
 
-    Only attempts without a timely end are watched from batch to batch, which is a small part of all attempts.
+    Only attempts whose deadline is still open are watched from batch to batch, and only changed alerts are written.
     """
     name = "stalled_downloads"
-    deadline = F.col("started_at") + span(stall_after)
 
-    def changes_for(changed: Batch) -> list[Change]:
-        now, saved_time = _stream_time(ledger, name, changed)
-        untimely = changed.rows.where(F.coalesce(F.col("ended_at") > deadline, deadline.isNotNull()))
-        unchanged = ledger.read(_WATCHED_DOWNLOAD).join(changed.select(*PAIR).join_side(), list(PAIR), "left_anti")
-        watched = unchanged.unionByName(untimely.select(_WATCHED_DOWNLOAD.columns))
-        stalled = watched.where(deadline < moment(now))
-        return [saved_time, Replace(_WATCHED_DOWNLOAD, watched), Replace(STALLED_DOWNLOAD, stalled)]
+    def is_untimely(attempt: Column) -> Column:
+        deadline = attempt["started_at"] + span(stall_after)
+        return F.coalesce(attempt["ended_at"] > deadline, deadline.isNotNull())
+
+    def has_stalled(attempt: Column, at: datetime) -> Column:
+        return is_untimely(attempt) & (attempt["started_at"] + span(stall_after) < moment(at))
 
-    return LedgerStream(name, ledger, pair_states(events).drop("error_code", "feed_end_at"), changes_for)
+    def changes_for(batch: Batch) -> list[Change]:
+        news, (then, now, saved_time) = settle(ledger, name, batch), _stream_time(ledger, name, batch)
+        before, after = F.col("before"), F.col("after")
+        as_watched = F.struct(*(field.name for field in ATTEMPT.value_fields))
+        unchanged = ledger.read(_WATCHED_DOWNLOAD).join(batch.select(*PAIR).join_side(), list(PAIR), "left_anti")
+        attempts = news.rows.select(*PAIR, before, after).union(unchanged.select(*PAIR, as_watched, as_watched))
+        alerted, stalled = has_stalled(before, then), has_stalled(after, now)
+        changed = attempts.where((alerted != stalled) | (stalled & (before != after)))
+        watched = attempts.where(is_untimely(after) & ~stalled).select(*PAIR, "after.*")
+        alerts = changed.select(*PAIR, "after.*", (~stalled).alias("withdrawn"))
+        return [*news.corrections, saved_time, Replace(_WATCHED_DOWNLOAD, watched), Upsert(STALL_ALERT, alerts)]
+
+    return LedgerStream(name, ledger, attempt_news(events), changes_for)
+
+
+def standing_alerts(ledger: Ledger) -> DataFrame:
+    """The stalled attempts: the alerts that no late notification has withdrawn."""
+    return ledger.read(STALL_ALERT).where(~F.col("withdrawn")).drop("withdrawn")
 
 
 def watch_error_rate(ledger: Ledger, log: DataFrame) -> LedgerStream:
@@ -119,22 +178,19 @@ def watch_error_rate(ledger: Ledger, log: DataFrame) -> LedgerStream:
     return LedgerStream("log_error_windows", ledger, error_windows(log), changes_for)
 
 
-def _pairs_of_changed_jobs(ledger: Ledger, stream: str, changed: Batch) -> tuple[DataFrame, Change]:
-    """All rows, by job and granule, of the jobs that have a changed one, and the change that saves the changed ones.
-
-    A stream cannot aggregate its updates a second time, so the rows are kept in a table and summed per job from there.
-    """
-    table = Table.of(f"{stream}_pair", key_size=len(PAIR), **dict(changed.rows.dtypes))
-    pairs = changed.rows
-    if table in ledger:
-        earlier = with_values(ledger.read(table), "job_id", pairs.select("job_id").distinct())
-        pairs = without_keys(earlier, changed.select(*PAIR).join_side()).unionByName(pairs)
-    return pairs, Upsert(table, changed.rows)
+def _with_last_ends_redone(ledger: Ledger, tally: DataFrame, ends: DataFrame) -> DataFrame:
+    """A maximum cannot be taken back, so a job's last end that a correction has moved is sought among all its ends."""
+    taken_back = ends.where(F.col("weight") < 0).select("job_id", F.col("ended_at").alias("last_end_at"))
+    jobs = tally.join(taken_back, ["job_id", "last_end_at"], "left_semi").select("job_id")
+    counted = with_values(ledger.read(_COUNTED_END).unionByName(ends.select(_COUNTED_END.columns)), "job_id", jobs)
+    standing = counted.groupBy("job_id", "ended_at").agg(F.sum("weight").alias("weight")).where(F.col("weight") > 0)
+    redone = tally.join(standing.groupBy("job_id").agg(F.max("ended_at").alias("redone")), "job_id", "left")
+    return redone.withColumn("last_end_at", F.coalesce("redone", "last_end_at")).drop("redone")
 
 
-def _stream_time(ledger: Ledger, stream: str, changed: Batch) -> tuple[datetime, Change]:
-    """Stream time after this batch, and the change that saves it."""
+def _stream_time(ledger: Ledger, stream: str, batch: Batch) -> tuple[datetime, datetime, Change]:
+    """Stream time before and after this batch, and the change that saves it."""
     note = f"stream.{stream}.time"
     before = datetime.fromisoformat(ledger.notes.get(note, datetime.min.isoformat()))
-    now = max(before, changed.rows.agg(F.max("last_event_at")).first()[0] or before)
-    return now, Note(note, now.isoformat())
+    now = max(before, batch.rows.agg(F.max("last_event_at")).first()[0] or before)
+    return before, now, Note(note, now.isoformat())

@@ -1,6 +1,7 @@
 """Streams give the same tables for any arrival order and split, across restarts and crashes."""
 
 import os
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -9,21 +10,24 @@ from shutil import copytree, ignore_patterns
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from scenelake.jobs.books import start_books
 from scenelake.jobs.csv_load import CSV_RECEIPT
+from scenelake.jobs.maintenance import validate_granules
 from scenelake.plans import streams
 from scenelake.plans.feed import feed_parse
 from scenelake.plans.feed_sql import ADMISSION_DECISIONS
 from scenelake.plans.index import all_statements
-from scenelake.schemas import CSV_UPLOAD, DOWNLOAD_EVENT, FEED_PAGE, GRANULE, JOB, JOB_LOG
+from scenelake.schemas import CATALOGUE_PRODUCT, CSV_UPLOAD, DOWNLOAD_EVENT, FEED_PAGE, GRANULE, JOB, JOB_LOG
+from scenelake.session import session_settings
 from scenelake.sources.csv_files import stream_upload_files, write_upload_files
 from scenelake.sources.feed import write_page_files
-from scenelake.sources.ledger import Ledger, Note
+from scenelake.sources.ledger import Ledger, Note, Replace
 from scenelake.sources.literals import local_rows
 from scenelake.sources.tables import read_table, stream_table
 from scenelake.streaming import monitors
-from scenelake.streaming.granules import upsert_csv_files
+from scenelake.streaming.granules import track_granule_state, upsert_csv_files
 from tests.support import assert_same_rows, by_key, sql_rows
 
 STATEMENTS = all_statements()
@@ -117,10 +121,12 @@ def test_each_csv_file_is_applied_once(spark, odd_dir, ledger, tmp_path):
             (inbox / f"upload-{upload['upload_id']}.csv").write_bytes(upload["body"].encode() or b"\n")
 
     def run():
-        return upsert_csv_files(Ledger(spark, ledger.root), stream_upload_files(spark, str(inbox))).catch_up()
+        files, fifth = stream_upload_files(spark, str(inbox)), sum(len(upload["body"]) for upload in uploads) // 5
+        return upsert_csv_files(Ledger(spark, ledger.root), files, range_bytes=fifth).catch_up()
 
     land(uploads[:20])
     crash(run, saved=True)
+    assert 0 < Ledger(spark, ledger.root).read(CSV_RECEIPT).count() < 20
     land(uploads[20:40])
     crash(run, saved=False)
     land(uploads[40:])
@@ -138,8 +144,9 @@ def notify(spark, tmp_path):
             {"event_id": 0, "job_id": job, "uuid": uuid, "status": status, "event_time": at(minutes)}
             for job, uuid, status, minutes in events
         ]
-        local_rows(spark, DOWNLOAD_EVENT, rows).write.mode("append").parquet(f"{tmp_path}/download_event.parquet")
-        return stream_table(spark, str(tmp_path), DOWNLOAD_EVENT)
+        file = local_rows(spark, DOWNLOAD_EVENT, rows).coalesce(1)
+        file.write.parquet(f"{tmp_path}/download_event.parquet", mode="append")
+        return stream_table(spark, str(tmp_path), DOWNLOAD_EVENT, files_per_batch=1)
 
     return deliver
 
@@ -156,6 +163,7 @@ def test_a_signal_is_published_at_once_withdrawn_and_corrected(ledger, notify):
     assert signals((1, "late", "DOWNLOADING", 0)) == []
     assert signals((1, "late", "ERROR", 3)) == [(1, 2, 1, at(3))]
     assert signals((1, "late", "SUCCESS", 1)) == [(1, 2, 0, at(2))]
+    assert signals((1, "late", "ERROR", 0.5), (1, "a", "SUCCESS", 1.5)) == [(1, 2, 1, at(1.5))]
 
 
 def test_a_silent_job_fails_when_others_move_stream_time_to_its_cutoff(spark, ledger, notify):
@@ -187,10 +195,55 @@ def test_a_stream_that_stays_up_judges_jobs_that_start_after_it(spark, ledger, n
 
 def test_an_alert_is_raised_past_the_deadline_and_withdrawn_by_a_late_end(ledger, notify):
     def alerts(*events):
-        stalled = monitors.alert_on_stalls(ledger, notify(*events)).catch_up().read(monitors.STALLED_DOWNLOAD)
+        stalled = monitors.standing_alerts(monitors.alert_on_stalls(ledger, notify(*events)).catch_up())
         return stalled.select("uuid", "outcome").collect()
 
     assert alerts((1, "a", "DOWNLOADING", 0), (2, None, "FEED_END", 10)) == []
     assert alerts((2, None, "FEED_END", 10.1)) == [("a", None)]
     assert alerts((1, "a", "ERROR", 11)) == [("a", "ERROR")]
     assert alerts((1, "a", "SUCCESS", 10)) == []
+
+
+@pytest.mark.parametrize("monitor", ["completion", "cutoff", "stalls", "state"])
+def test_the_rows_that_a_batch_reads_and_writes_do_not_grow_with_history(spark, ledger, notify, monkeypatch, monitor):
+    rows_read, read = Counter(), Ledger.read
+
+    def counting_read(self, *arguments, **options):
+        rows = read(self, *arguments, **options)
+        rows_read[self.version] += sum(pq.read_metadata(path).num_rows for path in rows.inputFiles())
+        return rows
+
+    for batch in range(20):
+        starts = [(1, f"{batch}-{n}", "DOWNLOADING", batch * 20) for n in range(100)]
+        events = notify(*starts, *((1, f"{batch}-{n}", "SUCCESS", batch * 20 + 1) for n in range(50)))
+    jobs = local_rows(spark, JOB, [{"id": 1, "start_time": at(0)}])
+    stream = {
+        "completion": monitors.signal_job_completion,
+        "cutoff": lambda *given: monitors.enforce_cutoff(*given, lambda: jobs),
+        "stalls": monitors.alert_on_stalls,
+        "state": track_granule_state,
+    }[monitor]
+    monkeypatch.setattr(Ledger, "read", counting_read)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        stream(ledger, events).catch_up()
+
+    parts = [Path(ledger.root.removeprefix("file:")).glob(f"*/part=v{n + 1:010d}*/*.parquet") for n in range(20)]
+    rows_written = sorted(sum(pq.read_metadata(path).num_rows for path in paths) for paths in parts)
+    assert ledger.version == 20 and max(rows_read.values(), default=0) <= 100
+    # One commit in sixteen also merges the small parts before it.
+    assert rows_written[-2] <= 110
+
+
+def test_a_running_stream_outlives_a_jobs_commit_and_repeats_do_not_undo_it(spark, ledger, notify):
+    rows = ({"uuid": uuid, "title": "t", "download_status": "SUCCESS", "checksum": "A"} for uuid in "ab")
+    ledger.commit(Replace(GRANULE, local_rows(spark, GRANULE, rows)))
+    products = local_rows(spark, CATALOGUE_PRODUCT, [{"uuid": "b", "checksum": "a"}])
+    with track_granule_state(Ledger(spark, ledger.root), notify((1, "a", "SUCCESS", 1))).running() as wait:
+        wait()
+        archived = validate_granules(ledger, products).withColumn("download_status", F.lit("ARCHIVED"))
+        ledger.commit(Replace(GRANULE, archived))
+        notify((1, "a", "SUCCESS", 1), (1, "a", "DOWNLOADING", 0), (2, "b", "DOWNLOADING", 5))
+        wait()
+    ledger.refresh()
+    final = ledger.read(GRANULE).select("uuid", "download_status", "downloaded_at", "validated")
+    assert sorted(final.collect()) == [("a", "ARCHIVED", at(1), False), ("b", "DOWNLOADING", None, True)]
