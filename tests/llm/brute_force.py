@@ -107,3 +107,25 @@ def similarity_classes(texts: Sequence[str | None], size: int = 5, threshold: fl
                     for member in groups[other]:
                         groups[member] = groups[number]
     return list(zip(map(min, groups), links))
+
+
+def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    """The kind, start and end of what the three patterns find, by start and then kind."""
+    assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = [("assign", assigned, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    found = [
+        (kind, *match.span(group))
+        for kind, pattern, group, least in rules
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= least
+    ]
+    return sorted(found, key=lambda secret: secret[1])
+
+
+def site_rule(url: str | None, rules: Sequence) -> tuple[str, str, str | None, str | None]:
+    """A URL's host and path, and the name and verdict of the longest rule that fits."""
+    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+    return host, path, best and best.host + best.path, best and best.verdict
