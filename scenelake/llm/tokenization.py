@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-from array import array
+import os
+import re
 from collections.abc import Iterator
-from functools import partial
+from functools import cached_property, partial
 from itertools import chain
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from scenelake.llm.arrays import binary_array, bounds_of, expand
+from scenelake.llm.arrays import Spans, TextBlock, binary_array, bounds_of, byte_classes, expand
 from scenelake.llm.frames import portions, whole_text
 from scenelake.llm.vocabularies import read_vocabulary
+from scenelake.llm.word_cache import Encoded, WordCache
 
 TOKENIZER = "word_bpe_49k.json"
 ID_BYTES = 4
 
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 40
-_PROBE = "It's  one\tword, then\n\n2 more: Übung (x) ! "
+_LETTER, _STOP = 1, 2
+_BYTE_KINDS = byte_classes(rb"[A-Za-z]", rb"[.,]", rb"[^\x20\x09-\x0D]")
+_PROBE = pa.array(["It's  one\tword, then\n\n2 more: Übung (x) ! End.", "a,b.c... d."])
+_TEXTS_PER_CALL = 4096
 
 
 def cut_documents(
@@ -35,65 +40,91 @@ def cut_documents(
     little-endian unsigned 32-bit numbers. Repeated rows each get their pieces. A special token's string in a text
     becomes that token, unless ``special_as_text`` is set.
     """
-    loaded = Tokenizer.from_str(read_vocabulary(tokenizer, TOKENIZER))
-    loaded.no_truncation()
-    loaded.no_padding()
     # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((loaded, {}))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_vocabulary(tokenizer, TOKENIZER), special_as_text))
     texts = docs.select("doc_id", whole_text().alias("text"))
     schema = f"doc_id {texts.dtypes[0][1]}, start long, length long, doc_tokens long, ids binary"
-    return texts.mapInArrow(partial(_cut, shared, special_as_text, max_tokens, end_id), schema)
+    return texts.mapInArrow(partial(_cut, encoder, max_tokens, end_id), schema)
 
 
 class Encoder:
-    """Encodes texts exactly as its tokenizer does.
+    """Encodes texts exactly as the tokenizer of this ``definition`` does.
 
-    A tokenizer that drops white space encodes each word on its own. Most words recur, so their ids are then looked up
-    in ``known``, which is several times faster. It is emptied when it is full.
+    A tokenizer that drops white space encodes each word on its own. Most words recur, so it is then asked only for
+    those that are not in a cache, which is several times faster. A probe tells whether it is of that kind.
     """
 
-    def __init__(self, tokenizer: Tokenizer, known: dict[bytes, bytes]):
-        self._tokenizer, self._known = tokenizer, known
-        self.by_word = self._encode([_PROBE]) == [b"".join(self._encode(_PROBE.split()))]
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The packed ids of each text."""
-        if not self.by_word:
-            return self._encode(texts.to_pylist())
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        words = [text.split() for text in texts.cast(pa.large_binary()).to_pylist()]
-        unknown = list(set(chain.from_iterable(words)).difference(self._known))
-        self._known.update(zip(unknown, self._encode([word.decode() for word in unknown])))
-        encoded = [b"".join(map(self._known.__getitem__, text)) for text in words]
-        for word in unknown:
-            if len(word) > _LONGEST_CACHED_WORD:
-                del self._known[word]
-        return encoded
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def __init__(self, definition: str, special_as_text: bool = False):
+        self._definition, self._special_as_text = definition, special_as_text
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The number of ids of each text, and all the ids."""
+        return self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+
+    @cached_property
+    def by_word(self) -> bool:
+        """Whether encoding word by word gives the tokenizer's own ids."""
+        return np.array_equal(self._encode_by_word(_PROBE).ids, self._encode_whole(_PROBE).ids)
+
+    @cached_property
+    def _ignores_case(self) -> bool:
+        return np.array_equal(*(self._encode_whole(pa.array([abc])).ids for abc in (ascii_lowercase, ascii_uppercase)))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._special_as_text
+        return tokenizer
+
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache()
+
+    def _encode_whole(self, texts: pa.Array) -> Encoded:
+        calls = (texts[at : at + _TEXTS_PER_CALL].to_pylist() for at in range(0, len(texts), _TEXTS_PER_CALL))
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        found = [encoding.ids for call in calls for encoding in encode(call)]
+        return Encoded(np.fromiter(map(len, found), np.int64), np.fromiter(chain.from_iterable(found), np.uint32))
+
+    def _encode_by_word(self, texts: pa.Array) -> Encoded:
+        words = _words(TextBlock.of(self._folded(texts) if self._ignores_case else texts))
+        counts, ids = self._cache.look_up(words, self._encode_whole)
+        return Encoded(np.diff(bounds_of(counts)[bounds_of(words.sizes)]), ids)
+
+    def _folded(self, texts: pa.Array) -> pa.Array:
+        """The texts with A-Z lower-cased, which leaves fewer different words. Only added tokens heed the case."""
+        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        has_added = pc.match_substring_regex(texts, "|".join(added), ignore_case=True) if added else False
+        return pc.if_else(has_added, texts, pc.ascii_lower(texts))
+
+
+def _words(block: TextBlock) -> Spans:
+    """What lies between white space, cut once more before a full stop or comma that follows a letter."""
+    kinds = block.classify(_BYTE_KINDS)
+    inside, cuts = kinds > 0, (kinds[:-1] == _LETTER) & (kinds[1:] == _STOP)
+    starts = np.flatnonzero(np.concatenate([inside[:1], inside[1:] & ~inside[:-1] | cuts]))
+    ends = np.flatnonzero(inside[:-1] & ~inside[1:] | cuts) + 1
+    return Spans(block.data, starts, ends, block.count_per_text(starts))
 
 
 def _cut(
-    shared: Broadcast, special_as_text: bool, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    tokenizer, known = shared.value
-    tokenizer.encode_special_tokens = special_as_text
-    encoder, end = Encoder(tokenizer, known), end_id.to_bytes(ID_BYTES, "little")
     for batch in (batch[portion] for batch in batches for portion in portions(batch["text"])):
-        encoded = encoder.encode(batch["text"])
-        totals = np.array([len(ids) // ID_BYTES + 1 for ids in encoded])
+        counts, ids = encoder.value.encode(batch["text"])
+        ended, totals = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
         row, number = expand(-(-totals // max_tokens))
         lengths = np.minimum(totals[row] - number * max_tokens, max_tokens)
-        ids = binary_array(np.frombuffer(end.join([*encoded, b""]), np.uint8), bounds_of(lengths) * ID_BYTES)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(row),
                 "start": number * max_tokens,
                 "length": lengths,
                 "doc_tokens": totals[row],
-                "ids": ids.cast(pa.binary()),
+                "ids": binary_array(ended, bounds_of(lengths) * ID_BYTES).cast(pa.binary()),
             }
         )
