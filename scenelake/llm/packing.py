@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scenelake.llm.frames import map_groups, spare_name, stage
+from scenelake.llm.frames import map_groups, quoted, stage
 from scenelake.llm.tokenization import ID_BYTES
 from scenelake.operators.skew import HOT_KEY_ROWS, find_hot_keys
 from scenelake.session import session_settings
@@ -72,16 +72,23 @@ def pack_examples(
     ``keys`` name the examples; they decide the pools and break ties, so the layout does not depend on partitioning.
     Rows with equal or null keys are all placed. Offsets leave no gap. Sequence ids are distinct, but not consecutive.
     """
-    row, ways, pool = spare_name(), spare_name(), spare_name()
-    rows = stage(examples.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id()), "examples")
-    count = rows.count()
-    with session_settings(rows.sparkSession, {HOT_KEY_ROWS: str(pool_examples)}):
-        marked = find_hot_keys(rows, keys, max_rows=count).with_ways(rows, keys, ways)
+    own = examples.drop("sequence_id", "offset")
+    items = own.select(
+        F.struct("*").alias("example"),
+        F.xxhash64(*map(quoted, keys)).alias("key"),
+        F.coalesce("length", F.lit(0)).alias("tokens"),
+        F.coalesce(quoted(loss_tokens), F.lit(0)).alias("loss_tokens"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    items = stage(items, "examples")
+    count = items.count()
+    with session_settings(items.sparkSession, {HOT_KEY_ROWS: str(pool_examples)}):
+        marked = find_hot_keys(items, ["key"], max_rows=count).with_ways(items, ["key"], "ways")
     # Rows of a key that would overfill a pool are dealt out one by one.
-    draw = F.xxhash64(*keys, F.when(F.col(ways) > 1, F.col(row)))
-    pooled = marked.withColumn(pool, F.pmod(draw, max(1, math.ceil(count / pool_examples)))).drop(row, ways)
-    schema = f"{pooled.schema.toDDL()}, sequence_id long, offset long"
-    return map_groups(pooled, pool, partial(_pack_pools, keys, pool, loss_tokens, limits), schema).drop(pool)
+    draw = F.xxhash64("key", F.when(F.col("ways") > 1, F.col("row")))
+    pooled = marked.withColumn("pool", F.pmod(draw, max(1, math.ceil(count / pool_examples)))).drop("row", "ways")
+    schema = f"{items.select('example').schema.toDDL()}, sequence_id long, offset long"
+    return map_groups(pooled, "pool", partial(_pack_pools, limits), schema).select("example.*", "sequence_id", "offset")
 
 
 def build_sequences(packed: DataFrame, max_tokens: int, pad_id: int) -> DataFrame:
@@ -104,14 +111,12 @@ def padded_length(tokens: Column, max_tokens: int) -> Column:
     return F.when(F.bit_count(tokens) == 1, tokens).otherwise(max_tokens)
 
 
-def _pack_pools(
-    keys: Sequence[str], pool: str, loss_tokens: str, limits: Limits, batch: pa.RecordBatch, bounds: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+def _pack_pools(limits: Limits, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
     for first, last in pairwise(bounds):
-        examples = batch[first:last].sort_by([(name, "ascending") for name in (*keys, "length")])
-        lengths, losses = (examples[name].fill_null(0).to_numpy() for name in ("length", loss_tokens))
-        sequences, offsets = np.empty((2, len(examples)), np.int64)
-        first_id = examples[pool][0].as_py() << 32
+        items = batch[first:last].sort_by([(name, "ascending") for name in ("key", "tokens", "loss_tokens")])
+        lengths, losses = (items[name].to_numpy() for name in ("tokens", "loss_tokens"))
+        sequences, offsets = np.empty((2, len(items)), np.int64)
+        first_id = items["pool"][0].as_py() << 32
         for number, placed in enumerate(fill_bins(np.stack([lengths, np.ones_like(lengths), losses]), limits)):
             sequences[placed], offsets[placed] = first_id + number, np.cumsum(lengths[placed]) - lengths[placed]
-        yield examples.append_column("sequence_id", pa.array(sequences)).append_column("offset", pa.array(offsets))
+        yield pa.record_batch({"example": items["example"], "sequence_id": sequences, "offset": offsets})
