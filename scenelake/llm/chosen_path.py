@@ -19,6 +19,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -91,59 +92,68 @@ def candidate_links(sets: DataFrame, plan: PathPlan) -> DataFrame:
     Only a pair that has been in a bucket too large to compare needs the runs beyond the first few, so those runs take
     just the sets of such buckets.
     """
-    links, depths, searched = [], [], sets
-    while runs := plan.more_runs(depths, max(depths, default=_STEPS_PER_LEVEL)):
-        seeds = F.sequence(F.lit(len(depths)).cast("long"), F.lit(len(depths) + runs - 1))
-        frontier, levels = searched.withColumn("paths", seeds), 0
-        while frontier is not None:
-            found, frontier = _descend(frontier, plan)
-            links.append(found)
-            if frontier is not None and not depths and not levels:
-                searched = frontier.drop("paths")
-            levels += 1
-        depths += [levels * _STEPS_PER_LEVEL] * runs
-    return reduce(DataFrame.union, links)
-
-
-def _descend(frontier: DataFrame, plan: PathPlan) -> tuple[DataFrame, DataFrame | None]:
-    """Take the sets one level down their ``paths``. Returns the links found, and the sets that must go on, if any."""
-    sketches, size = frontier.select("node", "sketch"), F.col("size")
-    members = frontier.mapInArrow(partial(_extend_paths, plan.threshold), "path long, node long")
-    draw = F.xxhash64("path", "node")
-    drawn = [F.min_by("node", draw).alias("one"), F.max_by("node", draw).alias("other")]
-    buckets = stage(members.groupBy("path").agg(F.count("*").alias("size"), *drawn).where(size > 1), "buckets")
-    largest = buckets.agg(F.max(size)).first()[0] or 0
-    hot = find_hot_keys(members, ["path"], max_rows=largest)
-
-    def compare(small: DataFrame) -> DataFrame:
-        rows = small.select("path", "node").join(sketches, "node")
-        return map_groups(rows, "path", partial(_brute_force, plan.min_agreement), "node long, other long")
-
-    if largest <= plan.bucket_sets:
-        return compare(lookup(members, buckets.select("path"), ["path"], "semi", hot)), None
-    fates = _with_density(buckets.where(size > plan.bucket_sets), sketches, plan.min_agreement).unionByName(
-        buckets.where(size <= plan.bucket_sets).select("path"), allowMissingColumns=True
-    )
-    placed = stage(lookup(members, fates, ["path"], "inner", hot), "bucket-members")
-    links = compare(placed.where(F.isnull("dense"))).union(placed.where("dense").select("node", "other"))
-    onward = placed.where(~F.col("dense"))
-    if onward.isEmpty():
-        return links, None
-    paths = onward.groupBy("node").agg(F.collect_list("path").alias("paths"))
-    return links, stage(paths.join(sketches, "node"), "paths")
-
-
-def _with_density(buckets: DataFrame, sketches: DataFrame, min_agreement: int) -> DataFrame:
-    """Call a bucket ``dense`` if its two drawn sets are a candidate pair.
+    runs = plan.more_runs([], _STEPS_PER_LEVEL)
+    members, largest = _first_buckets(sets, plan, runs)
+    levels = list(_descend(members, plan, largest))
+    depths = [len(levels) * _STEPS_PER_LEVEL] * runs
+    while runs := plan.more_runs(depths, max(depths)):
+        crowded = stage(levels[0].onward.select("node", "sketch").distinct(), "crowded-sets")
+        deeper = list(_descend(_split(_seeded(crowded, len(depths), runs), plan), plan))
+        levels, depths = levels + deeper, depths + [len(deeper) * _STEPS_PER_LEVEL] * runs
+
+    small = reduce(DataFrame.unionByName, (level.small for level in levels))
+    compared = map_groups(small, "path", partial(_brute_force, plan.min_agreement), "node long, other long")
+    return reduce(DataFrame.union, (level.dense_links for level in levels if level.dense_links is not None), compared)
+
+
+class _Level(NamedTuple):
+    """The members (``path``, ``node``, ``sketch``) of one level's buckets, by the end that their bucket meets."""
+
+    small: DataFrame
+    dense_links: DataFrame | None = None
+    onward: DataFrame | None = None
+
+
+def _first_buckets(sets: DataFrame, plan: PathPlan, runs: int) -> tuple[DataFrame, int]:
+    """The members of the first level's buckets of two or more, and the size of the largest.
+
+    Most sets are alone in all their buckets, so they are counted without their sketches.
+    """
+    bare = _split(_seeded(sets, 0, runs), plan, carried=["node"])
+    buckets = stage(bare.groupBy("path").count().where(F.col("count") > 1), "buckets")
+    largest = buckets.agg(F.max("count")).first()[0] or 0
+    shared = lookup(bare, buckets.select("path"), ["path"], "semi", find_hot_keys(bare, ["path"], max_rows=largest))
+    return shared.join(sets, "node"), largest
+
+
+def _descend(members: DataFrame, plan: PathPlan, largest: float = math.inf) -> Iterator[_Level]:
+    """Follow buckets of at most ``largest`` members down, level by level, until none is left to split."""
+    while largest > plan.bucket_sets:
+        members = stage(members, "bucket-members")
+        measures = F.array(F.max("size"), F.max(F.when(~F.col("dense"), F.col("size"))))
+        large, (largest, largest_sparse) = Batch.measured(_large_buckets(members, plan), measures)
+        if largest is None:
+            break
+        placed = lookup(members, large.join_side(), ["path"], hot=find_hot_keys(members, ["path"], max_rows=largest))
+        small, onward = (placed.where(end).select(members.columns) for end in (F.isnull("dense"), ~F.col("dense")))
+        yield _Level(small, placed.where("dense").select("node", "other"), onward)
+        if largest_sparse is None:
+            return
+        members = _split(onward.withColumn("paths", F.array("path")), plan)
+    yield _Level(members)
+
+
+def _large_buckets(members: DataFrame, plan: PathPlan) -> DataFrame:
+    """The buckets too large for brute force. One is ``dense`` if two sets drawn from it are a candidate pair.
 
     The chance of that is the share of candidates among its pairs, so the exact comparison of dense buckets is
     expected to cost no more than that of the candidates alone.
     """
-    drawn = Batch.of(buckets.select("path", F.explode(F.array("one", "other")).alias("node")))
-    pairs = drawn.join_side().join(sketches, "node").groupBy("path")
-    gathered = pairs.agg(F.min("node").alias("other"), F.collect_list("sketch").alias("sketches"))
-    dense = _agreement(F.col("sketches")[0], F.col("sketches")[1]) >= min_agreement
-    return gathered.select("path", "other", dense.alias("dense"))
+    draw = F.xxhash64("path", "node")
+    drawn = [F.min_by("sketch", draw).alias("one"), F.max_by("sketch", draw).alias("another")]
+    buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("other"), *drawn)
+    dense = _agreement(F.col("one"), F.col("another")) >= plan.min_agreement
+    return buckets.where(F.col("size") > plan.bucket_sets).select("path", "size", "other", dense.alias("dense"))
 
 
 def _agreement(one: Column, other: Column) -> Column:
@@ -152,7 +162,19 @@ def _agreement(one: Column, other: Column) -> Column:
     return F.size(F.filter(offsets, lambda at: F.substring(one, at, width) == F.substring(other, at, width)))
 
 
-def _extend_paths(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seeded(sets: DataFrame, first_run: int, runs: int) -> DataFrame:
+    return sets.withColumn("paths", F.sequence(F.lit(first_run).cast("long"), F.lit(first_run + runs - 1)))
+
+
+def _split(sets: DataFrame, plan: PathPlan, carried: Sequence[str] = ("node", "sketch")) -> DataFrame:
+    """A row with the ``carried`` columns for each ``path`` that a set reaches one level below its ``paths``."""
+    schema = f"path long, {sets.select(*carried).schema.toDDL()}"
+    return sets.select("node", "sketch", "paths").mapInArrow(partial(_extend_paths, plan.threshold, carried), schema)
+
+
+def _extend_paths(
+    threshold: float, carried: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A path is a hash of the choices so far and also seeds the next ones, so a bucket's sets all choose alike."""
     extra, sure = math.modf(1 / threshold)
     for batch in batches:
@@ -162,7 +184,7 @@ def _extend_paths(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterat
             parent, branch = expand(int(sure) + (mix(paths) / 2.0**64 < extra))
             paths, rows = roll(paths[parent], branch.view(np.uint64) + 1), rows[parent]
             paths = roll(paths, sketches[rows, (paths % SKETCH_VALUES).view(np.int64)])
-        yield pa.record_batch({"path": paths.view(np.int64), "node": batch["node"].take(rows)})
+        yield batch.select(list(carried)).take(rows).add_column(0, "path", pa.array(paths.view(np.int64)))
 
 
 def _brute_force(min_agreement: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
