@@ -40,11 +40,10 @@ def cut_documents(
     little-endian unsigned 32-bit numbers. Repeated rows each get their pieces. A special token's string in a text
     becomes that token, unless ``special_as_text`` is set.
     """
-    # A Python worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_vocabulary(tokenizer, TOKENIZER), special_as_text))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": read_vocabulary(tokenizer, TOKENIZER)})
     texts = docs.select("doc_id", whole_text().alias("text"))
     schema = f"doc_id {texts.dtypes[0][1]}, start long, length long, doc_tokens long, ids binary"
-    return texts.mapInArrow(partial(_cut, encoder, max_tokens, end_id), schema)
+    return texts.mapInArrow(partial(_cut, shared, special_as_text, max_tokens, end_id), schema)
 
 
 class Encoder:
@@ -112,10 +111,12 @@ def _words(block: TextBlock) -> Spans:
 
 
 def _cut(
-    encoder: Broadcast, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, special_as_text: bool, max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # A Python worker keeps a broadcast value from task to task, and so an encoder left in it keeps its cache.
+    encoder = shared.value.setdefault("encoder", Encoder(shared.value["definition"], special_as_text))
     for batch in (batch[portion] for batch in batches for portion in portions(batch["text"])):
-        counts, ids = encoder.value.encode(batch["text"])
+        counts, ids = encoder.encode(batch["text"])
         ended, totals = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
         row, number = expand(-(-totals // max_tokens))
         lengths = np.minimum(totals[row] - number * max_tokens, max_tokens)
