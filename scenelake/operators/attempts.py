@@ -26,21 +26,22 @@ _HOUR = timedelta(hours=1)
 def pair_states(events: DataFrame) -> DataFrame:
     """What is known per job and uuid: start, end, end of the job's feed, and the time of the last event.
 
-    The row with a null uuid carries events about the job as a whole. ``events`` may be a stream.
+    The row with a null uuid carries events about the job as a whole.
     """
     status, at, on_granule = F.col("status"), F.col("event_time"), F.col("uuid").isNotNull()
-    end = F.when(on_granule & status.isin(*END_STATES), F.struct(at, "event_id", status, "error_code"))
-    # This aggregate sorts by its key, which is quicker with the more varied column first.
+    is_end = on_granule & status.isin(*END_STATES)
+    # Only the outcome needs a struct, and with it a sort by the key, which is quicker with the varied column first.
     states = events.groupBy("uuid", "job_id").agg(
         F.min(F.when(on_granule & (status == "DOWNLOADING"), at)).alias("started_at"),
-        F.min(end).alias("end"),
+        F.min(F.when(is_end, at)).alias("ended_at"),
+        F.min(F.when(is_end, F.struct(at, "event_id", status, "error_code"))).alias("end"),
         F.max(F.when(status == "FEED_END", at)).alias("feed_end_at"),
         F.max(at).alias("last_event_at"),
     )
     return states.select(
         *PAIR,
         "started_at",
-        F.col("end.event_time").alias("ended_at"),
+        "ended_at",
         F.col("end.status").alias("outcome"),
         "end.error_code",
         "feed_end_at",

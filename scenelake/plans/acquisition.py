@@ -109,10 +109,10 @@ def acquire_all_days(
 ) -> DataFrame:
     """Catch up on the whole stored feed in one run, and write and return the complete granule table."""
     work = Workspace(spark, data_dir, work_dir)
-    with _acquisition(work, RunSettings(today, save_every=save_every)) as run:
-        run.catch_up(work.page_files())
-        run.ledger.compact(GRANULE)
-        return run.ledger.read(GRANULE)
+    with _acquisition(work, RunSettings(today, save_every=save_every)) as run, work.page_files() as pages:
+        run.catch_up(pages)
+    run.ledger.compact(GRANULE)
+    return run.ledger.read(GRANULE)
 
 
 def acquire_collections_journal(
@@ -154,13 +154,13 @@ def acquire_restart_after_stop(
     The restart knows only what the ledger has saved. Returns each day's totals from the saved results.
     """
     work, settings, saves = Workspace(spark, data_dir, work_dir), RunSettings(today), count(1)
-    try:
-        with _acquisition(work, settings, stop_requested=lambda: next(saves) == stop_at_save) as run:
-            pages = work.page_files()
-            results = run.catch_up(pages, waves)
-    except RunStopped:
-        with _acquisition(work, settings) as run:
+    stopping = _acquisition(work, settings, stop_requested=lambda: next(saves) == stop_at_save)
+    with stopping as run, work.page_files() as pages:
+        try:
             results = run.catch_up(pages, waves)
+        except RunStopped:
+            with _acquisition(work, settings) as restarted:
+                results = restarted.catch_up(pages, waves)
     totals = day_totals(results).where(F.col("admitted") > 0)
     return totals.select("query_day", "admitted", "succeeded", "failed", "fetched_bytes")
 
@@ -233,8 +233,8 @@ def close_open_jobs(
 
 def _nightly(spark: SparkSession, data_dir: str, settings: RunSettings, work_dir: str | None) -> DataFrame:
     work = Workspace(spark, data_dir, work_dir)
-    with _acquisition(work, settings) as run:
-        return run.nightly(work.page_files(settings.days))
+    with _acquisition(work, settings) as run, work.page_files(settings.days) as pages:
+        return run.nightly(pages)
 
 
 @contextmanager

@@ -59,7 +59,8 @@ def csv_upload_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_upsert_granules(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Load CSV files into the granule table: insert new keys, and on known keys set the columns that a file names."""
     work = Workspace(spark, data_dir, work_dir)
-    return load_uploads(work.ledger(GRANULE), work.upload_files())
+    with work.upload_files() as uploads:
+        return load_uploads(work.ledger(GRANULE), uploads)
 
 
 def _requests(spark: SparkSession, data_dir: str, op: str) -> DataFrame:

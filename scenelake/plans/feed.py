@@ -20,7 +20,8 @@ from scenelake.sources.tables import read_spread, read_table
 def feed_parse(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Turn the stored search pages into a table of entries, laid out by the day searched for."""
     work = Workspace(spark, data_dir, work_dir)
-    return feed_ingest.ingest_pages(work.ledger(), work.page_files())
+    with work.page_files() as pages:
+        return feed_ingest.ingest_pages(work.ledger(), pages)
 
 
 def feed_page_triage(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

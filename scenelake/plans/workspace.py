@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from scenelake.jobs.books import start_books
 from scenelake.jobs.notifications import Notifier
 from scenelake.jobs.transfer import Transfer
 from scenelake.schemas import CSV_UPLOAD, DOWNLOAD_EVENT, FEED_PAGE, PRODUCT_FILE, Table
-from scenelake.scratch import new_folder
+from scenelake.scratch import new_folder, working_folder
 from scenelake.settings import DEFAULT_BUCKET
 from scenelake.sources.csv_files import archived_uploads, read_upload_files, stream_upload_files, unpack_uploads
 from scenelake.sources.downloads import read_downloads
@@ -41,12 +42,16 @@ class Workspace:
         """The ledger, with at least the tables ``books``. See ``start_books`` for ``copy``."""
         return start_books(folder_ledger(self.spark, self.folder), self.data_dir, books, copy)
 
-    def page_files(self, days: Sequence[date] | None = None) -> DataFrame:
-        """The pages in the JSON files. Of an archive, only those of ``days`` are unpacked."""
-        if not (folder := self._delivered(FEED_PAGE, "json")):
-            pages, folder = read_spread(self.spark, self.data_dir, FEED_PAGE), new_folder(self.spark, "pages")
+    @contextmanager
+    def page_files(self, days: Sequence[date] | None = None) -> Iterator[DataFrame]:
+        """The pages in the JSON files. Of an archive, those of ``days`` are unpacked until the ``with`` block ends."""
+        if folder := self._delivered(FEED_PAGE, "json"):
+            yield read_page_files(self.spark, folder)
+            return
+        pages = read_spread(self.spark, self.data_dir, FEED_PAGE)
+        with working_folder(self.spark, "pages") as folder:
             write_page_files(pages if days is None else pages.where(F.col("query_day").isin(days)), folder)
-        return read_page_files(self.spark, folder)
+            yield read_page_files(self.spark, folder)
 
     def page_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The pages as their files land, be they JSON files or those of the archive."""
@@ -54,11 +59,14 @@ class Workspace:
             return stream_page_files(self.spark, folder, files_per_batch)
         return spread(stream_table(self.spark, self.data_dir, FEED_PAGE, files_per_batch), self.data_dir, FEED_PAGE)
 
-    def upload_files(self) -> DataFrame:
-        """The CSV files. An archive is unpacked first."""
+    @contextmanager
+    def upload_files(self) -> Iterator[DataFrame]:
+        """The CSV files. An archive is unpacked until the ``with`` block ends."""
         if folder := self._delivered(CSV_UPLOAD, "csv"):
-            return read_upload_files(self.spark, folder)
-        return unpack_uploads(read_spread(self.spark, self.data_dir, CSV_UPLOAD))
+            yield read_upload_files(self.spark, folder)
+            return
+        with working_folder(self.spark, "uploads") as folder:
+            yield unpack_uploads(read_spread(self.spark, self.data_dir, CSV_UPLOAD), folder)
 
     def upload_stream(self) -> DataFrame:
         """The CSV files as they land in their folder or in the archive. A micro-batch sees all that wait."""

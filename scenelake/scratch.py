@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Thread
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from scenelake.sources.filesystem import SharedPath
+
 _REPORT_WAIT_SECONDS = 10
 
 
@@ -30,6 +34,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/scenelake/{label}-{uuid4().hex}"
 
 
+@contextmanager
+def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed again when the ``with`` block ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        SharedPath(spark, folder).remove()
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and continue from a reliable checkpoint of them."""
     shared_root(rows.sparkSession)

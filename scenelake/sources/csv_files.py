@@ -19,7 +19,6 @@ from scenelake.functions.text import captured, once
 from scenelake.operators.chunks import gather, in_chunks
 from scenelake.operators.joins import Batch
 from scenelake.schemas import Table
-from scenelake.scratch import new_folder
 from scenelake.session import task_count
 from scenelake.sources.filesystem import SharedPath
 from scenelake.sources.object_store import ObjectStore
@@ -49,13 +48,12 @@ def write_upload_files(archive: DataFrame, folder: str) -> None:
     _export(archive, parent, F.lit(name))
 
 
-def unpack_uploads(archive: DataFrame) -> DataFrame:
-    """Export a table of uploads to the scratch space and read it from the files.
+def unpack_uploads(archive: DataFrame, root: str) -> DataFrame:
+    """Export a table of uploads to the new folder ``root`` and read it from the files.
 
     The files are spread over folders that are read one after another, so that no listing grows with the archive.
     """
     spark, folders = archive.sparkSession, max(1, math.ceil(archive.count() / FILES_PER_FOLDER))
-    root = new_folder(spark, "uploads")
     for number in range(folders):
         SharedPath(spark, f"{root}/{number}").make_folder()
     _export(archive, root, F.pmod(F.xxhash64("upload_id"), F.lit(folders)))

@@ -27,6 +27,10 @@ class SharedPath:
         """Create the folder, unless it exists."""
         self._system.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Remove the path with all that is below it. This is for working copies that the caller has made itself."""
+        self._system.delete(self._path, True)
+
     def names(self) -> list[str]:
         """The names of what lies directly in this folder."""
         return [status.getPath().getName() for status in self._system.listStatus(self._path)]

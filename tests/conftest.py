@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,6 +13,8 @@ from scenelake.sources.object_store import ObjectStore
 from tests.odd_tables import write_odd_tables
 from tests.support import AS_IF_LARGE, watching_pins
 
+LOSSES = 20
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -66,6 +69,23 @@ def pinned_plans(spark) -> Iterator[list[str]]:
         yield plans
 
 
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Make Spark forget all shuffle output every few tenths of a second, so that it has to compute stages again."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose():
+        for _ in range(LOSSES):
+            if done.wait(0.3):
+                break
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    (losing := Thread(target=lose)).start()
+    yield
+    done.set()
+    losing.join()
+
+
 @pytest.fixture
 def ledger(spark, tmp_path) -> Ledger:
     return Ledger(spark, str(tmp_path / "ledger"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scenelake import scratch
 from scenelake.operators.joins import Batch
 from scenelake.operators.patches import GIVEN
+from scenelake.plans.feed import feed_parse
 from scenelake.plans.operations import logs_on_day
 from scenelake.plans.storage import write_day_partitions
 from scenelake.schemas import GRANULE, JOB_LOG, Table
@@ -228,6 +229,11 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(new_folder(spark, "label")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_unpacked_pages_are_removed_once_they_are_ingested(spark, odd_dir):
+    before = set(Path(shared_root(spark)).glob("*/pages-*"))
+    assert feed_parse(spark, odd_dir).count() and set(Path(shared_root(spark)).glob("*/pages-*")) == before
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

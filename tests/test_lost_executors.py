@@ -1,31 +1,10 @@
 """Results stay the same when shuffle output is lost in the middle of a job, as it is with an executor."""
 
-from threading import Event, Thread
-
 import pytest
 
 from scenelake.plans.index import all_plans, all_statements
 from tests.support import assert_same_rows, sql_rows
 
-LOSSES = 20
-
-
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Make Spark forget all shuffle output every few tenths of a second, so that it has to compute stages again."""
-    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if done.wait(0.3):
-                break
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    (losing := Thread(target=lose)).start()
-    yield
-    done.set()
-    losing.join()
-
 
 @pytest.mark.usefixtures("as_if_large", "losing_shuffle_output")
 @pytest.mark.parametrize("name", ["acquire_default_day", "append_job_log", "apply_granule_changes", "catalogue_search"])
