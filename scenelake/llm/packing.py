@@ -41,21 +41,27 @@ class Limits(NamedTuple):
 def fill_bins(demands: np.ndarray, capacity: Sequence[int]) -> Iterator[list[int]]:
     """The items of each bin, in the order placed. ``demands`` has a row per resource and a column per item.
 
-    Resources count by how much of them the items ask for in all, so the scarcest steers. Ties go to the first item.
+    Resources count by how much of them the items ask for in all, so the scarcest steers. Ties go to the item that
+    asks for less of the first resource, and then to the first.
     """
     capacity = np.array(capacity)
     if (demands < 0).any() or (demands > capacity[:, None]).any():
         raise ValueError("an example does not fit an empty sequence; cut it first")
     shares = demands / capacity[:, None]
-    weighted, waiting = shares * shares.sum(axis=1, keepdims=True), np.ones(demands.shape[1], bool)
-    while len(fitting := np.flatnonzero(waiting)):
-        room, placed = capacity, []
-        while len(fitting):
-            best = fitting[np.argmax(room / capacity @ weighted[:, fitting])]
-            placed.append(best)
+    weighted = shares * shares.sum(axis=1, keepdims=True) / capacity[:, None]
+    # In order of the first resource, the items that have room in it come first, and only they need to be looked at.
+    order = np.argsort(demands[0], kind="stable")
+    demands, weighted, waiting = demands.take(order, axis=1), weighted.take(order, axis=1), np.ones(len(order), bool)
+    for best in np.argsort(-capacity @ weighted, kind="stable"):
+        room, placed, fits = capacity, [], waiting
+        while fits[best]:
+            placed.append(order[best])
             room, waiting[best] = room - demands[:, best], False
-            fitting = fitting[waiting[fitting] & (demands[:, fitting] <= room[:, None]).all(axis=0)]
-        yield placed
+            short = slice(max(1, demands[0].searchsorted(room[0], "right")))
+            fits = waiting[short] & (demands[:, short] <= room[:, None]).all(axis=0)
+            best = ((room @ weighted[:, short] + 1) * fits).argmax()
+        if placed:
+            yield placed
 
 
 def pack_examples(
