@@ -23,7 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.llm.arrays import expand, mix, roll
@@ -33,6 +33,7 @@ from scenelake.operators.joins import Batch
 from scenelake.operators.skew import find_hot_keys, lookup
 
 _STEPS_PER_LEVEL = 3
+_DRAWN_PAIRS = 16
 
 
 @dataclass(frozen=True)
@@ -103,7 +104,8 @@ def candidate_links(sets: DataFrame, plan: PathPlan) -> DataFrame:
 
     small = reduce(DataFrame.unionByName, (level.small for level in levels))
     compared = map_groups(small, "path", partial(_brute_force, plan.min_agreement), "node long, other long")
-    return reduce(DataFrame.union, (level.dense_links for level in levels if level.dense_links is not None), compared)
+    dense = (level.dense_links for level in levels if level.dense_links is not None)
+    return _thinned(reduce(DataFrame.union, dense, compared))
 
 
 class _Level(NamedTuple):
@@ -144,16 +146,24 @@ def _descend(members: DataFrame, plan: PathPlan, largest: float = math.inf) -> I
 
 
 def _large_buckets(members: DataFrame, plan: PathPlan) -> DataFrame:
-    """The buckets too large for brute force. One is ``dense`` if two sets drawn from it are a candidate pair.
+    """The buckets too large for brute force. One is ``dense`` if most of some pairs drawn from it are candidates.
 
-    The chance of that is the share of candidates among its pairs, so the exact comparison of dense buckets is
-    expected to cost no more than that of the candidates alone.
+    Asking for most of them keeps out a bucket of unlike sets that merely share a passage, which would swell a cluster.
     """
-    draw = F.xxhash64("path", "node")
-    drawn = [F.min_by("sketch", draw).alias("one"), F.max_by("sketch", draw).alias("another")]
-    buckets = members.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("other"), *drawn)
-    dense = _agreement(F.col("one"), F.col("another")) >= plan.min_agreement
-    return buckets.where(F.col("size") > plan.bucket_sets).select("path", "size", "other", dense.alias("dense"))
+    draw, drawn = F.xxhash64("path", "node"), F.col("drawn")
+    lots = (F.min_by("sketch", F.when(F.pmod(draw, _DRAWN_PAIRS + 1) == lot, draw)) for lot in range(_DRAWN_PAIRS + 1))
+    facts = [F.count("*").alias("size"), F.min("node").alias("other"), F.array_compact(F.array(*lots)).alias("drawn")]
+    agreements = F.transform(drawn, lambda sketch, place: _agreement(sketch, F.get(drawn, place + 1)))
+    dense = 2 * F.size(F.filter(agreements, lambda count: count >= plan.min_agreement)) >= F.size(drawn) - 1
+    large = members.groupBy("path").agg(*facts).where(F.col("size") > plan.bucket_sets)
+    return large.select("path", "size", "other", dense.alias("dense"))
+
+
+def _thinned(links: DataFrame) -> DataFrame:
+    """A set has a link from each of its buckets. It keeps the least, and hands the others on, which mostly coincide."""
+    least, other = F.col("least"), F.col("other")
+    found = links.withColumn("least", F.min(other).over(Window.partitionBy("node")))
+    return found.select(F.when(other == least, F.col("node")).otherwise(other).alias("node"), least.alias("other"))
 
 
 def _agreement(one: Column, other: Column) -> Column:
