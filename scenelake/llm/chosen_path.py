@@ -136,9 +136,11 @@ def _descend(members: DataFrame, plan: PathPlan, largest: float = math.inf) -> I
         large, (largest, largest_sparse) = Batch.measured(_large_buckets(members, plan), measures)
         if largest is None:
             break
-        placed = lookup(members, large.join_side(), ["path"], hot=find_hot_keys(members, ["path"], max_rows=largest))
-        small, onward = (placed.where(end).select(members.columns) for end in (F.isnull("dense"), ~F.col("dense")))
-        yield _Level(small, placed.where("dense").select("node", "other"), onward)
+        hot, dense = find_hot_keys(members, ["path"], max_rows=largest), F.col("dense")
+        small = lookup(members, large.join_side(), ["path"], "anti", hot)
+        alike = lookup(members.drop("sketch"), large.where(dense).join_side(), ["path"], "inner", hot)
+        onward = lookup(members, large.where(~dense).join_side(), ["path"], "semi", hot)
+        yield _Level(small, alike.select("node", "other"), onward)
         if largest_sparse is None:
             return
         members = _split(onward.withColumn("paths", F.array("path")), plan)

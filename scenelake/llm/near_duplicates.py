@@ -2,8 +2,7 @@
 
 1. Documents with the same set of shingles become one set with a number of copies.
 2. The chosen-path join connects the sets that are probably similar into clusters, from their sketches alone.
-3. Each cluster's real shingles are compared exactly, so no link is false and none is counted twice. A large cluster is
-   cut into blocks, and each pair of blocks is a task's tile. A tile reports counts and a spanning forest, not pairs.
+3. Each cluster's real shingles are compared exactly, so no link is false and none is counted twice.
 4. The connected components of the links are the classes.
 
 Words are runs of anything but ASCII white space, lower-cased. The only chance taken is in step 2, which misses a pair
@@ -12,31 +11,19 @@ at the threshold with probability ``1 - recall`` at most, and a more similar one
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.llm.chosen_path import PathPlan, candidate_links
-from scenelake.llm.frames import (
-    document_key,
-    map_groups,
-    portions,
-    quoted,
-    spare_name,
-    stage,
-    text_function,
-    whole_text,
-)
-from scenelake.llm.shingles import jaccard_matrix, join_groups, shingle_sets, summarise
+from scenelake.llm.cluster_links import Comparison, exact_links
+from scenelake.llm.frames import document_key, quoted, spare_name, stage, text_function, whole_text
+from scenelake.llm.shingles import summarise
 from scenelake.operators.components import component_roots
+from scenelake.operators.joins import Batch
 from scenelake.operators.skew import find_hot_keys, lookup
-from scenelake.operators.windows import with_group_values
 
 
 @dataclass(frozen=True)
@@ -91,68 +78,23 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     sets = worded.groupBy("digest", "shingles", "sketch").agg(F.min(rank).alias("first"), F.count("*").alias("copies"))
     sets = stage(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
 
-    clusters = _with_roots(component_roots(candidate_links(sets.select("node", "sketch"), plan)))
-    compared = stage(_compare_clusters(docs, sets, clusters, settings, max_rows), "links")
-    partners = compared.groupBy("node").agg(F.sum("partners").alias("partners"))
-    classes = _with_roots(component_roots(compared.select("node", "other")))
-    hot_classes = find_hot_keys(classes, ["root"], max_rows=max_rows)
-    linked = classes.join(partners, "node").join(sets.select("node", "first"), "node")
-    linked = with_group_values(linked, ["root"], {"class_first": F.min("first")}, hot_classes)
-
-    verdicts = sets.join(linked.select("node", "partners", "class_first"), "node", "left").select(
-        "digest",
-        F.coalesce("class_first", "first")["document"].alias("leader"),
-        (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
+    joined = component_roots(candidate_links(sets.select("node", "sketch"), plan))
+    clusters = joined.union(joined.select("root").distinct().select("root", "root"))
+    # From here on a set is named by its first document, so the least name in a class is that of its leader.
+    members = clusters.join(sets, "node").selectExpr("first AS node", "first.document", "root", "shingles", "copies")
+    texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
+    given = Comparison(settings.shingle_words, settings.threshold, settings.block_sets, settings.block_shingles)
+    links = stage(exact_links(Batch.of(members), texts, given), "links")
+
+    facts = sets.select(F.col("first").alias("node"), "digest", (F.col("copies") - 1).alias("partners"))
+    for more in (links.drop("other"), component_roots(links.drop("partners"))):
+        facts = facts.unionByName(more, allowMissingColumns=True)
+    verdicts = facts.groupBy("node").agg(
+        F.max("digest").alias("digest"),
+        F.coalesce(F.min("root"), "node")["document"].alias("leader"),
+        F.sum("partners").alias("n_links"),
     )
-    members = worded.select("document", "digest")
-    judged = lookup(members, verdicts, ["digest"], "inner", find_hot_keys(members, ["digest"], max_rows=max_rows))
+    holders = worded.select("document", "digest")
+    judged = lookup(holders, verdicts, ["digest"], "inner", find_hot_keys(holders, ["digest"], max_rows=max_rows))
     wordless = rows.where("shingles = 0").select("document", F.col("document").alias("leader"), F.lit(0))
     return judged.select("document", "leader", "n_links").union(wordless)
-
-
-def _with_roots(members: DataFrame) -> DataFrame:
-    """Add to the ``node`` and ``root`` of each component's other members a row for the root itself."""
-    return members.union(members.select("root").distinct().select("root", "root"))
-
-
-def _compare_clusters(
-    docs: DataFrame, sets: DataFrame, clusters: DataFrame, settings: JoinSettings, max_rows: int
-) -> DataFrame:
-    """For each ``node`` and tile in which it has links: the rows that are its ``partners``, and a connected node."""
-    needed = F.greatest(F.lit(1 / settings.block_sets), F.col("shingles") / settings.block_shingles)
-    members = clusters.join(sets.select("node", "first.document", "copies", needed.alias("needed")), "node")
-    hot = find_hot_keys(clusters, ["root"], max_rows=max_rows)
-    members = with_group_values(members, ["root"], {"blocks": F.sum(F.col("needed").cast("decimal(18, 9)"))}, hot)
-
-    blocks, block, facing = F.ceil("blocks").cast("long"), F.col("block"), F.col("facing")
-    texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    placed = texts.join(members, "document").dropDuplicates(["document"]).withColumns(
-        {"block": F.pmod(F.xxhash64("node"), blocks), "facing": F.explode(F.sequence(F.lit(0), blocks - 1))}
-    )
-    tiles = placed.select(
-        F.xxhash64("root", F.least(block, facing), F.greatest(block, facing)).alias("tile"),
-        (block <= facing).alias("is_left"),
-        (block >= facing).alias("is_right"),
-        "node",
-        "copies",
-        "text",
-    )
-    return map_groups(tiles, "tile", partial(_compare_tiles, settings), "node long, other long, partners long")
-
-
-def _compare_tiles(settings: JoinSettings, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """A block that faces itself has its sets on both sides."""
-    columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("node", "copies", "is_left", "is_right"))
-    nodes, copies, is_left, is_right = columns
-    texts, roots, partners = batch["text"], np.arange(len(batch)), np.zeros(len(batch), np.int64)
-    upcoming = (found for portion in portions(texts) for found in shingle_sets(texts[portion], settings.shingle_words))
-    for first, last in pairwise(bounds.tolist()):
-        sets = [next(upcoming) for _ in range(first, last)]
-        left, right = np.flatnonzero(is_left[first:last]), np.flatnonzero(is_right[first:last])
-        similar = jaccard_matrix(sets, left, right) >= settings.threshold
-        one, other = np.nonzero(np.triu(similar, 1) if is_left[first] and is_right[first] else similar)
-        one, other, local_roots = left[one], right[other], np.arange(last - first)
-        join_groups(local_roots, one, other)
-        roots[first:last] = first + local_roots
-        np.add.at(partners, first + np.concatenate([one, other]), copies[first + np.concatenate([other, one])])
-    yield pa.record_batch({"node": nodes, "other": nodes[roots], "partners": partners}).filter(partners > 0)
