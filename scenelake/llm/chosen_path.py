@@ -99,7 +99,8 @@ def candidate_links(sets: DataFrame, plan: PathPlan) -> DataFrame:
     depths = [len(levels) * _STEPS_PER_LEVEL] * runs
     while runs := plan.more_runs(depths, max(depths)):
         crowded = stage(levels[0].onward.select("node", "sketch").distinct(), "crowded-sets")
-        deeper = list(_descend(_split(_seeded(crowded, len(depths), runs), plan), plan))
+        members, largest = _split(_seeded(crowded, len(depths), runs), plan), crowded.count()
+        deeper = list(_descend(members.withColumn("max_size", F.lit(largest)), plan, largest))
         levels, depths = levels + deeper, depths + [len(deeper) * _STEPS_PER_LEVEL] * runs
 
     small = reduce(DataFrame.unionByName, (level.small for level in levels))
@@ -109,7 +110,7 @@ def candidate_links(sets: DataFrame, plan: PathPlan) -> DataFrame:
 
 
 class _Level(NamedTuple):
-    """The members (``path``, ``node``, ``sketch``) of one level's buckets, by the end that their bucket meets."""
+    """The members (``path``, ``node``, ``sketch``, ``max_size``) of one level's buckets, by their bucket's end."""
 
     small: DataFrame
     dense_links: DataFrame | None = None
@@ -117,23 +118,24 @@ class _Level(NamedTuple):
 
 
 def _first_buckets(sets: DataFrame, plan: PathPlan, runs: int) -> tuple[DataFrame, int]:
-    """The members of the first level's buckets of two or more, and the size of the largest.
+    """The members of the first level's buckets of two or more, each with its bucket's ``max_size``, and the greatest.
 
     Most sets are alone in all their buckets, so they are counted without their sketches.
     """
     bare = _split(_seeded(sets, 0, runs), plan, carried=["node"])
-    buckets = stage(bare.groupBy("path").count().where(F.col("count") > 1), "buckets")
-    largest = buckets.agg(F.max("count")).first()[0] or 0
-    shared = lookup(bare, buckets.select("path"), ["path"], "semi", find_hot_keys(bare, ["path"], max_rows=largest))
+    sizes = bare.groupBy("path").agg(F.count("*").alias("max_size"))
+    buckets, largest = Batch.measured(sizes.where("max_size > 1"), F.coalesce(F.max("max_size"), F.lit(0)))
+    shared = lookup(bare, buckets.join_side(), ["path"], "inner", find_hot_keys(bare, ["path"], max_rows=largest))
     return shared.join(sets, "node"), largest
 
 
-def _descend(members: DataFrame, plan: PathPlan, largest: float = math.inf) -> Iterator[_Level]:
+def _descend(members: DataFrame, plan: PathPlan, largest: int) -> Iterator[_Level]:
     """Follow buckets of at most ``largest`` members down, level by level, until none is left to split."""
     while largest > plan.bucket_sets:
         members = stage(members, "bucket-members")
         measures = F.array(F.max("size"), F.max(F.when(~F.col("dense"), F.col("size"))))
-        large, (largest, largest_sparse) = Batch.measured(_large_buckets(members, plan), measures)
+        suspects = members.where(F.col("max_size") > plan.bucket_sets)
+        large, (largest, largest_sparse) = Batch.measured(_large_buckets(suspects, plan), measures)
         if largest is None:
             break
         hot, dense = find_hot_keys(members, ["path"], max_rows=largest), F.col("dense")
@@ -143,7 +145,7 @@ def _descend(members: DataFrame, plan: PathPlan, largest: float = math.inf) -> I
         yield _Level(small, alike.select("node", "other"), onward)
         if largest_sparse is None:
             return
-        members = _split(onward.withColumn("paths", F.array("path")), plan)
+        members = _split(onward.withColumn("paths", F.array("path")), plan).withColumn("max_size", F.lit(largest))
     yield _Level(members)
 
 
