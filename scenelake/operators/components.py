@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from scenelake.operators.joins import Batch
 from scenelake.operators.skew import HotKeys, find_hot_keys
 from scenelake.operators.windows import with_group_values
-from scenelake.scratch import pin_and_measure
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -29,7 +28,8 @@ def component_roots(links: DataFrame) -> DataFrame:
         both_ways = links.select(F.stack(F.lit(2), node, other, other, node).alias("node", "other"))
         hot = find_hot_keys(both_ways, ["node"], max_rows=first.max_rows)
         relinked = _small_star(_large_star(both_ways, hot), hot).groupBy(node, other)
-        links, unsettled = pin_and_measure(relinked.agg(F.bool_or("moved").alias("moved")), F.max("moved"))
+        passed, unsettled = Batch.measured(relinked.agg(F.bool_or("moved").alias("moved")), F.max("moved"))
+        links = passed.rows
     return links.select(node, other.alias("root"))
 
 

@@ -47,7 +47,10 @@ class Batch:
         sized = {name: size for name, size in sizes.items() if size}
         totals = ", ".join(["count(*)", *(f"coalesce(sum({size}), 0)" for size in sized.values())])
         pinned, ((count, *size_bytes), value) = pin_and_measure_all(rows, F.expr(f"array({totals})"), measure)
-        return cls(pinned, count, dict.fromkeys(sizes, math.inf) | dict(zip(sized, size_bytes))), value
+        batch = cls(pinned, count, dict.fromkeys(sizes, math.inf) | dict(zip(sized, size_bytes)))
+        # What a filter has left of many partitions is read again and again, and is not worth a task for each.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return (replace(batch, rows=pinned.coalesce(cores)) if batch.is_small else batch), value
 
     def select(self, *columns: str) -> Batch:
         """Some of the columns, which weigh less than all."""
