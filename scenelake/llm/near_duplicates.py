@@ -14,12 +14,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenelake.llm.chosen_path import PathPlan, candidate_links
 from scenelake.llm.cluster_links import Comparison, exact_links
-from scenelake.llm.frames import document_key, quoted, spare_name, stage, text_function, whole_text
+from scenelake.llm.frames import document_key, stage, text_function, whole_text
 from scenelake.llm.shingles import summarise
 from scenelake.operators.components import component_roots
 from scenelake.operators.joins import Batch
@@ -51,15 +51,16 @@ def similarity_classes(docs: DataFrame, settings: JoinSettings = JoinSettings())
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each class of ``docs``: that with the least ``doc_id``, a null id counting as the greatest.
 
-    Texts without words all stay. Of rows equal in id and text just one stays, chosen by its other columns.
+    Texts without words all stay. Of rows equal in id and text just one stays, chosen by its other columns. While
+    the keys of the rows that go are few enough to broadcast, and no row is repeated, the texts are not shuffled.
     """
-    key, place = spare_name(), spare_name()
-    leaders = _classify(docs, settings).where("document = leader").select(F.col("leader").alias(key))
-    others = F.to_json(F.struct(*(quoted(name) for name in docs.columns if name != "text")))
-    numbered = docs.withColumn(key, document_key()).withColumn(
-        place, F.row_number().over(Window.partitionBy(key).orderBy(others))
-    )
-    return numbered.where(F.col(place) == 1).join(leaders, key, "semi").drop(key, place)
+    verdicts = _classify(docs, settings).groupBy("document", F.expr("document = leader").alias("leads")).count()
+    touched, repeated_leaders = Batch.measured(verdicts.where("NOT leads OR count > 1"), F.count_if("leads"))
+    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    if repeated_leaders:
+        rows = rows.groupBy("document").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    followers = touched.where(~F.col("leads")).select("document")
+    return rows.join(followers.join_side(), "document", "anti").select("row.*")
 
 
 def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
