@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from scenelake.sources.filesystem import SharedPath
 
 _REPORT_WAIT_SECONDS = 10
+_ABSURD_SIZE = re.compile(r"E\+\d{3}")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,8 +47,14 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 def pin(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and continue from a reliable checkpoint of them."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_root(spark)
+    pinned = rows.checkpoint()
+    # A checkpoint inherits its plan's size estimate, which every join multiplies. In a loop that number would grow
+    # until computing it stalls the planner, so an absurd one is left behind.
+    if _ABSURD_SIZE.search(pinned._jdf.queryExecution().analyzed().stats().simpleString()):
+        return DataFrame(spark._jsparkSession.createDataFrame(pinned._jdf.javaRDD(), pinned._jdf.schema()), spark)
+    return pinned
 
 
 def pin_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:

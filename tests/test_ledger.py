@@ -225,6 +225,14 @@ def test_a_measure_whose_report_is_lost_is_computed_again(spark, monkeypatch):
     assert scratch.pin_and_measure(spark.range(5), F.sum("id"))[1] == 10
 
 
+def test_size_estimates_do_not_pile_up_over_pinned_joins(spark):
+    rows = spark.range(3)
+    for _ in range(9):
+        rows = scratch.pin(rows.join(rows, "id"))
+    assert len(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= 100
+    assert sorted(rows.collect()) == [(0,), (1,), (2,)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Path(new_folder(spark, "label")).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
