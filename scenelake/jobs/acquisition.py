@@ -364,8 +364,8 @@ class Acquisition:
             events = events.unionByName(feed_ends(self._spark, wave.reached, self._clock.now()))
             results = results.unionByName(closing.skipped, allowMissingColumns=True)
             results = results.where(F.col("job_id") <= max(wave.reached))
-        if self._notifier:
-            self._notifier.publish(events, max_rows=3 * fetched.max_rows + len(job_lines))
+        max_events = 3 * fetched.max_rows + len(job_lines)
+        unpublished = [partial(self._notifier.publish, events, max_events)] if self._notifier else []
         facts = {
             "run_id": F.lit(progress.run_id),
             "fetched_bytes": F.when(F.col("is_first") & is_stored(), F.col("receipt.size_bytes")),
@@ -375,8 +375,9 @@ class Acquisition:
 
         @retry_on_conflict
         def commit() -> None:
-            verdicts = self._verdicts(closing) if closing else []
-            self._commit(progress, *records, *verdicts, *log_rows(self.ledger, lines))
+            logged, *_ = run_together(self._spark, [partial(log_rows, self.ledger, lines), *unpublished])
+            unpublished.clear()
+            self._commit(progress, *records, *logged, *(self._verdicts(closing) if closing else []))
 
         self.ledger.refresh()
         commit()

@@ -88,7 +88,7 @@ def signal_job_completion(ledger: Ledger, events: DataFrame) -> LedgerStream:
             )
         )
         ends = as_moves(news.rows.where("before != after")).where((weight != 0) & ended_at.isNotNull())
-        tally = pin(_with_last_ends_redone(ledger, tally, ends) if news.corrections else tally)
+        tally = pin(_with_last_ends_redone(ledger, tally, ends)) if news.corrections else tally
         done = tally.where(F.isnotnull("feed_end_at") & (F.col("in_flight") == 0))
         signals = done.withColumn("done_at", F.greatest("last_end_at", "feed_end_at"))
         return [*news.corrections, Append(_COUNTED_END, ends), Replace(_JOB_TALLY, tally), Replace(JOB_SIGNAL, signals)]
