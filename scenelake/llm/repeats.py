@@ -10,8 +10,8 @@ One suffix array of a corpus would not fit anywhere, so only the sections that c
 4. A section with more than ``section_passages`` different passages, as a common line causes, is divided by longer and
    longer parts of its windows. At worst these are whole windows, and then a section has one passage.
 
-A repeat is maximal within its passages, which are shorter than twice ``min_length``. A longer one is thus reported as
-a chain of overlapping groups. Texts are UTF-8 bytes, null is empty, and no repeat crosses from one text to the next.
+Passages are shorter than twice ``min_length``, so a longer repeat is found as a chain of overlapping ones, which
+``repeat_groups`` joins again. Texts are UTF-8 bytes, null is empty, and no repeat crosses from one text to the next.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scenelake.llm.arrays import TextBlock, bounds_of, list_array, struct_array
@@ -36,6 +36,7 @@ from scenelake.llm.minimizers import find_passages
 from scenelake.llm.suffix_array import aligned_repeats
 from scenelake.operators.joins import Batch
 from scenelake.operators.skew import find_hot_keys, lookup
+from scenelake.operators.windows import with_group_values
 
 MIN_LENGTH = 400
 SECTION_PASSAGES = 512
@@ -53,11 +54,17 @@ class _Search(NamedTuple):
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, section_passages: int = SECTION_PASSAGES) -> DataFrame:
     """Every occurrence of every maximal repeat: ``group_id``, ``length``, ``doc_id`` and ``start``, in bytes.
 
-    ``group_id`` is a hash of the repeat's bytes. Occurrences may overlap and may lie in the same document, and
-    repeated rows each have their own.
+    Occurrences may overlap and may lie in the same document, and repeated rows each have their own. A repeat is
+    reported whole, at any length, unless a long stretch inside it also occurs in further places. That stretch is then
+    a group with all its occurrences, and what lies on either side of it is a group too.
     """
-    found = _occurrences(docs, _Search(min_length, section_passages, nested=True))
-    return found.select("group_id", "length", "document.doc_id", "start")
+    found = stage(_occurrences(docs, _Search(min_length, section_passages, nested=True)), "occurrences")
+    hot = find_hot_keys(found, ["group_id"], max_rows=found.count())
+    placed = with_group_values(found, ["group_id"], {"first": F.min(F.struct("document", "start"))}, hot)
+    place = F.xxhash64("document", F.col("start") - F.col("first.start")).cast("decimal(28, 0)")
+    links = placed.groupBy("group_id", "length", "first").agg(F.struct(F.count("*"), F.sum(place)).alias("layout"))
+    whole = lookup(found.drop("length"), _chains(links.select("*", "first.*")), ["group_id"], "inner", hot)
+    return whole.select("group_id", "length", "document.doc_id", "start")
 
 
 def remove_repeats(
@@ -77,6 +84,16 @@ def remove_repeats(
     return joined.select("document.doc_id", cut("text", "ranges").alias("cut")).select("doc_id", "cut.*")
 
 
+def _chains(links: DataFrame) -> DataFrame:
+    """Join the repeats that overlap and whose occurrences lie alike: the first one's ``group_id``, and ``length``."""
+    start, end = F.col("start"), F.col("start") + F.col("length")
+    along = Window.partitionBy("document", "layout").orderBy(start, end)
+    is_gap = start > F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = links.withColumn("is_gap", is_gap).withColumn("chain", F.count_if("is_gap").over(along))
+    facts = [F.min_by("group_id", F.struct(start, end)).alias("group_id"), (F.max(end) - F.min(start)).alias("length")]
+    return numbered.groupBy("document", "layout", "chain").agg(*facts).select("group_id", "length")
+
+
 def _keyed_bytes(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     return docs.select(document_key().alias("document"), text.alias("text"))

@@ -72,16 +72,41 @@ def test_a_line_that_most_documents_share_loses_no_repeat(spark, as_if_large, se
     assert removed_and_kept(found) == brute_force.without_repeats(texts, 40)
 
 
-def test_a_group_lists_every_occurrence_and_longer_repeats_have_groups_of_their_own(spark):
-    core = prose(20, seed=6).replace("é", "e")[:40]
-    texts = [f"1{core}+2", f"3{core}+4", f"5{core}6 7{core}8", "unrelated"]
+def groups_of(spark, texts, min_length):
+    """The bytes of each reported repeat, with its occurrences."""
     groups = defaultdict(set)
-    for group_id, length, doc_id, start in repeat_groups(documents(spark, texts), 40).collect():
-        groups[group_id, texts[doc_id][start : start + length]].add((doc_id, start))
-    assert len({group_id for group_id, _ in groups}) == len(groups)
-    by_text = {text: places for (_, text), places in groups.items()}
-    assert by_text.pop(core) == {(0, 1), (1, 1), (2, 1), (2, 44)}
-    assert by_text and all(f"{core}+".endswith(text) and len(places) == 2 for text, places in by_text.items())
+    for group_id, length, doc_id, start in repeat_groups(documents(spark, texts), min_length).collect():
+        groups[group_id, texts[doc_id].encode()[start : start + length]].add((doc_id, start))
+    assert len({group_id for group_id, _ in groups}) == len({value for _, value in groups}) == len(groups)
+    return {value: places for (_, value), places in groups.items()}
+
+
+def test_groups_are_the_maximal_repeats_with_all_their_occurrences(spark, as_if_large):
+    short, long = prose(8, seed=6), prose(50, seed=7)
+    texts = [f"1{short}2", f"3{short}4{long}", f"5{short}6 7{short}8", f"9{long}!", long, "unrelated"]
+    found = groups_of(spark, texts, 40)
+    assert found == brute_force.maximal_repeats([text.encode() for text in texts], 40)
+    assert [len(found[value.encode()]) for value in (short, long)] == [4, 3]
+
+
+def test_a_commoner_stretch_inside_a_repeat_is_a_group_and_so_is_what_lies_beside_it(spark):
+    common, rare = prose(20, seed=6), prose(20, seed=7)
+    found = groups_of(spark, [f"1{common}{rare}2", f"3{common}{rare}4", f"5{common}6"], 40)
+    assert found.pop(common.encode()) == {(0, 1), (1, 1), (2, 1)}
+    [(beside, places)] = found.items()
+    assert beside.endswith(rare.encode()) and sorted(doc_id for doc_id, _ in places) == [0, 1]
+
+
+def test_tangled_repeats_are_reported_with_all_their_occurrences_and_cover_all_that_is_removed(spark):
+    random = Random(8)
+    texts = ["".join(random.choices(["a", "b", "abab", "a long line"], k=20)) for _ in range(8)]
+    covered = set()
+    for value, places in groups_of(spark, texts, 12).items():
+        starts = ((number, at) for number, text in enumerate(texts) for at in range(len(text)))
+        assert places == {(number, at) for number, at in starts if texts[number].encode().startswith(value, at)}
+        covered |= {(number, at + step) for number, at in places for step in range(len(value))}
+    removed = enumerate(runs for runs, _ in brute_force.without_repeats(texts, 12))
+    assert covered == {(number, at) for number, runs in removed for run in runs for at in range(*run)}
 
 
 def test_repeated_rows_and_null_ids_repeat_each_other(spark):
