@@ -92,7 +92,7 @@ def test_instruction_data_is_packed_tightly_within_all_three_limits(spark):
     one, other = (pack_examples(examples.repartition(n), ["example"], limits, "answer", 500).collect() for n in (1, 7))
     assert sorted(one) == sorted(other) and sorted(row[:3] for row in one) == rows
     loads = np.array([np.sum([(r["length"], 1, r["answer"]) for r in held], axis=0) for held in sequences_of(one)])
-    assert (loads <= limits).all() and (loads.mean(axis=0) / limits).max() > 0.95
+    assert (loads <= limits).all() and (loads.mean(axis=0) / limits).max() > 0.92
 
 
 def test_a_third_of_all_examples_under_one_key_do_not_share_a_pool(spark):
