@@ -37,7 +37,8 @@ class Transfer:
     executor costs the files of its running tasks and never those of its finished ones.
 
     Wanted products are transferred in chunks of at most ``chunk_files``, whose lists are sent to where the content
-    lies. So no content is shuffled, however much is wanted.
+    lies. So no content is shuffled, however much is wanted. All other joins are told to shuffle: a broadcast passes
+    through the submitting process, and those of all chunks would add up to every receipt.
     """
 
     downloads: DataFrame
@@ -59,7 +60,7 @@ class Transfer:
         size = min(self.chunk_files, max(_FEWEST_ORDERS, _orders(wanted).broadcast_rows))
         if wanted.max_rows <= size:
             return iter([wanted])
-        return in_chunks(wanted.rows, in_reading_order(wanted, self.downloads), ["uuid"], size)
+        return in_chunks(wanted.rows.hint("merge"), in_reading_order(wanted, self.downloads), ["uuid"], size)
 
     def fetch_chunk(self, chunk: Batch, deadline: float | None = None, leads: Column | None = None) -> DataFrame:
         """Store the products of one of the ``chunks`` and add a ``receipt`` to each row.
@@ -69,7 +70,7 @@ class Transfer:
         the condition ``leads`` must pick one of them: the file is fetched once and all get its receipt.
         """
         files = ordered_downloads(self.downloads, _orders(chunk if leads is None else chunk.where(leads)).rows)
-        found = self._put(files, deadline)
+        found = self._put(files, deadline).hint("merge")
         fields = found.schema["receipt"].dataType
         no_file = F.struct(*(F.lit(_NO_FILE.get(name)) for name in fields.names)).cast(fields.simpleString())
         return chunk.rows.join(found, "uuid", "left").withColumn("receipt", F.coalesce("receipt", no_file))

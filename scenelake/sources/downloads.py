@@ -38,7 +38,7 @@ def in_reading_order(wanted: Batch, downloads: DataFrame) -> DataFrame:
     products, draw = wanted.rows.select("uuid").distinct(), F.xxhash64("uuid")
     if TABLE_FILE not in downloads.columns:
         return products.orderBy(draw)
-    places = wanted.narrow(downloads.select("uuid", TABLE_FILE), ["uuid"])
+    places = wanted.narrow(downloads.select("uuid", TABLE_FILE), ["uuid"]).hint("merge")
     located, files = pin_and_measure(products.join(places, "uuid", "left"), F.approx_count_distinct(TABLE_FILE))
     turns = max(1, files // downloads.sparkSession.sparkContext.defaultParallelism)
     return located.orderBy(F.pmod(F.xxhash64(TABLE_FILE), F.lit(turns)), draw)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -105,6 +106,12 @@ def exchanges(plan: str) -> list[str]:
     return [node for node in plan.split("\n\n")[1:] if "Exchange" in node.strip().partition("\n")[0]]
 
 
+def broadcast_columns(plans: Iterable[str]) -> set[str]:
+    """The names of the columns that any of the physical plans broadcasts."""
+    moves = (move for plan in plans for move in exchanges(plan) if "BroadcastExchange" in move)
+    return {name for move in moves for name in re.findall(r"(\w+)#\d", move)}
+
+
 def md5(content: bytes) -> str:
     return hashlib.md5(content).hexdigest().upper()
 

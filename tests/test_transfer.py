@@ -17,7 +17,7 @@ from scenelake.sources.downloads import Fetcher, Spool, read_downloads
 from scenelake.sources.ledger import Replace
 from scenelake.sources.literals import local_rows
 from scenelake.sources.object_store import CHUNK_BYTES
-from tests.support import by_key, exchanges, md5
+from tests.support import broadcast_columns, by_key, exchanges, md5, physical_plan
 
 NOW = datetime(2021, 4, 12)
 
@@ -97,6 +97,17 @@ def test_a_transfer_too_large_to_broadcast_goes_in_chunks_that_shuffle_no_conten
     assert not any("content#" in move for plan in pinned_plans for move in exchanges(plan))
 
 
+def test_a_transfer_in_chunks_broadcasts_keys_but_neither_receipts_nor_places(spark, store, tmp_path, pinned_plans):
+    uuid = F.col("id").cast("string")
+    files = spark.range(80, numPartitions=40).select(uuid, uuid, uuid.cast("binary")).toDF(*PRODUCT_FILE.columns)
+    files.write.parquet(table := str(tmp_path / "files"))
+    transfer = Transfer(read_downloads(spark, table), store, chunk_files=50)
+    parts = [transfer.fetch_chunk(chunk) for chunk in transfer.chunks(Batch.of(files.select("uuid")))]
+
+    assert broadcast_columns([*pinned_plans, *map(physical_plan, parts)]) <= {"uuid", "_key_hash"}
+    assert [part.where("receipt.outcome = 'STORED'").count() for part in parts] == [50, 30]
+
+
 @pytest.mark.parametrize("few", [True, False], ids=["fewer files than cores", "more files than cores"])
 def test_content_is_read_from_the_table_files_of_wanted_products_only(spark, downloads, store, tmp_path, few):
     days = [{f"{day}-{n}": b"content" for n in range(20)} for day in range(spark.sparkContext.defaultParallelism + 3)]
