@@ -287,13 +287,17 @@ class Acquisition:
         return wave
 
     def _plan(self, wave: _Wave, offers: Batch, shared: bool) -> Batch:
-        """Decide on a wave's offers. Of the granule table, only the rows that they may name are shuffled."""
+        """Decide on a wave's offers. Of the granule table, only the rows that they may name are shuffled.
+
+        Those rows are never broadcast, or the whole table would pass through the submitting process, wave by wave.
+        """
         job_ids = F.map_from_arrays(F.lit([str(day) for day in wave.jobs.values()]), F.lit(list(wave.jobs)))
         job_id = F.try_element_at(job_ids, F.concat_ws(" ", "query_day", "job_name")).cast("bigint")
         own = offers.rows.withColumn("job_id", job_id).where(F.isnotnull("job_id")).drop("job_name")
-        # Measuring a wave's own share pays only if the run's offers as a whole are too many to broadcast.
-        offered = replace(offers, rows=own) if offers.is_small else Batch.of(own)
-        granules, several = self.ledger.read(GRANULE, near=offered), len(wave.jobs) > 1
+        # Gathering and measuring a wave's own share pays only if the run's offers as a whole are many.
+        are_few = offers.is_small and offers.max_rows <= self.settings.save_every
+        offered = replace(offers, rows=own) if are_few else Batch.of(own.hint("rebalance"))
+        granules, several = self.ledger.read(GRANULE, near=offered).hint("merge"), len(wave.jobs) > 1
         plan = fetch_plan(offered.rows, granules, self.settings.allow_repeat, self.settings.budget, shared and several)
         return Batch.of(plan.withColumn("turn", F.col("job_id")) if several and wave.cutoff else plan)
 

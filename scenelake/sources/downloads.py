@@ -48,7 +48,7 @@ def ordered_downloads(downloads: DataFrame, orders: DataFrame) -> DataFrame:
     """The downloads that one chunk of ``orders`` names, with the orders' columns.
 
     A chunk is small enough to be broadcast, so the content stays in the task that reads it, and only the table files
-    that hold an ordered product are opened. Which those are is told from the uuids alone, unless the orders know it.
+    that hold an ordered product are opened. Which those are is told from the uuids' hashes, unless the orders know it.
     If a whole transfer lies in too few files to keep the cores busy, its rows are dealt out.
     """
     terms = F.broadcast(orders.drop(TABLE_FILE))
@@ -57,7 +57,8 @@ def ordered_downloads(downloads: DataFrame, orders: DataFrame) -> DataFrame:
     if TABLE_FILE not in downloads.columns:
         return downloads.join(terms, "uuid", how)
     is_whole = TABLE_FILE not in orders.columns
-    located = downloads.join(terms, "uuid", "left_semi") if is_whole else orders
+    hashes = F.broadcast(orders.select(F.xxhash64("uuid").alias("_key_hash")))
+    located = downloads.join(hashes, F.xxhash64("uuid") == F.col("_key_hash"), "left_semi") if is_whole else orders
     files = [name for (name,) in located.select(TABLE_FILE).dropna().distinct().collect()]
     found = downloads.where(F.col(TABLE_FILE).isin(files)).drop(TABLE_FILE).join(terms, "uuid", how)
     if is_whole and len(files) < downloads.sparkSession.sparkContext.defaultParallelism:

@@ -25,7 +25,7 @@ from scenelake.sources.downloads import Fetcher
 from scenelake.sources.ledger import Ledger, Replace
 from scenelake.sources.literals import local_rows
 from scenelake.sources.tables import read_table
-from tests.support import assert_same_rows, by_key, entry, md5, page, rows_of, sql_rows, title
+from tests.support import assert_same_rows, broadcast_columns, by_key, entry, md5, page, rows_of, sql_rows, title
 
 SETTINGS = RunSettings(today=date(2021, 4, 12), sweep_days=2)
 MAIN, OLDEST, MIDDLE = SETTINGS.days
@@ -218,6 +218,14 @@ def test_collections_are_booked_as_they_come_and_a_monitor_can_follow_the_run(sp
     assert by_key(stream_job_completion(spark, str(tmp_path)), "job_id").keys() == new_jobs.keys()
 
 
+def test_a_wave_broadcasts_keys_but_neither_granules_nor_receipts(ledger, store, pinned_plans):
+    listings = [(MAIN, uuid, at(MAIN, 1)) for uuid in ("new", "failed", "held")]
+    world = World(ledger, store, listings, {"failed": "ERROR", "held": "SUCCESS"})
+    results = world.run(replace(SETTINGS, main_only=True)).nightly(world.pages)
+    assert broadcast_columns(pinned_plans) == {"uuid", "_key_hash"}
+    assert dict(results.select("uuid", "decision").collect()) == {"new": "INSERT", "failed": "RETRY", "held": "SKIP"}
+
+
 def test_a_budget_of_zero_fetches_nothing(ledger, store):
     world = World(ledger, store, [(MAIN, "a", at(MAIN, 1))])
     assert world.run(replace(SETTINGS, budget=0, main_only=True)).nightly(world.pages).isEmpty()
