@@ -11,7 +11,9 @@ One suffix array of a corpus would not fit anywhere, so only the sections that c
    longer parts of its windows. At worst these are whole windows, and then a section has one passage.
 
 Passages are shorter than twice ``min_length``, so a longer repeat is found as a chain of overlapping ones, which
-``repeat_groups`` joins again. Texts are UTF-8 bytes, null is empty, and no repeat crosses from one text to the next.
+``repeat_groups`` joins again. For the same reason all repeats in one passage overlap, so removal needs just one byte
+range per passage, however many texts share parts of it. Texts are UTF-8 bytes, null is empty, and no repeat crosses
+from one text to the next.
 """
 
 from __future__ import annotations
@@ -50,6 +52,11 @@ class _Search(NamedTuple):
     section_passages: int
     nested: bool
 
+    @property
+    def fields(self) -> dict[str, str]:
+        """What is told of a repeat. Unless ``nested``, those of a passage are merged into one, which has no group."""
+        return {"offset": "int", "length": "int"} | ({"group_id": "long"} if self.nested else {})
+
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, section_passages: int = SECTION_PASSAGES) -> DataFrame:
     """Every occurrence of every maximal repeat: ``group_id``, ``length``, ``doc_id`` and ``start``, in bytes.
@@ -100,12 +107,12 @@ def _keyed_bytes(docs: DataFrame) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame, search: _Search) -> DataFrame:
-    """``document``, ``start``, ``length`` and ``group_id`` of the repeats' occurrences."""
+    """``document``, ``start``, ``length`` and, in a ``nested`` search, ``group_id`` of the repeats' occurrences."""
     if not 1 <= search.min_length <= _MAX_MIN_LENGTH:
         raise ValueError(f"min_length must lie between 1 and {_MAX_MIN_LENGTH}")
     placed = _with_repeats(_shared_passages(_keyed_bytes(docs), search.min_length), search, search.min_length)
     found = placed.select("document", F.explode("starts").alias("start"), "repeats").select("*", F.inline("repeats"))
-    return found.select("document", (F.col("start") + F.col("offset")).alias("start"), "length", "group_id")
+    return found.withColumn("start", F.col("start") + F.col("offset")).drop("repeats", "offset")
 
 
 def _shared_passages(texts: DataFrame, min_length: int) -> DataFrame:
@@ -148,8 +155,9 @@ def _with_repeats(passages: DataFrame, search: _Search, band: int) -> DataFrame:
 
 def _scan(passages: DataFrame, search: _Search) -> DataFrame:
     """The ``repeats`` of each ``digest``, from the suffix arrays of sections of bounded size."""
-    schema = "digest binary, repeats array<struct<offset: int, length: int, group_id: long>>"
-    return map_groups(passages, "section", partial(_scan_sections, search), schema)
+    fields = ", ".join(f"{name}: {kind}" for name, kind in search.fields.items())
+    scan = partial(_list_repeats if search.nested else _merge_repeats, search.min_length)
+    return map_groups(passages, "section", scan, f"digest binary, repeats array<struct<{fields}>>")
 
 
 def _divide(passages: DataFrame, search: _Search, band: int) -> DataFrame:
@@ -171,7 +179,10 @@ def _divide(passages: DataFrame, search: _Search, band: int) -> DataFrame:
     )
     shifted = F.transform("repeats", lambda repeat: repeat.withField("offset", repeat["offset"] + F.col("starts")[0]))
     found = _with_repeats(parts, search, band).groupBy(F.col("whole").alias("digest"))
-    return found.agg(F.flatten(F.collect_list(shifted)).alias("repeats"))
+    if search.nested:
+        return found.agg(F.flatten(F.collect_list(shifted)).alias("repeats"))
+    start, end = F.min(shifted[0]["offset"]), F.max(shifted[0]["offset"] + shifted[0]["length"])
+    return found.agg(F.array(F.struct(start.alias("offset"), (end - start).alias("length"))).alias("repeats"))
 
 
 def _text_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,21 +218,26 @@ def _cut_passages(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterato
             )
 
 
-def _scan_sections(search: _Search, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Unless ``nested``, an occurrence is left out if it lies inside one that its passage has listed before."""
+def _scan_sections(
+    min_length: int, batch: pa.RecordBatch, bounds: np.ndarray
+) -> Iterator[tuple[bytes, set[tuple[int, int]]]]:
+    """The bytes of each section's maximal repeats, with the row and offset of every occurrence."""
     passages, anchors, copies = (batch[name].to_pylist() for name in ("passage", "anchor", "copies"))
-    found, reach = [], [0] * len(batch)
     for first, last in pairwise(bounds.tolist()):
         # Two entries stand for all the copies of a passage.
         rows = [row for row in range(first, last) for _ in range(min(copies[row], 2))]
         texts = [passages[row] for row in rows]
-        for length, occurrences in aligned_repeats(texts, [anchors[row] for row in rows], search.min_length):
+        for length, occurrences in aligned_repeats(texts, [anchors[row] for row in rows], min_length):
             entry, offset = occurrences[0]
-            group_id = xxhash.xxh3_64_intdigest(texts[entry][offset : offset + length]) - (1 << 63)
-            for row, offset in {(rows[entry], offset) for entry, offset in occurrences}:
-                if search.nested or offset + length > reach[row]:
-                    reach[row] = offset + length
-                    found.append((row, offset, length, group_id))
+            yield texts[entry][offset : offset + length], {(rows[entry], offset) for entry, offset in occurrences}
+
+
+def _list_repeats(min_length: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each passage that has any, all its repeats."""
+    found = []
+    for value, places in _scan_sections(min_length, batch, bounds):
+        group_id = xxhash.xxh3_64_intdigest(value) - (1 << 63)
+        found += [(row, offset, len(value), group_id) for row, offset in places]
     if found:
         rows, offsets, lengths, group_ids = np.array(sorted(found)).T
         repeats = struct_array(offset=offsets.astype(np.int32), length=lengths.astype(np.int32), group_id=group_ids)
@@ -229,6 +245,19 @@ def _scan_sections(search: _Search, batch: pa.RecordBatch, bounds: np.ndarray) -
         yield pa.record_batch({"digest": batch["digest"].take(rows), "repeats": list_array(counts, repeats)})
 
 
+def _merge_repeats(min_length: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each passage that has any, the one range that its repeats cover together."""
+    covered = {}
+    for value, places in _scan_sections(min_length, batch, bounds):
+        for row, offset in places:
+            start, end = covered.get(row, (offset, offset))
+            covered[row] = min(start, offset), max(end, offset + len(value))
+    if covered:
+        starts, ends = (np.array(column, np.int32) for column in zip(*covered.values()))
+        repeats = list_array(np.ones(len(covered), np.int64), struct_array(offset=starts, length=ends - starts))
+        yield pa.record_batch({"digest": batch["digest"].take(list(covered)), "repeats": repeats})
+
+
 def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     """Join each text's sorted ranges where they overlap or touch, and keep the bytes between them."""
     flat, rows = ranges.flatten(), ranges.value_parent_indices().to_numpy()

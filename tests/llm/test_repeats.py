@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from scenelake.llm import queries
 from scenelake.llm.arrays import TextBlock
 from scenelake.llm.minimizers import find_passages
-from scenelake.llm.repeats import SECTION_PASSAGES, remove_repeats, repeat_groups
+from scenelake.llm.repeats import SECTION_PASSAGES, _occurrences, _Search, remove_repeats, repeat_groups
 from scenelake.llm.suffix_array import maximal_repeats
 from tests.llm import brute_force
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, documents, in_id_order, prose, sample_column, with_clashing_columns
@@ -72,6 +72,15 @@ def test_a_line_that_most_documents_share_loses_no_repeat(spark, as_if_large, se
     assert removed_and_kept(found) == brute_force.without_repeats(texts, 40)
 
 
+@pytest.mark.parametrize("section_passages", [SECTION_PASSAGES, 8], ids=["whole sections", "divided sections"])
+def test_near_copies_cost_removal_one_range_per_passage(spark, section_passages):
+    original = "".join(Random(9).choices("abcdefgh", k=160))
+    texts = [f"{original[:at]}#{original[at + 1 :]}" for at in range(len(original))]
+    passages, docs = find_passages(TextBlock.of(pa.array(texts)), 40), documents(spark, texts)
+    assert _occurrences(docs, _Search(40, section_passages, nested=False)).count() <= len(passages.rows)
+    assert removed_and_kept(remove_repeats(docs, 40, section_passages)) == brute_force.without_repeats(texts, 40)
+
+
 def groups_of(spark, texts, min_length):
     """The bytes of each reported repeat, with its occurrences."""
     groups = defaultdict(set)
