@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass, replace
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,8 @@ from scenelake.sources.tables import leaves_cores_idle
 
 TABLE_FILE = "table_file"
 
+_COPIES_PER_FOLDER = 1000
+
 
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet table of product files. A small one is dealt out; in a large one, each row names its table file."""
@@ -71,12 +74,14 @@ class Fetcher:
     """Streams files into a store: the executors call ``read`` with each product's ``address``.
 
     The address is an expression over ``uuid`` and ``file_path``. ``in_flight`` is the most files under way at once in
-    the whole cluster, for a source that limits its clients.
+    the whole cluster, for a source that limits its clients. With ``in_order``, each task reads a run of neighbouring
+    addresses, for a source that keeps those together.
     """
 
     address: Column
     read: Reader
     in_flight: int | None = None
+    in_order: bool = False
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Fetcher:
@@ -87,7 +92,11 @@ class Fetcher:
         """Like ``ObjectStore.put``, for rows without content. They weigh nothing, so they are dealt out evenly."""
         if self.in_flight:
             store = replace(store, files_per_task=1)
-        dealt = files.withColumn("content", self.address).repartition(self.in_flight or task_count(files), "uuid")
+        addressed, tasks = files.withColumn("content", self.address), self.in_flight or task_count(files)
+        if self.in_order:
+            dealt = addressed.repartitionByRange(tasks, "content").sortWithinPartitions("content")
+        else:
+            dealt = addressed.repartition(tasks, "uuid")
         return store.put(dealt, deadline, self.read)
 
 
@@ -96,16 +105,14 @@ class Spool:
 
     A spool makes its own folder in the shared scratch space and names the copies itself, so releasing a copy can
     never touch a file that the spool did not write. The executors open the copies by name: no machine has to list
-    them all, and none has to hold one whole.
+    them all, and none has to hold one whole. Copies are read and removed folder by folder, as they were written.
     """
 
     def __init__(self, downloads: DataFrame):
         spark = downloads.sparkSession
         self.folder = str(SharedPath(spark, new_folder(spark, "spool")))
-        located = downloads.select(*PRODUCT_FILE.columns, _copy_path().alias("location"))
-        copies = ObjectStore(self.folder).put(located)
-        self.downloads = pin(copies.select("uuid", "file_path"))
-        self.fetcher = Fetcher(_copy_path(), FolderReader(self.folder, nested=True))
+        self.downloads = pin(_write_copies(downloads, self.folder))
+        self.fetcher = Fetcher(F.col("copy"), FolderReader(self.folder, nested=True, immutable=True), in_order=True)
 
     def release(self, stored: DataFrame) -> None:
         """Remove the copies of the products (``uuid``) that are safely stored."""
@@ -114,16 +121,44 @@ class Spool:
         def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, home = open_folder(folder)
             for batch in batches:
-                for path in batch["path"].to_pylist():
+                for path in batch["copy"].to_pylist():
                     with suppress(FileNotFoundError):
                         system.delete_file(f"{home}/{path}")
                 yield batch
 
-        paths = stored.select(_copy_path().alias("path")).repartition(task_count(stored), "path")
+        copies = self.downloads.join(stored.select("uuid").hint("merge"), "uuid", "left_semi").select("copy").dropna()
+        paths = copies.repartition(task_count(copies), F.substring_index("copy", "/", 1)).sortWithinPartitions("copy")
         paths.mapInArrow(remove, paths.schema).write.format("noop").mode("append").save()
 
 
-def _copy_path() -> Column:
-    """A digest of the uuid, in one of 256 subfolders."""
-    digest = F.sha2(F.col("uuid"), 256)
-    return F.concat_ws("/", digest.substr(1, 2), digest)
+def _write_copies(downloads: DataFrame, folder: str) -> DataFrame:
+    """Each download's ``uuid``, ``file_path`` and the path of its ``copy`` below ``folder``, null if it got none.
+
+    Every attempt of a task fills small subfolders of its own, whose names only its result tells. So a copy needs no
+    draft, and no task waits for another's turn at a folder or at a rename.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, home = open_folder(folder)
+
+        def copy(content: pa.BinaryScalar, path: str) -> str | None:
+            try:
+                with system.open_output_stream(f"{home}/{path}", compression=None) as stream:
+                    stream.write(content.as_buffer())
+            except (OSError, pa.ArrowException):
+                with suppress(OSError):
+                    system.delete_file(f"{home}/{path}")
+                return None
+            return path
+
+        for batch in batches:
+            for start in range(0, len(batch), _COPIES_PER_FOLDER):
+                files, subfolder = batch.slice(start, _COPIES_PER_FOLDER), uuid4().hex
+                system.create_dir(f"{home}/{subfolder}")
+                paths = [
+                    copy(content, f"{subfolder}/{number:03d}") if content.is_valid else None
+                    for number, content in enumerate(files["content"])
+                ]
+                yield files.drop_columns(["content"]).append_column("copy", pa.array(paths, pa.string()))
+
+    return downloads.select(*PRODUCT_FILE.columns).mapInArrow(write, "uuid string, file_path string, copy string")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import errno
 import hashlib
+import os
 import sys
 import time
 from collections.abc import Callable, Iterable, Iterator
@@ -94,17 +95,26 @@ class ObjectStore:
 
 
 class FolderReader:
-    """A ``Reader`` of the files in a folder, or with ``nested`` of those at ``subfolder/name`` in it."""
+    """A ``Reader`` of the files in a folder, or with ``nested`` of those at ``subfolder/name`` in it.
 
-    def __init__(self, folder: str, nested: bool = False):
+    ``immutable`` promises that no file is ever written again, so that a local store may link to it instead of copying.
+    """
+
+    def __init__(self, folder: str, nested: bool = False, immutable: bool = False):
         self._folder, self._nested, self._opened = folder, nested, None
+        self.is_linkable = immutable and folder.startswith("file:")
 
     def __call__(self, address: str) -> Iterator[bytes]:
-        system, home = self._opened = self._opened or open_folder(self._folder)
-        with system.open_input_file(f"{home}/{object_path(address) if self._nested else file_name(address)}") as file:
+        system, path = self.locate(address)
+        with system.open_input_file(path) as file:
             for left in range(file.size(), 0, -CHUNK_BYTES):
                 yield file.read(min(left, CHUNK_BYTES))
 
+    def locate(self, address: str) -> tuple[arrow_fs.FileSystem, str]:
+        """Arrow's file system and path for the file at an address."""
+        system, home = self._opened = self._opened or open_folder(self._folder)
+        return system, f"{home}/{object_path(address) if self._nested else file_name(address)}"
+
 
 def open_folder(address: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and path for a folder that is named as Hadoop names it."""
@@ -203,17 +213,41 @@ class _Upload:
         self._stream.write(self._held)
 
 
+class _LinkedUpload(_Upload):
+    """An immutable local file on its way into a local store. A hard link publishes it whole, without a draft."""
+
+    def __init__(self, destination: _Destination, read: FolderReader, address: str):
+        super().__init__(destination)
+        self._read, self._address = read, address
+
+    def write(self, chunk: bytes) -> None:
+        """The file holds the chunk already."""
+
+    def publish(self, location: str) -> None:
+        _, original = self._read.locate(self._address)
+        target = self._destination.prepared(object_path(location))
+        try:
+            os.link(original.encode(), target.encode())
+        except OSError:
+            # A link replaces no older object, reaches no other device, and is unknown to some file systems.
+            for chunk in self._read(self._address):
+                super().write(chunk)
+            super().publish(location)
+
+
 def _put_batches(
     root: str, threads: int, deadline: float | None, read: Reader | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     destination = _Destination(root)
+    is_local = destination.system.type_name == "local" and (read is None or isinstance(read, FolderReader))
+    may_link = is_local and read is not None and read.is_linkable
 
     def put(location: str, content: bytes | str | None, published: str | None) -> dict:
         if deadline is not None and time.time() >= deadline:
             return {"outcome": "POSTPONED"}
-        return _put_file(destination, _chunks(content, read), location, published)
+        upload = _LinkedUpload(destination, read, content) if may_link else _Upload(destination)
+        return _put_file(upload, _chunks(content, read), location, published)
 
-    is_local = destination.system.type_name == "local" and (read is None or isinstance(read, FolderReader))
     with closing(destination), ThreadPoolExecutor(threads) as pool:
         each = map if is_local else pool.map
         for batch in batches:
@@ -221,10 +255,10 @@ def _put_batches(
             yield batch.drop_columns(["content", "published_checksum"]).append_column("receipt", receipts)
 
 
-def _put_file(destination: _Destination, chunks: Iterator[bytes], location: str, published: str | None) -> dict:
+def _put_file(upload: _Upload, chunks: Iterator[bytes], location: str, published: str | None) -> dict:
     receipt, digest, size = {"began": time.time()}, hashlib.md5(usedforsecurity=False), 0
     try:
-        with closing(_Upload(destination)) as upload:
+        with closing(upload):
             for chunk in chunks:
                 digest.update(chunk)
                 size += len(chunk)

@@ -1,5 +1,6 @@
 import os
 import signal
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -192,6 +193,30 @@ def test_a_spooled_copy_is_removed_only_once_it_is_stored(downloads, ledger, sto
     assert {row["summary"] for row in errors} == {"Storing failed for blocked", "Storing failed for unreadable"}
 
 
+def spooled_files(spool):
+    return [path for path in Path(spool.folder.removeprefix("file:")).rglob("*") if path.is_file()]
+
+
+def test_each_task_spools_into_small_folders_of_its_own(spark):
+    uuid, task = F.col("id").cast("string"), F.spark_partition_id().cast("string").cast("binary")
+    spool = Spool(spark.range(2200, numPartitions=2).select(uuid, uuid, task).toDF(*PRODUCT_FILE.columns))
+    shares = Counter((path.parent, path.read_bytes()) for path in spooled_files(spool))
+    assert sorted(shares.values()) == [100, 100, 1000, 1000] and len({folder for folder, _ in shares}) == 4
+
+
+def test_a_spooled_copy_is_not_written_again_unless_it_replaces_an_object(downloads, ledger, store):
+    bucket(store).mkdir(parents=True)
+    (bucket(store) / "taken").write_bytes(b"older")
+    contents = {"new": b"n", "taken": b"t"}
+    spool = Spool(downloads(contents))
+    inodes = {path.read_bytes(): path.stat().st_ino for path in spooled_files(spool)}
+    results = upload_spool(ledger, spool, store, RunClock(NOW))
+
+    assert dict(results.select("uuid", "checksum").collect()) == {"new": md5(b"n"), "taken": md5(b"t")}
+    assert {path.name: content for path, content in all_files(store).items()} == contents
+    assert (bucket(store) / "new").stat().st_ino == inodes[b"n"] and spooled_files(spool) == []
+
+
 def test_a_callers_download_folder_is_uploaded_and_left_alone(downloads, ledger, store, tmp_path):
     contents = {"a b+c%20.zip": b"1", "é.zip": b"2", "empty.zip": b""}
     (inbox := tmp_path / "inbox").mkdir()
