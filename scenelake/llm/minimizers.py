@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from scenelake.llm.arrays import GOLDEN, TextBlock, mix, run_bounds
+from scenelake.llm.arrays import GOLDEN, TextBlock, bounds_of, mix, run_bounds
 
 _CHUNK_BITS = 15
 _PLACE_MASK = np.uint64((1 << 24) - 1)
@@ -29,16 +29,26 @@ class Passages(NamedTuple):
 
 def find_passages(block: TextBlock, width: int) -> Passages:
     """Passages such that each window of ``width`` bytes of each text lies in exactly one, with the same minimizer."""
-    windows, step = len(block.data) - width + 1, 1 << _CHUNK_BITS
-    chunks = [_runs(block.data[at : at + step + width - 1], width, at) for at in range(0, windows, step)]
+    return _passages(block.data, block.bounds, width)
+
+
+def find_word_passages(hashes: np.ndarray, sizes: np.ndarray, width: int) -> Passages:
+    """The same, counted in words, from the 64-bit ``hashes`` of all words and the number of words in each text."""
+    return _passages(np.insert(hashes, bounds_of(sizes)[1:], 0), bounds_of(sizes + 1), width)
+
+
+def _passages(data: np.ndarray, bounds: np.ndarray, width: int) -> Passages:
+    """The passages of the texts that start at ``bounds``. One separating element of ``data`` follows each text."""
+    windows, step = len(data) - width + 1, 1 << _CHUNK_BITS
+    chunks = [_runs(data[at : at + step + width - 1], width, at) for at in range(0, windows, step)]
     firsts, anchors, keys = np.hstack([np.empty((3, 0), np.int64), *chunks])
     whole = run_bounds(anchors)[:-1]
     firsts, anchors, keys = firsts[whole], anchors[whole], keys[whole]
 
-    rows = np.searchsorted(block.bounds, anchors, "right") - 1
-    origins = block.bounds[rows]
+    rows = np.searchsorted(bounds, anchors, "right") - 1
+    origins = bounds[rows]
     starts = np.maximum(firsts, origins)
-    ends = np.minimum(np.append(firsts, windows)[1:] + width, block.bounds[rows + 1]) - 1
+    ends = np.minimum(np.append(firsts, windows)[1:] + width, bounds[rows + 1]) - 1
     found = (rows, starts - origins, ends - origins, keys, anchors - starts)
     return Passages(*(column[ends - starts >= width] for column in found))
 
@@ -58,9 +68,10 @@ def _runs(data: np.ndarray, width: int, origin: int) -> np.ndarray:
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the ``length`` bytes at each position, made by joining the hashes of two shorter substrings."""
-    span = min(8, 1 << length.bit_length() - 1)
-    hashes = mix(np.ndarray(len(data) - span + 1, f"<u{span}", data, strides=(1,)).astype(np.uint64))
+    """A hash of the ``length`` elements at each position, made by joining the hashes of two shorter substrings."""
+    span = min(8 // data.itemsize, 1 << length.bit_length() - 1)
+    packed = np.ndarray(len(data) - span + 1, f"<u{span * data.itemsize}", data, strides=(data.itemsize,))
+    hashes = mix(packed.astype(np.uint64))
     while span < length:
         reach = min(span, length - span)
         hashes, span = hashes[:-reach] * (GOLDEN + np.uint64(2 * span)) + hashes[reach:], span + reach

@@ -59,13 +59,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much goes when all repeats of 400 bytes or more are removed, and a digest of the rest."""
-    return remove_repeats(read_documents(spark, data_dir)).select(
+    """Per document, how much goes when all repeats of 400 bytes or more are removed, and a digest of the rest.
+
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, also in those too small to remove.
+    """
+    repeated_words = F.aggregate("repeated_words", F.lit(0).cast("long"), lambda n, run: n + run.end - run.start)
+    return remove_repeats(read_documents(spark, data_dir), min_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         _count("removed").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        repeated_words.alias("n_repeated_words"),
     )
 
 

@@ -14,13 +14,16 @@ Passages are shorter than twice ``min_length``, so a longer repeat is found as a
 ``repeat_groups`` joins again. For the same reason all repeats in one passage overlap, so removal needs just one byte
 range per passage, however many texts share parts of it. Texts are UTF-8 bytes, null is empty, and no repeat crosses
 from one text to the next.
+
+Repeats of so many words, whatever their size in bytes, are found by the same search over the words' 64-bit hashes.
+Searches for bytes and for words share steps 1 and 2, so the texts are read and shuffled for both at once.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -32,9 +35,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scenelake.llm.arrays import TextBlock, bounds_of, list_array, struct_array
+from scenelake.llm.arrays import TextBlock, binary_array, bounds_of, list_array, struct_array
 from scenelake.llm.frames import document_key, map_groups, portions, stage
-from scenelake.llm.minimizers import find_passages
+from scenelake.llm.minimizers import Passages, find_passages, find_word_passages
 from scenelake.llm.suffix_array import aligned_repeats
 from scenelake.operators.joins import Batch
 from scenelake.operators.skew import find_hot_keys, lookup
@@ -45,18 +48,31 @@ SECTION_PASSAGES = 512
 
 _MAX_MIN_LENGTH = 1 << 20
 _BANDS = 8
+_HASH_BYTES = 8
+_RUNS = "array<struct<start: int, end: int>>"
 
 
 class _Search(NamedTuple):
     min_length: int
     section_passages: int
     nested: bool
+    by_words: bool = False
 
     @property
     def fields(self) -> dict[str, str]:
         """What is told of a repeat. Unless ``nested``, those of a passage are merged into one, which has no group."""
         return {"offset": "int", "length": "int"} | ({"group_id": "long"} if self.nested else {})
 
+    def cut(self, block: TextBlock) -> tuple[pa.Array, Passages]:
+        """What is searched of each text, its bytes or its words' hashes, and the passages in it, counted in bytes."""
+        if not self.by_words:
+            return binary_array(block.data, block.bounds), find_passages(block, self.min_length)
+        words = block.words()
+        hashes = words.hashes()
+        rows, starts, ends, keys, anchors = find_word_passages(hashes, words.sizes, self.min_length // _HASH_BYTES)
+        found = Passages(rows, starts * _HASH_BYTES, ends * _HASH_BYTES, keys, anchors * _HASH_BYTES)
+        return binary_array(hashes.view(np.uint8), bounds_of(words.sizes) * _HASH_BYTES), found
+
 
 def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, section_passages: int = SECTION_PASSAGES) -> DataFrame:
     """Every occurrence of every maximal repeat: ``group_id``, ``length``, ``doc_id`` and ``start``, in bytes.
@@ -75,20 +91,33 @@ def repeat_groups(docs: DataFrame, min_length: int = MIN_LENGTH, section_passage
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = MIN_LENGTH, section_passages: int = SECTION_PASSAGES
+    docs: DataFrame,
+    min_length: int = MIN_LENGTH,
+    section_passages: int = SECTION_PASSAGES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_bytes``, the ``removed`` byte ranges and the ``kept`` bytes.
 
     Every occurrence of a repeat goes, the first too, and repeats are judged on the input, not on what is left.
     ``removed`` lists the longest runs in order, each with its ``start`` and exclusive ``end``. A cut can fall inside a
     character, so ``kept`` is binary. Texts shorter than ``min_length`` stay whole; repeated rows repeat each other.
+
+    A passage of many short words can be too small to remove. With ``min_words``, a second search adds
+    ``repeated_words``: the longest runs of words, numbered from 0, inside any ``min_words`` consecutive words that also
+    start anywhere else. Words lie between ASCII white space, whose kind and amount do not matter. No more is removed.
     """
-    found = _occurrences(docs, _Search(min_length, section_passages, nested=False))
-    reach = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    ranges = found.groupBy("document").agg(F.sort_array(F.collect_set(reach)).alias("ranges"))
-    cut = F.arrow_udf(_cut_out, "n_bytes long, removed array<struct<start: int, end: int>>, kept binary")
-    joined = _keyed_bytes(docs).join(ranges, "document", "left")
-    return joined.select("document.doc_id", cut("text", "ranges").alias("cut")).select("doc_id", "cut.*")
+    if min_words is not None and not 1 <= min_words <= _MAX_MIN_LENGTH // _HASH_BYTES:
+        raise ValueError(f"min_words must lie between 1 and {_MAX_MIN_LENGTH // _HASH_BYTES}")
+    searches = {"ranges": _Search(min_length, section_passages, nested=False)}
+    cut = F.arrow_udf(_cut_out, f"n_bytes long, removed {_RUNS}, kept binary")("text", "ranges")
+    if min_words is not None:
+        searches["hash_ranges"] = _Search(min_words * _HASH_BYTES, section_passages, nested=False, by_words=True)
+        cut = cut.withField("repeated_words", F.arrow_udf(_word_runs, _RUNS)("hash_ranges"))
+    joined, reach = _keyed_bytes(docs), F.struct("start", (F.col("start") + F.col("length")).alias("end"))
+    for name, found in zip(searches, _search_together(docs, list(searches.values()))):
+        ranges = found.groupBy("document").agg(F.sort_array(F.collect_set(reach)).alias(name))
+        joined = joined.join(ranges, "document", "left")
+    return joined.select("document.doc_id", cut.alias("cut")).select("doc_id", "cut.*")
 
 
 def _chains(links: DataFrame) -> DataFrame:
@@ -108,33 +137,48 @@ def _keyed_bytes(docs: DataFrame) -> DataFrame:
 
 def _occurrences(docs: DataFrame, search: _Search) -> DataFrame:
     """``document``, ``start``, ``length`` and, in a ``nested`` search, ``group_id`` of the repeats' occurrences."""
-    if not 1 <= search.min_length <= _MAX_MIN_LENGTH:
+    return _search_together(docs, [search])[0]
+
+
+def _search_together(docs: DataFrame, searches: Sequence[_Search]) -> list[DataFrame]:
+    """The occurrences that each of the searches finds, from one table of passages."""
+    if not all(1 <= search.min_length <= _MAX_MIN_LENGTH for search in searches):
         raise ValueError(f"min_length must lie between 1 and {_MAX_MIN_LENGTH}")
-    placed = _with_repeats(_shared_passages(_keyed_bytes(docs), search.min_length), search, search.min_length)
-    found = placed.select("document", F.explode("starts").alias("start"), "repeats").select("*", F.inline("repeats"))
-    return found.withColumn("start", F.col("start") + F.col("offset")).drop("repeats", "offset")
+    passages = _stage_passages(_shared_passages(_keyed_bytes(docs), searches))
 
+    def occurrences(number: int, search: _Search) -> DataFrame:
+        own = passages.where(F.col("search") == number).drop("search")
+        placed = _with_repeats(own, search, search.min_length).withColumn("start", F.explode("starts"))
+        found = placed.select("document", "start", F.inline("repeats"))
+        return found.withColumn("start", F.col("start") + F.col("offset")).drop("offset")
 
-def _shared_passages(texts: DataFrame, min_length: int) -> DataFrame:
+    return [occurrences(number, search) for number, search in enumerate(searches)]
+
+
+def _shared_passages(texts: DataFrame, searches: Sequence[_Search]) -> DataFrame:
     """Each document's different passages whose minimizer occurs twice in the corpus, with their ``starts`` in it."""
     key_type = texts.schema["document"].dataType.simpleString()
-    marks = texts.mapInArrow(partial(_list_minimizers, min_length), f"document {key_type}, start int, section long")
+    marks = texts.mapInArrow(partial(_list_minimizers, searches), f"document {key_type}, section long")
     # The unique minimizers are the ones sent back: each has one place, so no join on a frequent one is needed.
-    place = [F.first(name).alias(name) for name in ("doc_id", "text_hash", "start")]
-    counted = marks.select("document.*", "start", "section").groupBy("section").agg(F.count("*").alias("n"), *place)
+    place = [F.first(name).alias(name) for name in ("doc_id", "text_hash")]
+    counted = marks.select("document.*", "section").groupBy("section").agg(F.count("*").alias("n"), *place)
     by_document = counted.where("n = 1").groupBy(F.struct("doc_id", "text_hash").alias("document"))
-    unique = by_document.agg(F.collect_list("start").alias("unique_starts"))
-    schema = f"document {key_type}, starts array<int>, section long, anchor int, passage binary"
-    return texts.join(unique, "document", "left").mapInArrow(partial(_cut_passages, min_length), schema)
+    unique = by_document.agg(F.collect_list("section").alias("unique_sections"))
+    schema = f"document {key_type}, search int, starts array<int>, section long, anchor int, passage binary"
+    return texts.join(unique, "document", "left").mapInArrow(partial(_cut_passages, searches), schema)
+
+
+def _stage_passages(passages: DataFrame) -> DataFrame:
+    """Stage the passages with a ``digest`` of their ``section``, ``anchor`` and bytes."""
+    identity = F.concat(F.format_string("%d %d ", "section", "anchor").cast("binary"), "passage")
+    return stage(passages.withColumn("digest", F.substring(F.unhex(F.sha2(identity, 256)), 1, 16)), "passages")
 
 
 def _with_repeats(passages: DataFrame, search: _Search, band: int) -> DataFrame:
-    """Replace ``section``, ``anchor`` and ``passage`` by the ``repeats`` in the passage; rows without any go.
+    """Replace ``section``, ``anchor`` and ``passage`` by the ``repeats`` in the staged passage; rows without any go.
 
     ``band`` bounds the number of windows in a passage.
     """
-    identity = F.concat(F.format_string("%d %d ", "section", "anchor").cast("binary"), "passage")
-    passages = stage(passages.withColumn("digest", F.substring(F.unhex(F.sha2(identity, 256)), 1, 16)), "passages")
     max_rows = passages.count()
     sizes = passages.groupBy("section").agg(F.count_distinct("digest").alias("size"))
     crowded = Batch.of(sizes.where((F.col("size") > search.section_passages) & F.lit(band > 1)).select("section"))
@@ -178,7 +222,7 @@ def _divide(passages: DataFrame, search: _Search, band: int) -> DataFrame:
         F.substring("passage", anchor - far + 1, width + far - near).alias("passage"),
     )
     shifted = F.transform("repeats", lambda repeat: repeat.withField("offset", repeat["offset"] + F.col("starts")[0]))
-    found = _with_repeats(parts, search, band).groupBy(F.col("whole").alias("digest"))
+    found = _with_repeats(_stage_passages(parts), search, band).groupBy(F.col("whole").alias("digest"))
     if search.nested:
         return found.agg(F.flatten(F.collect_list(shifted)).alias("repeats"))
     start, end = F.min(shifted[0]["offset"]), F.max(shifted[0]["offset"] + shifted[0]["length"])
@@ -189,27 +233,30 @@ def _text_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     return (batch[portion] for batch in batches for portion in portions(batch["text"]))
 
 
-def _list_minimizers(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_minimizers(searches: Sequence[_Search], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _text_portions(batches):
-        found = find_passages(TextBlock.of(batch["text"]), min_length)
-        documents = batch["document"].take(found.rows)
-        yield pa.record_batch({"document": documents, "start": found.starts.astype(np.int32), "section": found.keys})
+        block = TextBlock.of(batch["text"])
+        for search in searches:
+            _, found = search.cut(block)
+            yield pa.record_batch({"document": batch["document"].take(found.rows), "section": found.keys})
 
 
-def _cut_passages(min_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut_passages(searches: Sequence[_Search], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Periodic text has a passage for every period, so a document's equal passages leave as one row."""
     for batch in _text_portions(batches):
-        found, unique = find_passages(TextBlock.of(batch["text"]), min_length), batch["unique_starts"]
-        unique_places = unique.value_parent_indices().to_numpy() << 32 | unique.flatten().to_numpy()
-        shared = ~np.isin(found.rows << 32 | found.starts, unique_places)
-        texts, starts = batch["text"].to_pylist(), defaultdict(list)
-        for row, start, end, section, anchor in zip(*(column[shared].tolist() for column in found)):
-            starts[row, section, anchor, texts[row][start:end]].append(start)
+        block, unique = TextBlock.of(batch["text"]), batch["unique_sections"].flatten().to_numpy()
+        starts = defaultdict(list)
+        for number, search in enumerate(searches):
+            strings, found = search.cut(block)
+            texts, shared = strings.to_pylist(), ~np.isin(found.keys, unique)
+            for row, start, end, section, anchor in zip(*(column[shared].tolist() for column in found)):
+                starts[row, number, section, anchor, texts[row][start:end]].append(start)
         if starts:
-            rows, sections, anchors, passages = zip(*starts)
+            rows, numbers, sections, anchors, passages = zip(*starts)
             yield pa.record_batch(
                 {
                     "document": batch["document"].take(list(rows)),
+                    "search": pa.array(numbers, pa.int32()),
                     "starts": pa.array(starts.values(), pa.list_(pa.int32())),
                     "section": pa.array(sections, pa.int64()),
                     "anchor": pa.array(anchors, pa.int32()),
@@ -258,15 +305,26 @@ def _merge_repeats(min_length: int, batch: pa.RecordBatch, bounds: np.ndarray) -
         yield pa.record_batch({"digest": batch["digest"].take(list(covered)), "repeats": repeats})
 
 
-def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-    """Join each text's sorted ranges where they overlap or touch, and keep the bytes between them."""
+def _join_ranges(ranges: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join each text's sorted ranges where they overlap or touch: the starts, the ends, and how many each text has."""
     flat, rows = ranges.flatten(), ranges.value_parent_indices().to_numpy()
     starts = rows << 32 | flat.field("start").to_numpy()
     reached = np.maximum.accumulate(rows << 32 | flat.field("end").to_numpy())
     is_gap = np.ones(len(flat) + 1, bool)
     is_gap[1:-1] = starts[1:] > reached[:-1]
     starts, ends = starts[is_gap[:-1]].astype(np.int32), reached[is_gap[1:]].astype(np.int32)
-    counts = np.bincount(rows[is_gap[:-1]], minlength=len(texts))
+    return starts, ends, np.bincount(rows[is_gap[:-1]], minlength=len(ranges))
+
+
+def _word_runs(hash_ranges: pa.Array) -> pa.Array:
+    """The words whose hashes are covered whole. A repeat can reach into the hashes beside it by chance."""
+    starts, ends, counts = _join_ranges(hash_ranges)
+    return list_array(counts, struct_array(start=-(-starts // _HASH_BYTES), end=ends // _HASH_BYTES))
+
+
+def _cut_out(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    """Keep the bytes of each text that lie between its sorted ranges."""
+    starts, ends, counts = _join_ranges(ranges)
     kept = [
         b"".join(text[start:end] for start, end in zip([0, *ends[first:last]], [*starts[first:last], None]))
         for text, (first, last) in zip(map(pa.BinaryScalar.as_py, texts), pairwise(bounds_of(counts)))

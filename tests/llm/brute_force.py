@@ -46,6 +46,20 @@ def without_repeats(texts: Sequence[str | None], length: int) -> list[tuple[list
     return results
 
 
+def repeated_words(texts: Sequence[str | None], length: int) -> list[list[tuple[int, int]]]:
+    """For each text: the runs of words inside any window of ``length`` words that occurs twice."""
+    split = [tuple((text or "").encode().split()) for text in texts]
+    counts = Counter(hash(words[at : at + length]) for words in split for at in range(len(words) - length + 1))
+    results = []
+    for words in split:
+        marks = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if counts[hash(words[at : at + length])] > 1:
+                marks[at : at + length] = b"x" * length
+        results.append([run.span() for run in re.finditer(b"x+", marks)])
+    return results
+
+
 def maximal_repeats(texts: Sequence[bytes], min_length: int) -> dict[bytes, set[tuple[int, int]]]:
     """Each substring whose occurrences neither all follow nor all precede the same byte, with those occurrences."""
     places = defaultdict(set)

@@ -81,6 +81,34 @@ def test_near_copies_cost_removal_one_range_per_passage(spark, section_passages)
     assert removed_and_kept(remove_repeats(docs, 40, section_passages)) == brute_force.without_repeats(texts, 40)
 
 
+def word_runs(rows):
+    return [[tuple(run) for run in runs] for runs in in_id_order(rows, "repeated_words")]
+
+
+def test_repeated_words_equal_brute_force_and_change_nothing_that_is_removed(spark):
+    enough, too_few, halves = prose(51, seed=1), prose(50, seed=2), (prose(30, seed=3), prose(30, seed=4))
+    texts = [
+        f"A {enough} B {too_few} C",
+        f"D {too_few} E\n" + enough.replace(" ", " \t\n"),
+        *halves,
+        " ".join(halves),
+        f"{LONG_TEXT} {enough}",
+        *ODD_TEXTS,
+    ]
+    found = remove_repeats(with_clashing_columns(documents(spark, texts)), min_words=51)
+    expected = brute_force.repeated_words(texts, 51)
+    assert word_runs(found) == expected
+    assert expected[:6] == [[(1, 52)], [(52, 103)], [], [], [], [(200_000, 200_051)]]
+    assert removed_and_kept(found) == brute_force.without_repeats(texts, 400)
+
+
+def test_a_line_that_most_documents_share_loses_no_repeated_word(spark, as_if_large):
+    random, line = Random(5), "all rights are reserved here"
+    texts = [" ".join(random.choices(["a", "b", "ab", line], k=12)) for _ in range(60)]
+    found = remove_repeats(documents(spark, texts), section_passages=2, min_words=8)
+    assert word_runs(found) == brute_force.repeated_words(texts, 8)
+
+
 def groups_of(spark, texts, min_length):
     """The bytes of each reported repeat, with its occurrences."""
     groups = defaultdict(set)
@@ -136,3 +164,12 @@ def test_report_on_the_sample_tables(spark, sample_dir):
     ]
     report = queries.repeated_substrings(spark, sample_dir)
     assert in_id_order(report, "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+
+
+def test_report_counts_a_shared_passage_of_over_fifty_words_that_is_too_short_to_remove(spark, tmp_path):
+    shared, copied = (" ".join(f"{letter}{number}" for number in range(51)) for letter in "sc")
+    texts = [f"{prose(80, 1)} {shared}", f"{shared} {prose(80, 2)}", prose(200, 3), copied, copied, None]
+    documents(spark, texts, ids=[None, 1, 1, 2, 2, None]).write.parquet(str(tmp_path / "documents.parquet"))
+    report = queries.repeated_substrings(spark, str(tmp_path)).select("kept_sha256", "n_removed", "n_repeated_words")
+    digests = [sha256((text or "").encode()).hexdigest() for text in texts]
+    assert sorted(map(tuple, report.collect())) == sorted(zip(digests, [0] * 6, [51, 51, 0, 51, 51, 0]))
